@@ -1,0 +1,150 @@
+"""Parquet tables whose loads succeed whole or not at all.
+
+Spark's ``overwrite`` mode deletes before it writes, so a failed job loses the table and a job cannot read the table
+that it replaces. Here each load goes to a new folder, and a small version file then names the folders that make up the
+table. Until that file exists, readers see the table as it was.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from orderloom.functions.names import column
+from orderloom.sources.files import Files
+from orderloom.sources.sizes import write_parquet
+
+LOAD_COLUMN = "_load"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Batch(NamedTuple):
+    """Identifies a load, so that a table takes it only once. One writer's numbers must rise."""
+
+    writer: str
+    number: int = 0
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    schema: dict | None = None
+    partition_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
+
+
+class Table:
+    """A table in a folder. It has one writer at a time; of two that overlap, the slower fails."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._files = Files(spark, path)
+        self.path = self._files.qualified(path)
+        self.name = self.path.rsplit("/", 1)[-1]
+
+    def exists(self) -> bool:
+        return self._current().schema is not None
+
+    def has_taken(self, batch: Batch) -> bool:
+        return _has_taken(self._current(), batch)
+
+    def folders(self) -> list[str]:
+        return self._current().folders
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier loads that hold nothing of the table any more, for a retention job to expire."""
+        live = self.folders()
+        loads = [f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith(LOAD_COLUMN)]
+        return [load for load in loads if not any(folder.startswith(load) for folder in live)]
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later loads do not change the returned rows."""
+        version = self._current()
+        if version.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema)
+        if version.partition_by:
+            reader = reader.option("basePath", self.path)
+        else:
+            reader = reader.option("recursiveFileLookup", not all(map(self._owns, version.folders)))
+        rows = reader.parquet(*version.folders)
+        return rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
+
+    def attach(self, path: str) -> None:
+        """Make existing Parquet data the table's content without copying it. No later load touches that data."""
+        schema = self.spark.read.parquet(path).schema
+        folders = [Files(self.spark, path).qualified(path)]
+        self._publish(replace(self._current(), schema=schema.jsonValue(), partition_by=None, folders=folders), None)
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, batch: Batch | None = None) -> int:
+        """Replace the content and layout. The rows may come from this table. Returns the rows written."""
+        emptied = replace(self._current(), schema=None, partition_by=partition_by, folders=[])
+        return self._load(emptied, rows, batch)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Add rows. Columns are matched by name: new ones are added, and one of another type is refused."""
+        return self._load(self._current(), rows, batch)
+
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, values: Iterable[object], batch: Batch | None = None
+    ) -> int:
+        """Replace the partitions with these values (dates or integers) by the rows, and leave all others alone."""
+        version = self._current()
+        if version.schema is not None and version.partition_by != partition_by:
+            raise ValueError(f"Table {self.name} is not partitioned by {partition_by}.")
+        names = {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in values}
+        kept = [folder for folder in version.folders if folder.rsplit("/", 1)[-1] not in names]
+        return self._load(replace(version, partition_by=partition_by, folders=kept), rows, batch)
+
+    def _load(self, base: _Version, rows: DataFrame, batch: Batch | None) -> int:
+        if batch and _has_taken(base, batch):
+            return 0
+        schema = _extended(base.schema, rows.schema)
+        load = self._files.new_folder(self.path, f"{LOAD_COLUMN}=")
+        try:
+            count, _ = write_parquet(rows, load.path, [base.partition_by] if base.partition_by else [])
+        except Exception:
+            load.discard()
+            raise
+        added = [load.path]
+        if base.partition_by:
+            added = [f"{load.path}/{name}" for name in self._files.names(load.path) if "=" in name]
+        self._publish(replace(base, schema=schema.jsonValue(), folders=base.folders + added), batch)
+        return count
+
+    def _owns(self, folder: str) -> bool:
+        return folder.startswith(f"{self.path}/")
+
+    def _current(self) -> _Version:
+        names = [name for name in self._files.names(f"{self.path}/_versions") if re.fullmatch(r"\d+\.json", name)]
+        if not names:
+            return _Version()
+        return _Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{names[-1]}")))
+
+    def _publish(self, version: _Version, batch: Batch | None) -> None:
+        batches = {**version.batches, batch.writer: batch.number} if batch else version.batches
+        following = replace(version, number=version.number + 1, batches=batches)
+        self._files.create_text(f"{self.path}/_versions/{following.number:012d}.json", json.dumps(asdict(following)))
+
+
+def _has_taken(version: _Version, batch: Batch) -> bool:
+    return version.batches.get(batch.writer, -1) >= batch.number
+
+
+def _extended(stored: dict | None, incoming: StructType) -> StructType:
+    schema = StructType.fromJson(stored) if stored else StructType()
+    known = {old.name.lower(): old.dataType.simpleString() for old in schema}
+    for new in incoming:
+        if new.name.lower() not in known:
+            schema.add(new)
+        elif known[new.name.lower()] != new.dataType.simpleString():
+            raise ValueError(f"Column {new.name} is {known[new.name.lower()]}, not {new.dataType.simpleString()}.")
+    return schema
