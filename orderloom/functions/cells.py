@@ -5,8 +5,11 @@ Spark's own casts trim white space and accept forms such as ``1d`` or ``2024-1``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from orderloom.functions.values import is_finite
 
@@ -35,6 +38,11 @@ def parse(text: Column, type_name: str) -> Column:
     return F.when(well_formed & is_finite(value) if type_name == "double" else well_formed, value)
 
 
+def as_number(value: Column, data_type: DataType) -> Column:
+    """A numeric value, or a text that is written as a number, as a double; null for anything else."""
+    return value.cast("double") if isinstance(data_type, NumericType) else parse(value.cast("string"), "double")
+
+
 def inferred_type(text: Column) -> Column:
     """Aggregate: the most specific type that fits every non-null text; ``double`` if there is none."""
     fits = F.when(text.isNull(), None).when(parse(text, "bigint").isNotNull(), _BITS["bigint"] | _BITS["double"])
@@ -47,6 +55,11 @@ def inferred_type(text: Column) -> Column:
     return chosen.otherwise("string")
 
 
-def cell_named(name: Column | str, header: Column, cells: Column) -> Column:
-    """The cell under the first header cell with exactly this text; null if the header has none."""
-    return F.get(cells, F.array_position(header, name).cast("int") - 1)
+def without_markers(text: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Column:
+    """The text, or null if it stands for a missing value."""
+    return F.when(~text.isin(*null_markers), text)
+
+
+def position_in(header: Column | str, name: Column | str) -> Column:
+    """Index from 0 of the first header cell with exactly this text; -1 if there is none."""
+    return F.array_position(header, name).cast("int") - 1

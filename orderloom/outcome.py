@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,21 +12,33 @@ SUCCESS = "success"
 WARNING = "warning"
 ERROR = "error"
 
-# What a Spark action raises when its data cannot be read, computed or written.
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
+# What a job reports as its error: data that cannot be found, read, computed or written, and arguments that it refuses.
+JOB_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 
 @dataclass(frozen=True, kw_only=True)
 class Outcome:
-    """Status of one job. Conditions of the data, such as an empty source, are statuses and not exceptions."""
+    """Status of one job.
+
+    An error with a ``cause`` is a failure. One without is a condition of the data, such as too little history.
+    """
 
     status: str
     message: str
     rows: int = 0
     warnings: list[str] = field(default_factory=list)
+    cause: Exception | None = None
+
+    @classmethod
+    def failure(cls, what: str, cause: Exception, **details: object) -> Self:
+        return cls(status=ERROR, message=f"{what} failed: {describe(cause)}", cause=cause, **details)
+
+    def raise_on_failure(self) -> None:
+        if self.cause is not None:
+            raise self.cause
 
 
-def describe(error: BaseException) -> str:
+def describe(error: Exception) -> str:
     """The first line of an error's message, for a status record."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return (text.strip().splitlines() or [type(error).__name__])[0]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import sys
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,7 +16,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -29,7 +32,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the caller has left unset, for the length of a block."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
@@ -39,3 +42,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in missing:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def ship_code_with_tasks() -> None:
+    """Send this package's functions along with the tasks that call them, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -1,0 +1,147 @@
+"""The tables that an ingest makes, one from each landed file.
+
+There can be millions of them, most with a few dozen rows. A Spark job and a Parquet file for each would cost far more
+than the rows do. So one job writes all tables of a load into shared Parquet files, sorted by table, and an index table
+records each table's file and typed columns. Reading one table is a filter that Parquet's statistics answer; reading all
+of them is one scan.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from hashlib import sha256
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from orderloom.functions.cells import position_in
+from orderloom.functions.names import distinct_names, quote
+from orderloom.functions.types import merged_type
+from orderloom.operators.joins import join_measured
+from orderloom.sources.sizes import Measured, measure
+from orderloom.sources.table import Table
+
+COLUMNS_PER_WRITE = 400
+
+
+def typed_fields(names: Column, types: Column) -> Column:
+    """A table's columns as ``type:name`` texts. A repeated name gets its position appended."""
+    apart = F.transform(
+        names, lambda name, at: F.when(position_in(names, name) == at, name).otherwise(F.concat_ws(".", name, at + 1))
+    )
+    return F.zip_with(types, apart, lambda type_name, name: F.concat_ws(":", type_name, name))
+
+
+class FileTables:
+    """The file tables of one dataset. Names are case-sensitive."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._index = Table(spark, f"{path}/index")
+
+    def exist(self) -> bool:
+        return self._index.exists()
+
+    def listing(self) -> DataFrame:
+        """One row per ``target_table``: the ``object_name`` it holds, its ``row_count``, ``fields`` and ``load``."""
+        latest = F.max(F.struct("load", "object_name", "row_count", "folder", "fields")).alias("latest")
+        return self._index.read().groupBy("target_table").agg(latest).select("target_table", "latest.*")
+
+    def replace(self, tables: Measured, rows: DataFrame) -> None:
+        """Replace the content of many tables, all or none.
+
+        ``tables`` has ``target_table``, ``object_name``, ``row_count`` and ``fields``; ``rows`` has ``object_name`` and
+        ``cells``. If the tables have too many different columns for one Parquet schema, several writes share them.
+        """
+        load = self._index.version() + 1
+        prefix = f"{self._path}/rows/{load}-{uuid4().hex}-"
+        fields = _distinct_fields(tables.frame).take(COLUMNS_PER_WRITE + 1)
+        writes = 1
+        if len(fields) > COLUMNS_PER_WRITE:
+            writes = math.ceil(_distinct_fields(tables.frame).count() / COLUMNS_PER_WRITE)
+        folder = F.concat(F.lit(prefix), F.pmod(F.xxhash64("fields"), F.lit(writes)).cast("string"))
+        entries = tables.frame.withColumns({"load": F.lit(load), "folder": folder})
+        for path in (f"{prefix}{number}" for number in range(writes)):
+            share = entries.where(F.col("folder") == path)
+            fields = _distinct_fields(share).collect() if writes > 1 else fields
+            _typed(rows, tables.narrowed(share), [row.field for row in fields]).write.parquet(path)
+        self._index.append(entries)
+
+    def read(self, name: str) -> DataFrame | None:
+        """One table with its own columns and types, or None if there is none of that name."""
+        is_wanted = F.col("target_table") == name
+        entry = self.listing().where(is_wanted).first() if self.exist() else None
+        if entry is None:
+            return None
+        return _by_name(self._scan([entry.folder], entry.fields).where(is_wanted), entry.fields)
+
+    def read_stacked(self, wanted: Column) -> DataFrame | None:
+        """The tables whose ``target_table`` meets a condition, stacked by column name; None if there are none."""
+        if not self.exist():
+            return None
+        chosen = self.listing().where(wanted)
+        fields = [row.field for row in _distinct_fields(chosen).collect()]
+        return _by_name(self._scan_current(wanted, fields), fields) if fields else None
+
+    def read_texts(self, names: Sequence[str]) -> DataFrame:
+        """The rows of all tables with their ``target_table`` and some text columns, null where a table has none such."""
+        fields = [f"string:{name}" for name in names]
+        return self._scan_current(F.lit(True), fields).drop("load").toDF("target_table", *names)
+
+    def _scan_current(self, wanted: Column, fields: Sequence[str]) -> DataFrame:
+        """Scan the folders that hold wanted tables, without the replaced or unwanted tables that share them."""
+        is_current = F.col("load") == F.max("load").over(Window.partitionBy("target_table"))
+        entries = self._index.read().select("target_table", "load", "folder", (wanted & is_current).alias("chosen"))
+        by_folder = entries.groupBy("folder").agg(F.bool_or("chosen").alias("used"), F.bool_and("chosen").alias("pure"))
+        folders = by_folder.where("used").collect()
+        rows = self._scan([each.folder for each in folders], fields)
+        if mixed := [each.folder for each in folders if not each.pure]:
+            unwanted = entries.where(F.col("folder").isin(mixed) & ~F.col("chosen")).select("target_table", "load")
+            rows = join_measured(rows, measure(unwanted), unwanted.columns, "left_anti", nulls_match=False)
+        return rows
+
+    def _scan(self, folders: Sequence[str], fields: Sequence[str]) -> DataFrame:
+        stored = (f"{_stored_name(field)} {field.partition(':')[0]}" for field in fields)
+        return self._spark.read.schema(", ".join(["target_table string", "load int", *stored])).parquet(*folders)
+
+
+def _distinct_fields(tables: DataFrame) -> DataFrame:
+    """The fields that occur, in about the order that the files have them."""
+    fields = tables.select(F.posexplode("fields").alias("position", "field"))
+    return fields.groupBy("field").agg(F.avg("position").alias("position")).orderBy("position", "field")
+
+
+def _stored_name(field: str) -> str:
+    """A Parquet column for one name and type. Header text that is no plain identifier is replaced by a digest."""
+    type_name, _, name = field.partition(":")
+    plain = re.fullmatch(r"[a-z][a-z0-9_]*", name)
+    return f"{name if plain else '_' + sha256(name.encode()).hexdigest()[:24]}__{type_name}"
+
+
+def _typed(rows: DataFrame, tables: Measured, fields: Sequence[str]) -> DataFrame:
+    positions = F.transform(F.lit(list(fields)), lambda field: position_in("fields", field)).alias("positions")
+    located = tables.select("object_name", "target_table", "load", positions)
+    values = (
+        f"CAST(get(cells, positions[{index}]) AS {field.partition(':')[0]}) AS {_stored_name(field)}"
+        for index, field in enumerate(fields)
+    )
+    joined = join_measured(rows, located, ["object_name"], "inner", nulls_match=False)
+    return joined.selectExpr("target_table", "load", *values).sortWithinPartitions("target_table")
+
+
+def _by_name(stored: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One column per header name, in the type that fits all tables that have it."""
+    types = defaultdict(list)
+    for field in fields:
+        type_name, _, name = field.partition(":")
+        types[name].append(type_name)
+    columns = []
+    for (name, type_names), alias in zip(types.items(), distinct_names(list(types))):
+        variants = (f"CAST({_stored_name(f'{each}:{name}')} AS {merged_type(type_names)})" for each in type_names)
+        columns.append(f"coalesce({', '.join(variants)}) AS {quote(alias)}")
+    return stored.selectExpr(*columns)

@@ -25,9 +25,6 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def make_folder(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderloom.sources.files import Files
-from orderloom.sources.sizes import Measured, write_parquet
+from orderloom.sources.sizes import Measured, size_metrics
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,24 +26,38 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/orderloom"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/{uuid4().hex}"
+class Scratch:
+    """A new folder for intermediate results.
 
+    Used in a ``with`` block, it is gone afterwards, also if the block fails. Otherwise it stays, as Spark's own
+    checkpoints do, so that DataFrames handed to a caller remain readable.
+    """
 
-def materialize(rows: DataFrame, path: str | None = None) -> Measured:
-    """Compute the rows once, and return them as a scan whose size is known."""
-    spark = rows.sparkSession
-    path = path or scratch_path(spark)
-    count, size = write_parquet(rows, path)
-    return Measured(spark.read.schema(rows.schema).parquet(path), count, size)
+    def __init__(self, spark: SparkSession):
+        root = checkpoint_root(spark)
+        self._spark = spark
+        self._folder = Files(spark, root).new_folder(root)
 
+    def __enter__(self) -> Scratch:
+        return self
 
-@contextmanager
-def staging(spark: SparkSession) -> Iterator[str]:
-    """A scratch folder for the length of a block. It is gone afterwards, also if the block fails."""
-    root = checkpoint_root(spark)
-    folder = Files(spark, root).new_folder(root, "staging-")
-    try:
-        yield folder.path
-    finally:
-        folder.discard()
+    def __exit__(self, *_: object) -> None:
+        self._folder.discard()
+
+    def new_path(self) -> str:
+        return f"{self._folder.path}/{uuid4().hex}"
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, and return a scan of them."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def save_observed(self, rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """As ``save``, with named aggregates that are taken on the way at no extra pass."""
+        observation = Observation()
+        return self.save(rows.observe(observation, *metrics)), observation.get
+
+    def save_measured(self, rows: DataFrame) -> Measured:
+        saved, size = self.save_observed(rows, *size_metrics(rows.schema))
+        return Measured(saved, **size)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -26,20 +25,16 @@ class Measured:
         """Carry the size over, as an upper bound, to a filter, projection or grouping of these rows."""
         return replace(self, frame=frame)
 
-
-def measure(rows: DataFrame) -> Measured:
-    count, size = rows.agg(*_size_metrics(rows.schema)).first()
-    return Measured(rows, count, size)
+    def select(self, *columns: Column | str) -> Measured:
+        return self.narrowed(self.frame.select(*columns))
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> tuple[int, int]:
-    """Write to a folder that does not exist yet. Returns rows and bytes, observed on the way at no extra pass."""
-    written = Observation()
-    rows.observe(written, *_size_metrics(rows.schema)).write.partitionBy(*partition_by).parquet(path)
-    return written.get["rows"], written.get["size_bytes"]
+def measure(rows: DataFrame) -> Measured:
+    return Measured(rows, *rows.agg(*size_metrics(rows.schema)).first())
 
 
-def _size_metrics(schema: StructType) -> list[Column]:
+def size_metrics(schema: StructType) -> list[Column]:
+    """The aggregates ``rows`` and ``size_bytes``."""
     lengths = [f"{BYTES_PER_FIELD * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):

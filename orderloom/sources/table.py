@@ -1,8 +1,8 @@
 """Parquet tables whose loads succeed whole or not at all.
 
 Spark's ``overwrite`` mode deletes before it writes, so a failed job loses the table and a job cannot read the table
-that it replaces. Here each load goes to a new folder, and a small version file then names the folders that make up the
-table. Until that file exists, readers see the table as it was.
+that it replaces. Here Spark writes each load to a new folder, and a small pointer file then names the folders that make
+up the table. Until that file exists, readers see the table as it was.
 """
 
 from __future__ import annotations
@@ -11,16 +11,17 @@ import json
 import re
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.names import column
 from orderloom.sources.files import Files
-from orderloom.sources.sizes import write_parquet
 
-LOAD_COLUMN = "_load"
+LOAD_PREFIX = "_load="
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -32,13 +33,20 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
+class _Pointer:
+    version: int = 0
     schema: dict | None = None
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
+    attached: str | None = None
     batches: dict[str, int] = field(default_factory=dict)
 
+    def emptied(self, **changes: object) -> _Pointer:
+        return _Pointer(version=self.version, batches=self.batches, **changes)
+
+    def has_taken(self, batch: Batch) -> bool:
+        return self.batches.get(batch.writer, -1) >= batch.number
+
 
 class Table:
     """A table in a folder. It has one writer at a time; of two that overlap, the slower fails."""
@@ -50,67 +58,82 @@ class Table:
         self.name = self.path.rsplit("/", 1)[-1]
 
     def exists(self) -> bool:
-        return self._current().schema is not None
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of loads so far."""
+        names = self._files.names(f"{self.path}/_versions")
+        return max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
 
     def has_taken(self, batch: Batch) -> bool:
-        return _has_taken(self._current(), batch)
+        return self._pointer().has_taken(batch)
+
+    def columns(self) -> list[str]:
+        """The column names; none if the table doesn't exist."""
+        schema = self._pointer().schema
+        return StructType.fromJson(schema).names if schema else []
 
     def folders(self) -> list[str]:
-        return self._current().folders
+        return self._pointer().folders
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier loads that hold nothing of the table any more, for a retention job to expire."""
         live = self.folders()
-        loads = [f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith(LOAD_COLUMN)]
+        loads = [f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith(LOAD_PREFIX)]
         return [load for load in loads if not any(folder.startswith(load) for folder in live)]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later loads do not change the returned rows."""
-        version = self._current()
-        if version.schema is None:
+        pointer = self._pointer()
+        if pointer.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        if version.partition_by:
-            reader = reader.option("basePath", self.path)
-        else:
-            reader = reader.option("recursiveFileLookup", not all(map(self._owns, version.folders)))
-        rows = reader.parquet(*version.folders)
-        return rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
-
-    def attach(self, path: str) -> None:
+        schema = StructType.fromJson(pointer.schema)
+        parts = [self.spark.read.schema(schema).parquet(pointer.attached)] if pointer.attached else []
+        if pointer.folders and pointer.partition_by:
+            divided = self.spark.read.schema(schema).option("basePath", self.path).parquet(*pointer.folders)
+            parts.append(divided.select(*map(column, schema.names)))
+        elif pointer.folders:
+            parts.append(self.spark.read.schema(schema).parquet(*pointer.folders))
+        if not parts:
+            return no_rows(self.spark, schema)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        return self.read() if self.exists() else no_rows(self.spark, schema)
+
+    def attach(self, path: str, schema: StructType | None = None) -> None:
         """Make existing Parquet data the table's content without copying it. No later load touches that data."""
-        schema = self.spark.read.parquet(path).schema
-        folders = [Files(self.spark, path).qualified(path)]
-        self._publish(replace(self._current(), schema=schema.jsonValue(), partition_by=None, folders=folders), None)
+        schema = schema or self.spark.read.parquet(path).schema
+        location = Files(self.spark, path).qualified(path)
+        self._publish(self._pointer().emptied(schema=schema.jsonValue(), attached=location), None)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, batch: Batch | None = None) -> int:
         """Replace the content and layout. The rows may come from this table. Returns the rows written."""
-        emptied = replace(self._current(), schema=None, partition_by=partition_by, folders=[])
-        return self._load(emptied, rows, batch)
+        return self._load(self._pointer().emptied(partition_by=partition_by), rows, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows. Columns are matched by name: new ones are added, and one of another type is refused."""
-        return self._load(self._current(), rows, batch)
+        return self._load(self._pointer(), rows, batch)
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: str, values: Iterable[object], batch: Batch | None = None
+        self, rows: DataFrame, partition_by: str, values: Iterable[date | None], batch: Batch | None = None
     ) -> int:
-        """Replace the partitions with these values (dates or integers) by the rows, and leave all others alone."""
-        version = self._current()
-        if version.schema is not None and version.partition_by != partition_by:
+        """Replace the partitions with these values by the rows, and leave all others alone."""
+        pointer = self._pointer()
+        if pointer.schema is not None and pointer.partition_by != partition_by:
             raise ValueError(f"Table {self.name} is not partitioned by {partition_by}.")
         names = {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in values}
-        kept = [folder for folder in version.folders if folder.rsplit("/", 1)[-1] not in names]
-        return self._load(replace(version, partition_by=partition_by, folders=kept), rows, batch)
+        kept = [folder for folder in pointer.folders if folder.rsplit("/", 1)[-1] not in names]
+        return self._load(replace(pointer, partition_by=partition_by, folders=kept), rows, batch)
 
-    def _load(self, base: _Version, rows: DataFrame, batch: Batch | None) -> int:
-        if batch and _has_taken(base, batch):
+    def _load(self, base: _Pointer, rows: DataFrame, batch: Batch | None) -> int:
+        if batch and base.has_taken(batch):
             return 0
         schema = _extended(base.schema, rows.schema)
-        load = self._files.new_folder(self.path, f"{LOAD_COLUMN}=")
+        load = self._files.new_folder(self.path, f"{LOAD_PREFIX}v{base.version + 1}-")
+        written = Observation()
         try:
-            count, _ = write_parquet(rows, load.path, [base.partition_by] if base.partition_by else [])
+            rows.observe(written, F.expr("count(*) AS rows")).write.parquet(load.path, partitionBy=base.partition_by)
         except Exception:
             load.discard()
             raise
@@ -118,25 +141,24 @@ class Table:
         if base.partition_by:
             added = [f"{load.path}/{name}" for name in self._files.names(load.path) if "=" in name]
         self._publish(replace(base, schema=schema.jsonValue(), folders=base.folders + added), batch)
-        return count
+        return written.get["rows"]
 
-    def _owns(self, folder: str) -> bool:
-        return folder.startswith(f"{self.path}/")
+    def _pointer(self) -> _Pointer:
+        version = self.version()
+        return _Pointer(**json.loads(self._files.read_text(self._pointer_path(version)))) if version else _Pointer()
 
-    def _current(self) -> _Version:
-        names = [name for name in self._files.names(f"{self.path}/_versions") if re.fullmatch(r"\d+\.json", name)]
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{names[-1]}")))
+    def _publish(self, pointer: _Pointer, batch: Batch | None) -> None:
+        batches = {**pointer.batches, batch.writer: batch.number} if batch else pointer.batches
+        following = replace(pointer, version=pointer.version + 1, batches=batches)
+        self._files.create_text(self._pointer_path(following.version), json.dumps(asdict(following)))
 
-    def _publish(self, version: _Version, batch: Batch | None) -> None:
-        batches = {**version.batches, batch.writer: batch.number} if batch else version.batches
-        following = replace(version, number=version.number + 1, batches=batches)
-        self._files.create_text(f"{self.path}/_versions/{following.number:012d}.json", json.dumps(asdict(following)))
+    def _pointer_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:012d}.json"
 
 
-def _has_taken(version: _Version, batch: Batch) -> bool:
-    return version.batches.get(batch.writer, -1) >= batch.number
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).limit(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
 
 
 def _extended(stored: dict | None, incoming: StructType) -> StructType:
