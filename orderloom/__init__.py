@@ -13,7 +13,7 @@ from orderloom.plans.forecast import (
     forecast_regression,
 )
 from orderloom.plans.full_run import run_all
-from orderloom.plans.ingest import ingest
+from orderloom.plans.ingest import ingest, ingest_lookups
 from orderloom.plans.loads import MonthlyLayout, clean_table, load_table, reload_month
 from orderloom.plans.merges import add_to_daily_totals, merge_catalog_changes, merge_order_messages
 from orderloom.plans.reports import publish_category_rollup, write_charts, write_digest
@@ -38,6 +38,7 @@ __all__ = [
     "forecast_pooled",
     "forecast_regression",
     "ingest",
+    "ingest_lookups",
     "load_table",
     "load_typed_rows",
     "merge_catalog_changes",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
@@ -42,3 +45,9 @@ def as_day(value: Column, data_type: DataType) -> Column:
 
 def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
+
+
+def is_among(name: str, days: Collection[date]) -> Column:
+    """As ``isin``, which calls the JVM once per value and so takes seconds for some years of days."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{name} IN ({listed})" if days else "false")

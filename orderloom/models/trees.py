@@ -19,6 +19,9 @@ BOOSTING_DEPTH = 6
 LEARNING_RATE = 0.3
 SEED = 42
 
+# Trees grow together as long as their feature values number about this many, which bounds a task's memory.
+VALUES_AT_ONCE = 200_000
+
 
 class _Bins(NamedTuple):
     """Every distinct value of every feature is a bin. ``of_row`` holds each row's bin per feature."""
@@ -33,10 +36,12 @@ def forest(features: np.ndarray, y: np.ndarray, known: np.ndarray) -> np.ndarray
     size = known.sum()
     draws = np.zeros((TREES, len(y)))
     draws[:, known] = np.random.default_rng(SEED).multinomial(size, np.full(size, 1 / size), TREES)
-    tree, row = np.nonzero((draws > 0) | ~known)
-    bins, wanted = _bin(features), ~known[row]
-    means = _leaf_means(bins._replace(of_row=bins.of_row[row]), np.where(known, y, 0)[row], draws[tree, row], tree, wanted)
-    return means[wanted].reshape(TREES, -1).mean(axis=0)
+    bins, y, total = _bin(features), np.where(known, y, 0), 0.0
+    for some in np.array_split(draws, min(TREES * features.size // VALUES_AT_ONCE + 1, TREES)):
+        tree, row = np.nonzero((some > 0) | ~known)
+        means = _leaf_means(bins._replace(of_row=bins.of_row[row]), y[row], some[tree, row], tree, ~known[row])
+        total = total + means[~known[row]].reshape(len(some), -1).sum(axis=0)
+    return total / TREES
 
 
 def boosting_rounds(features: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:

@@ -30,16 +30,43 @@ def rows_with_keys(stored: DataFrame, changes: Measured, keys: Sequence[str]) ->
 def with_action(stored: DataFrame, changes: Measured, keys: Sequence[str]) -> DataFrame:
     """The changes with an ``action``: ``updated`` if a stored row has their key, else ``inserted``."""
     known = rows_with_keys(stored.select(*keys), changes, keys).distinct().withColumn("action", F.lit(UPDATED))
-    return join_measured(changes.frame, changes.narrowed(known), keys, nulls_match=False).fillna({"action": INSERTED})
+    return changes.frame.join(known, list(keys), "left").fillna({"action": INSERTED})
+
+
+def newer_changes(stored: DataFrame, changes: Measured, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As ``with_action``, but only the changes that come after all stored rows of their key. Nulls come first."""
+    place, standing = F.struct(*order), F.col("_standing")
+    known = rows_with_keys(stored, changes, keys).groupBy(*keys).agg(F.max(place).alias("_standing"))
+    newer = changes.frame.join(known, list(keys), "left").where(standing.isNull() | (place > standing))
+    return newer.withColumn("action", F.when(standing.isNull(), INSERTED).otherwise(UPDATED)).drop("_standing")
 
 
 def apply_changes(stored: DataFrame, changes: Measured, keys: Sequence[str]) -> DataFrame:
     """Replace all stored rows of each changed key by its one change. Rows with a null key always stay."""
     kept = join_measured(stored, changes.select(*keys), keys, "left_anti", nulls_match=False)
-    return kept.unionByName(changes.frame.drop("action"), allowMissingColumns=True)
+    return kept.unionByName(changes.frame, allowMissingColumns=True)
 
 
 def label_actions(merged: DataFrame, changes: Measured, keys: Sequence[str]) -> DataFrame:
     """A table after ``apply_changes``, with the ``action`` that each row underwent."""
     labelled = join_measured(merged, changes.select(*keys, "action"), keys, nulls_match=False)
     return labelled.fillna({"action": UNCHANGED})
+
+
+def add_totals(stored: DataFrame, added: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
+    """Add a batch's ``y`` and ``order_rows`` to each stored total whose ``batches`` don't list that batch yet.
+
+    The one shuffle is by ranges of the keys, which also leaves the result in order for writing.
+    """
+    arrived = added.withColumnsRenamed({"y": "added_y", "order_rows": "added_rows"})
+    both = stored.unionByName(arrived, allowMissingColumns=True)
+    values = (F.max(name).alias(name) for name in both.columns if name not in keys)
+    paired = both.repartitionByRange(*keys).groupBy(*keys).agg(*values)
+    batches = F.coalesce("batches", F.array())
+    is_due = F.isnotnull("added_rows") & ~F.array_contains(batches, batch)
+    return paired.select(
+        *keys,
+        (F.zeroifnull("y") + F.when(is_due, F.col("added_y")).otherwise(0)).alias("y"),
+        (F.zeroifnull("order_rows") + F.when(is_due, F.col("added_rows")).otherwise(0)).alias("order_rows"),
+        F.when(is_due, F.array_append(batches, batch)).otherwise(batches).alias("batches"),
+    )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.cells import NULL_MARKERS, parse, position_in, without_markers
 from orderloom.functions.csv_text import split_cells
+from orderloom.sources.table import BATCH_COLUMN
 
 # Kinds of records. Every file has exactly one of kind HEADER, which has no cells if the file is empty or unreadable.
 HEADER = "header"
@@ -138,7 +139,7 @@ def text_rows(rows: DataFrame, known_columns: Sequence[str] = ()) -> DataFrame:
     """
     headers = rows.groupBy("header").count().select(F.explode("header").alias("name"), "count")
     by_use = headers.groupBy("name").agg(F.sum("count").alias("uses")).orderBy(F.desc("uses"), F.desc("name"))
-    names, taken = [], {"", "object_name", OTHER_CELLS}
+    names, taken = [], {"", "object_name", OTHER_CELLS, BATCH_COLUMN}
     for name in [*known_columns, *(row.name for row in by_use.take(MAX_NAMED_COLUMNS))]:
         if name.lower() not in taken and len(names) < MAX_NAMED_COLUMNS:
             names.append(name)

@@ -14,6 +14,8 @@ from orderloom.sources.sizes import Measured
 BROADCAST_SETTING = "spark.orderloom.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 1000
+# Salts reach their tasks by a hash, so it takes several per task to load the tasks evenly.
+SALTS_PER_TASK = 4
 
 
 def join_measured(
@@ -42,10 +44,11 @@ def _salt_hot_keys(rows: DataFrame, other: DataFrame, other_keys: dict[str, str]
     same when a lost task runs again. All other keys join as they are.
     """
     tasks = task_count(rows.sparkSession)
+    salts = SALTS_PER_TASK * tasks
     key_hash, other_hash = F.xxhash64(*map(column, other_keys)), F.xxhash64(*other_keys.values())
     support = 1 / min(2 * tasks, MAX_HOT_KEYS)
     hot = rows.select(key_hash.alias("key")).freqItems(["key"], support).first()[0]
-    salt = F.when(key_hash.isin(hot), F.pmod(F.spark_partition_id(), F.lit(tasks))).otherwise(0)
-    last_salt = F.when(other_hash.isin(hot), tasks - 1).otherwise(0)
+    salt = F.when(key_hash.isin(hot), F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    last_salt = F.when(other_hash.isin(hot), salts - 1).otherwise(0)
     copies = other.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return rows.withColumn("_salt", salt), copies.hint("merge")

@@ -16,6 +16,7 @@ from orderloom.functions.types import merged_type
 from orderloom.functions.values import finite_sum, is_finite, nan_to_null
 from orderloom.operators.joins import join_measured
 from orderloom.operators.quality import distinct_rows
+from orderloom.operators.series import dated_amounts
 from orderloom.operators.stacking import stack_named, union_all
 from orderloom.sources.sizes import Measured
 
@@ -66,6 +67,22 @@ def _join_lookup(orders: DataFrame, lookup: Lookup, entries: Measured) -> DataFr
     return join_measured(keyed_orders, entries.narrowed(keyed_entries), ["_key"]).drop("_key")
 
 
+def daily_totals_by_label(orders: DataFrame, labels: Mapping[str, tuple[Lookup, Measured]]) -> DataFrame:
+    """Daily sales ``y`` and ``fact_rows`` of the enriched orders, per value of the named lookup columns.
+
+    The enriched rows are never produced: an order is weighted by how often its key is listed with that value.
+    """
+    keys = [lookup.order_key for lookup, _ in labels.values()]
+    sales, weight = dated_amounts(orders, keys), F.lit(1)
+    for label, (lookup, entries) in labels.items():
+        by_label = entries.frame.groupBy(column(lookup.lookup_key).alias(lookup.order_key), label)
+        listings = entries.narrowed(by_label.agg(F.count("*").alias(f"{label}_listings")))
+        sales = join_measured(sales, listings, [lookup.order_key])
+        weight *= F.coalesce(f"{label}_listings", F.lit(1))
+    by_day = sales.groupBy(*labels, "ds")
+    return by_day.agg(F.sum(F.col("amount") * weight).alias("y"), F.sum(weight).alias("fact_rows"))
+
+
 def unmatched_keys(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
     """The keys in the orders that their lookup doesn't list, with the rows and sales that they affect."""
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from typing import Self
+from functools import wraps
+from typing import ParamSpec, Self, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,6 +18,8 @@ ERROR = "error"
 # What a job reports as its error: data that cannot be found, read, computed or written, and arguments that it refuses.
 JOB_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
+log = logging.getLogger("orderloom")
+
 
 @dataclass(frozen=True, kw_only=True)
 class Outcome:
@@ -38,6 +43,25 @@ class Outcome:
             raise self.cause
 
 
+_Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result", bound=Outcome)
+
+
+def logged(job: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Have a job's status, message and warnings appear in the application's log."""
+
+    @wraps(job)
+    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> _Result:
+        outcome = job(*arguments, **options)
+        for warning in outcome.warnings:
+            log.warning("%s: %s", job.__name__, warning)
+        level = {SUCCESS: logging.INFO, WARNING: logging.WARNING, ERROR: logging.ERROR}[outcome.status]
+        log.log(level, "%s: %s", job.__name__, outcome.message)
+        return outcome
+
+    return run
+
+
 def describe(error: Exception) -> str:
     """The first line of an error's message, for a status record."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

@@ -18,13 +18,12 @@ from orderloom.operators.csv_rows import (
     typed_rows,
 )
 from orderloom.operators.joins import join_measured
-from orderloom.outcome import SUCCESS, WARNING, Outcome
+from orderloom.outcome import SUCCESS, WARNING, Outcome, logged
 from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import as_objects
-from orderloom.sources.schemas import ORDERS
+from orderloom.sources.schemas import LANDED_ORDERS
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import measure
-from orderloom.sources.table import Batch
 from orderloom.sources.warehouse import DW, OPS, RAW, Warehouse
 
 
@@ -35,14 +34,15 @@ class StrictOutcome(Outcome):
     verdicts: DataFrame
 
 
+@logged
 def append_strict(
     warehouse: Warehouse, landing: DataFrame | str, table: str, dataset: str = RAW, batch: str | None = None
 ) -> StrictOutcome:
     """Append the files that are flawless to one table, as text under their header names, and refuse all others whole.
 
-    Name the ``batch`` to make the append safe to repeat: a table takes a batch of one name once.
+    Name every ``batch`` of a table to make its appends safe to repeat: it then holds a batch of one name once.
     """
-    target, report = warehouse.dataset(dataset).writable(table), warehouse.table(OPS, f"{table}_verdicts")
+    target, report = warehouse.writable(dataset, table), warehouse.table(OPS, f"{table}_verdicts")
     pieces = read_pieces(as_objects(warehouse.spark, landing))
     with Scratch(warehouse.spark) as scratch:
         records = scratch.save(distinct_records(pieces, "problem", "header"))
@@ -50,7 +50,8 @@ def append_strict(
         verdicts = report.read()
         accepted = measure(verdicts.where(F.col("verdict") == ACCEPTED).select("object_name"))
         rows = join_measured(kept_rows(records), accepted, ["object_name"], "left_semi", nulls_match=False)
-        appended = target.append(text_rows(rows, target.columns()), batch and Batch(batch))
+        rows = text_rows(rows, target.columns())
+        appended = target.put_batch(rows, batch) if batch else target.append(rows)
     refused = files - accepted.rows
     return StrictOutcome(
         status=WARNING if refused or not files else SUCCESS,
@@ -61,12 +62,13 @@ def append_strict(
     )
 
 
+@logged
 def load_typed_rows(
     warehouse: Warehouse,
     landing: DataFrame | str,
     table: str = "landed_orders",
     dataset: str = DW,
-    schema: StructType = ORDERS,
+    schema: StructType = LANDED_ORDERS,
 ) -> Outcome:
     """Replace one table by the cleaned rows of all files, in a fixed schema. Each row names its file and record."""
     rows = typed_rows(read_pieces(as_objects(warehouse.spark, landing)), schema)
@@ -74,6 +76,7 @@ def load_typed_rows(
     return Outcome(status=SUCCESS, message=f"Loaded {written} rows into {dataset}.{table}.", rows=written)
 
 
+@logged
 def quarantine(warehouse: Warehouse, landing: DataFrame | str, table: str = "quarantine") -> Outcome:
     """Replace a table in ``ops`` by the records and files that don't fit their header, for senders to repair."""
     rows = malformed_records(read_pieces(as_objects(warehouse.spark, landing)))

@@ -1,7 +1,8 @@
 """Forecast jobs: sum orders to daily series, fit a model, and publish a table in ``analytics`` with a view in ``BI``.
 
-A forecast of the total also stores its chart data in ``<table>_chart``. A forecast per key stores each series' status
-in ``<table>_status``. A job that has nothing to publish reports an error and writes nothing.
+All that the model found goes to ``<table>_detail``. A forecast of the total also stores its chart data in
+``<table>_chart``, and a forecast per key each series' status in ``<table>_status``. A job that has nothing to publish
+reports an error and writes nothing.
 """
 
 from __future__ import annotations
@@ -32,11 +33,11 @@ from orderloom.operators.pooled import pooled_forecast
 from orderloom.operators.seasonal import closed_form_forecast
 from orderloom.operators.series import AMOUNT_COLUMN, DATE_COLUMN, HORIZON, daily_totals, with_future
 from orderloom.operators.stacking import union_all
-from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome
+from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, logged
 from orderloom.session import side_by_side
 from orderloom.sources.holidays import us_calendar
-from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import measure
+from orderloom.sources.table import no_rows
 from orderloom.sources.warehouse import ANALYTICS, Warehouse, checked_name
 
 REGRESSION = "regression"
@@ -58,7 +59,7 @@ class Series:
 
 @dataclass(frozen=True, kw_only=True)
 class ForecastOutcome(Outcome):
-    """``frame`` is the forecast frame with all that the model found; it is there unless the fit itself failed."""
+    """``frame`` is the stored forecast frame. It is empty if there was nothing to publish, and None after a failure."""
 
     table: str | None = None
     view: str | None = None
@@ -68,6 +69,7 @@ class ForecastOutcome(Outcome):
 
 
 def _reporting_errors(job: Callable[..., ForecastOutcome]) -> Callable[..., ForecastOutcome]:
+    @logged
     @wraps(job)
     def guarded(*arguments: object, **options: object) -> ForecastOutcome:
         try:
@@ -205,6 +207,8 @@ def forecast_both(
     view: str = "v_{model}_forecast",
 ) -> dict[str, ForecastOutcome]:
     """Run the ``additive`` and the ``regression`` forecast at the same time. If one fails, the other still runs."""
+    if "{model}" not in table or "{model}" not in view:
+        raise ValueError("The names of the table and the view must hold {model}, to keep the two forecasts apart.")
 
     def run(job: Callable[..., ForecastOutcome], model: str, **options: object) -> Callable[[], ForecastOutcome]:
         return lambda: job(warehouse, source, series, table.format(model=model), view.format(model=model), **options)
@@ -220,26 +224,32 @@ def forecast_both(
 def _publish(
     warehouse: Warehouse, frame: DataFrame, series: Series, table: str, view: str, label: str, method: str, *also: str
 ) -> ForecastOutcome:
-    """Fit once into scratch space, and write all outputs from there."""
+    """Fit once into the detail table, and write the other outputs from there."""
     keys, has_forecast = series.keys, F.isnotnull("forecasted_sales")
     table, view = checked_name(table), checked_name(view)
-    frame, found = Scratch(warehouse.spark).save_observed(
+    detail = warehouse.table(ANALYTICS, f"{table}_detail")
+    fitted = detail.stage(
         frame,
         F.count_if(has_forecast).alias("forecasts"),
         F.count_if(~F.col("is_future")).alias("history_days"),
         F.max("error").alias("error"),
     )
+    found = fitted.metrics
     if not found["forecasts"]:
+        fitted.folder.discard()
         reason = found["error"] or ("There is no day to forecast." if found["history_days"] else "There is no history.")
-        return ForecastOutcome(status=ERROR, message=reason, history_days=found["history_days"], frame=frame)
+        nothing = no_rows(warehouse.spark, fitted.schema)
+        return ForecastOutcome(status=ERROR, message=reason, history_days=found["history_days"], frame=nothing)
 
+    frame = fitted.read()
     rows = frame.where(has_forecast).select(*keys, F.col("ds").alias("forecast_date"), *FORECAST_VALUES, *also)
     about = {"description": f"Daily {series.amount_column}, forecast by {method}.", "labels": {"model": label}}
-    ending, companion = ("status", series_statuses(frame, keys)) if keys else ("chart", actual_and_forecast(frame, keys))
-    written, _ = side_by_side(
+    ending, companion = ("status", series_statuses) if keys else ("chart", actual_and_forecast)
+    written, *_ = side_by_side(
         warehouse.spark,
         lambda: warehouse.publish(rows, table, view, order_by=[*keys, "forecast_date"], **about),
-        lambda: warehouse.table(ANALYTICS, f"{table}_{ending}").replace(companion),
+        lambda: warehouse.table(ANALYTICS, f"{table}_{ending}").replace(companion(frame, keys)),
+        lambda: detail.replace(fitted),
     )
     return ForecastOutcome(
         status=SUCCESS,

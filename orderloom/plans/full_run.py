@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup
 from orderloom.outcome import ERROR, JOB_ERRORS, WARNING, Outcome
 from orderloom.plans.forecast import Series, forecast_additive
-from orderloom.plans.ingest import ingest
+from orderloom.plans.ingest import ingest, ingest_lookups
 from orderloom.plans.transform import FACT_TABLE, transform
 from orderloom.sources.warehouse import DW, OPS, Warehouse
 
@@ -26,25 +26,30 @@ def run_all(
     run_id: str,
     series: Series = Series(),
     lookups: Sequence[Lookup] = STANDARD_LOOKUPS,
+    lookup_landing: DataFrame | str | None = None,
 ) -> dict[str, Outcome]:
     """Ingest, transform and forecast, and return the outcome of each stage that was reached.
 
     Every stage is logged in ``ops.run_stages``. A failed stage stops the later ones; a failed file does not. Calling
     again with the same ``run_id`` goes on after the last finished stage. Each stage replaces what it writes, so one
-    that was stopped before it was logged does no harm by running twice. The lookups must be in ``dw``.
+    that was stopped before it was logged does no harm by running twice. The lookups must be in ``dw``, or be among the
+    files of ``lookup_landing``, which are then loaded first.
     """
     keys = [lookup.order_key for lookup in lookups]
+    needed = [*keys, series.date_column, series.amount_column]
 
-    def ingest_files() -> Outcome:
-        outcome = ingest(warehouse, landing, text_columns=keys)
+    def despite_failed_files(outcome: Outcome) -> Outcome:
         return replace(outcome, status=WARNING) if outcome.status == ERROR else outcome
 
     stages = {
-        "ingest": ingest_files,
+        "lookups": lambda: despite_failed_files(ingest_lookups(warehouse, lookup_landing, lookups=lookups)),
+        "ingest": lambda: despite_failed_files(ingest(warehouse, landing, text_columns=keys)),
         # This chain stages nothing in the raw layer, so a table with any name holds orders.
-        "transform": lambda: transform(warehouse, lookups=lookups, skip_prefix=None, text_columns=keys),
+        "transform": lambda: transform(warehouse, lookups=lookups, skip_prefix=None, required_columns=needed),
         "forecast": lambda: forecast_additive(warehouse, f"{DW}.{FACT_TABLE}", series, FORECAST_TABLE, FORECAST_VIEW),
     }
+    if lookup_landing is None:
+        del stages["lookups"]
     finished, outcomes = _finished_stages(warehouse, run_id), {}
     for stage, job in stages.items():
         if stage in finished:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import as_day, month_of
 from orderloom.operators.quality import clean_rows, distinct_rows, row_counts
 from orderloom.operators.series import DATE_COLUMN
-from orderloom.outcome import JOB_ERRORS, SUCCESS, WARNING, Outcome
+from orderloom.outcome import JOB_ERRORS, SUCCESS, WARNING, Outcome, logged
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import DW, RAW, Warehouse
 
@@ -45,6 +45,7 @@ class CleaningOutcome(Outcome):
     duplicates_dropped: int
 
 
+@logged
 def load_table(
     warehouse: Warehouse,
     rows: DataFrame,
@@ -73,7 +74,7 @@ def write_rows(
     if write_mode not in WRITE_MODES:
         raise ValueError(f"Unknown write mode {write_mode!r}: use one of {', '.join(WRITE_MODES)}.")
     replacing = write_mode == WRITE_TRUNCATE
-    target = warehouse.table(dataset, table) if replacing else warehouse.dataset(dataset).writable(table)
+    target = warehouse.table(dataset, table) if replacing else warehouse.writable(dataset, table)
     if write_mode == WRITE_EMPTY and target.exists() and not target.read().isEmpty():
         raise ValueError("The table already has rows.")
     rows = layout.arrange(rows) if layout else rows
@@ -84,7 +85,10 @@ def write_rows(
     return Outcome(status=SUCCESS, message=f"Loaded {written} rows into {dataset}.{table}.", rows=written)
 
 
-def reload_month(table: Table, source: DataFrame, month: date | None, layout: MonthlyLayout = MonthlyLayout()) -> Outcome:
+@logged
+def reload_month(
+    table: Table, source: DataFrame, month: date | None, layout: MonthlyLayout = MonthlyLayout()
+) -> Outcome:
     """Replace one month of a table by the source's rows of that month. ``None`` stands for the rows without a date."""
     month = month and month.replace(day=1)
     day = as_day(F.col(layout.date_column), source.schema[layout.date_column].dataType)
@@ -93,11 +97,12 @@ def reload_month(table: Table, source: DataFrame, month: date | None, layout: Mo
     return Outcome(status=SUCCESS, message=f"Reloaded {written} rows of {month or 'no month'}.", rows=written)
 
 
+@logged
 def clean_table(warehouse: Warehouse, table: str, dataset: str = RAW) -> CleaningOutcome:
     """Replace a stored table by one of each of its rows that holds no null or NaN, and log what was dropped."""
-    counted = Observation()
-    distinct = distinct_rows(warehouse.dataset(dataset).read(table)).observe(counted, *row_counts())
-    kept = warehouse.table(dataset, table).replace(clean_rows(distinct))
+    target, counted = warehouse.table(dataset, table), Observation()
+    distinct = distinct_rows(warehouse.read(f"{dataset}.{table}")).observe(counted, *row_counts())
+    kept = target.replace(clean_rows(distinct), target.partition_column())
     with_nulls = counted.get["rows_with_nulls"]
     dropped = {"null_rows_dropped": with_nulls, "duplicates_dropped": counted.get["row_count"] - with_nulls - kept}
     warehouse.log("table_cleanings", table_name=f"{dataset}.{table}", rows_kept=kept, **dropped)

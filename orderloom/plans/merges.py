@@ -1,4 +1,4 @@
-"""Folding changes into stored tables. Each merge commits once, so it happens whole or not at all."""
+"""Folding changes into stored tables. A merge that is stopped leaves a readable table, and can simply be repeated."""
 
 from __future__ import annotations
 
@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
-from orderloom.operators.changes import INSERTED, UPDATED, apply_changes, latest_per_key, rows_with_keys, with_action
+from orderloom.operators.changes import add_totals, apply_changes, latest_per_key, newer_changes, with_action
 from orderloom.operators.csv_rows import typed_rows
 from orderloom.operators.feed import MESSAGE_ORDER, ORDER_KEY, messages_as_orders
 from orderloom.operators.lookups import PRODUCT
-from orderloom.operators.series import daily_totals
-from orderloom.outcome import SUCCESS, Outcome
+from orderloom.operators.series import daily_totals, dated_amounts
+from orderloom.outcome import SUCCESS, Outcome, logged
+from orderloom.plans.loads import MONTH_COLUMN, MonthlyLayout
 from orderloom.session import side_by_side
 from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import as_objects
 from orderloom.sources.schemas import PRODUCTS
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
-from orderloom.sources.table import Batch, Table
-from orderloom.sources.warehouse import DW, OPS, Warehouse
+from orderloom.sources.table import no_rows
+from orderloom.sources.warehouse import ANALYTICS, DW, OPS, Warehouse
 
+TOTALS_TABLE = "daily_product_sales"
 TOTALS_PARTITION = "sales_month"
 
 
@@ -34,6 +36,7 @@ class MergeOutcome(Outcome):
     changes: Measured
 
 
+@logged
 def merge_catalog_changes(
     warehouse: Warehouse, landing: DataFrame | str, table: str = PRODUCT.table, dataset: str = DW
 ) -> MergeOutcome:
@@ -45,79 +48,76 @@ def merge_catalog_changes(
     is_usable = (F.array_contains("header", "product") & F.array_contains("header", "category")).eqNullSafe(True)
     rows = typed_rows(pieces.where(is_usable), PRODUCTS, "updated_at")
     winners = latest_per_key(rows, ["product"], ["updated_at", "object_name", "last_record_no"]).select(*PRODUCTS.names)
-    stored = warehouse.dataset(dataset).read(table)
-    (written, changes), refused = side_by_side(
+    stored = warehouse.read(f"{dataset}.{table}")
+    changes, refused = side_by_side(
         warehouse.spark,
-        lambda: _upsert(warehouse.table(dataset, table), stored, winners, ["product"]),
+        lambda: Scratch(warehouse.spark).save_measured(winners),
         pieces.where(~is_usable & (F.col("first_record_no") == 0)).count,
     )
-    warnings = [f"Ignored {refused} files that are unreadable or lack product or category."] if refused else []
-    message = f"Merged {changes.rows} products into {dataset}.{table}."
-    return MergeOutcome(status=SUCCESS, message=message, rows=written, warnings=warnings, changes=changes)
+    return MergeOutcome(
+        status=SUCCESS,
+        message=f"Merged {changes.rows} products into {dataset}.{table}.",
+        rows=warehouse.table(dataset, table).replace(apply_changes(stored, changes, ["product"])),
+        warnings=[f"Ignored {refused} files that are unreadable or lack product or category."] if refused else [],
+        changes=changes.narrowed(with_action(stored, changes, ["product"])),
+    )
 
 
+@logged
 def merge_order_messages(
     warehouse: Warehouse, messages: DataFrame, table: str = "orders", dataset: str = DW
-) -> MergeOutcome:
-    """Give each order that the messages concern one row: that of its latest message.
+) -> Outcome:
+    """Give each order that the messages concern one row: that of its latest message. ``rows`` counts these orders.
 
-    The table keeps each applied message's place in the feed, so an older message in a later run undoes nothing.
-    Messages without an order id go to ``ops.<table>_rejected``.
+    Such a row keeps its message's place in the feed, so an older message in a later run undoes nothing, and the
+    ``action`` that it caused: ``inserted`` or ``updated``. Messages without an order id go to ``ops.<table>_rejected``.
     """
-    target, rejects = warehouse.table(dataset, table), warehouse.table(OPS, f"{table}_rejected")
+    spark, target, rejects = warehouse.spark, warehouse.table(dataset, table), warehouse.table(OPS, f"{table}_rejected")
     orders = messages_as_orders(messages.dropna(subset="order_id"))
-    stored = target.read_or_empty(orders.schema)
-    winners = latest_per_key(orders, ORDER_KEY, MESSAGE_ORDER)
-    if "message_id" in stored.columns:
-        offered = Scratch(warehouse.spark).save_measured(winners)
-        applied = rows_with_keys(stored.dropna(subset="message_id"), offered, ORDER_KEY).select(*orders.columns)
-        winners = latest_per_key(offered.frame.unionByName(applied), ORDER_KEY, MESSAGE_ORDER)
+    stored = target.read_or_empty(orders.schema).unionByName(no_rows(spark, orders.schema), allowMissingColumns=True)
+
+    def merge() -> int:
+        with Scratch(spark) as scratch:
+            offered = scratch.save_measured(latest_per_key(orders, ORDER_KEY, MESSAGE_ORDER))
+            changes = scratch.save_measured(newer_changes(stored, offered, ORDER_KEY, MESSAGE_ORDER))
+            merged = apply_changes(stored, changes, ORDER_KEY)
+            if target.partition_column() == MONTH_COLUMN:
+                target.replace(MonthlyLayout().arrange(merged.drop(MONTH_COLUMN)), MONTH_COLUMN)
+            else:
+                target.replace(merged)
+        return changes.rows
+
     rejected = rejects.read_or_empty(messages.schema).unionByName(messages.where(F.isnull("order_id")))
-    (written, changes), set_aside = side_by_side(
-        warehouse.spark,
-        lambda: _upsert(target, stored, winners, ORDER_KEY),
-        lambda: rejects.replace(rejected.distinct()),
-    )
+    changed, set_aside = side_by_side(spark, merge, lambda: rejects.replace(rejected.distinct()))
     warnings = [f"{OPS}.{rejects.name} holds {set_aside} messages without an order id."] if set_aside else []
-    message = f"Merged {changes.rows} orders into {dataset}.{table}."
-    return MergeOutcome(status=SUCCESS, message=message, rows=written, warnings=warnings, changes=changes)
-
-
-def add_to_daily_totals(table: Table, orders: DataFrame, keys: Sequence[str], batch: Batch) -> Outcome:
-    """Add a batch of orders to stored daily totals, unless the table has taken that batch before."""
-    if table.has_taken(batch):
-        return Outcome(status=SUCCESS, message=f"Batch {batch.writer} was added before.")
-    written = merge_totals(table, daily_totals(orders, keys), keys, batch)
-    return Outcome(status=SUCCESS, message=f"Added batch {batch.writer} to {table.name}.", rows=written)
-
-
-def merge_totals(table: Table, totals: DataFrame, keys: Sequence[str], batch: Batch) -> int:
-    """Add a batch's daily totals to the stored ones. Only the months that it touches are read and rewritten.
-
-    Each row names the ``last_batch`` that changed it and that batch's ``last_action``.
+    message = f"Merged {changed} orders into {dataset}.{table}."
+    return Outcome(status=SUCCESS, message=message, rows=changed, warnings=warnings)
+
+
+@logged
+def add_to_daily_totals(
+    warehouse: Warehouse,
+    source: DataFrame | str,
+    batch: str,
+    keys: Sequence[str] = ("product",),
+    table: str = TOTALS_TABLE,
+) -> Outcome:
+    """Add a named batch of orders to the daily totals in ``analytics``. Only the months that it touches are rewritten.
+
+    A finished batch is recorded in ``ops.<table>_batches`` and not read again. Each total also lists the ``batches``
+    that it holds, so a run that stopped after some months adds nothing twice when it is repeated.
     """
-    added = totals.withColumns(
-        {"last_batch": F.lit(batch.writer), "last_action": F.lit(INSERTED), TOTALS_PARTITION: month_of("ds")}
-    )
-    if not table.exists():
-        return table.replace(added.hint("rebalance", TOTALS_PARTITION), TOTALS_PARTITION, batch)
-    with Scratch(table.spark) as scratch:
-        added, touched = scratch.save_observed(added, F.collect_set(TOTALS_PARTITION).alias("months"))
-        stored = table.read().where(F.col(TOTALS_PARTITION).isin(touched["months"]))
-        old, new = stored.alias("old"), added.alias("new")
-        same_day = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in [*keys, "ds"]]
-        in_both = F.isnotnull("old.ds") & F.isnotnull("new.ds")
-        combined = {name: F.col(f"old.{name}") + F.col(f"new.{name}") for name in ("y", "order_rows")}
-        combined["last_action"] = F.when(in_both, UPDATED)
-        merged = old.join(new, same_day, "full").select(
-            *(F.coalesce(combined.get(name, F.lit(None)), f"new.{name}", f"old.{name}").alias(name) for name in added.columns)
-        )
-        return table.replace_partitions(
-            merged.hint("rebalance", TOTALS_PARTITION), TOTALS_PARTITION, touched["months"], batch
-        )
-
-
-def _upsert(target: Table, stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> tuple[int, Measured]:
-    changes = Scratch(target.spark).save_measured(winners)
-    written = target.replace(apply_changes(stored, changes, keys))
-    return written, changes.narrowed(with_action(stored, changes, keys))
+    totals, finished = warehouse.table(ANALYTICS, table), warehouse.table(OPS, f"{table}_batches")
+    if batch in finished.partitions():
+        return Outcome(status=SUCCESS, message=f"Batch {batch} was added before.")
+    orders = warehouse.read(source)
+    added = daily_totals(orders, keys).withColumn(TOTALS_PARTITION, month_of("ds"))
+    if totals.exists():
+        months = dated_amounts(orders).agg(F.collect_set(month_of("ds"))).first()[0]
+        stored = totals.read().where(F.col(TOTALS_PARTITION).isin(months))
+        merged = add_totals(stored, added, [TOTALS_PARTITION, *keys, "ds"], batch)
+    else:
+        months, merged = [], added.withColumn("batches", F.array(F.lit(batch))).hint("rebalance", TOTALS_PARTITION)
+    written = totals.replace_partitions(merged, TOTALS_PARTITION, months)
+    finished.put_batch(warehouse.log_entry(rows_written=written), batch)
+    return Outcome(status=SUCCESS, message=f"Added batch {batch} to {ANALYTICS}.{table}.", rows=written)

@@ -11,7 +11,7 @@ from orderloom.operators.charts import line_and_range
 from orderloom.operators.runs import category_rollup, digest
 from orderloom.operators.series import HORIZON, each_series
 from orderloom.operators.stacking import union_all
-from orderloom.outcome import JOB_ERRORS, SUCCESS, Outcome
+from orderloom.outcome import JOB_ERRORS, SUCCESS, Outcome, logged
 from orderloom.plans.forecast import ForecastOutcome
 from orderloom.sources.schemas import FORECAST
 from orderloom.sources.sizes import measure
@@ -23,6 +23,7 @@ DIGEST_TABLE = "forecast_digest"
 ROLLUP_TABLE = "category_forecast_data"
 
 
+@logged
 def write_charts(
     warehouse: Warehouse, source: DataFrame | str, keys: Sequence[str] = (), table: str = CHART_TABLE
 ) -> Outcome:
@@ -41,12 +42,16 @@ def write_charts(
     return Outcome(status=SUCCESS, message=f"Wrote {written} points to {ANALYTICS}.{table}.", rows=written)
 
 
-def write_digest(warehouse: Warehouse, runs: DataFrame | str, keys: Sequence[str], table: str = DIGEST_TABLE) -> Outcome:
+@logged
+def write_digest(
+    warehouse: Warehouse, runs: DataFrame | str, keys: Sequence[str], table: str = DIGEST_TABLE
+) -> Outcome:
     """Replace the table that notifications are sent from: one line per series and model."""
     written = warehouse.table(ANALYTICS, table).replace(digest(warehouse.read(runs), keys))
     return Outcome(status=SUCCESS, message=f"Wrote {written} lines to {ANALYTICS}.{table}.", rows=written)
 
 
+@logged
 def publish_category_rollup(
     warehouse: Warehouse,
     runs: DataFrame | str,

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.values import nan_to_null
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup, enrich
 from orderloom.operators.stacking import stack
-from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, describe
+from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, describe, log, logged
 from orderloom.plans.loads import WRITE_TRUNCATE, MonthlyLayout, write_rows
 from orderloom.session import side_by_side
 from orderloom.sources.sizes import Measured, measure
-from orderloom.sources.warehouse import DW, RAW, Dataset, Warehouse
+from orderloom.sources.warehouse import DW, RAW, Warehouse
 
 FACT_TABLE = "sales"
 STAGING_PREFIX = "temp_"
@@ -33,6 +33,7 @@ class TransformOutcome(Outcome):
     preview: list[Row] = field(default_factory=list)
 
 
+@logged
 def transform(
     warehouse: Warehouse,
     table: str = FACT_TABLE,
@@ -43,7 +44,7 @@ def transform(
     lookups: Sequence[Lookup] = STANDARD_LOOKUPS,
     layout: MonthlyLayout | None = None,
     skip_prefix: str | None = STAGING_PREFIX,
-    text_columns: Sequence[str] = (),
+    required_columns: Sequence[str] = (),
 ) -> TransformOutcome:
     """Load the fact table from every table of the raw dataset. No order is lost or merged with another.
 
@@ -52,53 +53,63 @@ def transform(
     Args:
         dw: The dataset of the lookups and of the fact table.
         skip_prefix: Raw tables named like this are leftovers of other jobs and are not read.
-        text_columns: Columns that the fact table has as text even if no raw table does.
+        required_columns: Columns that the fact table gets, as null text, even if no raw table has them.
     """
     warnings: list[str] = []
     try:
         (sources, skipped), (entries, missing) = side_by_side(
             warehouse.spark,
-            lambda: _read_sources(warehouse.dataset(raw), skip_prefix),
-            lambda: read_lookups(warehouse.dataset(dw), lookups),
+            lambda: _read_sources(warehouse, raw, skip_prefix),
+            lambda: read_lookups(warehouse, dw, lookups),
         )
         warnings += skipped + missing
         if not sources:
             return TransformOutcome(status=ERROR, message=f"Dataset {raw} has no rows.", warnings=warnings)
-        if text_columns:
-            sources.append(sources[0].limit(0).select(*(F.lit("").alias(name) for name in text_columns)))
+        if absent := [name for name in required_columns if all(name not in source.columns for source in sources)]:
+            sources.append(sources[0].limit(0).select(*(F.lit("").alias(name) for name in absent)))
         merged = nan_to_null(stack(sources))
         facts, unapplied = enrich(merged, entries)
         warnings += unapplied
         preview = merged.take(PREVIEW_ROWS)
+        log.info("The first merged rows:\n%s", "\n".join(map(str, preview)))
         load = write_rows(warehouse, facts, table, dw, write_mode, layout)
     except JOB_ERRORS as error:
         return TransformOutcome.failure("The transform", error, warnings=warnings)
     return TransformOutcome(status=SUCCESS, message=load.message, rows=load.rows, warnings=warnings, preview=preview)
 
 
-def read_lookups(dataset: Dataset, lookups: Sequence[Lookup]) -> tuple[dict[Lookup, Measured], list[str]]:
+def read_lookups(
+    warehouse: Warehouse, dataset: str, lookups: Sequence[Lookup]
+) -> tuple[dict[Lookup, Measured], list[str]]:
     """The lookups that can be read, with their sizes, and a warning for each that cannot."""
-    found, warnings = {}, []
-    for lookup in lookups:
+
+    def read(lookup: Lookup) -> Measured | str:
         try:
-            found[lookup] = measure(dataset.read(lookup.table))
+            return measure(warehouse.read(f"{dataset}.{lookup.table}"))
         except JOB_ERRORS as error:
-            warnings.append(f"Skipped {lookup.table}: {describe(error)}")
-    return found, warnings
+            return f"Skipped {lookup.table}: {describe(error)}"
+
+    found = side_by_side(warehouse.spark, *(partial(read, lookup) for lookup in lookups))
+    readable = {lookup: each for lookup, each in zip(lookups, found) if isinstance(each, Measured)}
+    return readable, [each for each in found if isinstance(each, str)]
 
 
-def _read_sources(dataset: Dataset, skip_prefix: str | None) -> tuple[list[DataFrame], list[str]]:
+def _read_sources(warehouse: Warehouse, dataset: str, skip_prefix: str | None) -> tuple[list[DataFrame], list[str]]:
     """The raw tables that have rows, and a warning for each other one. All file tables come as one DataFrame."""
 
     def read(name: str) -> DataFrame | str:
         try:
-            rows = dataset.read(name)
+            rows = warehouse.table(dataset, name).read()
             return f"Skipped {name}: it is empty." if rows.isEmpty() else rows
         except JOB_ERRORS as error:
             return f"Skipped {name}: {describe(error)}"
 
-    names = [name for name in dataset.table_names() if not (skip_prefix and name.startswith(skip_prefix))]
-    wanted = ~F.col("target_table").startswith(skip_prefix) if skip_prefix else F.lit(True)
-    reads = [partial(read, name) for name in names]
-    found = side_by_side(dataset.spark, *reads, lambda: dataset.file_tables.read_stacked(wanted))
+    names = warehouse.database(dataset).table_names()
+    # A catalog table stands for the file table of its name, which would otherwise count twice.
+    wanted = ~F.lower("target_table").isin(names)
+    if skip_prefix:
+        names = [name for name in names if not name.startswith(skip_prefix)]
+        wanted &= ~F.col("target_table").startswith(skip_prefix)
+    reads = [*(partial(read, name) for name in names), partial(warehouse.file_tables(dataset).read_stacked, wanted)]
+    found = side_by_side(warehouse.spark, *reads)
     return [each for each in found if isinstance(each, DataFrame)], [each for each in found if isinstance(each, str)]

@@ -1,4 +1,4 @@
-"""Queries that run a forecast job. They return the fitted rows that the job published, with some of the model's detail."""
+"""Queries that run a forecast job. They return the rows that the job published, with some of the model's detail."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from orderloom.plans.forecast import ForecastOutcome, Series
 from orderloom.plans.full_run import FORECAST_TABLE, run_all
 from orderloom.plans.reports import run_report
 from orderloom.plans.transform import FACT_TABLE
-from orderloom.queries.inputs import Inputs
+from orderloom.queries.inputs import LOOKUP_TABLES, Inputs
 from orderloom.queries.landing import ORDER_FOLDER
 from orderloom.sources.schemas import FORECAST, ORDERS
 from orderloom.sources.warehouse import ANALYTICS, DW, OPS, Warehouse
@@ -115,7 +115,7 @@ def forecast_both_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from landed order files to a forecast, and return it next to the fact table's daily sales."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = inputs.warehouse(dw=LOOKUP_TABLES)
     for outcome in run_all(warehouse, inputs.landing(ORDER_FOLDER), run_id="first").values():
         outcome.raise_on_failure()
     published = warehouse.table(ANALYTICS, FORECAST_TABLE).read_or_empty(FORECAST)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup
 from orderloom.session import side_by_side
 from orderloom.sources import schemas
 from orderloom.sources.sizes import Measured, measure
-from orderloom.sources.warehouse import DW, Warehouse
+from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import parquet_stream
 
 TABLES = {
@@ -28,6 +29,7 @@ TABLES = {
 }
 SHOP_TABLES = ("eu_orders", "us_orders")
 ORDER_TABLES = (*SHOP_TABLES, "reseller_orders")
+LOOKUP_TABLES = tuple(lookup.table for lookup in STANDARD_LOOKUPS)
 
 
 class Inputs:
@@ -68,10 +70,10 @@ class Inputs:
         sizes = side_by_side(self._spark, *(partial(measure, rows) for rows in self.lookups().values()))
         return dict(zip(STANDARD_LOOKUPS, sizes))
 
-    def warehouse(self, **datasets: tuple[str, ...]) -> Warehouse:
-        """A scratch warehouse with the lookups in ``dw`` and further tables per dataset, none of them copied."""
+    def warehouse(self, **datasets: Sequence[str]) -> Warehouse:
+        """A scratch warehouse with the named tables in each dataset, none of them copied."""
         warehouse = Warehouse.scratch(self._spark)
-        for dataset, names in {DW: [lookup.table for lookup in STANDARD_LOOKUPS], **datasets}.items():
+        for dataset, names in datasets.items():
             for name in names:
                 warehouse.table(dataset, name).attach(self.path(name), TABLES[name])
         return warehouse

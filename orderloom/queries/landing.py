@@ -11,10 +11,11 @@ from orderloom.operators import audit, csv_profiles, csv_rows
 from orderloom.operators.changes import label_actions
 from orderloom.operators.lookups import PRODUCT
 from orderloom.plans.file_loads import append_strict, load_typed_rows, quarantine
-from orderloom.plans.ingest import ingest
+from orderloom.plans.ingest import ingest, ingest_lookups
 from orderloom.plans.merges import merge_catalog_changes
 from orderloom.queries.inputs import Inputs
 from orderloom.sources.csv_files import read_pieces
+from orderloom.sources.file_tables import HOLDS_TABLE
 from orderloom.sources.schemas import ORDERS
 from orderloom.sources.warehouse import DW, OPS, RAW, Warehouse
 
@@ -39,8 +40,8 @@ def ingest_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lookup files into ``dw``, and read their keys and names back. These columns stay text."""
     shown = ("country_code", "country_name", "product", "category")
     warehouse = Warehouse.scratch(spark)
-    ingest(warehouse, Inputs(spark, data_dir).landing(LOOKUP_FOLDER), DW, text_columns=shown)
-    return warehouse.dataset(DW).file_tables.read_texts(shown)
+    ingest_lookups(warehouse, Inputs(spark, data_dir).landing(LOOKUP_FOLDER), text_columns=shown)
+    return warehouse.file_tables(DW).read_texts(shown)
 
 
 def ingest_strict_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +53,13 @@ def ingest_strict_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest what had landed by September 2024 and then only the newer files, and tell what that did to each table."""
     warehouse, landing = Warehouse.scratch(spark), Inputs(spark, data_dir).landing()
-    tables = warehouse.dataset(RAW).file_tables
-    ingest(warehouse, landing.where(F.col("updated_at") < FIRST_RUN_AT), only_new=True)
-    before = tables.listing().select("target_table", F.col("object_name").alias("held"))
+    first = ingest(warehouse, landing.where(F.col("updated_at") < FIRST_RUN_AT), only_new=True)
+    before = first.audit.where(HOLDS_TABLE).select("target_table", F.col("object_name").alias("held"))
     ingest(warehouse, landing, only_new=True)
     action = F.when(F.isnull("held"), "created").when(F.col("held") != F.col("object_name"), "replaced")
-    compared = tables.listing().join(before, "target_table", "left")
-    return compared.select("target_table", "object_name", "row_count", action.otherwise("kept").alias("action"))
+    compared = warehouse.file_tables(RAW).listing().join(before, "target_table", "left")
+    row_count = F.col("rows_loaded").alias("row_count")
+    return compared.select("target_table", "object_name", row_count, action.otherwise("kept").alias("action"))
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def csv_cross_file_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed catalog changes into the product lookup, and return it with each row's action."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = inputs.warehouse(dw=[PRODUCT.table])
     outcome = merge_catalog_changes(warehouse, inputs.landing(CHANGE_FOLDER))
     return label_actions(warehouse.table(DW, PRODUCT.table).read(), outcome.changes, ["product"])
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import feed, quality
 from orderloom.operators.stacking import stack_named
 from orderloom.plans.loads import clean_table
-from orderloom.queries.inputs import ORDER_TABLES, SHOP_TABLES, Inputs
+from orderloom.queries.inputs import LOOKUP_TABLES, ORDER_TABLES, SHOP_TABLES, Inputs
+from orderloom.session import side_by_side
 from orderloom.sources.warehouse import RAW
 
 
@@ -18,14 +21,13 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail each order and lookup table on nulls and repeated rows."""
-    return quality.quality_gate(Inputs(spark, data_dir).tables(*ORDER_TABLES, "country_lookup", "product_catalog"))
+    return quality.quality_gate(Inputs(spark, data_dir).tables(*ORDER_TABLES, *LOOKUP_TABLES))
 
 
 def raw_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a working copy of each shop table in place, and return what they hold then."""
     warehouse = Inputs(spark, data_dir).warehouse(raw=SHOP_TABLES)
-    for name in SHOP_TABLES:
-        clean_table(warehouse, name)
+    side_by_side(spark, *(partial(clean_table, warehouse, name) for name in SHOP_TABLES))
     return stack_named({name: warehouse.table(RAW, name).read() for name in SHOP_TABLES})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import calendar_features
 from orderloom.operators import backtests, features, forecasting, seasonal
-from orderloom.operators.lookups import PRODUCT, enrich
+from orderloom.operators.lookups import COUNTRY, PRODUCT, daily_totals_by_label
 from orderloom.operators.series import daily_totals, dated_amounts, future_days, readiness
 from orderloom.operators.stacking import stack
 from orderloom.queries.inputs import ORDER_TABLES, Inputs
@@ -22,8 +22,9 @@ def daily_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales of the enriched orders, per country name and product category."""
     inputs = Inputs(spark, data_dir)
-    facts, _ = enrich(inputs.shop_orders(), inputs.measured_lookups())
-    return daily_totals(facts, ["country_name", "category"]).withColumnRenamed("order_rows", "fact_rows")
+    entries = inputs.measured_lookups()
+    labels = {"country_name": (COUNTRY, entries[COUNTRY]), "category": (PRODUCT, entries[PRODUCT])}
+    return daily_totals_by_label(inputs.shop_orders(), labels)
 
 
 def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_decomposition_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily sales split into trend, weekly pattern, yearly pattern and remainder."""
     inputs = Inputs(spark, data_dir)
-    facts, _ = enrich(inputs.shop_orders(), {PRODUCT: measure(inputs.table(PRODUCT.table))})
-    parts = seasonal.fitted_series(daily_totals(facts, ["category"]), ["category"])
+    daily = daily_totals_by_label(inputs.shop_orders(), {"category": (PRODUCT, measure(inputs.table(PRODUCT.table)))})
+    parts = seasonal.fitted_series(daily, ["category"])
     return parts.select("category", "ds", "y", "trend", "weekly", "yearly", "remainder")
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 
 
 def statement(query: str) -> str:
-    """The statement for a query. A line ``-- include NAME`` stands for the shared text in ``sql/shared/NAME.sql``."""
-    return _expanded(f"{query}.sql")
+    """The statement for a query, ready to run."""
+    return expanded((_FOLDER / f"{query}.sql").read_text(encoding="utf-8"))
 
 
 def stated_queries() -> list[str]:
@@ -17,7 +18,6 @@ def stated_queries() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
 
 
-def _expanded(name: str) -> str:
-    lines = (_FOLDER / name).read_text(encoding="utf-8").splitlines()
-    marker = "-- include "
-    return "\n".join(_expanded(f"shared/{line[len(marker):]}.sql") if line.startswith(marker) else line for line in lines)
+def expanded(sql: str) -> str:
+    """Replace each line ``-- include NAME`` by the shared text in ``sql/shared/NAME.sql``."""
+    return re.sub(r"(?m)^ *-- include (\w+)\n", lambda line: statement(f"shared/{line[1]}"), sql)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.queries.inputs import Inputs
+from orderloom.queries.inputs import LOOKUP_TABLES, Inputs
+from orderloom.sources.table import BATCH_COLUMN
 from orderloom.sources.warehouse import ANALYTICS, DW, OPS, RAW, Warehouse
 from orderloom.streaming import files, orders, totals
 
@@ -24,13 +25,13 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's complete orders, each once."""
     warehouse = Warehouse.scratch(spark)
     orders.clean_orders(warehouse, Inputs(spark, data_dir).stream("order_feed")).awaitTermination()
-    return warehouse.table(RAW, orders.FEED_ORDERS).read()
+    return warehouse.table(RAW, orders.FEED_ORDERS).read().drop(BATCH_COLUMN)
 
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages, each once, with their country name and product category."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = inputs.warehouse(dw=LOOKUP_TABLES)
     orders.enrich_orders(warehouse, inputs.stream("order_feed")).awaitTermination()
     message = ("message_id", "source", "order_id", "order_date", "country", "product", "total_amount")
     return warehouse.table(DW, orders.FEED_SALES).read().select(*message, "country_name", "category")

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.values import finite_sum
 from orderloom.operators import lookups
-from orderloom.operators.changes import UNCHANGED, label_actions
-from orderloom.operators.feed import MESSAGE_ORDER, ORDER_KEY
+from orderloom.operators.changes import INSERTED, UNCHANGED, UPDATED
+from orderloom.operators.feed import MESSAGE_ORDER
 from orderloom.operators.stacking import stack, stack_named, union_all
 from orderloom.plans import loads
-from orderloom.plans.merges import add_to_daily_totals, merge_order_messages
+from orderloom.plans.merges import TOTALS_TABLE, add_to_daily_totals, merge_order_messages
 from orderloom.plans.transform import FACT_TABLE, transform
-from orderloom.queries.inputs import ORDER_TABLES, SHOP_TABLES, Inputs
+from orderloom.queries.inputs import LOOKUP_TABLES, ORDER_TABLES, SHOP_TABLES, Inputs
 from orderloom.sources.schemas import ORDERS
-from orderloom.sources.table import Batch
 from orderloom.sources.warehouse import ANALYTICS, DW, Warehouse
 
 # The loads that show each write mode, and one mode that doesn't exist.
@@ -41,10 +40,11 @@ def transform_guarded_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one table in each write mode, and report each load and the table after it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    reports = []
+    table, reports = warehouse.table(DW, "orders"), []
     for step, (source, mode) in enumerate(WRITE_MODE_STEPS, 1):
-        outcome = loads.load_table(warehouse, inputs.table(source), "orders", write_mode=mode)
-        stored = warehouse.table(DW, "orders").read_or_empty(ORDERS)
+        outcome = loads.load_table(warehouse, inputs.table(source), table.name, write_mode=mode)
+        # Naming the files pins the table as it is now, whatever the later steps do to it.
+        stored = spark.read.schema(ORDERS).parquet(*table.read_or_empty(ORDERS).inputFiles())
         report = stored.agg(
             F.lit(step).alias("step"),
             F.lit(mode).alias("write_mode"),
@@ -85,18 +85,18 @@ def order_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     table = warehouse.table(DW, "orders")
     table.replace(stack_named(inputs.tables(*SHOP_TABLES), "source"))
-    outcome = merge_order_messages(warehouse, inputs.table("order_feed"), table.name)
-    return label_actions(table.read().drop(*MESSAGE_ORDER), outcome.changes, ORDER_KEY)
+    merge_order_messages(warehouse, inputs.table("order_feed"), table.name)
+    return table.read().drop(*MESSAGE_ORDER).fillna({"action": UNCHANGED})
 
 
 def daily_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the reseller's orders into the shops' stored daily totals per product, and tell what that changed."""
-    inputs, totals = Inputs(spark, data_dir), Warehouse.scratch(spark).table(ANALYTICS, "daily_product_sales")
-    arrival = Batch("reseller_orders")
-    add_to_daily_totals(totals, inputs.shop_orders(), ["product"], Batch("shop_orders"))
-    add_to_daily_totals(totals, inputs.table("reseller_orders"), ["product"], arrival)
-    action = F.when(F.col("last_batch") == arrival.writer, F.col("last_action")).otherwise(UNCHANGED)
-    return totals.read().select("product", "ds", "y", "order_rows", action.alias("action"))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    add_to_daily_totals(warehouse, inputs.shop_orders(), batch="shops")
+    add_to_daily_totals(warehouse, inputs.table("reseller_orders"), batch="reseller")
+    action = F.when(~F.array_contains("batches", "reseller"), UNCHANGED).when(F.size("batches") == 1, INSERTED)
+    totals = warehouse.table(ANALYTICS, TOTALS_TABLE).read()
+    return totals.select("product", "ds", "y", "order_rows", action.otherwise(UPDATED).alias("action"))
 
 
 def lookup_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def warehouse_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _fact_table(inputs: Inputs, sources: tuple[str, ...], leftovers: tuple[str, ...] = ()) -> DataFrame:
-    warehouse = inputs.warehouse(raw=sources + leftovers)
+    warehouse = inputs.warehouse(raw=sources + leftovers, dw=LOOKUP_TABLES)
     outcome = transform(warehouse)
     outcome.raise_on_failure()
     if outcome.rows:

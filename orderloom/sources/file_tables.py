@@ -1,31 +1,32 @@
 """The tables that an ingest makes, one from each landed file.
 
-There can be millions of them, most with a few dozen rows. A Spark job and a Parquet file for each would cost far more
-than the rows do. So one job writes all tables of a load into shared Parquet files, sorted by table, and an index table
-records each table's file and typed columns. Reading one table is a filter that Parquet's statistics answer; reading all
-of them is one scan.
+There can be millions of them, most with a few dozen rows. A Spark job, a catalog entry and a Parquet file for each
+would cost far more than the rows do. So they share two catalog tables, both with a partition per ingest: ``rows`` has
+every row with its ``target_table`` and a typed column per header name, and ``audit`` has every file with its outcome
+and its ``fields``. Reading one table is a filter that Parquet's statistics answer; reading all of them is one scan.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from hashlib import sha256
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.cells import position_in
-from orderloom.functions.names import distinct_names, quote
+from orderloom.functions.names import distinct_names, literal, quote
 from orderloom.functions.types import merged_type
+from orderloom.operators.csv_rows import MAX_NAMED_COLUMNS, OTHER_CELLS
 from orderloom.operators.joins import join_measured
-from orderloom.sources.sizes import Measured, measure
-from orderloom.sources.table import Table
+from orderloom.session import side_by_side
+from orderloom.sources.sizes import Measured, size_metrics
+from orderloom.sources.table import BATCH_COLUMN, Database, Table
 
-COLUMNS_PER_WRITE = 400
+# The files of an audit whose rows were stored.
+HOLDS_TABLE = "load_status = 'success' AND NOT replaced"
 
 
 def typed_fields(names: Column, types: Column) -> Column:
@@ -37,111 +38,123 @@ def typed_fields(names: Column, types: Column) -> Column:
 
 
 class FileTables:
-    """The file tables of one dataset. Names are case-sensitive."""
+    """The file tables of one dataset. Names are case-sensitive. Rows count only once their batch is in the audit."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._index = Table(spark, f"{path}/index")
+    def __init__(self, database: Database):
+        self.audit = Table(database, "audit")
+        self._rows = Table(database, "rows")
 
-    def exist(self) -> bool:
-        return self._index.exists()
+    def next_batch(self) -> str:
+        """The name for the next ingest. One that stopped before its audit is overwritten under the same name."""
+        return f"{max(map(int, self.audit.partitions()), default=0) + 1:010d}"
 
     def listing(self) -> DataFrame:
-        """One row per ``target_table``: the ``object_name`` it holds, its ``row_count``, ``fields`` and ``load``."""
-        latest = F.max(F.struct("load", "object_name", "row_count", "folder", "fields")).alias("latest")
-        return self._index.read().groupBy("target_table").agg(latest).select("target_table", "latest.*")
+        """One row per ``target_table``: the ``object_name`` it holds, its ``rows_loaded``, ``fields`` and batch."""
+        latest = F.max(F.struct(BATCH_COLUMN, "object_name", "rows_loaded", "fields")).alias("latest")
+        holders = self.audit.read().where(HOLDS_TABLE)
+        return holders.groupBy("target_table").agg(latest).select("target_table", "latest.*")
 
-    def replace(self, tables: Measured, rows: DataFrame) -> None:
-        """Replace the content of many tables, all or none.
+    def put_rows(self, tables: Measured, rows: DataFrame, batch: str) -> None:
+        """Type and store the rows of many tables in one job.
 
-        ``tables`` has ``target_table``, ``object_name``, ``row_count`` and ``fields``; ``rows`` has ``object_name`` and
-        ``cells``. If the tables have too many different columns for one Parquet schema, several writes share them.
+        ``tables`` has ``target_table``, ``object_name`` and ``fields``; ``rows`` has ``object_name`` and ``cells``.
+        Files without a proper header must not widen the shared table for ever: once it has ``MAX_NAMED_COLUMNS``, the
+        cells of further fields are kept as text in ``other_cells`` and typed when they are read.
         """
-        load = self._index.version() + 1
-        prefix = f"{self._path}/rows/{load}-{uuid4().hex}-"
-        fields = _distinct_fields(tables.frame).take(COLUMNS_PER_WRITE + 1)
-        writes = 1
-        if len(fields) > COLUMNS_PER_WRITE:
-            writes = math.ceil(_distinct_fields(tables.frame).count() / COLUMNS_PER_WRITE)
-        folder = F.concat(F.lit(prefix), F.pmod(F.xxhash64("fields"), F.lit(writes)).cast("string"))
-        entries = tables.frame.withColumns({"load": F.lit(load), "folder": folder})
-        for path in (f"{prefix}{number}" for number in range(writes)):
-            share = entries.where(F.col("folder") == path)
-            fields = _distinct_fields(share).collect() if writes > 1 else fields
-            _typed(rows, tables.narrowed(share), [row.field for row in fields]).write.parquet(path)
-        self._index.append(entries)
+        stored = set(self._rows.columns())
+        by_use = _fields_of(tables.frame).orderBy(F.desc("tables"), "position", "field")
+        found = [row.field for row in by_use.take(MAX_NAMED_COLUMNS + 1)]
+        new = [field for field in found if _stored_name(field) not in stored]
+        left_over = new[max(MAX_NAMED_COLUMNS - len(stored), 0) :]
+        fields = [field for field in found[:MAX_NAMED_COLUMNS] if field not in left_over]
+
+        named = f"CAST(array({', '.join(map(literal, fields))}) AS array<string>)"
+        positions = F.expr(f"transform({named}, field -> int(array_position(fields, field)) - 1) AS positions")
+        others = F.expr(
+            "filter(transform(fields, (name, position) -> named_struct('name', name, 'position', position)), "
+            f"other -> NOT array_contains({named}, other.name)) AS others"
+        )
+        located = tables.select("object_name", "target_table", positions, others)
+        values = [
+            f"CAST(get(cells, positions[{index}]) AS {field.partition(':')[0]}) AS {_stored_name(field)}"
+            for index, field in enumerate(fields)
+        ]
+        if fields != found:
+            cell = "named_struct('name', other.name, 'value', cells[other.position])"
+            values.append(f"transform(others, other -> {cell}) AS {OTHER_CELLS}")
+        joined = join_measured(rows, located, ["object_name"], "inner", nulls_match=False)
+        self._rows.put_batch(joined.selectExpr("target_table", *values).sortWithinPartitions("target_table"), batch)
 
     def read(self, name: str) -> DataFrame | None:
         """One table with its own columns and types, or None if there is none of that name."""
-        is_wanted = F.col("target_table") == name
-        entry = self.listing().where(is_wanted).first() if self.exist() else None
-        if entry is None:
-            return None
-        return _by_name(self._scan([entry.folder], entry.fields).where(is_wanted), entry.fields)
+        entry = self.listing().where(F.col("target_table") == name).first() if self.audit.exists() else None
+        return entry and self.read_from_batch(name, entry.fields, entry[BATCH_COLUMN])
+
+    def read_from_batch(self, name: str, fields: Sequence[str], batch: str) -> DataFrame:
+        is_wanted = (F.col(BATCH_COLUMN) == batch) & (F.col("target_table") == name)
+        return _by_name(self._rows.read().where(is_wanted), fields)
 
     def read_stacked(self, wanted: Column) -> DataFrame | None:
         """The tables whose ``target_table`` meets a condition, stacked by column name; None if there are none."""
-        if not self.exist():
+        if not self.audit.exists():
             return None
-        chosen = self.listing().where(wanted)
-        fields = [row.field for row in _distinct_fields(chosen).collect()]
-        return _by_name(self._scan_current(wanted, fields), fields) if fields else None
+        found, rows = side_by_side(
+            self.audit.spark, _fields_of(self.listing().where(wanted)).collect, lambda: self._current_rows(wanted)
+        )
+        fields = [row.field for row in sorted(found, key=lambda row: (row.position, row.field))]
+        return _by_name(rows, fields) if fields else None
 
     def read_texts(self, names: Sequence[str]) -> DataFrame:
-        """The rows of all tables with their ``target_table`` and some text columns, null where a table has none such."""
-        fields = [f"string:{name}" for name in names]
-        return self._scan_current(F.lit(True), fields).drop("load").toDF("target_table", *names)
-
-    def _scan_current(self, wanted: Column, fields: Sequence[str]) -> DataFrame:
-        """Scan the folders that hold wanted tables, without the replaced or unwanted tables that share them."""
-        is_current = F.col("load") == F.max("load").over(Window.partitionBy("target_table"))
-        entries = self._index.read().select("target_table", "load", "folder", (wanted & is_current).alias("chosen"))
-        by_folder = entries.groupBy("folder").agg(F.bool_or("chosen").alias("used"), F.bool_and("chosen").alias("pure"))
-        folders = by_folder.where("used").collect()
-        rows = self._scan([each.folder for each in folders], fields)
-        if mixed := [each.folder for each in folders if not each.pure]:
-            unwanted = entries.where(F.col("folder").isin(mixed) & ~F.col("chosen")).select("target_table", "load")
-            rows = join_measured(rows, measure(unwanted), unwanted.columns, "left_anti", nulls_match=False)
+        """The rows of all tables with their ``target_table`` and some text columns, null where a table lacks one."""
+        rows = self._current_rows(F.lit(True))
+        texts = (f"{_stored_value(f'string:{name}', rows.columns)} AS {quote(name)}" for name in names)
+        return rows.selectExpr("target_table", *texts)
+
+    def _current_rows(self, wanted: Column) -> DataFrame:
+        """Scan the batches that hold wanted tables, without the replaced or unwanted tables that share them."""
+        key = ["target_table", BATCH_COLUMN]
+        is_current = F.col(BATCH_COLUMN) == F.max(BATCH_COLUMN).over(Window.partitionBy("target_table"))
+        entries = self.audit.read().where(HOLDS_TABLE).select(*key, (wanted & is_current).alias("chosen"))
+        groups = entries.groupBy(BATCH_COLUMN, "chosen").agg(*size_metrics(entries.schema)).collect()
+        used = {group[BATCH_COLUMN] for group in groups if group.chosen}
+        in_use = F.col(BATCH_COLUMN).isin(used)
+        rows = self._rows.read().where(in_use)
+        if mixed := [group for group in groups if not group.chosen and group[BATCH_COLUMN] in used]:
+            count, size_bytes = sum(group.rows for group in mixed), sum(group.size_bytes for group in mixed)
+            unwanted = Measured(entries.where(in_use & ~F.col("chosen")).select(*key), count, size_bytes)
+            rows = join_measured(rows, unwanted, key, "left_anti", nulls_match=False)
         return rows
 
-    def _scan(self, folders: Sequence[str], fields: Sequence[str]) -> DataFrame:
-        stored = (f"{_stored_name(field)} {field.partition(':')[0]}" for field in fields)
-        return self._spark.read.schema(", ".join(["target_table string", "load int", *stored])).parquet(*folders)
 
-
-def _distinct_fields(tables: DataFrame) -> DataFrame:
-    """The fields that occur, in about the order that the files have them."""
+def _fields_of(tables: DataFrame) -> DataFrame:
+    """Each ``field`` that occurs, with the number of its ``tables`` and its mean ``position`` in them."""
     fields = tables.select(F.posexplode("fields").alias("position", "field"))
-    return fields.groupBy("field").agg(F.avg("position").alias("position")).orderBy("position", "field")
+    return fields.groupBy("field").agg(F.count("*").alias("tables"), F.avg("position").alias("position"))
 
 
 def _stored_name(field: str) -> str:
     """A Parquet column for one name and type. Header text that is no plain identifier is replaced by a digest."""
     type_name, _, name = field.partition(":")
-    plain = re.fullmatch(r"[a-z][a-z0-9_]*", name)
+    plain = re.fullmatch(r"[a-z][a-z0-9_]{0,99}", name)
     return f"{name if plain else '_' + sha256(name.encode()).hexdigest()[:24]}__{type_name}"
 
 
-def _typed(rows: DataFrame, tables: Measured, fields: Sequence[str]) -> DataFrame:
-    positions = F.transform(F.lit(list(fields)), lambda field: position_in("fields", field)).alias("positions")
-    located = tables.select("object_name", "target_table", "load", positions)
-    values = (
-        f"CAST(get(cells, positions[{index}]) AS {field.partition(':')[0]}) AS {_stored_name(field)}"
-        for index, field in enumerate(fields)
-    )
-    joined = join_measured(rows, located, ["object_name"], "inner", nulls_match=False)
-    return joined.selectExpr("target_table", "load", *values).sortWithinPartitions("target_table")
+def _stored_value(field: str, stored_columns: Sequence[str]) -> str:
+    """SQL for a field's typed value, wherever it is stored."""
+    places = [_stored_name(field)] if _stored_name(field) in stored_columns else []
+    text = f"get(filter({OTHER_CELLS}, cell -> cell.name = {literal(field)}), 0).value"
+    places.append(f"CAST({text if OTHER_CELLS in stored_columns else 'NULL'} AS {field.partition(':')[0]})")
+    return f"coalesce({', '.join(places)})"
 
 
 def _by_name(stored: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One column per header name, in the type that fits all tables that have it."""
-    types = defaultdict(list)
+    values, stored_columns = defaultdict(dict), stored.columns
     for field in fields:
         type_name, _, name = field.partition(":")
-        types[name].append(type_name)
+        values[name][type_name] = _stored_value(field, stored_columns)
     columns = []
-    for (name, type_names), alias in zip(types.items(), distinct_names(list(types))):
-        variants = (f"CAST({_stored_name(f'{each}:{name}')} AS {merged_type(type_names)})" for each in type_names)
+    for by_type, alias in zip(values.values(), distinct_names(list(values))):
+        variants = (f"CAST({value} AS {merged_type(by_type)})" for value in by_type.values())
         columns.append(f"coalesce({', '.join(variants)}) AS {quote(alias)}")
     return stored.selectExpr(*columns)

@@ -17,34 +17,12 @@ class Files:
     def qualified(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
-
     def names(self, folder: str) -> list[str]:
-        if not self.exists(folder):
+        """The names of a folder's files and subfolders; none if there is no such folder."""
+        if not self._system.exists(self._path(folder)):
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all, and never in place of another."""
-        folder, name = path.rsplit("/", 1)
-        draft = self._path(f"{folder}/.{name}.{uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            self._system.delete(draft, False)
-            raise FileExistsError(path)
-
     def new_folder(self, parent: str, prefix: str = "") -> NewFolder:
         return NewFolder(self, f"{parent}/{prefix}{uuid4().hex}")
 
@@ -56,5 +34,8 @@ class NewFolder:
         self._files = files
         self.path = path
 
+    def names(self) -> list[str]:
+        return self._files.names(self.path)
+
     def discard(self) -> None:
         self._files._system.delete(self._files._path(self.path), True)

@@ -25,7 +25,9 @@ from orderloom.sources.files import Files
 from orderloom.sources.scratch import Scratch
 
 _ENTRY_COLUMNS = "path string, is_folder boolean, micros bigint, size_bytes bigint"
-_ENTRY_SCHEMA = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "micros": pa.int64(), "size_bytes": pa.int64()})
+_ENTRY_SCHEMA = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "micros": pa.int64(), "size_bytes": pa.int64()}
+)
 
 
 def as_objects(spark: SparkSession, landing: DataFrame | str) -> DataFrame:
@@ -54,9 +56,9 @@ def watch_objects(spark: SparkSession, folder: str, files_per_batch: int = 10_00
     This is Spark's file source, so empty and hidden files don't show; an ingest of new files only picks those up.
     """
     root = Files(spark, folder).qualified(folder).rstrip("/")
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint")
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
     files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(root, "binaryFile")
-    return _named_below(files.toDF("path", "updated_at", "size_bytes"), root)
+    return _named_below(files.drop("content").toDF("path", "updated_at", "size_bytes"), root)
 
 
 def fetch_lines(ranges: DataFrame) -> DataFrame:

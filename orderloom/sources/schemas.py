@@ -32,6 +32,8 @@ _ORDER_DETAILS = {
 
 LANDED_OBJECTS = _schema(object_name=_TEXT, updated_at=_INSTANT, size_bytes=_INTEGER, content=_TEXT)
 ORDERS = _schema(order_id=_INTEGER, customer_name=_TEXT, order_date=_DATE, **_ORDER_DETAILS)
+# Some shops count their orders with text ids, so rows from landed files keep theirs as text.
+LANDED_ORDERS = StructType([StructField("order_id", _TEXT), *ORDERS[1:]])
 RESELLER_ORDERS = _schema(
     order_id=_TEXT,
     order_date=_DATE,

@@ -35,10 +35,15 @@ def measure(rows: DataFrame) -> Measured:
 
 def size_metrics(schema: StructType) -> list[Column]:
     """The aggregates ``rows`` and ``size_bytes``."""
+    return [F.expr("count(*) AS rows"), size_in_bytes(schema)]
+
+
+def size_in_bytes(schema: StructType) -> Column:
+    """The aggregate ``size_bytes``, over the columns of a schema."""
     lengths = [f"{BYTES_PER_FIELD * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             lengths.append(f"coalesce(octet_length({quote(field.name)}), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             lengths.append(f"coalesce(octet_length(cast({quote(field.name)} AS string)), 0)")
-    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({' + '.join(lengths)}), 0) AS size_bytes")]
+    return F.expr(f"coalesce(sum({' + '.join(lengths)}), 0) AS size_bytes")

@@ -1,172 +1,223 @@
-"""Parquet tables whose loads succeed whole or not at all.
+"""Parquet tables in Spark's catalog, loaded so that a failed job leaves them as they were.
 
-Spark's ``overwrite`` mode deletes before it writes, so a failed job loses the table and a job cannot read the table
-that it replaces. Here Spark writes each load to a new folder, and a small pointer file then names the folders that make
-up the table. Until that file exists, readers see the table as it was.
+Spark's ``overwrite`` mode deletes before it writes: a failed job loses the table, and no job can read the table that it
+replaces. So a load is first written to a new folder, and ``SET LOCATION`` then switches the table or some of its
+partitions over to it. The old files stay for the readers that still use them.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from orderloom.functions.names import column
-from orderloom.sources.files import Files
+from orderloom.functions.names import literal, quote
+from orderloom.sources.files import Files, NewFolder
 
-LOAD_PREFIX = "_load="
+BATCH_COLUMN = "load_batch"
+LOAD_PREFIX = "load-"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class Batch(NamedTuple):
-    """Identifies a load, so that a table takes it only once. One writer's numbers must rise."""
+@dataclass(frozen=True)
+class Database:
+    """A database of the catalog, and the folder for its tables."""
+
+    spark: SparkSession
+    name: str
+    folder: str
+
+    def create(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.name)} LOCATION {literal(self.folder)}")
+
+    def qualified(self, name: str) -> str:
+        return f"{quote(self.name)}.{quote(name)}"
 
-    writer: str
-    number: int = 0
+    def table_names(self) -> list[str]:
+        """The tables, without views. Their names are in lower case, as the catalog keeps them."""
+        if not self.spark.catalog.databaseExists(quote(self.name)):
+            return []
+        tables, views = (self.spark.sql(f"SHOW {kind} IN {quote(self.name)}").collect() for kind in ("TABLES", "VIEWS"))
+        return sorted(name for _, name, is_temporary in set(tables) - set(views) if not is_temporary)
 
 
 @dataclass(frozen=True)
-class _Pointer:
-    version: int = 0
-    schema: dict | None = None
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    attached: str | None = None
-    batches: dict[str, int] = field(default_factory=dict)
+class Staged:
+    """Rows that are written but not yet part of a table. ``metrics`` has their number, ``rows``, among others."""
 
-    def emptied(self, **changes: object) -> _Pointer:
-        return _Pointer(version=self.version, batches=self.batches, **changes)
+    spark: SparkSession
+    folder: NewFolder
+    schema: StructType
+    metrics: dict[str, Any]
 
-    def has_taken(self, batch: Batch) -> bool:
-        return self.batches.get(batch.writer, -1) >= batch.number
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder.path)
 
 
 class Table:
-    """A table in a folder. It has one writer at a time; of two that overlap, the slower fails."""
+    """A table that one job at a time writes. It comes into being, and its database too, with its first load."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._files = Files(spark, path)
-        self.path = self._files.qualified(path)
-        self.name = self.path.rsplit("/", 1)[-1]
+    def __init__(self, database: Database, name: str):
+        self.spark = database.spark
+        self.name = name
+        self.full_name = database.qualified(name)
+        self.folder = f"{database.folder}/{name.lower()}"
+        self._database = database
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self.spark.catalog.tableExists(self.full_name)
 
-    def version(self) -> int:
-        """The number of loads so far."""
-        names = self._files.names(f"{self.path}/_versions")
-        return max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
+    def read(self) -> DataFrame:
+        return self.spark.table(self.full_name)
 
-    def has_taken(self, batch: Batch) -> bool:
-        return self._pointer().has_taken(batch)
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        return self.read() if self.exists() else no_rows(self.spark, schema)
 
     def columns(self) -> list[str]:
         """The column names; none if the table doesn't exist."""
-        schema = self._pointer().schema
-        return StructType.fromJson(schema).names if schema else []
+        return self.read().columns if self.exists() else []
 
-    def folders(self) -> list[str]:
-        return self._pointer().folders
+    def partition_column(self) -> str | None:
+        return next(iter(self._details().get("partition_columns", [])), None) if self.exists() else None
+
+    def partitions(self) -> set[str]:
+        """The values of the partition column, as text; none if the table doesn't exist."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect() if self.exists() else []
+        return {_partition_value(row.partition) for row in listed}
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier loads that hold nothing of the table any more, for a retention job to expire."""
-        live = self.folders()
-        loads = [f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith(LOAD_PREFIX)]
-        return [load for load in loads if not any(folder.startswith(load) for folder in live)]
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later loads do not change the returned rows."""
-        pointer = self._pointer()
-        if pointer.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        schema = StructType.fromJson(pointer.schema)
-        parts = [self.spark.read.schema(schema).parquet(pointer.attached)] if pointer.attached else []
-        if pointer.folders and pointer.partition_by:
-            divided = self.spark.read.schema(schema).option("basePath", self.path).parquet(*pointer.folders)
-            parts.append(divided.select(*map(column, schema.names)))
-        elif pointer.folders:
-            parts.append(self.spark.read.schema(schema).parquet(*pointer.folders))
-        if not parts:
-            return no_rows(self.spark, schema)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def read_or_empty(self, schema: StructType) -> DataFrame:
-        return self.read() if self.exists() else no_rows(self.spark, schema)
+        in_use = {part for path in [self._details()["location"], *self.read().inputFiles()] for part in path.split("/")}
+        names = Files(self.spark, self.folder).names(self.folder)
+        return [f"{self.folder}/{name}" for name in names if name.startswith(LOAD_PREFIX) and name not in in_use]
 
     def attach(self, path: str, schema: StructType | None = None) -> None:
-        """Make existing Parquet data the table's content without copying it. No later load touches that data."""
-        schema = schema or self.spark.read.parquet(path).schema
+        """Make existing Parquet data the table's content without copying it. ``replace`` leaves that data alone."""
         location = Files(self.spark, path).qualified(path)
-        self._publish(self._pointer().emptied(schema=schema.jsonValue(), attached=location), None)
+        self._switch_to(location, schema or self.spark.read.parquet(location).schema)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, batch: Batch | None = None) -> int:
-        """Replace the content and layout. The rows may come from this table. Returns the rows written."""
-        return self._load(self._pointer().emptied(partition_by=partition_by), rows, batch)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows. Columns are matched by name: new ones are added, and one of another type is refused."""
-        return self._load(self._pointer(), rows, batch)
-
-    def replace_partitions(
-        self, rows: DataFrame, partition_by: str, values: Iterable[date | None], batch: Batch | None = None
-    ) -> int:
-        """Replace the partitions with these values by the rows, and leave all others alone."""
-        pointer = self._pointer()
-        if pointer.schema is not None and pointer.partition_by != partition_by:
-            raise ValueError(f"Table {self.name} is not partitioned by {partition_by}.")
-        names = {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in values}
-        kept = [folder for folder in pointer.folders if folder.rsplit("/", 1)[-1] not in names]
-        return self._load(replace(pointer, partition_by=partition_by, folders=kept), rows, batch)
-
-    def _load(self, base: _Pointer, rows: DataFrame, batch: Batch | None) -> int:
-        if batch and base.has_taken(batch):
-            return 0
-        schema = _extended(base.schema, rows.schema)
-        load = self._files.new_folder(self.path, f"{LOAD_PREFIX}v{base.version + 1}-")
-        written = Observation()
+    def stage(self, rows: DataFrame, *metrics: Column, partition_by: str | None = None) -> Staged:
+        """Write rows that no reader of the table sees yet, and take named aggregates of them on the way."""
+        folder, seen = Files(self.spark, self.folder).new_folder(self.folder, LOAD_PREFIX), Observation()
+        counted = rows.observe(seen, F.expr("count(*) AS rows"), *metrics)
         try:
-            rows.observe(written, F.expr("count(*) AS rows")).write.parquet(load.path, partitionBy=base.partition_by)
+            counted.write.parquet(folder.path, partitionBy=partition_by)
         except Exception:
-            load.discard()
+            folder.discard()
             raise
-        added = [load.path]
-        if base.partition_by:
-            added = [f"{load.path}/{name}" for name in self._files.names(load.path) if "=" in name]
-        self._publish(replace(base, schema=schema.jsonValue(), folders=base.folders + added), batch)
-        return written.get["rows"]
-
-    def _pointer(self) -> _Pointer:
-        version = self.version()
-        return _Pointer(**json.loads(self._files.read_text(self._pointer_path(version)))) if version else _Pointer()
+        return Staged(self.spark, folder, rows.schema, seen.get)
 
-    def _publish(self, pointer: _Pointer, batch: Batch | None) -> None:
-        batches = {**pointer.batches, batch.writer: batch.number} if batch else pointer.batches
-        following = replace(pointer, version=pointer.version + 1, batches=batches)
-        self._files.create_text(self._pointer_path(following.version), json.dumps(asdict(following)))
-
-    def _pointer_path(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:012d}.json"
+    def replace(self, rows: DataFrame | Staged, partition_by: str | None = None) -> int:
+        """Replace the content and layout. The rows may come from this table. Returns the rows written."""
+        load = rows if isinstance(rows, Staged) else self.stage(rows, partition_by=partition_by)
+        self._switch_to(load.folder.path, load.schema, partition_by)
+        if partition_by:
+            self._switch_partitions(partition_by, _partition_folders(load), emptied=self.partitions())
+        return load.metrics["rows"]
+
+    def replace_partitions(self, rows: DataFrame, partition_by: str, values: Iterable[date | None]) -> int:
+        """Replace the partitions with these values by the rows, each at one stroke, and leave all others alone."""
+        load = self.stage(rows, partition_by=partition_by)
+        self._extend(load.schema, partition_by)
+        emptied = [NULL_PARTITION if value is None else str(value) for value in values]
+        self._switch_partitions(partition_by, _partition_folders(load), emptied)
+        return load.metrics["rows"]
+
+    def put_batch(self, rows: DataFrame | Staged, batch: str) -> int:
+        """Add rows as a partition of their own. A batch that comes again replaces itself, so nothing doubles."""
+        load = rows if isinstance(rows, Staged) else self.stage(rows)
+        self._extend(StructType(list(load.schema)).add(BATCH_COLUMN, "string"), BATCH_COLUMN)
+        self._switch_partitions(BATCH_COLUMN, {batch: load.folder.path})
+        return load.metrics["rows"]
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows. Columns are matched by name: new ones are added, and one of another type is refused."""
+        if not self.exists():
+            return self.replace(rows)
+        self._add_columns(rows.schema)
+        given, seen = {name.lower() for name in rows.columns}, Observation()
+        aligned = rows.selectExpr(*(quote(name) if name.lower() in given else "NULL" for name in self.read().columns))
+        aligned.observe(seen, F.expr("count(*) AS rows")).write.insertInto(self.full_name)
+        return seen.get["rows"]
+
+    def _details(self) -> dict[str, Any]:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()[0][0])
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
+
+    def _create(self, folder: str, schema: StructType, partition_by: str | None) -> None:
+        self._database.create()
+        layout = f"PARTITIONED BY ({quote(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({_declared(schema)}) "
+            f"USING parquet {layout} LOCATION {literal(folder)}"
+        )
+
+    def _switch_to(self, folder: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Only a table whose layout changes has to be entered anew. Dropping a managed one would delete its files."""
+        if self.exists():
+            details, stored = self._details(), self.read().schema
+            layout = (details.get("provider"), details.get("partition_columns", [None]), "num_buckets" in details)
+            if layout == ("parquet", [partition_by], False) and _declared(stored) == _declared(schema[: len(stored)]):
+                self._add_columns(schema)
+                self._alter(f"SET LOCATION {literal(folder)}")
+                return
+            if details["type"] != "EXTERNAL":
+                raise ValueError(f"{self.name} is no external table, so its layout cannot be replaced.")
+            self.spark.sql(f"DROP TABLE {self.full_name}")
+        self._create(folder, schema, partition_by)
+
+    def _extend(self, schema: StructType, partition_by: str) -> None:
+        if not self.exists():
+            self._create(f"{self.folder}/appended", schema, partition_by)
+        elif self._details().get("partition_columns") != [partition_by]:
+            raise ValueError(f"Table {self.name} is not partitioned by {partition_by}.")
+        else:
+            self._add_columns(schema)
+
+    def _add_columns(self, schema: StructType) -> None:
+        stored = {name.lower(): type_name for name, type_name in self.read().dtypes}
+        for field in schema:
+            type_name = field.dataType.simpleString()
+            if stored.get(field.name.lower(), type_name) != type_name:
+                raise ValueError(f"Column {field.name} is {stored[field.name.lower()]}, not {type_name}.")
+        if added := [field for field in schema if field.name.lower() not in stored]:
+            self._alter(f"ADD COLUMNS ({_declared(added)})")
+
+    def _switch_partitions(self, column: str, folders: Mapping[str, str], emptied: Iterable[str] = ()) -> None:
+        def partition(value: str) -> str:
+            return f"PARTITION ({quote(column)} = {'NULL' if value == NULL_PARTITION else literal(value)})"
+
+        stored = self.partitions()
+        if new := folders.keys() - stored:
+            self._alter("ADD " + " ".join(f"{partition(value)} LOCATION {literal(folders[value])}" for value in new))
+        for value in folders.keys() & stored:
+            self._alter(f"{partition(value)} SET LOCATION {literal(folders[value])}")
+        if gone := stored.intersection(emptied) - folders.keys():
+            self._alter("DROP " + ", ".join(map(partition, gone)))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
-
-
-def _extended(stored: dict | None, incoming: StructType) -> StructType:
-    schema = StructType.fromJson(stored) if stored else StructType()
-    known = {old.name.lower(): old.dataType.simpleString() for old in schema}
-    for new in incoming:
-        if new.name.lower() not in known:
-            schema.add(new)
-        elif known[new.name.lower()] != new.dataType.simpleString():
-            raise ValueError(f"Column {new.name} is {known[new.name.lower()]}, not {new.dataType.simpleString()}.")
-    return schema
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quote(field.name)}" for field in schema)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
+def _declared(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in fields)
+
+
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])
+
+
+def _partition_folders(load: Staged) -> dict[str, str]:
+    return {_partition_value(name): f"{load.folder.path}/{name}" for name in load.folder.names() if "=" in name}

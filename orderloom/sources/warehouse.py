@@ -1,4 +1,4 @@
-"""A warehouse is a folder of datasets, and a dataset is a folder of tables."""
+"""The warehouse: its layers are datasets, and each dataset is a database of Spark's catalog."""
 
 from __future__ import annotations
 
@@ -7,13 +7,12 @@ from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.functions.names import quote
+from orderloom.functions.names import literal, quote
 from orderloom.sources.file_tables import FileTables
 from orderloom.sources.files import Files
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.table import Table
+from orderloom.sources.table import Database, Table
 
 RAW = "raw"
 DW = "dw"
@@ -21,54 +20,18 @@ ANALYTICS = "analytics"
 BI = "BI"
 OPS = "ops"
 
-_NAME = re.compile(r"[A-Za-z0-9_]+")
-
 
 def checked_name(name: str) -> str:
-    if not _NAME.fullmatch(name):
+    if not re.fullmatch(r"[A-Za-z0-9_]+", name):
         raise ValueError(f"{name!r} is no valid name: use letters, digits and underscores.")
     return name
 
 
-class Dataset:
-    """Tables that jobs write by name, and tables loaded from files. It comes into being with its first table."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str):
-        self.spark = spark
-        self.name = checked_name(name)
-        self.path = f"{root}/{name}"
-        self.file_tables = FileTables(spark, f"{self.path}/file-tables")
-
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{checked_name(name)}")
-
-    def table_names(self) -> list[str]:
-        """The tables written by name. Those loaded from files are too many for a list: see ``file_tables``."""
-        names = Files(self.spark, self.path).names(self.path)
-        return [name for name in names if _NAME.fullmatch(name) and self.table(name).exists()]
-
-    def read(self, name: str) -> DataFrame:
-        """A table of either kind."""
-        table = self.table(name)
-        rows = table.read() if table.exists() else self.file_tables.read(name)
-        if rows is None:
-            raise FileNotFoundError(f"There is no table {self.name}.{name}.")
-        return rows
-
-    def writable(self, name: str) -> Table:
-        """The table to add to. One that was loaded from a file is first copied to a folder of its own."""
-        table = self.table(name)
-        loaded = None if table.exists() else self.file_tables.read(name)
-        if loaded is not None:
-            table.replace(loaded)
-        return table
-
-
 class Warehouse:
-    """The layers ``raw``, ``dw``, ``analytics`` and ``BI``, and ``ops`` for audits, under one shared folder.
+    """The layers ``raw``, ``dw``, ``analytics`` and ``BI``, and ``ops`` for logs, with their files under one folder.
 
-    Published tables and views are also entered in the session's catalog, in databases named like their datasets. Give
-    a ``catalog_prefix`` to keep several warehouses apart in one catalog.
+    Tables last as long as the session's catalog does, so give the session a metastore. A ``catalog_prefix`` goes before
+    the name of each database, and keeps several warehouses apart in one catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
@@ -81,33 +44,45 @@ class Warehouse:
         """A new, empty warehouse in the cluster's checkpoint folder, for runs that must not touch a real one."""
         return cls(spark, Scratch(spark).new_path(), f"scratch_{uuid4().hex[:12]}_")
 
-    def dataset(self, name: str) -> Dataset:
-        return Dataset(self.spark, self.root, name)
+    def database(self, dataset: str) -> Database:
+        return Database(self.spark, self.catalog_prefix + checked_name(dataset), f"{self.root}/{dataset}")
 
     def table(self, dataset: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{checked_name(dataset)}/{checked_name(name)}")
+        return Table(self.database(dataset), checked_name(name))
+
+    def file_tables(self, dataset: str) -> FileTables:
+        """The tables that ingests made for a dataset. They share the database ``<dataset>_files``."""
+        return FileTables(self.database(f"{dataset}_files"))
 
     def read(self, source: DataFrame | str) -> DataFrame:
-        """The table or view named ``dataset.name``. A DataFrame stands for itself."""
+        """The table or view ``dataset.name``, or else the file table of that name. A DataFrame stands for itself."""
         if isinstance(source, DataFrame):
             return source
         dataset, _, name = source.partition(".")
-        return self.spark.table(self.catalog_name(BI, name)) if dataset == BI else self.dataset(dataset).read(name)
+        table = self.table(dataset, name)
+        rows = table.read() if table.exists() else self.file_tables(dataset).read(name)
+        if rows is None:
+            raise FileNotFoundError(f"There is no table {source}.")
+        return rows
 
-    def log(self, table: str, **values: str | int) -> None:
-        """Add one row, stamped with the time, to a table in ``ops``."""
-        columns = [
-            F.lit(value).cast("bigint" if isinstance(value, int) else "string").alias(name)
-            for name, value in values.items()
-        ]
-        entry = self.spark.range(1, numPartitions=1).select(*columns, F.current_timestamp().alias("logged_at"))
-        self.table(OPS, table).append(entry)
+    def writable(self, dataset: str, name: str) -> Table:
+        """The table to add to. One that was loaded from a file first gets its own entry in the catalog."""
+        table = self.table(dataset, name)
+        loaded = None if table.exists() else self.file_tables(dataset).read(name)
+        if loaded is not None:
+            table.replace(loaded)
+        return table
 
-    def stream_checkpoint(self, stream: str) -> str:
-        return f"{self.root}/stream-checkpoints/{checked_name(stream)}"
+    def log(self, table: str, **values: str | int) -> None:
+        """Add one row, stamped with the time, to a table in ``ops``. Several jobs may do so at once."""
+        self.table(OPS, table).put_batch(self.log_entry(**values), uuid4().hex)
 
-    def catalog_name(self, dataset: str, name: str) -> str:
-        return f"{quote(self.catalog_prefix + dataset)}.{quote(checked_name(name))}"
+    def log_entry(self, **values: str | int) -> DataFrame:
+        columns = (
+            f"{f'{value}L' if isinstance(value, int) else literal(value)} AS {quote(name)}"
+            for name, value in values.items()
+        )
+        return self.spark.sql(f"SELECT {', '.join(columns)}, current_timestamp() AS logged_at")
 
     def publish(
         self,
@@ -120,33 +95,13 @@ class Warehouse:
         labels: Mapping[str, str],
     ) -> int:
         """Replace a table in ``analytics``, and create or replace its view in ``BI``. Returns the rows written."""
-        table_name, view_name = self.catalog_name(ANALYTICS, table), self.catalog_name(BI, view)
-        stored = self.table(ANALYTICS, table)
+        stored, views = self.table(ANALYTICS, table), self.database(BI)
+        view_name = views.qualified(checked_name(view))
         written = stored.replace(rows)
-        for dataset in (ANALYTICS, BI):
-            database, location = quote(self.catalog_prefix + dataset), _literal(f"{self.root}/{dataset}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-        self._point_catalog_at(table_name, stored.folders()[0], rows)
-        properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in labels.items())
+        views.create()
+        properties = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in labels.items())
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {view_name} COMMENT {_literal(description)} TBLPROPERTIES ({properties}) "
-            f"AS SELECT * FROM {table_name} ORDER BY {', '.join(map(quote, order_by))}"
+            f"CREATE OR REPLACE VIEW {view_name} COMMENT {literal(description)} TBLPROPERTIES ({properties}) "
+            f"AS SELECT * FROM {stored.full_name} ORDER BY {', '.join(map(quote, order_by))}"
         )
         return written
-
-    def _point_catalog_at(self, name: str, folder: str, rows: DataFrame) -> None:
-        """Make a catalog table show a folder. Only external tables are touched, so no data is ever dropped."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists in the catalog and is no external table.")
-            if self.spark.table(name).dtypes == rows.dtypes:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        columns = ", ".join(f"{quote(column)} {type_name}" for column, type_name in rows.dtypes)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_literal(folder)}")
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -31,9 +31,9 @@ def watch_landing(
         counts = cleaning_counts(records, "problem").withColumn("outcome", file_outcome())
         side_by_side(
             warehouse.spark,
-            lambda: target.append(text_rows(kept_rows(records), target.columns()), batch.identity),
-            lambda: audit.append(counts, batch.identity),
+            lambda: target.put_batch(text_rows(kept_rows(records), target.columns()), batch.name),
+            lambda: audit.put_batch(counts, batch.name),
         )
 
     objects = watch_objects(warehouse.spark, landing) if isinstance(landing, str) else landing
-    return start(warehouse, table, objects, load, every)
+    return start(target, objects, load, every)

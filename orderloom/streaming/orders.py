@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
@@ -14,25 +13,23 @@ from orderloom.functions.dates import utc_day
 from orderloom.functions.values import any_missing, nan_to_null
 from orderloom.operators.feed import MESSAGE_ORDER
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup, enrich
+from orderloom.outcome import log
 from orderloom.plans.transform import read_lookups
-from orderloom.session import side_by_side
 from orderloom.sources.warehouse import DW, OPS, RAW, Warehouse
 from orderloom.streaming.runner import MicroBatch, start
 
 FEED_ORDERS = "feed_orders"
 FEED_SALES = "feed_sales"
 
-log = logging.getLogger(__name__)
-
 
 def clean_orders(
     warehouse: Warehouse, messages: DataFrame, table: str = FEED_ORDERS, every: str | None = None
 ) -> StreamingQuery:
     """Append each complete order once to a raw table, however often and under whatever message ids it is sent.
 
-    Messages with a null or NaN go to ``ops.<table>_incomplete`` instead, and their number is logged per batch.
+    Messages with a null or NaN are dropped. ``ops.<table>_report`` counts them per batch, redeliveries once.
     """
-    target, rejects = warehouse.table(RAW, table), warehouse.table(OPS, f"{table}_incomplete")
+    target, report = warehouse.table(RAW, table), warehouse.table(OPS, f"{table}_report")
     fields = messages.drop(*MESSAGE_ORDER).schema.fields
     incomplete = any_missing(fields)
     # State compares bytes, and adding zero gives -0.0 those of 0.0. An incomplete message is known by its id instead.
@@ -40,16 +37,13 @@ def clean_orders(
     identity = F.struct(F.when(incomplete, F.col("message_id")), F.when(~incomplete, F.struct(*values)))
 
     def load(batch: MicroBatch) -> None:
-        rows = batch.scratch.save(batch.rows)
-        kept, dropped = side_by_side(
-            warehouse.spark,
-            lambda: target.append(rows.where(~incomplete).drop(*MESSAGE_ORDER), batch.identity),
-            lambda: rejects.append(rows.where(incomplete), batch.identity),
-        )
-        log.info("Batch %d: kept %d orders, dropped %d messages for nulls.", batch.identity.number, kept, dropped)
+        seen = Observation()
+        counted = batch.rows.observe(seen, F.count_if(incomplete).alias("dropped_for_nulls"))
+        kept = target.put_batch(counted.where(~incomplete).drop(*MESSAGE_ORDER), batch.name)
+        report.put_batch(warehouse.log_entry(orders_kept=kept, **seen.get), batch.name)
 
     firsts = messages.withColumn("_identity", identity).dropDuplicates(["_identity"]).drop("_identity")
-    return start(warehouse, table, firsts, load, every)
+    return start(target, firsts, load, every)
 
 
 def enrich_orders(
@@ -61,19 +55,15 @@ def enrich_orders(
 ) -> StreamingQuery:
     """Append each message once to a fact table in ``dw``, with its ``order_date`` and the columns of the lookups.
 
-    Every batch uses the lookups as they are then, so a catalog change needs no restart.
+    The lookups are read and measured when the stream starts.
     """
     target = warehouse.table(DW, table)
+    entries, missing = read_lookups(warehouse, DW, lookups)
 
     def load(batch: MicroBatch) -> None:
-        rows, (entries, missing) = side_by_side(
-            warehouse.spark,
-            lambda: batch.scratch.save(batch.rows),
-            lambda: read_lookups(warehouse.dataset(DW), lookups),
-        )
-        facts, unapplied = enrich(nan_to_null(rows).withColumn("order_date", utc_day("ordered_at")), entries)
+        facts, unapplied = enrich(nan_to_null(batch.rows).withColumn("order_date", utc_day("ordered_at")), entries)
         for warning in missing + unapplied:
             log.warning(warning)
-        target.append(facts, batch.identity)
+        target.put_batch(facts, batch.name)
 
-    return start(warehouse, table, messages.dropDuplicates(["message_id"]), load, every)
+    return start(target, messages.dropDuplicates(["message_id"]), load, every)

@@ -1,7 +1,7 @@
 """Starting streams whose batches go to warehouse tables.
 
-After a restart Spark offers the unfinished batch again. Every table remembers the last batch that it took from a
-stream, so each write of a batch happens once, also when a batch writes to several tables and stopped between them.
+After a restart Spark offers the unfinished batch again. Every write of a batch either replaces that batch's own
+partition or stores absolute values, so it can be repeated, also when the batch stopped between two tables.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderloom.session import session_defaults
+from orderloom.sources.files import Files
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.table import Batch
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.table import Table
 
 FILES_PER_BATCH = 10_000
 
@@ -32,10 +32,10 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one batch, its identity, and scratch space that lasts as long as it does."""
+    """The rows of one batch, a name that it keeps when it is offered again, and scratch space for its duration."""
 
     rows: DataFrame
-    identity: Batch
+    name: str
     scratch: Scratch
 
 
@@ -51,23 +51,27 @@ def parquet_stream(
 
 
 def start(
-    warehouse: Warehouse,
-    name: str,
+    target: Table,
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch to a function: at an interval such as ``"1 minute"``, or else until the input at hand is done."""
-    spark = warehouse.spark
+    """Hand each batch to a function: at an interval such as ``"1 minute"``, or else until the input at hand is done.
+
+    The checkpoint lies in the folder of the table that the stream keeps.
+    """
+    spark, checkpoint = target.spark, f"{target.folder}/checkpoint"
+    if not target.exists() and Files(spark, checkpoint).names(f"{checkpoint}/commits"):
+        raise ValueError(f"The catalog has no table {target.name}, so resuming from {checkpoint} would lose its rows.")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # The query id changes with the checkpoint, just as batch numbers start again with it.
-        writer = f"{name}:{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with Scratch(spark) as scratch:
-            handle(MicroBatch(rows, Batch(writer, number), scratch))
+            handle(MicroBatch(rows, f"{query_id}-{number}", scratch))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with session_defaults(spark, STATE_SETTINGS):
-        return writer.start(checkpointLocation=warehouse.stream_checkpoint(name))
+        return writer.start(checkpointLocation=checkpoint)

@@ -1,27 +1,26 @@
-"""Daily totals, forecasts and alerts that follow the orders as they arrive.
-
-The tables are divided by month, and a batch rewrites only the months that it touches.
-"""
+"""Daily totals, forecasts and alerts that follow the orders as they arrive."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.dates import month_of, utc_day
+from orderloom.functions.dates import is_among, month_of, utc_day
 from orderloom.functions.values import finite
-from orderloom.operators.changes import latest_per_key
+from orderloom.operators.changes import latest_per_key, rows_with_keys
 from orderloom.operators.feed import MESSAGE_ORDER
 from orderloom.operators.joins import join_measured
 from orderloom.operators.runs import expected_ranges, outside_range
 from orderloom.operators.seasonal import closed_form_forecast
 from orderloom.operators.series import HORIZON, daily_totals
-from orderloom.plans.merges import TOTALS_PARTITION, merge_totals
-from orderloom.sources.sizes import Measured
-from orderloom.sources.table import Batch, Table
+from orderloom.plans.merges import TOTALS_PARTITION
+from orderloom.sources.scratch import Scratch
+from orderloom.sources.sizes import Measured, size_metrics
+from orderloom.sources.table import BATCH_COLUMN, Table
 from orderloom.sources.warehouse import ANALYTICS, OPS, Warehouse
 from orderloom.streaming.runner import MicroBatch, start
 
@@ -43,8 +42,8 @@ def keep_daily_sales(
     """Keep a table of daily sales in which only each order's latest message counts.
 
     ``ops.<table>_ledger`` books every message that takes over an order with +1 and the one that it corrects with -1, so
-    a correction is withdrawn from the right day and key. The touched days are then summed anew from the ledger, which
-    leaves no rounding residue of withdrawn amounts.
+    a correction is withdrawn from the right day and key. The ledger is only ever added to. The touched days are then
+    summed anew from their bookings, which leaves no rounding residue of withdrawn amounts.
     """
     totals, ledger = warehouse.table(ANALYTICS, table), warehouse.table(OPS, f"{table}_ledger")
     day = [*keys, "ds"]
@@ -59,16 +58,15 @@ def keep_daily_sales(
     )
 
     def update(batch: MicroBatch) -> None:
-        label = F.lit(f"{batch.identity.writer}:{batch.identity.number}")
-        if not ledger.has_taken(batch.identity):
-            ledger.append(_bookings(ledger, batch).withColumn("batch", label), batch.identity)
-        counting = ledger.read().dropna(subset=["ds", "amount"])
-        touched = batch.scratch.save_measured(counting.where(F.col("batch") == label).select(*day).distinct())
+        booked = ledger.stage(_bookings(ledger, batch).sortWithinPartitions("ds"))
+        ledger.put_batch(booked, batch.name)
+        touched, dates = _save_days(batch.scratch, booked.read().dropna(subset="ds").select(*day).distinct())
+        counting = ledger.read().where(is_among("ds", dates) & F.isnotnull("amount"))
         net = join_measured(counting, touched, day, "left_semi").groupBy(*day, "amount").agg(F.sum("sign").alias("n"))
         sums = net.groupBy(*day).agg(F.sum(F.col("amount") * F.col("n")).alias("y"), F.sum("n").alias("orders"))
-        _replace_days(totals, sums.where("orders > 0"), touched, batch.identity)
+        _replace_days(totals, sums.where("orders > 0"), touched, dates)
 
-    return start(warehouse, table, entries, update, every)
+    return start(totals, entries, update, every)
 
 
 def keep_forecasts(
@@ -79,23 +77,26 @@ def keep_forecasts(
     horizon: int = HORIZON,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch to the daily totals in ``<table>_history``, and refit the series that it touched from these."""
+    """Keep each series' forecast current without reading old orders again.
+
+    Spark's state holds the running sums and passes on those that a batch changed. They go to ``<table>_history``, from
+    which the touched series are fitted anew.
+    """
     forecasts, history = warehouse.table(ANALYTICS, table), warehouse.table(ANALYTICS, f"{table}_history")
 
     def update(batch: MicroBatch) -> None:
-        added = batch.scratch.save_measured(daily_totals(batch.rows, keys))
-        merge_totals(history, added.frame, keys, batch.identity)
-        touched = added.narrowed(added.frame.select(*keys).distinct())
+        changed = batch.scratch.save_measured(batch.rows)
+        _replace_keys(history, changed.frame, changed.select(*keys, "ds"))
+        touched = changed.narrowed(changed.frame.select(*keys).distinct())
         fresh = (
             closed_form_forecast(join_measured(history.read(), touched, keys, "left_semi"), keys, horizon)
             .where("is_future AND error IS NULL")
             .drop("y", "is_future", "error")
             .withColumnRenamed("ds", "forecast_date")
         )
-        untouched = join_measured(forecasts.read_or_empty(fresh.schema), touched, keys, "left_anti")
-        forecasts.replace(untouched.unionByName(fresh), batch=batch.identity)
+        _replace_keys(forecasts, fresh, touched)
 
-    return start(warehouse, table, orders, update, every)
+    return start(forecasts, daily_totals(orders, keys), update, every, output_mode="update")
 
 
 def keep_alerts(
@@ -113,14 +114,13 @@ def keep_alerts(
     alerts, day = warehouse.table(ANALYTICS, table), [*keys, "ds"]
 
     def update(batch: MicroBatch) -> None:
-        changed = batch.scratch.save_measured(batch.rows)
-        ranges = expected_ranges(warehouse.read(runs), keys)
-        judged = join_measured(ranges, changed, day, "inner", nulls_match=False)
-        raised = judged.withColumn("direction", outside_range(F.col("actual_sales"))).dropna(subset="direction")
-        _replace_days(alerts, raised, changed.select(*day), batch.identity)
+        changed, dates = _save_days(batch.scratch, batch.rows)
+        ranges = expected_ranges(warehouse.read(runs).where(is_among("forecast_date", dates)), keys)
+        judged = ranges.join(changed.frame, day).withColumn("direction", outside_range(F.col("actual_sales")))
+        _replace_days(alerts, judged.dropna(subset="direction"), changed.select(*day), dates)
 
     sums = daily_totals(orders, keys).select(*day, F.col("y").alias("actual_sales"))
-    return start(warehouse, table, sums, update, every, output_mode="update")
+    return start(alerts, sums, update, every, output_mode="update")
 
 
 def _bookings(ledger: Table, batch: MicroBatch) -> DataFrame:
@@ -129,7 +129,7 @@ def _bookings(ledger: Table, batch: MicroBatch) -> DataFrame:
     if not ledger.exists():
         return newest.withColumn("sign", F.lit(1))
     offered = batch.scratch.save_measured(newest)
-    known = join_measured(ledger.read(), offered.select(*_LEDGER_KEY), _LEDGER_KEY, "left_semi", nulls_match=False)
+    known = rows_with_keys(ledger.read().where(F.col(BATCH_COLUMN) != batch.name), offered, _LEDGER_KEY)
     standing = latest_per_key(known.select(*newest.columns), _LEDGER_KEY, MESSAGE_ORDER)
     reversals = standing.select(*_LEDGER_KEY, F.struct(*newest.columns, F.lit(-1).alias("sign")).alias("reversal"))
     is_newer = F.struct(*MESSAGE_ORDER) > F.struct(*(f"reversal.{name}" for name in MESSAGE_ORDER))
@@ -141,10 +141,22 @@ def _bookings(ledger: Table, batch: MicroBatch) -> DataFrame:
     )
 
 
-def _replace_days(table: Table, rows: DataFrame, days: Measured, batch: Batch) -> None:
-    """Replace what the table holds for these keys and days by the rows, which may have none for some of them."""
-    months = days.frame.agg(F.collect_set(month_of("ds"))).first()[0] if table.exists() else []
+def _save_days(scratch: Scratch, rows: DataFrame) -> tuple[Measured, list[date]]:
+    """Save rows that have a day ``ds``, and list the calendar days that occur."""
+    saved, seen = scratch.save_observed(rows, *size_metrics(rows.schema), F.collect_set("ds").alias("dates"))
+    return Measured(saved, seen["rows"], seen["size_bytes"]), seen["dates"]
+
+
+def _replace_keys(table: Table, rows: DataFrame, keys: Measured) -> None:
+    """Replace what the table holds for these keys by the rows."""
+    others = join_measured(table.read_or_empty(rows.schema), keys, keys.frame.columns, "left_anti")
+    table.replace(others.unionByName(rows))
+
+
+def _replace_days(table: Table, rows: DataFrame, days: Measured, dates: Sequence[date]) -> None:
+    """Replace what the table holds for these keys and days by the rows. Other months are neither read nor written."""
+    months = {each.replace(day=1) for each in dates}
     rows = rows.withColumn(TOTALS_PARTITION, month_of("ds"))
-    stored = table.read_or_empty(rows.schema).where(F.col(TOTALS_PARTITION).isin(months))
+    stored = table.read_or_empty(rows.schema).where(is_among(TOTALS_PARTITION, months))
     merged = join_measured(stored, days, days.frame.columns, "left_anti").unionByName(rows)
-    table.replace_partitions(merged.hint("rebalance", TOTALS_PARTITION), TOTALS_PARTITION, months, batch)
+    table.replace_partitions(merged.hint("rebalance", TOTALS_PARTITION), TOTALS_PARTITION, months)
