@@ -1 +1,5 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Spark SQL expressions shared by the operators. All of them run inside the JVM.
+
+They take and return SQL text. A ``Column`` costs a dozen calls into the JVM for each of its parts, which adds up to
+seconds per job, while a text costs one.
+"""

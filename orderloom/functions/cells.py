@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from orderloom.functions.values import is_finite
+from orderloom.functions.sql import is_among, literal
+from orderloom.functions.values import finite
 
 # Cell texts that stand for a missing value. They match exactly, so the country code NA is one of them.
 NULL_MARKERS = (
@@ -29,37 +28,43 @@ _PATTERNS = {
 _BITS = {name: 1 << position for position, name in enumerate(_PATTERNS)}
 
 
-def parse(text: Column, type_name: str) -> Column:
+def parse(text: str, type_name: str) -> str:
     """The text as a value of the type, or null if it is not written as one."""
     if type_name == "string":
         return text
-    value = text.try_cast(type_name)
-    well_formed = text.rlike(_PATTERNS[type_name])
-    return F.when(well_formed & is_finite(value) if type_name == "double" else well_formed, value)
+    value = f"try_cast({text} AS {type_name})"
+    value = finite(value) if type_name == "double" else value
+    return f"if({text} RLIKE {literal(_PATTERNS[type_name])}, {value}, NULL)"
 
 
-def as_number(value: Column, data_type: DataType) -> Column:
+def as_number(value: str, data_type: DataType) -> str:
     """A numeric value, or a text that is written as a number, as a double; null for anything else."""
-    return value.cast("double") if isinstance(data_type, NumericType) else parse(value.cast("string"), "double")
+    return f"double({value})" if isinstance(data_type, NumericType) else parse(f"string({value})", "double")
 
 
-def inferred_type(text: Column) -> Column:
-    """Aggregate: the most specific type that fits every non-null text; ``double`` if there is none."""
-    fits = F.when(text.isNull(), None).when(parse(text, "bigint").isNotNull(), _BITS["bigint"] | _BITS["double"])
-    for name in ("double", "boolean", "date"):
-        fits = fits.when(parse(text, name).isNotNull(), _BITS[name])
-    shared = F.bit_and(fits.otherwise(0))
-    chosen = F.when(shared.isNull(), "double")
-    for name, bit in _BITS.items():
-        chosen = chosen.when(shared.bitwiseAND(bit) != 0, name)
-    return chosen.otherwise("string")
+def fitting_types(text: str) -> str:
+    """One bit for each type that the text fits; null for null. ``bit_and`` gives the types that fit a whole column."""
+    fits = {name: f"{parse(text, name)} IS NOT NULL" for name in _PATTERNS}
+    # Signs and digits sort before the colon, which spares words the other patterns.
+    return f"""CASE WHEN {text} IS NULL THEN NULL
+        WHEN {text} >= ':' THEN if(octet_length({text}) <= 5 AND {fits["boolean"]}, {_BITS["boolean"]}, 0)
+        WHEN {fits["bigint"]} THEN {_BITS["bigint"] | _BITS["double"]}
+        WHEN {fits["double"]} THEN {_BITS["double"]}
+        WHEN {fits["date"]} THEN {_BITS["date"]}
+        ELSE 0 END"""
 
 
-def without_markers(text: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Column:
+def narrowest_type(bits: str) -> str:
+    """The name of the most specific of the ``fitting_types``; ``double`` for a column without any value."""
+    choices = " ".join(f"WHEN ({bits} & {bit}) != 0 THEN '{name}'" for name, bit in _BITS.items())
+    return f"CASE WHEN {bits} IS NULL THEN 'double' {choices} ELSE 'string' END"
+
+
+def without_markers(text: str, null_markers: Sequence[str] = NULL_MARKERS) -> str:
     """The text, or null if it stands for a missing value."""
-    return F.when(~text.isin(*null_markers), text)
+    return f"if({is_among(text, null_markers)}, NULL, {text})"
 
 
-def position_in(header: Column | str, name: Column | str) -> Column:
+def position_in(header: str, name: str) -> str:
     """Index from 0 of the first header cell with exactly this text; -1 if there is none."""
-    return F.array_position(header, name).cast("int") - 1
+    return f"(int(array_position({header}, {name})) - 1)"

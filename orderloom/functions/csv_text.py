@@ -1,4 +1,4 @@
-"""CSV syntax as column expressions.
+"""CSV syntax as SQL expressions.
 
 Spark's CSV reader applies one header to all files, trims overlong records silently and cannot split a file whose cells
 hold line breaks. Landed files need all three, so they are cut with patterns instead. Every repeated group is
@@ -7,8 +7,7 @@ possessive: matching takes linear time and constant stack, however long a cell o
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from orderloom.functions.sql import literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -16,34 +15,33 @@ _AT_CELL_START = r"(?<![^,\n])"
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _BLANK_LINES = r"(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)"
 _RECORD = rf'(?:[^"\r\n]+|{_AT_CELL_START}"{_QUOTED_TEXT}(?:"|\z)|"|\r(?!\n))++'
-_ALL_QUOTES_CLOSED = rf'\A(?:[^"]+|{_AT_CELL_START}"{_QUOTED_TEXT}"|(?<=[^,\n])")*+\z'
-_CELL = rf',(?:"({_QUOTED_TEXT})")?+([^,]*)'
 
+_NEXT_RECORD = literal(rf"\G{_BLANK_LINES}({_RECORD})")
+_FIRST_RECORD = literal(rf"\A{_RECORD}\r?\n")
+_ALL_QUOTES_CLOSED = literal(rf'\A(?:[^"]+|{_AT_CELL_START}"{_QUOTED_TEXT}"|(?<=[^,\n])")*+\z')
+_CELL = literal(rf',(?:"({_QUOTED_TEXT})")?+([^,]*)')
 
-def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
+def without_byte_order_mark(text: str) -> str:
+    return f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
 
-def split_records(text: Column) -> Column:
+
+def split_records(text: str) -> str:
     """The records of a text without their line ends. Blank lines are none; an unclosed quote runs to the end."""
-    return F.regexp_extract_all(text, F.lit(rf"\G{_BLANK_LINES}({_RECORD})"), 1)
+    return f"regexp_extract_all({text}, {_NEXT_RECORD}, 1)"
 
 
-def first_record_with_line_end(text: Column) -> Column:
+def first_record_with_line_end(text: str) -> str:
     """The text up to and including the line end of its first record; empty if that record does not end."""
-    return F.regexp_extract(text, rf"\A{_RECORD}\r?\n", 0)
+    return f"regexp_extract({text}, {_FIRST_RECORD}, 0)"
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    return ~text.rlike(_ALL_QUOTES_CLOSED)
+def ends_inside_quotes(text: str) -> str:
+    return f"({text} NOT RLIKE {_ALL_QUOTES_CLOSED})"
 
 
-def split_cells(record: Column) -> Column:
+def split_cells(record: str) -> str:
     """The cells of one record, unquoted and untrimmed. Text after a closing quote belongs to the cell."""
-    marked = F.concat(F.lit(","), record)
-    unquoted = F.zip_with(
-        F.regexp_extract_all(marked, F.lit(_CELL), 1),
-        F.regexp_extract_all(marked, F.lit(_CELL), 2),
-        lambda quoted, plain: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain),
-    )
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    quoted, plain = (f"regexp_extract_all(',' || {record}, {_CELL}, {group})" for group in (1, 2))
+    unquoted = f"""zip_with({quoted}, {plain}, (quoted, plain) -> replace(quoted, '""', '"') || plain)"""
+    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""

@@ -2,52 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 from orderloom.functions.cells import parse
 
 MICROSECONDS_PER_DAY = 86_400_000_000
 
-# What the tree models know about a day. Weekdays count from Monday = 0, and weeks are ISO weeks.
+# What the tree models know about a day ``ds``. Weekdays count from Monday = 0, and weeks are ISO weeks.
 CALENDAR_FEATURES = {
-    "dayofweek": F.weekday,
-    "month": F.month,
-    "year": F.year,
-    "weekofyear": F.weekofyear,
-    "dayofyear": F.dayofyear,
-    "quarter": F.quarter,
+    "dayofweek": "weekday(ds)",
+    "month": "month(ds)",
+    "year": "year(ds)",
+    "weekofyear": "weekofyear(ds)",
+    "dayofyear": "dayofyear(ds)",
+    "quarter": "quarter(ds)",
 }
 
 
-def calendar_features(day: str = "ds") -> dict[str, Column]:
-    return {name: feature(day) for name, feature in CALENDAR_FEATURES.items()}
+def with_calendar_features(days: DataFrame) -> DataFrame:
+    return days.selectExpr("*", *(f"{feature} AS {name}" for name, feature in CALENDAR_FEATURES.items()))
 
 
-def utc_day(instant: Column | str) -> Column:
-    micros = F.unix_micros(instant)
-    midnight = micros - F.pmod(micros, F.lit(MICROSECONDS_PER_DAY))
-    return F.date_from_unix_date(F.round(midnight / MICROSECONDS_PER_DAY).cast("int"))
+def utc_day(instant: str) -> str:
+    midnight = f"unix_micros({instant}) - pmod(unix_micros({instant}), {MICROSECONDS_PER_DAY})"
+    return f"date_from_unix_date(int(({midnight}) DIV {MICROSECONDS_PER_DAY}))"
 
 
-def as_day(value: Column, data_type: DataType) -> Column:
+def as_day(value: str, data_type: DataType) -> str:
     """The day of a date, a timestamp or a ``YYYY-MM-DD`` text; null for anything else."""
     if isinstance(data_type, TimestampType):
         return utc_day(value)
     if isinstance(data_type, (DateType, TimestampNTZType)):
-        return value.cast("date")
-    return parse(value.cast("string"), "date")
-
-
-def month_of(day: Column | str) -> Column:
-    return F.trunc(day, "month")
+        return f"date({value})"
+    return parse(f"string({value})", "date")
 
 
-def is_among(name: str, days: Collection[date]) -> Column:
-    """As ``isin``, which calls the JVM once per value and so takes seconds for some years of days."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{name} IN ({listed})" if days else "false")
+def month_of(day: str) -> str:
+    return f"trunc({day}, 'month')"

@@ -2,58 +2,41 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-CSV_ENDING = ".csv"
+def is_csv(object_name: str) -> str:
+    return f"endswith({object_name}, '.csv')"
 
 
-def quote(name: str) -> str:
-    """An SQL identifier for any name, whatever dots or backticks it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def literal(text: str) -> str:
-    """An SQL string for any text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
-
-
-def column(name: str) -> Column:
-    return F.col(quote(name))
-
-
-def is_csv(object_name: Column) -> Column:
-    return object_name.endswith(CSV_ENDING)
-
-
-def folder_of(object_name: Column) -> Column:
+def folder_of(object_name: str) -> str:
     """The name up to and including its last slash; empty without one."""
-    return F.regexp_extract(object_name, r"(?s)\A(.*/)", 1)
+    return rf"regexp_extract({object_name}, r'(?s)\A(.*/)', 1)"
 
 
-def table_for(object_name: Column) -> Column:
+def table_for(object_name: str) -> str:
     """The table that a CSV file is loaded into: ``in/2024-sales.v1.csv`` gives ``_2024_sales_v1``.
 
     A name with only dots before the ending, such as ``.csv``, has no stem and is used whole.
     """
-    base = F.substring_index(object_name, "/", -1)
-    stem = F.when(base.rlike(r"\A\.+csv\z"), base).otherwise(F.regexp_replace(base, r"\.csv\z", ""))
-    return F.regexp_replace(F.regexp_replace(stem, "[^A-Za-z0-9_]", "_"), r"\A(?=[0-9])", "_")
+    base = f"substring_index({object_name}, '/', -1)"
+    stem = rf"if({base} RLIKE r'\A\.+csv\z', {base}, regexp_replace({base}, r'\.csv\z', ''))"
+    return rf"regexp_replace(regexp_replace({stem}, '[^A-Za-z0-9_]', '_'), r'\A(?=[0-9])', '_')"
 
 
-def chart_name(series: Column, model: Column) -> Column:
+def chart_name(series: str, model: str) -> str:
     """A name fit for a file: letters and numbers of any script stay, the rest become underscores."""
-    return F.concat(F.regexp_replace(series, r"[^\p{L}\p{N}]", "_"), F.lit("_"), model)
+    return rf"regexp_replace({series}, r'[^\pL\pN]', '_') || '_' || {model}"
 
 
 def distinct_names(names: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
     """Column names that Spark can tell apart, which it does without regard to case.
 
     Of names that clash, the lower-case one keeps its name, or else the first; the others get ``_2``, ``_3`` and so on.
+    A ``${`` loses its dollar sign, because Spark SQL would take it for the start of a variable.
     """
-    wanted = [name or "unnamed" for name in names]
+    wanted = [re.sub(r"\$+\{", "{", name) or "unnamed" for name in names]
     used = {name.lower() for name in taken}
     reserved = {name.lower() for name in wanted}
     result = list(wanted)

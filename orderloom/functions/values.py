@@ -2,44 +2,40 @@
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from orderloom.functions.names import column
+from orderloom.functions.sql import quote
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: str) -> str:
     """True for a real number, false for NaN and infinities, null for null."""
-    return F.abs(value) < math.inf
+    return f"(abs({value}) < double('inf'))"
 
 
-def finite(name: str) -> Column:
-    """The column's value where it is finite, else null."""
-    return F.when(is_finite(name), F.col(name))
+def finite(value: str) -> str:
+    """The value where it is finite, else null."""
+    return f"if({is_finite(value)}, {value}, NULL)"
 
 
-def finite_sum(name: str) -> Column:
+def finite_sum(value: str) -> str:
     """Aggregate: the sum of the finite values, 0 if there are none."""
-    return F.coalesce(F.sum(finite(name)), F.lit(0.0))
+    return f"coalesce(sum({finite(value)}), 0D)"
 
 
-def present(field: StructField) -> Column:
+def present(field: StructField) -> str:
     """The column with NaN turned into null."""
-    value = column(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):
-        return F.nanvl(value, F.lit(None).cast(field.dataType))
-    return value
+        return f"nanvl({quote(field.name)}, CAST(NULL AS {field.dataType.simpleString()}))"
+    return quote(field.name)
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
-    return rows.select(*(present(field).alias(field.name) for field in rows.schema))
+    return rows.selectExpr(*(f"{present(field)} AS {quote(field.name)}" for field in rows.schema))
 
 
-def any_missing(fields: list[StructField]) -> Column:
+def any_missing(fields: Iterable[StructField]) -> str:
     """True if one of the columns is null or NaN."""
-    return reduce(or_, (present(field).isNull() for field in fields))
+    return f"({' OR '.join(f'{present(field)} IS NULL' for field in fields)})"

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import CALENDAR_FEATURES, calendar_features
+from orderloom.functions.dates import CALENDAR_FEATURES, with_calendar_features
+from orderloom.functions.sql import exprs, literal, quote
 from orderloom.models.trees import boosting_rounds
 from orderloom.operators.forecasting import (
     ADDITIVE,
@@ -20,9 +22,8 @@ from orderloom.operators.forecasting import (
     forecast_by_model,
     training_values,
 )
-from orderloom.operators.seasonal import fitted_series
-from orderloom.operators.series import HORIZON, MIN_TREND_DAYS, each_series, with_future
-from orderloom.session import task_count
+from orderloom.operators.seasonal import replay
+from orderloom.operators.series import HORIZON, MIN_TREND_DAYS, over_series, with_future
 from orderloom.sources.scratch import Scratch
 
 # In order of preference when errors are equal.
@@ -33,10 +34,9 @@ MIN_DAYS_TO_CHOOSE = 60
 
 def hold_out(daily: DataFrame, keys: Sequence[str], test_span: int = HORIZON) -> DataFrame:
     """Mark each series' last calendar days as ``is_future``, so models only predict them, and count ``train_days``."""
-    series = each_series(keys)
-    is_test = F.datediff(F.max("ds").over(series), "ds") < test_span
-    marked = daily.select(*keys, "ds", "y", is_test.alias("is_future"))
-    return marked.withColumn("train_days", F.count_if(~F.col("is_future")).over(series))
+    is_test = f"datediff(max(ds) {over_series(keys)}, ds) < {test_span}"
+    marked = daily.selectExpr(*map(quote, keys), "ds", "y", f"{is_test} AS is_future")
+    return marked.selectExpr("*", f"count_if(NOT is_future) {over_series(keys)} AS train_days")
 
 
 def holdout_predictions(
@@ -45,14 +45,13 @@ def holdout_predictions(
     """Per series, model and held-out day: actual and predicted sales, and the model's ``rmse`` over these days."""
     days = hold_out(daily, keys, test_span).where(F.col("train_days") >= min_train_days)
     predicted = forecast_by_model(days.withColumn("model", F.explode(F.lit(list(SCORED_MODELS)))), keys)
-    squared_error = F.pow(F.col("forecasted_sales") - F.col("y"), 2)
-    return predicted.where("is_future").select(
-        *keys,
+    return predicted.where("is_future").selectExpr(
+        *map(quote, keys),
         "model",
         "ds",
-        F.col("y").alias("actual_sales"),
-        F.col("forecasted_sales").alias("predicted_sales"),
-        F.sqrt(F.avg(squared_error).over(each_series([*keys, "model"]))).alias("rmse"),
+        "y AS actual_sales",
+        "forecasted_sales AS predicted_sales",
+        f"sqrt(avg(pow(forecasted_sales - y, 2)) {over_series([*keys, 'model'])}) AS rmse",
     )
 
 
@@ -76,7 +75,7 @@ def best_model_forecast(daily: DataFrame, keys: Sequence[str], horizon: int = HO
     retrained = chosen.dropna(subset="best_model").withColumn("model", F.col("best_model"))
     left_out = chosen.where(F.isnull("best_model")).withColumns(
         {
-            "history_days": F.count("y").over(each_series(keys)),
+            "history_days": F.expr(f"count(y) {over_series(keys)}"),
             "error": F.lit(f"Choosing a model needs {MIN_DAYS_TO_CHOOSE} days before the held-out ones."),
         }
     )
@@ -96,30 +95,18 @@ def boosting_trace(daily: DataFrame, test_span: int = HORIZON) -> DataFrame:
         errors = pd.DataFrame({"round": range(len(test)), "train_rmse": train, "test_rmse": test})
         return errors.assign(is_best=errors["round"] == test.argmin(), train_days=known.sum(), test_days=(~known).sum())
 
-    days = hold_out(daily, (), test_span).where(F.col("train_days") >= MIN_TREND_DAYS).withColumns(calendar_features())
+    days = with_calendar_features(hold_out(daily, (), test_span).where(f"train_days >= {MIN_TREND_DAYS}"))
     schema = "round int, train_rmse double, test_rmse double, is_best boolean, train_days bigint, test_days bigint"
     return apply_to_series(days, (), trace, schema)
 
 
 def rolling_origin(
-    daily: DataFrame, keys: Sequence[str], last_day: Column, cutoffs: int = 6, horizon: int = HORIZON
+    daily: DataFrame, keys: Sequence[str], last_day: date | None, cutoffs: int = 6, horizon: int = HORIZON
 ) -> DataFrame:
-    """Replay the closed-form model at cutoffs one horizon apart, counted back from the last day, and score each.
-
-    The days are copied per cutoff only after they have been shuffled, so more cutoffs cost no more network.
-    """
-    days_back = F.explode(F.sequence(F.lit(horizon), F.lit(cutoffs * horizon), F.lit(horizon)))
-    is_test = F.col("ds") > F.col("cutoff")
-    replays = (
-        daily.repartition(task_count(daily.sparkSession), *keys)
-        .withColumn("days_back", days_back)
-        .withColumn("cutoff", F.date_sub(last_day, "days_back"))
-        .where(F.datediff("ds", "cutoff") <= horizon)
-        .select(*keys, "cutoff", "ds", F.when(~is_test, F.col("y")).alias("y"), F.col("y").alias("actual"))
-    )
-    return (
-        fitted_series(replays, [*keys, "cutoff"])
-        .where(is_test)
-        .groupBy(*keys, "cutoff", F.col("history_days").alias("train_days"))
-        .agg(F.count("*").alias("test_days"), F.sqrt(F.avg(F.pow(F.col("fitted") - F.col("actual"), 2))).alias("rmse"))
-    )
+    """Replay the closed-form model at cutoffs one horizon apart, counted back from the last day, and score each."""
+    last = f"date({literal(last_day)})"
+    steps_back = f"int(datediff({last}, ds) DIV {horizon} + 1)"
+    cutoff = f"if({steps_back} <= {cutoffs}, date_sub({last}, {steps_back} * {horizon}), NULL)"
+    days = daily.selectExpr(*map(quote, keys), "ds", "y", f"double(datediff(ds, {last})) AS t", f"{cutoff} AS cutoff")
+    scores = exprs("count(*) AS test_days", "sqrt(avg(pow(fitted - actual, 2))) AS rmse")
+    return replay(days, keys).groupBy(*keys, "cutoff", "train_days").agg(*scores)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql import listed, literal, quote
 from orderloom.operators.joins import join_measured
 from orderloom.sources.sizes import Measured
 
@@ -18,7 +19,7 @@ UNCHANGED = "unchanged"
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is last by the order columns. An aggregate, so a hot key shrinks before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
+    latest = F.expr(f"max_by(struct({listed(others)}), struct({listed(order)})) AS _latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
 
 
@@ -62,11 +63,11 @@ def add_totals(stored: DataFrame, added: DataFrame, keys: Sequence[str], batch:
     both = stored.unionByName(arrived, allowMissingColumns=True)
     values = (F.max(name).alias(name) for name in both.columns if name not in keys)
     paired = both.repartitionByRange(*keys).groupBy(*keys).agg(*values)
-    batches = F.coalesce("batches", F.array())
-    is_due = F.isnotnull("added_rows") & ~F.array_contains(batches, batch)
-    return paired.select(
-        *keys,
-        (F.zeroifnull("y") + F.when(is_due, F.col("added_y")).otherwise(0)).alias("y"),
-        (F.zeroifnull("order_rows") + F.when(is_due, F.col("added_rows")).otherwise(0)).alias("order_rows"),
-        F.when(is_due, F.array_append(batches, batch)).otherwise(batches).alias("batches"),
+    batches = "coalesce(batches, array())"
+    is_due = f"added_rows IS NOT NULL AND NOT array_contains({batches}, {literal(batch)})"
+    return paired.selectExpr(
+        *map(quote, keys),
+        f"coalesce(y, 0) + if({is_due}, added_y, 0) AS y",
+        f"coalesce(order_rows, 0) + if({is_due}, added_rows, 0) AS order_rows",
+        f"if({is_due}, array_append({batches}, {literal(batch)}), batches) AS batches",
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderloom.functions.names import chart_name
+from orderloom.functions.sql import exprs, quote
 from orderloom.functions.values import is_finite
-from orderloom.operators.joins import join_measured
-from orderloom.operators.runs import has_range, newest_runs
-from orderloom.operators.series import daily_totals, each_series
+from orderloom.operators.joins import fits_broadcast, join_measured
+from orderloom.operators.runs import BOUNDS, HAS_RANGE, newest_runs
+from orderloom.operators.series import daily_totals, over_series
 from orderloom.sources.schemas import FORECAST
 from orderloom.sources.scratch import Scratch
 
@@ -19,15 +19,15 @@ CHART_POINTS = 200
 
 
 def line_and_range(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One chart per key, with its points numbered by date. If the forecasts have a ``run_date``, the newest is drawn."""
+    """One chart per key, with its points numbered by date. Of several ``run_date`` values, the newest is drawn."""
     has_runs = "run_date" in forecasts.columns
     rows = newest_runs(forecasts, keys) if has_runs else forecasts.select(*keys, *FORECAST.names).distinct()
-    return rows.where(is_finite("forecasted_sales")).select(
-        *keys,
+    return rows.where(is_finite("forecasted_sales")).selectExpr(
+        *map(quote, keys),
         "forecast_date",
         *(["run_date"] if has_runs else []),
-        F.row_number().over(each_series(keys).orderBy("forecast_date")).alias("point_no"),
-        F.col("forecasted_sales").alias("line_value"),
+        f"row_number() {over_series(keys, 'ORDER BY forecast_date')} AS point_no",
+        "forecasted_sales AS line_value",
         *_range("range_low", "range_high"),
     )
 
@@ -39,44 +39,41 @@ def actual_and_forecast(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def history_with_newest_runs(orders: DataFrame, runs: DataFrame, key: str) -> DataFrame:
     """Per series and model that has runs: its actual daily sales and its newest forecast, under a ``chart_name``."""
-    chart = [key, "model"]
-    charts = Scratch(runs.sparkSession).save_measured(runs.select(*chart).distinct())
+    chart, name = [key, "model"], f"{chart_name(quote(key), 'model')} AS chart_name"
+    charts = Scratch(runs.sparkSession).save_measured(runs.select(*chart).distinct().selectExpr("*", name))
+    if fits_broadcast(charts):
+        orders = join_measured(orders, charts.select(key), [key], "left_semi", nulls_match=False)
     actuals = join_measured(daily_totals(orders, [key]), charts, [key], "inner", nulls_match=False)
-    newest = newest_runs(runs, chart).withColumnRenamed("forecast_date", "ds")
-    points = _actual_points(actuals, chart).unionByName(_forecast_points(newest, chart))
-    return points.withColumn("chart_name", chart_name(F.col(key), F.col("model")))
+    newest = newest_runs(runs, chart).selectExpr("*", "forecast_date AS ds", name)
+    points = _actual_points(actuals, charts.frame.columns).unionByName(_forecast_points(newest, charts.frame.columns))
+    return points.selectExpr("* EXCEPT (chart_name)", "chart_name")
 
 
 def downsample(daily: DataFrame, keys: Sequence[str], points: int = CHART_POINTS) -> DataFrame:
     """Cut each series' span into equal buckets. Their extremes keep peaks visible that the mean would flatten."""
-    first, last = F.min("ds").over(each_series(keys)), F.max("ds").over(each_series(keys))
-    bucket = F.floor(F.datediff("ds", first).cast("bigint") * points / (F.datediff(last, first) + 1))
-    return (
-        daily.withColumn("bucket", bucket.cast("int"))
-        .groupBy(*keys, "bucket")
-        .agg(
-            F.count("*").alias("days"),
-            F.min("ds").alias("first_date"),
-            F.max("ds").alias("last_date"),
-            F.avg("y").alias("mean_sales"),
-            F.min("y").alias("min_sales"),
-            F.max("y").alias("max_sales"),
-        )
+    first, last = f"min(ds) {over_series(keys)}", f"max(ds) {over_series(keys)}"
+    bucket = f"int(datediff(ds, {first}) * {points}L DIV (datediff({last}, {first}) + 1)) AS bucket"
+    point = exprs(
+        "count(*) AS days",
+        "min(ds) AS first_date",
+        "max(ds) AS last_date",
+        "avg(y) AS mean_sales",
+        "min(y) AS min_sales",
+        "max(y) AS max_sales",
     )
+    return daily.selectExpr("*", bucket).groupBy(*keys, "bucket").agg(*point)
 
 
-def _range(low: str, high: str) -> list[Column]:
+def _range(*names: str) -> list[str]:
     """Both bounds, or neither if one is missing."""
-    bounds = {low: "forecast_lower_bound", high: "forecast_upper_bound"}
-    return [F.when(has_range(), F.col(bound)).alias(name) for name, bound in bounds.items()]
+    return [f"if({HAS_RANGE}, {bound}, NULL) AS {name}" for bound, name in zip(BOUNDS, names)]
 
 
 def _actual_points(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    no_range = (F.lit(None).cast("double").alias(name) for name in ("lower", "upper"))
-    return daily.select(*keys, F.lit("actual").alias("kind"), "ds", F.col("y").alias("value"), *no_range)
+    point = ("'actual' AS kind", "ds", "y AS value", "double(NULL) AS lower", "double(NULL) AS upper")
+    return daily.selectExpr(*map(quote, keys), *point)
 
 
 def _forecast_points(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    value = F.col("forecasted_sales")
-    drawn = forecasts.where(is_finite(value))
-    return drawn.select(*keys, F.lit("forecast").alias("kind"), "ds", value.alias("value"), *_range("lower", "upper"))
+    point = ("'forecast' AS kind", "ds", "forecasted_sales AS value", *_range("lower", "upper"))
+    return forecasts.where(is_finite("forecasted_sales")).selectExpr(*map(quote, keys), *point)

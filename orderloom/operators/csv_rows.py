@@ -4,75 +4,70 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.cells import NULL_MARKERS, parse, position_in, without_markers
 from orderloom.functions.csv_text import split_cells
+from orderloom.functions.names import distinct_names
+from orderloom.functions.sql import exprs, is_among, quote, text_array
+from orderloom.operators.joins import join_measured
+from orderloom.sources.sizes import Measured
 from orderloom.sources.table import BATCH_COLUMN
 
-# Kinds of records. Every file has exactly one of kind HEADER, which has no cells if the file is empty or unreadable.
-HEADER = "header"
-OVERLONG = "overlong"
-HAS_NULL = "has_null"
-COMPLETE = "complete"
-
 BYTES_PER_SHARE = 256 << 10
 MAX_NAMED_COLUMNS = 500
 OTHER_CELLS = "other_cells"
 
+# The cells of a record, with a null for each that it has fewer than its header.
+PADDED_CELLS = "concat(cells, array_repeat(string(NULL), width - size(cells)))"
+
 
 def records_of(pieces: DataFrame, *keep: str) -> DataFrame:
     """One row per record: ``object_name``, ``record_no``, ``cells``, the header's ``width`` and the kept columns.
 
-    This is the only shuffle that a file's rows go through. A small file stays together and a large one is dealt out
-    into shares, by a hash that ignores quoting. So equal rows meet, and no file is left to one task.
+    Every file has a record 0, its header, which has no cells if the file is empty or unreadable.
     """
-    numbered = pieces.select(
-        "object_name",
-        *keep,
-        "first_record_no",
-        F.array_size("header").alias("width"),
-        F.greatest(F.ceil(F.col("size_bytes") / BYTES_PER_SHARE), F.lit(1)).alias("shares"),
-        F.posexplode_outer("records").alias("offset", "record"),
-    )
-    share = F.when(F.col("shares") == 1, 0).otherwise(F.pmod(F.xxhash64(F.replace("record", F.lit('"'))), "shares"))
-    record_no = F.col("first_record_no") + F.coalesce("offset", F.lit(0))
-    return (
-        numbered.select("object_name", *keep, "width", share.alias("share"), record_no.alias("record_no"), "record")
-        .repartition("object_name", "share")
-        .withColumn("cells", split_cells(F.col("record")))
-        .drop("record")
-    )
+    return _with_cells(_numbered(pieces, *keep))
+
+
+def dealt_records(pieces: DataFrame, *keep: str) -> DataFrame:
+    """As ``records_of``, after a shuffle in which equal rows meet and no file is left to one task.
+
+    A small file stays together. A large one is dealt out into shares, by a hash that ignores quoting.
+    """
+    shares = f"size_bytes DIV {BYTES_PER_SHARE} + 1"
+    share = f"""if({shares} <= 1, 0, pmod(xxhash64(replace(record, '"')), {shares}))"""
+    shared = _numbered(pieces, *dict.fromkeys([*keep, "size_bytes"])).selectExpr("*", f"{share} AS share")
+    return _with_cells(shared.repartition("object_name", "share"))
 
 
 def distinct_records(pieces: DataFrame, *keep: str, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
-    """One row per set of equal records of a file: ``kind``, ``copies``, first ``record_no`` and ``last_record_no``."""
-    is_header = (F.col("record_no") == 0).alias("is_header")
-    cell_count = F.size("cells")
-    kind = (
-        F.when(F.col("record_no") == 0, HEADER)
-        .when(cell_count > F.col("width"), OVERLONG)
-        .when((cell_count < F.col("width")) | F.arrays_overlap("cells", F.lit(list(null_markers))), HAS_NULL)
-        .otherwise(COMPLETE)
-    )
+    """One row per set of equal records of a file, with ``copies``, the first ``record_no`` and ``last_record_no``.
+
+    Its ``kind`` is ``header``, ``overlong``, ``has_null`` or ``complete``.
+    """
+    kind = f"""CASE WHEN record_no = 0 THEN 'header'
+        WHEN size(cells) > width THEN 'overlong'
+        WHEN size(cells) < width OR arrays_overlap(cells, {text_array(null_markers)}) THEN 'has_null'
+        ELSE 'complete' END"""
     return (
-        records_of(pieces, *keep)
-        .groupBy("object_name", "share", *keep, "width", is_header, "cells")
-        .agg(
-            F.min("record_no").alias("record_no"),
-            F.max("record_no").alias("last_record_no"),
-            F.count("*").alias("copies"),
-        )
-        .withColumn("kind", kind)
-        .drop("share", "is_header")
+        dealt_records(pieces, *keep)
+        .groupBy("object_name", "share", *keep, "width", F.expr("record_no = 0 AS is_header"), "cells")
+        .agg(*exprs("min(record_no) AS record_no", "max(record_no) AS last_record_no", "count(*) AS copies"))
+        .selectExpr("* EXCEPT (share, is_header)", f"{kind} AS kind")
     )
 
 
 def kept_rows(distinct: DataFrame) -> DataFrame:
     """What cleaning keeps of ``distinct_records``: one of each row that fits its header and holds no null."""
-    return distinct.where(F.col("kind") == COMPLETE)
+    return distinct.where("kind = 'complete'")
+
+
+def file_headers(distinct: DataFrame) -> DataFrame:
+    """Each file's ``object_name`` and the ``names`` in its header, from ``distinct_records``."""
+    return distinct.where("kind = 'header'").selectExpr("object_name", "cells AS names")
 
 
 def cleaning_counts(distinct: DataFrame, *keep: str, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
@@ -81,39 +76,24 @@ def cleaning_counts(distinct: DataFrame, *keep: str, null_markers: Sequence[str]
     ``duplicates_found`` is counted before cleaning, when nulls equal each other whatever their marker. It can exceed
     ``duplicates_dropped``, because rows with nulls are dropped first.
     """
-
-    def copies(of: Column) -> Column:
-        return F.sum(F.when(of, F.col("copies")).otherwise(0))
-
-    kind = F.col("kind")
-    padded = F.concat("cells", F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells")))
-    null_row = F.when(kind == HAS_NULL, F.transform(padded, lambda cell: without_markers(cell, null_markers)))
-    repeats_dropped = copies(kind == COMPLETE) - F.count_if(kind == COMPLETE)
-    return distinct.groupBy("object_name", *keep).agg(
-        copies(kind != HEADER).alias("data_records"),
-        copies(kind == OVERLONG).alias("overlong_dropped"),
-        (repeats_dropped + copies(kind == HAS_NULL) - F.count_distinct(null_row)).alias("duplicates_found"),
-        copies(kind == HAS_NULL).alias("null_rows_dropped"),
-        repeats_dropped.alias("duplicates_dropped"),
-        F.count_if(kind == COMPLETE).alias("rows_kept"),
+    unmarked = f"transform({PADDED_CELLS}, cell -> {without_markers('cell', null_markers)})"
+    with_nulls, repeats = "sum(if(kind = 'has_null', copies, 0))", "sum(if(kind = 'complete', copies - 1, 0))"
+    counts = exprs(
+        "sum(copies) - 1 AS data_records",
+        "sum(if(kind = 'overlong', copies, 0)) AS overlong_dropped",
+        f"{repeats} + {with_nulls} - count(DISTINCT if(kind = 'has_null', {unmarked}, NULL)) AS duplicates_found",
+        f"{with_nulls} AS null_rows_dropped",
+        f"{repeats} AS duplicates_dropped",
+        "count_if(kind = 'complete') AS rows_kept",
     )
+    return distinct.groupBy("object_name", *keep).agg(*counts)
 
 
 def malformed_records(pieces: DataFrame) -> DataFrame:
     """The records with more or fewer cells than their header, and one row for each file that cannot be read."""
-    cell_count = F.array_size("cells")
-    misfit = F.when(cell_count > F.col("width"), OVERLONG).when(cell_count < F.col("width"), "short")
-    return (
-        records_of(pieces, "problem")
-        .where(F.isnotnull("problem") | (cell_count != F.col("width")))
-        .select(
-            "object_name",
-            "record_no",
-            F.coalesce("problem", misfit).alias("problem"),
-            F.col("width").alias("expected_cells"),
-            "cells",
-        )
-    )
+    misfits = records_of(pieces, "problem").where("problem IS NOT NULL OR size(cells) != width")
+    problem = "coalesce(problem, if(size(cells) > width, 'overlong', 'short'))"
+    return misfits.selectExpr("object_name", "record_no", f"{problem} AS problem", "width AS expected_cells", "cells")
 
 
 def typed_rows(pieces: DataFrame, schema: StructType, *keep: str) -> DataFrame:
@@ -121,36 +101,69 @@ def typed_rows(pieces: DataFrame, schema: StructType, *keep: str) -> DataFrame:
 
     Columns are found by header name. One that a file lacks is null, and so is a cell that doesn't fit its type.
     """
-    located = pieces.withColumn("positions", F.array(*(position_in("header", name) for name in schema.names)))
-    values = [
-        parse(F.get("cells", F.col("positions")[index]), field.dataType.simpleString()).alias(field.name)
+    located = pieces.selectExpr("*", _positions("header", schema.names))
+    values = (
+        f"{parse(named_cell(index), field.dataType.simpleString())} AS {quote(field.name)}"
         for index, field in enumerate(schema)
-    ]
+    )
     kept = kept_rows(distinct_records(located, "positions", *keep))
-    return kept.select("object_name", "record_no", "last_record_no", *keep, *values)
+    return kept.selectExpr("object_name", "record_no", "last_record_no", *keep, *values)
 
 
-def text_rows(rows: DataFrame, known_columns: Sequence[str] = ()) -> DataFrame:
-    """Rows that carry their ``header`` and ``cells``, as ``object_name`` and one text column per header name.
+def text_rows(rows: DataFrame, files: Measured, known_columns: Sequence[str] = ()) -> DataFrame:
+    """The rows of some ``file_headers``, as ``object_name`` and one text column per header name.
 
     A file without a proper header must not widen a table for ever. So the known columns and then the most used names
     become columns, up to ``MAX_NAMED_COLUMNS``. All other cells go to ``other_cells`` with their names, as do those
-    under a name that is empty, repeated, or differs from another in case only.
+    under a name that no column can have: an empty one, or one that differs from another in case only.
     """
-    headers = rows.groupBy("header").count().select(F.explode("header").alias("name"), "count")
-    by_use = headers.groupBy("name").agg(F.sum("count").alias("uses")).orderBy(F.desc("uses"), F.desc("name"))
-    names, taken = [], {"", "object_name", OTHER_CELLS, BATCH_COLUMN}
-    for name in [*known_columns, *(row.name for row in by_use.take(MAX_NAMED_COLUMNS))]:
-        if name.lower() not in taken and len(names) < MAX_NAMED_COLUMNS:
+    names, reserved = [], ["object_name", OTHER_CELLS, BATCH_COLUMN]
+    for name in [*known_columns, *most_used_names(files.frame, MAX_NAMED_COLUMNS)]:
+        if len(names) < MAX_NAMED_COLUMNS and distinct_names([name], names + reserved) == [name]:
             names.append(name)
-            taken.add(name.lower())
+    values = (f"{named_cell(index)} AS {quote(name)}" for index, name in enumerate(names))
+    return locate_cells(rows, files, names).selectExpr("object_name", *values, OTHER_CELLS)
 
-    def is_other(cell: Column, index: Column) -> Column:
-        return ~cell["name"].isin(names) | (position_in("header", cell["name"]) != index)
 
-    named_cells = F.arrays_zip(F.col("header").alias("name"), F.col("cells").alias("value"))
-    return rows.select(
-        "object_name",
-        *(F.get("cells", position_in("header", name)).alias(name) for name in names),
-        F.filter(named_cells, is_other).alias(OTHER_CELLS),
-    )
+def name_uses(files: DataFrame) -> DataFrame:
+    """Each ``name`` among the files' ``names``, with its ``uses`` and its mean ``position``."""
+    names = files.selectExpr("posexplode(names) AS (position, name)")
+    return names.groupBy("name").agg(*exprs("count(*) AS uses", "avg(position) AS position"))
+
+
+def most_used_names(files: DataFrame, count: int) -> list[str]:
+    return [row.name for row in name_uses(files).orderBy(*exprs("-uses", "position", "name")).take(count)]
+
+
+def locate_cells(rows: DataFrame, files: Measured, wanted: Sequence[str]) -> DataFrame:
+    """Join rows to their files, whose ``names`` are searched once per file rather than once per row.
+
+    ``named_cell`` then gives the cell under each wanted name, and ``other_cells`` has the rest with their names.
+    """
+    others = f"""filter(
+        transform(names, (name, position) -> named_struct('name', name, 'position', position)),
+        other -> NOT {is_among("other.name", wanted)} OR other.position != {position_in("names", "other.name")}
+    )"""
+    located = files.frame.selectExpr("* EXCEPT (names)", _positions("names", wanted), f"{others} AS others")
+    joined = join_measured(rows, files.narrowed(located, 4 * len(wanted)), ["object_name"], "inner", nulls_match=False)
+    other_cell = "named_struct('name', other.name, 'value', cells[other.position])"
+    return joined.selectExpr("*", f"transform(others, other -> {other_cell}) AS {OTHER_CELLS}")
+
+
+def named_cell(index: int) -> str:
+    """SQL for the cell under the wanted name with this index; null if the row's file lacks that name."""
+    return f"get(cells, positions[{index}])"
+
+
+def _positions(header: str, wanted: Sequence[str]) -> str:
+    return f"transform({text_array(wanted)}, name -> {position_in(header, 'name')}) AS positions"
+
+
+def _numbered(pieces: DataFrame, *keep: str) -> DataFrame:
+    measured = pieces.selectExpr("object_name", *keep, "array_size(header) AS width", "first_record_no", "records")
+    exploded = measured.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
+    return exploded.selectExpr("* EXCEPT (first_record_no, place)", "first_record_no + coalesce(place, 0) AS record_no")
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    return records.selectExpr("* EXCEPT (record)", f"{split_cells('record')} AS cells")

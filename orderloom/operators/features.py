@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from orderloom.functions.dates import calendar_features
-from orderloom.functions.names import column, quote
+from orderloom.functions.dates import with_calendar_features
+from orderloom.functions.sql import literal, quote
 from orderloom.operators.joins import join_measured
 from orderloom.operators.series import daily_totals
 from orderloom.sources.scratch import Scratch
@@ -32,13 +32,13 @@ def training_table(orders: DataFrame, keys: Sequence[str], extras: Sequence[str]
     """
     _, numeric = split_extras(orders, extras)
     daily = daily_totals(orders, keys, extras=extras).drop("order_rows")
-    return daily.dropna(subset=[quote(name) for name in numeric]).withColumns(calendar_features())
+    return with_calendar_features(daily.dropna(subset=[quote(name) for name in numeric]))
 
 
 def levels_in_use(daily: DataFrame, name: str) -> DataFrame:
     """Each ``level`` that the column has on some day, with the name of its indicator ``feature``."""
-    levels = daily.select(column(name).alias("level")).dropna().distinct()
-    return levels.withColumn("feature", F.concat(F.lit(f"{name}_"), "level"))
+    levels = daily.selectExpr(f"{quote(name)} AS level").where("level IS NOT NULL").distinct()
+    return levels.selectExpr("level", f"concat({literal(name)}, '_', level) AS feature")
 
 
 def indicators(daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -46,14 +46,14 @@ def indicators(daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
     The levels are packed into blocks that the days join by number, so there may be any number of them.
     """
-    days = Scratch(daily.sparkSession).save(daily.select(*keys, "ds", column(name)))
+    days = Scratch(daily.sparkSession).save(daily.select(*keys, "ds", quote(name)))
     levels = measure(levels_in_use(days, name))
     block_count = max(math.ceil(levels.rows / LEVELS_PER_BLOCK), 1)
-    by_block = levels.frame.groupBy(F.pmod(F.hash("level"), F.lit(block_count)).alias("block"))
-    blocks = levels.narrowed(by_block.agg(F.collect_list(F.struct("level", "feature")).alias("levels")))
-    numbered = days.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
+    by_block = levels.frame.groupBy(F.expr(f"pmod(hash(level), {block_count}) AS block"))
+    blocks = levels.narrowed(by_block.agg(F.expr("collect_list(struct(level, feature)) AS levels")))
+    numbered = days.selectExpr("*", f"explode(sequence(0, {block_count - 1})) AS block")
     return (
         join_measured(numbered, blocks, ["block"], "inner", nulls_match=False)
-        .select(*keys, "ds", column(name).alias("own_level"), F.inline("levels"))
-        .select(*keys, "ds", "feature", F.col("level").eqNullSafe(F.col("own_level")).cast("int").alias("value"))
+        .selectExpr(*map(quote, keys), "ds", f"{quote(name)} AS own_level", "inline(levels)")
+        .selectExpr(*map(quote, keys), "ds", "feature", "int(level <=> own_level) AS value")
     )

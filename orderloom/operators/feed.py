@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.functions.dates import utc_day
+from orderloom.functions.sql import exprs
 from orderloom.operators.series import dated_amounts
 from orderloom.sources.schemas import ORDERS
 
@@ -16,7 +16,8 @@ MESSAGE_ORDER = ("published_at", "message_id")
 
 def messages_as_orders(messages: DataFrame) -> DataFrame:
     """The messages in the layout of stored orders, with their ``source`` and their place in the feed."""
-    return messages.withColumn("order_date", utc_day("ordered_at")).select("source", *ORDERS.names, *MESSAGE_ORDER)
+    dated = messages.selectExpr("*", f"{utc_day('ordered_at')} AS order_date")
+    return dated.select("source", *ORDERS.names, *MESSAGE_ORDER)
 
 
 def lateness(messages: DataFrame) -> DataFrame:
@@ -24,16 +25,13 @@ def lateness(messages: DataFrame) -> DataFrame:
 
     Redeliveries count once. A clock that runs behind gives a delay of 0.
     """
-    delay = F.greatest(F.datediff(utc_day("published_at"), "ds"), F.lit(0))
-    return (
-        dated_amounts(messages, ["source", *MESSAGE_ORDER], "ordered_at")
-        .distinct()
-        .groupBy("source", "ds")
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("amount").alias("amount"),
-            F.count_if(delay > 0).alias("late_messages"),
-            F.sum(F.when(delay > 0, F.col("amount")).otherwise(0.0)).alias("late_amount"),
-            F.max(delay).alias("max_delay_days"),
-        )
+    delay = f"greatest(datediff({utc_day('published_at')}, ds), 0)"
+    figures = exprs(
+        "count(*) AS messages",
+        "sum(amount) AS amount",
+        f"count_if({delay} > 0) AS late_messages",
+        f"sum(if({delay} > 0, amount, 0)) AS late_amount",
+        f"max({delay}) AS max_delay_days",
     )
+    delivered_once = dated_amounts(messages, ["source", *MESSAGE_ORDER], "ordered_at").distinct()
+    return delivered_once.groupBy("source", "ds").agg(*figures)

@@ -1,8 +1,8 @@
 """Models that are fitted series by series, as many at once as there are cores.
 
-They return a *forecast frame*: per series one row for each history day and each future day, with the keys, ``ds``, ``y``
-(null in the future), ``is_future``, ``history_days``, ``forecasted_sales``, its two bounds, and ``error``. A series that
-cannot be fitted has the reason in ``error`` and no forecast; it stops no other.
+They return a *forecast frame*: per series one row for each history day and each future day, with the keys, ``ds``,
+``y`` (null in the future), ``is_future``, ``history_days``, ``forecasted_sales``, its two bounds, and ``error``. A
+series that cannot be fitted has the reason in ``error`` and no forecast; it stops no other.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from orderloom.functions.dates import CALENDAR_FEATURES, calendar_features
-from orderloom.functions.names import column, quote
+from orderloom.functions.dates import CALENDAR_FEATURES, with_calendar_features
+from orderloom.functions.sql import quote
 from orderloom.models.additive import fit_additive
 from orderloom.models.trees import boosting_rounds, forest
 from orderloom.operators.features import split_extras
 from orderloom.operators.joins import join_measured
-from orderloom.operators.series import HORIZON, MIN_TREND_DAYS, WEEKLY_SPAN, YEARLY_SPAN, each_series, with_future
+from orderloom.operators.series import HORIZON, MIN_TREND_DAYS, WEEKLY_SPAN, YEARLY_SPAN, over_series, with_future
 from orderloom.outcome import ERROR, SUCCESS
 from orderloom.session import ship_code_with_tasks, task_count
 from orderloom.sources.sizes import Measured
@@ -44,7 +44,7 @@ Fit = Callable[[pd.DataFrame], Mapping[str, np.ndarray | float]]
 
 
 def tree_model(model_type: str) -> str:
-    """``random_forest`` or ``boosted_trees``, from these names or ``XGBoost`` in any case, with or without the ``_``."""
+    """``random_forest`` or ``boosted_trees``, from these names or ``XGBoost`` in any case; the ``_`` is optional."""
     try:
         return _TREE_MODELS[model_type.lower().replace("_", "")]
     except KeyError:
@@ -98,32 +98,30 @@ def tree_forecast(
     """
     texts, numbers = split_extras(daily, extras)
     numbers = numbers if carry_forward else []
-    history = daily.select(*keys, "ds", "y", *map(column, [*texts, *numbers])).dropna(subset=list(map(quote, numbers)))
-    days = with_future(history, keys, horizon).withColumns(calendar_features())
+    history = daily.select(*keys, "ds", "y", *map(quote, [*texts, *numbers])).dropna(subset=list(map(quote, numbers)))
+    days = with_calendar_features(with_future(deal_out(history, keys), keys, horizon))
     if carry_forward:
-        so_far = each_series(keys).orderBy("ds")
-        latest = {name: F.last(column(name), ignorenulls=True).over(so_far) for name in [*texts, *numbers]}
-        days = days.withColumns(
-            {name: F.when(F.col("is_future"), value).otherwise(column(name)) for name, value in latest.items()}
-        )
+        for name in [*texts, *numbers]:
+            latest = f"last({quote(name)}, true) {over_series(keys, 'ORDER BY ds')}"
+            days = days.withColumn(name, F.expr(f"if(is_future, {latest}, {quote(name)})"))
     fit = partial(_trees, model=tree_model(model_type), texts=texts, numbers=numbers)
     return fit_each_series(days, keys, fit, FORECAST_VALUES)
 
 
 def forecast_by_model(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit each series once for every ``model`` that its days name, and predict the days marked ``is_future``."""
-    return fit_each_series(days.withColumns(calendar_features()), [*keys, "model"], _named_model, FORECAST_VALUES)
+    return fit_each_series(with_calendar_features(days), [*keys, "model"], _named_model, FORECAST_VALUES)
 
 
 def joint_fit(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``fitted``: the least-squares fit of a line, weekday and month levels and ``holidays``, all at once."""
-    known = days.withColumns({**calendar_features(), "is_future": F.lit(False)})
+    known = with_calendar_features(days).withColumn("is_future", F.lit(False))
     return fit_each_series(known, keys, _least_squares, ["fitted"])
 
 
 def series_statuses(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series of a forecast frame: its ``status``, its ``history_days`` and the ``error``, if any."""
-    status = F.when(F.isnull("error"), SUCCESS).otherwise(ERROR).alias("status")
+    status = F.expr(f"if(error IS NULL, '{SUCCESS}', '{ERROR}') AS status")
     return frame.select(*keys, status, "history_days", "error").distinct()
 
 
@@ -155,10 +153,14 @@ def fit_each_series(days: DataFrame, keys: Sequence[str], fit: Fit, outputs: Seq
 def apply_to_series(
     days: DataFrame, keys: Sequence[str], function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
 ) -> DataFrame:
-    """``applyInPandas`` per series, on a fixed number of tasks: series are few bytes, yet much work."""
+    """``applyInPandas`` per series. A group has one row per calendar day, however many orders there are."""
     ship_code_with_tasks()
-    dealt = days.repartition(2 * task_count(days.sparkSession), *keys) if keys else days
-    return dealt.groupBy(*keys).applyInPandas(function, schema)
+    return deal_out(days, keys).groupBy(*keys).applyInPandas(function, schema)
+
+
+def deal_out(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle series to a fixed number of tasks: they are few bytes, yet much work. Done twice, it shuffles once."""
+    return days.repartition(2 * task_count(days.sparkSession), *keys) if keys else days
 
 
 def training_values(series: pd.DataFrame, min_days: int) -> tuple[np.ndarray, np.ndarray]:

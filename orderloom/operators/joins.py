@@ -7,17 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.names import column
+from orderloom.functions.sql import is_among, listed, quote
 from orderloom.session import task_count
 from orderloom.sources.sizes import Measured
 
 BROADCAST_SETTING = "spark.orderloom.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 1000
+KEY_SAMPLE = 0.05
 # Salts reach their tasks by a hash, so it takes several per task to load the tasks evenly.
 SALTS_PER_TASK = 4
 
 
+def fits_broadcast(side: Measured) -> bool:
+    return side.size_bytes <= int(side.frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def join_measured(
     rows: DataFrame, other: Measured, keys: Sequence[str], how: str = "left", nulls_match: bool = True
 ) -> DataFrame:
@@ -27,28 +32,26 @@ def join_measured(
     """
     other_keys = {key: f"_other_key_{position}" for position, key in enumerate(keys)}
     right = other.frame.withColumnsRenamed(other_keys)
-    pairs = [(column(key), F.col(other_key)) for key, other_key in other_keys.items()]
-    matches = [mine.eqNullSafe(theirs) if nulls_match else mine == theirs for mine, theirs in pairs]
-    if other.size_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+    matches = [f"{quote(key)} {'<=>' if nulls_match else '='} {other_key}" for key, other_key in other_keys.items()]
+    if fits_broadcast(other):
         right = F.broadcast(right)
     else:
         rows, right = _salt_hot_keys(rows, right, other_keys)
-        matches.append(F.col("_salt") == F.col("_other_salt"))
-    return rows.join(right, matches, how).drop("_salt", "_other_salt", *other_keys.values())
+        matches.append("_salt = _other_salt")
+    return rows.join(right, F.expr(" AND ".join(matches)), how).drop("_salt", "_other_salt", *other_keys.values())
 
 
 def _salt_hot_keys(rows: DataFrame, other: DataFrame, other_keys: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Spread each key that holds more than one task's share of the rows over all tasks.
+    """Spread the most frequent keys over all tasks. Any key with more than a task's share of the rows is among them.
 
-    The salt is the number of the input partition. That also spreads rows that are copies of each other, and it is the
-    same when a lost task runs again. All other keys join as they are.
+    A sample of the keys finds them; it decides only where rows are joined, never whether. The salt is the number of the
+    input partition, which also spreads rows that are copies of each other.
     """
     tasks = task_count(rows.sparkSession)
     salts = SALTS_PER_TASK * tasks
-    key_hash, other_hash = F.xxhash64(*map(column, other_keys)), F.xxhash64(*other_keys.values())
-    support = 1 / min(2 * tasks, MAX_HOT_KEYS)
-    hot = rows.select(key_hash.alias("key")).freqItems(["key"], support).first()[0]
-    salt = F.when(key_hash.isin(hot), F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
-    last_salt = F.when(other_hash.isin(hot), salts - 1).otherwise(0)
-    copies = other.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", salt), copies.hint("merge")
+    key_hash, other_hash = f"xxhash64({listed(other_keys)})", f"xxhash64({listed(other_keys.values())})"
+    sampled = rows.selectExpr(f"{key_hash} AS key").sample(KEY_SAMPLE, seed=0).groupBy("key").count()
+    hot = [row.key for row in sampled.orderBy(F.desc("count")).take(min(2 * tasks, MAX_HOT_KEYS))]
+    salt = f"if({is_among(key_hash, hot)}, spark_partition_id() % {salts}, 0) AS _salt"
+    every_salt = f"explode(sequence(0, if({is_among(other_hash, hot)}, {salts - 1}, 0))) AS _other_salt"
+    return rows.selectExpr("*", salt), other.selectExpr("*", every_salt).hint("merge")

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.names import column, distinct_names
+from orderloom.functions.names import distinct_names
+from orderloom.functions.sql import exprs, literal, quote, text_array
 from orderloom.functions.types import merged_type
-from orderloom.functions.values import finite_sum, is_finite, nan_to_null
+from orderloom.functions.values import finite, nan_to_null
 from orderloom.operators.joins import join_measured
 from orderloom.operators.quality import distinct_rows
 from orderloom.operators.series import dated_amounts
@@ -59,12 +60,13 @@ def _join_lookup(orders: DataFrame, lookup: Lookup, entries: Measured) -> DataFr
     taken = {name.lower() for name in orders.columns}
     added = [name for name in entries.frame.columns if not name == lookup.lookup_key == lookup.order_key]
     wanted = [f"{name}_{lookup.name}_lookup" if name.lower() in taken else name for name in added]
-    renamed = [column(name).alias(alias) for name, alias in zip(added, distinct_names(wanted, orders.columns))]
+    renamed = (f"{quote(name)} AS {quote(alias)}" for name, alias in zip(added, distinct_names(wanted, orders.columns)))
 
     key_type = merged_type([dict(orders.dtypes)[lookup.order_key], dict(entries.frame.dtypes)[lookup.lookup_key]])
-    keyed_entries = nan_to_null(entries.frame).select(column(lookup.lookup_key).cast(key_type).alias("_key"), *renamed)
-    keyed_orders = orders.withColumn("_key", column(lookup.order_key).cast(key_type))
-    return join_measured(keyed_orders, entries.narrowed(keyed_entries), ["_key"]).drop("_key")
+    order_key = f"CAST({quote(lookup.order_key)} AS {key_type}) AS _key"
+    lookup_key = f"CAST({quote(lookup.lookup_key)} AS {key_type}) AS _key"
+    keyed_entries = entries.narrowed(nan_to_null(entries.frame).selectExpr(lookup_key, *renamed))
+    return join_measured(orders.selectExpr("*", order_key), keyed_entries, ["_key"]).drop("_key")
 
 
 def daily_totals_by_label(orders: DataFrame, labels: Mapping[str, tuple[Lookup, Measured]]) -> DataFrame:
@@ -72,55 +74,23 @@ def daily_totals_by_label(orders: DataFrame, labels: Mapping[str, tuple[Lookup,
 
     The enriched rows are never produced: an order is weighted by how often its key is listed with that value.
     """
-    keys = [lookup.order_key for lookup, _ in labels.values()]
-    sales, weight = dated_amounts(orders, keys), F.lit(1)
+    sales = dated_amounts(orders, [lookup.order_key for lookup, _ in labels.values()])
     for label, (lookup, entries) in labels.items():
-        by_label = entries.frame.groupBy(column(lookup.lookup_key).alias(lookup.order_key), label)
-        listings = entries.narrowed(by_label.agg(F.count("*").alias(f"{label}_listings")))
-        sales = join_measured(sales, listings, [lookup.order_key])
-        weight *= F.coalesce(f"{label}_listings", F.lit(1))
-    by_day = sales.groupBy(*labels, "ds")
-    return by_day.agg(F.sum(F.col("amount") * weight).alias("y"), F.sum(weight).alias("fact_rows"))
+        sales = _with_matches(sales, lookup, entries, label)
+    weight = " * ".join(f"coalesce({lookup.name}_matches, 1)" for lookup, _ in labels.values())
+    return sales.groupBy(*labels, "ds").agg(*exprs(f"sum(amount * {weight}) AS y", f"sum({weight}) AS fact_rows"))
 
 
 def unmatched_keys(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
     """The keys in the orders that their lookup doesn't list, with the rows and sales that they affect."""
-
-    def unmatched(lookup: Lookup, entries: DataFrame) -> DataFrame:
-        listed = entries.select(column(lookup.lookup_key).alias("listed")).distinct()
-        missing = _sales_per_key(orders, lookup).join(listed, F.col("ordered").eqNullSafe(F.col("listed")), "left_anti")
-        return missing.select(F.lit(lookup.name).alias("lookup_name"), "*").withColumnRenamed("ordered", "key_value")
-
-    report = union_all([unmatched(lookup, entries) for lookup, entries in lookups.items()])
-    return report.withColumn("share_of_rows", F.col("order_rows") / orders.agg(F.count("*")).scalar())
+    missing = _key_figures(orders, lookups).where("lookup_rows = 0").drop("lookup_rows", "distinct_rows")
+    return missing.withColumn("share_of_rows", F.col("order_rows") / orders.selectExpr("count(*)").scalar())
 
 
 def repeated_keys(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
     """The keys that a lookup lists more than once, with the rows and sales that each adds to the warehouse."""
-
-    def repeated(lookup: Lookup, entries: DataFrame) -> DataFrame:
-        listed = (
-            distinct_rows(entries)
-            .groupBy(column(lookup.lookup_key).alias("key_value"))
-            .agg(F.sum("_copies").alias("lookup_rows"), F.count("*").alias("distinct_rows"))
-            .where("lookup_rows > 1")
-        )
-        extra = F.col("lookup_rows") - 1
-        matched = listed.join(_sales_per_key(orders, lookup), F.col("ordered").eqNullSafe(F.col("key_value")), "left")
-        return matched.select(
-            F.lit(lookup.name).alias("lookup_name"),
-            *listed.columns,
-            F.zeroifnull("order_rows").alias("order_rows"),
-            (F.zeroifnull("order_rows") * extra).alias("extra_rows"),
-            (F.zeroifnull("amount") * extra).alias("extra_amount"),
-        )
-
-    return union_all([repeated(lookup, entries) for lookup, entries in lookups.items()])
-
-
-def _sales_per_key(orders: DataFrame, lookup: Lookup) -> DataFrame:
-    by_key = orders.groupBy(column(lookup.order_key).alias("ordered"))
-    return by_key.agg(F.count("*").alias("order_rows"), finite_sum("total_amount").alias("amount"))
+    extras = ("order_rows * (lookup_rows - 1) AS extra_rows", "amount * (lookup_rows - 1) AS extra_amount")
+    return _key_figures(orders, lookups).where("lookup_rows > 1").selectExpr("* EXCEPT (amount)", *extras)
 
 
 def reconcile(sources: Mapping[str, DataFrame], lookups: Mapping[Lookup, Measured]) -> DataFrame:
@@ -130,22 +100,37 @@ def reconcile(sources: Mapping[str, DataFrame], lookups: Mapping[Lookup, Measure
     """
     orders = stack_named(sources)
     for lookup, entries in lookups.items():
-        by_key = entries.frame.groupBy(column(lookup.lookup_key).alias(lookup.order_key))
-        listings = entries.narrowed(by_key.agg(F.count("*").alias(f"{lookup.name}_matches")))
-        orders = join_measured(orders, listings, [lookup.order_key])
-
-    after_country = F.coalesce("country_matches", F.lit(1))
-    loaded = after_country * F.coalesce("product_matches", F.lit(1))
-    amount = F.when(is_finite("total_amount"), F.col("total_amount"))
-    totals = orders.groupBy("source_table").agg(
-        F.count("*").alias("rows_read"),
-        F.sum(after_country).alias("rows_after_country"),
-        F.sum(loaded).alias("rows_loaded"),
-        F.count_if(F.isnull("country_matches")).alias("unmatched_country"),
-        F.count_if(F.isnull("product_matches")).alias("unmatched_product"),
-        F.sum(amount).alias("amount_read"),
-        F.sum(amount * loaded).alias("amount_loaded"),
-        F.sum(F.when(F.isnotnull("order_date") & amount.isNotNull(), loaded)).alias("forecastable_rows"),
+        orders = _with_matches(orders, lookup, entries)
+    amount, loaded = finite("total_amount"), "coalesce(country_matches, 1) * coalesce(product_matches, 1)"
+    figures = exprs(
+        "count(*) AS rows_read",
+        "sum(coalesce(country_matches, 1)) AS rows_after_country",
+        f"sum({loaded}) AS rows_loaded",
+        "count_if(country_matches IS NULL) AS unmatched_country",
+        "count_if(product_matches IS NULL) AS unmatched_product",
+        f"sum({amount}) AS amount_read",
+        f"sum({amount} * {loaded}) AS amount_loaded",
+        f"sum(if(order_date IS NULL OR {amount} IS NULL, 0, {loaded})) AS forecastable_rows",
     )
-    names = orders.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(sources))).alias("source_table"))
-    return names.join(totals, "source_table", "left").fillna(0)
+    names = orders.sparkSession.sql(f"SELECT explode({text_array(sources)}) AS source_table")
+    return names.join(orders.groupBy("source_table").agg(*figures), "source_table", "left").fillna(0)
+
+
+def _with_matches(orders: DataFrame, lookup: Lookup, entries: Measured, *labels: str) -> DataFrame:
+    """Add ``<name>_matches``: how often the lookup lists the order's key, per value of the labels; null if never."""
+    by_key = entries.frame.groupBy(F.expr(f"{quote(lookup.lookup_key)} AS {quote(lookup.order_key)}"), *labels)
+    listings = entries.narrowed(by_key.agg(F.expr(f"count(*) AS {lookup.name}_matches")))
+    return join_measured(orders, listings, [lookup.order_key])
+
+
+def _key_figures(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
+    """Per lookup and key, its rows in the lookup and in the orders. One aggregate pairs both sides, with no join."""
+    sides = []
+    for lookup, entries in lookups.items():
+        name, amount = literal(lookup.name), finite("total_amount")
+        sides.append(orders.selectExpr(name, quote(lookup.order_key), "0L", "0", "1", amount))
+        sides.append(distinct_rows(entries).selectExpr(name, quote(lookup.lookup_key), "_copies", "1", "0", "0D"))
+    figures = ("lookup_rows", "distinct_rows", "order_rows", "amount")
+    both = union_all([side.toDF("lookup_name", "key_value", *figures) for side in sides])
+    sums = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in figures))
+    return both.groupBy("lookup_name", "key_value").agg(*sums)

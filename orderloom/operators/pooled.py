@@ -15,12 +15,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import CALENDAR_FEATURES, calendar_features
-from orderloom.functions.values import is_finite
+from orderloom.functions.dates import CALENDAR_FEATURES, with_calendar_features
+from orderloom.functions.sql import exprs
+from orderloom.functions.values import finite
 from orderloom.models.trees import SEED, TREES, boosting_rounds
 from orderloom.operators.forecasting import BOOSTED_TREES, apply_to_series, tree_model
 from orderloom.operators.joins import join_measured
-from orderloom.operators.series import HORIZON, each_series, with_future
+from orderloom.operators.series import HORIZON, over_series, with_future
 from orderloom.session import task_count
 from orderloom.sources.scratch import Scratch
 
@@ -41,26 +42,23 @@ def pooled_forecast(
     there are at most classes times days of them, however many series there are.
     """
     learn = _boost_cells if tree_model(model_type) == BOOSTED_TREES else _forest_of_cells
-    scratch, mean = Scratch(daily.sparkSession), F.col("history_mean")
-    size = F.when(is_finite(mean), F.asinh(mean))
-    series = each_series(keys)
-    days = with_future(daily.select(*keys, "ds", "y"), keys, horizon).withColumns(
-        {"history_days": F.count("y").over(series), "history_mean": F.avg("y").over(series)}
-    )
-    days, sizes = scratch.save_observed(days, F.min(size).alias("least"), F.max(size).alias("most"))
-    least, most = sizes["least"] or 0.0, sizes["most"] or 0.0
-    days = days.withColumn("size_class", F.width_bucket(size, F.lit(least - 1e-3), F.lit(most + 1e-3), SIZE_CLASSES))
-
-    by_cell = days.dropna(subset="size_class").groupBy(*_CELL)
-    cells = by_cell.agg(F.count("y").alias("weight"), F.round(F.avg(F.col("y") - mean), 6).alias("departure"))
-    learned = scratch.save_measured(learn(cells.withColumns(calendar_features())))
-    no_bound = F.lit(None).cast("double")
-    return join_measured(days, learned, _CELL, nulls_match=False).select(
-        *days.drop("size_class").columns,
-        F.when(F.col("is_future"), mean + F.col("prediction")).alias("forecasted_sales"),
-        no_bound.alias("forecast_lower_bound"),
-        no_bound.alias("forecast_upper_bound"),
-        F.when(F.isnull("size_class"), "A daily sum is too large.").alias("error"),
+    scratch, series, size = Scratch(daily.sparkSession), over_series(keys), f"asinh({finite('history_mean')})"
+    days = with_future(daily.select(*keys, "ds", "y"), keys, horizon)
+    days = days.selectExpr("*", f"count(y) {series} AS history_days", f"avg(y) {series} AS history_mean")
+    extremes = exprs(f"coalesce(min({size}), 0) - 0.001 AS least", f"coalesce(max({size}), 0) + 0.001 AS most")
+    days, sizes = scratch.save_observed(days, *extremes)
+    size_class = f"width_bucket({size}, {sizes['least']}D, {sizes['most']}D, {SIZE_CLASSES}) AS size_class"
+    days = days.selectExpr("*", size_class)
+
+    by_cell = days.where("size_class IS NOT NULL").groupBy(*_CELL)
+    cells = by_cell.agg(*exprs("count(y) AS weight", "round(avg(y - history_mean), 6) AS departure"))
+    learned = scratch.save_measured(learn(with_calendar_features(cells)))
+    return join_measured(days, learned, _CELL, nulls_match=False).selectExpr(
+        "* EXCEPT (size_class, prediction)",
+        "if(is_future, history_mean + prediction, NULL) AS forecasted_sales",
+        "double(NULL) AS forecast_lower_bound",
+        "double(NULL) AS forecast_upper_bound",
+        "if(size_class IS NULL, 'A daily sum is too large.', NULL) AS error",
     )
 
 

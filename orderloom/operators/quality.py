@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
-from orderloom.functions.names import column
+from orderloom.functions.sql import exprs, literal, quote
 from orderloom.functions.values import any_missing, nan_to_null, present
 from orderloom.operators.series import dated_amounts
 from orderloom.operators.stacking import merged_types, stack_named, union_all
+from orderloom.session import task_count
 
-# A sketch of 2**14 buckets takes 8 KiB and has a standard error below 1%.
+# A sketch of 2**14 buckets takes 16 KiB at most and has a standard error below 1%.
 SKETCH_BITS = 14
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2000
@@ -21,31 +22,31 @@ QUANTILE_ACCURACY = 2000
 
 def distinct_rows(table: DataFrame) -> DataFrame:
     """One row per set of equal rows, with ``_copies`` and ``_has_null``. Copies collapse before the shuffle."""
-    counted = nan_to_null(table).groupBy(*map(column, table.columns)).agg(F.count("*").alias("_copies"))
-    return counted.withColumn("_has_null", any_missing(table.schema.fields))
+    counted = nan_to_null(table).groupBy(*map(quote, table.columns)).agg(F.expr("count(*) AS _copies"))
+    return counted.selectExpr("*", f"{any_missing(table.schema)} AS _has_null")
 
 
 def row_counts() -> list[Column]:
     """Aggregates over ``distinct_rows``. ``duplicate_rows`` includes the repeats of rows with nulls."""
-    rows = F.zeroifnull(F.sum("_copies"))
-    return [
-        rows.alias("row_count"),
-        F.zeroifnull(F.sum(F.when(F.col("_has_null"), F.col("_copies")))).alias("rows_with_nulls"),
-        (rows - F.count("*")).alias("duplicate_rows"),
-        F.count_if(~F.col("_has_null")).alias("clean_rows"),
-    ]
+    return exprs(
+        "coalesce(sum(_copies), 0) AS row_count",
+        "coalesce(sum(if(_has_null, _copies, 0)), 0) AS rows_with_nulls",
+        "coalesce(sum(_copies), 0) - count(*) AS duplicate_rows",
+        "count_if(NOT _has_null) AS clean_rows",
+    )
 
 
 def clean_rows(distinct: DataFrame) -> DataFrame:
     """The ``distinct_rows`` that hold no null, with the table's own columns."""
-    return distinct.where(~F.col("_has_null")).drop("_copies", "_has_null")
+    return distinct.where("NOT _has_null").drop("_copies", "_has_null")
 
 
 def quality_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its ``row_counts`` and a verdict: ``has_nulls``, else ``has_duplicates``, else ``passed``."""
-    counts = [distinct_rows(rows).agg(F.lit(name).alias("table_name"), *row_counts()) for name, rows in tables.items()]
-    verdict = F.when(F.col("rows_with_nulls") > 0, "has_nulls").when(F.col("duplicate_rows") > 0, "has_duplicates")
-    return union_all(counts).withColumn("verdict", verdict.otherwise("passed"))
+    counts = row_counts()
+    judged = [distinct_rows(rows).agg(F.lit(name).alias("table_name"), *counts) for name, rows in tables.items()]
+    verdict = "if(rows_with_nulls > 0, 'has_nulls', if(duplicate_rows > 0, 'has_duplicates', 'passed'))"
+    return union_all(judged).selectExpr("*", f"{verdict} AS verdict")
 
 
 def merge_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -53,19 +54,16 @@ def merge_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     merged = merged_types(tables.values())
 
     def profile(table_name: str, rows: DataFrame) -> DataFrame:
-        own = {field.name: field for field in rows.schema}
-        entries = [
-            F.struct(
-                F.lit(table_name).alias("source_table"),
-                F.lit(name).alias("column_name"),
-                F.lit(own[name].dataType.simpleString() if name in own else None).cast("string").alias("source_type"),
-                F.lit(merged_type).alias("merged_type"),
-                F.count("*").alias("row_count"),
-                (F.count_if(present(own[name]).isNull()) if name in own else F.count("*")).alias("null_count"),
-            )
+        types, values = dict(rows.dtypes), {field.name: present(field) for field in rows.schema}
+        entries = (
+            f"""struct(
+                {literal(table_name)} AS source_table, {literal(name)} AS column_name,
+                string({literal(types.get(name))}) AS source_type, {literal(merged_type)} AS merged_type,
+                count(*) AS row_count, count(*) - count({values.get(name, "NULL")}) AS null_count
+            )"""
             for name, merged_type in merged.items()
-        ]
-        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+        )
+        return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
 
     return union_all([profile(name, rows) for name, rows in tables.items()])
 
@@ -73,49 +71,44 @@ def merge_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_cardinality(tables: Mapping[str, DataFrame], stacked_name: str = "merged") -> DataFrame:
     """Per table and column, and per column of their stack: the number of values, and about how many are distinct.
 
-    Each table is scanned once and only sketches are shuffled. The stack's sketches are unions of the tables'.
+    Each table is scanned once and only sketches are shuffled. They are united in two steps, so that no task receives
+    those of all input partitions. The stack's sketches are unions of the tables'.
     """
     merged = merged_types(tables.values())
 
-    def sketch(value: Column) -> Column:
-        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-
     def sketches(table_name: str, rows: DataFrame) -> DataFrame:
-        entries = [
-            F.struct(
-                F.lit(owner).alias("source_table"),
-                F.lit(field.name).alias("column_name"),
-                F.count(value).alias("value_count"),
-                sketch(value).alias("sketch"),
-            )
+        entries = (
+            f"""struct(
+                {literal(owner)} AS source_table, {literal(field.name)} AS column_name, count({value}) AS value_count,
+                hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS}) AS sketch
+            )"""
             for field in rows.schema
-            for owner, value in ((table_name, present(field)), (stacked_name, present(field).cast(merged[field.name])))
-        ]
-        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-
-    return (
-        union_all([sketches(name, rows) for name, rows in tables.items()])
-        .groupBy("source_table", "column_name")
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+            for owner, value in (
+                (table_name, present(field)),
+                (stacked_name, f"CAST({present(field)} AS {merged[field.name]})"),
+            )
         )
-    )
+        sketched = F.expr(f"array({', '.join(entries)}) AS entries")
+        # Grouped, an empty table would give no row at all.
+        share = [] if rows.isEmpty() else [F.expr(f"spark_partition_id() % {task_count(rows.sparkSession)}")]
+        return rows.groupBy(*share).agg(sketched).selectExpr("inline(entries)")
+
+    united = exprs("sum(value_count) AS value_count", "hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate")
+    parts = union_all([sketches(name, rows) for name, rows in tables.items()])
+    return parts.groupBy("source_table", "column_name").agg(*united)
+
+
+def quantile_estimates(value: str, **shares: float) -> list[str]:
+    """Aggregates: a named estimate for each quantile, all from one summary."""
+    summary = f"percentile_approx({value}, array({', '.join(map(str, shares.values()))}), {QUANTILE_ACCURACY})"
+    return [f"{summary}[{index}] AS {name}" for index, name in enumerate(shares)]
 
 
 def monthly_amount_quantiles(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and month: count and extremes of the order amounts, and their estimated median, p90 and p99."""
-    quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        dated_amounts(orders, keys)
-        .groupBy(*keys, month_of("ds").alias("order_month"))
-        .agg(
-            F.count("*").alias("n"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-            *(quantiles[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))),
-        )
-    )
+    exact = ["count(*) AS n", "min(amount) AS min_amount", "max(amount) AS max_amount"]
+    by_month = dated_amounts(orders, keys).groupBy(*keys, F.expr(f"{month_of('ds')} AS order_month"))
+    return by_month.agg(*exprs(*exact, *quantile_estimates("amount", p50=0.5, p90=0.9, p99=0.99)))
 
 
 def id_collisions(sources: Mapping[str, DataFrame], id_column: str = "order_id") -> DataFrame:
@@ -123,14 +116,13 @@ def id_collisions(sources: Mapping[str, DataFrame], id_column: str = "order_id")
 
     The kind is ``across_sources``, else ``reused`` for different rows of one source, else ``repeated``.
     """
-    rows = stack_named(sources, "_source").where(F.isnotnull(id_column))
-    per_source = {f"{name}_rows": F.when(F.col("_source") == name, F.col("_copies")).otherwise(0) for name in sources}
-    holders = sum((F.col(name) > 0).cast("int") for name in per_source)
-    kind = F.when(holders > 1, "across_sources").when(F.col("versions") > 1, "reused").otherwise("repeated")
+    rows = stack_named(sources, "_source").where(f"{quote(id_column)} IS NOT NULL")
+    per_source = {quote(f"{name}_rows"): f"sum(if(_source = {literal(name)}, _copies, 0))" for name in sources}
+    holders = " + ".join(f"int({name} > 0)" for name in per_source)
     return (
         distinct_rows(rows)
         .groupBy(id_column)
-        .agg(*(F.sum(copies).alias(name) for name, copies in per_source.items()), F.count("*").alias("versions"))
-        .where(sum(map(F.col, per_source)) > 1)
-        .withColumn("kind", kind)
+        .agg(*exprs(*(f"{copies} AS {name}" for name, copies in per_source.items()), "count(*) AS versions"))
+        .where(f"{' + '.join(per_source)} > 1")
+        .selectExpr("*", f"if({holders} > 1, 'across_sources', if(versions > 1, 'reused', 'repeated')) AS kind")
     )

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from orderloom.functions.sql import quote
 from orderloom.operators.joins import join_measured
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.sizes import measure
 
 
 def number_within(rows: DataFrame, group: str, order: str) -> DataFrame:
@@ -16,21 +15,19 @@ def number_within(rows: DataFrame, group: str, order: str) -> DataFrame:
     A window would send a whole group to one task. Instead the rows are cut into sorted ranges, each range is numbered
     alone, and the few groups that span several ranges add the sizes of their other parts.
     """
-    ranged = rows.repartitionByRange(group, order).withColumn("range_no", F.spark_partition_id())
-    ranged = Scratch(rows.sparkSession).save(ranged)
+    scratch = Scratch(rows.sparkSession)
+    ranged = scratch.save(rows.repartitionByRange(group, order).selectExpr("*", "spark_partition_id() AS range_no"))
 
-    whole_group = Window.partitionBy(group)
+    whole_group, part = f"PARTITION BY {quote(group)}", f"PARTITION BY {quote(group)}, range_no"
     parts = ranged.groupBy(group, "range_no").count()
-    spanning = parts.select(
-        group,
-        "range_no",
-        (F.sum("count").over(whole_group.orderBy("range_no")) - F.col("count")).alias("rows_before"),
-        (F.sum("count").over(whole_group) - F.col("count")).alias("rows_elsewhere"),
+    spanning = parts.selectExpr(
+        "* EXCEPT (count)",
+        f"sum(count) OVER ({whole_group} ORDER BY range_no) - count AS rows_before",
+        f"sum(count) OVER ({whole_group}) - count AS rows_elsewhere",
     ).where("rows_elsewhere > 0")
 
-    part = Window.partitionBy(group, "range_no")
-    return join_measured(ranged, measure(spanning), [group, "range_no"]).select(
-        *rows.columns,
-        (F.row_number().over(part.orderBy(order)) + F.zeroifnull("rows_before")).alias("row_no"),
-        (F.count("*").over(part) + F.zeroifnull("rows_elsewhere")).alias("group_size"),
+    return join_measured(ranged, scratch.save_measured(spanning), [group, "range_no"]).selectExpr(
+        *map(quote, rows.columns),
+        f"row_number() OVER ({part} ORDER BY {quote(order)}) + coalesce(rows_before, 0) AS row_no",
+        f"count(*) OVER ({part}) + coalesce(rows_elsewhere, 0) AS group_size",
     )

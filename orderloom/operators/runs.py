@@ -8,154 +8,137 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql import exprs, quote
 from orderloom.functions.values import is_finite
-from orderloom.operators.changes import latest_per_key
 from orderloom.operators.forecasting import ADDITIVE, FORECAST_VALUES
 from orderloom.operators.joins import join_measured
-from orderloom.operators.quality import QUANTILE_ACCURACY
+from orderloom.operators.quality import quantile_estimates
+from orderloom.operators.series import over_series
 from orderloom.sources.sizes import Measured
 
 # Sales within half a cent of a bound are inside the range.
 BOUND_TOLERANCE = 0.005
 
+BOUNDS = ("forecast_lower_bound", "forecast_upper_bound")
+HAS_RANGE = f"coalesce({' AND '.join(map(is_finite, BOUNDS))}, false)"
 
-def has_range() -> Column:
-    """True if both bounds are finite, else false."""
-    return (is_finite("forecast_lower_bound") & is_finite("forecast_upper_bound")).eqNullSafe(True)
 
-
-def outside_range(value: Column, tolerance: float = BOUND_TOLERANCE) -> Column:
+def outside_range(value: str, tolerance: float = BOUND_TOLERANCE) -> str:
     """``below`` or ``above`` if the value lies beyond a bound by more than the tolerance, else null."""
-    below = F.when(value < F.col("forecast_lower_bound") - tolerance, "below")
-    return below.when(value > F.col("forecast_upper_bound") + tolerance, "above")
+    return f"""CASE WHEN {value} < forecast_lower_bound - {tolerance} THEN 'below'
+        WHEN {value} > forecast_upper_bound + {tolerance} THEN 'above' END"""
 
 
 def predictions(runs: DataFrame) -> DataFrame:
     """The finite forecasts for days after their run, each once."""
-    return runs.where((F.col("forecast_date") > F.col("run_date")) & is_finite("forecasted_sales")).distinct()
+    return runs.where(f"forecast_date > run_date AND {is_finite('forecasted_sales')}").distinct()
 
 
 def newest_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of each key's latest run, each once. An aggregate first leaves one row per day for the window."""
-    newest_per_day = runs.groupBy(*keys, "forecast_date").agg(
-        F.max("run_date").alias("run_date"), *(F.max_by(name, "run_date").alias(name) for name in FORECAST_VALUES)
-    )
-    newest = F.max("run_date").over(Window.partitionBy(*keys))
-    return newest_per_day.withColumn("newest", newest).where("run_date = newest").drop("newest")
+    days = _newest_per_day(runs, keys).selectExpr("*", f"max(run_date) {over_series(keys)} AS newest")
+    return days.where("run_date = newest").drop("newest")
 
 
 def digest(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One line per series and model about its newest run: horizon, totals, peak day and whether it has a range."""
-    sales, day = F.col("forecasted_sales"), F.col("forecast_date")
-    return (
-        predictions(newest_runs(runs, [*keys, "model"]))
-        .groupBy(*keys, "model", "run_date")
-        .agg(
-            F.count("*").alias("forecast_days"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-            F.sum(sales).alias("total_sales"),
-            F.avg(sales).alias("mean_sales"),
-            F.min(sales).alias("min_sales"),
-            F.max(sales).alias("max_sales"),
-            F.min_by(day, F.struct(-sales, day)).alias("peak_date"),
-            F.bool_and(has_range()).alias("has_range"),
-        )
+    line = exprs(
+        "count(*) AS forecast_days",
+        "min(forecast_date) AS first_date",
+        "max(forecast_date) AS last_date",
+        "sum(forecasted_sales) AS total_sales",
+        "avg(forecasted_sales) AS mean_sales",
+        "min(forecasted_sales) AS min_sales",
+        "max(forecasted_sales) AS max_sales",
+        "min_by(forecast_date, struct(-forecasted_sales, forecast_date)) AS peak_date",
+        f"bool_and({HAS_RANGE}) AS has_range",
     )
+    return predictions(newest_runs(runs, [*keys, "model"])).groupBy(*keys, "model", "run_date").agg(*line)
 
 
 def compare_models(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per run of a tree model: how far it is from the additive run of the same date, over the days they share."""
     rows = predictions(runs)
-    additive = rows.where(F.col("model") == ADDITIVE).drop("model").withColumnRenamed("forecasted_sales", "additive")
-    others = rows.where(F.col("model") != ADDITIVE).drop("forecast_lower_bound", "forecast_upper_bound")
-    sales = F.col("forecasted_sales")
-    return (
-        others.join(additive.hint("merge"), [*keys, "run_date", "forecast_date"])
-        .groupBy(*keys, "run_date", "model")
-        .agg(
-            F.count("*").alias("shared_days"),
-            F.sum("additive").alias("additive_total"),
-            F.sum(sales).alias("model_total"),
-            F.avg(F.abs(sales - F.col("additive"))).alias("mean_abs_difference"),
-            F.count_if(has_range() & outside_range(sales, 0.0).isNotNull()).alias("days_outside_range"),
-        )
+    additive = rows.where(f"model = '{ADDITIVE}'").drop("model").withColumnRenamed("forecasted_sales", "additive")
+    others = rows.where(f"model != '{ADDITIVE}'").drop(*BOUNDS)
+    differences = exprs(
+        "count(*) AS shared_days",
+        "sum(additive) AS additive_total",
+        "sum(forecasted_sales) AS model_total",
+        "avg(abs(forecasted_sales - additive)) AS mean_abs_difference",
+        f"count_if({HAS_RANGE} AND {outside_range('forecasted_sales', 0)} IS NOT NULL) AS days_outside_range",
     )
+    paired = others.join(additive.hint("merge"), [*keys, "run_date", "forecast_date"])
+    return paired.groupBy(*keys, "run_date", "model").agg(*differences)
 
 
 def revisions(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, model and day that several runs forecast: the change from the last run but one to the last."""
     day = [*keys, "model", "forecast_date"]
-    in_order = Window.partitionBy(*day).orderBy("run_date")
-    change = F.col("forecasted_sales") - F.col("previous_sales")
+    in_order = over_series(day, "ORDER BY run_date")
     return (
         predictions(runs.select(*day, "run_date", "forecasted_sales"))
-        .select(
-            *day,
-            F.row_number().over(in_order).cast("bigint").alias("runs"),
+        .selectExpr(
+            *map(quote, day),
+            f"bigint(row_number() {in_order}) AS runs",
             "run_date",
             "forecasted_sales",
-            F.lag("run_date").over(in_order).alias("previous_run_date"),
-            F.lag("forecasted_sales").over(in_order).alias("previous_sales"),
-            F.lead("run_date").over(in_order).alias("next_run_date"),
+            f"lag(run_date) {in_order} AS previous_run_date",
+            f"lag(forecasted_sales) {in_order} AS previous_sales",
+            f"lead(run_date) {in_order} AS next_run_date",
         )
         .where("runs > 1 AND next_run_date IS NULL")
-        .drop("next_run_date")
-        .withColumns({"change": change, "relative_change": F.try_divide(change, F.abs("previous_sales"))})
+        .selectExpr("* EXCEPT (next_run_date)", "forecasted_sales - previous_sales AS change")
+        .selectExpr("*", "try_divide(change, abs(previous_sales)) AS relative_change")
     )
 
 
 def category_rollup(runs: DataFrame, catalog: Measured) -> DataFrame:
     """Product forecasts added up per category, run and day. A product counts once under each category it is given."""
     categories = catalog.narrowed(catalog.frame.select("product", "category").distinct())
-    rows = predictions(runs.drop("forecast_lower_bound", "forecast_upper_bound"))
     return (
-        join_measured(rows, categories, ["product"], nulls_match=False)
+        join_measured(predictions(runs.drop(*BOUNDS)), categories, ["product"], nulls_match=False)
         .groupBy("category", "model", "run_date", "forecast_date")
-        .agg(F.sum("forecasted_sales").alias("forecasted_sales"), F.count("*").alias("products"))
+        .agg(*exprs("sum(forecasted_sales) AS forecasted_sales", "count(*) AS products"))
     )
 
 
 def accuracy(runs: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per run, its errors on the days that had sales, and how often these lay within its range."""
-    error = F.col("forecasted_sales") - F.col("y")
-    return (
-        _with_actuals(runs, daily, keys)
-        .groupBy(*keys, "model", "run_date")
-        .agg(
-            F.count("*").alias("days_scored"),
-            F.avg(error).alias("bias"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-            F.count_if(has_range()).alias("range_days"),
-            F.count_if(has_range() & outside_range(F.col("y")).isNull()).alias("days_in_range"),
-        )
+    scores = exprs(
+        "count(*) AS days_scored",
+        "avg(forecasted_sales - y) AS bias",
+        "avg(abs(forecasted_sales - y)) AS mae",
+        "sqrt(avg(pow(forecasted_sales - y, 2))) AS rmse",
+        f"count_if({HAS_RANGE}) AS range_days",
+        f"count_if({HAS_RANGE} AND {outside_range('y')} IS NULL) AS days_in_range",
     )
+    return _with_actuals(runs, daily, keys).groupBy(*keys, "model", "run_date").agg(*scores)
 
 
 def error_bands(runs: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model and week ahead: the estimated p10, median and p90 of actual divided by forecast sales."""
-    week_ahead = F.ceil(F.datediff("forecast_date", "run_date") / 7).cast("int").alias("week_ahead")
-    quantiles = F.percentile_approx(F.col("y") / F.col("forecasted_sales"), [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
-    names = ("ratio_p10", "ratio_p50", "ratio_p90")
-    positive = runs.where("forecasted_sales > 0").drop("forecast_lower_bound", "forecast_upper_bound")
-    return (
-        _with_actuals(positive, daily, keys)
-        .groupBy("model", week_ahead)
-        .agg(F.count("*").alias("n"), *(quantiles[index].alias(name) for index, name in enumerate(names)))
-    )
+    week_ahead = F.expr("int(ceil(datediff(forecast_date, run_date) / 7)) AS week_ahead")
+    ratios = quantile_estimates("y / forecasted_sales", ratio_p10=0.1, ratio_p50=0.5, ratio_p90=0.9)
+    scored = _with_actuals(runs.where("forecasted_sales > 0").drop(*BOUNDS), daily, keys)
+    return scored.groupBy("model", week_ahead).agg(*exprs("count(*) AS n", *ratios))
 
 
 def expected_ranges(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and day ``ds``, the bounds of the latest additive run before that day that has both."""
-    usable = runs.where((F.col("model") == ADDITIVE) & (F.col("run_date") < F.col("forecast_date")) & has_range())
-    ranges = usable.select(*keys, F.col("forecast_date").alias("ds"), "run_date", *FORECAST_VALUES[1:])
-    return latest_per_key(ranges, [*keys, "ds"], ["run_date"])
+    usable = runs.where(f"model = '{ADDITIVE}' AND run_date < forecast_date AND {HAS_RANGE}")
+    return _newest_per_day(usable, keys).drop("forecasted_sales").withColumnRenamed("forecast_date", "ds")
+
+
+def _newest_per_day(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = (f"max_by({name}, run_date) AS {name}" for name in FORECAST_VALUES)
+    return runs.groupBy(*keys, "forecast_date").agg(*exprs("max(run_date) AS run_date", *values))
 
 
 def _with_actuals(runs: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    actuals = daily.select(*keys, F.col("ds").alias("forecast_date"), "y")
-    return predictions(runs).join(actuals, [*keys, "forecast_date"])
+    """Both sides grow with the number of series and have few rows per key, so they are merged, not broadcast."""
+    actuals = daily.select(*keys, "ds", "y").withColumnRenamed("ds", "forecast_date")
+    return predictions(runs).join(actuals.hint("merge"), [*keys, "forecast_date"])

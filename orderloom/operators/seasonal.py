@@ -11,18 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.series import (
-    HORIZON,
-    MIN_TREND_DAYS,
-    WEEKLY_SPAN,
-    YEARLY_SPAN,
-    each_series,
-    with_future,
-)
+from orderloom.functions.sql import exprs, quote
+from orderloom.operators.series import HORIZON, MIN_TREND_DAYS, WEEKLY_SPAN, YEARLY_SPAN, over_series, with_future
 
 # 80% of a normal distribution lies within this many standard deviations of its mean.
 BAND_DEVIATIONS = 1.2816
 
+_WEEKDAYS = range(7)
+
 
 def decompose(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``trend``, ``weekly``, ``yearly``, their sum ``fitted``, the ``remainder`` and the series' ``history_days``.
@@ -30,50 +26,41 @@ def decompose(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     Days whose ``y`` is null take no part in the fit and are predicted. A pattern for which the history is too short is
     0, and so is a weekday or month that it never saw. The trend of a series under two days is null.
     """
-    series, y = each_series(keys), F.col("y")
-    day = F.unix_date("ds").cast("double")
-    known_day = F.when(y.isNotNull(), day)
-    parts = days.select(
-        "*",
-        F.count(y).over(series).alias("history_days"),
-        (F.max(known_day).over(series) - F.min(known_day).over(series)).alias("_span"),
-        (F.avg(y).over(series) + F.regr_slope(y, day).over(series) * (day - F.avg(known_day).over(series))).alias(
-            "trend"
-        ),
-        F.weekday("ds").alias("_weekday"),
-        F.month("ds").alias("_month"),
+    series, weekday, month = over_series(keys), over_series([*keys, "_weekday"]), over_series([*keys, "_month"])
+    known = "if(y IS NULL, NULL, _day)"
+    return (
+        days.selectExpr("*", "double(unix_date(ds)) AS _day", "weekday(ds) AS _weekday", "month(ds) AS _month")
+        .selectExpr(
+            "*",
+            f"count(y) {series} AS history_days",
+            f"max({known}) {series} - min({known}) {series} AS _span",
+            f"avg(y) {series} + regr_slope(y, _day) {series} * (_day - avg({known}) {series}) AS trend",
+        )
+        .selectExpr("*", f"if(_span < {WEEKLY_SPAN}, 0, coalesce(avg(y - trend) {weekday}, 0)) AS weekly")
+        .selectExpr("*", f"if(_span < {YEARLY_SPAN}, 0, coalesce(avg(y - trend - weekly) {month}, 0)) AS yearly")
+        .selectExpr("* EXCEPT (_day, _span, _weekday, _month)", "trend + weekly + yearly AS fitted")
+        .selectExpr("*", "y - fitted AS remainder")
     )
-    fitted = F.col("trend")
-    for name, period, min_span in (("weekly", "_weekday", WEEKLY_SPAN), ("yearly", "_month", YEARLY_SPAN)):
-        level = F.avg(F.when(F.col("_span") >= min_span, y - fitted)).over(each_series(keys, period))
-        parts = parts.withColumn(name, F.zeroifnull(level))
-        fitted = fitted + F.col(name)
-    return parts.withColumns({"fitted": fitted, "remainder": y - fitted}).drop("_span", "_weekday", "_month")
 
 
 def fitted_series(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``decompose`` without the series that are too short for a trend."""
-    return decompose(days, keys).where(F.col("history_days") >= MIN_TREND_DAYS)
+    return decompose(days, keys).where(f"history_days >= {MIN_TREND_DAYS}")
 
 
 def closed_form_forecast(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """A forecast frame, as ``operators.forecasting`` describes it, with values and 80% bounds on all days."""
-    fitted = F.col("fitted")
-    spread = BAND_DEVIATIONS * F.stddev_samp("remainder").over(each_series(keys))
-    too_short = F.col("history_days") < MIN_TREND_DAYS
+    days = with_future(daily.select(*keys, "ds", "y"), keys, horizon)
     return (
-        decompose(with_future(daily.select(*keys, "ds", "y"), keys, horizon), keys)
-        .withColumn("spread", spread)
-        .select(
-            *keys,
-            "ds",
-            "y",
-            "is_future",
+        decompose(days, keys)
+        .selectExpr("*", f"{BAND_DEVIATIONS} * stddev_samp(remainder) {over_series(keys)} AS spread")
+        .selectExpr(
+            *map(quote, days.columns),
             "history_days",
-            fitted.alias("forecasted_sales"),
-            (fitted - F.col("spread")).alias("forecast_lower_bound"),
-            (fitted + F.col("spread")).alias("forecast_upper_bound"),
-            F.when(too_short, f"The model needs {MIN_TREND_DAYS} days of history.").alias("error"),
+            "fitted AS forecasted_sales",
+            "fitted - spread AS forecast_lower_bound",
+            "fitted + spread AS forecast_upper_bound",
+            f"if(history_days < {MIN_TREND_DAYS}, 'The model needs {MIN_TREND_DAYS} days of history.', NULL) AS error",
         )
     )
 
@@ -82,7 +69,50 @@ def holiday_effects(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and holiday, the mean of what trend and seasons leave unexplained. The days carry ``holidays``."""
     return (
         fitted_series(days, keys)
-        .withColumn("holiday_name", F.explode("holidays"))
+        .selectExpr("*", "explode(holidays) AS holiday_name")
         .groupBy(*keys, "holiday_name")
-        .agg(F.count("*").alias("days_observed"), F.avg("remainder").alias("effect"), F.avg("y").alias("mean_sales"))
+        .agg(*exprs("count(*) AS days_observed", "avg(remainder) AS effect", "avg(y) AS mean_sales"))
+    )
+
+
+def replay(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Predict each day that has a ``cutoff`` from the days of its series with an earlier cutoff or none.
+
+    The days have ``ds``, ``y`` and their number ``t``. The result has the keys, ``cutoff``, ``train_days``, ``actual``
+    and ``fitted``. The model depends on the history only through a few dozen sums. Running totals give these for all
+    cutoffs in one pass, so no day is copied per cutoff, and the days before the first shrink to a row per month.
+    """
+    terms = {"n": "1L", "t": "t", "y": "y"}
+    terms |= {f"{name}{day}": f"if(weekday = {day}, {term}, 0)" for name, term in terms.items() for day in _WEEKDAYS}
+    terms |= {"tt": "t * t", "ty": "t * y"}
+    tested = F.expr("if(cutoff IS NULL, NULL, ds) AS ds")
+    cells = (
+        days.repartition(*keys)
+        .selectExpr("*", "weekday(ds) AS weekday", "month(ds) AS month")
+        .groupBy(*keys, "cutoff", "month", tested)
+        .agg(*exprs(*(f"sum({term}) AS {name}" for name, term in terms.items()), "min(t) AS low", "max(t) AS high"))
+    )
+
+    earlier = "ORDER BY coalesce(unix_date(cutoff), -1000000000) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before, in_month = over_series(keys, earlier), over_series([*keys, "month"], earlier)
+    sums = cells.selectExpr(
+        *map(quote, keys),
+        *("cutoff", "ds", "t AS day", "y AS actual", f"max(high) {before} - min(low) {before} AS span"),
+        *(f"sum({name}) {before} AS {name}" for name in terms),
+        *(f"sum({name}) {in_month} AS month_{name}" for name in ("n", "t", "y", *(f"n{day}" for day in _WEEKDAYS))),
+    )
+
+    def pattern(min_span: int, remainder: str, count: str) -> str:
+        return f"if(span < {min_span}, 0, coalesce(try_divide({remainder}, {count}) - level, 0))"
+
+    weekly = (pattern(WEEKLY_SPAN, f"y{day} - slope * t{day}", f"n{day}") for day in _WEEKDAYS)
+    weekly_in_month = " + ".join(f"month_n{day} * weekly[{day}]" for day in _WEEKDAYS)
+    yearly = pattern(YEARLY_SPAN, f"month_y - slope * month_t - ({weekly_in_month})", "month_n")
+    fitted = f"level + slope * day + weekly[weekday(ds)] + {yearly}"
+    return (
+        sums.where(f"cutoff IS NOT NULL AND n >= {MIN_TREND_DAYS}")
+        .selectExpr("*", "(n * ty - t * y) / (n * tt - t * t) AS slope")
+        .selectExpr("*", "(y - slope * t) / n AS level")
+        .selectExpr("*", f"array({', '.join(weekly)}) AS weekly")
+        .selectExpr(*map(quote, keys), "cutoff", "n AS train_days", "actual", f"{fitted} AS fitted")
     )

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.cells import as_number
 from orderloom.functions.dates import as_day
-from orderloom.functions.names import column
+from orderloom.functions.sql import exprs, listed, quote
 from orderloom.functions.values import is_finite, present
 from orderloom.outcome import ERROR, SUCCESS
 
@@ -34,9 +34,7 @@ def dated_amounts(
 
     Dates may be dates, timestamps or ``YYYY-MM-DD`` texts, and amounts numbers or texts.
     """
-    day, amount = _day_and_amount(orders, date_column, amount_column)
-    dated = orders.select(*map(column, keep), day.alias("ds"), amount.alias("amount"))
-    return dated.where(F.isnotnull("ds") & is_finite("amount"))
+    return _day_and_amount(orders, keep, date_column, amount_column).where(f"ds IS NOT NULL AND {is_finite('amount')}")
 
 
 def daily_totals(
@@ -47,73 +45,66 @@ def daily_totals(
     extras: Sequence[str] = (),
 ) -> DataFrame:
     """Per key and ``ds``: the sum ``y``, the ``order_rows`` summed, and the greatest value of each extra column."""
-    maxima = [F.max(present(orders.schema[name])).alias(name) for name in extras]
-    return (
-        dated_amounts(orders, [*keys, *extras], date_column, amount_column)
-        .groupBy(*keys, "ds")
-        .agg(F.sum("amount").alias("y"), F.count("*").alias("order_rows"), *maxima)
-    )
-
+    maxima = (f"max({present(orders.schema[name])}) AS {quote(name)}" for name in extras)
+    by_day = dated_amounts(orders, [*keys, *extras], date_column, amount_column).groupBy(*keys, "ds")
+    return by_day.agg(*exprs("sum(amount) AS y", "count(*) AS order_rows", *maxima))
 
-def each_series(keys: Sequence[str], *within: str) -> WindowSpec:
-    """A window over the days of one series, or over those of them that agree in further columns."""
-    return Window.partitionBy(*(keys or [F.lit(0)]), *within)
 
-
-def days_after(last_day: Column, horizon: int) -> Column:
-    """The array of the days that follow a day."""
-    if horizon < 0:
-        raise ValueError("The horizon must not be negative.")
-    return F.slice(F.sequence(last_day, F.date_add(last_day, horizon)), 2, horizon)
+def over_series(keys: Sequence[str], order: str = "") -> str:
+    """The SQL window over the days of one series. Without keys there is just one series."""
+    return f"OVER ({'PARTITION BY ' + listed(keys) if keys else ''} {order})"
 
 
 def with_future(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """The series followed by the days after each one's own last day, marked ``is_future`` and otherwise null."""
-    day, is_future = F.col("ds"), F.col("_days_ahead") > 0
-    days = F.when(day == F.col("_last"), F.concat(F.array(day), days_after(day, horizon))).otherwise(F.array(day))
-    measures = [name for name in daily.columns if name not in (*keys, "ds")]
+    measures = (quote(name) for name in daily.columns if name not in (*keys, "ds"))
     return (
-        daily.withColumn("_last", F.max(day).over(each_series(keys)))
-        .select("*", F.posexplode(days).alias("_days_ahead", "_day"))
-        .select(
-            *keys,
-            F.col("_day").alias("ds"),
-            *(F.when(~is_future, column(name)).alias(name) for name in measures),
-            is_future.alias("is_future"),
+        daily.selectExpr("*", f"max(ds) {over_series(keys)} AS _last")
+        .selectExpr("*", f"explode(sequence(0, if(ds = _last, {_checked(horizon)}, 0))) AS _ahead")
+        .selectExpr(
+            *map(quote, keys),
+            "date_add(ds, _ahead) AS ds",
+            *(f"if(_ahead = 0, {name}, NULL) AS {name}" for name in measures),
+            "_ahead > 0 AS is_future",
         )
     )
 
 
 def future_days(days: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """Per key, the days ``ds`` after its last one, with ``days_ahead`` from 1. Takes daily or single orders."""
-    last_days = days.groupBy(*keys).agg(F.max("ds").alias("last_day"))
-    ahead = last_days.select(*keys, F.posexplode(days_after(F.col("last_day"), horizon)).alias("index", "ds"))
-    return ahead.select(*keys, "ds", (F.col("index") + 1).alias("days_ahead"))
+    last_days = days.groupBy(*keys).agg(F.expr("max(ds) AS last_day"))
+    ahead = last_days.selectExpr("*", f"explode(sequence(0, {_checked(horizon)})) AS days_ahead")
+    future = ahead.where("days_ahead > 0 AND last_day IS NOT NULL")
+    return future.selectExpr(*map(quote, keys), "date_add(last_day, days_ahead) AS ds", "days_ahead")
 
 
 def readiness(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, also one without usable orders: how much history it has, its gaps, and the patterns that it allows."""
-    day, amount = _day_and_amount(orders, DATE_COLUMN, AMOUNT_COLUMN)
-    days = orders.groupBy(*keys, F.when(is_finite(amount), day).alias("ds")).count()
-    gap = F.datediff("ds", F.lag("ds").over(each_series(keys).orderBy("ds"))).cast("bigint") - 1
-    span = F.zeroifnull(F.datediff(F.max("ds"), F.min("ds")))
-    return (
-        days.withColumn("gap", gap)
-        .groupBy(*keys)
-        .agg(
-            F.sum(F.when(F.isnull("ds"), F.col("count")).otherwise(0)).alias("skipped_rows"),
-            F.count("ds").alias("history_days"),
-            F.min("ds").alias("first_date"),
-            F.max("ds").alias("last_date"),
-            F.zeroifnull(F.sum("gap")).alias("missing_days"),
-            F.zeroifnull(F.max("gap")).alias("longest_gap"),
-            (span >= WEEKLY_SPAN).alias("weekly_season"),
-            (span >= YEARLY_SPAN).alias("yearly_season"),
-            F.when(F.count("ds") >= MIN_TREND_DAYS, SUCCESS).otherwise(ERROR).alias("status"),
-        )
+    usable_day = F.expr(f"if({is_finite('amount')}, ds, NULL) AS ds")
+    days = _day_and_amount(orders, keys, DATE_COLUMN, AMOUNT_COLUMN).groupBy(*keys, usable_day).count()
+    gaps = days.selectExpr("*", f"datediff(ds, lag(ds) {over_series(keys, 'ORDER BY ds')}) - 1L AS gap")
+    span = "coalesce(datediff(max(ds), min(ds)), 0)"
+    figures = exprs(
+        "sum(if(ds IS NULL, count, 0)) AS skipped_rows",
+        "count(ds) AS history_days",
+        "min(ds) AS first_date",
+        "max(ds) AS last_date",
+        "coalesce(sum(gap), 0) AS missing_days",
+        "coalesce(max(gap), 0) AS longest_gap",
+        f"{span} >= {WEEKLY_SPAN} AS weekly_season",
+        f"{span} >= {YEARLY_SPAN} AS yearly_season",
+        f"if(count(ds) >= {MIN_TREND_DAYS}, '{SUCCESS}', '{ERROR}') AS status",
     )
+    return gaps.groupBy(*keys).agg(*figures)
+
+
+def _checked(horizon: int) -> int:
+    if horizon < 0:
+        raise ValueError("The horizon must not be negative.")
+    return horizon
 
 
-def _day_and_amount(orders: DataFrame, date_column: str, amount_column: str) -> tuple[Column, Column]:
-    dates, amounts = orders.select(column(date_column), column(amount_column)).schema
-    return as_day(column(date_column), dates.dataType), as_number(column(amount_column), amounts.dataType)
+def _day_and_amount(orders: DataFrame, keep: Sequence[str], date_column: str, amount_column: str) -> DataFrame:
+    dates, amounts = orders.selectExpr(quote(date_column), quote(amount_column)).schema
+    day, amount = as_day(quote(date_column), dates.dataType), as_number(quote(amount_column), amounts.dataType)
+    return orders.selectExpr(*map(quote, keep), f"{day} AS ds", f"{amount} AS amount")

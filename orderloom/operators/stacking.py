@@ -6,9 +6,9 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderloom.functions.names import distinct_names, quote
+from orderloom.functions.names import distinct_names
+from orderloom.functions.sql import literal, quote
 from orderloom.functions.types import merged_type
 
 
@@ -40,7 +40,7 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
 
 def stack_named(tables: Mapping[str, DataFrame], name_column: str = "source_table") -> DataFrame:
     """As ``stack``, with a first column that names each row's table."""
-    return stack([table.select(F.lit(name).alias(name_column), "*") for name, table in tables.items()])
+    return stack([table.selectExpr(f"{literal(name)} AS {name_column}", "*") for name, table in tables.items()])
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -5,25 +5,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.audit import ACCEPTED, strict_verdicts
 from orderloom.operators.csv_rows import (
     cleaning_counts,
     distinct_records,
+    file_headers,
     kept_rows,
     malformed_records,
     text_rows,
     typed_rows,
 )
-from orderloom.operators.joins import join_measured
 from orderloom.outcome import SUCCESS, WARNING, Outcome, logged
 from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import as_objects
 from orderloom.sources.schemas import LANDED_ORDERS
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.sizes import measure
 from orderloom.sources.warehouse import DW, OPS, RAW, Warehouse
 
 
@@ -45,12 +43,12 @@ def append_strict(
     target, report = warehouse.writable(dataset, table), warehouse.table(OPS, f"{table}_verdicts")
     pieces = read_pieces(as_objects(warehouse.spark, landing))
     with Scratch(warehouse.spark) as scratch:
-        records = scratch.save(distinct_records(pieces, "problem", "header"))
+        records = scratch.save(distinct_records(pieces, "problem"))
         files = report.replace(strict_verdicts(cleaning_counts(records, "problem", "width")))
         verdicts = report.read()
-        accepted = measure(verdicts.where(F.col("verdict") == ACCEPTED).select("object_name"))
-        rows = join_measured(kept_rows(records), accepted, ["object_name"], "left_semi", nulls_match=False)
-        rows = text_rows(rows, target.columns())
+        passed = verdicts.where(f"verdict = '{ACCEPTED}'").hint("merge")
+        accepted = scratch.save_measured(file_headers(records).join(passed, "object_name", "left_semi"))
+        rows = text_rows(kept_rows(records), accepted, target.columns())
         appended = target.put_batch(rows, batch) if batch else target.append(rows)
     refused = files - accepted.rows
     return StrictOutcome(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import CALENDAR_FEATURES
+from orderloom.functions.sql import exprs, quote
 from orderloom.operators.backtests import best_model_forecast
 from orderloom.operators.charts import actual_and_forecast
 from orderloom.operators.features import levels_in_use, split_extras
@@ -24,6 +25,7 @@ from orderloom.operators.forecasting import (
     INTERVAL_WIDTH,
     RANDOM_FOREST,
     additive_forecast,
+    deal_out,
     series_statuses,
     tree_forecast,
     tree_model,
@@ -100,7 +102,7 @@ def forecast_additive(
         holiday_key: Or use each series' own holidays: the key column that holds its country code.
         calendar: ``country_code``, ``holiday_date`` and ``holiday_name``. The default knows the US only.
     """
-    days = with_future(series.daily(warehouse.read(source)), series.keys, series.horizon)
+    days = with_future(deal_out(series.daily(warehouse.read(source)), series.keys), series.keys, series.horizon)
     holidays, warnings = "without holidays", []
     if holiday_country and holiday_key:
         raise ValueError("Give a holiday country or a holiday key, not both.")
@@ -146,7 +148,8 @@ def forecast_regression(
     outcome = _publish(warehouse, frame, series, table, view, model, f"a {model} regression")
 
     texts, numbers = split_extras(orders, extras)
-    features = [*CALENDAR_FEATURES, *(numbers if carry_forward else []), *_indicator_names(outcome.frame, series, texts)]
+    indicators = _indicator_names(outcome.frame, series, texts)
+    features = [*CALENDAR_FEATURES, *(numbers if carry_forward else []), *indicators]
     left_out = [] if carry_forward else [f"Left out {name}: its future values are unknown." for name in numbers]
     return replace(outcome, features=features, warnings=left_out + outcome.warnings)
 
@@ -225,15 +228,10 @@ def _publish(
     warehouse: Warehouse, frame: DataFrame, series: Series, table: str, view: str, label: str, method: str, *also: str
 ) -> ForecastOutcome:
     """Fit once into the detail table, and write the other outputs from there."""
-    keys, has_forecast = series.keys, F.isnotnull("forecasted_sales")
-    table, view = checked_name(table), checked_name(view)
+    keys, table, view = series.keys, checked_name(table), checked_name(view)
     detail = warehouse.table(ANALYTICS, f"{table}_detail")
-    fitted = detail.stage(
-        frame,
-        F.count_if(has_forecast).alias("forecasts"),
-        F.count_if(~F.col("is_future")).alias("history_days"),
-        F.max("error").alias("error"),
-    )
+    figures = ("count(forecasted_sales) AS forecasts", "count_if(NOT is_future) AS history_days", "max(error) AS error")
+    fitted = detail.stage(frame, *exprs(*figures))
     found = fitted.metrics
     if not found["forecasts"]:
         fitted.folder.discard()
@@ -242,7 +240,8 @@ def _publish(
         return ForecastOutcome(status=ERROR, message=reason, history_days=found["history_days"], frame=nothing)
 
     frame = fitted.read()
-    rows = frame.where(has_forecast).select(*keys, F.col("ds").alias("forecast_date"), *FORECAST_VALUES, *also)
+    columns = (*map(quote, keys), "ds AS forecast_date", *FORECAST_VALUES, *also)
+    rows = frame.where("forecasted_sales IS NOT NULL").selectExpr(*columns)
     about = {"description": f"Daily {series.amount_column}, forecast by {method}.", "labels": {"model": label}}
     ending, companion = ("status", series_statuses) if keys else ("chart", actual_and_forecast)
     written, *_ = side_by_side(

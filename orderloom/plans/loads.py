@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import as_day, month_of
+from orderloom.functions.sql import quote
 from orderloom.operators.quality import clean_rows, distinct_rows, row_counts
 from orderloom.operators.series import DATE_COLUMN
 from orderloom.outcome import JOB_ERRORS, SUCCESS, WARNING, Outcome, logged
@@ -31,11 +32,13 @@ class MonthlyLayout:
     date_column: str = DATE_COLUMN
     cluster_by: Sequence[str] = ("country", "product")
 
+    def day_of(self, rows: DataFrame) -> str:
+        return as_day(quote(self.date_column), rows.schema[self.date_column].dataType)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Sort by ranges. The input partition breaks ties, so that a hot product is cut over several files."""
-        day = as_day(F.col(self.date_column), rows.schema[self.date_column].dataType)
         order = [MONTH_COLUMN, *self.cluster_by]
-        keyed = rows.withColumns({MONTH_COLUMN: month_of(day), "_tie": F.spark_partition_id()})
+        keyed = rows.selectExpr("*", f"{month_of(self.day_of(rows))} AS {MONTH_COLUMN}", "spark_partition_id() AS _tie")
         return keyed.repartitionByRange(*order, "_tie").drop("_tie").sortWithinPartitions(*order)
 
 
@@ -91,7 +94,7 @@ def reload_month(
 ) -> Outcome:
     """Replace one month of a table by the source's rows of that month. ``None`` stands for the rows without a date."""
     month = month and month.replace(day=1)
-    day = as_day(F.col(layout.date_column), source.schema[layout.date_column].dataType)
+    day = F.expr(layout.day_of(source))
     within = day.between(month, F.last_day(F.lit(month))) if month else day.isNull()
     written = table.replace_partitions(layout.arrange(source.where(within)), MONTH_COLUMN, [month])
     return Outcome(status=SUCCESS, message=f"Reloaded {written} rows of {month or 'no month'}.", rows=written)

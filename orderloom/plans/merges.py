@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
+from orderloom.functions.sql import is_among
 from orderloom.operators.changes import add_totals, apply_changes, latest_per_key, newer_changes, with_action
 from orderloom.operators.csv_rows import typed_rows
 from orderloom.operators.feed import MESSAGE_ORDER, ORDER_KEY, messages_as_orders
@@ -45,14 +46,14 @@ def merge_catalog_changes(
     A change is a row without nulls in a readable file that has the columns ``product`` and ``category``.
     """
     pieces = read_pieces(as_objects(warehouse.spark, landing))
-    is_usable = (F.array_contains("header", "product") & F.array_contains("header", "category")).eqNullSafe(True)
+    is_usable = "size(array_intersect(header, array('product', 'category'))) <=> 2"
     rows = typed_rows(pieces.where(is_usable), PRODUCTS, "updated_at")
     winners = latest_per_key(rows, ["product"], ["updated_at", "object_name", "last_record_no"]).select(*PRODUCTS.names)
     stored = warehouse.read(f"{dataset}.{table}")
     changes, refused = side_by_side(
         warehouse.spark,
         lambda: Scratch(warehouse.spark).save_measured(winners),
-        pieces.where(~is_usable & (F.col("first_record_no") == 0)).count,
+        pieces.where(f"first_record_no = 0 AND NOT {is_usable}").count,
     )
     return MergeOutcome(
         status=SUCCESS,
@@ -110,11 +111,11 @@ def add_to_daily_totals(
     totals, finished = warehouse.table(ANALYTICS, table), warehouse.table(OPS, f"{table}_batches")
     if batch in finished.partitions():
         return Outcome(status=SUCCESS, message=f"Batch {batch} was added before.")
-    orders = warehouse.read(source)
-    added = daily_totals(orders, keys).withColumn(TOTALS_PARTITION, month_of("ds"))
+    orders, month = warehouse.read(source), F.expr(month_of("ds"))
+    added = daily_totals(orders, keys).withColumn(TOTALS_PARTITION, month)
     if totals.exists():
-        months = dated_amounts(orders).agg(F.collect_set(month_of("ds"))).first()[0]
-        stored = totals.read().where(F.col(TOTALS_PARTITION).isin(months))
+        months = dated_amounts(orders).agg(F.collect_set(month)).first()[0]
+        stored = totals.read().where(is_among(TOTALS_PARTITION, months))
         merged = add_totals(stored, added, [TOTALS_PARTITION, *keys, "ds"], batch)
     else:
         months, merged = [], added.withColumn("batches", F.array(F.lit(batch))).hint("rebalance", TOTALS_PARTITION)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from orderloom.functions.sql import literal
 from orderloom.operators.charts import line_and_range
 from orderloom.operators.runs import category_rollup, digest
-from orderloom.operators.series import HORIZON, each_series
+from orderloom.operators.series import HORIZON, over_series
 from orderloom.operators.stacking import union_all
 from orderloom.outcome import JOB_ERRORS, SUCCESS, Outcome, logged
 from orderloom.plans.forecast import ForecastOutcome
@@ -76,18 +76,18 @@ def run_report(warehouse: Warehouse, outcomes: Mapping[str, ForecastOutcome], ho
 
     def line(model: str, outcome: ForecastOutcome) -> DataFrame:
         rows = warehouse.read(f"{BI}.{outcome.view}") if outcome.view else no_rows(warehouse.spark, FORECAST)
-        is_future = F.datediff(F.max("forecast_date").over(each_series(())), "forecast_date") < horizon
-        return rows.withColumn("is_future", is_future).agg(
-            F.lit(model).alias("model"),
-            F.lit(outcome.status).alias("status"),
-            F.lit(outcome.history_days).cast("bigint").alias("history_days"),
-            F.lit(outcome.table).cast("string").alias("forecast_table"),
-            F.lit(outcome.view).cast("string").alias("forecast_view"),
-            F.count("*").alias("rows_written"),
-            F.min("forecast_date").alias("first_date"),
-            F.max("forecast_date").alias("last_date"),
-            F.sum(F.when(F.col("is_future"), F.col("forecasted_sales"))).alias("future_total"),
-            F.lit(outcome.message).alias("message"),
+        is_future = f"datediff(max(forecast_date) {over_series(())}, forecast_date) < {horizon} AS is_future"
+        return rows.selectExpr("*", is_future).selectExpr(
+            f"{literal(model)} AS model",
+            f"{literal(outcome.status)} AS status",
+            f"{literal(outcome.history_days)} AS history_days",
+            f"string({literal(outcome.table)}) AS forecast_table",
+            f"string({literal(outcome.view)}) AS forecast_view",
+            "count(*) AS rows_written",
+            "min(forecast_date) AS first_date",
+            "max(forecast_date) AS last_date",
+            "sum(if(is_future, forecasted_sales, NULL)) AS future_total",
+            f"{literal(outcome.message)} AS message",
         )
 
     return union_all([line(model, outcome) for model, outcome in outcomes.items()])

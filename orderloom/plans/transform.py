@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql import is_among, literal
 from orderloom.functions.values import nan_to_null
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup, enrich
 from orderloom.operators.stacking import stack
@@ -106,10 +107,10 @@ def _read_sources(warehouse: Warehouse, dataset: str, skip_prefix: str | None) -
 
     names = warehouse.database(dataset).table_names()
     # A catalog table stands for the file table of its name, which would otherwise count twice.
-    wanted = ~F.lower("target_table").isin(names)
+    wanted = f"NOT {is_among('lower(target_table)', names)}"
     if skip_prefix:
         names = [name for name in names if not name.startswith(skip_prefix)]
-        wanted &= ~F.col("target_table").startswith(skip_prefix)
+        wanted += f" AND NOT startswith(target_table, {literal(skip_prefix)})"
     reads = [*(partial(read, name) for name in names), partial(warehouse.file_tables(dataset).read_stacked, wanted)]
     found = side_by_side(warehouse.spark, *reads)
     return [each for each in found if isinstance(each, DataFrame)], [each for each in found if isinstance(each, str)]

@@ -1,4 +1,4 @@
-"""Ready-made runs over a folder of Parquet tables. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
+"""Ready-made runs over a folder of Parquet tables: functions of ``(spark, data_dir)`` that return a DataFrame.
 
 A query that writes does so in a new scratch warehouse and returns what it reads back from there. The input is never
 changed. Where SQL can state a query's result, that SQL lies in ``sql/`` under the query's name.

@@ -117,4 +117,4 @@ def catalog_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_profiles.column_profile(csv_rows.records_of(read_pieces(Inputs(spark, data_dir).landing())))
+    return csv_profiles.column_profile(csv_rows.dealt_records(read_pieces(Inputs(spark, data_dir).landing())))

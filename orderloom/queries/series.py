@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import calendar_features
+from orderloom.functions.dates import with_calendar_features
 from orderloom.operators import backtests, features, forecasting, seasonal
 from orderloom.operators.lookups import COUNTRY, PRODUCT, daily_totals_by_label
 from orderloom.operators.series import daily_totals, dated_amounts, future_days, readiness
@@ -41,7 +41,7 @@ def daily_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 30 days of every product, with the calendar features that the regression predicts from."""
     sales = dated_amounts(Inputs(spark, data_dir).shop_orders(), ["product"])
-    return future_days(sales, ["product"]).withColumns(calendar_features())
+    return with_calendar_features(future_days(sales, ["product"]))
 
 
 def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def backtest_holdout_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_rolling_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six monthly forecasts per product, each from what was known then, scored against what followed."""
     orders = Inputs(spark, data_dir).shop_orders()
-    last_day = F.lit(dated_amounts(orders).agg(F.max("ds")).first()[0]).cast("date")
+    last_day = dated_amounts(orders).agg(F.max("ds")).first()[0]
     return backtests.rolling_origin(daily_totals(orders, ["product"]), ["product"], last_day)
 
 

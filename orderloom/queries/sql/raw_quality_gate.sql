@@ -12,7 +12,9 @@ as_lists AS (
 )
 , judged AS (
     SELECT *, list_count(texts) + list_count(known) < len(texts) + len(known) AS has_null
-    FROM (SELECT name, texts, [if(isnan(x), NULL, x) FOR x IN numbers] AS known, count(*) AS n FROM as_lists GROUP BY ALL)
+    FROM (
+        SELECT name, texts, [if(isnan(x), NULL, x) FOR x IN numbers] AS known, count(*) AS n FROM as_lists GROUP BY ALL
+    )
 )
 SELECT table_name, coalesce(sum(n), 0)::BIGINT AS row_count,
     coalesce(sum(n) FILTER (has_null), 0)::BIGINT AS rows_with_nulls, row_count - count(n) AS duplicate_rows,

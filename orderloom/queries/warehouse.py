@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql import exprs, literal
 from orderloom.functions.values import finite_sum
 from orderloom.operators import lookups
 from orderloom.operators.changes import INSERTED, UNCHANGED, UPDATED
@@ -45,13 +46,13 @@ def warehouse_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         outcome = loads.load_table(warehouse, inputs.table(source), table.name, write_mode=mode)
         # Naming the files pins the table as it is now, whatever the later steps do to it.
         stored = spark.read.schema(ORDERS).parquet(*table.read_or_empty(ORDERS).inputFiles())
-        report = stored.agg(
-            F.lit(step).alias("step"),
-            F.lit(mode).alias("write_mode"),
-            F.lit(outcome.status).alias("status"),
-            F.lit(outcome.rows).cast("bigint").alias("rows_loaded"),
-            F.count("*").alias("table_rows"),
-            finite_sum("total_amount").alias("table_amount"),
+        report = stored.selectExpr(
+            f"{step} AS step",
+            f"{literal(mode)} AS write_mode",
+            f"{literal(outcome.status)} AS status",
+            f"{literal(outcome.rows)} AS rows_loaded",
+            "count(*) AS table_rows",
+            f"{finite_sum('total_amount')} AS table_amount",
         )
         reports.append(report)
     return union_all(reports)
@@ -63,21 +64,15 @@ def warehouse_monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     table = warehouse.table(DW, "orders")
     loads.write_rows(warehouse, orders, table.name, DW, loads.WRITE_TRUNCATE, loads.MonthlyLayout())
     loads.reload_month(table, orders, orders.agg(F.max("order_date")).first()[0])
-    cells = table.read().groupBy(loads.MONTH_COLUMN, "country", "product")
-    summed = cells.agg(
-        F.count("*").alias("row_count"),
-        finite_sum("total_amount").alias("total_amount"),
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
-    )
-    return summed.groupBy(loads.MONTH_COLUMN).agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("total_amount").alias("total_amount"),
-        F.count_distinct("country").alias("countries"),
-        F.count_distinct("product").alias("products"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+    figures = exprs(
+        "count(*) AS row_count",
+        f"{finite_sum('total_amount')} AS total_amount",
+        "count(DISTINCT country) AS countries",
+        "count(DISTINCT product) AS products",
+        "min(order_date) AS first_date",
+        "max(order_date) AS last_date",
     )
+    return table.read().groupBy(loads.MONTH_COLUMN).agg(*figures)
 
 
 def order_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ the columns ``object_name``, ``updated_at``, ``size_bytes``, ``problem`` (null,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.csv_text import (
@@ -26,27 +26,27 @@ BROKEN = "broken"
 BLOCK_BYTES = 16 << 20
 
 _OBJECT = ("object_name", "updated_at", "size_bytes")
+_BLOCK_TEXT = f"if(start = 0, {without_byte_order_mark('content')}, content)"
+_HEADER = f"{split_cells('get(records, 0)')} AS header"
 
 
 def read_pieces(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The pieces of all objects named ``*.csv``. Every such object has at least one, if need be without records."""
-    files = objects.where(is_csv(F.col("object_name")))
+    files = objects.where(is_csv("object_name"))
     if "content" in files.columns:
         return _whole_files(files)
-    small = files.where(F.col("size_bytes") <= block_bytes)
-    large = files.where(F.col("size_bytes") > block_bytes)
+    small, large = files.where(f"size_bytes <= {block_bytes}"), files.where(f"size_bytes > {block_bytes}")
     pieces = _whole_files(fetch_lines(small.selectExpr("*", "0L AS start", "size_bytes AS end")))
     return pieces if large.isEmpty() else pieces.unionByName(_large_files(large, block_bytes))
 
 
 def _whole_files(files: DataFrame) -> DataFrame:
-    text = F.col("text")
-    problem = F.when(text.isNull(), NO_CONTENT).when(ends_inside_quotes(text), BROKEN)
+    problem = f"CASE WHEN text IS NULL THEN '{NO_CONTENT}' WHEN {ends_inside_quotes('text')} THEN '{BROKEN}' END"
     return (
-        files.select(*_OBJECT, without_byte_order_mark(F.col("content")).alias("text"))
-        .withColumn("problem", problem)
-        .select(*_OBJECT, "problem", F.when(F.isnull("problem"), split_records(text)).alias("records"))
-        .withColumns({"header": split_cells(F.get("records", 0)), "first_record_no": F.lit(0).cast("bigint")})
+        files.selectExpr(*_OBJECT, f"{without_byte_order_mark('content')} AS text")
+        .selectExpr("*", f"{problem} AS problem")
+        .selectExpr(*_OBJECT, "problem", f"if(problem IS NULL, {split_records('text')}, NULL) AS records")
+        .selectExpr("*", _HEADER, "0L AS first_record_no")
     )
 
 
@@ -57,38 +57,31 @@ def _large_files(files: DataFrame, block_bytes: int) -> DataFrame:
     describes each block for both cases; windows over these few figures settle which case holds; a second pass then
     reads ranges that begin and end with a record.
     """
-    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("size_bytes") - 1, F.lit(block_bytes)))
-    blocks = files.withColumn("start", starts).withColumn("end", F.col("start") + block_bytes)
-    described = Scratch(files.sparkSession).save(_describe_blocks(fetch_lines(blocks)))
-    ranges = _record_ranges(_settle_quoting(described))
-    records = split_records(_block_text())
-    first_ranges = ranges.where("first_record_no = 0").select("path", "start", "end")
-    headers = fetch_lines(first_ranges).select("path", split_cells(F.get(records, 0)).alias("header"))
-    vanished = F.isnull("content") & F.isnull("problem")
-    checked = F.when(vanished, F.raise_error(F.concat("path", F.lit(" changed while it was read.")))).otherwise(records)
+    starts = files.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {block_bytes})) AS start")
+    blocks = fetch_lines(starts.selectExpr("*", f"start + {block_bytes} AS end"))
+    ranges = _record_ranges(_settle_quoting(Scratch(files.sparkSession).save(_describe_blocks(blocks))))
+
+    first_pieces = fetch_lines(ranges.where("first_record_no = 0").select("path", "start", "end"))
+    headers = first_pieces.selectExpr("path", f"{split_records(_BLOCK_TEXT)} AS records").selectExpr("path", _HEADER)
+    records = f"""if(content IS NULL AND problem IS NULL,
+        raise_error(path || ' changed while it was read.'), {split_records(_BLOCK_TEXT)})"""
     fetched = fetch_lines(ranges.join(headers.hint("merge"), "path"))
-    return fetched.select(*_OBJECT, "problem", checked.alias("records"), "header", "first_record_no")
-
-
-def _block_text() -> Column:
-    return F.when(F.col("start") == 0, without_byte_order_mark(F.col("content"))).otherwise(F.col("content"))
+    return fetched.selectExpr(*_OBJECT, "problem", f"{records} AS records", "header", "first_record_no")
 
 
 def _describe_blocks(blocks: DataFrame) -> DataFrame:
     """What each block holds if it begins ``outside`` a quoted cell, and if it begins ``inside`` one."""
-    text = _block_text()
-    reopened = F.concat(F.lit('"'), text)
-
-    def case(ends_inside: Column, records: Column, lead_bytes: Column) -> Column:
-        return F.struct(ends_inside.alias("ends_inside"), records.alias("records"), lead_bytes.alias("lead_bytes"))
-
-    outside = case(ends_inside_quotes(text), F.size(split_records(text)), F.lit(0))
-    inside = case(
-        ends_inside_quotes(reopened),
-        F.size(split_records(reopened)) - 1,
-        F.octet_length(first_record_with_line_end(reopened)) - 1,
-    )
-    return blocks.withColumns({"unreadable": text.isNull(), "outside": outside, "inside": inside}).drop("content")
+    texts = blocks.selectExpr("*", f"{_BLOCK_TEXT} AS text").selectExpr("*", """'"' || text AS reopened""")
+    outside = f"""struct(
+        {ends_inside_quotes("text")} AS ends_inside, size({split_records("text")}) AS records, 0 AS lead_bytes
+    )"""
+    inside = f"""struct(
+        {ends_inside_quotes("reopened")} AS ends_inside,
+        size({split_records("reopened")}) - 1 AS records,
+        octet_length({first_record_with_line_end("reopened")}) - 1 AS lead_bytes
+    )"""
+    described = texts.selectExpr("*", "text IS NULL AS unreadable", f"{outside} AS outside", f"{inside} AS inside")
+    return described.drop("content", "text", "reopened")
 
 
 def _settle_quoting(blocks: DataFrame) -> DataFrame:

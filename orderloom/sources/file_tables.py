@@ -13,12 +13,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.cells import position_in
-from orderloom.functions.names import distinct_names, literal, quote
+from orderloom.functions.names import distinct_names
+from orderloom.functions.sql import is_among, literal, quote
 from orderloom.functions.types import merged_type
+from orderloom.operators import csv_rows
 from orderloom.operators.csv_rows import MAX_NAMED_COLUMNS, OTHER_CELLS
 from orderloom.operators.joins import join_measured
 from orderloom.session import side_by_side
@@ -29,12 +31,12 @@ from orderloom.sources.table import BATCH_COLUMN, Database, Table
 HOLDS_TABLE = "load_status = 'success' AND NOT replaced"
 
 
-def typed_fields(names: Column, types: Column) -> Column:
-    """A table's columns as ``type:name`` texts. A repeated name gets its position appended."""
-    apart = F.transform(
-        names, lambda name, at: F.when(position_in(names, name) == at, name).otherwise(F.concat_ws(".", name, at + 1))
-    )
-    return F.zip_with(types, apart, lambda type_name, name: F.concat_ws(":", type_name, name))
+def with_fields(files: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
+    """Turn each file's profiled ``columns`` into ``fields``: texts ``type:name``. A repeated name gets its position."""
+    type_name = f"if({is_among('each.column_name', text_columns)}, 'string', each.inferred_type)"
+    is_first = f"{position_in('columns.column_name', 'each.column_name')} + 1 = each.position"
+    field = f"concat({type_name}, ':', each.column_name, if({is_first}, '', '.' || each.position))"
+    return files.selectExpr("* EXCEPT (columns)", f"transform(columns, each -> {field}) AS fields")
 
 
 class FileTables:
@@ -50,7 +52,7 @@ class FileTables:
 
     def listing(self) -> DataFrame:
         """One row per ``target_table``: the ``object_name`` it holds, its ``rows_loaded``, ``fields`` and batch."""
-        latest = F.max(F.struct(BATCH_COLUMN, "object_name", "rows_loaded", "fields")).alias("latest")
+        latest = F.expr(f"max(struct({BATCH_COLUMN}, object_name, rows_loaded, fields)) AS latest")
         holders = self.audit.read().where(HOLDS_TABLE)
         return holders.groupBy("target_table").agg(latest).select("target_table", "latest.*")
 
@@ -61,77 +63,60 @@ class FileTables:
         Files without a proper header must not widen the shared table for ever: once it has ``MAX_NAMED_COLUMNS``, the
         cells of further fields are kept as text in ``other_cells`` and typed when they are read.
         """
-        stored = set(self._rows.columns())
-        by_use = _fields_of(tables.frame).orderBy(F.desc("tables"), "position", "field")
-        found = [row.field for row in by_use.take(MAX_NAMED_COLUMNS + 1)]
+        files = tables.narrowed(tables.frame.selectExpr("object_name", "target_table", "fields AS names"))
+        stored, found = set(self._rows.columns()), csv_rows.most_used_names(files.frame, MAX_NAMED_COLUMNS + 1)
         new = [field for field in found if _stored_name(field) not in stored]
         left_over = new[max(MAX_NAMED_COLUMNS - len(stored), 0) :]
         fields = [field for field in found[:MAX_NAMED_COLUMNS] if field not in left_over]
-
-        named = f"CAST(array({', '.join(map(literal, fields))}) AS array<string>)"
-        positions = F.expr(f"transform({named}, field -> int(array_position(fields, field)) - 1) AS positions")
-        others = F.expr(
-            "filter(transform(fields, (name, position) -> named_struct('name', name, 'position', position)), "
-            f"other -> NOT array_contains({named}, other.name)) AS others"
-        )
-        located = tables.select("object_name", "target_table", positions, others)
         values = [
-            f"CAST(get(cells, positions[{index}]) AS {field.partition(':')[0]}) AS {_stored_name(field)}"
+            f"CAST({csv_rows.named_cell(index)} AS {field.partition(':')[0]}) AS {_stored_name(field)}"
             for index, field in enumerate(fields)
         ]
         if fields != found:
-            cell = "named_struct('name', other.name, 'value', cells[other.position])"
-            values.append(f"transform(others, other -> {cell}) AS {OTHER_CELLS}")
-        joined = join_measured(rows, located, ["object_name"], "inner", nulls_match=False)
-        self._rows.put_batch(joined.selectExpr("target_table", *values).sortWithinPartitions("target_table"), batch)
+            values.append(OTHER_CELLS)
+        typed = csv_rows.locate_cells(rows, files, fields).selectExpr("target_table", *values)
+        self._rows.put_batch(typed.sortWithinPartitions("target_table"), batch)
 
     def read(self, name: str) -> DataFrame | None:
         """One table with its own columns and types, or None if there is none of that name."""
-        entry = self.listing().where(F.col("target_table") == name).first() if self.audit.exists() else None
+        entry = self.listing().where(f"target_table = {literal(name)}").first() if self.audit.exists() else None
         return entry and self.read_from_batch(name, entry.fields, entry[BATCH_COLUMN])
 
     def read_from_batch(self, name: str, fields: Sequence[str], batch: str) -> DataFrame:
-        is_wanted = (F.col(BATCH_COLUMN) == batch) & (F.col("target_table") == name)
-        return _by_name(self._rows.read().where(is_wanted), fields)
+        rows = self._rows.read().where(f"{BATCH_COLUMN} = {literal(batch)} AND target_table = {literal(name)}")
+        return _by_name(rows, fields)
 
-    def read_stacked(self, wanted: Column) -> DataFrame | None:
+    def read_stacked(self, wanted: str = "true") -> DataFrame | None:
         """The tables whose ``target_table`` meets a condition, stacked by column name; None if there are none."""
         if not self.audit.exists():
             return None
-        found, rows = side_by_side(
-            self.audit.spark, _fields_of(self.listing().where(wanted)).collect, lambda: self._current_rows(wanted)
-        )
-        fields = [row.field for row in sorted(found, key=lambda row: (row.position, row.field))]
+        uses = csv_rows.name_uses(self.listing().where(wanted).selectExpr("fields AS names"))
+        found, rows = side_by_side(self.audit.spark, uses.collect, lambda: self._current_rows(wanted))
+        fields = [row.name for row in sorted(found, key=lambda row: (row.position, row.name))]
         return _by_name(rows, fields) if fields else None
 
     def read_texts(self, names: Sequence[str]) -> DataFrame:
         """The rows of all tables with their ``target_table`` and some text columns, null where a table lacks one."""
-        rows = self._current_rows(F.lit(True))
+        rows = self._current_rows("true")
         texts = (f"{_stored_value(f'string:{name}', rows.columns)} AS {quote(name)}" for name in names)
         return rows.selectExpr("target_table", *texts)
 
-    def _current_rows(self, wanted: Column) -> DataFrame:
+    def _current_rows(self, wanted: str) -> DataFrame:
         """Scan the batches that hold wanted tables, without the replaced or unwanted tables that share them."""
         key = ["target_table", BATCH_COLUMN]
-        is_current = F.col(BATCH_COLUMN) == F.max(BATCH_COLUMN).over(Window.partitionBy("target_table"))
-        entries = self.audit.read().where(HOLDS_TABLE).select(*key, (wanted & is_current).alias("chosen"))
+        chosen = f"({wanted}) AND {BATCH_COLUMN} = max({BATCH_COLUMN}) OVER (PARTITION BY target_table) AS chosen"
+        entries = self.audit.read().where(HOLDS_TABLE).selectExpr(*key, chosen)
         groups = entries.groupBy(BATCH_COLUMN, "chosen").agg(*size_metrics(entries.schema)).collect()
         used = {group[BATCH_COLUMN] for group in groups if group.chosen}
-        in_use = F.col(BATCH_COLUMN).isin(used)
+        in_use = is_among(BATCH_COLUMN, used)
         rows = self._rows.read().where(in_use)
         if mixed := [group for group in groups if not group.chosen and group[BATCH_COLUMN] in used]:
             count, size_bytes = sum(group.rows for group in mixed), sum(group.size_bytes for group in mixed)
-            unwanted = Measured(entries.where(in_use & ~F.col("chosen")).select(*key), count, size_bytes)
+            unwanted = Measured(entries.where(f"{in_use} AND NOT chosen").select(*key), count, size_bytes)
             rows = join_measured(rows, unwanted, key, "left_anti", nulls_match=False)
         return rows
 
 
-def _fields_of(tables: DataFrame) -> DataFrame:
-    """Each ``field`` that occurs, with the number of its ``tables`` and its mean ``position`` in them."""
-    fields = tables.select(F.posexplode("fields").alias("position", "field"))
-    return fields.groupBy("field").agg(F.count("*").alias("tables"), F.avg("position").alias("position"))
-
-
 def _stored_name(field: str) -> str:
     """A Parquet column for one name and type. Header text that is no plain identifier is replaced by a digest."""
     type_name, _, name = field.partition(":")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from orderloom.functions.names import quote
+from orderloom.functions.sql import quote
 
 BYTES_PER_FIELD = 16
 
@@ -21,9 +21,9 @@ class Measured:
     rows: int
     size_bytes: int
 
-    def narrowed(self, frame: DataFrame) -> Measured:
-        """Carry the size over, as an upper bound, to a filter, projection or grouping of these rows."""
-        return replace(self, frame=frame)
+    def narrowed(self, frame: DataFrame, added_bytes: int = 0) -> Measured:
+        """Carry the size over, as an upper bound, to a filter, projection or grouping that adds bytes to each row."""
+        return Measured(frame, self.rows, self.size_bytes + added_bytes * self.rows)
 
     def select(self, *columns: Column | str) -> Measured:
         return self.narrowed(self.frame.select(*columns))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from orderloom.functions.names import literal, quote
+from orderloom.functions.sql import literal, quote
 from orderloom.sources.files import Files, NewFolder
 
 BATCH_COLUMN = "load_batch"

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.names import literal, quote
+from orderloom.functions.sql import literal, quote
 from orderloom.sources.file_tables import FileTables
 from orderloom.sources.files import Files
 from orderloom.sources.scratch import Scratch
@@ -78,10 +78,7 @@ class Warehouse:
         self.table(OPS, table).put_batch(self.log_entry(**values), uuid4().hex)
 
     def log_entry(self, **values: str | int) -> DataFrame:
-        columns = (
-            f"{f'{value}L' if isinstance(value, int) else literal(value)} AS {quote(name)}"
-            for name, value in values.items()
-        )
+        columns = (f"{literal(value)} AS {quote(name)}" for name, value in values.items())
         return self.spark.sql(f"SELECT {', '.join(columns)}, current_timestamp() AS logged_at")
 
     def publish(

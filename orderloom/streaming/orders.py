@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from orderloom.functions.dates import utc_day
+from orderloom.functions.sql import quote
 from orderloom.functions.values import any_missing, nan_to_null
 from orderloom.operators.feed import MESSAGE_ORDER
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup, enrich
@@ -33,16 +34,16 @@ def clean_orders(
     fields = messages.drop(*MESSAGE_ORDER).schema.fields
     incomplete = any_missing(fields)
     # State compares bytes, and adding zero gives -0.0 those of 0.0. An incomplete message is known by its id instead.
-    values = [F.col(each.name) + 0.0 if each.dataType == DoubleType() else F.col(each.name) for each in fields]
-    identity = F.struct(F.when(incomplete, F.col("message_id")), F.when(~incomplete, F.struct(*values)))
+    values = ", ".join(quote(each.name) + " + 0" * (each.dataType == DoubleType()) for each in fields)
+    identity = f"struct(if({incomplete}, message_id, NULL), if({incomplete}, NULL, struct({values}))) AS _identity"
 
     def load(batch: MicroBatch) -> None:
         seen = Observation()
-        counted = batch.rows.observe(seen, F.count_if(incomplete).alias("dropped_for_nulls"))
-        kept = target.put_batch(counted.where(~incomplete).drop(*MESSAGE_ORDER), batch.name)
+        counted = batch.rows.observe(seen, F.expr(f"count_if({incomplete}) AS dropped_for_nulls"))
+        kept = target.put_batch(counted.where(f"NOT {incomplete}").drop(*MESSAGE_ORDER), batch.name)
         report.put_batch(warehouse.log_entry(orders_kept=kept, **seen.get), batch.name)
 
-    firsts = messages.withColumn("_identity", identity).dropDuplicates(["_identity"]).drop("_identity")
+    firsts = messages.selectExpr("*", identity).dropDuplicates(["_identity"]).drop("_identity")
     return start(target, firsts, load, every)
 
 
@@ -61,7 +62,8 @@ def enrich_orders(
     entries, missing = read_lookups(warehouse, DW, lookups)
 
     def load(batch: MicroBatch) -> None:
-        facts, unapplied = enrich(nan_to_null(batch.rows).withColumn("order_date", utc_day("ordered_at")), entries)
+        dated = nan_to_null(batch.rows).selectExpr("*", f"{utc_day('ordered_at')} AS order_date")
+        facts, unapplied = enrich(dated, entries)
         for warning in missing + unapplied:
             log.warning(warning)
         target.put_batch(facts, batch.name)

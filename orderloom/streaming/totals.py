@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.dates import is_among, month_of, utc_day
+from orderloom.functions.dates import month_of, utc_day
+from orderloom.functions.sql import exprs, is_among, quote
 from orderloom.functions.values import finite
 from orderloom.operators.changes import latest_per_key, rows_with_keys
 from orderloom.operators.feed import MESSAGE_ORDER
@@ -47,23 +48,23 @@ def keep_daily_sales(
     """
     totals, ledger = warehouse.table(ANALYTICS, table), warehouse.table(OPS, f"{table}_ledger")
     day = [*keys, "ds"]
-    entries = messages.select(
+    entries = messages.selectExpr(
         "source",
-        F.isnotnull("order_id").alias("has_order_id"),
-        F.coalesce("order_id", "message_id").alias("id"),
+        "order_id IS NOT NULL AS has_order_id",
+        "coalesce(order_id, message_id) AS id",
         *MESSAGE_ORDER,
-        *(key for key in keys if key != "source"),
-        utc_day("ordered_at").alias("ds"),
-        finite("total_amount").alias("amount"),
+        *(quote(key) for key in keys if key != "source"),
+        f"{utc_day('ordered_at')} AS ds",
+        f"{finite('total_amount')} AS amount",
     )
 
     def update(batch: MicroBatch) -> None:
         booked = ledger.stage(_bookings(ledger, batch).sortWithinPartitions("ds"))
         ledger.put_batch(booked, batch.name)
         touched, dates = _save_days(batch.scratch, booked.read().dropna(subset="ds").select(*day).distinct())
-        counting = ledger.read().where(is_among("ds", dates) & F.isnotnull("amount"))
+        counting = ledger.read().where(f"{is_among('ds', dates)} AND amount IS NOT NULL")
         net = join_measured(counting, touched, day, "left_semi").groupBy(*day, "amount").agg(F.sum("sign").alias("n"))
-        sums = net.groupBy(*day).agg(F.sum(F.col("amount") * F.col("n")).alias("y"), F.sum("n").alias("orders"))
+        sums = net.groupBy(*day).agg(*exprs("sum(amount * n) AS y", "sum(n) AS orders"))
         _replace_days(totals, sums.where("orders > 0"), touched, dates)
 
     return start(totals, entries, update, every)
@@ -116,7 +117,8 @@ def keep_alerts(
     def update(batch: MicroBatch) -> None:
         changed, dates = _save_days(batch.scratch, batch.rows)
         ranges = expected_ranges(warehouse.read(runs).where(is_among("forecast_date", dates)), keys)
-        judged = ranges.join(changed.frame, day).withColumn("direction", outside_range(F.col("actual_sales")))
+        judged = changed.frame.join(ranges.hint("merge"), day)
+        judged = judged.selectExpr("*", f"{outside_range('actual_sales')} AS direction")
         _replace_days(alerts, judged.dropna(subset="direction"), changed.select(*day), dates)
 
     sums = daily_totals(orders, keys).select(*day, F.col("y").alias("actual_sales"))
@@ -156,7 +158,7 @@ def _replace_keys(table: Table, rows: DataFrame, keys: Measured) -> None:
 def _replace_days(table: Table, rows: DataFrame, days: Measured, dates: Sequence[date]) -> None:
     """Replace what the table holds for these keys and days by the rows. Other months are neither read nor written."""
     months = {each.replace(day=1) for each in dates}
-    rows = rows.withColumn(TOTALS_PARTITION, month_of("ds"))
+    rows = rows.withColumn(TOTALS_PARTITION, F.expr(month_of("ds")))
     stored = table.read_or_empty(rows.schema).where(is_among(TOTALS_PARTITION, months))
     merged = join_measured(stored, days, days.frame.columns, "left_anti").unionByName(rows)
     table.replace_partitions(merged.hint("rebalance", TOTALS_PARTITION), TOTALS_PARTITION, months)

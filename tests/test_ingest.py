@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom import append_strict, ingest
 from orderloom.operators import csv_rows
@@ -63,11 +62,11 @@ def test_a_stopped_run_shows_nothing_and_can_be_repeated(warehouse, tmp_path):
 
     with stopping_at(Table, "put_batch", lambda table, *_: table.name == "audit"), pytest.raises(Stopped):
         ingest(warehouse, folder, only_new=True)
-    assert_same_rows(tables.read_stacked(F.lit(True)), [(1,), (2,)])
+    assert_same_rows(tables.read_stacked(), [(1,), (2,)])
 
     second = ingest(warehouse, folder, only_new=True)
     assert_same_rows(second.audit.select("object_name", "replaced"), [("z/a.csv", False), ("a/b.csv", True)])
-    assert_same_rows(tables.read_stacked(F.lit(True)), [(3,), (2,)])
+    assert_same_rows(tables.read_stacked(), [(3,), (2,)])
 
     assert ingest(warehouse, folder, only_new=True).message == "There is no new CSV file."
     assert len(tables.audit.partitions()) == 2
@@ -78,7 +77,7 @@ def test_fields_beyond_the_column_limit_keep_their_values_and_types(warehouse, t
     ingest(warehouse, write_files(tmp_path / "first", {"one.csv": "a,b,c\n1,x,2024-01-01\n"}))
     ingest(warehouse, write_files(tmp_path / "second", {"two.csv": "d,a\n0.5,2\n"}))
 
-    stacked = warehouse.file_tables("raw").read_stacked(F.lit(True)).select("a", "b", "c", "d")
+    stacked = warehouse.file_tables("raw").read_stacked().select("a", "b", "c", "d")
 
     assert_same_rows(stacked, [(1, "x", date(2024, 1, 1), None), (2, None, None, 0.5)])
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.csv_rows import records_of
+from orderloom.operators.csv_rows import dealt_records
 from orderloom.operators.joins import join_measured
 from orderloom.operators.lookups import enrich
 from orderloom.operators.ranking import number_within
@@ -75,7 +75,7 @@ def test_a_large_file_is_cleaned_by_many_tasks(spark, uncoalesced):
         "array_join(sequence(1, 9000), '\\n') AS content",
     )
 
-    assert largest_share(records_of(read_pieces(landing))) < 0.6
+    assert largest_share(dealt_records(read_pieces(landing))) < 0.6
 
 
 def test_numbering_by_ranges_equals_a_window(spark, uncoalesced):
