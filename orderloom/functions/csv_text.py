@@ -36,8 +36,9 @@ def first_record_with_line_end(text: str) -> str:
     return f"regexp_extract({text}, {_FIRST_RECORD}, 0)"
 
 
-def ends_inside_quotes(text: str) -> str:
-    return f"({text} NOT RLIKE {_ALL_QUOTES_CLOSED})"
+def ends_inside_quotes(records: str) -> str:
+    """True if the last of some ``split_records`` has an unclosed quote. No other one can."""
+    return f"coalesce(try_element_at({records}, -1) NOT RLIKE {_ALL_QUOTES_CLOSED}, false)"
 
 
 def split_cells(record: str) -> str:
@@ -45,3 +46,16 @@ def split_cells(record: str) -> str:
     quoted, plain = (f"regexp_extract_all(',' || {record}, {_CELL}, {group})" for group in (1, 2))
     unquoted = f"""zip_with({quoted}, {plain}, (quoted, plain) -> replace(quoted, '""', '"') || plain)"""
     return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+
+
+def cell_count(record: str) -> str:
+    """The number of ``split_cells``, at a fraction of their cost."""
+    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
+    return f"""if(contains({record}, '"'), regexp_count(',' || {record}, {_CELL}), {commas} + 1)"""
+
+
+def requoted(record: str) -> str:
+    """The record with quotes around just the cells that hold a comma or a quote, so equal cells give equal text."""
+    cell = """if(contains(cell, ',') OR contains(cell, '"'), '"' || replace(cell, '"', '""') || '"', cell)"""
+    rewritten = f"array_join(transform({split_cells(record)}, cell -> {cell}), ',')"
+    return f"""if(contains({record}, '"'), {rewritten}, {record})"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.sql import listed, literal, quote
+from orderloom.functions.sql import exprs, listed, literal, quote
 from orderloom.operators.joins import join_measured
 from orderloom.sources.sizes import Measured
 
@@ -35,11 +35,18 @@ def with_action(stored: DataFrame, changes: Measured, keys: Sequence[str]) -> Da
 
 
 def newer_changes(stored: DataFrame, changes: Measured, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """As ``with_action``, but only the changes that come after all stored rows of their key. Nulls come first."""
-    place, standing = F.struct(*order), F.col("_standing")
-    known = rows_with_keys(stored, changes, keys).groupBy(*keys).agg(F.max(place).alias("_standing"))
-    newer = changes.frame.join(known, list(keys), "left").where(standing.isNull() | (place > standing))
-    return newer.withColumn("action", F.when(standing.isNull(), INSERTED).otherwise(UPDATED)).drop("_standing")
+    """As ``with_action``, but only the changes that outdate a stored row of their key, if any, and that none outdates.
+
+    Stored rows with nulls in the order columns are the oldest.
+    """
+    place = f"struct({listed(order)})"
+    extremes = exprs(f"min({place}) AS _oldest", f"max({place}) AS _newest")
+    known = rows_with_keys(stored, changes, keys).groupBy(*keys).agg(*extremes)
+    return (
+        changes.frame.join(known.hint("merge"), list(keys), "left")
+        .where(f"_oldest IS NULL OR ({place} > _oldest AND {place} >= _newest)")
+        .selectExpr("* EXCEPT (_oldest, _newest)", f"if(_oldest IS NULL, '{INSERTED}', '{UPDATED}') AS action")
+    )
 
 
 def apply_changes(stored: DataFrame, changes: Measured, keys: Sequence[str]) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.cells import NULL_MARKERS, parse, position_in, without_markers
-from orderloom.functions.csv_text import split_cells
+from orderloom.functions.csv_text import cell_count, requoted, split_cells
 from orderloom.functions.names import distinct_names
 from orderloom.functions.sql import exprs, is_among, quote, text_array
 from orderloom.operators.joins import join_measured
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
 from orderloom.sources.table import BATCH_COLUMN
 
@@ -20,44 +20,54 @@ BYTES_PER_SHARE = 256 << 10
 MAX_NAMED_COLUMNS = 500
 OTHER_CELLS = "other_cells"
 
-# The cells of a record, with a null for each that it has fewer than its header.
-PADDED_CELLS = "concat(cells, array_repeat(string(NULL), width - size(cells)))"
+# How many cells a record has more than its header, and its cells with a null for each that it has fewer.
+EXTRA_CELLS = f"({cell_count('record')} - width)"
+PADDED_CELLS = f"concat(cells, array_repeat(string(NULL), -{EXTRA_CELLS}))"
 
 
 def records_of(pieces: DataFrame, *keep: str) -> DataFrame:
-    """One row per record: ``object_name``, ``record_no``, ``cells``, the header's ``width`` and the kept columns.
+    """One row per ``record``, with its ``object_name``, ``record_no`` and ``cells``, and its header's ``width``.
 
     Every file has a record 0, its header, which has no cells if the file is empty or unreadable.
     """
     return _with_cells(_numbered(pieces, *keep))
 
 
-def dealt_records(pieces: DataFrame, *keep: str) -> DataFrame:
-    """As ``records_of``, after a shuffle in which equal rows meet and no file is left to one task.
-
-    A small file stays together. A large one is dealt out into shares, by a hash that ignores quoting.
-    """
-    shares = f"size_bytes DIV {BYTES_PER_SHARE} + 1"
-    share = f"""if({shares} <= 1, 0, pmod(xxhash64(replace(record, '"')), {shares}))"""
-    shared = _numbered(pieces, *dict.fromkeys([*keep, "size_bytes"])).selectExpr("*", f"{share} AS share")
-    return _with_cells(shared.repartition("object_name", "share"))
+def dealt_records(pieces: DataFrame) -> DataFrame:
+    """As ``records_of``, after a shuffle that leaves no large file to one task. It pays where every cell is parsed."""
+    return _with_cells(_dealt(_numbered(pieces, "size_bytes")))
 
 
 def distinct_records(pieces: DataFrame, *keep: str, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """One row per set of equal records of a file, with ``copies``, the first ``record_no`` and ``last_record_no``.
 
-    Its ``kind`` is ``header``, ``overlong``, ``has_null`` or ``complete``.
+    Its ``kind`` is ``header``, ``overlong``, ``has_null`` or ``complete``. The copies in a file of several pieces are
+    summed before they are dealt out, so no task receives more of them than one piece can hold.
     """
+    per_file = list(dict.fromkeys([*keep, "size_bytes"]))
+
+    def collapsed(records: DataFrame, *within: str) -> DataFrame:
+        sums = ("min(record_no) AS record_no", "max(last_record_no) AS last_record_no", "sum(copies) AS copies")
+        return records.groupBy("object_name", *within, *per_file, "width", "is_header", "record").agg(*exprs(*sums))
+
+    single = _numbered(pieces, *per_file, "is_whole").selectExpr(
+        "* EXCEPT (record)",
+        f"{requoted('record')} AS record",
+        "record_no = 0 AS is_header",
+        "record_no AS last_record_no",
+        "1L AS copies",
+    )
+    both = single.where("is_whole").drop("is_whole").unionByName(collapsed(single.where("NOT is_whole")))
     kind = f"""CASE WHEN record_no = 0 THEN 'header'
-        WHEN size(cells) > width THEN 'overlong'
-        WHEN size(cells) < width OR arrays_overlap(cells, {text_array(null_markers)}) THEN 'has_null'
+        WHEN {EXTRA_CELLS} > 0 THEN 'overlong'
+        WHEN {EXTRA_CELLS} < 0 OR arrays_overlap(cells, {text_array(null_markers)}) THEN 'has_null'
         ELSE 'complete' END"""
-    return (
-        dealt_records(pieces, *keep)
-        .groupBy("object_name", "share", *keep, "width", F.expr("record_no = 0 AS is_header"), "cells")
-        .agg(*exprs("min(record_no) AS record_no", "max(record_no) AS last_record_no", "count(*) AS copies"))
-        .selectExpr("* EXCEPT (share, is_header)", f"{kind} AS kind")
-    )
+    return _with_cells(collapsed(_dealt(both), "share")).selectExpr("* EXCEPT (share, is_header)", f"{kind} AS kind")
+
+
+def saved_records(distinct: DataFrame, scratch: Scratch) -> DataFrame:
+    """Compute ``distinct_records`` once for several uses. Splitting again costs less than storing the cells."""
+    return _with_cells(scratch.save(distinct.drop("cells")))
 
 
 def kept_rows(distinct: DataFrame) -> DataFrame:
@@ -91,7 +101,7 @@ def cleaning_counts(distinct: DataFrame, *keep: str, null_markers: Sequence[str]
 
 def malformed_records(pieces: DataFrame) -> DataFrame:
     """The records with more or fewer cells than their header, and one row for each file that cannot be read."""
-    misfits = records_of(pieces, "problem").where("problem IS NOT NULL OR size(cells) != width")
+    misfits = records_of(pieces, "problem").where(f"problem IS NOT NULL OR {EXTRA_CELLS} != 0")
     problem = "coalesce(problem, if(size(cells) > width, 'overlong', 'short'))"
     return misfits.selectExpr("object_name", "record_no", f"{problem} AS problem", "width AS expected_cells", "cells")
 
@@ -165,5 +175,11 @@ def _numbered(pieces: DataFrame, *keep: str) -> DataFrame:
     return exploded.selectExpr("* EXCEPT (first_record_no, place)", "first_record_no + coalesce(place, 0) AS record_no")
 
 
+def _dealt(records: DataFrame) -> DataFrame:
+    """Shuffle so that equal records meet. A small file stays together, and a large one is dealt out into shares."""
+    share = f"pmod(xxhash64(record), greatest(size_bytes, 0) DIV {BYTES_PER_SHARE} + 1) AS share"
+    return records.selectExpr("*", share).repartition("object_name", "share")
+
+
 def _with_cells(records: DataFrame) -> DataFrame:
-    return records.selectExpr("* EXCEPT (record)", f"{split_cells('record')} AS cells")
+    return records.selectExpr("*", f"{split_cells('record')} AS cells")

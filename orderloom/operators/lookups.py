@@ -87,6 +87,19 @@ def unmatched_keys(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> Da
     return missing.withColumn("share_of_rows", F.col("order_rows") / orders.selectExpr("count(*)").scalar())
 
 
+def key_repairs(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
+    """The unmatched keys that differ from a listed one only in case, outer white space or Unicode form.
+
+    ``listed_key`` is the first by code point of the ``candidates``, the listed keys that would fit.
+    """
+    loose = r"collate(regexp_replace(key_value, r'(?U)\A\s+|\s+\z', ''), 'UNICODE_CI') AS loose_key"
+    used, listed = (_key_figures(rows, lookups).selectExpr("*", loose) for rows in (orders, orders.limit(0)))
+    alike = ["lookup_name", "loose_key"]
+    choices = listed.groupBy(*alike).agg(*exprs("min(key_value) AS listed_key", "count(*) AS candidates"))
+    repairs = used.where("lookup_rows = 0").join(choices.hint("merge"), alike)
+    return repairs.select("lookup_name", "key_value", "listed_key", "candidates", "order_rows", "amount")
+
+
 def repeated_keys(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
     """The keys that a lookup lists more than once, with the rows and sales that each adds to the warehouse."""
     extras = ("order_rows * (lookup_rows - 1) AS extra_rows", "amount * (lookup_rows - 1) AS extra_amount")

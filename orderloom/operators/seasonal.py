@@ -17,6 +17,12 @@ from orderloom.operators.series import HORIZON, MIN_TREND_DAYS, WEEKLY_SPAN, YEA
 # 80% of a normal distribution lies within this many standard deviations of its mean.
 BAND_DEVIATIONS = 1.2816
 
+# A normal distribution's standard deviation is this many times its median absolute deviation.
+DEVIATIONS_PER_MEDIAN = 1.4826
+UNUSUAL_DEVIATIONS = 5.0
+# A series that the model fits to the cent on most days gives no scale to judge the others by.
+LEAST_USUAL_DEPARTURE = 0.01
+
 _WEEKDAYS = range(7)
 
 
@@ -75,6 +81,21 @@ def holiday_effects(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def unusual_days(daily: DataFrame, keys: Sequence[str], deviations: float = UNUSUAL_DEVIATIONS) -> DataFrame:
+    """The days whose remainder is far from the series' usual one, with that distance as ``score``.
+
+    It is measured in median absolute deviations, scaled to match standard ones, which the outliers cannot inflate.
+    """
+    series = over_series(keys)
+    return (
+        fitted_series(daily, keys)
+        .selectExpr("*", f"remainder - median(remainder) {series} AS departure")
+        .selectExpr("*", f"{DEVIATIONS_PER_MEDIAN} * median(abs(departure)) {series} AS usual")
+        .where(f"usual >= {LEAST_USUAL_DEPARTURE} AND abs(departure) > {deviations} * usual")
+        .selectExpr(*map(quote, keys), "ds", "y", "fitted AS expected_sales", "departure / usual AS score")
+    )
+
+
 def replay(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Predict each day that has a ``cutoff`` from the days of its series with an earlier cutoff or none.
 

@@ -14,6 +14,7 @@ from orderloom.operators.csv_rows import (
     file_headers,
     kept_rows,
     malformed_records,
+    saved_records,
     text_rows,
     typed_rows,
 )
@@ -43,7 +44,7 @@ def append_strict(
     target, report = warehouse.writable(dataset, table), warehouse.table(OPS, f"{table}_verdicts")
     pieces = read_pieces(as_objects(warehouse.spark, landing))
     with Scratch(warehouse.spark) as scratch:
-        records = scratch.save(distinct_records(pieces, "problem"))
+        records = saved_records(distinct_records(pieces, "problem"), scratch)
         files = report.replace(strict_verdicts(cleaning_counts(records, "problem", "width")))
         verdicts = report.read()
         passed = verdicts.where(f"verdict = '{ACCEPTED}'").hint("merge")

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
 from orderloom.functions.sql import is_among
-from orderloom.operators.changes import add_totals, apply_changes, latest_per_key, newer_changes, with_action
+from orderloom.operators.changes import (
+    add_totals,
+    apply_changes,
+    latest_per_key,
+    newer_changes,
+    rows_with_keys,
+    with_action,
+)
 from orderloom.operators.csv_rows import typed_rows
 from orderloom.operators.feed import MESSAGE_ORDER, ORDER_KEY, messages_as_orders
 from orderloom.operators.lookups import PRODUCT
@@ -23,7 +30,7 @@ from orderloom.sources.landing import as_objects
 from orderloom.sources.schemas import PRODUCTS
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
-from orderloom.sources.table import no_rows
+from orderloom.sources.table import Table, no_rows
 from orderloom.sources.warehouse import ANALYTICS, DW, OPS, Warehouse
 
 TOTALS_TABLE = "daily_product_sales"
@@ -72,6 +79,7 @@ def merge_order_messages(
 
     Such a row keeps its message's place in the feed, so an older message in a later run undoes nothing, and the
     ``action`` that it caused: ``inserted`` or ``updated``. Messages without an order id go to ``ops.<table>_rejected``.
+    Of a table in the ``MonthlyLayout``, only the months that lose or gain a row are rewritten.
     """
     spark, target, rejects = warehouse.spark, warehouse.table(dataset, table), warehouse.table(OPS, f"{table}_rejected")
     orders = messages_as_orders(messages.dropna(subset="order_id"))
@@ -81,11 +89,10 @@ def merge_order_messages(
         with Scratch(spark) as scratch:
             offered = scratch.save_measured(latest_per_key(orders, ORDER_KEY, MESSAGE_ORDER))
             changes = scratch.save_measured(newer_changes(stored, offered, ORDER_KEY, MESSAGE_ORDER))
-            merged = apply_changes(stored, changes, ORDER_KEY)
             if target.partition_column() == MONTH_COLUMN:
-                target.replace(MonthlyLayout().arrange(merged.drop(MONTH_COLUMN)), MONTH_COLUMN)
+                _merge_months(target, stored, changes)
             else:
-                target.replace(merged)
+                target.replace(apply_changes(stored, changes, ORDER_KEY))
         return changes.rows
 
     rejected = rejects.read_or_empty(messages.schema).unionByName(messages.where(F.isnull("order_id")))
@@ -122,3 +129,11 @@ def add_to_daily_totals(
     written = totals.replace_partitions(merged, TOTALS_PARTITION, months)
     finished.put_batch(warehouse.log_entry(rows_written=written), batch)
     return Outcome(status=SUCCESS, message=f"Added batch {batch} to {ANALYTICS}.{table}.", rows=written)
+
+
+def _merge_months(target: Table, stored: DataFrame, changes: Measured) -> None:
+    losing = rows_with_keys(stored, changes, ORDER_KEY).select(MONTH_COLUMN)
+    months = [month for (month,) in losing.union(changes.frame.selectExpr(month_of("order_date"))).distinct().collect()]
+    is_touched = is_among(MONTH_COLUMN, filter(None, months))
+    touched = stored.where(f"if({MONTH_COLUMN} IS NULL, {None in months}, {is_touched})").drop(MONTH_COLUMN)
+    target.replace_partitions(MonthlyLayout().arrange(apply_changes(touched, changes, ORDER_KEY)), MONTH_COLUMN, months)

@@ -62,6 +62,11 @@ def holiday_effects_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.holiday_effects(_country_days(Inputs(spark, data_dir)), ["country"])
 
 
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a country sold far more or less than trend and seasons explain: to check before forecasting."""
+    return seasonal.unusual_days(daily_totals(Inputs(spark, data_dir).shop_orders(), ["country"]), ["country"])
+
+
 def seasonal_joint_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's sales fitted by trend, weekday, month and holiday terms all at once."""
     fit = forecasting.joint_fit(_country_days(Inputs(spark, data_dir)), ["country"])

@@ -100,6 +100,12 @@ def lookup_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.unmatched_keys(inputs.shop_orders(), inputs.lookups())
 
 
+def lookup_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown countries and products that are merely spelled differently, with the lookup key that was meant."""
+    inputs = Inputs(spark, data_dir)
+    return lookups.key_repairs(inputs.shop_orders(), inputs.lookups())
+
+
 def lookup_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a lookup lists more than once, and how far each inflates the warehouse."""
     inputs = Inputs(spark, data_dir)

@@ -2,7 +2,7 @@
 
 Files are read as *pieces*: runs of whole records, small enough for one task. Most files are a single piece. A piece has
 the columns ``object_name``, ``updated_at``, ``size_bytes``, ``problem`` (null, ``no_content`` or ``broken``),
-``header`` (its file's header cells), ``records`` and ``first_record_no``. The header is record 0.
+``header`` (its file's header cells), ``records``, ``first_record_no`` and ``is_whole``. The header is record 0.
 """
 
 from __future__ import annotations
@@ -41,12 +41,12 @@ def read_pieces(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
 
 
 def _whole_files(files: DataFrame) -> DataFrame:
-    problem = f"CASE WHEN text IS NULL THEN '{NO_CONTENT}' WHEN {ends_inside_quotes('text')} THEN '{BROKEN}' END"
+    problem = f"CASE WHEN records IS NULL THEN '{NO_CONTENT}' WHEN {ends_inside_quotes('records')} THEN '{BROKEN}' END"
     return (
-        files.selectExpr(*_OBJECT, f"{without_byte_order_mark('content')} AS text")
+        files.selectExpr(*_OBJECT, f"{split_records(without_byte_order_mark('content'))} AS records")
         .selectExpr("*", f"{problem} AS problem")
-        .selectExpr(*_OBJECT, "problem", f"if(problem IS NULL, {split_records('text')}, NULL) AS records")
-        .selectExpr("*", _HEADER, "0L AS first_record_no")
+        .selectExpr(*_OBJECT, "problem", "if(problem IS NULL, records, NULL) AS records")
+        .selectExpr("*", _HEADER, "0L AS first_record_no", "true AS is_whole")
     )
 
 
@@ -66,22 +66,21 @@ def _large_files(files: DataFrame, block_bytes: int) -> DataFrame:
     records = f"""if(content IS NULL AND problem IS NULL,
         raise_error(path || ' changed while it was read.'), {split_records(_BLOCK_TEXT)})"""
     fetched = fetch_lines(ranges.join(headers.hint("merge"), "path"))
-    return fetched.selectExpr(*_OBJECT, "problem", f"{records} AS records", "header", "first_record_no")
+    return fetched.selectExpr(
+        *_OBJECT, "problem", f"{records} AS records", "header", "first_record_no", "false AS is_whole"
+    )
 
 
 def _describe_blocks(blocks: DataFrame) -> DataFrame:
     """What each block holds if it begins ``outside`` a quoted cell, and if it begins ``inside`` one."""
     texts = blocks.selectExpr("*", f"{_BLOCK_TEXT} AS text").selectExpr("*", """'"' || text AS reopened""")
-    outside = f"""struct(
-        {ends_inside_quotes("text")} AS ends_inside, size({split_records("text")}) AS records, 0 AS lead_bytes
-    )"""
-    inside = f"""struct(
-        {ends_inside_quotes("reopened")} AS ends_inside,
-        size({split_records("reopened")}) - 1 AS records,
-        octet_length({first_record_with_line_end("reopened")}) - 1 AS lead_bytes
-    )"""
-    described = texts.selectExpr("*", "text IS NULL AS unreadable", f"{outside} AS outside", f"{inside} AS inside")
-    return described.drop("content", "text", "reopened")
+    cut = texts.selectExpr("*", f"{split_records('text')} AS if_outside", f"{split_records('reopened')} AS if_inside")
+    outside = f"{ends_inside_quotes('if_outside')} AS ends_inside, size(if_outside) AS records, 0 AS lead_bytes"
+    # The first of these records began in an earlier block, and is counted there.
+    inside = f"""{ends_inside_quotes("if_inside")} AS ends_inside, size(if_inside) - 1 AS records,
+        octet_length({first_record_with_line_end("reopened")}) - 1 AS lead_bytes"""
+    described = ("text IS NULL AS unreadable", f"struct({outside}) AS outside", f"struct({inside}) AS inside")
+    return cut.selectExpr(*blocks.drop("content").columns, *described)
 
 
 def _settle_quoting(blocks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ partitions over to it. The old files stay for the readers that still use them.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -119,7 +119,7 @@ class Table:
         load = rows if isinstance(rows, Staged) else self.stage(rows, partition_by=partition_by)
         self._switch_to(load.folder.path, load.schema, partition_by)
         if partition_by:
-            self._switch_partitions(partition_by, _partition_folders(load), emptied=self.partitions())
+            self._switch_partitions(load, partition_by, emptied=self.partitions())
         return load.metrics["rows"]
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Iterable[date | None]) -> int:
@@ -127,14 +127,15 @@ class Table:
         load = self.stage(rows, partition_by=partition_by)
         self._extend(load.schema, partition_by)
         emptied = [NULL_PARTITION if value is None else str(value) for value in values]
-        self._switch_partitions(partition_by, _partition_folders(load), emptied)
+        self._switch_partitions(load, partition_by, emptied)
         return load.metrics["rows"]
 
     def put_batch(self, rows: DataFrame | Staged, batch: str) -> int:
         """Add rows as a partition of their own. A batch that comes again replaces itself, so nothing doubles."""
         load = rows if isinstance(rows, Staged) else self.stage(rows)
         self._extend(StructType(list(load.schema)).add(BATCH_COLUMN, "string"), BATCH_COLUMN)
-        self._switch_partitions(BATCH_COLUMN, {batch: load.folder.path})
+        self._alter(f"ADD IF NOT EXISTS {_partition(BATCH_COLUMN, batch)} LOCATION {literal(load.folder.path)}")
+        self._alter(f"{_partition(BATCH_COLUMN, batch)} SET LOCATION {literal(load.folder.path)}")
         return load.metrics["rows"]
 
     def append(self, rows: DataFrame) -> int:
@@ -192,17 +193,16 @@ class Table:
         if added := [field for field in schema if field.name.lower() not in stored]:
             self._alter(f"ADD COLUMNS ({_declared(added)})")
 
-    def _switch_partitions(self, column: str, folders: Mapping[str, str], emptied: Iterable[str] = ()) -> None:
-        def partition(value: str) -> str:
-            return f"PARTITION ({quote(column)} = {'NULL' if value == NULL_PARTITION else literal(value)})"
-
-        stored = self.partitions()
+    def _switch_partitions(self, load: Staged, column: str, emptied: Iterable[str]) -> None:
+        """Show the load's partitions, and drop those of the emptied ones that it doesn't have."""
+        names, stored = (name for name in load.folder.names() if "=" in name), self.partitions()
+        folders = {_partition_value(name): literal(f"{load.folder.path}/{name}") for name in names}
         if new := folders.keys() - stored:
-            self._alter("ADD " + " ".join(f"{partition(value)} LOCATION {literal(folders[value])}" for value in new))
+            self._alter("ADD " + " ".join(f"{_partition(column, value)} LOCATION {folders[value]}" for value in new))
         for value in folders.keys() & stored:
-            self._alter(f"{partition(value)} SET LOCATION {literal(folders[value])}")
+            self._alter(f"{_partition(column, value)} SET LOCATION {folders[value]}")
         if gone := stored.intersection(emptied) - folders.keys():
-            self._alter("DROP " + ", ".join(map(partition, gone)))
+            self._alter("DROP " + ", ".join(_partition(column, value) for value in gone))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -215,9 +215,9 @@ def _declared(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
-def _partition_value(folder_name: str) -> str:
-    return unquote(folder_name.partition("=")[2])
+def _partition(column: str, value: str) -> str:
+    return f"PARTITION ({quote(column)} = {literal(None if value == NULL_PARTITION else value)})"
 
 
-def _partition_folders(load: Staged) -> dict[str, str]:
-    return {_partition_value(name): f"{load.folder.path}/{name}" for name in load.folder.names() if "=" in name}
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.operators import csv_rows
 from orderloom.operators.audit import FILE_OUTCOME
-from orderloom.operators.csv_rows import cleaning_counts, distinct_records, file_headers, kept_rows, text_rows
 from orderloom.session import side_by_side
 from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import watch_objects
@@ -27,12 +27,12 @@ def watch_landing(
     target, audit = warehouse.table(RAW, table), warehouse.table(OPS, f"{table}_audit")
 
     def load(batch: MicroBatch) -> None:
-        records = batch.scratch.save(distinct_records(read_pieces(batch.rows), "problem"))
-        counts = cleaning_counts(records, "problem").selectExpr("*", f"{FILE_OUTCOME} AS outcome")
+        records = csv_rows.saved_records(csv_rows.distinct_records(read_pieces(batch.rows), "problem"), batch.scratch)
+        counts = csv_rows.cleaning_counts(records, "problem").selectExpr("*", f"{FILE_OUTCOME} AS outcome")
 
         def store_rows() -> None:
-            files = batch.scratch.save_measured(file_headers(records))
-            target.put_batch(text_rows(kept_rows(records), files, target.columns()), batch.name)
+            files = batch.scratch.save_measured(csv_rows.file_headers(records))
+            target.put_batch(csv_rows.text_rows(csv_rows.kept_rows(records), files, target.columns()), batch.name)
 
         side_by_side(warehouse.spark, store_rows, lambda: audit.put_batch(counts, batch.name))
 

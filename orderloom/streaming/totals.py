@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import month_of, utc_day
-from orderloom.functions.sql import exprs, is_among, quote
+from orderloom.functions.sql import exprs, is_among, listed, literal
 from orderloom.functions.values import finite
-from orderloom.operators.changes import latest_per_key, rows_with_keys
+from orderloom.operators.changes import rows_with_keys
 from orderloom.operators.feed import MESSAGE_ORDER
 from orderloom.operators.joins import join_measured
 from orderloom.operators.runs import expected_ranges, outside_range
@@ -30,7 +30,7 @@ FORECASTS = "live_forecast_data"
 ALERTS = "open_alerts"
 
 # An order is known by its source and id. A message without an order id stands alone, known by its own id.
-_LEDGER_KEY = ["source", "has_order_id", "id"]
+_ORDER = "coalesce(source || '/' || order_id, string(message_id)) AS order_key"
 
 
 def keep_daily_sales(
@@ -42,32 +42,26 @@ def keep_daily_sales(
 ) -> StreamingQuery:
     """Keep a table of daily sales in which only each order's latest message counts.
 
-    ``ops.<table>_ledger`` books every message that takes over an order with +1 and the one that it corrects with -1, so
-    a correction is withdrawn from the right day and key. The ledger is only ever added to. The touched days are then
-    summed anew from their bookings, which leaves no rounding residue of withdrawn amounts.
+    Spark's state holds each order's latest message and the days that its messages named, and passes on the orders that
+    a batch changed. ``ops.<table>_ledger`` books their amounts with +1 and what they correct with -1; it is only ever
+    added to, and read only for these days. They are summed anew, which leaves no rounding residue of withdrawn amounts.
     """
     totals, ledger = warehouse.table(ANALYTICS, table), warehouse.table(OPS, f"{table}_ledger")
     day = [*keys, "ds"]
-    entries = messages.selectExpr(
-        "source",
-        "order_id IS NOT NULL AS has_order_id",
-        "coalesce(order_id, message_id) AS id",
-        *MESSAGE_ORDER,
-        *(quote(key) for key in keys if key != "source"),
-        f"{utc_day('ordered_at')} AS ds",
-        f"{finite('total_amount')} AS amount",
-    )
 
     def update(batch: MicroBatch) -> None:
         booked = ledger.stage(_bookings(ledger, batch).sortWithinPartitions("ds"))
         ledger.put_batch(booked, batch.name)
-        touched, dates = _save_days(batch.scratch, booked.read().dropna(subset="ds").select(*day).distinct())
-        counting = ledger.read().where(f"{is_among('ds', dates)} AND amount IS NOT NULL")
-        net = join_measured(counting, touched, day, "left_semi").groupBy(*day, "amount").agg(F.sum("sign").alias("n"))
+        touched, dates = _save_days(batch.scratch, booked.read().select(*day).distinct())
+        counting = join_measured(ledger.read().where(is_among("ds", dates)), touched, day, "left_semi")
+        net = counting.groupBy(*day, "amount").agg(F.sum("sign").alias("n"))
         sums = net.groupBy(*day).agg(*exprs("sum(amount * n) AS y", "sum(n) AS orders"))
         _replace_days(totals, sums.where("orders > 0"), touched, dates)
 
-    return start(totals, entries, update, every)
+    entries = messages.selectExpr("*", _ORDER, f"{utc_day('ordered_at')} AS ds", f"{finite('total_amount')} AS amount")
+    latest = f"max_by(struct({listed(day)}, amount), struct({listed(MESSAGE_ORDER)})) AS latest"
+    orders = entries.groupBy("order_key").agg(*exprs(latest, "collect_set(ds) AS days"))
+    return start(totals, orders, update, every, output_mode="update")
 
 
 def keep_forecasts(
@@ -126,21 +120,19 @@ def keep_alerts(
 
 
 def _bookings(ledger: Table, batch: MicroBatch) -> DataFrame:
-    """The batch's messages that take over an order, with ``sign`` +1, and the booked ones they displace, with -1."""
-    newest = latest_per_key(batch.rows, _LEDGER_KEY, MESSAGE_ORDER)
+    """The difference between what the batch's orders count for now and what earlier batches booked for them."""
+
+    def counted(orders: DataFrame) -> DataFrame:
+        return orders.selectExpr("order_key", "latest.*", "1L AS sign").dropna(subset=["ds", "amount"])
+
     if not ledger.exists():
-        return newest.withColumn("sign", F.lit(1))
-    offered = batch.scratch.save_measured(newest)
-    known = rows_with_keys(ledger.read().where(F.col(BATCH_COLUMN) != batch.name), offered, _LEDGER_KEY)
-    standing = latest_per_key(known.select(*newest.columns), _LEDGER_KEY, MESSAGE_ORDER)
-    reversals = standing.select(*_LEDGER_KEY, F.struct(*newest.columns, F.lit(-1).alias("sign")).alias("reversal"))
-    is_newer = F.struct(*MESSAGE_ORDER) > F.struct(*(f"reversal.{name}" for name in MESSAGE_ORDER))
-    booking = F.struct(*newest.columns, F.lit(1).alias("sign"))
-    return (
-        offered.frame.join(reversals.hint("merge"), _LEDGER_KEY, "left")
-        .where(F.isnull("reversal") | is_newer)
-        .select(F.inline(F.array_compact(F.array(booking, "reversal"))))
-    )
+        return counted(batch.rows)
+    changed = batch.scratch.save_measured(batch.rows)
+    dates = changed.frame.selectExpr("explode(days) AS ds").selectExpr("collect_set(ds)").first()[0]
+    earlier = ledger.read().where(f"{is_among('ds', dates)} AND {BATCH_COLUMN} != {literal(batch.name)}")
+    withdrawn = rows_with_keys(earlier, changed, ["order_key"]).drop(BATCH_COLUMN).withColumn("sign", -F.col("sign"))
+    both = counted(changed.frame).unionByName(withdrawn)
+    return both.groupBy(*both.drop("sign").columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 
 def _save_days(scratch: Scratch, rows: DataFrame) -> tuple[Measured, list[date]]:

@@ -8,9 +8,13 @@ import pytest
 
 from orderloom import append_strict, ingest
 from orderloom.operators import csv_rows
+from orderloom.queries.statements import statement
 from orderloom.sources import file_tables
+from orderloom.sources.csv_files import BLOCK_BYTES, read_pieces
+from orderloom.sources.landing import list_objects
 from orderloom.sources.table import Table
-from tests.support import Stopped, assert_same_rows, stopping_at, write_files
+from tests.odd_tables import FILES
+from tests.support import Stopped, assert_same_rows, duck, stopping_at, write_files
 
 
 def test_each_file_becomes_a_cleaned_typed_table(warehouse, tmp_path):
@@ -39,6 +43,17 @@ def test_each_file_becomes_a_cleaned_typed_table(warehouse, tmp_path):
     assert_same_rows(warehouse.read("ops.ingest_runs").select("overall_status", "rows_stored"), [("error", 3)])
 
 
+@pytest.mark.parametrize("block_bytes", [64, BLOCK_BYTES])
+def test_files_in_a_folder_are_cleaned_like_the_same_files_in_a_table(spark, data_dirs, tmp_path, block_bytes):
+    # Made-up bytes that are not UTF-8 stand for the content that cannot be fetched.
+    files = {name: b"\xff" if text is None else text for name, text in FILES.items() if not name.endswith("/")}
+
+    pieces = read_pieces(list_objects(spark, write_files(tmp_path, files)), block_bytes)
+
+    counts = csv_rows.cleaning_counts(csv_rows.distinct_records(pieces))
+    assert_same_rows(counts, duck(data_dirs["odd"], statement("csv_cleaning_counts")))
+
+
 @pytest.mark.parametrize(("files", "message"), [({}, "There is no object."), ({"a.CSV": "a"}, "There is no CSV file.")])
 def test_nothing_to_load_is_a_warning(warehouse, tmp_path, files, message):
     outcome = ingest(warehouse, write_files(tmp_path / "landing", files))

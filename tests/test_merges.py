@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom import MonthlyLayout, add_to_daily_totals, load_table, merge_catalog_changes, merge_order_messages
 from orderloom.operators.stacking import stack_named
@@ -48,17 +50,37 @@ def test_messages_merged_in_parts_and_again_give_the_same_orders(spark, warehous
     assert_same_rows(warehouse.read("ops.orders_rejected"), messages.where("order_id IS NULL").distinct())
 
 
+def second_call():
+    calls = count(1)
+    return lambda *_: next(calls) == 2
+
+
+def test_a_merge_that_stopped_between_two_months_is_completed(spark, warehouse, data_dirs):
+    inputs, orders = Inputs(spark, data_dirs["odd"]), warehouse.table("dw", "orders")
+    load_table(warehouse, stack_named(inputs.tables(*SHOP_TABLES), "source"), orders.name, layout=MonthlyLayout())
+    moved = inputs.table("order_feed").where("order_id = 900").withColumn("ordered_at", F.col("published_at"))
+
+    def other_months():
+        return set(orders.read().where("order_month NOT IN ('2022-12-01', '2025-01-01')").inputFiles())
+
+    untouched = other_months()
+    is_second = second_call()
+    with stopping_at(Table, "_alter", lambda _, change: "PARTITION" in change and is_second()), pytest.raises(Stopped):
+        merge_order_messages(warehouse, moved)
+    merge_order_messages(warehouse, moved)
+
+    stored = orders.read().where("source = 'us_orders' AND order_id = 900")
+    assert_same_rows(stored.select("order_month"), [(date(2025, 1, 1),)])
+    assert other_months() == untouched
+
+
 def test_a_batch_that_stopped_between_two_months_adds_nothing_twice(spark, warehouse):
     totals = warehouse.table("analytics", TOTALS_TABLE)
     add_to_daily_totals(warehouse, sales(spark, ("2024-01-01", 1), ("2024-02-01", 2), ("2024-03-01", 4)), "first")
     march = totals.read().where("sales_month = DATE '2024-03-01'").inputFiles()
-    second, switches = sales(spark, ("2024-01-01", 10), ("2024-02-01", 20)), []
-
-    def is_second_switch(_, change):
-        switches.append(change)
-        return len(switches) == 2
+    second = sales(spark, ("2024-01-01", 10), ("2024-02-01", 20))
 
-    with stopping_at(Table, "_alter", is_second_switch), pytest.raises(Stopped):
+    with stopping_at(Table, "_alter", second_call()), pytest.raises(Stopped):
         add_to_daily_totals(warehouse, second, "second")
     assert totals.read().where("order_rows = 2").count() == 1
     add_to_daily_totals(warehouse, sales(spark, ("2024-01-01", 100), ("2024-02-01", 200)), "third")
