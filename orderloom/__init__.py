@@ -19,7 +19,7 @@ from orderloom.plans.merges import add_to_daily_totals, merge_catalog_changes, m
 from orderloom.plans.reports import publish_category_rollup, write_charts, write_digest
 from orderloom.plans.transform import transform
 from orderloom.session import build_session
-from orderloom.sources.warehouse import Warehouse
+from orderloom.warehouse.datasets import Warehouse
 
 __all__ = [
     "Lookup",

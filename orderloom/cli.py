@@ -22,8 +22,8 @@ from orderloom.plans.reports import write_charts
 from orderloom.plans.transform import FACT_TABLE, transform
 from orderloom.session import build_session
 from orderloom.sources.landing import list_objects
-from orderloom.sources.warehouse import DW, RAW, Warehouse
 from orderloom.streaming.files import watch_landing
+from orderloom.warehouse.datasets import DW, RAW, Warehouse
 
 Outcomes = Mapping[str, Outcome]
 

@@ -18,101 +18,121 @@ ROUNDS = 100
 BOOSTING_DEPTH = 6
 LEARNING_RATE = 0.3
 SEED = 42
+# A boosted leaf acts as if it had this many more rows without any error, so that single odd days weigh less.
+LEAF_SHRINKAGE = 1.0
 
 # Trees grow together as long as their feature values number about this many, which bounds a task's memory.
 VALUES_AT_ONCE = 200_000
 
 
 class _Bins(NamedTuple):
-    """Every distinct value of every feature is a bin. ``of_row`` holds each row's bin per feature."""
+    """Every distinct value of every feature is a bin. They are numbered by feature, then by value."""
 
-    of_row: np.ndarray
     feature: np.ndarray
     value: np.ndarray
 
 
+class _Rows(NamedTuple):
+    """The rows that are still going down the trees: their bins per feature, and the node that each has reached."""
+
+    bins: np.ndarray
+    y: np.ndarray
+    weight: np.ndarray
+    node: np.ndarray
+    wanted: np.ndarray
+
+
 def forest(features: np.ndarray, y: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Predict the rows that aren't known by the mean of fully grown trees, each on a bootstrap sample of the known."""
     size = known.sum()
     draws = np.zeros((TREES, len(y)))
     draws[:, known] = np.random.default_rng(SEED).multinomial(size, np.full(size, 1 / size), TREES)
-    bins, y, total = _bin(features), np.where(known, y, 0), 0.0
+    (bins, binned), y, total = _bin(features), np.where(known, y, 0), 0.0
     for some in np.array_split(draws, min(TREES * features.size // VALUES_AT_ONCE + 1, TREES)):
         tree, row = np.nonzero((some > 0) | ~known)
-        means = _leaf_means(bins._replace(of_row=bins.of_row[row]), y[row], some[tree, row], tree, ~known[row])
-        total = total + means[~known[row]].reshape(len(some), -1).sum(axis=0)
+        rows = _Rows(binned[row], y[row], some[tree, row], node=tree, wanted=~known[row])
+        total = total + _leaf_values(bins, rows)[rows.wanted].reshape(len(some), -1).sum(axis=0)
     return total / TREES
 
 
 def boosting_rounds(features: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:
     """The predictions for all rows after 0, 1, ... ``ROUNDS`` trees. Rows of weight zero teach the model nothing."""
-    bins, y = _bin(features), np.where(weight > 0, y, 0)
-    root, every_row = np.zeros(len(y), int), np.ones(len(y), bool)
+    (bins, binned), y = _bin(features), np.where(weight > 0, y, 0)
     predicted = np.full(len(y), np.average(y, weights=weight))
     yield predicted
     for _ in range(ROUNDS):
-        step = _leaf_means(bins, y - predicted, weight, root, every_row, BOOSTING_DEPTH)
-        predicted = predicted + LEARNING_RATE * step
+        errors = _Rows(binned, y - predicted, weight, node=np.zeros(len(y), int), wanted=np.ones(len(y), bool))
+        predicted = predicted + LEARNING_RATE * _leaf_values(bins, errors, BOOSTING_DEPTH, LEAF_SHRINKAGE)
         yield predicted
 
 
-def _bin(features: np.ndarray) -> _Bins:
+def _bin(features: np.ndarray) -> tuple[_Bins, np.ndarray]:
+    """The bins, and each row's bin per feature."""
     values, ranks = zip(*(np.unique(each, return_inverse=True) for each in features.T))
     sizes = np.array([len(each) for each in values])
-    of_row = np.column_stack(ranks) + np.cumsum(sizes) - sizes
-    return _Bins(of_row, np.repeat(np.arange(len(sizes)), sizes), np.concatenate(values))
+    bins = _Bins(np.repeat(np.arange(len(sizes)), sizes), np.concatenate(values))
+    return bins, np.column_stack(ranks) + np.cumsum(sizes) - sizes
 
 
-def _leaf_means(
-    bins: _Bins, y: np.ndarray, weight: np.ndarray, node: np.ndarray, wanted: np.ndarray, max_depth: int | None = None
-) -> np.ndarray:
-    """Grow a tree from each starting node, all level by level, and return the mean of each wanted row's leaf."""
-    means, rows = np.zeros(len(y)), np.arange(len(y))
+def _leaf_values(bins: _Bins, rows: _Rows, max_depth: int | None = None, shrinkage: float = 0.0) -> np.ndarray:
+    """Grow a tree from each starting node, all level by level, and return the value of each wanted row's leaf."""
+    values, places = np.zeros(len(rows.y)), np.arange(len(rows.y))
     for depth in count():
-        means[rows] = (np.bincount(node, weight * y) / np.bincount(node, weight))[node]
-        if depth == max_depth or not len(rows):
-            break
-        feature, threshold = _best_splits(bins, weight * (y - means[rows]), weight, node)
-        child = 2 * node + (bins.value[bins.of_row[np.arange(len(rows)), feature[node]]] > threshold[node])
-        grows = np.bincount(child, wanted & np.isfinite(threshold)[node]) > 0
-        node, stays = (np.cumsum(grows) - 1)[child], grows[child]
+        sums, weights = np.bincount(rows.node, rows.weight * rows.y), np.bincount(rows.node, rows.weight)
+        values[places] = (sums / (weights + shrinkage))[rows.node]
+        if depth == max_depth or not len(places):
+            return values
+        # Without shrinkage, a split gains the same around any centre, and the node's mean loses the fewest digits.
+        centred = rows if shrinkage else rows._replace(y=rows.y - values[places])
+        feature, threshold = (each[rows.node] for each in _best_splits(bins, centred, shrinkage))
+        child = 2 * rows.node + (bins.value[rows.bins[np.arange(len(places)), feature]] > threshold)
+        grows = np.bincount(child, rows.wanted & np.isfinite(threshold)) > 0
+        rows, stays = rows._replace(node=(np.cumsum(grows) - 1)[child]), grows[child]
         if not stays.all():
-            rows, y, weight, node, wanted = (each[stays] for each in (rows, y, weight, node, wanted))
-            bins = bins._replace(of_row=bins.of_row[stays])
-    return means
+            rows, places = _Rows(*(each[stays] for each in rows)), places[stays]
 
 
-def _best_splits(bins: _Bins, residual: np.ndarray, weight: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
+def _best_splits(bins: _Bins, rows: _Rows, shrinkage: float) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the feature and threshold that lower the squared error most; the threshold is NaN if none can."""
-    node_weight = np.bincount(node, weight)
-    at, bin_, weights, sums = _histogram(bins, residual, weight, node, len(node_weight))
-    run = at * bins.of_row.shape[1] + bins.feature[bin_]
+    node_weight, node_sum = np.bincount(rows.node, rows.weight), np.bincount(rows.node, rows.weight * rows.y)
+    node, bin_, weights, sums = _histogram(bins, rows, len(node_weight))
+
+    # The bins of one node and feature form a run, which can be cut after any bin but its last.
+    run = node * rows.bins.shape[1] + bins.feature[bin_]
     continues = run[1:] == run[:-1]
     cuts = np.flatnonzero(continues)
     run_start = np.maximum.accumulate(np.where(np.r_[False, continues], 0, np.arange(len(run))))[cuts]
-    left_weight, left_sum = (np.cumsum(each)[cuts] - (np.cumsum(each) - each)[run_start] for each in (weights, sums))
-    gain = left_sum**2 / (left_weight * (node_weight[at[cuts]] - left_weight))
 
+    def left_of_cuts(amounts: np.ndarray) -> np.ndarray:
+        so_far = np.cumsum(amounts)
+        return so_far[cuts] - (so_far - amounts)[run_start]
+
+    def score(total: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return total**2 / (weight + shrinkage)
+
+    at, left_weight, left_sum = node[cuts], left_of_cuts(weights), left_of_cuts(sums)
+    right = score(node_sum[at] - left_sum, node_weight[at] - left_weight)
+    gain = score(left_sum, left_weight) + right - score(node_sum, node_weight)[at]
+
+    # Of cuts that gain the same but for rounding, the first is taken.
     best_gain = np.zeros(len(node_weight))
-    np.maximum.at(best_gain, at[cuts], gain)
-    best = cuts[gain >= best_gain[at[cuts]] * (1 - 1e-9)]
-    nodes, first = np.unique(at[best], return_index=True)
+    np.maximum.at(best_gain, at, gain)
+    best = cuts[gain >= best_gain[at] * (1 - 1e-9)]
+    nodes, first = np.unique(node[best], return_index=True)
     feature, threshold = np.zeros(len(node_weight), int), np.full(len(node_weight), np.nan)
     feature[nodes] = bins.feature[bin_[best[first]]]
     threshold[nodes] = (bins.value[bin_[best[first]]] + bins.value[bin_[best[first] + 1]]) / 2
     return feature, threshold
 
 
-def _histogram(
-    bins: _Bins, residual: np.ndarray, weight: np.ndarray, node: np.ndarray, nodes: int
-) -> tuple[np.ndarray, ...]:
-    """Node, bin, weight and residual of each pair of node and bin that holds training rows, in that order."""
-    width, features = len(bins.value), bins.of_row.shape[1]
-    slot = (node[:, None] * width + bins.of_row).ravel()
+def _histogram(bins: _Bins, rows: _Rows, nodes: int) -> tuple[np.ndarray, ...]:
+    """Node, bin, weight and weighted sum of each pair of node and bin that holds training rows, in that order."""
+    width, features = len(bins.value), rows.bins.shape[1]
+    slot = (rows.node[:, None] * width + rows.bins).ravel()
     if nodes * width > 4 * len(slot):
         pairs, slot = np.unique(slot, return_inverse=True)
     else:
         pairs = np.arange(nodes * width)
-    weights, sums = (np.bincount(slot, np.repeat(each, features)) for each in (weight, residual))
-    held = np.flatnonzero(weights)
+    weights, sums = (np.bincount(slot, np.repeat(each, features)) for each in (rows.weight, rows.weight * rows.y))
+    held = np.flatnonzero(weights > 0)
     return *np.divmod(pairs[held], width), weights[held], sums[held]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,15 +17,18 @@ from orderloom.models.trees import boosting_rounds
 from orderloom.operators.forecasting import (
     ADDITIVE,
     BOOSTED_TREES,
+    FORECAST_VALUES,
     MEAN,
     RANDOM_FOREST,
     apply_to_series,
+    deal_out,
+    fit_each_series,
+    fit_model,
     forecast_by_model,
     training_values,
 )
 from orderloom.operators.seasonal import replay
 from orderloom.operators.series import HORIZON, MIN_TREND_DAYS, over_series, with_future
-from orderloom.sources.scratch import Scratch
 
 # In order of preference when errors are equal.
 LEARNED_MODELS = (ADDITIVE, RANDOM_FOREST, BOOSTED_TREES)
@@ -56,31 +60,16 @@ def holdout_predictions(
 
 
 def best_model_forecast(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
-    """A forecast frame from each series' ``best_model`` on held-out days, retrained on all days.
+    """A forecast frame whose future comes from each series' ``best_model`` on held-out days, retrained on all days.
 
     The errors of all models are in the ``rmse_*`` columns. A series that is too short for the choice has an ``error``.
     """
-    scratch = Scratch(daily.sparkSession)
-    days = scratch.save(with_future(daily.select(*keys, "ds", "y"), keys, horizon))
-    scored = holdout_predictions(days.where("NOT is_future"), keys, horizon, MIN_DAYS_TO_CHOOSE)
-    errors = {model: F.max(F.when(F.col("model") == model, F.col("rmse"))) for model in SCORED_MODELS}
-    least = F.least(*(errors[model] for model in LEARNED_MODELS))
-    series_id = F.struct(F.lit(0), *keys).alias("series")
-    choices = scored.groupBy(series_id).agg(
-        F.coalesce(*(F.when(errors[model] == least, model) for model in LEARNED_MODELS)).alias("best_model"),
-        *(error.alias(f"rmse_{model}") for model, error in errors.items()),
-    )
-    chosen = days.select("*", series_id).join(scratch.save(choices).hint("merge"), "series", "left").drop("series")
-
-    retrained = chosen.dropna(subset="best_model").withColumn("model", F.col("best_model"))
-    left_out = chosen.where(F.isnull("best_model")).withColumns(
-        {
-            "history_days": F.expr(f"count(y) {over_series(keys)}"),
-            "error": F.lit(f"Choosing a model needs {MIN_DAYS_TO_CHOOSE} days before the held-out ones."),
-        }
-    )
-    forecast = forecast_by_model(retrained, keys).drop("model")
-    return forecast.unionByName(left_out, allowMissingColumns=True)
+    days = with_calendar_features(with_future(deal_out(daily.select(*keys, "ds", "y"), keys), keys, horizon))
+    outputs = [*FORECAST_VALUES, *(f"rmse_{model}" for model in SCORED_MODELS)]
+    errors = ", ".join(f"rmse_{model}" for model in LEARNED_MODELS)
+    names = " ".join(f"WHEN rmse_{model} THEN '{model}'" for model in LEARNED_MODELS)
+    fitted = fit_each_series(days, keys, partial(_fit_best_model, test_span=horizon), outputs)
+    return fitted.selectExpr("*", f"CASE least({errors}) {names} END AS best_model")
 
 
 def boosting_trace(daily: DataFrame, test_span: int = HORIZON) -> DataFrame:
@@ -110,3 +99,19 @@ def rolling_origin(
     days = daily.selectExpr(*map(quote, keys), "ds", "y", f"double(datediff(ds, {last})) AS t", f"{cutoff} AS cutoff")
     scores = exprs("count(*) AS test_days", "sqrt(avg(pow(fitted - actual, 2))) AS rmse")
     return replay(days, keys).groupBy(*keys, "cutoff", "train_days").agg(*scores)
+
+
+def _fit_best_model(series: pd.DataFrame, test_span: int) -> dict[str, np.ndarray]:
+    history = series[~series["is_future"]]
+    is_test = (history["ds"] > history["ds"].max() - test_span).to_numpy()
+    if (~is_test).sum() < MIN_DAYS_TO_CHOOSE:
+        raise ValueError(f"Choosing a model needs {MIN_DAYS_TO_CHOOSE} days before the held-out ones.")
+    errors = {}
+    for model in SCORED_MODELS:
+        misses = fit_model(history.assign(is_future=is_test), model)["forecasted_sales"] - history["y"].to_numpy()
+        errors[model] = np.sqrt(np.mean(misses[is_test] ** 2))
+    forecast = fit_model(series, min(LEARNED_MODELS, key=errors.get))
+    return {
+        **{name: np.where(series["is_future"], values, np.nan) for name, values in forecast.items()},
+        **{f"rmse_{model}": np.full(len(series), error) for model, error in errors.items()},
+    }

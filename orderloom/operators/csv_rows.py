@@ -12,9 +12,9 @@ from orderloom.functions.csv_text import cell_count, requoted, split_cells
 from orderloom.functions.names import distinct_names
 from orderloom.functions.sql import exprs, is_among, quote, text_array
 from orderloom.operators.joins import join_measured
+from orderloom.sources.schemas import BATCH_COLUMN
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
-from orderloom.sources.table import BATCH_COLUMN
 
 BYTES_PER_SHARE = 256 << 10
 MAX_NAMED_COLUMNS = 500

@@ -40,7 +40,7 @@ ADDITIVE_PARTS = ("trend", "weekly", "yearly", "holiday_effect")
 
 _TREE_MODELS = {"randomforest": RANDOM_FOREST, "boostedtrees": BOOSTED_TREES, "xgboost": BOOSTED_TREES}
 
-Fit = Callable[[pd.DataFrame], Mapping[str, np.ndarray | float]]
+Fit = Callable[[pd.DataFrame], Mapping[str, np.ndarray]]
 
 
 def tree_model(model_type: str) -> str:
@@ -126,7 +126,11 @@ def series_statuses(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def fit_each_series(days: DataFrame, keys: Sequence[str], fit: Fit, outputs: Sequence[str]) -> DataFrame:
-    """Call ``fit`` on each series' days in date order, and add the named outputs; those that it omits are null."""
+    """Call ``fit`` on each series' days in date order, and add the named outputs; those that it omits are null.
+
+    It gets ``ds`` as a day number, which is what the models use and which spares a Python object per day.
+    """
+    days = days.withColumn("ds", F.unix_date("ds"))
     kept = [name for name in days.columns if name in keys or name not in CALENDAR_FEATURES]
     schema = StructType(
         [
@@ -147,7 +151,7 @@ def fit_each_series(days: DataFrame, keys: Sequence[str], fit: Fit, outputs: Seq
         chosen = {name: values.get(name, np.nan) for name in outputs}
         return series[kept].assign(history_days=(~series["is_future"]).sum(), **chosen, error=error)
 
-    return apply_to_series(days, keys, fit_one, schema)
+    return apply_to_series(days, keys, fit_one, schema).withColumn("ds", F.date_from_unix_date("ds"))
 
 
 def apply_to_series(
@@ -173,8 +177,11 @@ def training_values(series: pd.DataFrame, min_days: int) -> tuple[np.ndarray, np
     return y.round(6), known
 
 
-def _day_numbers(series: pd.DataFrame) -> np.ndarray:
-    return np.array([day.toordinal() for day in series["ds"]], float)
+def fit_model(series: pd.DataFrame, model: str) -> Mapping[str, np.ndarray]:
+    """The ``FORECAST_VALUES`` that a model gives one series, learned from the days that aren't ``is_future``."""
+    if model == MEAN:
+        return {"forecasted_sales": np.full(len(series), series["y"][~series["is_future"]].mean())}
+    return _additive(series) if model == ADDITIVE else _trees(series, model)
 
 
 def _holiday_indicators(series: pd.DataFrame) -> np.ndarray:
@@ -187,7 +194,7 @@ def _holiday_indicators(series: pd.DataFrame) -> np.ndarray:
 
 def _additive(series: pd.DataFrame, interval_width: float = INTERVAL_WIDTH) -> dict[str, np.ndarray]:
     y, known = training_values(series, MIN_TREND_DAYS)
-    parts = fit_additive(_day_numbers(series), y, known, _holiday_indicators(series))
+    parts = fit_additive(series["ds"].to_numpy(float), y, known, _holiday_indicators(series))
     value = sum(parts[name] for name in ADDITIVE_PARTS)
     spread = NormalDist().inv_cdf((1 + interval_width) / 2) * parts["deviation"]
     return {**parts, **dict(zip(FORECAST_VALUES, (value, value - spread, value + spread)))}
@@ -208,16 +215,13 @@ def _trees(
     return {"forecasted_sales": value}
 
 
-def _named_model(series: pd.DataFrame) -> Mapping[str, np.ndarray | float]:
-    model = series["model"][0]
-    if model == MEAN:
-        return {"forecasted_sales": series["y"][~series["is_future"]].mean()}
-    return _additive(series) if model == ADDITIVE else _trees(series, model)
+def _named_model(series: pd.DataFrame) -> Mapping[str, np.ndarray]:
+    return fit_model(series, series["model"][0])
 
 
 def _least_squares(series: pd.DataFrame) -> dict[str, np.ndarray]:
     training_values(series, MIN_TREND_DAYS)
-    day = _day_numbers(series)
+    day = series["ds"].to_numpy(float)
     span = day[-1] - day[0]
     periods = [name for name, min_span in (("dayofweek", WEEKLY_SPAN), ("month", YEARLY_SPAN)) if span >= min_span]
     levels = (pd.get_dummies(series[name]).to_numpy(float) for name in periods)

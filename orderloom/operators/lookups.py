@@ -60,13 +60,14 @@ def _join_lookup(orders: DataFrame, lookup: Lookup, entries: Measured) -> DataFr
     taken = {name.lower() for name in orders.columns}
     added = [name for name in entries.frame.columns if not name == lookup.lookup_key == lookup.order_key]
     wanted = [f"{name}_{lookup.name}_lookup" if name.lower() in taken else name for name in added]
-    renamed = (f"{quote(name)} AS {quote(alias)}" for name, alias in zip(added, distinct_names(wanted, orders.columns)))
+    *aliases, key = distinct_names([*wanted, "_key"], orders.columns)
+    renamed = (f"{quote(name)} AS {quote(alias)}" for name, alias in zip(added, aliases))
 
     key_type = merged_type([dict(orders.dtypes)[lookup.order_key], dict(entries.frame.dtypes)[lookup.lookup_key]])
-    order_key = f"CAST({quote(lookup.order_key)} AS {key_type}) AS _key"
-    lookup_key = f"CAST({quote(lookup.lookup_key)} AS {key_type}) AS _key"
+    order_key = f"CAST({quote(lookup.order_key)} AS {key_type}) AS {key}"
+    lookup_key = f"CAST({quote(lookup.lookup_key)} AS {key_type}) AS {key}"
     keyed_entries = entries.narrowed(nan_to_null(entries.frame).selectExpr(lookup_key, *renamed))
-    return join_measured(orders.selectExpr("*", order_key), keyed_entries, ["_key"]).drop("_key")
+    return join_measured(orders.selectExpr("*", order_key), keyed_entries, [key]).drop(key)
 
 
 def daily_totals_by_label(orders: DataFrame, labels: Mapping[str, tuple[Lookup, Measured]]) -> DataFrame:
@@ -88,7 +89,7 @@ def unmatched_keys(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> Da
 
 
 def key_repairs(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
-    """The unmatched keys that differ from a listed one only in case, outer white space or Unicode form.
+    """The unmatched keys that differ from a listed one only in case, padding, Unicode form or invisible characters.
 
     ``listed_key`` is the first by code point of the ``candidates``, the listed keys that would fit.
     """

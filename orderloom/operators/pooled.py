@@ -42,7 +42,8 @@ def pooled_forecast(
     there are at most classes times days of them, however many series there are.
     """
     learn = _boost_cells if tree_model(model_type) == BOOSTED_TREES else _forest_of_cells
-    scratch, series, size = Scratch(daily.sparkSession), over_series(keys), f"asinh({finite('history_mean')})"
+    scratch, series = Scratch(daily.sparkSession), over_series(keys)
+    size = finite("sign(history_mean) * log1p(abs(history_mean))")
     days = with_future(daily.select(*keys, "ds", "y"), keys, horizon)
     days = days.selectExpr("*", f"count(y) {series} AS history_days", f"avg(y) {series} AS history_mean")
     extremes = exprs(f"coalesce(min({size}), 0) - 0.001 AS least", f"coalesce(max({size}), 0) + 0.001 AS most")

@@ -139,6 +139,10 @@ def _newest_per_day(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_actuals(runs: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Both sides grow with the number of series and have few rows per key, so they are merged, not broadcast."""
-    actuals = daily.select(*keys, "ds", "y").withColumnRenamed("ds", "forecast_date")
+    """Both sides grow with the number of series and have few rows per key, so they are merged, not broadcast.
+
+    The filter reaches the scan of the orders, which spares summing the years before the first run.
+    """
+    since_first_run = daily.where(F.col("ds") > runs.selectExpr("min(run_date)").scalar())
+    actuals = since_first_run.select(*keys, "ds", "y").withColumnRenamed("ds", "forecast_date")
     return predictions(runs).join(actuals.hint("merge"), [*keys, "forecast_date"])

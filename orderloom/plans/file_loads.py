@@ -23,7 +23,7 @@ from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import as_objects
 from orderloom.sources.schemas import LANDED_ORDERS
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.warehouse import DW, OPS, RAW, Warehouse
+from orderloom.warehouse.datasets import DW, OPS, RAW, Warehouse
 
 
 @dataclass(frozen=True, kw_only=True)

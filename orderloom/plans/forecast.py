@@ -39,8 +39,8 @@ from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, logged
 from orderloom.session import side_by_side
 from orderloom.sources.holidays import us_calendar
 from orderloom.sources.sizes import measure
-from orderloom.sources.table import no_rows
-from orderloom.sources.warehouse import ANALYTICS, Warehouse, checked_name
+from orderloom.warehouse.datasets import ANALYTICS, Warehouse, checked_name
+from orderloom.warehouse.tables import no_rows
 
 REGRESSION = "regression"
 NAMED_IN_A_WARNING = 20
@@ -193,8 +193,7 @@ def forecast_best_model(
 ) -> ForecastOutcome:
     """Publish the future days of each series from the model that did best on its last days."""
     frame = best_model_forecast(series.daily(warehouse.read(source)), series.keys, series.horizon)
-    future_only = frame.withColumns({name: F.when(F.col("is_future"), F.col(name)) for name in FORECAST_VALUES})
-    return _publish(warehouse, future_only, series, table, view, "best", "each series' best model", "best_model")
+    return _publish(warehouse, frame, series, table, view, "best", "each series' best model", "best_model")
 
 
 def forecast_both(

@@ -13,7 +13,7 @@ from orderloom.outcome import ERROR, JOB_ERRORS, WARNING, Outcome
 from orderloom.plans.forecast import Series, forecast_additive
 from orderloom.plans.ingest import ingest, ingest_lookups
 from orderloom.plans.transform import FACT_TABLE, transform
-from orderloom.sources.warehouse import DW, OPS, Warehouse
+from orderloom.warehouse.datasets import DW, OPS, Warehouse
 
 STAGE_LOG = "run_stages"
 FORECAST_TABLE = "sales_forecast_data"

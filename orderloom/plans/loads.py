@@ -7,15 +7,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from orderloom.functions.dates import as_day, month_of
-from orderloom.functions.sql import quote
+from orderloom.functions.sql import literal, quote
 from orderloom.operators.quality import clean_rows, distinct_rows, row_counts
 from orderloom.operators.series import DATE_COLUMN
 from orderloom.outcome import JOB_ERRORS, SUCCESS, WARNING, Outcome, logged
-from orderloom.sources.table import Table
-from orderloom.sources.warehouse import DW, RAW, Warehouse
+from orderloom.warehouse.datasets import DW, RAW, Warehouse
+from orderloom.warehouse.tables import NULL_PARTITION, Partitioning, Table
 
 WRITE_TRUNCATE = "WRITE_TRUNCATE"
 WRITE_APPEND = "WRITE_APPEND"
@@ -35,11 +34,11 @@ class MonthlyLayout:
     def day_of(self, rows: DataFrame) -> str:
         return as_day(quote(self.date_column), rows.schema[self.date_column].dataType)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Sort by ranges. The input partition breaks ties, so that a hot product is cut over several files."""
-        order = [MONTH_COLUMN, *self.cluster_by]
+    def arrange(self, rows: DataFrame) -> tuple[DataFrame, Partitioning]:
+        """Cut the rows into ranges. The input partition breaks ties, so a hot product is spread over several files."""
         keyed = rows.selectExpr("*", f"{month_of(self.day_of(rows))} AS {MONTH_COLUMN}", "spark_partition_id() AS _tie")
-        return keyed.repartitionByRange(*order, "_tie").drop("_tie").sortWithinPartitions(*order)
+        ranged = keyed.repartitionByRange(MONTH_COLUMN, *self.cluster_by, "_tie").drop("_tie")
+        return ranged, Partitioning(MONTH_COLUMN, self.cluster_by)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -80,11 +79,8 @@ def write_rows(
     target = warehouse.table(dataset, table) if replacing else warehouse.writable(dataset, table)
     if write_mode == WRITE_EMPTY and target.exists() and not target.read().isEmpty():
         raise ValueError("The table already has rows.")
-    rows = layout.arrange(rows) if layout else rows
-    if write_mode == WRITE_APPEND and target.exists():
-        written = target.append(rows)
-    else:
-        written = target.replace(rows, MONTH_COLUMN if layout else None)
+    write = target.append if write_mode == WRITE_APPEND else target.replace
+    written = write(*layout.arrange(rows)) if layout else write(rows)
     return Outcome(status=SUCCESS, message=f"Loaded {written} rows into {dataset}.{table}.", rows=written)
 
 
@@ -93,13 +89,17 @@ def reload_month(
     table: Table, source: DataFrame, month: date | None, layout: MonthlyLayout = MonthlyLayout()
 ) -> Outcome:
     """Replace one month of a table by the source's rows of that month. ``None`` stands for the rows without a date."""
-    month = month and month.replace(day=1)
-    day = F.expr(layout.day_of(source))
-    within = day.between(month, F.last_day(F.lit(month))) if month else day.isNull()
-    written = table.replace_partitions(layout.arrange(source.where(within)), MONTH_COLUMN, [month])
+    month, day = month and month.replace(day=1), layout.day_of(source)
+    within = f"{day} >= {literal(month)} AND {day} <= last_day({literal(month)})" if month else f"{day} IS NULL"
+    written = table.replace_partitions(*layout.arrange(source.where(within)), [month])
     return Outcome(status=SUCCESS, message=f"Reloaded {written} rows of {month or 'no month'}.", rows=written)
 
 
+def latest_month(table: Table) -> date | None:
+    """The last month that a table in the ``MonthlyLayout`` holds; None if no row has a date."""
+    return max(map(date.fromisoformat, table.partitions() - {NULL_PARTITION}), default=None)
+
+
 @logged
 def clean_table(warehouse: Warehouse, table: str, dataset: str = RAW) -> CleaningOutcome:
     """Replace a stored table by one of each of its rows that holds no null or NaN, and log what was dropped."""

@@ -30,8 +30,8 @@ from orderloom.sources.landing import as_objects
 from orderloom.sources.schemas import PRODUCTS
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
-from orderloom.sources.table import Table, no_rows
-from orderloom.sources.warehouse import ANALYTICS, DW, OPS, Warehouse
+from orderloom.warehouse.datasets import ANALYTICS, DW, OPS, Warehouse
+from orderloom.warehouse.tables import Partitioning, Table, no_rows
 
 TOTALS_TABLE = "daily_product_sales"
 TOTALS_PARTITION = "sales_month"
@@ -126,7 +126,7 @@ def add_to_daily_totals(
         merged = add_totals(stored, added, [TOTALS_PARTITION, *keys, "ds"], batch)
     else:
         months, merged = [], added.withColumn("batches", F.array(F.lit(batch))).hint("rebalance", TOTALS_PARTITION)
-    written = totals.replace_partitions(merged, TOTALS_PARTITION, months)
+    written = totals.replace_partitions(merged, Partitioning(TOTALS_PARTITION), months)
     finished.put_batch(warehouse.log_entry(rows_written=written), batch)
     return Outcome(status=SUCCESS, message=f"Added batch {batch} to {ANALYTICS}.{table}.", rows=written)
 
@@ -136,4 +136,4 @@ def _merge_months(target: Table, stored: DataFrame, changes: Measured) -> None:
     months = [month for (month,) in losing.union(changes.frame.selectExpr(month_of("order_date"))).distinct().collect()]
     is_touched = is_among(MONTH_COLUMN, filter(None, months))
     touched = stored.where(f"if({MONTH_COLUMN} IS NULL, {None in months}, {is_touched})").drop(MONTH_COLUMN)
-    target.replace_partitions(MonthlyLayout().arrange(apply_changes(touched, changes, ORDER_KEY)), MONTH_COLUMN, months)
+    target.replace_partitions(*MonthlyLayout().arrange(apply_changes(touched, changes, ORDER_KEY)), months)

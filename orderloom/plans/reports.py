@@ -15,8 +15,8 @@ from orderloom.outcome import JOB_ERRORS, SUCCESS, Outcome, logged
 from orderloom.plans.forecast import ForecastOutcome
 from orderloom.sources.schemas import FORECAST
 from orderloom.sources.sizes import measure
-from orderloom.sources.table import no_rows
-from orderloom.sources.warehouse import ANALYTICS, BI, Warehouse
+from orderloom.warehouse.datasets import ANALYTICS, BI, Warehouse
+from orderloom.warehouse.tables import no_rows
 
 CHART_TABLE = "forecast_charts"
 DIGEST_TABLE = "forecast_digest"

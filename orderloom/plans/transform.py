@@ -20,7 +20,7 @@ from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, describe, log
 from orderloom.plans.loads import WRITE_TRUNCATE, MonthlyLayout, write_rows
 from orderloom.session import side_by_side
 from orderloom.sources.sizes import Measured, measure
-from orderloom.sources.warehouse import DW, RAW, Warehouse
+from orderloom.warehouse.datasets import DW, RAW, Warehouse
 
 FACT_TABLE = "sales"
 STAGING_PREFIX = "temp_"

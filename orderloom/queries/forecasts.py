@@ -16,7 +16,7 @@ from orderloom.plans.transform import FACT_TABLE
 from orderloom.queries.inputs import LOOKUP_TABLES, Inputs
 from orderloom.queries.landing import ORDER_FOLDER
 from orderloom.sources.schemas import FORECAST, ORDERS
-from orderloom.sources.warehouse import ANALYTICS, DW, OPS, Warehouse
+from orderloom.warehouse.datasets import ANALYTICS, DW, OPS, Warehouse
 
 BY_COUNTRY = Series(keys=("country",))
 BY_PRODUCT = Series(keys=("product",))

@@ -12,8 +12,8 @@ from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup
 from orderloom.session import side_by_side
 from orderloom.sources import schemas
 from orderloom.sources.sizes import Measured, measure
-from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import parquet_stream
+from orderloom.warehouse.datasets import Warehouse
 
 TABLES = {
     "landing_files": schemas.LANDED_OBJECTS,

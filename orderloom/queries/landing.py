@@ -15,9 +15,9 @@ from orderloom.plans.ingest import ingest, ingest_lookups
 from orderloom.plans.merges import merge_catalog_changes
 from orderloom.queries.inputs import Inputs
 from orderloom.sources.csv_files import read_pieces
-from orderloom.sources.file_tables import HOLDS_TABLE
 from orderloom.sources.schemas import ORDERS
-from orderloom.sources.warehouse import DW, OPS, RAW, Warehouse
+from orderloom.warehouse.datasets import DW, OPS, RAW, Warehouse
+from orderloom.warehouse.file_tables import HOLDS_TABLE
 
 ORDER_FOLDER = "orders/"
 LOOKUP_FOLDER = "lookups/"

@@ -11,7 +11,7 @@ from orderloom.operators.stacking import stack_named
 from orderloom.plans.loads import clean_table
 from orderloom.queries.inputs import LOOKUP_TABLES, ORDER_TABLES, SHOP_TABLES, Inputs
 from orderloom.session import side_by_side
-from orderloom.sources.warehouse import RAW
+from orderloom.warehouse.datasets import RAW
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from orderloom.operators import charts, runs
 from orderloom.operators.series import daily_totals
 from orderloom.plans import reports
 from orderloom.queries.inputs import Inputs
-from orderloom.sources.warehouse import ANALYTICS, Warehouse
+from orderloom.warehouse.datasets import ANALYTICS, Warehouse
 
 RUNS = "published_forecasts"
 PRODUCT = ["product"]

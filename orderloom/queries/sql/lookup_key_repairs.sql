@@ -1,7 +1,8 @@
 WITH
 -- include lookup_keys
 , spellings AS (
-    SELECT DISTINCT key_value, lower(nfc_normalize(regexp_replace(key_value, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))) AS loose
+    SELECT DISTINCT key_value,
+        lower(nfc_normalize(regexp_replace(key_value, '^[\s\pZ]+|[\s\pZ]+$|[\x00-\x08\p{Cf}]', '', 'g'))) AS loose
     FROM (SELECT key_value FROM ordered UNION ALL SELECT key_value FROM listed)
 )
 SELECT lookup_name, o.key_value, min(l.key_value) AS listed_key, count(*) AS candidates, order_rows, amount

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.queries.inputs import LOOKUP_TABLES, Inputs
-from orderloom.sources.table import BATCH_COLUMN
-from orderloom.sources.warehouse import ANALYTICS, DW, OPS, RAW, Warehouse
+from orderloom.sources.schemas import BATCH_COLUMN
 from orderloom.streaming import files, orders, totals
+from orderloom.warehouse.datasets import ANALYTICS, DW, OPS, RAW, Warehouse
 
 
 def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

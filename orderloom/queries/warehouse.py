@@ -16,7 +16,7 @@ from orderloom.plans.merges import TOTALS_TABLE, add_to_daily_totals, merge_orde
 from orderloom.plans.transform import FACT_TABLE, transform
 from orderloom.queries.inputs import LOOKUP_TABLES, ORDER_TABLES, SHOP_TABLES, Inputs
 from orderloom.sources.schemas import ORDERS
-from orderloom.sources.warehouse import ANALYTICS, DW, Warehouse
+from orderloom.warehouse.datasets import ANALYTICS, DW, Warehouse
 
 # The loads that show each write mode, and one mode that doesn't exist.
 WRITE_MODE_STEPS = (
@@ -63,7 +63,7 @@ def warehouse_monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, warehouse = Inputs(spark, data_dir).shop_orders(), Warehouse.scratch(spark)
     table = warehouse.table(DW, "orders")
     loads.write_rows(warehouse, orders, table.name, DW, loads.WRITE_TRUNCATE, loads.MonthlyLayout())
-    loads.reload_month(table, orders, orders.agg(F.max("order_date")).first()[0])
+    loads.reload_month(table, orders, loads.latest_month(table))
     figures = exprs(
         "count(*) AS row_count",
         f"{finite_sum('total_amount')} AS total_amount",

@@ -1 +1 @@
-"""Where data comes from and goes to: landing folders, CSV files, stored tables and scratch space."""
+"""Where data comes from: landing folders, CSV files, declared layouts, holidays and scratch space."""

@@ -13,6 +13,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# Tables that are loaded batch by batch have a partition per value of this column.
+BATCH_COLUMN = "load_batch"
+
 _TEXT, _INTEGER, _NUMBER, _DATE, _INSTANT = StringType(), LongType(), DoubleType(), DateType(), TimestampType()
 
 

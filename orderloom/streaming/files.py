@@ -10,8 +10,8 @@ from orderloom.operators.audit import FILE_OUTCOME
 from orderloom.session import side_by_side
 from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import watch_objects
-from orderloom.sources.warehouse import OPS, RAW, Warehouse
 from orderloom.streaming.runner import MicroBatch, start
+from orderloom.warehouse.datasets import OPS, RAW, Warehouse
 
 LANDED_ROWS = "landed_rows"
 

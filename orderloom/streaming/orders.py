@@ -16,8 +16,8 @@ from orderloom.operators.feed import MESSAGE_ORDER
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup, enrich
 from orderloom.outcome import log
 from orderloom.plans.transform import read_lookups
-from orderloom.sources.warehouse import DW, OPS, RAW, Warehouse
 from orderloom.streaming.runner import MicroBatch, start
+from orderloom.warehouse.datasets import DW, OPS, RAW, Warehouse
 
 FEED_ORDERS = "feed_orders"
 FEED_SALES = "feed_sales"

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.session import session_defaults
+from orderloom.session import SHUFFLE_PARTITIONS, session_defaults, task_count
 from orderloom.sources.files import Files
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.table import Table
+from orderloom.warehouse.tables import Table
 
 FILES_PER_BATCH = 10_000
 
@@ -73,5 +73,5 @@ def start(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_defaults(spark, STATE_SETTINGS):
+    with session_defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return writer.start(checkpointLocation=checkpoint)

@@ -17,13 +17,14 @@ from orderloom.operators.feed import MESSAGE_ORDER
 from orderloom.operators.joins import join_measured
 from orderloom.operators.runs import expected_ranges, outside_range
 from orderloom.operators.seasonal import closed_form_forecast
-from orderloom.operators.series import HORIZON, daily_totals
+from orderloom.operators.series import HORIZON, daily_totals, dated_amounts
 from orderloom.plans.merges import TOTALS_PARTITION
+from orderloom.sources.schemas import BATCH_COLUMN
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured, size_metrics
-from orderloom.sources.table import BATCH_COLUMN, Table
-from orderloom.sources.warehouse import ANALYTICS, OPS, Warehouse
 from orderloom.streaming.runner import MicroBatch, start
+from orderloom.warehouse.datasets import ANALYTICS, OPS, Warehouse
+from orderloom.warehouse.tables import Partitioning, Table
 
 DAILY_SALES = "live_daily_sales"
 FORECASTS = "live_forecast_data"
@@ -105,6 +106,7 @@ def keep_alerts(
     """Keep a table of the days whose sales lie outside their published range. Later orders can withdraw an alert.
 
     Spark's state holds the running sums and passes on those that a batch changed; only these days are judged again.
+    Days up to the earliest run that is known at the start can have no range, and are kept out of the state.
     """
     alerts, day = warehouse.table(ANALYTICS, table), [*keys, "ds"]
 
@@ -115,7 +117,10 @@ def keep_alerts(
         judged = judged.selectExpr("*", f"{outside_range('actual_sales')} AS direction")
         _replace_days(alerts, judged.dropna(subset="direction"), changed.select(*day), dates)
 
-    sums = daily_totals(orders, keys).select(*day, F.col("y").alias("actual_sales"))
+    sales = dated_amounts(orders, keys)
+    if first_run := warehouse.read(runs).selectExpr("min(run_date)").first()[0]:
+        sales = sales.where(f"ds > {literal(first_run)}")
+    sums = sales.groupBy(*day).agg(F.sum("amount").alias("actual_sales"))
     return start(alerts, sums, update, every, output_mode="update")
 
 
@@ -153,4 +158,4 @@ def _replace_days(table: Table, rows: DataFrame, days: Measured, dates: Sequence
     rows = rows.withColumn(TOTALS_PARTITION, F.expr(month_of("ds")))
     stored = table.read_or_empty(rows.schema).where(is_among(TOTALS_PARTITION, months))
     merged = join_measured(stored, days, days.frame.columns, "left_anti").unionByName(rows)
-    table.replace_partitions(merged.hint("rebalance", TOTALS_PARTITION), TOTALS_PARTITION, months)
+    table.replace_partitions(merged.hint("rebalance", TOTALS_PARTITION), Partitioning(TOTALS_PARTITION), months)

@@ -9,10 +9,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import literal, quote
-from orderloom.sources.file_tables import FileTables
 from orderloom.sources.files import Files
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.table import Database, Table
+from orderloom.warehouse.file_tables import FileTables
+from orderloom.warehouse.tables import Database, Table
 
 RAW = "raw"
 DW = "dw"

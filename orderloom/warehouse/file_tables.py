@@ -24,8 +24,9 @@ from orderloom.operators import csv_rows
 from orderloom.operators.csv_rows import MAX_NAMED_COLUMNS, OTHER_CELLS
 from orderloom.operators.joins import join_measured
 from orderloom.session import side_by_side
+from orderloom.sources.schemas import BATCH_COLUMN
 from orderloom.sources.sizes import Measured, size_metrics
-from orderloom.sources.table import BATCH_COLUMN, Database, Table
+from orderloom.warehouse.tables import Database, Table
 
 # The files of an audit whose rows were stored.
 HOLDS_TABLE = "load_status = 'success' AND NOT replaced"

@@ -8,7 +8,7 @@ partitions over to it. The old files stay for the readers that still use them.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -20,8 +20,8 @@ from pyspark.sql.types import StructField, StructType
 
 from orderloom.functions.sql import literal, quote
 from orderloom.sources.files import Files, NewFolder
+from orderloom.sources.schemas import BATCH_COLUMN
 
-BATCH_COLUMN = "load_batch"
 LOAD_PREFIX = "load-"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,6 +48,14 @@ class Database:
         return sorted(name for _, name, is_temporary in set(tables) - set(views) if not is_temporary)
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A folder per value of a column. In each file, the rows are in the order of ``sort_by``."""
+
+    column: str
+    sort_by: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written but not yet part of a table. ``metrics`` has their number, ``rows``, among others."""
@@ -103,31 +111,31 @@ class Table:
         location = Files(self.spark, path).qualified(path)
         self._switch_to(location, schema or self.spark.read.parquet(location).schema)
 
-    def stage(self, rows: DataFrame, *metrics: Column, partition_by: str | None = None) -> Staged:
+    def stage(self, rows: DataFrame, *metrics: Column, partitioning: Partitioning | None = None) -> Staged:
         """Write rows that no reader of the table sees yet, and take named aggregates of them on the way."""
-        folder, seen = Files(self.spark, self.folder).new_folder(self.folder, LOAD_PREFIX), Observation()
-        counted = rows.observe(seen, F.expr("count(*) AS rows"), *metrics)
+        folder = Files(self.spark, self.folder).new_folder(self.folder, LOAD_PREFIX)
+        counted, seen = _counted(rows, partitioning, *metrics)
         try:
-            counted.write.parquet(folder.path, partitionBy=partition_by)
+            counted.write.parquet(folder.path, partitionBy=partitioning and partitioning.column)
         except Exception:
             folder.discard()
             raise
         return Staged(self.spark, folder, rows.schema, seen.get)
 
-    def replace(self, rows: DataFrame | Staged, partition_by: str | None = None) -> int:
+    def replace(self, rows: DataFrame | Staged, partitioning: Partitioning | None = None) -> int:
         """Replace the content and layout. The rows may come from this table. Returns the rows written."""
-        load = rows if isinstance(rows, Staged) else self.stage(rows, partition_by=partition_by)
-        self._switch_to(load.folder.path, load.schema, partition_by)
-        if partition_by:
-            self._switch_partitions(load, partition_by, emptied=self.partitions())
+        load = rows if isinstance(rows, Staged) else self.stage(rows, partitioning=partitioning)
+        self._switch_to(load.folder.path, load.schema, partitioning and partitioning.column)
+        if partitioning:
+            self._switch_partitions(load, partitioning.column, emptied=self.partitions())
         return load.metrics["rows"]
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, values: Iterable[date | None]) -> int:
+    def replace_partitions(self, rows: DataFrame, partitioning: Partitioning, values: Iterable[date | None]) -> int:
         """Replace the partitions with these values by the rows, each at one stroke, and leave all others alone."""
-        load = self.stage(rows, partition_by=partition_by)
-        self._extend(load.schema, partition_by)
+        load = self.stage(rows, partitioning=partitioning)
+        self._extend(load.schema, partitioning.column)
         emptied = [NULL_PARTITION if value is None else str(value) for value in values]
-        self._switch_partitions(load, partition_by, emptied)
+        self._switch_partitions(load, partitioning.column, emptied)
         return load.metrics["rows"]
 
     def put_batch(self, rows: DataFrame | Staged, batch: str) -> int:
@@ -138,14 +146,17 @@ class Table:
         self._alter(f"{_partition(BATCH_COLUMN, batch)} SET LOCATION {literal(load.folder.path)}")
         return load.metrics["rows"]
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, partitioning: Partitioning | None = None) -> int:
         """Add rows. Columns are matched by name: new ones are added, and one of another type is refused."""
         if not self.exists():
-            return self.replace(rows)
+            return self.replace(rows, partitioning)
+        if (column := self.partition_column()) and column not in rows.columns:
+            raise ValueError(f"Table {self.name} is partitioned by {column}, which the rows lack.")
         self._add_columns(rows.schema)
-        given, seen = {name.lower() for name in rows.columns}, Observation()
+        given = {name.lower() for name in rows.columns}
         aligned = rows.selectExpr(*(quote(name) if name.lower() in given else "NULL" for name in self.read().columns))
-        aligned.observe(seen, F.expr("count(*) AS rows")).write.insertInto(self.full_name)
+        counted, seen = _counted(aligned, partitioning)
+        counted.write.insertInto(self.full_name)
         return seen.get["rows"]
 
     def _details(self) -> dict[str, Any]:
@@ -211,6 +222,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
+def _counted(rows: DataFrame, partitioning: Partitioning | None, *metrics: Column) -> tuple[DataFrame, Observation]:
+    """Count the rows as they are written. The sort has to come last, or the writer sorts them again in its own way."""
+    seen = Observation()
+    rows = rows.observe(seen, F.expr("count(*) AS rows"), *metrics)
+    return rows.sortWithinPartitions(partitioning.column, *partitioning.sort_by) if partitioning else rows, seen
+
+
 def _declared(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in fields)
 

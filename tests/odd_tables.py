@@ -37,7 +37,7 @@ FILES = {
         "9223372036854775807,9223372036854775808,TRUE,2024-02-29, 1,,0000-01-01,\u0661\n"
         "-0,1,fAlse,1999-12-31,2,NaN,2024-01-01,1\n"
     ),
-    "orders/a/odd names.csv": 'a.b,`c`,"d,e",object_name,it\'s,${x},load_batch\n1,2,3,4,5,6,7\n',
+    "orders/a/odd names.csv": 'a.b,`c`,"d,e",object_name,it\'s,${x},load_batch,_key\n1,2,3,4,5,6,7,8\n',
     "orders/a/broken.csv": f'{HEADER}\n{ROW}\n5,"never closed""\n',
     "orders/a/lost.csv": None,
     "orders/a/empty.csv": "",
@@ -71,9 +71,10 @@ def write_odd_tables(folder: Path) -> None:
     for name, offsets in {"One day": [0], "Two days": [0, 1], "13": [0, 6, 13], "14": [0, 3, 7, 14]}.items():
         days = (LAST_DAY - timedelta(offset) for offset in offsets)
         eu_orders += [{"country": name, "product": name, "order_date": day, "total_amount": day.day} for day in days]
+    refund = {"country": "Refund", "product": "Refund", "order_date": FIRST_DAY, "total_amount": -(2.0**30)}
     tables = {
         "landing_files": _landing_files(),
-        "eu_orders": [*eu_orders, {}, {}, {"product": "Never sold"}],
+        "eu_orders": [*eu_orders, {}, {}, {"product": "Never sold"}, refund],
         "us_orders": [*_orders(chance, 200), *eu_orders[:20]],
         "temp_order_rows": _orders(chance, 5),
         "reseller_orders": _reseller_orders(chance),

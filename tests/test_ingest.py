@@ -9,10 +9,10 @@ import pytest
 from orderloom import append_strict, ingest
 from orderloom.operators import csv_rows
 from orderloom.queries.statements import statement
-from orderloom.sources import file_tables
 from orderloom.sources.csv_files import BLOCK_BYTES, read_pieces
 from orderloom.sources.landing import list_objects
-from orderloom.sources.table import Table
+from orderloom.warehouse import file_tables
+from orderloom.warehouse.tables import Table
 from tests.odd_tables import FILES
 from tests.support import Stopped, assert_same_rows, duck, stopping_at, write_files
 

@@ -14,7 +14,7 @@ from orderloom.plans.merges import TOTALS_TABLE
 from orderloom.queries.inputs import SHOP_TABLES, Inputs
 from orderloom.queries.landing import CHANGE_FOLDER
 from orderloom.queries.statements import statement
-from orderloom.sources.table import Table
+from orderloom.warehouse.tables import Table
 from tests.support import Stopped, assert_same_rows, duck, stopping_at
 
 

@@ -9,23 +9,26 @@ from orderloom.models import trees
 from orderloom.models.additive import fit_additive
 
 
-def slow_tree(features, y, weight, wanted, depth):
+def slow_tree(features, y, weight, wanted, depth, shrinkage=0.0):
     """Predict the wanted rows with one tree that tries every split of every node."""
 
-    def squared_error(part):
-        return np.sum(weight[part] * (y[part] - np.average(y[part], weights=weight[part])) ** 2)
+    def value(part):
+        return np.sum((weight * y)[part]) / (weight[part].sum() + shrinkage)
+
+    def loss(part):
+        return np.sum((weight * (y - value(part)) ** 2)[part]) + shrinkage * value(part) ** 2
 
     splits = [
-        (round(squared_error(column <= cut) + squared_error(column > cut), 9), feature, cut)
+        (round(loss(column <= cut) + loss(column > cut), 9), feature, cut)
         for feature, column in enumerate(features.T if depth else [])
         for cut in (np.unique(column)[1:] + np.unique(column)[:-1]) / 2
     ]
-    predicted = np.full(len(wanted), np.average(y, weights=weight))
-    if splits and len(wanted):
+    predicted = np.full(len(wanted), value(weight > 0))
+    if splits and len(wanted) and min(splits)[0] < loss(weight > 0):
         _, feature, cut = min(splits)
         for side in (True, False):
             part, asked = (features[:, feature] <= cut) == side, (wanted[:, feature] <= cut) == side
-            predicted[asked] = slow_tree(features[part], y[part], weight[part], wanted[asked], depth - 1)
+            predicted[asked] = slow_tree(features[part], y[part], weight[part], wanted[asked], depth - 1, shrinkage)
     return predicted
 
 
@@ -54,7 +57,8 @@ def test_each_boosting_round_adds_a_brute_force_tree(sample):
 
     assert len(rounds) == trees.ROUNDS + 1
     for before, after in zip(rounds[:5], rounds[1:]):
-        step = slow_tree(features[known], (y - before)[known], weight[known], features, trees.BOOSTING_DEPTH)
+        errors = (y - before)[known]
+        step = slow_tree(features[known], errors, weight[known], features, trees.BOOSTING_DEPTH, trees.LEAF_SHRINKAGE)
         assert after == pytest.approx(before + trees.LEARNING_RATE * step)
 
 

@@ -12,9 +12,9 @@ from orderloom import Warehouse
 from orderloom.queries.inputs import LOOKUP_TABLES, SHOP_TABLES, TABLES, Inputs
 from orderloom.queries.statements import statement
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.table import Table
 from orderloom.streaming import files, orders, totals
 from orderloom.streaming.runner import parquet_stream
+from orderloom.warehouse.tables import Table
 from tests.support import assert_same_rows, duck, stopping_at, write_files
 
 

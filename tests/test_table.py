@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orderloom import MonthlyLayout, clean_table, load_table, reload_month
 from orderloom.plans.loads import MONTH_COLUMN, WRITE_APPEND, WRITE_EMPTY, WRITE_TRUNCATE
-from orderloom.sources.table import BATCH_COLUMN
+from orderloom.queries.inputs import Inputs
+from orderloom.sources.schemas import BATCH_COLUMN
 from tests.support import assert_same_rows
 
 ORDERS = """
@@ -103,6 +104,18 @@ def test_a_month_is_read_and_reloaded_alone(spark, warehouse):
     assert_same_rows(table.read().select("country", "product"), [("US", "Lamp"), ("DE", "Mug"), ("FR", "Lamp")])
 
 
+def test_rows_of_one_country_and_product_are_stored_together(spark, warehouse, data_dirs):
+    orders = Inputs(spark, data_dirs["sf0.001"]).shop_orders().where("year(order_date) = 2025").dropna()
+    for write_mode in (WRITE_TRUNCATE, WRITE_APPEND):
+        load_table(warehouse, orders, "orders", write_mode=write_mode, layout=MonthlyLayout())
+
+    stored = warehouse.read("dw.orders").selectExpr("(country, product) AS key", "_metadata.*")
+    steps = stored.selectExpr("key", "lag(key) OVER (PARTITION BY file_path ORDER BY row_index) AS before")
+
+    assert stored.count() == 2 * orders.count() and steps.where("key < before").isEmpty()
+    assert "partitioned by order_month" in load_table(warehouse, orders, "orders", write_mode=WRITE_APPEND).message
+
+
 def test_replacing_a_monthly_table_drops_the_months_that_are_gone(spark, warehouse):
     orders = spark.sql(ORDERS)
     load_table(warehouse, orders, "orders", layout=MonthlyLayout())

@@ -11,7 +11,7 @@ from orderloom import cli, ingest, run_all, transform
 from orderloom.plans import full_run
 from orderloom.plans.loads import WRITE_APPEND
 from orderloom.sources.schemas import ORDERS
-from orderloom.sources.warehouse import Warehouse
+from orderloom.warehouse.datasets import Warehouse
 from tests.support import Stopped, assert_same_rows, stopping_at, write_files
 
 LANDING = {
