@@ -105,7 +105,8 @@ def clean_table(warehouse: Warehouse, table: str, dataset: str = RAW) -> Cleanin
     """Replace a stored table by one of each of its rows that holds no null or NaN, and log what was dropped."""
     target, counted = warehouse.table(dataset, table), Observation()
     distinct = distinct_rows(warehouse.read(f"{dataset}.{table}")).observe(counted, *row_counts())
-    kept = target.replace(clean_rows(distinct), target.partition_column())
+    divided_by = target.partition_column()
+    kept = target.replace(clean_rows(distinct), Partitioning(divided_by) if divided_by else None)
     with_nulls = counted.get["rows_with_nulls"]
     dropped = {"null_rows_dropped": with_nulls, "duplicates_dropped": counted.get["row_count"] - with_nulls - kept}
     warehouse.log("table_cleanings", table_name=f"{dataset}.{table}", rows_kept=kept, **dropped)

@@ -23,6 +23,9 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def new_folder(self, parent: str, prefix: str = "") -> NewFolder:
         return NewFolder(self, f"{parent}/{prefix}{uuid4().hex}")
 

@@ -34,7 +34,7 @@ def clean_orders(
     fields = messages.drop(*MESSAGE_ORDER).schema.fields
     incomplete = any_missing(fields)
     # State compares bytes, and adding zero gives -0.0 those of 0.0. An incomplete message is known by its id instead.
-    values = ", ".join(quote(each.name) + " + 0" * (each.dataType == DoubleType()) for each in fields)
+    values = ", ".join(quote(each.name) + (" + 0" if each.dataType == DoubleType() else "") for each in fields)
     identity = f"struct(if({incomplete}, message_id, NULL), if({incomplete}, NULL, struct({values}))) AS _identity"
 
     def load(batch: MicroBatch) -> None:

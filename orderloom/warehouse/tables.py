@@ -101,7 +101,7 @@ class Table:
         return {_partition_value(row.partition) for row in listed}
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier loads that hold nothing of the table any more, for a retention job to expire."""
+        """Folders of loads that hold nothing of the table. A retention job may expire them while no load runs."""
         in_use = {part for path in [self._details()["location"], *self.read().inputFiles()] for part in path.split("/")}
         names = Files(self.spark, self.folder).names(self.folder)
         return [f"{self.folder}/{name}" for name in names if name.startswith(LOAD_PREFIX) and name not in in_use]
@@ -189,7 +189,10 @@ class Table:
 
     def _extend(self, schema: StructType, partition_by: str) -> None:
         if not self.exists():
-            self._create(f"{self.folder}/appended", schema, partition_by)
+            # Partitions name their own folders. This one is for the rows that a plain append may add.
+            appended = f"{self.folder}/appended"
+            Files(self.spark, appended).make_folder(appended)
+            self._create(appended, schema, partition_by)
         elif self._details().get("partition_columns") != [partition_by]:
             raise ValueError(f"Table {self.name} is not partitioned by {partition_by}.")
         else:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from orderloom import MonthlyLayout, clean_table, load_table, reload_month
-from orderloom.plans.loads import MONTH_COLUMN, WRITE_APPEND, WRITE_EMPTY, WRITE_TRUNCATE
+from orderloom.plans.loads import MONTH_COLUMN, WRITE_APPEND, WRITE_EMPTY, WRITE_TRUNCATE, write_rows
 from orderloom.queries.inputs import Inputs
 from orderloom.sources.schemas import BATCH_COLUMN
 from tests.support import assert_same_rows
@@ -126,6 +127,27 @@ def test_replacing_a_monthly_table_drops_the_months_that_are_gone(spark, warehou
     assert_same_rows(per_month, [(date(2024, 1, 1), 1), (date(2024, 2, 1), 3)])
 
 
+def test_cleaning_keeps_a_table_divided_by_month(spark, warehouse):
+    load_table(warehouse, spark.sql(ORDERS), "orders", "raw", layout=MonthlyLayout())
+
+    assert clean_table(warehouse, "orders").null_rows_dropped == 1
+    assert warehouse.table("raw", "orders").partitions() == {"2024-01-01", "2024-02-01"}
+
+
+@pytest.mark.parametrize("write_mode", [WRITE_TRUNCATE, WRITE_APPEND])
+def test_tasks_that_are_lost_midway_write_and_count_their_rows_once(spark, warehouse, write_mode):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is gone.")
+
+    warehouse.table("dw", "numbers").replace(spark.range(0))
+    rows = spark.range(60_000, numPartitions=2).mapInArrow(lost_on_first_attempt, "id bigint")
+
+    assert write_rows(warehouse, rows, "numbers", "dw", write_mode, None).rows == 60_000
+    assert warehouse.read("dw.numbers").selectExpr("count(*)", "count(DISTINCT id)").first() == (60_000, 60_000)
+
+
 def test_names_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="no valid name"):
         warehouse.table("dw", "../elsewhere")
