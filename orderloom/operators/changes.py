@@ -31,7 +31,7 @@ def rows_with_keys(stored: DataFrame, changes: Measured, keys: Sequence[str]) ->
 def with_action(stored: DataFrame, changes: Measured, keys: Sequence[str]) -> DataFrame:
     """The changes with an ``action``: ``updated`` if a stored row has their key, else ``inserted``."""
     known = rows_with_keys(stored.select(*keys), changes, keys).distinct().withColumn("action", F.lit(UPDATED))
-    return changes.frame.join(known, list(keys), "left").fillna({"action": INSERTED})
+    return changes.frame.join(known.hint("merge"), list(keys), "left").fillna({"action": INSERTED})
 
 
 def newer_changes(stored: DataFrame, changes: Measured, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

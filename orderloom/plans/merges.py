@@ -53,15 +53,15 @@ def merge_catalog_changes(
     A change is a row without nulls in a readable file that has the columns ``product`` and ``category``.
     """
     pieces = read_pieces(as_objects(warehouse.spark, landing))
-    is_usable = "size(array_intersect(header, array('product', 'category'))) <=> 2"
-    rows = typed_rows(pieces.where(is_usable), PRODUCTS, "updated_at")
+    rows = typed_rows(pieces, PRODUCTS, "updated_at").dropna(subset=["product", "category"])
     winners = latest_per_key(rows, ["product"], ["updated_at", "object_name", "last_record_no"]).select(*PRODUCTS.names)
-    stored = warehouse.read(f"{dataset}.{table}")
-    changes, refused = side_by_side(
+    is_usable = "size(array_intersect(header, array('product', 'category'))) <=> 2"
+    changes, (refused,) = side_by_side(
         warehouse.spark,
         lambda: Scratch(warehouse.spark).save_measured(winners),
-        pieces.where(f"first_record_no = 0 AND NOT {is_usable}").count,
+        pieces.selectExpr(f"count_if(first_record_no = 0 AND NOT {is_usable})").first,
     )
+    stored = warehouse.read(f"{dataset}.{table}")
     return MergeOutcome(
         status=SUCCESS,
         message=f"Merged {changes.rows} products into {dataset}.{table}.",

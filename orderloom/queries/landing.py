@@ -57,7 +57,7 @@ def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     before = first.audit.where(HOLDS_TABLE).select("target_table", F.col("object_name").alias("held"))
     ingest(warehouse, landing, only_new=True)
     action = F.when(F.isnull("held"), "created").when(F.col("held") != F.col("object_name"), "replaced")
-    compared = warehouse.file_tables(RAW).listing().join(before, "target_table", "left")
+    compared = warehouse.file_tables(RAW).listing().join(before.hint("merge"), "target_table", "left")
     row_count = F.col("rows_loaded").alias("row_count")
     return compared.select("target_table", "object_name", row_count, action.otherwise("kept").alias("action"))
 

@@ -15,7 +15,7 @@ def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame
     """Clean and load each CSV file as it arrives, and set its audit record against its rows in the raw layer."""
     warehouse = Warehouse.scratch(spark)
     files.watch_landing(warehouse, Inputs(spark, data_dir).stream("landing_files")).awaitTermination()
-    stored = warehouse.table(RAW, files.LANDED_ROWS).read().groupBy("object_name").count()
+    stored = warehouse.table(RAW, files.LANDED_ROWS).read().groupBy("object_name").count().hint("merge")
     audit = warehouse.table(OPS, f"{files.LANDED_ROWS}_audit").read().join(stored, "object_name", "left")
     rows_loaded = F.zeroifnull("count").alias("rows_loaded")
     return audit.select("object_name", "outcome", "null_rows_dropped", "duplicates_dropped", rows_loaded)
