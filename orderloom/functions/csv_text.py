@@ -7,7 +7,10 @@ possessive: matching takes linear time and constant stack, however long a cell o
 
 from __future__ import annotations
 
-from orderloom.functions.sql import literal
+import re
+from collections.abc import Sequence
+
+from orderloom.functions.sql import literal, text_array
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -54,6 +57,17 @@ def cell_count(record: str) -> str:
     return f"""if(contains({record}, '"'), regexp_count(',' || {record}, {_CELL}), {commas} + 1)"""
 
 
+def has_cell_among(record: str, texts: Sequence[str]) -> str:
+    """True if one of the ``split_cells`` is among the texts. A search spares most records the splitting."""
+    if not texts:
+        return "false"
+    endings = [text.replace('"', "") + "," for text in texts]
+    initials = re.escape("".join(sorted({ending[0] for ending in endings})))
+    pattern = literal(f",(?=[{initials}])(?:{'|'.join(map(re.escape, endings))})")
+    may_have = f"""concat(',', replace({record}, '"'), ',') RLIKE {pattern}"""
+    return f"if({may_have}, arrays_overlap({split_cells(record)}, {text_array(texts)}), false)"
+
+
 def requoted(record: str) -> str:
     """The record with quotes around just the cells that hold a comma or a quote, so equal cells give equal text."""
     cell = """if(contains(cell, ',') OR contains(cell, '"'), '"' || replace(cell, '"', '""') || '"', cell)"""

@@ -39,3 +39,13 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 def any_missing(fields: Iterable[StructField]) -> str:
     """True if one of the columns is null or NaN."""
     return f"({' OR '.join(f'{present(field)} IS NULL' for field in fields)})"
+
+
+def fingerprint(fields: Iterable[StructField]) -> list[str]:
+    """Two hashes, 128 bits in all, that stand for a row when copies are counted. NaN equals null, and -0.0 equals 0.0.
+
+    Among a trillion rows, the chance that two different ones share both is about 1 in 10**15.
+    """
+    # A hash passes over nulls, so their places are hashed as well.
+    values = ", ".join(f"{present(field)} IS NULL, {present(field)}" for field in fields)
+    return [f"xxhash64({seed}, {values}) AS _hash_{seed}" for seed in (1, 2)]

@@ -50,8 +50,13 @@ def newer_changes(stored: DataFrame, changes: Measured, keys: Sequence[str], ord
 
 
 def apply_changes(stored: DataFrame, changes: Measured, keys: Sequence[str]) -> DataFrame:
-    """Replace all stored rows of each changed key by its one change. Rows with a null key always stay."""
-    kept = join_measured(stored, changes.select(*keys), keys, "left_anti", nulls_match=False)
+    """Replace all stored rows of each changed key by its one change. Rows with a null key always stay.
+
+    Changes that are known to be ``inserted`` replace nothing. Without them the keys are mostly few enough to broadcast,
+    and the stored rows need no shuffle.
+    """
+    replacing = changes.frame.where(f"action != '{INSERTED}'") if "action" in changes.frame.columns else changes.frame
+    kept = join_measured(stored, changes.narrowed(replacing.select(*keys)), keys, "left_anti", nulls_match=False)
     return kept.unionByName(changes.frame, allowMissingColumns=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from orderloom.functions.cells import NULL_MARKERS, parse, position_in, without_markers
-from orderloom.functions.csv_text import cell_count, requoted, split_cells
+from orderloom.functions.csv_text import cell_count, has_cell_among, requoted, split_cells
 from orderloom.functions.names import distinct_names
 from orderloom.functions.sql import exprs, is_among, quote, text_array
 from orderloom.operators.joins import join_measured
@@ -16,7 +16,7 @@ from orderloom.sources.schemas import BATCH_COLUMN
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
 
-BYTES_PER_SHARE = 256 << 10
+RECORDS_PER_SHARE = 1000
 MAX_NAMED_COLUMNS = 500
 OTHER_CELLS = "other_cells"
 
@@ -34,35 +34,29 @@ def records_of(pieces: DataFrame, *keep: str) -> DataFrame:
 
 
 def dealt_records(pieces: DataFrame) -> DataFrame:
-    """As ``records_of``, after a shuffle that leaves no large file to one task. It pays where every cell is parsed."""
-    return _with_cells(_dealt(_numbered(pieces, "size_bytes")))
+    """As ``records_of``, with the records of large files dealt out to all tasks. It pays where every cell is parsed."""
+    small, large = _numbered(pieces.where("is_small")), _numbered(pieces.where("NOT is_small"))
+    shares = exprs("object_name", f"record_no DIV {RECORDS_PER_SHARE}")
+    return _with_cells(small.unionByName(large.repartition(*shares)))
 
 
-def distinct_records(pieces: DataFrame, *keep: str, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
-    """One row per set of equal records of a file, with ``copies``, the first ``record_no`` and ``last_record_no``.
-
-    Its ``kind`` is ``header``, ``overlong``, ``has_null`` or ``complete``. The copies in a file of several pieces are
-    summed before they are dealt out, so no task receives more of them than one piece can hold.
-    """
-    per_file = list(dict.fromkeys([*keep, "size_bytes"]))
-
-    def collapsed(records: DataFrame, *within: str) -> DataFrame:
-        sums = ("min(record_no) AS record_no", "max(last_record_no) AS last_record_no", "sum(copies) AS copies")
-        return records.groupBy("object_name", *within, *per_file, "width", "is_header", "record").agg(*exprs(*sums))
-
-    single = _numbered(pieces, *per_file, "is_whole").selectExpr(
-        "* EXCEPT (record)",
-        f"{requoted('record')} AS record",
-        "record_no = 0 AS is_header",
-        "record_no AS last_record_no",
-        "1L AS copies",
-    )
-    both = single.where("is_whole").drop("is_whole").unionByName(collapsed(single.where("NOT is_whole")))
+def with_kind(records: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+    """Add each record's ``kind``: ``header``, ``overlong``, ``has_null`` or ``complete``."""
     kind = f"""CASE WHEN record_no = 0 THEN 'header'
         WHEN {EXTRA_CELLS} > 0 THEN 'overlong'
-        WHEN {EXTRA_CELLS} < 0 OR arrays_overlap(cells, {text_array(null_markers)}) THEN 'has_null'
+        WHEN {EXTRA_CELLS} < 0 OR {has_cell_among("record", null_markers)} THEN 'has_null'
         ELSE 'complete' END"""
-    return _with_cells(collapsed(_dealt(both), "share")).selectExpr("* EXCEPT (share, is_header)", f"{kind} AS kind")
+    return records.selectExpr("*", f"{kind} AS kind")
+
+
+def distinct_records(pieces: DataFrame, *keep: str, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+    """One row per set of equal records of a file, with its ``kind``, its ``copies`` and the first ``record_no``.
+
+    Only the records of large files are shuffled, and their copies are summed before.
+    """
+    small = _collapsed_in_place(pieces.where("is_small"), *keep)
+    large = _collapsed_by_shuffle(pieces.where("NOT is_small"), *keep)
+    return with_kind(_with_cells(small.unionByName(large)), null_markers)
 
 
 def saved_records(distinct: DataFrame, scratch: Scratch) -> DataFrame:
@@ -106,18 +100,18 @@ def malformed_records(pieces: DataFrame) -> DataFrame:
     return misfits.selectExpr("object_name", "record_no", f"{problem} AS problem", "width AS expected_cells", "cells")
 
 
-def typed_rows(pieces: DataFrame, schema: StructType, *keep: str) -> DataFrame:
-    """The cleaned rows of all files in one schema, with their file, their record numbers and the kept columns.
+def typed_rows(pieces: DataFrame, schema: StructType, *keep: str, with_repeats: bool = False) -> DataFrame:
+    """The cleaned rows of all files in one schema, with their file, their record number and the kept columns.
 
     Columns are found by header name. One that a file lacks is null, and so is a cell that doesn't fit its type.
     """
-    located = pieces.selectExpr("*", _positions("header", schema.names))
+    located, carried = pieces.selectExpr("*", _positions("header", schema.names)), ("positions", *keep)
+    records = with_kind(records_of(located, *carried)) if with_repeats else distinct_records(located, *carried)
     values = (
         f"{parse(named_cell(index), field.dataType.simpleString())} AS {quote(field.name)}"
         for index, field in enumerate(schema)
     )
-    kept = kept_rows(distinct_records(located, "positions", *keep))
-    return kept.selectExpr("object_name", "record_no", "last_record_no", *keep, *values)
+    return kept_rows(records).selectExpr("object_name", "record_no", *keep, *values)
 
 
 def text_rows(rows: DataFrame, files: Measured, known_columns: Sequence[str] = ()) -> DataFrame:
@@ -175,10 +169,26 @@ def _numbered(pieces: DataFrame, *keep: str) -> DataFrame:
     return exploded.selectExpr("* EXCEPT (first_record_no, place)", "first_record_no + coalesce(place, 0) AS record_no")
 
 
-def _dealt(records: DataFrame) -> DataFrame:
-    """Shuffle so that equal records meet. A small file stays together, and a large one is dealt out into shares."""
-    share = f"pmod(xxhash64(record), greatest(size_bytes, 0) DIV {BYTES_PER_SHARE} + 1) AS share"
-    return records.selectExpr("*", share).repartition("object_name", "share")
+def _collapsed_in_place(files: DataFrame, *keep: str) -> DataFrame:
+    """Sort the records within each file's row, the header first. Equal ones then form a run, which becomes one row."""
+    per_file = ("object_name", *keep, "width")
+    entry = f"struct(place > 0 AS is_data, {requoted('text')} AS record, bigint(place) AS record_no)"
+    begins_run = "if(place < 2 OR each.record != sorted[place - 1].record, place, NULL)"
+    run = """struct(sorted[start].record AS record, sorted[start].record_no AS record_no,
+        bigint(coalesce(get(starts, number + 1), size(sorted)) - start) AS copies)"""
+    return (
+        files.selectExpr("*", "array_size(header) AS width")
+        .selectExpr(*per_file, f"sort_array(transform(records, (text, place) -> {entry})) AS sorted")
+        .selectExpr("*", f"array_compact(transform(sorted, (each, place) -> {begins_run})) AS starts")
+        .selectExpr(*per_file, f"inline_outer(transform(starts, (start, number) -> {run}))")
+        .selectExpr(*per_file, "record", "coalesce(record_no, 0) AS record_no", "coalesce(copies, 1) AS copies")
+    )
+
+
+def _collapsed_by_shuffle(pieces: DataFrame, *keep: str) -> DataFrame:
+    alike = exprs("record_no > 0 AS is_data", f"{requoted('record')} AS record")
+    sets = _numbered(pieces, *keep).groupBy("object_name", *keep, "width", *alike)
+    return sets.agg(*exprs("min(record_no) AS record_no", "count(*) AS copies")).drop("is_data")
 
 
 def _with_cells(records: DataFrame) -> DataFrame:

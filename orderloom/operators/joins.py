@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import is_among, listed, quote
 from orderloom.session import task_count
-from orderloom.sources.sizes import Measured
+from orderloom.sources.sizes import Measured, measure
 
 BROADCAST_SETTING = "spark.orderloom.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
@@ -20,7 +20,9 @@ SALTS_PER_TASK = 4
 
 
 def fits_broadcast(side: Measured) -> bool:
-    return side.size_bytes <= int(side.frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    """Where only an upper bound speaks against a broadcast, the side is measured itself: that may spare a shuffle."""
+    limit = int(side.frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return side.size_bytes <= limit or (side.is_bound and limit > 0 and measure(side.frame).size_bytes <= limit)
 
 
 def join_measured(

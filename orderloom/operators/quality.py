@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
 from orderloom.functions.sql import exprs, literal, quote
-from orderloom.functions.values import any_missing, nan_to_null, present
+from orderloom.functions.values import any_missing, fingerprint, nan_to_null, present
 from orderloom.operators.series import dated_amounts
 from orderloom.operators.stacking import merged_types, stack_named, union_all
 from orderloom.session import task_count
@@ -26,6 +26,13 @@ def distinct_rows(table: DataFrame) -> DataFrame:
     return counted.selectExpr("*", f"{any_missing(table.schema)} AS _has_null")
 
 
+def distinct_fingerprints(table: DataFrame, *keep: str) -> DataFrame:
+    """As ``distinct_rows``, but with only the kept columns. The shuffle carries a fingerprint in place of each row."""
+    marks = (*fingerprint(table.schema), f"{any_missing(table.schema)} AS _has_null")
+    narrow = table.selectExpr(*map(quote, keep), *marks)
+    return narrow.groupBy(*map(quote, narrow.columns)).agg(F.expr("count(*) AS _copies"))
+
+
 def row_counts() -> list[Column]:
     """Aggregates over ``distinct_rows``. ``duplicate_rows`` includes the repeats of rows with nulls."""
     return exprs(
@@ -44,7 +51,9 @@ def clean_rows(distinct: DataFrame) -> DataFrame:
 def quality_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its ``row_counts`` and a verdict: ``has_nulls``, else ``has_duplicates``, else ``passed``."""
     counts = row_counts()
-    judged = [distinct_rows(rows).agg(F.lit(name).alias("table_name"), *counts) for name, rows in tables.items()]
+    judged = [
+        distinct_fingerprints(rows).agg(F.lit(name).alias("table_name"), *counts) for name, rows in tables.items()
+    ]
     verdict = "if(rows_with_nulls > 0, 'has_nulls', if(duplicate_rows > 0, 'has_duplicates', 'passed'))"
     return union_all(judged).selectExpr("*", f"{verdict} AS verdict")
 
@@ -120,7 +129,7 @@ def id_collisions(sources: Mapping[str, DataFrame], id_column: str = "order_id")
     per_source = {quote(f"{name}_rows"): f"sum(if(_source = {literal(name)}, _copies, 0))" for name in sources}
     holders = " + ".join(f"int({name} > 0)" for name in per_source)
     return (
-        distinct_rows(rows)
+        distinct_fingerprints(rows, "_source", id_column)
         .groupBy(id_column)
         .agg(*exprs(*(f"{copies} AS {name}" for name, copies in per_source.items()), "count(*) AS versions"))
         .where(f"{' + '.join(per_source)} > 1")

@@ -53,8 +53,8 @@ def merge_catalog_changes(
     A change is a row without nulls in a readable file that has the columns ``product`` and ``category``.
     """
     pieces = read_pieces(as_objects(warehouse.spark, landing))
-    rows = typed_rows(pieces, PRODUCTS, "updated_at").dropna(subset=["product", "category"])
-    winners = latest_per_key(rows, ["product"], ["updated_at", "object_name", "last_record_no"]).select(*PRODUCTS.names)
+    rows = typed_rows(pieces, PRODUCTS, "updated_at", with_repeats=True).dropna(subset=["product", "category"])
+    winners = latest_per_key(rows, ["product"], ["updated_at", "object_name", "record_no"]).select(*PRODUCTS.names)
     is_usable = "size(array_intersect(header, array('product', 'category'))) <=> 2"
     changes, (refused,) = side_by_side(
         warehouse.spark,

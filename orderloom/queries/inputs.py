@@ -52,8 +52,13 @@ class Inputs:
         return parquet_stream(self._spark, self.path(name), TABLES[name])
 
     def landing(self, folder: str = "") -> DataFrame:
-        """The landed objects at or below a folder of the bucket."""
-        objects = self.table("landing_files")
+        """The landed objects at or below a folder of the bucket.
+
+        Their text is much work per stored byte, so a table too small to be split for the cores is dealt out to them.
+        """
+        objects, cores = self.table("landing_files"), self._spark.sparkContext.defaultParallelism
+        if 2 * objects.rdd.getNumPartitions() <= cores:
+            objects = objects.repartition(cores, "object_name")
         return objects.where(F.col("object_name").startswith(folder)) if folder else objects
 
     def shop_orders(self) -> DataFrame:

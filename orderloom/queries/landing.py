@@ -27,7 +27,7 @@ FIRST_RUN_AT = datetime(2024, 9, 1, tzinfo=timezone.utc)
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which objects are CSV files, which table each would load, and which would overwrite each other."""
-    return audit.manifest(Inputs(spark, data_dir).landing())
+    return audit.manifest(Inputs(spark, data_dir).table("landing_files"))
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,7 @@ def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall status that an ingest of each landing folder has."""
     landing = Inputs(spark, data_dir).landing()
-    counts = csv_rows.cleaning_counts(csv_rows.distinct_records(read_pieces(landing), "problem"), "problem")
-    return audit.folder_summaries(landing, counts)
+    return audit.folder_summaries(landing, read_pieces(landing))
 
 
 def csv_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +77,13 @@ def csv_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each file is loaded with."""
-    return _column_profile(spark, data_dir).drop("null_count", "row_count")
+    records = csv_rows.dealt_records(read_pieces(Inputs(spark, data_dir).landing()))
+    return csv_profiles.column_profile(records).drop("null_count", "row_count")
 
 
 def csv_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each file that hold nulls, and how many."""
-    return _column_profile(spark, data_dir).where("null_count > 0").drop("inferred_type", "values_seen")
+    return csv_profiles.null_profile(read_pieces(Inputs(spark, data_dir).landing()))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,3 @@ def catalog_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.warehouse(dw=[PRODUCT.table])
     outcome = merge_catalog_changes(warehouse, inputs.landing(CHANGE_FOLDER))
     return label_actions(warehouse.table(DW, PRODUCT.table).read(), outcome.changes, ["product"])
-
-
-def _column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_profiles.column_profile(csv_rows.dealt_records(read_pieces(Inputs(spark, data_dir).landing())))

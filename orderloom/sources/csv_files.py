@@ -2,7 +2,8 @@
 
 Files are read as *pieces*: runs of whole records, small enough for one task. Most files are a single piece. A piece has
 the columns ``object_name``, ``updated_at``, ``size_bytes``, ``problem`` (null, ``no_content`` or ``broken``),
-``header`` (its file's header cells), ``records``, ``first_record_no`` and ``is_whole``. The header is record 0.
+``header`` (its file's header cells), ``records``, ``first_record_no`` and ``is_small``. The header is record 0. A small
+file is one piece of at most a block, so it can be judged where it is read, without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from orderloom.sources.scratch import Scratch
 
 NO_CONTENT = "no_content"
 BROKEN = "broken"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 _OBJECT = ("object_name", "updated_at", "size_bytes")
 _BLOCK_TEXT = f"if(start = 0, {without_byte_order_mark('content')}, content)"
@@ -33,10 +34,11 @@ _HEADER = f"{split_cells('get(records, 0)')} AS header"
 def read_pieces(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The pieces of all objects named ``*.csv``. Every such object has at least one, if need be without records."""
     files = objects.where(is_csv("object_name"))
+    is_small = F.col("size_bytes") <= block_bytes
     if "content" in files.columns:
-        return _whole_files(files)
-    small, large = files.where(f"size_bytes <= {block_bytes}"), files.where(f"size_bytes > {block_bytes}")
-    pieces = _whole_files(fetch_lines(small.selectExpr("*", "0L AS start", "size_bytes AS end")))
+        return _whole_files(files).withColumn("is_small", is_small)
+    small, large = files.where(is_small).selectExpr("*", "0L AS start", "size_bytes AS end"), files.where(~is_small)
+    pieces = _whole_files(fetch_lines(small)).withColumn("is_small", F.lit(True))
     return pieces if large.isEmpty() else pieces.unionByName(_large_files(large, block_bytes))
 
 
@@ -46,7 +48,7 @@ def _whole_files(files: DataFrame) -> DataFrame:
         files.selectExpr(*_OBJECT, f"{split_records(without_byte_order_mark('content'))} AS records")
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(*_OBJECT, "problem", "if(problem IS NULL, records, NULL) AS records")
-        .selectExpr("*", _HEADER, "0L AS first_record_no", "true AS is_whole")
+        .selectExpr("*", _HEADER, "0L AS first_record_no")
     )
 
 
@@ -67,7 +69,7 @@ def _large_files(files: DataFrame, block_bytes: int) -> DataFrame:
         raise_error(path || ' changed while it was read.'), {split_records(_BLOCK_TEXT)})"""
     fetched = fetch_lines(ranges.join(headers.hint("merge"), "path"))
     return fetched.selectExpr(
-        *_OBJECT, "problem", f"{records} AS records", "header", "first_record_no", "false AS is_whole"
+        *_OBJECT, "problem", f"{records} AS records", "header", "first_record_no", "false AS is_small"
     )
 
 

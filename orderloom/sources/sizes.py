@@ -15,15 +15,16 @@ BYTES_PER_FIELD = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """A DataFrame with its number of rows and the bytes that they take in memory."""
+    """A DataFrame with its number of rows and the bytes that they take in memory, or with upper bounds of both."""
 
     frame: DataFrame
     rows: int
     size_bytes: int
+    is_bound: bool = False
 
     def narrowed(self, frame: DataFrame, added_bytes: int = 0) -> Measured:
         """Carry the size over, as an upper bound, to a filter, projection or grouping that adds bytes to each row."""
-        return Measured(frame, self.rows, self.size_bytes + added_bytes * self.rows)
+        return Measured(frame, self.rows, self.size_bytes + added_bytes * self.rows, is_bound=True)
 
     def select(self, *columns: Column | str) -> Measured:
         return self.narrowed(self.frame.select(*columns))

@@ -16,7 +16,7 @@ from orderloom.operators.feed import MESSAGE_ORDER
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup, enrich
 from orderloom.outcome import log
 from orderloom.plans.transform import read_lookups
-from orderloom.streaming.runner import MicroBatch, start
+from orderloom.streaming.runner import MicroBatch, once_each, start
 from orderloom.warehouse.datasets import DW, OPS, RAW, Warehouse
 
 FEED_ORDERS = "feed_orders"
@@ -32,19 +32,17 @@ def clean_orders(
     """
     target, report = warehouse.table(RAW, table), warehouse.table(OPS, f"{table}_report")
     fields = messages.drop(*MESSAGE_ORDER).schema.fields
-    incomplete = any_missing(fields)
-    # State compares bytes, and adding zero gives -0.0 those of 0.0. An incomplete message is known by its id instead.
-    values = ", ".join(quote(each.name) + (" + 0" if each.dataType == DoubleType() else "") for each in fields)
-    identity = f"struct(if({incomplete}, message_id, NULL), if({incomplete}, NULL, struct({values}))) AS _identity"
+    # State compares bytes, and adding zero gives -0.0 those of 0.0. An incomplete message is told apart by its id too.
+    values = (f"{quote(each.name)}{' + 0' * (each.dataType == DoubleType())} AS {quote(each.name)}" for each in fields)
+    orders = nan_to_null(messages).selectExpr(*values, f"if({any_missing(fields)}, message_id, NULL) AS _incomplete")
 
     def load(batch: MicroBatch) -> None:
         seen = Observation()
-        counted = batch.rows.observe(seen, F.expr(f"count_if({incomplete}) AS dropped_for_nulls"))
-        kept = target.put_batch(counted.where(f"NOT {incomplete}").drop(*MESSAGE_ORDER), batch.name)
+        counted = batch.rows.observe(seen, F.count("_incomplete").alias("dropped_for_nulls"))
+        kept = target.put_batch(counted.where("_incomplete IS NULL").drop("_incomplete"), batch.name)
         report.put_batch(warehouse.log_entry(orders_kept=kept, **seen.get), batch.name)
 
-    firsts = messages.selectExpr("*", identity).dropDuplicates(["_identity"]).drop("_identity")
-    return start(target, firsts, load, every)
+    return start(target, once_each(orders, orders.columns), load, every)
 
 
 def enrich_orders(
@@ -68,4 +66,4 @@ def enrich_orders(
             log.warning(warning)
         target.put_batch(facts, batch.name)
 
-    return start(target, messages.dropDuplicates(["message_id"]), load, every)
+    return start(target, once_each(messages, ["message_id"]), load, every)

@@ -7,9 +7,10 @@ partition or stores absolute values, so it can be repeated, also when the batch
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -50,6 +51,20 @@ def parquet_stream(
     return reader.parquet(f"{folder}/{pattern}" if folder else pattern)
 
 
+def once_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late its copies come.
+
+    In a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would all go to one task.
+    Hence the tasks that read them first drop the copies within each Arrow batch.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
+
+
 def start(
     target: Table,
     stream: DataFrame,

@@ -116,7 +116,7 @@ def _landing_files() -> list[dict]:
         {
             "object_name": name,
             "updated_at": midnight + timedelta(seconds=number % 3 - 1),
-            "size_bytes": 10**6 if name.endswith("repeats.csv") else len((content or "").encode()),
+            "size_bytes": 10**8 if name.endswith("repeats.csv") else len((content or "").encode()),
             "content": content,
         }
         for number, (name, content) in enumerate(FILES.items())
