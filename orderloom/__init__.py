@@ -10,6 +10,7 @@ from orderloom.plans.forecast import (
     forecast_both,
     forecast_closed_form,
     forecast_pooled,
+    forecast_reconciled,
     forecast_regression,
 )
 from orderloom.plans.full_run import run_all
@@ -36,6 +37,7 @@ __all__ = [
     "forecast_both",
     "forecast_closed_form",
     "forecast_pooled",
+    "forecast_reconciled",
     "forecast_regression",
     "ingest",
     "ingest_lookups",

@@ -25,6 +25,8 @@ from orderloom.sources.landing import list_objects
 from orderloom.streaming.files import watch_landing
 from orderloom.warehouse.datasets import DW, RAW, Warehouse
 
+MODELS = ("both", ADDITIVE, forecast.REGRESSION, "closed_form", "pooled", "best", "reconciled")
+
 Outcomes = Mapping[str, Outcome]
 
 
@@ -69,6 +71,7 @@ def _forecast(warehouse: Warehouse, options: Namespace) -> Outcomes:
         "closed_form": forecast.forecast_closed_form,
         "pooled": partial(forecast.forecast_pooled, model_type=options.trees),
         "best": forecast.forecast_best_model,
+        "reconciled": forecast.forecast_reconciled,
     }
     series = forecast.Series(options.by, options.date_column, options.amount_column, options.horizon)
     names = {kind: name for kind, name in (("table", options.table), ("view", options.view)) if name}
@@ -129,14 +132,14 @@ def _parser() -> ArgumentParser:
 
     option, series = command("forecast", _forecast), forecast.Series()
     option("source", nargs="?", default=f"{DW}.{FACT_TABLE}", help="DATASET.TABLE of the orders")
-    option("--model", default="both", choices=("both", ADDITIVE, forecast.REGRESSION, "closed_form", "pooled", "best"))
+    option("--model", default="both", choices=MODELS)
     option("--trees", default=RANDOM_FOREST, help=f"{RANDOM_FOREST} or {BOOSTED_TREES}")
     option("--by", nargs="+", default=(), metavar="COLUMN", help="forecast one series per value of these columns")
     option("--date-column", default=series.date_column)
     option("--amount-column", default=series.amount_column)
     option("--horizon", type=int, default=series.horizon, help="days ahead")
     option("--holiday-country", help="country code whose holidays the additive model uses")
-    option("--calendar", help="DATASET.TABLE of the holidays; the built-in one knows the US")
+    option("--calendar", help="DATASET.TABLE of the holidays; the built-in one knows the US and much of Europe")
     option("--extras", nargs="+", default=(), metavar="COLUMN", help="further columns for the regression")
     option("--table", help="name of the forecast table; for both models it must hold {model}")
     option("--view", help="name of its view, likewise")

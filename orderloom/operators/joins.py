@@ -13,7 +13,6 @@ from orderloom.sources.sizes import Measured, measure
 
 BROADCAST_SETTING = "spark.orderloom.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
-MAX_HOT_KEYS = 1000
 KEY_SAMPLE = 0.05
 # Salts reach their tasks by a hash, so it takes several per task to load the tasks evenly.
 SALTS_PER_TASK = 4
@@ -44,16 +43,24 @@ def join_measured(
 
 
 def _salt_hot_keys(rows: DataFrame, other: DataFrame, other_keys: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Spread the most frequent keys over all tasks. Any key with more than a task's share of the rows is among them.
+    """Spread the hot keys over all tasks.
 
-    A sample of the keys finds them; it decides only where rows are joined, never whether. The salt is the number of the
-    input partition, which also spreads rows that are copies of each other.
+    The salt is the number of the input partition, which also spreads rows that are copies of each other.
     """
     tasks = task_count(rows.sparkSession)
     salts = SALTS_PER_TASK * tasks
     key_hash, other_hash = f"xxhash64({listed(other_keys)})", f"xxhash64({listed(other_keys.values())})"
-    sampled = rows.selectExpr(f"{key_hash} AS key").sample(KEY_SAMPLE, seed=0).groupBy("key").count()
-    hot = [row.key for row in sampled.orderBy(F.desc("count")).take(min(2 * tasks, MAX_HOT_KEYS))]
+    hot = _hot_keys(rows.selectExpr(f"{key_hash} AS key"), tasks)
     salt = f"if({is_among(key_hash, hot)}, spark_partition_id() % {salts}, 0) AS _salt"
     every_salt = f"explode(sequence(0, if({is_among(other_hash, hot)}, {salts - 1}, 0))) AS _other_salt"
     return rows.selectExpr("*", salt), other.selectExpr("*", every_salt).hint("merge")
+
+
+def _hot_keys(keys: DataFrame, tasks: int) -> list[int]:
+    """The keys with more than half a task's share of the rows, so fewer than twice as many as there are tasks.
+
+    A sample finds them. It decides only where rows are joined, never whether.
+    """
+    counts = keys.sample(KEY_SAMPLE, seed=0).groupBy("key").count()
+    hot = counts.where(F.col("count") * 2 * tasks > counts.agg(F.sum("count")).scalar())
+    return [row.key for row in hot.collect()]

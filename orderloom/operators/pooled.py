@@ -22,11 +22,12 @@ from orderloom.models.trees import SEED, TREES, boosting_rounds
 from orderloom.operators.forecasting import BOOSTED_TREES, apply_to_series, tree_model
 from orderloom.operators.joins import join_measured
 from orderloom.operators.series import HORIZON, over_series, with_future
-from orderloom.session import task_count
 from orderloom.sources.scratch import Scratch
 
 SIZE_CLASSES = 32
 FOREST_DEPTH = 8
+# Every task of a forest sends a histogram for every node, so the number of tasks follows the cells, not the cluster.
+CELLS_PER_TASK = 10_000
 
 _FEATURES = [*CALENDAR_FEATURES, "size_class"]
 _CELL = ["size_class", "ds"]
@@ -85,7 +86,7 @@ def _forest_of_cells(cells: DataFrame) -> DataFrame:
         featureSubsetStrategy="all",
         seed=SEED,
     )
-    training = cells.frame.where("weight > 0").repartition(task_count(cells.frame.sparkSession), *_CELL)
+    training = cells.frame.where("weight > 0").repartition(cells.rows // CELLS_PER_TASK + 1, *_CELL)
     stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), trees]
     model = Pipeline(stages=stages).fit(training.sortWithinPartitions(*_CELL))
     return model.transform(cells.frame).select(*_CELL, "prediction")

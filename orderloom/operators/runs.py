@@ -17,6 +17,7 @@ from orderloom.operators.forecasting import ADDITIVE, FORECAST_VALUES
 from orderloom.operators.joins import join_measured
 from orderloom.operators.quality import quantile_estimates
 from orderloom.operators.series import over_series
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
 
 # Sales within half a cent of a bound are inside the range.
@@ -25,6 +26,8 @@ BOUND_TOLERANCE = 0.005
 BOUNDS = ("forecast_lower_bound", "forecast_upper_bound")
 HAS_RANGE = f"coalesce({' AND '.join(map(is_finite, BOUNDS))}, false)"
 
+_WEEK_AHEAD = "int(ceil(datediff(forecast_date, run_date) / 7)) AS week_ahead"
+
 
 def outside_range(value: str, tolerance: float = BOUND_TOLERANCE) -> str:
     """``below`` or ``above`` if the value lies beyond a bound by more than the tolerance, else null."""
@@ -121,10 +124,25 @@ def accuracy(runs: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFram
 
 def error_bands(runs: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model and week ahead: the estimated p10, median and p90 of actual divided by forecast sales."""
-    week_ahead = F.expr("int(ceil(datediff(forecast_date, run_date) / 7)) AS week_ahead")
     ratios = quantile_estimates("y / forecasted_sales", ratio_p10=0.1, ratio_p50=0.5, ratio_p90=0.9)
     scored = _with_actuals(runs.where("forecasted_sales > 0").drop(*BOUNDS), daily, keys)
-    return scored.groupBy("model", week_ahead).agg(*exprs("count(*) AS n", *ratios))
+    return scored.groupBy("model", F.expr(_WEEK_AHEAD)).agg(*exprs("count(*) AS n", *ratios))
+
+
+def calibrated_ranges(runs: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest predictions of each series and model, with the 80% range that the model's ``error_bands`` imply.
+
+    ``ratios_seen`` tells how many past errors the range rests on. There is none for a forecast that is not above 0.
+    """
+    bands = Scratch(runs.sparkSession).save_measured(error_bands(runs, daily, keys))
+    newest = predictions(newest_runs(runs, [*keys, "model"])).drop(*BOUNDS)
+    ranged = join_measured(newest.selectExpr("*", _WEEK_AHEAD), bands, ["model", "week_ahead"], nulls_match=False)
+    return ranged.selectExpr(
+        *map(quote, newest.columns),
+        "if(forecasted_sales > 0, forecasted_sales * ratio_p10, NULL) AS range_low",
+        "if(forecasted_sales > 0, forecasted_sales * ratio_p90, NULL) AS range_high",
+        "coalesce(n, 0) AS ratios_seen",
+    )
 
 
 def expected_ranges(runs: DataFrame, keys: Sequence[str]) -> DataFrame:

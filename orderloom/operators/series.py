@@ -7,13 +7,14 @@ that bound is what lets later steps take a series in one window or one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.cells import as_number
 from orderloom.functions.dates import as_day
-from orderloom.functions.sql import exprs, listed, quote
+from orderloom.functions.sql import exprs, listed, literal, quote
 from orderloom.functions.values import is_finite, present
 from orderloom.outcome import ERROR, SUCCESS
 
@@ -70,6 +71,16 @@ def with_future(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -
     )
 
 
+def with_quiet_days(daily: DataFrame, keys: Sequence[str], last_day: date | None) -> DataFrame:
+    """The series with ``y`` = 0 on each day without orders, from each one's first day up to a common last day."""
+    quiet_until = f"coalesce(date_sub(lead(ds) {over_series(keys, 'ORDER BY ds')}, 1), {literal(last_day)})"
+    return (
+        daily.selectExpr(*map(quote, keys), "y", "ds AS _sold_on", f"{quiet_until} AS _until")
+        .selectExpr("*", "explode(sequence(unix_date(_sold_on), unix_date(_until))) AS _day")
+        .selectExpr(*map(quote, keys), "date_from_unix_date(_day) AS ds", "if(_day = unix_date(_sold_on), y, 0) AS y")
+    )
+
+
 def future_days(days: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """Per key, the days ``ds`` after its last one, with ``days_ahead`` from 1. Takes daily or single orders."""
     last_days = days.groupBy(*keys).agg(F.expr("max(ds) AS last_day"))

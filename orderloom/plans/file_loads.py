@@ -71,7 +71,7 @@ def load_typed_rows(
 ) -> Outcome:
     """Replace one table by the cleaned rows of all files, in a fixed schema. Each row names its file and record."""
     rows = typed_rows(read_pieces(as_objects(warehouse.spark, landing)), schema)
-    written = warehouse.table(dataset, table).replace(rows.drop("last_record_no"))
+    written = warehouse.table(dataset, table).replace(rows)
     return Outcome(status=SUCCESS, message=f"Loaded {written} rows into {dataset}.{table}.", rows=written)
 
 

@@ -32,12 +32,13 @@ from orderloom.operators.forecasting import (
     with_holidays,
 )
 from orderloom.operators.pooled import pooled_forecast
+from orderloom.operators.reconciling import reconciled_forecast
 from orderloom.operators.seasonal import closed_form_forecast
 from orderloom.operators.series import AMOUNT_COLUMN, DATE_COLUMN, HORIZON, daily_totals, with_future
 from orderloom.operators.stacking import union_all
 from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, logged
 from orderloom.session import side_by_side
-from orderloom.sources.holidays import us_calendar
+from orderloom.sources.holidays import public_holidays
 from orderloom.sources.sizes import measure
 from orderloom.warehouse.datasets import ANALYTICS, Warehouse, checked_name
 from orderloom.warehouse.tables import no_rows
@@ -100,14 +101,14 @@ def forecast_additive(
     Args:
         holiday_country: Use this country's holidays for all series. An unknown one gives a warning and no holidays.
         holiday_key: Or use each series' own holidays: the key column that holds its country code.
-        calendar: ``country_code``, ``holiday_date`` and ``holiday_name``. The default knows the US only.
+        calendar: ``country_code``, ``holiday_date`` and ``holiday_name``. The default is ``sources.holidays``.
     """
     days = with_future(deal_out(series.daily(warehouse.read(source)), series.keys), series.keys, series.horizon)
     holidays, warnings = "without holidays", []
     if holiday_country and holiday_key:
         raise ValueError("Give a holiday country or a holiday key, not both.")
     if holiday_country or holiday_key:
-        calendar = us_calendar(warehouse.spark) if calendar is None else warehouse.read(calendar)
+        calendar = public_holidays(warehouse.spark) if calendar is None else warehouse.read(calendar)
         listed = measure(calendar.where(F.col("country_code") == holiday_country) if holiday_country else calendar)
         days = with_holidays(days, listed, holiday_key)
         if holiday_country and not listed.rows:
@@ -196,6 +197,19 @@ def forecast_best_model(
     return _publish(warehouse, frame, series, table, view, "best", "each series' best model", "best_model")
 
 
+@_reporting_errors
+def forecast_reconciled(
+    warehouse: Warehouse,
+    source: DataFrame | str,
+    series: Series,
+    table: str = "reconciled_forecast_data",
+    view: str = "v_reconciled_forecast",
+) -> ForecastOutcome:
+    """Publish the future days of additive forecasts per key that add up to the forecast of their total."""
+    frame = reconciled_forecast(series.daily(warehouse.read(source)), series.keys, series.horizon)
+    return _publish(warehouse, frame, series, table, view, "reconciled", "additive models that agree with their total")
+
+
 def forecast_both(
     warehouse: Warehouse,
     source: DataFrame | str,

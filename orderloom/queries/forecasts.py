@@ -55,6 +55,12 @@ def forecast_additive_by_country(spark: SparkSession, data_dir: str) -> DataFram
     return _published(outcome, "country", "forecast_date", *FORECAST_VALUES, "actual_sales")
 
 
+def forecast_reconciled_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country 30 days ahead, adjusted so that the countries add up to the forecast of the total."""
+    outcome = forecast.forecast_reconciled(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders(), BY_COUNTRY)
+    return _published(outcome, "country", "forecast_date", *FORECAST_VALUES, "base_forecast", "total_forecast")
+
+
 def forecast_closed_form_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product 30 days ahead from a line and seasonal means, with an 80% interval."""
     outcome = forecast.forecast_closed_form(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders(), BY_PRODUCT)
@@ -81,6 +87,13 @@ def forecast_trees_extra_features(spark: SparkSession, data_dir: str) -> DataFra
     return _published(outcome, "forecast_date", *FORECAST_VALUES, F.lit(len(outcome.features)).alias("feature_count"))
 
 
+def forecast_trees_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random forest whose extra columns, the numeric ones too, keep their last known values in the future."""
+    orders, extras = Inputs(spark, data_dir).shop_orders(), ["country", "quantity", "price"]
+    outcome = forecast.forecast_regression(Warehouse.scratch(spark), orders, extras=extras, carry_forward=True)
+    return _published(outcome, "forecast_date", *FORECAST_VALUES, F.lit(len(outcome.features)).alias("feature_count"))
+
+
 def forecast_forest_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """One random forest per country."""
     outcome = forecast.forecast_regression(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders(), BY_COUNTRY)

@@ -66,3 +66,9 @@ def approx_forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame
     """80% error ranges per model and week ahead, which give the tree models the bounds that they lack."""
     inputs = Inputs(spark, data_dir)
     return runs.error_bands(inputs.table(RUNS), daily_totals(inputs.shop_orders(), PRODUCT), PRODUCT)
+
+
+def forecast_calibrated_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's newest forecasts, tree models included, with an 80% range from their model's past errors."""
+    inputs = Inputs(spark, data_dir)
+    return runs.calibrated_ranges(inputs.table(RUNS), daily_totals(inputs.shop_orders(), PRODUCT), PRODUCT)

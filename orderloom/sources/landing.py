@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pyarrow as pa
@@ -24,6 +25,9 @@ from orderloom.session import ship_code_with_tasks, task_count
 from orderloom.sources.files import Files
 from orderloom.sources.scratch import Scratch
 
+# Fetching a small object is mostly waiting for the store, so a task fetches several at a time.
+FETCHES_AT_ONCE = 8
+
 _ENTRY_COLUMNS = "path string, is_folder boolean, micros bigint, size_bytes bigint"
 _ENTRY_SCHEMA = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "micros": pa.int64(), "size_bytes": pa.int64()}
@@ -104,16 +108,21 @@ def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _fetch_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     opened: dict = {}
-    for row in (batch.take([index]) for batch in batches for index in range(batch.num_rows)):
-        path, start, end = (row[name][0].as_py() for name in ("path", "start", "end"))
-        system, inner = _locate(path, opened)
+
+    def fetch(wanted: dict) -> tuple[int, str | None]:
+        system, inner = _locate(wanted["path"], opened)
         try:
             with io.BufferedReader(system.open_input_file(inner)) as stream:
-                start, text = _read_lines(stream, start, end)
+                return _read_lines(stream, wanted["start"], wanted["end"])
         except (OSError, UnicodeDecodeError):
-            text = None
-        moved = row.set_column(row.schema.get_field_index("start"), "start", pa.array([start], pa.int64()))
-        yield moved.append_column("content", pa.array([text], pa.string()))
+            return wanted["start"], None
+
+    groups = (batch.slice(at, FETCHES_AT_ONCE) for batch in batches for at in range(0, len(batch), FETCHES_AT_ONCE))
+    with ThreadPoolExecutor(FETCHES_AT_ONCE) as pool:
+        for rows in groups:
+            starts, texts = zip(*pool.map(fetch, rows.select(["path", "start", "end"]).to_pylist()))
+            moved = rows.set_column(rows.schema.get_field_index("start"), "start", pa.array(starts, pa.int64()))
+            yield moved.append_column("content", pa.array(texts, pa.string()))
 
 
 def _read_lines(stream: io.BufferedReader, start: int, end: int) -> tuple[int, str]:

@@ -32,9 +32,10 @@ def clean_orders(
     """
     target, report = warehouse.table(RAW, table), warehouse.table(OPS, f"{table}_report")
     fields = messages.drop(*MESSAGE_ORDER).schema.fields
-    # State compares bytes, and adding zero gives -0.0 those of 0.0. An incomplete message is told apart by its id too.
-    values = (f"{quote(each.name)}{' + 0' * (each.dataType == DoubleType())} AS {quote(each.name)}" for each in fields)
-    orders = nan_to_null(messages).selectExpr(*values, f"if({any_missing(fields)}, message_id, NULL) AS _incomplete")
+    # State compares bytes, and adding zero gives -0.0 those of 0.0.
+    numbers = {each.name: F.col(quote(each.name)) + 0 for each in fields if each.dataType == DoubleType()}
+    id_if_incomplete = F.when(F.expr(any_missing(fields)), F.col("message_id"))
+    orders = nan_to_null(messages).withColumns({**numbers, "_incomplete": id_if_incomplete}).drop(*MESSAGE_ORDER)
 
     def load(batch: MicroBatch) -> None:
         seen = Observation()

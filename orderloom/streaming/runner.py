@@ -60,7 +60,8 @@ def once_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            alike = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
 
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
-from orderloom.operators.csv_rows import records_of
+from orderloom.operators.csv_rows import distinct_records, records_of
 from orderloom.sources.csv_files import BROKEN, NO_CONTENT, read_pieces
 from orderloom.sources.landing import list_objects
 from tests.odd_tables import FILES
@@ -59,6 +60,26 @@ def test_random_texts_are_cut_like_a_slow_reader_does(spark, tmp_path, block_byt
     assert_same_rows(found, [record for name, text in files.items() for record in expected_records(name, text)])
 
 
+@pytest.mark.parametrize("block_bytes", [40, 1 << 20])
+@pytest.mark.parametrize("markers", [[], ["", "NA"], ["a,NA", '"', "^]"]], ids=["none", "plain", "awkward"])
+def test_random_records_are_judged_and_counted_like_their_cells(spark, tmp_path, block_bytes, markers):
+    chance, cells = random.Random(5), ["a", '"a"', "", '""', "NA", '"N"A', 'N"A', '"a,NA"', '""""', "^]"]
+    files, expected = {}, []
+    for name in (f"{number}.csv" for number in range(20)):
+        files[name] = "\n".join(["a,a", *(",".join(chance.choices(cells, k=chance.randint(1, 3))) for _ in range(60))])
+        records = [tuple(record) for record in read_slowly(files[name])[1:]]
+        expected.append((name, 0, 1, "header"))
+        for record, copies in Counter(records).items():
+            is_complete = len(record) == 2 and not set(record) & set(markers)
+            kind = "overlong" if len(record) > 2 else "complete" if is_complete else "has_null"
+            expected.append((name, records.index(record) + 1, copies, kind))
+
+    pieces = read_pieces(list_objects(spark, write_files(tmp_path, files)), block_bytes)
+
+    found = distinct_records(pieces, null_markers=markers)
+    assert_same_rows(found.select("object_name", "record_no", "copies", "kind"), expected)
+
+
 def test_long_cells_and_long_runs_of_blank_lines_are_read_whole(spark, tmp_path):
     text = 'a,b\n"' + 'x"",\n' * 100_000 + '",' + 'y"' * 100_000 + "\n" * 100_000 + "1,2"
 

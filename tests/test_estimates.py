@@ -7,7 +7,7 @@ import math
 import pytest
 
 from orderloom.queries import raw, reports
-from tests.support import duck
+from tests.support import assert_same_rows, duck, rows_of
 
 pytestmark = pytest.mark.parametrize("tables", ["odd", "sf0.1", "empty"])
 
@@ -75,3 +75,19 @@ def test_forecast_error_bands(spark, data_dirs, tables):
         ratios = exact[row.model, row.week_ahead]
         assert row.n == len(ratios)
         assert_near_quantiles({0.1: row.ratio_p10, 0.5: row.ratio_p50, 0.9: row.ratio_p90}, ratios, 0.01)
+
+
+def test_calibrated_ranges_scale_the_newest_forecasts_by_the_error_bands(spark, data_dirs, tables):
+    sql = """
+        SELECT DISTINCT product, model, forecast_date, run_date, forecasted_sales FROM (
+            FROM published_forecasts QUALIFY run_date = max(run_date) OVER (PARTITION BY product, model)
+        ) WHERE forecast_date > run_date AND isfinite(forecasted_sales)
+    """
+    bands = reports.approx_forecast_error_bands(spark, data_dirs[tables]).collect()
+    by_week, expected = {(band.model, band.week_ahead): band for band in bands}, []
+    for product, model, day, run_date, sales in rows_of(duck(data_dirs[tables], sql)):
+        band = by_week.get((model, math.ceil((day - run_date).days / 7)))
+        bounds = (sales * band.ratio_p10, sales * band.ratio_p90) if band and sales > 0 else (None, None)
+        expected.append((product, model, day, run_date, sales, *bounds, band.n if band else 0))
+
+    assert_same_rows(reports.forecast_calibrated_ranges(spark, data_dirs[tables]), expected)

@@ -7,8 +7,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom import Series, forecast_additive, forecast_both, forecast_closed_form, forecast_regression
-from orderloom.sources.holidays import us_calendar
+from orderloom import (
+    Series,
+    forecast_additive,
+    forecast_both,
+    forecast_closed_form,
+    forecast_reconciled,
+    forecast_regression,
+)
+from orderloom.sources.holidays import public_holidays
 from orderloom.sources.schemas import FORECAST
 from tests.support import assert_same_rows, rows_of
 
@@ -104,9 +111,36 @@ def test_numeric_extras_are_used_only_when_they_are_carried_forward(warehouse, o
     assert carried.frame.agg(F.min("forecasted_sales")).first()[0] > 145
 
 
+def test_reconciled_parts_meet_days_that_they_never_saw(warehouse, orders):
+    steady = orders.where("visitors < 100")
+    weekly = steady.where("visitors % 7 = 0").withColumn("shop", F.lit(None))
+    sales = steady.unionByName(weekly)
+
+    outcome = forecast_reconciled(warehouse, sales.where("visitors < 95"), PER_SHOP)
+
+    actual = {(row.shop, row.order_date): row.total_amount for row in sales.collect()}
+    published = warehouse.read("BI.v_reconciled_forecast").collect()
+    assert (outcome.status, len(published)) == ("success", 10)
+    for row in published:
+        assert row.forecasted_sales == pytest.approx(actual.get((row.shop, row.forecast_date), 0), abs=1)
+    assert "needs keys" in forecast_reconciled(warehouse, sales, Series()).message
+
+
+def holidays_of(spark, country, year):
+    calendar = public_holidays(spark, year, year).where(F.col("country_code") == country)
+    return dict(calendar.select("holiday_name", "holiday_date").collect())
+
+
 def test_the_built_in_calendar_moves_with_the_weekdays(spark):
-    days = dict(us_calendar(spark, 2025, 2025).select("holiday_name", "holiday_date").collect())
+    days = holidays_of(spark, "US", 2025)
 
     assert len(days) == 11
     assert (days["Memorial Day"], days["Labor Day"]) == (date(2025, 5, 26), date(2025, 9, 1))
     assert days["Thanksgiving Day"] == date(2025, 11, 27)
+    assert "Juneteenth" not in holidays_of(spark, "US", 2020)
+
+
+def test_the_built_in_calendar_moves_with_both_easters(spark):
+    assert holidays_of(spark, "DE", 2024)["Whit Monday"] == date(2024, 5, 20)
+    assert holidays_of(spark, "GR", 2024)["Whit Monday"] == date(2024, 6, 24)
+    assert holidays_of(spark, "UK", 2024) == holidays_of(spark, "GB", 2024) != {}

@@ -1,4 +1,4 @@
-"""The fitted forecasts, for which no SQL exists: the right rows on any tables, and accuracy on the largest ones."""
+"""The fitted forecasts, for which no SQL exists: the right rows on any tables, and accuracy on the larger ones."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ from orderloom.queries import forecasts, series
 from orderloom.queries.statements import statement
 from tests.support import assert_same_rows, duck
 
-pytestmark = pytest.mark.parametrize("tables", ["odd", "sf0.1", "empty"])
+pytestmark = pytest.mark.parametrize("tables", ["odd", "sf0.01", "sf0.1", "empty"])
 
+# The tables with enough orders for the patterns of the total to show, and those with enough for single countries too.
+PATTERNED = ("sf0.01", "sf0.1")
 LARGE = "sf0.1"
 BOUNDS = ["forecast_lower_bound", "forecast_upper_bound"]
 
@@ -103,10 +105,10 @@ def assert_within_history(forecast, y):
 def test_additive_total(result, history, tables):
     pairs = paired(result(forecasts.forecast_additive_publish), history(), min_days=2)
 
-    assert_additive(pairs, 30, tables == LARGE)
+    assert_additive(pairs, 30, tables in PATTERNED)
     for forecast, y in pairs:
         assert list(forecast.index[forecast.is_future]) == days_after(y)
-        assert tables != LARGE or is_near_recent_level(forecast.forecasted_sales[-30:], y)
+        assert tables not in PATTERNED or is_near_recent_level(forecast.forecasted_sales[-30:], y)
 
 
 def test_additive_with_holidays(result, history, data_dirs, tables):
@@ -114,18 +116,18 @@ def test_additive_with_holidays(result, history, data_dirs, tables):
 
     pairs = paired(result(forecasts.forecast_additive_holidays_publish), history(source="us_orders"), min_days=2)
 
-    assert_additive(pairs, 60, tables == LARGE)
+    assert_additive(pairs, 60, tables in PATTERNED)
     for forecast, y in pairs:
         assert list(forecast.is_holiday) == list(forecast.index.isin(listed.to_pylist()))
         assert (forecast.holiday_effect[~forecast.is_holiday] == 0).all()
         errors = y - forecast.forecasted_sales[y.index]
-        assert tables != LARGE or rmse(errors) < rmse(errors + forecast.holiday_effect[y.index])
+        assert tables not in PATTERNED or rmse(errors) < rmse(errors + forecast.holiday_effect[y.index])
 
 
 def test_additive_per_country(result, history, tables):
     pairs = paired(result(forecasts.forecast_additive_by_country), history("country"), "country", min_days=2)
 
-    assert_additive(pairs, 30, tables == LARGE)
+    assert_additive(pairs, 30, tables in PATTERNED)
 
 
 def test_chain_from_landed_files(result, data_dirs, tables):
@@ -158,7 +160,7 @@ def test_random_forest_total(result, history, tables):
     assert rows[BOUNDS].isna().all(axis=None)
     for forecast, y in paired(rows, history()):
         assert_within_history(forecast, y)
-        assert tables != LARGE or follows_history(forecast.forecasted_sales, y)
+        assert tables not in PATTERNED or follows_history(forecast.forecasted_sales, y)
 
 
 def test_boosted_trees_total(result, history, tables):
@@ -167,7 +169,7 @@ def test_boosted_trees_total(result, history, tables):
     assert rows[BOUNDS].isna().all(axis=None) and np.isfinite(rows.forecasted_sales).all()
     for forecast, y in paired(rows, history(amount="item_total")):
         assert list(forecast.index) == days_after(y, 60)
-        assert tables != LARGE or follows_history(forecast.forecasted_sales, y)
+        assert tables not in PATTERNED or follows_history(forecast.forecasted_sales, y)
 
 
 def test_forest_with_extra_features(result, history, data_dirs, tables):
@@ -180,7 +182,26 @@ def test_forest_with_extra_features(result, history, data_dirs, tables):
     for forecast, y in paired(result(forecasts.forecast_trees_extra_features), history()):
         assert_within_history(forecast, y)
         assert set(forecast.feature_count) == set(duck(data_dirs[tables], sql)[0].to_pylist())
-        assert tables != LARGE or is_near_recent_level(forecast.forecasted_sales, y, factor=2)
+        assert tables not in PATTERNED or is_near_recent_level(forecast.forecasted_sales, y, factor=2)
+
+
+def test_forest_with_extras_carried_forward(result, history, tables):
+    for forecast, y in paired(result(forecasts.forecast_trees_carry_forward), history()):
+        assert_within_history(forecast, y)
+        assert tables not in PATTERNED or is_near_recent_level(forecast.forecasted_sales, y)
+
+
+def test_countries_add_up_to_their_total(result, history, tables):
+    rows = result(forecasts.forecast_reconciled_by_country)
+
+    assert rows.empty == (not history())
+    for y in history().values():
+        by_day = rows.groupby("forecast_date")
+        total = by_day.total_forecast.first()
+        assert list(total.index) == days_after(y) and len(set(by_day.size())) == 1
+        assert by_day.forecasted_sales.sum().to_numpy() == pytest.approx(total.to_numpy(), abs=1e-3)
+        assert rows.forecasted_sales.between(rows.forecast_lower_bound, rows.forecast_upper_bound).all()
+        assert tables not in PATTERNED or follows_history(total, y)
 
 
 def test_forest_per_country(result, history, tables):
@@ -204,7 +225,7 @@ def test_one_model_for_all_products(result, history, tables, query):
     for forecast, y in pairs:
         assert list(forecast.index) == days_after(y) and np.isfinite(forecast.forecasted_sales).all()
         assert (forecast.history_days.iloc[0], forecast.history_mean.iloc[0]) == pytest.approx((len(y), y.mean()))
-    if tables == LARGE:
+    if tables in PATTERNED:
         means = pd.DataFrame([(forecast.forecasted_sales.mean(), y.mean()) for forecast, y in pairs if len(y) >= 60])
         assert means.rank().corr().iloc[0, 1] >= 0.7
 
@@ -234,7 +255,7 @@ def test_both_models_report(result, history, tables):
         ["success", len(y), "additive_forecast_data", "v_additive_forecast", len(y) + 30, y.index[0], last],
         ["success", len(y), "regression_forecast_data", "v_regression_forecast", 30, days_after(y)[0], last],
     ]
-    assert tables != LARGE or (report.future_total / y[-56:].mean()).between(20, 45).all()
+    assert tables not in PATTERNED or (report.future_total / y[-56:].mean()).between(20, 45).all()
 
 
 def test_learned_models_beat_the_mean_on_held_out_days(result, history, tables):

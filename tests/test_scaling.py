@@ -11,17 +11,21 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.csv_rows import dealt_records
-from orderloom.operators.joins import join_measured
+from orderloom.operators.changes import apply_changes
+from orderloom.operators.csv_rows import dealt_records, distinct_records
+from orderloom.operators.joins import BROADCAST_SETTING, join_measured
 from orderloom.operators.lookups import enrich
+from orderloom.operators.quality import distinct_fingerprints, distinct_rows
 from orderloom.operators.ranking import number_within
 from orderloom.operators.seasonal import closed_form_forecast
 from orderloom.operators.series import daily_totals
 from orderloom.queries.inputs import Inputs
+from orderloom.session import session_defaults
 from orderloom.sources.csv_files import read_pieces
+from orderloom.sources.landing import list_objects
 from orderloom.sources.scratch import CHECKPOINT_SETTING, Scratch, checkpoint_root
 from orderloom.sources.sizes import measure
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_files
 
 
 @pytest.fixture
@@ -76,6 +80,38 @@ def test_a_large_file_is_cleaned_by_many_tasks(spark, uncoalesced):
     )
 
     assert largest_share(dealt_records(read_pieces(landing))) < 0.6
+    assert largest_share(distinct_records(read_pieces(landing))) < 0.6
+
+
+def test_small_files_are_cleaned_by_the_tasks_that_read_them(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{number}.csv": 'a\n1\na\n"1"\n' for number in range(20)})
+    pieces = read_pieces(list_objects(spark, folder)).withColumn("read_by", F.spark_partition_id())
+
+    distinct = distinct_records(pieces, "read_by")
+
+    found = distinct.selectExpr("record_no", "record", "copies", "read_by = spark_partition_id()")
+    assert_same_rows(found, [(0, "a", 1, True), (1, "1", 2, True), (2, "a", 1, True)] * 20)
+
+
+def test_fingerprints_tell_apart_the_rows_that_differ(spark):
+    texts, numbers = "array(NULL, '', 'a', 'aa')", "array(NULL, double('NaN'), 0D, -0D, 1D)"
+    rows = spark.range(1).drop("id")
+    for name, values in {"a": texts, "b": texts, "x": numbers, "y": numbers}.items():
+        rows = rows.withColumn(name, F.expr(f"explode({values})"))
+
+    counted = ["_copies", "_has_null"]
+
+    assert_same_rows(distinct_fingerprints(rows).select(counted), distinct_rows(rows).select(counted))
+
+
+def test_many_inserts_do_not_make_a_merge_shuffle_the_stored_rows(spark):
+    stored = spark.range(1000).selectExpr("id", "'old' AS action")
+    changes = spark.range(990, 5000).selectExpr("id", "if(id < 1000, 'updated', 'inserted') AS action")
+
+    with session_defaults(spark, {BROADCAST_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = apply_changes(stored, measure(changes), ["id"])
+
+        assert (shuffles(merged), merged.count()) == (0, 5000)
 
 
 def test_numbering_by_ranges_equals_a_window(spark, uncoalesced):

@@ -13,7 +13,7 @@ from orderloom.queries.inputs import LOOKUP_TABLES, SHOP_TABLES, TABLES, Inputs
 from orderloom.queries.statements import statement
 from orderloom.sources.scratch import Scratch
 from orderloom.streaming import files, orders, totals
-from orderloom.streaming.runner import parquet_stream
+from orderloom.streaming.runner import once_each, parquet_stream
 from orderloom.warehouse.tables import Table
 from tests.support import assert_same_rows, duck, stopping_at, write_files
 
@@ -80,6 +80,18 @@ def test_messages_are_enriched_once(spark, data_dirs, feed_in_parts):
     assert_as_stated(warehouse.read("dw.feed_sales"), data_dirs, "stream_enrich_orders")
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    flood, folder = spark.range(50_000, numPartitions=2).selectExpr("least(id, 9) AS id"), str(tmp_path / "flood")
+    flood.write.parquet(folder)
+    writer = once_each(parquet_stream(spark, folder, flood.schema), ["id"]).writeStream.trigger(availableNow=True)
+
+    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numRowsUpdated == 10 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_corrections_withdraw_what_earlier_batches_counted(warehouse, data_dirs, feed_in_parts):
     feed_in_parts(lambda messages: totals.keep_daily_sales(warehouse, messages), ["order_feed"], totals.DAILY_SALES)
 
