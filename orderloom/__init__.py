@@ -17,7 +17,7 @@ from orderloom.plans.full_run import run_all
 from orderloom.plans.ingest import ingest, ingest_lookups
 from orderloom.plans.loads import MonthlyLayout, clean_table, load_table, reload_month
 from orderloom.plans.merges import add_to_daily_totals, merge_catalog_changes, merge_order_messages
-from orderloom.plans.reports import publish_category_rollup, write_charts, write_digest
+from orderloom.plans.reports import archive_forecast, publish_category_rollup, write_charts, write_digest
 from orderloom.plans.transform import transform
 from orderloom.session import build_session
 from orderloom.warehouse.datasets import Warehouse
@@ -30,6 +30,7 @@ __all__ = [
     "Warehouse",
     "add_to_daily_totals",
     "append_strict",
+    "archive_forecast",
     "build_session",
     "clean_table",
     "forecast_additive",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -13,21 +13,26 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.forecasting import ADDITIVE, BOOSTED_TREES, RANDOM_FOREST
 from orderloom.operators.lookups import COUNTRY, PRODUCT, Lookup
-from orderloom.outcome import ERROR, SUCCESS, Outcome, log
+from orderloom.outcome import ERROR, SUCCESS, Outcome, job, log
 from orderloom.plans import forecast
+from orderloom.plans.file_loads import append_strict, quarantine
 from orderloom.plans.full_run import run_all
 from orderloom.plans.ingest import ingest, ingest_lookups
-from orderloom.plans.loads import WRITE_MODES, WRITE_TRUNCATE, MonthlyLayout
-from orderloom.plans.reports import write_charts
+from orderloom.plans.loads import WRITE_MODES, WRITE_TRUNCATE, MonthlyLayout, clean_table
+from orderloom.plans.merges import merge_catalog_changes, merge_order_messages
+from orderloom.plans.reports import RUNS_TABLE, archive_forecast, write_charts, write_digest
 from orderloom.plans.transform import FACT_TABLE, transform
+from orderloom.queries.catalog import QUERIES, overview
 from orderloom.session import build_session
 from orderloom.sources.landing import list_objects
 from orderloom.streaming.files import watch_landing
-from orderloom.warehouse.datasets import DW, RAW, Warehouse
+from orderloom.warehouse.datasets import ANALYTICS, DW, RAW, Warehouse
 
 MODELS = ("both", ADDITIVE, forecast.REGRESSION, "closed_form", "pooled", "best", "reconciled")
 
 Outcomes = Mapping[str, Outcome]
+# Adds a command, and returns the function that adds its options.
+AddCommand = Callable[..., Callable[..., object]]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         log.warning("This session has no metastore, so later commands will not find the tables of this one.")
     outcomes = options.command(Warehouse(spark, options.warehouse, options.catalog_prefix), options)
     shown = ("status", "message", "rows", "warnings")
-    print(json.dumps({job: {name: getattr(outcome, name) for name in shown} for job, outcome in outcomes.items()}))
+    print(json.dumps({step: {name: getattr(outcome, name) for name in shown} for step, outcome in outcomes.items()}))
     return int(any(outcome.status == ERROR for outcome in outcomes.values()))
 
 
@@ -54,6 +59,31 @@ def _lookups(warehouse: Warehouse, options: Namespace) -> Outcomes:
     return {"lookups": ingest_lookups(warehouse, options.landing, lookups=_chosen_lookups(options))}
 
 
+def _append(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Append the flawless CSV files to one table, and refuse the others whole."""
+    return {"append": append_strict(warehouse, options.landing, options.table, options.dataset, options.batch)}
+
+
+def _quarantine(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """List the records and files that don't fit their header."""
+    return {"quarantine": quarantine(warehouse, options.landing)}
+
+
+def _clean(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Drop the incomplete and repeated rows of stored tables."""
+    return {table: clean_table(warehouse, table, options.dataset) for table in options.tables}
+
+
+def _merge_orders(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Fold new and corrected orders into the stored ones."""
+    return {"merge": merge_order_messages(warehouse, options.messages, options.table)}
+
+
+def _merge_catalog(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Fold landed change files into the product lookup."""
+    return {"merge": merge_catalog_changes(warehouse, options.landing, options.product_table)}
+
+
 def _transform(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Merge the raw tables, apply the lookups and load the fact table."""
     settings = {"raw": options.raw, "dw": options.dw, "write_mode": options.write_mode, "layout": options.monthly}
@@ -67,7 +97,7 @@ def _forecast(warehouse: Warehouse, options: Namespace) -> Outcomes:
     jobs = {
         "both": partial(forecast.forecast_both, **holidays, **trees),
         ADDITIVE: partial(forecast.forecast_additive, **holidays),
-        forecast.REGRESSION: partial(forecast.forecast_regression, **trees),
+        forecast.REGRESSION: partial(forecast.forecast_regression, **trees, carry_forward=options.carry_forward),
         "closed_form": forecast.forecast_closed_form,
         "pooled": partial(forecast.forecast_pooled, model_type=options.trees),
         "best": forecast.forecast_best_model,
@@ -76,7 +106,10 @@ def _forecast(warehouse: Warehouse, options: Namespace) -> Outcomes:
     series = forecast.Series(options.by, options.date_column, options.amount_column, options.horizon)
     names = {kind: name for kind, name in (("table", options.table), ("view", options.view)) if name}
     result = jobs[options.model](warehouse, options.source, series, **names)
-    return {options.model: result} if isinstance(result, Outcome) else result
+    outcomes = {options.model: result} if isinstance(result, Outcome) else result
+    if options.archive:
+        outcomes |= {f"{name}_run": archive_forecast(warehouse, run, options.archive) for name, run in outcomes.items()}
+    return outcomes
 
 
 def _chart(warehouse: Warehouse, options: Namespace) -> Outcomes:
@@ -84,6 +117,22 @@ def _chart(warehouse: Warehouse, options: Namespace) -> Outcomes:
     return {"chart": write_charts(warehouse, options.source, options.by)}
 
 
+def _digest(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Store one line per series and model about its newest archived forecast."""
+    return {"digest": write_digest(warehouse, options.runs, options.by)}
+
+
+def _query(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Run a ready-made query, and store its result in analytics under its name."""
+
+    @job("The query")
+    def query() -> Outcome:
+        written = warehouse.table(ANALYTICS, options.name).replace(QUERIES[options.name](warehouse.spark, options.data))
+        return Outcome(status=SUCCESS, message=f"Wrote {written} rows to {ANALYTICS}.{options.name}.", rows=written)
+
+    return {"query": query()}
+
+
 def _run(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Ingest, transform and forecast in one go."""
     lookups = _chosen_lookups(options)
@@ -108,11 +157,23 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--product-table", default=PRODUCT.table, help="name of the product lookup")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, job: Callable[[Warehouse, Namespace], Outcomes]) -> Callable[..., object]:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(command=job)
+    def command(name: str, run: Callable[[Warehouse, Namespace], Outcomes], **layout: object) -> Callable[..., object]:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **layout)
+        added.set_defaults(command=run)
         return added.add_argument
 
+    _add_file_commands(command)
+    _add_warehouse_commands(command)
+    _add_analytics_commands(command)
+    return parser
+
+
+def _add_file_commands(command: AddCommand) -> None:
+    option = command("run", _run)
+    option("landing", help="folder of the order files")
+    option("--lookups", help="folder of lookup files to load first")
+    option("--run-id", required=True, help="give the same id again to resume a stopped run")
+
     option = command("ingest", _ingest)
     option("landing", help="folder or file")
     option("--prefix", default="", help="take only the objects whose name below the folder starts like this")
@@ -123,6 +184,21 @@ def _parser() -> ArgumentParser:
     option = command("lookups", _lookups)
     option("landing", help="folder or file")
 
+    option = command("append", _append)
+    option("landing", help="folder or file")
+    option("table")
+    option("--dataset", default=RAW)
+    option("--batch", help="a name that makes this append safe to repeat")
+
+    option = command("quarantine", _quarantine)
+    option("landing", help="folder or file")
+
+    option = command("watch", _watch)
+    option("landing", help="folder")
+    option("--every", help='keep running, at an interval such as "1 minute"')
+
+
+def _add_warehouse_commands(command: AddCommand) -> None:
     option = command("transform", _transform)
     option("--raw", default=RAW, help="dataset of the source tables")
     option("--dw", default=DW, help="dataset of the lookups and the fact table")
@@ -130,6 +206,19 @@ def _parser() -> ArgumentParser:
     option("--write-mode", default=WRITE_TRUNCATE, choices=WRITE_MODES)
     option("--monthly", action="store_const", const=MonthlyLayout(), help="divide the table by month")
 
+    option = command("clean", _clean)
+    option("tables", nargs="+", metavar="TABLE")
+    option("--dataset", default=RAW)
+
+    option = command("merge-orders", _merge_orders)
+    option("messages", help="DATASET.TABLE of the order messages")
+    option("--table", default="orders", help=f"the stored orders in {DW}")
+
+    option = command("merge-catalog", _merge_catalog)
+    option("landing", help="folder or file")
+
+
+def _add_analytics_commands(command: AddCommand) -> None:
     option, series = command("forecast", _forecast), forecast.Series()
     option("source", nargs="?", default=f"{DW}.{FACT_TABLE}", help="DATASET.TABLE of the orders")
     option("--model", default="both", choices=MODELS)
@@ -141,6 +230,8 @@ def _parser() -> ArgumentParser:
     option("--holiday-country", help="country code whose holidays the additive model uses")
     option("--calendar", help="DATASET.TABLE of the holidays; the built-in one knows the US and much of Europe")
     option("--extras", nargs="+", default=(), metavar="COLUMN", help="further columns for the regression")
+    option("--carry-forward", action="store_true", help="with --model regression: extras keep their last values")
+    option("--archive", nargs="?", const=RUNS_TABLE, metavar="TABLE", help="also keep the forecast as a run")
     option("--table", help="name of the forecast table; for both models it must hold {model}")
     option("--view", help="name of its view, likewise")
 
@@ -148,12 +239,10 @@ def _parser() -> ArgumentParser:
     option("source", help="DATASET.NAME of a forecast table or view")
     option("--by", nargs="+", default=(), metavar="COLUMN", help="one chart per value of these columns")
 
-    option = command("run", _run)
-    option("landing", help="folder of the order files")
-    option("--lookups", help="folder of lookup files to load first")
-    option("--run-id", required=True, help="give the same id again to resume a stopped run")
+    option = command("digest", _digest)
+    option("runs", nargs="?", default=f"{ANALYTICS}.{RUNS_TABLE}", help="DATASET.TABLE of the archived runs")
+    option("--by", nargs="+", default=(), metavar="COLUMN", help="the keys of their series")
 
-    option = command("watch", _watch)
-    option("landing", help="folder")
-    option("--every", help='keep running, at an interval such as "1 minute"')
-    return parser
+    option = command("query", _query, epilog=overview(), formatter_class=RawDescriptionHelpFormatter)
+    option("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    option("data", help="folder of the input tables")

@@ -21,7 +21,7 @@ SEED = 42
 # A boosted leaf acts as if it had this many more rows without any error, so that single odd days weigh less.
 LEAF_SHRINKAGE = 1.0
 
-# Trees grow together as long as their feature values number about this many, which bounds a task's memory.
+# Trees grow together as long as their rows and histograms have about this many values, which bounds a task's memory.
 VALUES_AT_ONCE = 200_000
 
 
@@ -48,7 +48,8 @@ def forest(features: np.ndarray, y: np.ndarray, known: np.ndarray) -> np.ndarray
     draws = np.zeros((TREES, len(y)))
     draws[:, known] = np.random.default_rng(SEED).multinomial(size, np.full(size, 1 / size), TREES)
     (bins, binned), y, total = _bin(features), np.where(known, y, 0), 0.0
-    for some in np.array_split(draws, min(TREES * features.size // VALUES_AT_ONCE + 1, TREES)):
+    values_per_tree = features.size + (~known).sum() * len(bins.value)
+    for some in np.array_split(draws, min(TREES * values_per_tree // VALUES_AT_ONCE + 1, TREES)):
         tree, row = np.nonzero((some > 0) | ~known)
         rows = _Rows(binned[row], y[row], some[tree, row], node=tree, wanted=~known[row])
         total = total + _leaf_values(bins, rows)[rows.wanted].reshape(len(some), -1).sum(axis=0)
@@ -56,7 +57,7 @@ def forest(features: np.ndarray, y: np.ndarray, known: np.ndarray) -> np.ndarray
 
 
 def boosting_rounds(features: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:
-    """The predictions for all rows after 0, 1, ... ``ROUNDS`` trees. Rows of weight zero teach the model nothing."""
+    """The predictions for all rows after 0, 1, ... ``ROUNDS`` trees. A row counts ``weight`` times, or not at all."""
     (bins, binned), y = _bin(features), np.where(weight > 0, y, 0)
     predicted = np.full(len(y), np.average(y, weights=weight))
     yield predicted
@@ -93,46 +94,38 @@ def _leaf_values(bins: _Bins, rows: _Rows, max_depth: int | None = None, shrinka
 
 
 def _best_splits(bins: _Bins, rows: _Rows, shrinkage: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the feature and threshold that lower the squared error most; the threshold is NaN if none can."""
-    node_weight, node_sum = np.bincount(rows.node, rows.weight), np.bincount(rows.node, rows.weight * rows.y)
-    node, bin_, weights, sums = _histogram(bins, rows, len(node_weight))
+    """Per node, the feature and threshold that lower the squared error most; the threshold is NaN if none can.
 
-    # The bins of one node and feature form a run, which can be cut after any bin but its last.
-    run = node * rows.bins.shape[1] + bins.feature[bin_]
-    continues = run[1:] == run[:-1]
-    cuts = np.flatnonzero(continues)
-    run_start = np.maximum.accumulate(np.where(np.r_[False, continues], 0, np.arange(len(run))))[cuts]
-
-    def left_of_cuts(amounts: np.ndarray) -> np.ndarray:
-        so_far = np.cumsum(amounts)
-        return so_far[cuts] - (so_far - amounts)[run_start]
+    All arrays have a row per node and a column per bin, which stands for the cut after that bin.
+    """
+    weights, sums = _histograms(bins, rows)
+    node_weight, left_weight = _totals(bins, weights)
+    node_sum, left_sum = _totals(bins, sums)
 
     def score(total: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return total**2 / (weight + shrinkage)
-
-    at, left_weight, left_sum = node[cuts], left_of_cuts(weights), left_of_cuts(sums)
-    right = score(node_sum[at] - left_sum, node_weight[at] - left_weight)
-    gain = score(left_sum, left_weight) + right - score(node_sum, node_weight)[at]
-
-    # Of cuts that gain the same but for rounding, the first is taken.
-    best_gain = np.zeros(len(node_weight))
-    np.maximum.at(best_gain, at, gain)
-    best = cuts[gain >= best_gain[at] * (1 - 1e-9)]
-    nodes, first = np.unique(node[best], return_index=True)
-    feature, threshold = np.zeros(len(node_weight), int), np.full(len(node_weight), np.nan)
-    feature[nodes] = bins.feature[bin_[best[first]]]
-    threshold[nodes] = (bins.value[bin_[best[first]]] + bins.value[bin_[best[first] + 1]]) / 2
-    return feature, threshold
-
-
-def _histogram(bins: _Bins, rows: _Rows, nodes: int) -> tuple[np.ndarray, ...]:
-    """Node, bin, weight and weighted sum of each pair of node and bin that holds training rows, in that order."""
-    width, features = len(bins.value), rows.bins.shape[1]
+        return total**2 / np.maximum(weight + shrinkage, 1)
+
+    gain = score(left_sum, left_weight) + score(node_sum - left_sum, node_weight - left_weight)
+    gain = np.where((weights > 0) & (left_weight < node_weight), gain - score(node_sum, node_weight), -np.inf)
+
+    # Of cuts that gain the same but for rounding, the first is taken. It lies halfway to the next value in the node.
+    best_gain = gain.max(axis=1)
+    last_left = np.argmax(gain >= best_gain[:, None] * (1 - 1e-9), axis=1)
+    first_right = np.argmax((weights > 0) & (np.arange(len(bins.value)) > last_left[:, None]), axis=1)
+    threshold = (bins.value[last_left] + bins.value[first_right]) / 2
+    return bins.feature[last_left], np.where(best_gain >= 0, threshold, np.nan)
+
+
+def _histograms(bins: _Bins, rows: _Rows) -> list[np.ndarray]:
+    """The weight and the weighted sum of the rows in each node and bin."""
+    nodes, width, features = rows.node.max() + 1, len(bins.value), rows.bins.shape[1]
     slot = (rows.node[:, None] * width + rows.bins).ravel()
-    if nodes * width > 4 * len(slot):
-        pairs, slot = np.unique(slot, return_inverse=True)
-    else:
-        pairs = np.arange(nodes * width)
-    weights, sums = (np.bincount(slot, np.repeat(each, features)) for each in (rows.weight, rows.weight * rows.y))
-    held = np.flatnonzero(weights > 0)
-    return *np.divmod(pairs[held], width), weights[held], sums[held]
+    amounts = (rows.weight, rows.weight * rows.y)
+    return [np.bincount(slot, np.repeat(each, features), nodes * width).reshape(nodes, width) for each in amounts]
+
+
+def _totals(bins: _Bins, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's total, and its part left of each cut. A running sum has passed the total once per earlier feature."""
+    running = histogram.cumsum(axis=1)
+    total = running[:, -1:] / (bins.feature[-1] + 1)
+    return total, running - bins.feature * total

@@ -86,21 +86,22 @@ def column_cardinality(tables: Mapping[str, DataFrame], stacked_name: str = "mer
     merged = merged_types(tables.values())
 
     def sketches(table_name: str, rows: DataFrame) -> DataFrame:
+        values = {}
+        for field in rows.schema:
+            value, same_type = present(field), field.dataType.simpleString() == merged[field.name]
+            values[table_name, field.name] = value
+            values[stacked_name, field.name] = value if same_type else f"CAST({value} AS {merged[field.name]})"
+        hashes = {value: f"hash_{number}" for number, value in enumerate(values.values())}
+        hashed = rows.selectExpr(*(f"nvl2({value}, xxhash64({value}), NULL) AS {hashes[value]}" for value in hashes))
         entries = (
-            f"""struct(
-                {literal(owner)} AS source_table, {literal(field.name)} AS column_name, count({value}) AS value_count,
-                hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS}) AS sketch
-            )"""
-            for field in rows.schema
-            for owner, value in (
-                (table_name, present(field)),
-                (stacked_name, f"CAST({present(field)} AS {merged[field.name]})"),
-            )
+            f"""struct({literal(owner)} AS source_table, {literal(name)} AS column_name,
+                count({hashes[value]}) AS value_count, hll_sketch_agg({hashes[value]}, {SKETCH_BITS}) AS sketch)"""
+            for (owner, name), value in values.items()
         )
         sketched = F.expr(f"array({', '.join(entries)}) AS entries")
-        # Grouped, an empty table would give no row at all.
-        share = [] if rows.isEmpty() else [F.expr(f"spark_partition_id() % {task_count(rows.sparkSession)}")]
-        return rows.groupBy(*share).agg(sketched).selectExpr("inline(entries)")
+        by_share = hashed.groupBy(F.spark_partition_id() % task_count(rows.sparkSession)).agg(sketched)
+        # An empty table has no share, yet its columns are to be listed.
+        return by_share.select("entries").union(hashed.limit(0).agg(sketched)).select(F.inline("entries"))
 
     united = exprs("sum(value_count) AS value_count", "hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate")
     parts = union_all([sketches(name, rows) for name, rows in tables.items()])

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import wraps
-from typing import ParamSpec, Self, TypeVar
+from typing import Self, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,6 +19,7 @@ ERROR = "error"
 JOB_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 log = logging.getLogger("orderloom")
+_LOG_LEVELS = {SUCCESS: logging.INFO, WARNING: logging.WARNING, ERROR: logging.ERROR}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -38,28 +39,34 @@ class Outcome:
     def failure(cls, what: str, cause: Exception, **details: object) -> Self:
         return cls(status=ERROR, message=f"{what} failed: {describe(cause)}", cause=cause, **details)
 
-    def raise_on_failure(self) -> None:
+    def raise_on_failure(self) -> Self:
+        """Raise the cause of a failure; return any other outcome as it is."""
         if self.cause is not None:
             raise self.cause
+        return self
 
 
-_Arguments = ParamSpec("_Arguments")
-_Result = TypeVar("_Result", bound=Outcome)
+_Job = TypeVar("_Job", bound=Callable[..., Outcome])
 
 
-def logged(job: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
-    """Have a job's status, message and warnings appear in the application's log."""
+def job(what: str, outcome_type: type[Outcome] = Outcome) -> Callable[[_Job], _Job]:
+    """Make a function a job: it returns its failure as an outcome, and every outcome goes to the application's log."""
 
-    @wraps(job)
-    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> _Result:
-        outcome = job(*arguments, **options)
-        for warning in outcome.warnings:
-            log.warning("%s: %s", job.__name__, warning)
-        level = {SUCCESS: logging.INFO, WARNING: logging.WARNING, ERROR: logging.ERROR}[outcome.status]
-        log.log(level, "%s: %s", job.__name__, outcome.message)
-        return outcome
+    def decorate(function: _Job) -> _Job:
+        @wraps(function)
+        def run(*arguments: object, **options: object) -> Outcome:
+            try:
+                outcome = function(*arguments, **options)
+            except JOB_ERRORS as error:
+                outcome = outcome_type.failure(what, error)
+            for warning in outcome.warnings:
+                log.warning("%s: %s", function.__name__, warning)
+            log.log(_LOG_LEVELS[outcome.status], "%s: %s", function.__name__, outcome.message, exc_info=outcome.cause)
+            return outcome
 
-    return run
+        return run
+
+    return decorate
 
 
 def describe(error: Exception) -> str:

@@ -18,7 +18,7 @@ from orderloom.operators.csv_rows import (
     text_rows,
     typed_rows,
 )
-from orderloom.outcome import SUCCESS, WARNING, Outcome, logged
+from orderloom.outcome import SUCCESS, WARNING, Outcome, job
 from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import as_objects
 from orderloom.sources.schemas import LANDED_ORDERS
@@ -30,10 +30,10 @@ from orderloom.warehouse.datasets import DW, OPS, RAW, Warehouse
 class StrictOutcome(Outcome):
     """``verdicts`` has one row per CSV file, with the reason for a refusal."""
 
-    verdicts: DataFrame
+    verdicts: DataFrame | None = None
 
 
-@logged
+@job("The strict append", StrictOutcome)
 def append_strict(
     warehouse: Warehouse, landing: DataFrame | str, table: str, dataset: str = RAW, batch: str | None = None
 ) -> StrictOutcome:
@@ -61,7 +61,7 @@ def append_strict(
     )
 
 
-@logged
+@job("The load")
 def load_typed_rows(
     warehouse: Warehouse,
     landing: DataFrame | str,
@@ -75,7 +75,7 @@ def load_typed_rows(
     return Outcome(status=SUCCESS, message=f"Loaded {written} rows into {dataset}.{table}.", rows=written)
 
 
-@logged
+@job("The quarantine")
 def quarantine(warehouse: Warehouse, landing: DataFrame | str, table: str = "quarantine") -> Outcome:
     """Replace a table in ``ops`` by the records and files that don't fit their header, for senders to repair."""
     rows = malformed_records(read_pieces(as_objects(warehouse.spark, landing)))

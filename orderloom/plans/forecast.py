@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from functools import wraps
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from orderloom.operators.reconciling import reconciled_forecast
 from orderloom.operators.seasonal import closed_form_forecast
 from orderloom.operators.series import AMOUNT_COLUMN, DATE_COLUMN, HORIZON, daily_totals, with_future
 from orderloom.operators.stacking import union_all
-from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, logged
+from orderloom.outcome import ERROR, SUCCESS, Outcome, job
 from orderloom.session import side_by_side
 from orderloom.sources.holidays import public_holidays
 from orderloom.sources.sizes import measure
@@ -62,28 +63,21 @@ class Series:
 
 @dataclass(frozen=True, kw_only=True)
 class ForecastOutcome(Outcome):
-    """``frame`` is the stored forecast frame. It is empty if there was nothing to publish, and None after a failure."""
+    """Where a forecast was published, by which ``model``, and from history up to which ``run_date``.
+
+    ``frame`` is the stored forecast frame. It is empty if there was nothing to publish, and None after a failure.
+    """
 
     table: str | None = None
     view: str | None = None
+    model: str | None = None
+    run_date: date | None = None
     history_days: int = 0
     features: list[str] = field(default_factory=list)
     frame: DataFrame | None = None
 
 
-def _reporting_errors(job: Callable[..., ForecastOutcome]) -> Callable[..., ForecastOutcome]:
-    @logged
-    @wraps(job)
-    def guarded(*arguments: object, **options: object) -> ForecastOutcome:
-        try:
-            return job(*arguments, **options)
-        except JOB_ERRORS as error:
-            return ForecastOutcome.failure("The forecast", error)
-
-    return guarded
-
-
-@_reporting_errors
+@job("The forecast", ForecastOutcome)
 def forecast_additive(
     warehouse: Warehouse,
     source: DataFrame | str,
@@ -122,7 +116,7 @@ def forecast_additive(
     return replace(outcome, warnings=warnings + outcome.warnings)
 
 
-@_reporting_errors
+@job("The forecast", ForecastOutcome)
 def forecast_regression(
     warehouse: Warehouse,
     source: DataFrame | str,
@@ -155,7 +149,7 @@ def forecast_regression(
     return replace(outcome, features=features, warnings=left_out + outcome.warnings)
 
 
-@_reporting_errors
+@job("The forecast", ForecastOutcome)
 def forecast_closed_form(
     warehouse: Warehouse,
     source: DataFrame | str,
@@ -168,7 +162,7 @@ def forecast_closed_form(
     return _publish(warehouse, frame, series, table, view, "closed_form", "a line and seasonal means")
 
 
-@_reporting_errors
+@job("The forecast", ForecastOutcome)
 def forecast_pooled(
     warehouse: Warehouse,
     source: DataFrame | str,
@@ -184,7 +178,7 @@ def forecast_pooled(
     return _publish(warehouse, frame, series, table, view, f"pooled_{model}", f"one {model} model for all series")
 
 
-@_reporting_errors
+@job("The forecast", ForecastOutcome)
 def forecast_best_model(
     warehouse: Warehouse,
     source: DataFrame | str,
@@ -197,7 +191,7 @@ def forecast_best_model(
     return _publish(warehouse, frame, series, table, view, "best", "each series' best model", "best_model")
 
 
-@_reporting_errors
+@job("The forecast", ForecastOutcome)
 def forecast_reconciled(
     warehouse: Warehouse,
     source: DataFrame | str,
@@ -226,8 +220,9 @@ def forecast_both(
     if "{model}" not in table or "{model}" not in view:
         raise ValueError("The names of the table and the view must hold {model}, to keep the two forecasts apart.")
 
-    def run(job: Callable[..., ForecastOutcome], model: str, **options: object) -> Callable[[], ForecastOutcome]:
-        return lambda: job(warehouse, source, series, table.format(model=model), view.format(model=model), **options)
+    def run(forecast: Callable[..., ForecastOutcome], model: str, **options: object) -> Callable[[], ForecastOutcome]:
+        names = table.format(model=model), view.format(model=model)
+        return partial(forecast, warehouse, source, series, *names, **options)
 
     outcomes = side_by_side(
         warehouse.spark,
@@ -243,8 +238,13 @@ def _publish(
     """Fit once into the detail table, and write the other outputs from there."""
     keys, table, view = series.keys, checked_name(table), checked_name(view)
     detail = warehouse.table(ANALYTICS, f"{table}_detail")
-    figures = ("count(forecasted_sales) AS forecasts", "count_if(NOT is_future) AS history_days", "max(error) AS error")
-    fitted = detail.stage(frame, *exprs(*figures))
+    figures = exprs(
+        "count(forecasted_sales) AS forecasts",
+        "count_if(NOT is_future) AS history_days",
+        "max(if(is_future, NULL, ds)) AS run_date",
+        "max(error) AS error",
+    )
+    fitted = detail.stage(frame, *figures)
     found = fitted.metrics
     if not found["forecasts"]:
         fitted.folder.discard()
@@ -270,6 +270,8 @@ def _publish(
         warnings=[f"Some series have no forecast: see {ANALYTICS}.{table}_status."] if found["error"] else [],
         table=table,
         view=view,
+        model=label,
+        run_date=found["run_date"],
         history_days=found["history_days"],
         frame=frame,
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup
-from orderloom.outcome import ERROR, JOB_ERRORS, WARNING, Outcome
+from orderloom.outcome import ERROR, WARNING, Outcome
 from orderloom.plans.forecast import Series, forecast_additive
 from orderloom.plans.ingest import ingest, ingest_lookups
 from orderloom.plans.transform import FACT_TABLE, transform
@@ -39,7 +39,7 @@ def run_all(
     needed = [*keys, series.date_column, series.amount_column]
 
     def despite_failed_files(outcome: Outcome) -> Outcome:
-        return replace(outcome, status=WARNING) if outcome.status == ERROR else outcome
+        return replace(outcome, status=WARNING) if outcome.status == ERROR and outcome.cause is None else outcome
 
     stages = {
         "lookups": lambda: despite_failed_files(ingest_lookups(warehouse, lookup_landing, lookups=lookups)),
@@ -55,11 +55,7 @@ def run_all(
         if stage in finished:
             outcomes[stage] = finished[stage]
             continue
-        try:
-            outcome = job()
-        except JOB_ERRORS as error:
-            outcome = Outcome.failure(f"The {stage}", error)
-        outcomes[stage] = outcome
+        outcome = outcomes[stage] = job()
         entry = {"status": outcome.status, "rows": outcome.rows, "message": outcome.message}
         warehouse.log(STAGE_LOG, run_id=run_id, stage=stage, **entry)
         if outcome.status == ERROR:

@@ -12,7 +12,7 @@ from orderloom.functions.dates import as_day, month_of
 from orderloom.functions.sql import literal, quote
 from orderloom.operators.quality import clean_rows, distinct_rows, row_counts
 from orderloom.operators.series import DATE_COLUMN
-from orderloom.outcome import JOB_ERRORS, SUCCESS, WARNING, Outcome, logged
+from orderloom.outcome import SUCCESS, WARNING, Outcome, job
 from orderloom.warehouse.datasets import DW, RAW, Warehouse
 from orderloom.warehouse.tables import NULL_PARTITION, Partitioning, Table
 
@@ -43,11 +43,13 @@ class MonthlyLayout:
 
 @dataclass(frozen=True, kw_only=True)
 class CleaningOutcome(Outcome):
-    null_rows_dropped: int
-    duplicates_dropped: int
+    """``rows`` counts the rows that were kept."""
 
+    null_rows_dropped: int = 0
+    duplicates_dropped: int = 0
 
-@logged
+
+@job("The load")
 def load_table(
     warehouse: Warehouse,
     rows: DataFrame,
@@ -60,13 +62,9 @@ def load_table(
 
     An empty source is a warning, so that a failed extract cannot wipe out a table.
     """
-    name = f"{dataset}.{table}"
-    try:
-        if rows.isEmpty():
-            return Outcome(status=WARNING, message=f"There are no rows to load into {name}.")
-        return write_rows(warehouse, rows, table, dataset, write_mode, layout)
-    except JOB_ERRORS as error:
-        return Outcome.failure(f"Loading {name}", error)
+    if rows.isEmpty():
+        return Outcome(status=WARNING, message=f"There are no rows to load into {dataset}.{table}.")
+    return write_rows(warehouse, rows, table, dataset, write_mode, layout)
 
 
 def write_rows(
@@ -84,7 +82,7 @@ def write_rows(
     return Outcome(status=SUCCESS, message=f"Loaded {written} rows into {dataset}.{table}.", rows=written)
 
 
-@logged
+@job("The reload")
 def reload_month(
     table: Table, source: DataFrame, month: date | None, layout: MonthlyLayout = MonthlyLayout()
 ) -> Outcome:
@@ -100,7 +98,7 @@ def latest_month(table: Table) -> date | None:
     return max(map(date.fromisoformat, table.partitions() - {NULL_PARTITION}), default=None)
 
 
-@logged
+@job("The cleaning", CleaningOutcome)
 def clean_table(warehouse: Warehouse, table: str, dataset: str = RAW) -> CleaningOutcome:
     """Replace a stored table by one of each of its rows that holds no null or NaN, and log what was dropped."""
     target, counted = warehouse.table(dataset, table), Observation()

@@ -22,7 +22,7 @@ from orderloom.operators.csv_rows import typed_rows
 from orderloom.operators.feed import MESSAGE_ORDER, ORDER_KEY, messages_as_orders
 from orderloom.operators.lookups import PRODUCT
 from orderloom.operators.series import daily_totals, dated_amounts
-from orderloom.outcome import SUCCESS, Outcome, logged
+from orderloom.outcome import SUCCESS, Outcome, job
 from orderloom.plans.loads import MONTH_COLUMN, MonthlyLayout
 from orderloom.session import side_by_side
 from orderloom.sources.csv_files import read_pieces
@@ -41,10 +41,10 @@ TOTALS_PARTITION = "sales_month"
 class MergeOutcome(Outcome):
     """``changes`` has the rows that were merged in, each with its ``action``; ``rows`` counts the whole table."""
 
-    changes: Measured
+    changes: Measured | None = None
 
 
-@logged
+@job("The catalog merge", MergeOutcome)
 def merge_catalog_changes(
     warehouse: Warehouse, landing: DataFrame | str, table: str = PRODUCT.table, dataset: str = DW
 ) -> MergeOutcome:
@@ -71,9 +71,9 @@ def merge_catalog_changes(
     )
 
 
-@logged
+@job("The order merge")
 def merge_order_messages(
-    warehouse: Warehouse, messages: DataFrame, table: str = "orders", dataset: str = DW
+    warehouse: Warehouse, messages: DataFrame | str, table: str = "orders", dataset: str = DW
 ) -> Outcome:
     """Give each order that the messages concern one row: that of its latest message. ``rows`` counts these orders.
 
@@ -82,6 +82,7 @@ def merge_order_messages(
     Of a table in the ``MonthlyLayout``, only the months that lose or gain a row are rewritten.
     """
     spark, target, rejects = warehouse.spark, warehouse.table(dataset, table), warehouse.table(OPS, f"{table}_rejected")
+    messages = warehouse.read(messages)
     orders = messages_as_orders(messages.dropna(subset="order_id"))
     stored = target.read_or_empty(orders.schema).unionByName(no_rows(spark, orders.schema), allowMissingColumns=True)
 
@@ -102,7 +103,7 @@ def merge_order_messages(
     return Outcome(status=SUCCESS, message=message, rows=changed, warnings=warnings)
 
 
-@logged
+@job("The merge of totals")
 def add_to_daily_totals(
     warehouse: Warehouse,
     source: DataFrame | str,

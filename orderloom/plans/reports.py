@@ -11,19 +11,34 @@ from orderloom.operators.charts import line_and_range
 from orderloom.operators.runs import category_rollup, digest
 from orderloom.operators.series import HORIZON, over_series
 from orderloom.operators.stacking import union_all
-from orderloom.outcome import JOB_ERRORS, SUCCESS, Outcome, logged
+from orderloom.outcome import SUCCESS, WARNING, Outcome, job
 from orderloom.plans.forecast import ForecastOutcome
 from orderloom.sources.schemas import FORECAST
 from orderloom.sources.sizes import measure
 from orderloom.warehouse.datasets import ANALYTICS, BI, Warehouse
 from orderloom.warehouse.tables import no_rows
 
+RUNS_TABLE = "forecast_runs"
 CHART_TABLE = "forecast_charts"
 DIGEST_TABLE = "forecast_digest"
 ROLLUP_TABLE = "category_forecast_data"
 
 
-@logged
+@job("The archiving")
+def archive_forecast(warehouse: Warehouse, forecast: ForecastOutcome, table: str = RUNS_TABLE) -> Outcome:
+    """Keep a forecast that was just published as a run, for digests and for scoring it once its days have passed.
+
+    A run replaces only that of the same model and ``run_date``. Forecasts with other keys need a table of their own.
+    """
+    if forecast.table is None:
+        return Outcome(status=WARNING, message="There is no published forecast to archive.")
+    run = (f"{literal(forecast.model)} AS model", f"{literal(forecast.run_date)} AS run_date")
+    rows = warehouse.table(ANALYTICS, forecast.table).read().selectExpr("*", *run)
+    written = warehouse.table(ANALYTICS, table).put_batch(rows, f"{forecast.model}-{forecast.run_date}")
+    return Outcome(status=SUCCESS, message=f"Archived {written} rows in {ANALYTICS}.{table}.", rows=written)
+
+
+@job("The charting")
 def write_charts(
     warehouse: Warehouse, source: DataFrame | str, keys: Sequence[str] = (), table: str = CHART_TABLE
 ) -> Outcome:
@@ -31,18 +46,15 @@ def write_charts(
 
     A chart's points lie together and in date order, so a filter on its key reads little else.
     """
-    try:
-        forecasts = warehouse.read(source)
-        if missing := [name for name in FORECAST.names if name not in forecasts.columns]:
-            raise ValueError(f"The source lacks the columns {', '.join(missing)}.")
-        points = line_and_range(forecasts, keys).sortWithinPartitions(*keys, "forecast_date")
-        written = warehouse.table(ANALYTICS, table).replace(points)
-    except JOB_ERRORS as error:
-        return Outcome.failure("Charting", error)
+    forecasts = warehouse.read(source)
+    if missing := [name for name in FORECAST.names if name not in forecasts.columns]:
+        raise ValueError(f"The source lacks the columns {', '.join(missing)}.")
+    points = line_and_range(forecasts, keys).sortWithinPartitions(*keys, "forecast_date")
+    written = warehouse.table(ANALYTICS, table).replace(points)
     return Outcome(status=SUCCESS, message=f"Wrote {written} points to {ANALYTICS}.{table}.", rows=written)
 
 
-@logged
+@job("The digest")
 def write_digest(
     warehouse: Warehouse, runs: DataFrame | str, keys: Sequence[str], table: str = DIGEST_TABLE
 ) -> Outcome:
@@ -51,7 +63,7 @@ def write_digest(
     return Outcome(status=SUCCESS, message=f"Wrote {written} lines to {ANALYTICS}.{table}.", rows=written)
 
 
-@logged
+@job("The rollup")
 def publish_category_rollup(
     warehouse: Warehouse,
     runs: DataFrame | str,

@@ -16,7 +16,7 @@ from orderloom.functions.sql import is_among, literal
 from orderloom.functions.values import nan_to_null
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup, enrich
 from orderloom.operators.stacking import stack
-from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, describe, log, logged
+from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, describe, job, log
 from orderloom.plans.loads import WRITE_TRUNCATE, MonthlyLayout, write_rows
 from orderloom.session import side_by_side
 from orderloom.sources.sizes import Measured, measure
@@ -34,7 +34,7 @@ class TransformOutcome(Outcome):
     preview: list[Row] = field(default_factory=list)
 
 
-@logged
+@job("The transform", TransformOutcome)
 def transform(
     warehouse: Warehouse,
     table: str = FACT_TABLE,
@@ -56,26 +56,22 @@ def transform(
         skip_prefix: Raw tables named like this are leftovers of other jobs and are not read.
         required_columns: Columns that the fact table gets, as null text, even if no raw table has them.
     """
-    warnings: list[str] = []
-    try:
-        (sources, skipped), (entries, missing) = side_by_side(
-            warehouse.spark,
-            lambda: _read_sources(warehouse, raw, skip_prefix),
-            lambda: read_lookups(warehouse, dw, lookups),
-        )
-        warnings += skipped + missing
-        if not sources:
-            return TransformOutcome(status=ERROR, message=f"Dataset {raw} has no rows.", warnings=warnings)
-        if absent := [name for name in required_columns if all(name not in source.columns for source in sources)]:
-            sources.append(sources[0].limit(0).select(*(F.lit("").alias(name) for name in absent)))
-        merged = nan_to_null(stack(sources))
-        facts, unapplied = enrich(merged, entries)
-        warnings += unapplied
-        preview = merged.take(PREVIEW_ROWS)
-        log.info("The first merged rows:\n%s", "\n".join(map(str, preview)))
-        load = write_rows(warehouse, facts, table, dw, write_mode, layout)
-    except JOB_ERRORS as error:
-        return TransformOutcome.failure("The transform", error, warnings=warnings)
+    (sources, skipped), (entries, missing) = side_by_side(
+        warehouse.spark,
+        lambda: _read_sources(warehouse, raw, skip_prefix),
+        lambda: read_lookups(warehouse, dw, lookups),
+    )
+    if not sources:
+        return TransformOutcome(status=ERROR, message=f"Dataset {raw} has no rows.", warnings=skipped + missing)
+    if absent := [name for name in required_columns if all(name not in source.columns for source in sources)]:
+        sources.append(sources[0].limit(0).select(*(F.lit("").alias(name) for name in absent)))
+    merged = nan_to_null(stack(sources))
+    preview = merged.take(PREVIEW_ROWS)
+    log.info("The first merged rows:\n%s", "\n".join(map(str, preview)))
+
+    facts, unapplied = enrich(merged, entries)
+    load = write_rows(warehouse, facts, table, dw, write_mode, layout)
+    warnings = skipped + missing + unapplied
     return TransformOutcome(status=SUCCESS, message=load.message, rows=load.rows, warnings=warnings, preview=preview)
 
 

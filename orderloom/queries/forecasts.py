@@ -23,13 +23,20 @@ BY_PRODUCT = Series(keys=("product",))
 
 
 def forecast_additive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total daily sales 30 days ahead from trend and seasons, with an 80% interval."""
+    """Total daily sales 30 days ahead from trend and seasons, with an 80% interval.
+
+    Each history day and each future day is a row. On history days ``actual_sales`` shows how well the model fits.
+    """
     outcome = forecast.forecast_additive(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders())
     return _published(outcome, "forecast_date", *FORECAST_VALUES, "actual_sales", "is_future")
 
 
 def forecast_additive_holidays_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """US sales 60 days ahead, with that country's holidays as terms of the model."""
+    """US sales 60 days ahead, with that country's holidays as terms of the model.
+
+    Each history day and each future day is a row. ``holiday_effect`` is the part of its forecast that is due to
+    holidays.
+    """
     inputs = Inputs(spark, data_dir)
     outcome = forecast.forecast_additive(
         Warehouse.scratch(spark),
@@ -43,7 +50,11 @@ def forecast_additive_holidays_publish(spark: SparkSession, data_dir: str) -> Da
 
 
 def forecast_additive_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One additive model per country, each with its own holidays."""
+    """One additive model per country, each with its own holidays.
+
+    Each country has rows for its history and for the 30 days after its own last day. One with a single day has none,
+    and one without a calendar is fitted without holidays.
+    """
     inputs = Inputs(spark, data_dir)
     outcome = forecast.forecast_additive(
         Warehouse.scratch(spark),
@@ -56,69 +67,110 @@ def forecast_additive_by_country(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def forecast_reconciled_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country 30 days ahead, adjusted so that the countries add up to the forecast of the total."""
+    """Each country 30 days ahead, adjusted so that the countries add up to the forecast of the total.
+
+    Each country and future day is a row. ``base_forecast`` is what the country's model said by itself, and
+    ``total_forecast`` is what the day's rows add up to.
+    """
     outcome = forecast.forecast_reconciled(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders(), BY_COUNTRY)
     return _published(outcome, "country", "forecast_date", *FORECAST_VALUES, "base_forecast", "total_forecast")
 
 
 def forecast_closed_form_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product 30 days ahead from a line and seasonal means, with an 80% interval."""
+    """Every product 30 days ahead from a line and seasonal means, with an 80% interval.
+
+    The model is plain SQL, so it suits any number of products. Each has rows for its history and for the days after its
+    own last one.
+    """
     outcome = forecast.forecast_closed_form(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders(), BY_PRODUCT)
     return _published(outcome, "product", "forecast_date", *FORECAST_VALUES, "is_future")
 
 
 def forecast_random_forest_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total daily sales 30 days ahead from a random forest on calendar features."""
+    """Total daily sales 30 days ahead from a random forest on calendar features.
+
+    Only future days are returned, and their bounds are null. A forest averages days that it has seen, so it follows no
+    trend beyond them.
+    """
     outcome = forecast.forecast_regression(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders())
     return _published(outcome, "forecast_date", *FORECAST_VALUES)
 
 
 def forecast_boosted_trees_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily item totals 60 days ahead from gradient-boosted trees."""
+    """Daily item totals 60 days ahead from gradient-boosted trees.
+
+    Amount column, horizon and model type are all arguments of the one regression job. Only future days are returned,
+    and their bounds are null.
+    """
     orders, series = Inputs(spark, data_dir).shop_orders(), Series(amount_column="item_total", horizon=60)
     outcome = forecast.forecast_regression(Warehouse.scratch(spark), orders, series, model_type=BOOSTED_TREES)
     return _published(outcome, "forecast_date", *FORECAST_VALUES)
 
 
 def forecast_trees_extra_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random forest that also learns from the orders' region and country. The numeric quantity is left out."""
+    """A random forest that also learns from the orders' region and country. The numeric quantity is left out.
+
+    Each text column gives an indicator per value. Nobody knows these values for the future, so there all indicators are
+    0. ``feature_count`` includes the six calendar features.
+    """
     orders, extras = Inputs(spark, data_dir).shop_orders(), ["region", "country", "quantity"]
     outcome = forecast.forecast_regression(Warehouse.scratch(spark), orders, extras=extras)
     return _published(outcome, "forecast_date", *FORECAST_VALUES, F.lit(len(outcome.features)).alias("feature_count"))
 
 
 def forecast_trees_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random forest whose extra columns, the numeric ones too, keep their last known values in the future."""
+    """A random forest whose extra columns, the numeric ones too, keep their last known values in the future.
+
+    The alternative to leaving them out or at 0, for columns that change seldom. Only the 30 future days are returned.
+    """
     orders, extras = Inputs(spark, data_dir).shop_orders(), ["country", "quantity", "price"]
     outcome = forecast.forecast_regression(Warehouse.scratch(spark), orders, extras=extras, carry_forward=True)
     return _published(outcome, "forecast_date", *FORECAST_VALUES, F.lit(len(outcome.features)).alias("feature_count"))
 
 
 def forecast_forest_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One random forest per country."""
+    """One random forest per country.
+
+    Each country has rows for the 30 days after its own last day. ``history_days`` tells how much its forest had to
+    learn from.
+    """
     outcome = forecast.forecast_regression(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders(), BY_COUNTRY)
     return _published(outcome, "country", "forecast_date", "forecasted_sales", "history_days")
 
 
 def forecast_global_boosted_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product 30 days ahead from one boosted-tree model over all products."""
+    """Every product 30 days ahead from one boosted-tree model over all products.
+
+    Products of similar ``history_mean`` share their patterns, so even one with a single day of sales gets a weekly
+    rhythm.
+    """
     return _pooled(spark, data_dir, BOOSTED_TREES)
 
 
 def forecast_global_forest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product 30 days ahead from one random forest over all products."""
+    """Every product 30 days ahead from one random forest over all products.
+
+    The counterpart of the boosted model, trained by MLlib on the same features.
+    """
     return _pooled(spark, data_dir, RANDOM_FOREST)
 
 
 def forecast_best_model_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's forecast from the model that did best on its last 30 days."""
+    """Each country's forecast from the model that did best on its last 30 days.
+
+    Each country has rows for 30 future days, which repeat its ``best_model`` and the hold-out error of every candidate.
+    Countries with fewer than 60 days before the held-out ones are left out.
+    """
     outcome = forecast.forecast_best_model(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders(), BY_COUNTRY)
     errors = (f"rmse_{model}" for model in SCORED_MODELS)
     return _published(outcome, "country", "forecast_date", "forecasted_sales", "best_model", *errors)
 
 
 def forecast_both_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the additive and the regression forecast of the European orders, and report on both."""
+    """Publish the additive and the regression forecast of the European orders, and report on both.
+
+    Each model is a row: its status, the names of its table and view, and what a reader of that view finds there.
+    """
     warehouse = Warehouse.scratch(spark)
     report = warehouse.table(OPS, "forecast_report")
     report.replace(run_report(warehouse, forecast.forecast_both(warehouse, Inputs(spark, data_dir).table("eu_orders"))))
@@ -126,7 +178,11 @@ def forecast_both_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the chain from landed order files to a forecast, and return it next to the fact table's daily sales."""
+    """Run the chain from landed order files to a forecast, and return it next to the fact table's daily sales.
+
+    Each history day and each of the next 30 is a row. ``fact_rows`` counts the rows behind ``actual_sales``, after
+    cleaning and lookups.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(dw=LOOKUP_TABLES)
     for outcome in run_all(warehouse, inputs.landing(ORDER_FOLDER), run_id="first").values():
@@ -144,6 +200,5 @@ def _pooled(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
 
 def _published(outcome: ForecastOutcome, *columns: Column | str) -> DataFrame:
     """The days that have a forecast: none if the history was too short."""
-    outcome.raise_on_failure()
-    named = outcome.frame.withColumnsRenamed({"ds": "forecast_date", "y": "actual_sales"})
+    named = outcome.raise_on_failure().frame.withColumnsRenamed({"ds": "forecast_date", "y": "actual_sales"})
     return named.where(F.isnotnull("forecasted_sales")).select(*columns)

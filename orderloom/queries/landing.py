@@ -26,36 +26,56 @@ FIRST_RUN_AT = datetime(2024, 9, 1, tzinfo=timezone.utc)
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which objects are CSV files, which table each would load, and which would overwrite each other."""
+    """Which objects are CSV files, which table each would load, and which would overwrite each other.
+
+    A dry run that reads no content, so name clashes show before an ingest loses a file to them. Each object is a row.
+    Among the files for one ``target_table``, a higher ``load_order`` overwrites a lower one.
+    """
     return audit.manifest(Inputs(spark, data_dir).table("landing_files"))
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every CSV file as its own raw table, and report what became of each."""
-    outcome = ingest(Warehouse.scratch(spark), Inputs(spark, data_dir).landing())
+    """Load every CSV file as its own raw table, and report what became of each.
+
+    Each CSV file is a row, with the statuses of its four steps and its rows before and after cleaning. ``replaced``
+    marks a sound file whose table went to another file of the same name.
+    """
+    outcome = ingest(Warehouse.scratch(spark), Inputs(spark, data_dir).landing()).raise_on_failure()
     return outcome.audit.select("object_name", *audit.STEPS, "target_table", "rows_read", "rows_loaded", "replaced")
 
 
 def ingest_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lookup files into ``dw``, and read their keys and names back. These columns stay text."""
+    """Load the lookup files into ``dw``, and read their keys and names back. These columns stay text.
+
+    Each stored row comes back under its ``target_table``, with nulls for the columns that its file doesn't have.
+    Cleaning is that of any ingest, so a key may still occur twice, and the code ``NA`` is lost as a null.
+    """
     shown = ("country_code", "country_name", "product", "category")
     warehouse = Warehouse.scratch(spark)
-    ingest_lookups(warehouse, Inputs(spark, data_dir).landing(LOOKUP_FOLDER), text_columns=shown)
+    ingest_lookups(warehouse, Inputs(spark, data_dir).landing(LOOKUP_FOLDER), text_columns=shown).raise_on_failure()
     return warehouse.file_tables(DW).read_texts(shown)
 
 
 def ingest_strict_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the flawless order files to one table, and give a verdict on each file."""
+    """Append the flawless order files to one table, and give a verdict on each file.
+
+    For senders who must repair a file rather than have it cleaned for them. The ``verdict`` names the first flaw that
+    was found: ``read_error``, ``has_nulls`` or ``has_duplicates``. Only an ``accepted`` file adds rows.
+    """
     outcome = append_strict(Warehouse.scratch(spark), Inputs(spark, data_dir).landing(ORDER_FOLDER), "accepted_orders")
-    return outcome.verdicts.drop("reason")
+    return outcome.raise_on_failure().verdicts.drop("reason")
 
 
 def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest what had landed by September 2024 and then only the newer files, and tell what that did to each table."""
+    """Ingest what had landed by September 2024 and then only the newer files, and tell what that did to each table.
+
+    Shows that a nightly ingest needs to read only the new files. Each table is a row, with the file that it ends up
+    holding and the second run's ``action``: ``created``, ``replaced`` or ``kept``.
+    """
     warehouse, landing = Warehouse.scratch(spark), Inputs(spark, data_dir).landing()
-    first = ingest(warehouse, landing.where(F.col("updated_at") < FIRST_RUN_AT), only_new=True)
+    first = ingest(warehouse, landing.where(F.col("updated_at") < FIRST_RUN_AT), only_new=True).raise_on_failure()
     before = first.audit.where(HOLDS_TABLE).select("target_table", F.col("object_name").alias("held"))
-    ingest(warehouse, landing, only_new=True)
+    ingest(warehouse, landing, only_new=True).raise_on_failure()
     action = F.when(F.isnull("held"), "created").when(F.col("held") != F.col("object_name"), "replaced")
     compared = warehouse.file_tables(RAW).listing().join(before.hint("merge"), "target_table", "left")
     row_count = F.col("rows_loaded").alias("row_count")
@@ -63,54 +83,90 @@ def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overall status that an ingest of each landing folder has."""
+    """The overall status that an ingest of each landing folder has.
+
+    Tells an operator which senders to call. A folder is in ``error`` if one of its files cannot be read, and gets a
+    ``warning`` if one has nothing to load or there is no CSV file. ``problem_files`` names these files.
+    """
     landing = Inputs(spark, data_dir).landing()
     return audit.folder_summaries(landing, read_pieces(landing))
 
 
 def csv_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records and files that don't fit their header."""
+    """Quarantine the records and files that don't fit their header.
+
+    An ``overlong`` or ``short`` record is listed with its number and its cells as they were sent. A file that is
+    ``broken`` or has ``no_content`` is listed once, as record 0.
+    """
     warehouse = Warehouse.scratch(spark)
-    quarantine(warehouse, Inputs(spark, data_dir).landing(), "quarantine")
+    quarantine(warehouse, Inputs(spark, data_dir).landing(), "quarantine").raise_on_failure()
     return warehouse.table(OPS, "quarantine").read()
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each file is loaded with."""
+    """The type that each column of each file is loaded with.
+
+    It is the narrowest of bigint, double, boolean, date and string that fits every value, before cleaning. So this is
+    the place to find out why an amount column arrived as text.
+    """
     records = csv_rows.dealt_records(read_pieces(Inputs(spark, data_dir).landing()))
     return csv_profiles.column_profile(records).drop("null_count", "row_count")
 
 
 def csv_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of each file that hold nulls, and how many."""
+    """The columns of each file that hold nulls, and how many.
+
+    Explains why cleaning dropped a file's rows. Empty cells, null markers and the cells that a short record lacks all
+    count; ``row_count`` is what to measure them against.
+    """
     return csv_profiles.null_profile(read_pieces(Inputs(spark, data_dir).landing()))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headers that order files use, and how each departs from the standard columns."""
+    """The headers that order files use, and how each departs from the standard columns.
+
+    The transform merges by name, so a renamed column silently becomes a new one. Each distinct header is a row, with
+    its files and rows, when it was in use, and the names that it lacks or adds.
+    """
     return csv_profiles.header_layouts(read_pieces(Inputs(spark, data_dir).landing(ORDER_FOLDER)), ORDERS.names)
 
 
 def csv_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, the records that cleaning drops as overlong, for nulls and as repeats, and those that it keeps."""
+    """Per file, the records that cleaning drops as overlong, for nulls and as repeats, and those that it keeps.
+
+    The three kinds of dropped records and ``rows_kept`` add up to ``data_records``. ``duplicates_found`` also counts
+    the repeats among rows with nulls, which are dropped for their nulls.
+    """
     return csv_rows.cleaning_counts(csv_rows.distinct_records(read_pieces(Inputs(spark, data_dir).landing())))
 
 
 def csv_clean_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the cleaned rows of all order files into one typed table."""
+    """Load the cleaned rows of all order files into one typed table.
+
+    Unlike in an ingest, no file displaces another. Each row can be traced by its ``object_name`` and ``record_no``. A
+    cell that doesn't fit its column's type becomes null, and its row stays.
+    """
     warehouse = Warehouse.scratch(spark)
-    load_typed_rows(warehouse, Inputs(spark, data_dir).landing(ORDER_FOLDER), "landed_orders")
+    load_typed_rows(warehouse, Inputs(spark, data_dir).landing(ORDER_FOLDER), "landed_orders").raise_on_failure()
     return warehouse.table(DW, "landed_orders").read()
 
 
 def csv_cross_file_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order files that resend rows of earlier files, which the warehouse would count twice."""
+    """The order files that resend rows of earlier files, which the warehouse would count twice.
+
+    Each such file is a row, with how many of its cleaned rows are old, the ``first_source`` of any of them, and whether
+    it brings nothing new at all.
+    """
     return csv_profiles.resent_files(read_pieces(Inputs(spark, data_dir).landing(ORDER_FOLDER)))
 
 
 def catalog_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed catalog changes into the product lookup, and return it with each row's action."""
+    """Merge the landed catalog changes into the product lookup, and return it with each row's action.
+
+    A product's latest change takes the place of all its rows (``updated``) or adds it (``inserted``). The rest of the
+    catalog is ``unchanged``, flaws included.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(dw=[PRODUCT.table])
-    outcome = merge_catalog_changes(warehouse, inputs.landing(CHANGE_FOLDER))
+    outcome = merge_catalog_changes(warehouse, inputs.landing(CHANGE_FOLDER)).raise_on_failure()
     return label_actions(warehouse.table(DW, PRODUCT.table).read(), outcome.changes, ["product"])

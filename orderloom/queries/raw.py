@@ -15,38 +15,67 @@ from orderloom.warehouse.datasets import RAW
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw table's columns, their types after merging, and the nulls that it brings to each."""
+    """Each raw table's columns, their types after merging, and the nulls that it brings to each.
+
+    A preview of the transform's schema. Every table is listed with every merged column; one that it lacks has no
+    ``source_type`` and is null in all its rows.
+    """
     return quality.merge_profile(Inputs(spark, data_dir).tables(*ORDER_TABLES))
 
 
 def raw_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass or fail each order and lookup table on nulls and repeated rows."""
+    """Pass or fail each order and lookup table on nulls and repeated rows.
+
+    Each table is a row. Its ``verdict`` is ``has_nulls``, else ``has_duplicates``, else ``passed``, and ``clean_rows``
+    is what cleaning would leave of it.
+    """
     return quality.quality_gate(Inputs(spark, data_dir).tables(*ORDER_TABLES, *LOOKUP_TABLES))
 
 
 def raw_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean a working copy of each shop table in place, and return what they hold then."""
+    """Clean a working copy of each shop table in place, and return what they hold then.
+
+    For tables that were loaded without the ingest. Rows with a null or NaN go, and of equal rows one stays. Tables are
+    not compared with each other.
+    """
     warehouse = Inputs(spark, data_dir).warehouse(raw=SHOP_TABLES)
-    side_by_side(spark, *(partial(clean_table, warehouse, name) for name in SHOP_TABLES))
+    for outcome in side_by_side(spark, *(partial(clean_table, warehouse, name) for name in SHOP_TABLES)):
+        outcome.raise_on_failure()
     return stack_named({name: warehouse.table(RAW, name).read() for name in SHOP_TABLES})
 
 
 def order_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order ids that stop being unique once the shop tables are merged, and why."""
+    """The order ids that stop being unique once the shop tables are merged, and why.
+
+    A warning against joining or deduplicating on the id alone. The ``kind`` tells whether both shops use it
+    (``across_sources``), one shop gave it to different rows (``reused``), or a row was loaded twice (``repeated``).
+    """
     inputs = Inputs(spark, data_dir)
     return quality.id_collisions({"eu": inputs.table("eu_orders"), "us": inputs.table("us_orders")})
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each column has: so many series or indicators it would make."""
+    """About how many distinct values each column has: so many series or indicators it would make.
+
+    There is a row per column of each raw table and of ``merged``, their stack. ``value_count`` is exact;
+    ``distinct_estimate`` comes from a sketch and is typically within 1%.
+    """
     return quality.column_cardinality(Inputs(spark, data_dir).tables(*ORDER_TABLES))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of order amounts per country and month, which shows outliers and unit errors."""
+    """The spread of order amounts per country and month, which shows outliers and unit errors.
+
+    Count and extremes are exact. The three quantiles are amounts that occur, at most one in 2,000 ranks from the true
+    ones.
+    """
     return quality.monthly_amount_quantiles(Inputs(spark, data_dir).shop_orders(), ["country"])
 
 
 def feed_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's sales the feed publishes after that day."""
+    """How much of each day's sales the feed publishes after that day.
+
+    A forecast that starts from days that are still filling up sees a slump that isn't there. There is a row per source
+    and UTC order day; ``max_delay_days`` tells how long to wait.
+    """
     return feed.lateness(Inputs(spark, data_dir).table("order_feed"))

@@ -15,60 +15,98 @@ PRODUCT = ["product"]
 
 
 def forecast_chart_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line and range of each product's newest forecast per model."""
+    """The line and range of each product's newest forecast per model.
+
+    Each point is a row, numbered by date within its chart. It has a range only if it has both bounds.
+    """
     warehouse = Warehouse.scratch(spark)
     reports.write_charts(warehouse, Inputs(spark, data_dir).table(RUNS), ["product", "model"]).raise_on_failure()
     return warehouse.table(ANALYTICS, reports.CHART_TABLE).read()
 
 
 def forecast_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per product and model about its newest forecast."""
+    """One line per product and model about its newest forecast.
+
+    What a notification says: the days ahead that the run covers, their total, mean and extremes, and the day of the
+    peak.
+    """
     warehouse = Warehouse.scratch(spark)
-    reports.write_digest(warehouse, Inputs(spark, data_dir).table(RUNS), PRODUCT)
+    reports.write_digest(warehouse, Inputs(spark, data_dir).table(RUNS), PRODUCT).raise_on_failure()
     return warehouse.table(ANALYTICS, reports.DIGEST_TABLE).read()
 
 
 def forecast_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the product forecasts added up to categories."""
+    """Publish the product forecasts added up to categories.
+
+    There is a row per category, model, run and future day. Products that the catalog lacks count under null. Bounds
+    cannot be added, so there are none.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    reports.publish_category_rollup(warehouse, inputs.table(RUNS), inputs.table("product_catalog"))
+    reports.publish_category_rollup(warehouse, inputs.table(RUNS), inputs.table("product_catalog")).raise_on_failure()
     return warehouse.table(ANALYTICS, reports.ROLLUP_TABLE).read()
 
 
 def chart_history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's actual sales and newest forecast, as one chart per model."""
+    """Each product's actual sales and newest forecast, as one chart per model.
+
+    Each point is a row of the ``kind`` ``actual`` or ``forecast``. Sales since the run are drawn too, so a reader sees
+    how it is holding up. ``chart_name`` is fit for a file name.
+    """
     inputs = Inputs(spark, data_dir)
     return charts.history_with_newest_runs(inputs.shop_orders(), inputs.table(RUNS), "product")
 
 
 def chart_downsampled_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's daily sales in at most 200 chart points."""
+    """Each country's daily sales in at most 200 chart points.
+
+    Each point covers an equal stretch of the country's history, and keeps that stretch's lowest and highest day next to
+    the mean.
+    """
     return charts.downsample(daily_totals(Inputs(spark, data_dir).shop_orders(), ["country"]), ["country"])
 
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the tree forecasts disagree with the additive forecast of the same run."""
+    """Where the tree forecasts disagree with the additive forecast of the same run.
+
+    Where two methods part ways, neither deserves much trust. Each product, run date and tree model is a row, summed
+    over the future days that both runs cover.
+    """
     return runs.compare_models(Inputs(spark, data_dir).table(RUNS), PRODUCT)
 
 
 def forecast_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's forecast changed with the latest run."""
+    """How each day's forecast changed with the latest run.
+
+    For planners who acted on the earlier figure. Each product, model and day that at least two runs forecast is a row.
+    """
     return runs.revisions(Inputs(spark, data_dir).table(RUNS), PRODUCT)
 
 
 def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run scored against the sales that followed."""
+    """Every run scored against the sales that followed.
+
+    Each run is a row; only days with sales are scored. A positive ``bias`` means that it promised too much. A sound
+    range holds on about 80% of its ``range_days``.
+    """
     inputs = Inputs(spark, data_dir)
     return runs.accuracy(inputs.table(RUNS), daily_totals(inputs.shop_orders(), PRODUCT), PRODUCT)
 
 
 def approx_forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """80% error ranges per model and week ahead, which give the tree models the bounds that they lack."""
+    """80% error ranges per model and week ahead, which give the tree models the bounds that they lack.
+
+    The ranges are factors: four in five actuals lay between ``ratio_p10`` and ``ratio_p90`` times their forecast. They
+    are estimated from ``n`` past days.
+    """
     inputs = Inputs(spark, data_dir)
     return runs.error_bands(inputs.table(RUNS), daily_totals(inputs.shop_orders(), PRODUCT), PRODUCT)
 
 
 def forecast_calibrated_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's newest forecasts, tree models included, with an 80% range from their model's past errors."""
+    """Each product's newest forecasts, tree models included, with an 80% range from their model's past errors.
+
+    Each product, model and future day is a row. The range rests on ``ratios_seen`` earlier forecasts that looked as
+    many weeks ahead.
+    """
     inputs = Inputs(spark, data_dir)
     return runs.calibrated_ranges(inputs.table(RUNS), daily_totals(inputs.shop_orders(), PRODUCT), PRODUCT)

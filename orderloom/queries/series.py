@@ -15,12 +15,20 @@ from orderloom.sources.sizes import measure
 
 
 def daily_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sales of all sources together."""
+    """The daily sales of all sources together.
+
+    Each day with orders is a row: ``y`` sums the amounts of its ``order_rows``. Orders without a date or a finite
+    amount are left out, here as in every daily series.
+    """
     return daily_totals(stack(list(Inputs(spark, data_dir).tables(*ORDER_TABLES).values())))
 
 
 def daily_sales_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sales of the enriched orders, per country name and product category."""
+    """Daily sales of the enriched orders, per country name and product category.
+
+    The figures are those that the fact table would give: unknown keys count under null, and a key that is listed twice
+    counts twice.
+    """
     inputs = Inputs(spark, data_dir)
     entries = inputs.measured_lookups()
     labels = {"country_name": (COUNTRY, entries[COUNTRY]), "category": (PRODUCT, entries[PRODUCT])}
@@ -28,29 +36,48 @@ def daily_sales_by_country_category(spark: SparkSession, data_dir: str) -> DataF
 
 
 def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regression's training table per country, with region, quantity and price as extras."""
+    """The regression's training table per country, with region, quantity and price as extras.
+
+    Each country and day is a row, with its sales, the greatest value of each extra and the calendar features. Days
+    without a quantity or a price cannot be learned from and are left out.
+    """
     return features.training_table(Inputs(spark, data_dir).shop_orders(), ["country"], ["region", "quantity", "price"])
 
 
 def daily_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reseller's sales channel per destination and day, as one indicator per channel."""
+    """The reseller's sales channel per destination and day, as one indicator per channel.
+
+    The table is long rather than wide: a row per destination, day and ``feature``. The day's channel, which is the
+    greatest by code point, has the ``value`` 1 and all others 0.
+    """
     daily = daily_totals(Inputs(spark, data_dir).table("reseller_orders"), ["ship_to"], extras=["channel"])
     return features.indicators(daily, ["ship_to"], "channel")
 
 
 def future_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next 30 days of every product, with the calendar features that the regression predicts from."""
+    """The next 30 days of every product, with the calendar features that the regression predicts from.
+
+    They follow each product's own last day of sales, so those of a discontinued product lie in the past.
+    """
     sales = dated_amounts(Inputs(spark, data_dir).shop_orders(), ["product"])
     return with_calendar_features(future_days(sales, ["product"]))
 
 
 def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each product's history supports a forecast, and which seasonal patterns."""
+    """Whether each product's history supports a forecast, and which seasonal patterns.
+
+    To be read before trusting a forecast. Each product is a row, with its days of history, the gaps between them and
+    the orders that were of no use. Its ``status`` is ``error`` below two days.
+    """
     return readiness(Inputs(spark, data_dir).shop_orders(), ["product"])
 
 
 def series_decomposition_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's daily sales split into trend, weekly pattern, yearly pattern and remainder."""
+    """Each category's daily sales split into trend, weekly pattern, yearly pattern and remainder.
+
+    The four parts add up to ``y``. They are fitted one after the other, and a pattern is 0 while the history is shorter
+    than two of its cycles.
+    """
     inputs = Inputs(spark, data_dir)
     daily = daily_totals_by_label(inputs.shop_orders(), {"category": (PRODUCT, measure(inputs.table(PRODUCT.table)))})
     parts = seasonal.fitted_series(daily, ["category"])
@@ -58,41 +85,67 @@ def series_decomposition_by_category(spark: SparkSession, data_dir: str) -> Data
 
 
 def holiday_effects_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each holiday lifts or lowers its country's sales beyond trend and seasons."""
+    """How far each holiday lifts or lowers its country's sales beyond trend and seasons.
+
+    Each country and holiday is a row. ``effect`` is the mean of what the closed-form model leaves unexplained on the
+    ``days_observed``; with few of these it is mostly noise.
+    """
     return seasonal.holiday_effects(_country_days(Inputs(spark, data_dir)), ["country"])
 
 
 def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a country sold far more or less than trend and seasons explain: to check before forecasting."""
+    """The days on which a country sold far more or less than trend and seasons explain: to check before forecasting.
+
+    ``score`` is the distance from ``expected_sales`` in robust standard deviations. Only days beyond five are listed.
+    """
     return seasonal.unusual_days(daily_totals(Inputs(spark, data_dir).shop_orders(), ["country"]), ["country"])
 
 
 def seasonal_joint_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's sales fitted by trend, weekday, month and holiday terms all at once."""
+    """Each country's sales fitted by trend, weekday, month and holiday terms all at once.
+
+    Fitted in turn, a holiday in December would lift that whole month. One least-squares fit keeps the terms apart. Each
+    country and day is a row, with its sales ``y`` and their ``fitted`` value.
+    """
     fit = forecasting.joint_fit(_country_days(Inputs(spark, data_dir)), ["country"])
     return fit.where("error IS NULL").select("country", "ds", "y", "fitted")
 
 
 def trend_changepoints_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which each country's trend bends, and by how much."""
+    """The days on which each country's trend bends, and by how much.
+
+    Each bend that the additive model keeps is a row, with the trend's level on that day and its growth per day before
+    and after.
+    """
     daily = daily_totals(Inputs(spark, data_dir).shop_orders(), ["country"])
     return forecasting.trend_changepoints(daily, ["country"])
 
 
 def backtest_holdout_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three models and a plain mean, compared on the last 30 days of total sales."""
+    """The three models and a plain mean, compared on the last 30 days of total sales.
+
+    The models learn only from the earlier days. Each model and held-out day is a row, which repeats the model's
+    ``rmse``. One that doesn't beat the mean is not worth publishing.
+    """
     return backtests.holdout_predictions(daily_totals(Inputs(spark, data_dir).shop_orders()), ())
 
 
 def backtest_rolling_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six monthly forecasts per product, each from what was known then, scored against what followed."""
+    """Six monthly forecasts per product, each from what was known then, scored against what followed.
+
+    One hold-out can be luck; six show whether the closed-form model suits a product. Each product and ``cutoff`` with
+    days on both sides is a row.
+    """
     orders = Inputs(spark, data_dir).shop_orders()
     last_day = dated_amounts(orders).agg(F.max("ds")).first()[0]
     return backtests.rolling_origin(daily_totals(orders, ["product"]), ["product"], last_day)
 
 
 def boosting_round_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and hold-out error per boosting round: how many rounds the total sales support."""
+    """Training and hold-out error per boosting round: how many rounds the total sales support.
+
+    Round 0 is the plain mean. Past the round that ``is_best``, further trees only learn noise.
+    """
     return backtests.boosting_trace(daily_totals(Inputs(spark, data_dir).shop_orders()))
 
 

@@ -12,7 +12,11 @@ from orderloom.warehouse.datasets import ANALYTICS, DW, OPS, RAW, Warehouse
 
 
 def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and load each CSV file as it arrives, and set its audit record against its rows in the raw layer."""
+    """Clean and load each CSV file as it arrives, and set its audit record against its rows in the raw layer.
+
+    Each CSV file is a row with its ``outcome``: ``loaded``, ``skipped`` or ``error``. All rows go to one table, so no
+    file displaces another.
+    """
     warehouse = Warehouse.scratch(spark)
     files.watch_landing(warehouse, Inputs(spark, data_dir).stream("landing_files")).awaitTermination()
     stored = warehouse.table(RAW, files.LANDED_ROWS).read().groupBy("object_name").count().hint("merge")
@@ -22,14 +26,21 @@ def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's complete orders, each once."""
+    """The feed's complete orders, each once.
+
+    An order that is sent again counts as a repeat even under a new message id. A correction differs from what it
+    corrects, so both stay.
+    """
     warehouse = Warehouse.scratch(spark)
     orders.clean_orders(warehouse, Inputs(spark, data_dir).stream("order_feed")).awaitTermination()
     return warehouse.table(RAW, orders.FEED_ORDERS).read().drop(BATCH_COLUMN)
 
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's messages, each once, with their country name and product category."""
+    """The feed's messages, each once, with their country name and product category.
+
+    The lookups apply as in the transform. Nothing is cleaned, and a correction is a row like any other.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(dw=LOOKUP_TABLES)
     orders.enrich_orders(warehouse, inputs.stream("order_feed")).awaitTermination()
@@ -38,14 +49,21 @@ def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sales per country, kept current through late orders and corrections."""
+    """Daily sales per country, kept current through late orders and corrections.
+
+    Only an order's latest message counts, so a correction can move sales to another day or country. Each country and
+    UTC day is a row.
+    """
     warehouse = Warehouse.scratch(spark)
     totals.keep_daily_sales(warehouse, Inputs(spark, data_dir).stream("order_feed")).awaitTermination()
     return warehouse.table(ANALYTICS, totals.DAILY_SALES).read().select("country", "ds", "y", "orders")
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's 30-day forecast, refreshed as its orders arrive."""
+    """Each country's 30-day forecast, refreshed as its orders arrive.
+
+    The closed-form model is fitted anew from running daily sums, and only for the countries that a batch touched.
+    """
     warehouse = Warehouse.scratch(spark)
     totals.keep_forecasts(warehouse, Inputs(spark, data_dir).shop_order_stream()).awaitTermination()
     stored = warehouse.table(ANALYTICS, totals.FORECASTS).read()
@@ -53,7 +71,11 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product days whose sales lie outside the published range."""
+    """The product days whose sales lie outside the published range.
+
+    A day is judged by the latest additive run before it. Its alert has the ``direction`` ``below`` or ``above``, and
+    goes away if later orders bring the day into range.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     totals.keep_alerts(warehouse, inputs.shop_order_stream(), inputs.table("published_forecasts")).awaitTermination()
     stored = warehouse.table(ANALYTICS, totals.ALERTS).read()

@@ -29,17 +29,28 @@ WRITE_MODE_STEPS = (
 
 
 def transform_raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge and enrich the raw tables, but for a leftover staging table, and return the fact table."""
+    """Merge and enrich the raw tables, but for a leftover staging table, and return the fact table.
+
+    Columns are united by name and widened where types differ. Every order stays, with null lookup columns if its key is
+    unknown, and once per match if its key is listed more than once.
+    """
     return _fact_table(Inputs(spark, data_dir), ORDER_TABLES, leftovers=("temp_order_rows",))
 
 
 def transform_guarded_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same transform for the reseller's orders alone. They have no country, so that lookup is skipped."""
+    """The same transform for the reseller's orders alone. They have no country, so that lookup is skipped.
+
+    A drifted source thus costs a warning and some columns, not the load. The product lookup still applies.
+    """
     return _fact_table(Inputs(spark, data_dir), ("reseller_orders",))
 
 
 def warehouse_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load one table in each write mode, and report each load and the table after it."""
+    """Load one table in each write mode, and report each load and the table after it.
+
+    Each of the ``WRITE_MODE_STEPS`` is a row. A load that is refused has the status ``error`` and must leave the rows
+    and sales of the step before.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     table, reports = warehouse.table(DW, "orders"), []
     for step, (source, mode) in enumerate(WRITE_MODE_STEPS, 1):
@@ -59,11 +70,14 @@ def warehouse_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the orders by month, reload the latest month, and describe each month as it is stored."""
+    """Store the orders by month, reload the latest month, and describe each month as it is stored.
+
+    Each partition is a row, the one for orders without a date included. The reload must not show in the figures.
+    """
     orders, warehouse = Inputs(spark, data_dir).shop_orders(), Warehouse.scratch(spark)
     table = warehouse.table(DW, "orders")
     loads.write_rows(warehouse, orders, table.name, DW, loads.WRITE_TRUNCATE, loads.MonthlyLayout())
-    loads.reload_month(table, orders, loads.latest_month(table))
+    loads.reload_month(table, orders, loads.latest_month(table)).raise_on_failure()
     figures = exprs(
         "count(*) AS row_count",
         f"{finite_sum('total_amount')} AS total_amount",
@@ -76,53 +90,75 @@ def warehouse_monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's new and corrected orders into the stored ones, and return all with each row's action."""
+    """Merge the feed's new and corrected orders into the stored ones, and return all with each row's action.
+
+    An order is known by its source and id. Its latest message takes the place of its stored rows (``updated``) or adds
+    it (``inserted``); all other rows are ``unchanged``. Messages without an id are set aside.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     table = warehouse.table(DW, "orders")
     table.replace(stack_named(inputs.tables(*SHOP_TABLES), "source"))
-    merge_order_messages(warehouse, inputs.table("order_feed"), table.name)
+    merge_order_messages(warehouse, inputs.table("order_feed"), table.name).raise_on_failure()
     return table.read().drop(*MESSAGE_ORDER).fillna({"action": UNCHANGED})
 
 
 def daily_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the reseller's orders into the shops' stored daily totals per product, and tell what that changed."""
+    """Fold the reseller's orders into the shops' stored daily totals per product, and tell what that changed.
+
+    The shops' orders are not read a second time. Each product and day is a row, which the reseller ``inserted``,
+    ``updated`` or left ``unchanged``.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    add_to_daily_totals(warehouse, inputs.shop_orders(), batch="shops")
-    add_to_daily_totals(warehouse, inputs.table("reseller_orders"), batch="reseller")
+    add_to_daily_totals(warehouse, inputs.shop_orders(), batch="shops").raise_on_failure()
+    add_to_daily_totals(warehouse, inputs.table("reseller_orders"), batch="reseller").raise_on_failure()
     action = F.when(~F.array_contains("batches", "reseller"), UNCHANGED).when(F.size("batches") == 1, INSERTED)
     totals = warehouse.table(ANALYTICS, TOTALS_TABLE).read()
     return totals.select("product", "ds", "y", "order_rows", action.otherwise(UPDATED).alias("action"))
 
 
 def lookup_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries and products in the orders that the lookups don't know."""
+    """The countries and products in the orders that the lookups don't know.
+
+    These sales reach the fact table without a country name or category. Each unknown key is a row, with its orders,
+    their amount and their share of all orders.
+    """
     inputs = Inputs(spark, data_dir)
     return lookups.unmatched_keys(inputs.shop_orders(), inputs.lookups())
 
 
 def lookup_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unknown countries and products that are merely spelled differently, with the lookup key that was meant."""
+    """The unknown countries and products that are merely spelled differently, with the lookup key that was meant.
+
+    A to-do list for whoever keeps the sources: it changes nothing itself. ``candidates`` above 1 means that the
+    suggestion is not the only one.
+    """
     inputs = Inputs(spark, data_dir)
     return lookups.key_repairs(inputs.shop_orders(), inputs.lookups())
 
 
 def lookup_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a lookup lists more than once, and how far each inflates the warehouse."""
+    """The keys that a lookup lists more than once, and how far each inflates the warehouse.
+
+    ``extra_rows`` and ``extra_amount`` are what the fact table has too much because of that key alone. With one
+    ``distinct_rows`` the lookup merely repeats itself; with more it is at odds with itself.
+    """
     inputs = Inputs(spark, data_dir)
     return lookups.repeated_keys(inputs.shop_orders(), inputs.lookups())
 
 
 def warehouse_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and sales of each raw table, next to what the transform makes of them."""
+    """Rows and sales of each raw table, next to what the transform makes of them.
+
+    Explains why the fact table's totals differ from the sources'. Rows can only grow from read to loaded, and only
+    through repeated lookup keys.
+    """
     inputs = Inputs(spark, data_dir)
     return lookups.reconcile(inputs.tables(*ORDER_TABLES), inputs.measured_lookups())
 
 
 def _fact_table(inputs: Inputs, sources: tuple[str, ...], leftovers: tuple[str, ...] = ()) -> DataFrame:
     warehouse = inputs.warehouse(raw=sources + leftovers, dw=LOOKUP_TABLES)
-    outcome = transform(warehouse)
-    outcome.raise_on_failure()
-    if outcome.rows:
+    if transform(warehouse).raise_on_failure().rows:
         return warehouse.table(DW, FACT_TABLE).read()
     # Without a single order the job loads no table. The empty sources still give its columns.
     return lookups.enrich(stack(list(inputs.tables(*sources).values())), inputs.measured_lookups())[0]

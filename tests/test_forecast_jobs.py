@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from orderloom import (
     Series,
+    archive_forecast,
     forecast_additive,
     forecast_both,
     forecast_closed_form,
     forecast_reconciled,
     forecast_regression,
+    write_digest,
 )
+from orderloom.operators.runs import accuracy
 from orderloom.sources.holidays import public_holidays
 from orderloom.sources.schemas import FORECAST
 from tests.support import assert_same_rows, rows_of
@@ -126,6 +129,21 @@ def test_reconciled_parts_meet_days_that_they_never_saw(warehouse, orders):
     assert "needs keys" in forecast_reconciled(warehouse, sales, Series()).message
 
 
+def test_archived_forecasts_can_be_digested_and_scored(warehouse, orders):
+    for known_days in (56, 56, 70):
+        forecast = forecast_closed_form(warehouse, orders.where(F.col("visitors") < known_days), PER_SHOP)
+        archive_forecast(warehouse, forecast)
+
+    write_digest(warehouse, "analytics.forecast_runs", ["shop"])
+    scores = accuracy(warehouse.read("analytics.forecast_runs"), PER_SHOP.daily(orders), ["shop"])
+
+    first, second = date(2024, 6, 25), date(2024, 7, 9)
+    line = warehouse.read("analytics.forecast_digest").select("shop", "model", "run_date", "forecast_days")
+    assert_same_rows(line, [("steady", "closed_form", second, 5)])
+    assert_same_rows(scores.selectExpr("run_date", "days_scored", "mae < 1"), [(first, 5, True), (second, 5, True)])
+    assert archive_forecast(warehouse, forecast_closed_form(warehouse, orders.limit(0))).status == "warning"
+
+
 def holidays_of(spark, country, year):
     calendar = public_holidays(spark, year, year).where(F.col("country_code") == country)
     return dict(calendar.select("holiday_name", "holiday_date").collect())
