@@ -23,6 +23,7 @@ _NEXT_RECORD = literal(rf"\G{_BLANK_LINES}({_RECORD})")
 _FIRST_RECORD = literal(rf"\A{_RECORD}\r?\n")
 _ALL_QUOTES_CLOSED = literal(rf'\A(?:[^"]+|{_AT_CELL_START}"{_QUOTED_TEXT}"|(?<=[^,\n])")*+\z')
 _CELL = literal(rf',(?:"({_QUOTED_TEXT})")?+([^,]*)')
+_ONLY_NEEDED_QUOTES = literal(rf'\A(?:(?:"[^",]*+(?:,|""){_QUOTED_TEXT}"|[^",]*+)(?:,|\z))*+\z')
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -72,4 +73,4 @@ def requoted(record: str) -> str:
     """The record with quotes around just the cells that hold a comma or a quote, so equal cells give equal text."""
     cell = """if(contains(cell, ',') OR contains(cell, '"'), '"' || replace(cell, '"', '""') || '"', cell)"""
     rewritten = f"array_join(transform({split_cells(record)}, cell -> {cell}), ',')"
-    return f"""if(contains({record}, '"'), {rewritten}, {record})"""
+    return f"""if(contains({record}, '"') AND {record} NOT RLIKE {_ONLY_NEEDED_QUOTES}, {rewritten}, {record})"""

@@ -16,7 +16,6 @@ from orderloom.sources.schemas import BATCH_COLUMN
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
 
-RECORDS_PER_SHARE = 1000
 MAX_NAMED_COLUMNS = 500
 OTHER_CELLS = "other_cells"
 
@@ -33,13 +32,6 @@ def records_of(pieces: DataFrame, *keep: str) -> DataFrame:
     return _with_cells(_numbered(pieces, *keep))
 
 
-def dealt_records(pieces: DataFrame) -> DataFrame:
-    """As ``records_of``, with the records of large files dealt out to all tasks. It pays where every cell is parsed."""
-    small, large = _numbered(pieces.where("is_small")), _numbered(pieces.where("NOT is_small"))
-    shares = exprs("object_name", f"record_no DIV {RECORDS_PER_SHARE}")
-    return _with_cells(small.unionByName(large.repartition(*shares)))
-
-
 def with_kind(records: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """Add each record's ``kind``: ``header``, ``overlong``, ``has_null`` or ``complete``."""
     kind = f"""CASE WHEN record_no = 0 THEN 'header'

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup
 from orderloom.session import side_by_side
 from orderloom.sources import schemas
+from orderloom.sources.files import Files
 from orderloom.sources.sizes import Measured, measure
 from orderloom.streaming.runner import parquet_stream
 from orderloom.warehouse.datasets import Warehouse
@@ -31,6 +32,9 @@ SHOP_TABLES = ("eu_orders", "us_orders")
 ORDER_TABLES = (*SHOP_TABLES, "reseller_orders")
 LOOKUP_TABLES = tuple(lookup.table for lookup in STANDARD_LOOKUPS)
 
+# By default, Spark gives a task no less of a file than this.
+LEAST_SPLIT_BYTES = 4 << 20
+
 
 class Inputs:
     """Reads the tables of one folder under their declared schemas."""
@@ -57,7 +61,7 @@ class Inputs:
         Their text is much work per stored byte, so a table too small to be split for the cores is dealt out to them.
         """
         objects, cores = self.table("landing_files"), self._spark.sparkContext.defaultParallelism
-        if 2 * objects.rdd.getNumPartitions() <= cores:
+        if Files(self._spark, self._folder).size_bytes(self.path("landing_files")) < cores * LEAST_SPLIT_BYTES / 2:
             objects = objects.repartition(cores, "object_name")
         return objects.where(F.col("object_name").startswith(folder)) if folder else objects
 

@@ -109,7 +109,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     It is the narrowest of bigint, double, boolean, date and string that fits every value, before cleaning. So this is
     the place to find out why an amount column arrived as text.
     """
-    records = csv_rows.dealt_records(read_pieces(Inputs(spark, data_dir).landing()))
+    records = csv_rows.records_of(read_pieces(Inputs(spark, data_dir).landing()))
     return csv_profiles.column_profile(records).drop("null_count", "row_count")
 
 

@@ -25,6 +25,7 @@ from orderloom.sources.scratch import Scratch
 NO_CONTENT = "no_content"
 BROKEN = "broken"
 BLOCK_BYTES = 4 << 20
+RECORDS_PER_PIECE = 500
 
 _OBJECT = ("object_name", "updated_at", "size_bytes")
 _BLOCK_TEXT = f"if(start = 0, {without_byte_order_mark('content')}, content)"
@@ -34,11 +35,10 @@ _HEADER = f"{split_cells('get(records, 0)')} AS header"
 def read_pieces(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The pieces of all objects named ``*.csv``. Every such object has at least one, if need be without records."""
     files = objects.where(is_csv("object_name"))
-    is_small = F.col("size_bytes") <= block_bytes
+    small, large = files.where(f"size_bytes <= {block_bytes}"), files.where(f"size_bytes > {block_bytes}")
     if "content" in files.columns:
-        return _whole_files(files).withColumn("is_small", is_small)
-    small, large = files.where(is_small).selectExpr("*", "0L AS start", "size_bytes AS end"), files.where(~is_small)
-    pieces = _whole_files(fetch_lines(small)).withColumn("is_small", F.lit(True))
+        return _whole_files(small).unionByName(_dealt_out(_whole_files(large)))
+    pieces = _whole_files(fetch_lines(small.selectExpr("*", "0L AS start", "size_bytes AS end")))
     return pieces if large.isEmpty() else pieces.unionByName(_large_files(large, block_bytes))
 
 
@@ -48,10 +48,18 @@ def _whole_files(files: DataFrame) -> DataFrame:
         files.selectExpr(*_OBJECT, f"{split_records(without_byte_order_mark('content'))} AS records")
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(*_OBJECT, "problem", "if(problem IS NULL, records, NULL) AS records")
-        .selectExpr("*", _HEADER, "0L AS first_record_no")
+        .selectExpr("*", _HEADER, "0L AS first_record_no", "true AS is_small")
     )
 
 
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Cut large files that came whole into pieces for all tasks. The task that read one only finds its record ends."""
+    starts = f"sequence(0, greatest(array_size(records), 1) - 1, {RECORDS_PER_PIECE})"
+    piece = f"struct(slice(records, start + 1, {RECORDS_PER_PIECE}) AS records, bigint(start) AS first_record_no)"
+    cut = files.selectExpr(*_OBJECT, "problem", "header", f"inline(transform({starts}, start -> {piece}))")
+    return cut.repartition("object_name", "first_record_no").withColumn("is_small", F.lit(False))
+
+
 def _large_files(files: DataFrame, block_bytes: int) -> DataFrame:
     """Cut files at record ends without any task reading a whole file.
 

@@ -23,6 +23,10 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def size_bytes(self, path: str) -> int:
+        """The size of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
