@@ -55,7 +55,7 @@ def warehouse_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     table, reports = warehouse.table(DW, "orders"), []
     for step, (source, mode) in enumerate(WRITE_MODE_STEPS, 1):
         outcome = loads.load_table(warehouse, inputs.table(source), table.name, write_mode=mode)
-        # Naming the files pins the table as it is now, whatever the later steps do to it.
+        # Naming the files pins the table as it is now. Spark would take two scans of its folder for the same.
         stored = spark.read.schema(ORDERS).parquet(*table.read_or_empty(ORDERS).inputFiles())
         report = stored.selectExpr(
             f"{step} AS step",

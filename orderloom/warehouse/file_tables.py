@@ -31,6 +31,9 @@ from orderloom.warehouse.tables import Database, Table
 # The files of an audit whose rows were stored.
 HOLDS_TABLE = "load_status = 'success' AND NOT replaced"
 
+# Far more columns than any real layouts add up to, and more than Spark can plan for.
+MAX_STACKED_FIELDS = 10_000
+
 
 def with_fields(files: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
     """Turn each file's profiled ``columns`` into ``fields``: texts ``type:name``. A repeated name gets its position."""
@@ -92,7 +95,11 @@ class FileTables:
         if not self.audit.exists():
             return None
         uses = csv_rows.name_uses(self.listing().where(wanted).selectExpr("fields AS names"))
-        found, rows = side_by_side(self.audit.spark, uses.collect, lambda: self._current_rows(wanted))
+        found, rows = side_by_side(
+            self.audit.spark, lambda: uses.take(MAX_STACKED_FIELDS + 1), lambda: self._current_rows(wanted)
+        )
+        if len(found) > MAX_STACKED_FIELDS:
+            raise ValueError(f"The files have over {MAX_STACKED_FIELDS} different columns. Do some lack their header?")
         fields = [row.name for row in sorted(found, key=lambda row: (row.position, row.name))]
         return _by_name(rows, fields) if fields else None
 

@@ -11,6 +11,7 @@ from orderloom import cli, ingest, run_all, transform
 from orderloom.plans import full_run
 from orderloom.plans.loads import WRITE_APPEND
 from orderloom.sources.schemas import ORDERS
+from orderloom.warehouse import file_tables
 from orderloom.warehouse.datasets import Warehouse
 from tests.support import Stopped, assert_same_rows, stopping_at, write_files
 
@@ -69,6 +70,13 @@ def test_a_file_table_that_is_also_in_the_catalog_counts_once(warehouse, tmp_pat
     assert_same_rows(warehouse.read("dw.sales"), [(1,), (2,)])
 
 
+def test_files_with_endless_column_names_are_refused_rather_than_cut(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tables, "MAX_STACKED_FIELDS", 3)
+    ingest(warehouse, write_files(tmp_path / "landing", {"one.csv": "1,2\n3,4\n", "two.csv": "5,6\n7,8\n"}))
+
+    assert "lack their header" in transform(warehouse).message
+
+
 def test_a_stopped_chain_goes_on_after_its_last_finished_stage(warehouse, tmp_path):
     orders = write_files(tmp_path / "landing", {**LANDING, "orders/broken.csv": '"'}) + "/orders"
 
