@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from orderloom.functions.cells import NULL_MARKERS
 from orderloom.operators.forecasting import ADDITIVE, BOOSTED_TREES, RANDOM_FOREST
 from orderloom.operators.lookups import COUNTRY, PRODUCT, Lookup
 from orderloom.outcome import ERROR, SUCCESS, Outcome, job, log
@@ -39,10 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session()
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("This session has no metastore, so later commands will not find the tables of this one.")
-    outcomes = options.command(Warehouse(spark, options.warehouse, options.catalog_prefix), options)
+    outcomes = options.command(Warehouse(build_session(), options.warehouse, options.catalog_prefix), options)
     shown = ("status", "message", "rows", "warnings")
     print(json.dumps({step: {name: getattr(outcome, name) for name in shown} for step, outcome in outcomes.items()}))
     return int(any(outcome.status == ERROR for outcome in outcomes.values()))
@@ -51,12 +49,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _ingest(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Validate and clean landed CSV files, and load each as a table."""
     objects = list_objects(warehouse.spark, options.landing).where(F.col("object_name").startswith(options.prefix))
-    return {"ingest": ingest(warehouse, objects, options.dataset, options.table, only_new=options.only_new)}
+    settings = {"only_new": options.only_new, "in_catalog": options.in_catalog, **_cell_rules(options)}
+    return {"ingest": ingest(warehouse, objects, options.dataset, options.table, **settings)}
 
 
 def _lookups(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Load lookup files into the dataset where the transform finds them."""
-    return {"lookups": ingest_lookups(warehouse, options.landing, lookups=_chosen_lookups(options))}
+    lookups = _chosen_lookups(options)
+    return {"lookups": ingest_lookups(warehouse, options.landing, lookups=lookups, **_cell_rules(options))}
 
 
 def _append(warehouse: Warehouse, options: Namespace) -> Outcomes:
@@ -145,6 +145,11 @@ def _watch(warehouse: Warehouse, options: Namespace) -> Outcomes:
     return {"watch": Outcome(status=SUCCESS, message="The files that were present are loaded.")}
 
 
+def _cell_rules(options: Namespace) -> dict[str, Sequence[str]]:
+    markers = [marker for marker in NULL_MARKERS if marker not in options.not_null]
+    return {"text_columns": options.text_columns, "null_markers": markers}
+
+
 def _chosen_lookups(options: Namespace) -> tuple[Lookup, Lookup]:
     return replace(COUNTRY, table=options.country_table), replace(PRODUCT, table=options.product_table)
 
@@ -180,9 +185,12 @@ def _add_file_commands(command: AddCommand) -> None:
     option("--dataset", default=RAW)
     option("--table", help="load into this table instead of the one named after the file")
     option("--only-new", action="store_true", help="leave out the files that an earlier run processed")
+    option("--in-catalog", nargs="+", default=(), metavar="TABLE", help="tables to make readable from SQL too")
+    _add_cell_rules(option)
 
     option = command("lookups", _lookups)
     option("landing", help="folder or file")
+    _add_cell_rules(option)
 
     option = command("append", _append)
     option("landing", help="folder or file")
@@ -198,6 +206,11 @@ def _add_file_commands(command: AddCommand) -> None:
     option("--every", help='keep running, at an interval such as "1 minute"')
 
 
+def _add_cell_rules(option: Callable[..., object]) -> None:
+    option("--text-columns", nargs="+", default=(), metavar="COLUMN", help="keep these as text, whatever they hold")
+    option("--not-null", nargs="+", default=(), metavar="TEXT", help="null markers to take as values, such as NA")
+
+
 def _add_warehouse_commands(command: AddCommand) -> None:
     option = command("transform", _transform)
     option("--raw", default=RAW, help="dataset of the source tables")

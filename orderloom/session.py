@@ -18,8 +18,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Generated code is compiled once and then shared by all jobs and stream batches of the session.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column would cost several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -35,7 +35,8 @@ _HEADER = f"{split_cells('get(records, 0)')} AS header"
 def read_pieces(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The pieces of all objects named ``*.csv``. Every such object has at least one, if need be without records."""
     files = objects.where(is_csv("object_name"))
-    small, large = files.where(f"size_bytes <= {block_bytes}"), files.where(f"size_bytes > {block_bytes}")
+    small = files.where(f"size_bytes <= {block_bytes} OR size_bytes IS NULL")
+    large = files.where(f"size_bytes > {block_bytes}")
     if "content" in files.columns:
         return _whole_files(small).unionByName(_dealt_out(_whole_files(large)))
     pieces = _whole_files(fetch_lines(small.selectExpr("*", "0L AS start", "size_bytes AS end")))

@@ -12,6 +12,7 @@ from orderloom.functions.sql import literal, quote
 from orderloom.sources.files import Files
 from orderloom.sources.scratch import Scratch
 from orderloom.warehouse.file_tables import FileTables
+from orderloom.warehouse.journal import Journal, has_metastore
 from orderloom.warehouse.tables import Database, Table
 
 RAW = "raw"
@@ -30,22 +31,27 @@ def checked_name(name: str) -> str:
 class Warehouse:
     """The layers ``raw``, ``dw``, ``analytics`` and ``BI``, and ``ops`` for logs, with their files under one folder.
 
-    Tables last as long as the session's catalog does, so give the session a metastore. A ``catalog_prefix`` goes before
-    the name of each database, and keeps several warehouses apart in one catalog.
+    A ``catalog_prefix`` goes before the name of each database, and keeps several warehouses apart in one catalog. The
+    tables of a ``lasting`` warehouse are found again by later sessions, through a metastore or else a ``Journal``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = "", lasting: bool = True):
         self.spark = spark
         self.root = Files(spark, root).qualified(root).rstrip("/")
         self.catalog_prefix = catalog_prefix
+        self._change = spark.sql
+        if lasting and not has_metastore(spark):
+            journal = Journal(spark, f"{self.root}/{catalog_prefix}catalog.journal")
+            journal.replay(marker=f"{catalog_prefix}catalog_journal")
+            self._change = journal.run
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's checkpoint folder, for runs that must not touch a real one."""
-        return cls(spark, Scratch(spark).new_path(), f"scratch_{uuid4().hex[:12]}_")
+        return cls(spark, Scratch(spark).new_path(), f"scratch_{uuid4().hex[:12]}_", lasting=False)
 
     def database(self, dataset: str) -> Database:
-        return Database(self.spark, self.catalog_prefix + checked_name(dataset), f"{self.root}/{dataset}")
+        return Database(self.spark, self.catalog_prefix + checked_name(dataset), f"{self.root}/{dataset}", self._change)
 
     def table(self, dataset: str, name: str) -> Table:
         return Table(self.database(dataset), checked_name(name))
@@ -97,7 +103,7 @@ class Warehouse:
         written = stored.replace(rows)
         views.create()
         properties = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in labels.items())
-        self.spark.sql(
+        views.change(
             f"CREATE OR REPLACE VIEW {view_name} COMMENT {literal(description)} TBLPROPERTIES ({properties}) "
             f"AS SELECT * FROM {stored.full_name} ORDER BY {', '.join(map(quote, order_by))}"
         )

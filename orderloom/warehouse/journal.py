@@ -1,0 +1,47 @@
+"""Remembering tables where there is no metastore.
+
+Spark's default catalog ends with its session, so the next job would find neither the tables nor how far a stopped run
+had come. Each statement that changes such a catalog is therefore kept in a file, and a new session runs them again.
+"""
+
+from __future__ import annotations
+
+import time
+from threading import Lock
+
+from pyspark.sql import SparkSession
+
+from orderloom.functions.sql import literal, quote
+from orderloom.sources.files import Files
+
+_one_at_a_time = Lock()
+
+
+def has_metastore(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
+class Journal:
+    """The catalog statements of one warehouse, as files in a folder that are named by their time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._files = Files(spark, folder)
+
+    def run(self, statement: str) -> None:
+        """Run a statement and keep it. A session that ends in between takes the statement's effect with it."""
+        with _one_at_a_time:
+            self._spark.sql(statement)
+            self._files.write_new(self._folder, f"{time.time_ns()}.sql", statement)
+
+    def replay(self, marker: str) -> None:
+        """Run the kept statements, unless the session has done so. An empty database of this name marks that it has."""
+        with _one_at_a_time:
+            if self._spark.catalog.databaseExists(quote(marker)):
+                return
+            self._files.make_folder(self._folder)
+            kept = self._spark.read.text(self._folder, wholetext=True).select("_metadata.file_name", "value")
+            for _, statement in sorted(kept.collect()):
+                self._spark.sql(statement)
+            self._spark.sql(f"CREATE DATABASE {quote(marker)} LOCATION {literal(self._folder)}")

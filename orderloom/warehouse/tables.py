@@ -8,7 +8,7 @@ partitions over to it. The old files stay for the readers that still use them.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -28,14 +28,15 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Database:
-    """A database of the catalog, and the folder for its tables."""
+    """A database of the catalog and the folder for its tables. ``change`` runs a statement that alters the catalog."""
 
     spark: SparkSession
     name: str
     folder: str
+    change: Callable[[str], object]
 
     def create(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.name)} LOCATION {literal(self.folder)}")
+        self.change(f"CREATE DATABASE IF NOT EXISTS {quote(self.name)} LOCATION {literal(self.folder)}")
 
     def qualified(self, name: str) -> str:
         return f"{quote(self.name)}.{quote(name)}"
@@ -157,18 +158,21 @@ class Table:
         aligned = rows.selectExpr(*(quote(name) if name.lower() in given else "NULL" for name in self.read().columns))
         counted, seen = _counted(aligned, partitioning)
         counted.write.insertInto(self.full_name)
+        # Spark has entered the new partitions by itself. Naming them lets a journal know them too.
+        if column and (values := self.partitions()):
+            self._alter("ADD IF NOT EXISTS " + " ".join(_partition(column, value) for value in values))
         return seen.get["rows"]
 
     def _details(self) -> dict[str, Any]:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()[0][0])
 
     def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
+        self._database.change(f"ALTER TABLE {self.full_name} {change}")
 
     def _create(self, folder: str, schema: StructType, partition_by: str | None) -> None:
         self._database.create()
         layout = f"PARTITIONED BY ({quote(partition_by)})" if partition_by else ""
-        self.spark.sql(
+        self._database.change(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({_declared(schema)}) "
             f"USING parquet {layout} LOCATION {literal(folder)}"
         )
@@ -184,7 +188,7 @@ class Table:
                 return
             if details["type"] != "EXTERNAL":
                 raise ValueError(f"{self.name} is no external table, so its layout cannot be replaced.")
-            self.spark.sql(f"DROP TABLE {self.full_name}")
+            self._database.change(f"DROP TABLE {self.full_name}")
         self._create(folder, schema, partition_by)
 
     def _extend(self, schema: StructType, partition_by: str) -> None:

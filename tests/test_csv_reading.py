@@ -63,6 +63,7 @@ def test_random_texts_are_cut_like_a_slow_reader_does(spark, tmp_path, block_byt
 @pytest.mark.parametrize("block_bytes", [40, 1 << 20])
 @pytest.mark.parametrize("markers", [[], ["", "NA"], ["a,NA", '"', "^]"]], ids=["none", "plain", "awkward"])
 def test_random_records_are_judged_and_counted_like_their_cells(spark, tmp_path, block_bytes, markers):
+    # Made-up cells, several of which are the same text quoted in different ways.
     chance, cells = random.Random(5), ["a", '"a"', "", '""', "NA", '"N"A', 'N"A', '"a,NA"', '""""', "^]"]
     files, expected = {}, []
     for name in (f"{number}.csv" for number in range(20)):

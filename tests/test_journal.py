@@ -1,0 +1,43 @@
+"""A process that starts later, without a metastore, goes on from what an earlier one stored."""
+
+from __future__ import annotations
+
+import json
+import subprocess
+import sys
+from pathlib import Path
+
+from orderloom import MonthlyLayout, forecast_closed_form, ingest, transform
+from orderloom.plans.loads import WRITE_APPEND
+from orderloom.streaming.files import watch_landing
+from tests.support import write_files
+
+LATER_PROCESS = """
+import json, sys
+from orderloom import Warehouse, build_session, ingest
+from orderloom.streaming.files import watch_landing
+
+root, prefix, landing, checkpoints = sys.argv[1:]
+warehouse = Warehouse(build_session("local[2]", {"spark.checkpoint.dir": checkpoints}), root, prefix)
+message = ingest(warehouse, landing, only_new=True).message
+watch_landing(warehouse, landing).awaitTermination()
+tables = ("raw.january", "dw.sales", "BI.v_closed_form_forecast", "raw.landed_rows")
+print(json.dumps([message, *(warehouse.read(name).count() for name in tables)]))
+"""
+
+
+def test_tables_views_and_progress_outlast_the_process(warehouse, tmp_path):
+    landing = write_files(tmp_path / "landing", {"january.csv": "order_date,total_amount\n2024-01-01,1\n"})
+    monthly = MonthlyLayout(cluster_by=())
+    ingest(warehouse, landing)
+    transform(warehouse, layout=monthly)
+    write_files(tmp_path / "landing", {"february.csv": "order_date,total_amount\n2024-02-01,2\n"})
+    ingest(warehouse, landing, only_new=True)
+    transform(warehouse, write_mode=WRITE_APPEND, layout=monthly)
+    forecast_closed_form(warehouse, "dw.sales")
+    watch_landing(warehouse, landing).awaitTermination()
+
+    command = [sys.executable, "-c", LATER_PROCESS, warehouse.root, warehouse.catalog_prefix, landing, tmp_path]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=300)
+
+    assert json.loads(printed) == ["There is no new CSV file.", 1, 3, 32, 2]

@@ -135,3 +135,10 @@ def test_the_commands_maintain_tables_and_report_on_them(warehouse, data_dirs, t
     assert archived == (0, {"closed_form": 32, "closed_form_run": 32})
     assert command("digest") == (0, {"digest": 1})
     assert command("query", "raw_quality_gate", data_dirs["odd"]) == (0, {"query": 5})
+
+
+def test_a_command_can_keep_a_null_marker_as_a_value(tmp_path, command):
+    landing = write_files(tmp_path / "landing", {"country_lookup.csv": "country_code\nNA\nNULL\n"})
+
+    assert command("lookups", landing, "--not-null", "NA") == (0, {"lookups": 1})
+    assert command("ingest", landing, "--not-null", "NA", "NULL") == (0, {"ingest": 2})
