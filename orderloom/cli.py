@@ -26,10 +26,15 @@ from orderloom.plans.transform import FACT_TABLE, transform
 from orderloom.queries.catalog import QUERIES, overview
 from orderloom.session import build_session
 from orderloom.sources.landing import list_objects
+from orderloom.sources.schemas import ORDER_MESSAGES, ORDERS
 from orderloom.streaming.files import watch_landing
+from orderloom.streaming.orders import clean_orders, enrich_orders
+from orderloom.streaming.runner import parquet_stream
+from orderloom.streaming.totals import keep_alerts, keep_daily_sales, keep_forecasts
 from orderloom.warehouse.datasets import ANALYTICS, DW, RAW, Warehouse
 
 MODELS = ("both", ADDITIVE, forecast.REGRESSION, "closed_form", "pooled", "best", "reconciled")
+STREAMS = ("clean", "enrich", "daily-sales", "forecasts", "alerts")
 
 Outcomes = Mapping[str, Outcome]
 # Adds a command, and returns the function that adds its options.
@@ -145,6 +150,20 @@ def _watch(warehouse: Warehouse, options: Namespace) -> Outcomes:
     return {"watch": Outcome(status=SUCCESS, message="The files that were present are loaded.")}
 
 
+def _stream(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    streams = {
+        "clean": (clean_orders, ORDER_MESSAGES),
+        "enrich": (partial(enrich_orders, lookups=_chosen_lookups(options)), ORDER_MESSAGES),
+        "daily-sales": (keep_daily_sales, ORDER_MESSAGES),
+        "forecasts": (keep_forecasts, ORDERS),
+        "alerts": (partial(keep_alerts, runs=options.runs), ORDERS),
+    }
+    start, schema = streams[options.kind]
+    start(warehouse, parquet_stream(warehouse.spark, options.folder, schema), every=options.every).awaitTermination()
+    return {options.kind: Outcome(status=SUCCESS, message="The files that were present are processed.")}
+
+
 def _cell_rules(options: Namespace) -> dict[str, Sequence[str]]:
     markers = [marker for marker in NULL_MARKERS if marker not in options.not_null]
     return {"text_columns": options.text_columns, "null_markers": markers}
@@ -230,6 +249,12 @@ def _add_warehouse_commands(command: AddCommand) -> None:
     option = command("merge-catalog", _merge_catalog)
     option("landing", help="folder or file")
 
+    option = command("stream", _stream)
+    option("kind", choices=STREAMS)
+    option("folder", help="of order messages; for forecasts and alerts, of orders")
+    option("--runs", default=f"{ANALYTICS}.{RUNS_TABLE}", help="for alerts: DATASET.TABLE of the product forecasts")
+    option("--every", help='keep running, at an interval such as "1 minute"')
+
 
 def _add_analytics_commands(command: AddCommand) -> None:
     option, series = command("forecast", _forecast), forecast.Series()

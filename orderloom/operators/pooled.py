@@ -43,15 +43,8 @@ def pooled_forecast(
     there are at most classes times days of them, however many series there are.
     """
     learn = _boost_cells if tree_model(model_type) == BOOSTED_TREES else _forest_of_cells
-    scratch, series = Scratch(daily.sparkSession), over_series(keys)
-    size = finite("sign(history_mean) * log1p(abs(history_mean))")
-    days = with_future(daily.select(*keys, "ds", "y"), keys, horizon)
-    days = days.selectExpr("*", f"count(y) {series} AS history_days", f"avg(y) {series} AS history_mean")
-    extremes = exprs(f"coalesce(min({size}), 0) - 0.001 AS least", f"coalesce(max({size}), 0) + 0.001 AS most")
-    days, sizes = scratch.save_observed(days, *extremes)
-    size_class = f"width_bucket({size}, {sizes['least']}D, {sizes['most']}D, {SIZE_CLASSES}) AS size_class"
-    days = days.selectExpr("*", size_class)
-
+    scratch = Scratch(daily.sparkSession)
+    days = _with_size_classes(with_future(daily.select(*keys, "ds", "y"), keys, horizon), keys, scratch)
     by_cell = days.where("size_class IS NOT NULL").groupBy(*_CELL)
     cells = by_cell.agg(*exprs("count(y) AS weight", "round(avg(y - history_mean), 6) AS departure"))
     learned = scratch.save_measured(learn(with_calendar_features(cells)))
@@ -64,7 +57,19 @@ def pooled_forecast(
     )
 
 
+def _with_size_classes(days: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add each series' ``history_days``, ``history_mean`` and ``size_class``. The classes span the means that occur."""
+    series, size = over_series(keys), finite("sign(history_mean) * log1p(abs(history_mean))")
+    days = days.selectExpr("*", f"count(y) {series} AS history_days", f"avg(y) {series} AS history_mean")
+    extremes = exprs(f"coalesce(min({size}), 0) - 0.001 AS least", f"coalesce(max({size}), 0) + 0.001 AS most")
+    days, sizes = scratch.save_observed(days, *extremes)
+    size_class = F.width_bucket(F.expr(size), F.lit(sizes["least"]), F.lit(sizes["most"]), SIZE_CLASSES)
+    return days.withColumn("size_class", size_class)
+
+
 def _boost_cells(cells: DataFrame) -> DataFrame:
+    """Boosting grows one level of one tree at a time. For so few cells, one task beats 600 Spark jobs."""
+
     def boost(table: pd.DataFrame) -> pd.DataFrame:
         table = table.sort_values(_CELL)
         rounds = boosting_rounds(*(table[each].to_numpy(float) for each in (_FEATURES, "departure", "weight")))

@@ -103,6 +103,30 @@ def replay(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     and ``fitted``. The model depends on the history only through a few dozen sums. Running totals give these for all
     cutoffs in one pass, so no day is copied per cutoff, and the days before the first shrink to a row per month.
     """
+
+    def pattern(min_span: int, remainder: str, count: str) -> str:
+        return f"if(span < {min_span}, 0, coalesce(try_divide({remainder}, {count}) - level, 0))"
+
+    weekly = (pattern(WEEKLY_SPAN, f"y{day} - slope * t{day}", f"n{day}") for day in _WEEKDAYS)
+    weekly_in_month = " + ".join(f"month_n{day} * weekly[{day}]" for day in _WEEKDAYS)
+    yearly = pattern(YEARLY_SPAN, f"month_y - slope * month_t - ({weekly_in_month})", "month_n")
+    fitted = f"level + slope * day + weekly[weekday(ds)] + {yearly}"
+    return (
+        _training_sums(days, keys)
+        .where(f"cutoff IS NOT NULL AND n >= {MIN_TREND_DAYS}")
+        .selectExpr("*", "(n * ty - t * y) / (n * tt - t * t) AS slope")
+        .selectExpr("*", "(y - slope * t) / n AS level")
+        .selectExpr("*", f"array({', '.join(weekly)}) AS weekly")
+        .selectExpr(*map(quote, keys), "cutoff", "n AS train_days", "actual", f"{fitted} AS fitted")
+    )
+
+
+def _training_sums(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each day to predict, with its number ``day`` and its ``actual`` sales, and sums over the days that train for it.
+
+    ``n`` counts these days, and ``t``, ``y``, ``tt`` and ``ty`` add up their numbers, their sales and the products. A
+    digit after a name narrows the sum to that weekday, and ``month_`` before it to the month of the predicted day.
+    """
     terms = {"n": "1L", "t": "t", "y": "y"}
     terms |= {f"{name}{day}": f"if(weekday = {day}, {term}, 0)" for name, term in terms.items() for day in _WEEKDAYS}
     terms |= {"tt": "t * t", "ty": "t * y"}
@@ -114,26 +138,12 @@ def replay(days: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(*exprs(*(f"sum({term}) AS {name}" for name, term in terms.items()), "min(t) AS low", "max(t) AS high"))
     )
 
+    # Days without a cutoff sort first, and so train for all cutoffs.
     earlier = "ORDER BY coalesce(unix_date(cutoff), -1000000000) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     before, in_month = over_series(keys, earlier), over_series([*keys, "month"], earlier)
-    sums = cells.selectExpr(
+    return cells.selectExpr(
         *map(quote, keys),
         *("cutoff", "ds", "t AS day", "y AS actual", f"max(high) {before} - min(low) {before} AS span"),
         *(f"sum({name}) {before} AS {name}" for name in terms),
         *(f"sum({name}) {in_month} AS month_{name}" for name in ("n", "t", "y", *(f"n{day}" for day in _WEEKDAYS))),
     )
-
-    def pattern(min_span: int, remainder: str, count: str) -> str:
-        return f"if(span < {min_span}, 0, coalesce(try_divide({remainder}, {count}) - level, 0))"
-
-    weekly = (pattern(WEEKLY_SPAN, f"y{day} - slope * t{day}", f"n{day}") for day in _WEEKDAYS)
-    weekly_in_month = " + ".join(f"month_n{day} * weekly[{day}]" for day in _WEEKDAYS)
-    yearly = pattern(YEARLY_SPAN, f"month_y - slope * month_t - ({weekly_in_month})", "month_n")
-    fitted = f"level + slope * day + weekly[weekday(ds)] + {yearly}"
-    return (
-        sums.where(f"cutoff IS NOT NULL AND n >= {MIN_TREND_DAYS}")
-        .selectExpr("*", "(n * ty - t * y) / (n * tt - t * t) AS slope")
-        .selectExpr("*", "(y - slope * t) / n AS level")
-        .selectExpr("*", f"array({', '.join(weekly)}) AS weekly")
-        .selectExpr(*map(quote, keys), "cutoff", "n AS train_days", "actual", f"{fitted} AS fitted")
-    )

@@ -61,7 +61,8 @@ def job(what: str, outcome_type: type[Outcome] = Outcome) -> Callable[[_Job], _J
                 outcome = outcome_type.failure(what, error)
             for warning in outcome.warnings:
                 log.warning("%s: %s", function.__name__, warning)
-            log.log(_LOG_LEVELS[outcome.status], "%s: %s", function.__name__, outcome.message, exc_info=outcome.cause)
+            unexpected = None if isinstance(outcome.cause, ValueError) else outcome.cause
+            log.log(_LOG_LEVELS[outcome.status], "%s: %s", function.__name__, outcome.message, exc_info=unexpected)
             return outcome
 
         return run

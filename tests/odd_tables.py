@@ -64,6 +64,14 @@ FILES = {
     "lookups/changes/5.csv": 'product,category\nLamp,"F\n',
 }
 
+# A landing that is small enough to follow through the whole chain by hand.
+LANDING = {
+    "orders/eu.csv": "order_date,country,product,total_amount\n2024-01-01,DE,Lamp,10\n2024-01-02,XX,Lamp,20\n",
+    "orders/us.csv": "total_amount,order_date,product\n1.5,2024-01-02,Mug\nmuch,2024-01-03,Mug\n",
+    "lookups/country_lookup.csv": "country_name,country_code\nGermany,DE\n",
+    "lookups/products.csv": "product,category\nLamp,Home\nMug,Home\nMug,Kitchen\n",
+}
+
 
 def write_odd_tables(folder: Path) -> None:
     chance = random.Random(7)
