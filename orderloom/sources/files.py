@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -55,3 +57,19 @@ class NewFolder:
 
     def discard(self) -> None:
         self._files._system.delete(self._files._path(self.path), True)
+
+
+class Stores:
+    """Arrow's file systems, through which Python tasks reach the paths that ``Files.qualified`` gives."""
+
+    def __init__(self) -> None:
+        self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a path, and the path within it."""
+        scheme, authority, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
+        uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+        if uri not in self._opened:
+            self._opened[uri] = fs.FileSystem.from_uri(uri)
+        system, base = self._opened[uri]
+        return system, base.rstrip("/") + rest

@@ -10,7 +10,6 @@ Jobs take a landing as a DataFrame with ``object_name``, ``updated_at`` and ``si
 from __future__ import annotations
 
 import io
-import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.session import ship_code_with_tasks, task_count
-from orderloom.sources.files import Files
+from orderloom.sources.files import Files, Stores
 from orderloom.sources.scratch import Scratch
 
 # Fetching a small object is mostly waiting for the store, so a task fetches several at a time.
@@ -81,20 +80,10 @@ def _named_below(files: DataFrame, root: str) -> DataFrame:
     return files.select(name.alias("object_name"), "updated_at", "size_bytes", "path")
 
 
-def _locate(path: str, opened: dict[str, tuple[fs.FileSystem, str]]) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop path, and the path within it."""
-    scheme, authority, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
-    uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-    if uri not in opened:
-        opened[uri] = fs.FileSystem.from_uri(uri)
-    system, base = opened[uri]
-    return system, base.rstrip("/") + rest
-
-
 def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    opened: dict = {}
+    stores = Stores()
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, inner = _locate(path, opened)
+        system, inner = stores.locate(path)
         itself = system.get_file_info(inner)
         found = [itself] if itself.is_file else system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
         entries = {
@@ -107,10 +96,10 @@ def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _fetch_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    opened: dict = {}
+    stores = Stores()
 
     def fetch(wanted: dict) -> tuple[int, str | None]:
-        system, inner = _locate(wanted["path"], opened)
+        system, inner = stores.locate(wanted["path"])
         try:
             with io.BufferedReader(system.open_input_file(inner)) as stream:
                 return _read_lines(stream, wanted["start"], wanted["end"])
