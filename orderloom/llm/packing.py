@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import quote
 from orderloom.llm.batches import TextWork, cut_bytes, offsets_of, on_texts, struct_of, text_of
-from orderloom.llm.tokens import ID_TYPE, tokenizer_encoder
+from orderloom.llm.tokens import ID_TYPE, ids_in, tokenizer_encoder
 from orderloom.operators.joins import join_measured
 from orderloom.session import ship_code_with_tasks, task_count
 from orderloom.sources.scratch import Scratch
@@ -41,7 +41,7 @@ def cut_into_pieces(
 
     def prepare() -> TextWork:
         encode = tokenizer_encoder(definition.value)
-        return lambda texts: _pieces(*encode(texts), capacity, end_id)
+        return lambda texts: _pieces(*ids_in(encode(texts)), capacity, end_id)
 
     return docs.select(F.col(quote(key)).alias("doc_id"), F.inline(on_texts(text_of(text), prepare, PIECES)))
 
@@ -90,24 +90,35 @@ def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
     left = np.zeros(capacity + 1, np.int64)
     left[list(histogram)] = list(histogram.values())
     while left.any():
-        unpacked, room, chosen = left.copy(), capacity, []
-        while len(fitting := np.flatnonzero(unpacked[: room + 1])):
-            length = int(fitting[-1])
-            copies = int(min(unpacked[length], room // length))
-            chosen += [length] * copies
-            unpacked[length] -= copies
-            room -= length * copies
-        while room and len(chosen) > 1 and sum(pair := _best_pair(unpacked, room + chosen[-1])) > chosen[-1]:
-            room += chosen[-1] - sum(pair)
-            unpacked[chosen.pop()] += 1
-            np.subtract.at(unpacked, pair, 1)
-            chosen = sorted(chosen + pair, reverse=True)
+        chosen, spare = _fill_one(left.copy(), capacity)
         lengths = Counter(chosen)
-        repeats = int(min(left[length] // copies for length, copies in lengths.items()))
+        repeats = 1 + int(min(spare[length] // copies for length, copies in lengths.items()))
         np.subtract.at(left, chosen, repeats)
         yield lengths, repeats
 
 
+def _fill_one(unpacked: np.ndarray, capacity: int) -> tuple[list[int], np.ndarray]:
+    """The lengths in the next sequence, and how many pieces of each length no step of filling it has needed.
+
+    While these last, the following sequences come out the same.
+    """
+    room, chosen = capacity, []
+    while len(fitting := np.flatnonzero(unpacked[: room + 1])):
+        length = int(fitting[-1])
+        copies = int(min(unpacked[length], room // length))
+        chosen += [length] * copies
+        unpacked[length] -= copies
+        room -= length * copies
+    spare = unpacked.copy()
+    while room and len(chosen) > 1 and sum(pair := _best_pair(unpacked, room + chosen[-1])) > chosen[-1]:
+        room += chosen[-1] - sum(pair)
+        np.subtract.at(unpacked, pair, 1)
+        spare = np.minimum(spare, unpacked)
+        unpacked[chosen.pop()] += 1
+        chosen = sorted(chosen + pair, reverse=True)
+    return chosen, spare
+
+
 def _best_pair(unpacked: np.ndarray, gap: int) -> list[int]:
     """The lengths of the two pieces with the largest sum within the gap, the most even of such pairs, or nothing."""
     lengths = np.flatnonzero(unpacked[:gap])

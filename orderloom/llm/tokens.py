@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
-import json
 import os
+import string
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from orderloom.llm.batches import bytes_of, cut_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
+MEMORY_BYTES = 128 << 20
+BYTES_PER_ENTRY = 130
+WORDS_PER_CALL = 1024
+
 SPACE = 0x20
+_BYTES = np.arange(256)
 # The bytes with which a white-space character can start in UTF-8, and the control characters.
-MAY_START_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-MEMORY_BYTES = 96 << 20
-BYTES_PER_ENTRY = 130
+MAY_START_SPACE = np.isin(_BYTES, [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+IS_ASCII_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+# A byte-level vocabulary spells a byte as its Latin-1 character, or if that is invisible, as the next one from U+0100.
+_IS_INVISIBLE = np.isin(_BYTES, [*range(SPACE + 1), *range(0x7F, 0xA1), 0xAD])
+BYTE_SPELLING = np.where(_IS_INVISIBLE, 255 + np.cumsum(_IS_INVISIBLE), _BYTES).astype("<u2")
+# Latin, Greek and Cyrillic letters on which all versions of Unicode agree, after an optional space.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-Ωά-ώА-я]+$"
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-"""Turns texts into their ids end to end, and the offsets of each text's ids."""
+Encoder = Callable[[pa.Array], pa.Array]
+"""Turns texts into binary values that hold their ids, in ``ID_TYPE``."""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -29,40 +42,52 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def ids_in(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids that an encoder returned, end to end, and the offsets of each text's ids."""
+    data, offsets = bytes_of(encoded)
+    return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """The positions of the spaces that follow no space and precede no white space."""
+    spaces = np.flatnonzero(data[1:-1] == SPACE) + 1
+    return spaces[(data[spaces - 1] != SPACE) & ~MAY_START_SPACE[data[spaces + 1]]]
+
+
 class WordByWord:
-    """Speeds up an encoder whose tokens never reach across the start of a single space between two words.
+    """Speeds up an encoder whose tokens never reach across the positions that ``boundaries`` finds in some bytes.
 
     Texts are cut there. The encoder sees only the words that are not among the ``MEMORY_BYTES`` remembered.
     """
 
-    def __init__(self, encode: Encoder):
+    def __init__(self, encode: Encoder, boundaries: Callable[[np.ndarray], np.ndarray] = word_starts):
         self._encode = encode
+        self._boundaries = boundaries
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = bytes_of(texts)
-        spaces = np.flatnonzero(data[1:-1] == SPACE) + 1
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[(data[spaces - 1] != SPACE) & ~MAY_START_SPACE[data[spaces + 1]]]] = True
-        is_cut[text_offsets] = True
+        is_cut[self._boundaries(data)] = is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, offsets = bytes_of(self._ids_of(words.dictionary).take(words.indices))
-        return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
+        ids, offsets = bytes_of(self._recall(words.dictionary).take(words.indices))
+        return cut_bytes(ids, offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
+    def _recall(self, words: pa.Array) -> pa.Array:
         if self._known_bytes > MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
         spellings = words.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, spellings), object, len(words))
-        if len(new := np.flatnonzero(np.equal(found, None))):
-            new_words = words.take(new)
-            ids, offsets = self._encode(new_words)
-            found[new] = cut_bytes(ids, offsets).to_numpy(zero_copy_only=False)
-            self._known.update(zip(spellings[new], found[new]))
-            self._known_bytes += new_words.nbytes + ids.nbytes + BYTES_PER_ENTRY * len(new)
-        return pa.array(found, pa.large_binary())
+        found = pa.array(list(map(self._known.get, spellings)), pa.large_binary())
+        if not found.null_count:
+            return found
+        is_new = found.is_null()
+        new_words = words.filter(is_new)
+        encoded = self._encode(new_words)
+        self._known.update(zip(spellings[np.asarray(is_new)], encoded.to_numpy(zero_copy_only=False)))
+        self._known_bytes += new_words.nbytes + encoded.nbytes + BYTES_PER_ENTRY * len(encoded)
+        return pc.replace_with_mask(found, is_new, encoded)
 
 
 def tokenizer_encoder(definition: str) -> Encoder:
@@ -70,23 +95,46 @@ def tokenizer_encoder(definition: str) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
-        return np.array(encoding.ids, ID_TYPE), offsets_of(counts)
-
-    return WordByWord(encode) if _splits_at_spaces(tokenizer) else encode
+    if not _is_plain_byte_level(tokenizer):
+        return lambda texts: _encode_each(tokenizer, _as_strings(texts), per_call=1)
+    return WordByWord(partial(_encode_words, tokenizer, Tokenizer(tokenizer.model)), _byte_level_boundaries)
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether this is a plain byte-level tokenizer, which itself starts anew at the space before every word."""
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    added = tokenizer.get_added_tokens_decoder().values()
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer takes unchanged text, and starts anew at each word and where letters end."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(set(" .,") & set(each.content) or each.lstrip or each.rstrip or each.single_word for each in added)
     )
+
+
+def _byte_level_boundaries(data: np.ndarray) -> np.ndarray:
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    return np.append(word_starts(data), stops[IS_ASCII_LETTER[data[stops - 1]]])
+
+
+def _encode_words(tokenizer: Tokenizer, bare_model: Tokenizer, words: pa.Array) -> pa.Array:
+    """The tokenizer would spend half its time finding that a plain word is one word, so these go right to its model."""
+    is_plain = pc.match_substring_regex(words.cast(pa.large_string()), PLAIN_WORD)
+    data, offsets = bytes_of(words.filter(is_plain))
+    spelled = BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+    plain = _encode_each(bare_model, [spelled[start:end] for start, end in pairwise(offsets.tolist())])
+    others = _encode_each(tokenizer, _as_strings(words.filter(pc.invert(is_plain))))
+    return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(np.asarray(is_plain), kind="stable")))
+
+
+def _encode_each(tokenizer: Tokenizer, strings: list[str], per_call: int = WORDS_PER_CALL) -> pa.Array:
+    ids, owners = [], [np.empty(0, np.int64)]
+    for first in range(0, len(strings), per_call):
+        encoding = tokenizer.encode(strings[first : first + per_call], is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        owners.append(np.array(encoding.word_ids, np.int64) + first)
+    return cut_bytes(np.array(ids, ID_TYPE), offsets_of(np.bincount(np.concatenate(owners), minlength=len(strings))))
+
+
+def _as_strings(texts: pa.Array) -> list[str]:
+    return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import quote
-from orderloom.llm.batches import SLICE_BYTES, TextWork, bytes_of, offsets_of, on_texts, slices, text_of
+from orderloom.llm.batches import SLICE_BYTES, TextWork, bytes_of, cut_bytes, offsets_of, on_texts, slices, text_of
 from orderloom.llm.double_array import NONE, DoubleArrayTrie
 from orderloom.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
-from orderloom.llm.tokens import ID_TYPE, WordByWord
+from orderloom.llm.tokens import ID_TYPE, WordByWord, ids_in
 from orderloom.session import ship_code_with_tasks
 
 # How much less probable than the rarest piece a character without a piece is, as a logarithm.
@@ -34,7 +34,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, text: str = "text", int
         encode = WordByWord(viterbi) if viterbi.stops_at_words else viterbi
 
         def ids_of(texts: pa.Array) -> pa.Array:
-            ids, offsets = encode(texts)
+            ids, offsets = ids_in(encode(texts))
             return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
 
         return ids_of
@@ -83,7 +83,7 @@ class Viterbi:
         for (byte,), number in ids_by_kind[BYTE].items():
             self._fallback[byte] = number
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_of(texts)
         starts, ends, pieces = self._lattice(data, offsets)
         path = _best_path(starts, ends, self._scores[pieces], len(data))
@@ -91,7 +91,7 @@ class Viterbi:
         ids = np.where(covering == NONE, self._fallback[data], NONE)
         whole = path[pieces[path] != NONE]
         ids[starts[whole]] = pieces[whole]
-        return ids[ids != NONE].astype(ID_TYPE), offsets_of(ids != NONE)[offsets]
+        return cut_bytes(ids[ids != NONE].astype(ID_TYPE), offsets_of(ids != NONE)[offsets])
 
     def _lattice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every piece in the texts, and an edge for each character that is no piece on its own."""
