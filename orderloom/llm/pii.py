@@ -179,7 +179,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "tel",
-        "(?=[(0-9])(?<![0-9] )" + _alone(r"\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4}"),
+        "(?=[(0-9])(?<![(]|[0-9)] )" + _alone(r"\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4}"),
         points=30,
         confirm=lambda value: F.length(_digits(value)).between(9, 12),
         support=_PHONE_WORDS,
