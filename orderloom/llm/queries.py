@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import text_of
 from orderloom.llm.host_quality import apply_host_verdicts, check_rules, judge_hosts
 from orderloom.llm.language import fit_language_model, identify_language
 from orderloom.llm.minhash import Similarity
@@ -32,6 +32,11 @@ END_ID = 2
 LEAST_SPLIT_BYTES = 4 << 20
 
 
+def statement(query: str) -> str:
+    """The DuckDB statement that says what a query of this module returns, over views named like the tables."""
+    return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, name))
 
@@ -108,15 +113,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text again."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    docs = read_documents(spark, data_dir).select("doc_id", "text", F.sha2(text_of("text"), 256).alias("text_sha256"))
-    decoded = decode_pieces(encode_pieces(docs, model), model).withColumn("decoded_sha256", F.sha2("text", 256))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        "decoded_sha256",
-        (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trip"),
-    )
+    encoded = encode_pieces(read_documents(spark, data_dir), model, verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded_sha256", "round_trip")
 
 
 def _span_report(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from orderloom.llm.batches import bytes_of, cut_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-MEMORY_BYTES = 128 << 20
+MEMORY_BYTES = 80 << 20
 BYTES_PER_ENTRY = 130
 WORDS_PER_CALL = 1024
 

@@ -3,15 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import quote
-from orderloom.llm.batches import SLICE_BYTES, TextWork, bytes_of, cut_bytes, offsets_of, on_texts, slices, text_of
+from orderloom.llm.batches import (
+    SLICE_BYTES,
+    TextWork,
+    bytes_of,
+    cut_bytes,
+    offsets_of,
+    on_texts,
+    slices,
+    struct_of,
+    text_of,
+    with_fields,
+)
 from orderloom.llm.double_array import NONE, DoubleArrayTrie
 from orderloom.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from orderloom.llm.tokens import ID_TYPE, WordByWord, ids_in
@@ -19,30 +32,39 @@ from orderloom.session import ship_code_with_tasks
 
 # How much less probable than the rarest piece a character without a piece is, as a logarithm.
 UNKNOWN_PENALTY = 10.0
+# A lattice takes about two hundred times the memory of its text, so it is built for this much text at a time.
+LATTICE_BYTES = 64 << 10
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, *, text: str = "text", into: str = "ids") -> DataFrame:
-    """Add the ids of each whole text's most probable pieces, in place of a column of that name.
+def encode_pieces(docs: DataFrame, model: PieceModel, *, text: str = "text", verify: bool = False) -> DataFrame:
+    """Add the ``ids`` of each whole text's most probable pieces. Columns of the new names are replaced.
 
     A character that no piece covers becomes the ids of its bytes, or the unknown id if the model has none for bytes.
     So does a space marker in the text itself, which thereby survives decoding. Of equally probable cuts, the one with
     the longer last piece wins. A null or empty text has no ids. Every row stays, whether repeated or with nulls.
+
+    With ``verify``, the same task decodes the ids again, and adds the ``decoded_sha256`` of the result and whether
+    that equals the text, as ``round_trip``.
     """
-    viterbi = Viterbi(model)
+    viterbi, decoder, lead = Viterbi(model), Decoder(model), " " * model.adds_leading_space
 
     def prepare() -> TextWork:
         encode = WordByWord(viterbi) if viterbi.stops_at_words else viterbi
 
-        def ids_of(texts: pa.Array) -> pa.Array:
-            ids, offsets = ids_in(encode(texts))
-            return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
+        def encoded(texts: pa.Array) -> pa.Array:
+            led = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, lead))
+            ids, offsets = ids_in(encode(led))
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
+            if not verify:
+                return struct_of(ids=lists)
+            decoded = decoder(lists)
+            digests = pa.array([sha256(each.as_buffer()).hexdigest() for each in decoded])
+            return struct_of(ids=lists, decoded_sha256=digests, round_trip=pc.equal(decoded, texts))
 
-        return ids_of
+        return encoded
 
-    whole = text_of(text)
-    if model.adds_leading_space:
-        whole = F.when(whole != "", F.concat(F.lit(" "), whole)).otherwise("")
-    return docs.withColumn(into, on_texts(whole, prepare, "array<int>"))
+    fields = "ids array<int>" + (", decoded_sha256 string, round_trip boolean" if verify else "")
+    return with_fields(docs, on_texts(text_of(text), prepare, f"struct<{fields}>"))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, *, ids: str = "ids", into: str = "text") -> DataFrame:
@@ -52,21 +74,31 @@ def decode_pieces(rows: DataFrame, model: PieceModel, *, ids: str = "ids", into:
     give nothing. U+FFFD stands for an unknown, null or impossible id and for bytes that are no UTF-8. A null or empty
     list gives the empty text.
     """
-    surfaces = pa.array([*model.surfaces(), "�".encode()], pa.large_binary())
-    impossible, lead = len(surfaces) - 1, " " * model.adds_leading_space
+    decoder = Decoder(model)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for lists in slices(batch, batch.value_lengths(), SLICE_BYTES // ID_TYPE.itemsize):
-                numbers = lists.flatten().fill_null(impossible).to_numpy().view(np.uint32)
-                data, offsets = bytes_of(surfaces.take(np.minimum(numbers, impossible)))
-                bounds = pairwise(offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-                yield pa.array([str(data[a:b], "utf-8", "replace").removeprefix(lead) for a, b in bounds], pa.string())
+            yield from map(decoder, slices(batch, batch.value_lengths(), SLICE_BYTES // ID_TYPE.itemsize))
 
     ship_code_with_tasks()
     return rows.withColumn(into, F.arrow_udf(decode, "string")(F.col(quote(ids)).cast("array<int>")))
 
 
+class Decoder:
+    """Turns lists of ids into texts."""
+
+    def __init__(self, model: PieceModel):
+        self._surfaces = pa.array([*model.surfaces(), "\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary())
+        self._lead = " " * model.adds_leading_space
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        impossible = len(self._surfaces) - 1
+        numbers = lists.flatten().fill_null(impossible).to_numpy().view(np.uint32)
+        data, offsets = bytes_of(self._surfaces.take(np.minimum(numbers, impossible)))
+        bounds = pairwise(offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+        return pa.array([str(data[a:b], "utf-8", "replace").removeprefix(self._lead) for a, b in bounds], pa.string())
+
+
 class Viterbi:
     """Finds the most probable pieces of many texts at once, in a lattice whose edges are the pieces that occur."""
 
@@ -84,6 +116,9 @@ class Viterbi:
             self._fallback[byte] = number
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(self._encode, slices(texts, pc.binary_length(texts), LATTICE_BYTES))))
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_of(texts)
         starts, ends, pieces = self._lattice(data, offsets)
         path = _best_path(starts, ends, self._scores[pieces], len(data))
