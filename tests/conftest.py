@@ -32,14 +32,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class DataDirs(dict):
+    """Finds the supplied tables only when a test asks for them, so that the other tests run without."""
+
+    def __missing__(self, scale: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> DataDirs:
     """Folders of input tables: the supplied ones by scale, and ``odd`` and ``empty`` ones that are built here."""
-    supplied = {scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     write_odd_tables(odd)
     write_empty_tables(empty)
-    return {**supplied, "odd": str(odd), "empty": str(empty)}
+    return DataDirs(odd=str(odd), empty=str(empty))
 
 
 @pytest.fixture

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -21,13 +22,15 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+def stopping_at(
+    owner: type, method: str, when: Callable[..., bool] = lambda *_: True, error: type[Exception] = Stopped
+) -> Iterator[None]:
     """Within the block, calls of a method whose arguments meet a condition stop the job before they do anything."""
     original = getattr(owner, method)
 
     def stop_or_call(*arguments: object, **options: object) -> object:
         if when(*arguments):
-            raise Stopped
+            raise error("Stopped by the test.")
         return original(*arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch:
@@ -43,6 +46,12 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(expanded(sql)))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as tuples, in an order that rounding errors do not disturb."""
     if isinstance(table, DataFrame):
