@@ -11,6 +11,8 @@ from typing import Self, TypeVar
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from orderloom.sources.scratch import scratch_scope
+
 SUCCESS = "success"
 WARNING = "warning"
 ERROR = "error"
@@ -50,13 +52,14 @@ _Job = TypeVar("_Job", bound=Callable[..., Outcome])
 
 
 def job(what: str, outcome_type: type[Outcome] = Outcome) -> Callable[[_Job], _Job]:
-    """Make a function a job: it returns its failure as an outcome, and every outcome goes to the application's log."""
+    """Make a function a job: it returns its failure as an outcome, logs every outcome, and leaves no scratch data."""
 
     def decorate(function: _Job) -> _Job:
         @wraps(function)
         def run(*arguments: object, **options: object) -> Outcome:
             try:
-                outcome = function(*arguments, **options)
+                with scratch_scope():
+                    outcome = function(*arguments, **options)
             except JOB_ERRORS as error:
                 outcome = outcome_type.failure(what, error)
             for warning in outcome.warnings:

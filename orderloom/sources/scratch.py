@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.session import is_local
 from orderloom.sources.files import Files
@@ -14,6 +18,8 @@ from orderloom.sources.sizes import Measured, size_metrics
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may go without one."""
@@ -27,17 +33,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/orderloom"
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage in the shared folder, also if that was named only after the session had started."""
+    root = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the block ends, all scratch folders and scratch warehouses that were made within it.
+
+    Every job and every batch of a stream is such a block. Put one around an operator or a ready-made query together
+    with the use of its result.
+    """
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
+def release_with_scope(release: Callable[[], object]) -> None:
+    if scope := _scope.get():
+        scope.callback(release)
+
+
 class Scratch:
     """A new folder for intermediate results.
 
-    Used in a ``with`` block, it is gone afterwards, also if the block fails. Otherwise it stays, as Spark's own
-    checkpoints do, so that DataFrames handed to a caller remain readable.
+    It is gone after its own ``with`` block or else after the ``scratch_scope`` around it, also if these fail. Without
+    either it stays, as Spark's own checkpoints do, so that DataFrames handed to a caller remain readable.
     """
 
     def __init__(self, spark: SparkSession):
         root = checkpoint_root(spark)
         self._spark = spark
         self._folder = Files(spark, root).new_folder(root)
+        release_with_scope(self._folder.discard)
 
     def __enter__(self) -> Scratch:
         return self
@@ -62,3 +93,8 @@ class Scratch:
     def save_measured(self, rows: DataFrame) -> Measured:
         saved, size = self.save_observed(rows, *size_metrics(rows.schema))
         return Measured(saved, **size)
+
+    def save_with_values(self, rows: DataFrame, column: str) -> tuple[Measured, list[Any]]:
+        """As ``save_measured``, with the distinct values of a column that can have only few, such as a day."""
+        saved, seen = self.save_observed(rows, *size_metrics(rows.schema), F.collect_set(column).alias("values"))
+        return Measured(saved, seen["rows"], seen["size_bytes"]), seen["values"]

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.session import SHUFFLE_PARTITIONS, session_defaults, task_count
 from orderloom.sources.files import Files
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import Scratch, scratch_scope
 from orderloom.warehouse.tables import Table
 
 FILES_PER_BATCH = 10_000
@@ -33,10 +33,11 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one batch, a name that it keeps when it is offered again, and scratch space for its duration."""
+    """A batch's rows, the name and number that it keeps when it is offered again, and scratch space for its time."""
 
     rows: DataFrame
     name: str
+    number: int
     scratch: Scratch
 
 
@@ -84,8 +85,8 @@ def start(
     def on_batch(rows: DataFrame, number: int) -> None:
         # The query id changes with the checkpoint, just as batch numbers start again with it.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with Scratch(spark) as scratch:
-            handle(MicroBatch(rows, f"{query_id}-{number}", scratch))
+        with scratch_scope(), Scratch(spark) as scratch:
+            handle(MicroBatch(rows, f"{query_id}-{number}", number, scratch))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
