@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import closing
 from uuid import uuid4
 
 from pyarrow import fs
@@ -33,14 +32,6 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def write_new(self, folder: str, name: str, text: str) -> None:
-        """Add a text file to a folder. It is hidden from Spark's readers until it is whole."""
-        hidden = self._path(f"{folder}/_{name}")
-        with closing(self._system.create(hidden, False)) as stream:
-            stream.write(text.encode())
-        if not self._system.rename(hidden, self._path(f"{folder}/{name}")):
-            raise OSError(f"Cannot create {folder}/{name}.")
-
     def new_folder(self, parent: str, prefix: str = "") -> NewFolder:
         return NewFolder(self, f"{parent}/{prefix}{uuid4().hex}")
 

@@ -8,12 +8,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.sql import literal, quote
+from orderloom.functions.names import catalog_name
+from orderloom.functions.sql import listed, literal, quote
 from orderloom.sources.files import Files
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import Scratch, release_with_scope
 from orderloom.warehouse.file_tables import FileTables
-from orderloom.warehouse.journal import Journal, has_metastore
-from orderloom.warehouse.tables import Database, Table
+from orderloom.warehouse.tables import VIEW, Database, Table
 
 RAW = "raw"
 DW = "dw"
@@ -31,50 +31,65 @@ def checked_name(name: str) -> str:
 class Warehouse:
     """The layers ``raw``, ``dw``, ``analytics`` and ``BI``, and ``ops`` for logs, with their files under one folder.
 
-    A ``catalog_prefix`` goes before the name of each database, and keeps several warehouses apart in one catalog. The
-    tables of a ``lasting`` warehouse are found again by later sessions, through a metastore or else a ``Journal``.
+    A ``catalog_prefix`` goes before the name of each database, and keeps several warehouses apart in one catalog.
+    Tables last as long as that catalog does: beyond the session only if Spark is set up with a metastore.
     """
 
-    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = "", lasting: bool = True):
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
         self.root = Files(spark, root).qualified(root).rstrip("/")
         self.catalog_prefix = catalog_prefix
-        self._change = spark.sql
-        if lasting and not has_metastore(spark):
-            journal = Journal(spark, f"{self.root}/{catalog_prefix}catalog.journal")
-            journal.replay(marker=f"{catalog_prefix}catalog_journal")
-            self._change = journal.run
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's checkpoint folder, for runs that must not touch a real one."""
-        return cls(spark, Scratch(spark).new_path(), f"scratch_{uuid4().hex[:12]}_", lasting=False)
+        """A new, empty warehouse in the cluster's checkpoint folder, for runs that must not touch a real one.
+
+        Its files and its databases go with the ``scratch_scope`` around it.
+        """
+        warehouse = cls(spark, Scratch(spark).new_path(), f"scratch_{uuid4().hex[:12]}_")
+
+        def drop_databases() -> None:
+            for (name,) in spark.sql(f"SHOW DATABASES LIKE '{warehouse.catalog_prefix}*'").collect():
+                spark.sql(f"DROP DATABASE {quote(name)} CASCADE")
+
+        release_with_scope(drop_databases)
+        return warehouse
 
     def database(self, dataset: str) -> Database:
-        return Database(self.spark, self.catalog_prefix + checked_name(dataset), f"{self.root}/{dataset}", self._change)
+        return Database(self.spark, self.catalog_prefix + checked_name(dataset), f"{self.root}/{dataset}")
 
     def table(self, dataset: str, name: str) -> Table:
         return Table(self.database(dataset), checked_name(name))
 
     def file_tables(self, dataset: str) -> FileTables:
         """The tables that ingests made for a dataset. They share the database ``<dataset>_files``."""
-        return FileTables(self.database(f"{dataset}_files"))
+        return FileTables(self.database(f"{dataset}_files"), self.database(dataset))
+
+    def read(self, source: DataFrame | str, as_text: Sequence[str] = ()) -> DataFrame:
+        """The table, view or file table ``dataset.name``. A DataFrame stands for itself.
 
-    def read(self, source: DataFrame | str) -> DataFrame:
-        """The table or view ``dataset.name``, or else the file table of that name. A DataFrame stands for itself."""
+        Of a file table, the columns ``as_text`` come as they were sent instead of in their inferred types.
+        """
         if isinstance(source, DataFrame):
             return source
         dataset, _, name = source.partition(".")
-        table = self.table(dataset, name)
-        rows = table.read() if table.exists() else self.file_tables(dataset).read(name)
-        if rows is None:
+        entry = self.entry(dataset, name)
+        kind = entry.kind()
+        loaded = self.file_tables(dataset).read(name, as_text) if kind in (None, VIEW) else None
+        if loaded is None and kind is None:
             raise FileNotFoundError(f"There is no table {source}.")
-        return rows
+        return entry.read() if loaded is None else loaded
+
+    def entry(self, dataset: str, name: str) -> Table:
+        """What stands for a name in the catalog. File tables whose names differ only in case each have their own."""
+        if catalog_name(name) != name and self.file_tables(dataset).read(name) is not None:
+            return self.table(dataset, catalog_name(name))
+        return self.table(dataset, name)
 
     def writable(self, dataset: str, name: str) -> Table:
-        """The table to add to. One that was loaded from a file first gets its own entry in the catalog."""
-        table = self.table(dataset, name)
-        loaded = None if table.exists() else self.file_tables(dataset).read(name)
+        """The table to add to. One that was loaded from a file first becomes a catalog table of its own."""
+        table = self.entry(dataset, name)
+        loaded = self.file_tables(dataset).read(name) if table.kind() in (None, VIEW) else None
         if loaded is not None:
             table.replace(loaded)
         return table
@@ -98,13 +113,16 @@ class Warehouse:
         labels: Mapping[str, str],
     ) -> int:
         """Replace a table in ``analytics``, and create or replace its view in ``BI``. Returns the rows written."""
-        stored, views = self.table(ANALYTICS, table), self.database(BI)
-        view_name = views.qualified(checked_name(view))
+        stored, view = self.table(ANALYTICS, table), checked_name(view)
         written = stored.replace(rows)
+        self.publish_view(view, f"SELECT * FROM {stored.full_name} ORDER BY {listed(order_by)}", description, labels)
+        return written
+
+    def publish_view(self, view: str, query: str, description: str, labels: Mapping[str, str]) -> None:
+        views = self.database(BI)
         views.create()
         properties = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in labels.items())
         views.change(
-            f"CREATE OR REPLACE VIEW {view_name} COMMENT {literal(description)} TBLPROPERTIES ({properties}) "
-            f"AS SELECT * FROM {stored.full_name} ORDER BY {', '.join(map(quote, order_by))}"
+            f"CREATE OR REPLACE VIEW {views.qualified(checked_name(view))} COMMENT {literal(description)} "
+            f"TBLPROPERTIES ({properties}) AS {query}"
         )
-        return written

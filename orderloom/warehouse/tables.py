@@ -1,39 +1,51 @@
 """Parquet tables in Spark's catalog, loaded so that a failed job leaves them as they were.
 
 Spark's ``overwrite`` mode deletes before it writes: a failed job loses the table, and no job can read the table that it
-replaces. So a load is first written to a new folder, and ``SET LOCATION`` then switches the table or some of its
-partitions over to it. The old files stay for the readers that still use them.
+replaces. So a load is first written to a new folder, and the catalog is then switched over to it. If one of these
+steps fails, those before it are taken back. The old files stay for the readers that still use them.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from orderloom.functions.sql import literal, quote
+from orderloom.outcome import JOB_ERRORS
 from orderloom.sources.files import Files, NewFolder
 from orderloom.sources.schemas import BATCH_COLUMN
+from orderloom.sources.scratch import Scratch
 
 LOAD_PREFIX = "load-"
+STAGING_PREFIX = "temp_"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+EXTERNAL, MANAGED, VIEW = "EXTERNAL", "MANAGED", "VIEW"
+
+# Takes a function with its arguments, to be called if a later step fails.
+Undo = Callable[..., object]
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database of the catalog and the folder for its tables. ``change`` runs a statement that alters the catalog."""
+    """A database of the catalog, and the folder for its tables."""
 
     spark: SparkSession
     name: str
     folder: str
-    change: Callable[[str], object]
+
+    def change(self, statement: str) -> None:
+        """Run a statement that alters the catalog."""
+        self.spark.sql(statement)
 
     def create(self) -> None:
         self.change(f"CREATE DATABASE IF NOT EXISTS {quote(self.name)} LOCATION {literal(self.folder)}")
@@ -69,6 +81,9 @@ class Staged:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder.path)
 
+    def partition_folders(self) -> dict[str, str]:
+        return {_partition_value(name): f"{self.folder.path}/{name}" for name in self.folder.names() if "=" in name}
+
 
 class Table:
     """A table that one job at a time writes. It comes into being, and its database too, with its first load."""
@@ -83,6 +98,10 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.full_name)
 
+    def kind(self) -> str | None:
+        """What the catalog has under this name: ``EXTERNAL``, ``MANAGED``, ``VIEW`` or nothing."""
+        return self._details()["type"] if self.exists() else None
+
     def read(self) -> DataFrame:
         return self.spark.table(self.full_name)
 
@@ -101,9 +120,14 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect() if self.exists() else []
         return {_partition_value(row.partition) for row in listed}
 
+    def has_batch(self, batch: str) -> bool:
+        listing = f"SHOW PARTITIONS {self.full_name} {_partition(BATCH_COLUMN, batch)}"
+        return self.exists() and bool(self.spark.sql(listing).collect())
+
     def superseded_folders(self) -> list[str]:
         """Folders of loads that hold nothing of the table. A retention job may expire them while no load runs."""
-        in_use = {part for path in [self._details()["location"], *self.read().inputFiles()] for part in path.split("/")}
+        locations = [self._location(), *self._partition_folders().values()]
+        in_use = {part for path in locations for part in path.split("/")}
         names = Files(self.spark, self.folder).names(self.folder)
         return [f"{self.folder}/{name}" for name in names if name.startswith(LOAD_PREFIX) and name not in in_use]
 
@@ -114,7 +138,7 @@ class Table:
 
     def stage(self, rows: DataFrame, *metrics: Column, partitioning: Partitioning | None = None) -> Staged:
         """Write rows that no reader of the table sees yet, and take named aggregates of them on the way."""
-        folder = Files(self.spark, self.folder).new_folder(self.folder, LOAD_PREFIX)
+        folder = self._new_folder()
         counted, seen = _counted(rows, partitioning, *metrics)
         try:
             counted.write.parquet(folder.path, partitionBy=partitioning and partitioning.column)
@@ -124,27 +148,39 @@ class Table:
         return Staged(self.spark, folder, rows.schema, seen.get)
 
     def replace(self, rows: DataFrame | Staged, partitioning: Partitioning | None = None) -> int:
-        """Replace the content and layout. The rows may come from this table. Returns the rows written."""
+        """Replace the content and layout at one stroke. The rows may come from this table. Returns the rows written."""
         load = rows if isinstance(rows, Staged) else self.stage(rows, partitioning=partitioning)
-        self._switch_to(load.folder.path, load.schema, partitioning and partitioning.column)
         if partitioning:
-            self._switch_partitions(load, partitioning.column, emptied=self.partitions())
+            self._enter_anew(load.folder.path, load.schema, partitioning.column, load.partition_folders())
+        else:
+            self._switch_to(load.folder.path, load.schema)
         return load.metrics["rows"]
 
-    def replace_partitions(self, rows: DataFrame, partitioning: Partitioning, values: Iterable[date | None]) -> int:
+    def replace_by_view(self, query: str) -> None:
+        """Let the name stand for a query from now on. The files of a table of that name stay where they are."""
+        if self.kind() in (None, VIEW):
+            self._database.change(f"CREATE OR REPLACE VIEW {self.full_name} AS {query}")
+            return
+        with self._successor() as (view, undo):
+            view.replace_by_view(query)
+            undo(view._drop)
+
+    def replace_partitions(
+        self, rows: DataFrame | Staged, partitioning: Partitioning, values: Iterable[date | int | None]
+    ) -> int:
         """Replace the partitions with these values by the rows, each at one stroke, and leave all others alone."""
-        load = self.stage(rows, partitioning=partitioning)
-        self._extend(load.schema, partitioning.column)
-        emptied = [NULL_PARTITION if value is None else str(value) for value in values]
-        self._switch_partitions(load, partitioning.column, emptied)
+        load = rows if isinstance(rows, Staged) else self.stage(rows, partitioning=partitioning)
+        emptied = {NULL_PARTITION if value is None else str(value): None for value in values}
+        with self._extending(load.schema, partitioning.column) as undo:
+            self._move_partitions(partitioning.column, emptied | load.partition_folders(), self.partitions(), undo)
         return load.metrics["rows"]
 
     def put_batch(self, rows: DataFrame | Staged, batch: str) -> int:
         """Add rows as a partition of their own. A batch that comes again replaces itself, so nothing doubles."""
         load = rows if isinstance(rows, Staged) else self.stage(rows)
-        self._extend(StructType(list(load.schema)).add(BATCH_COLUMN, "string"), BATCH_COLUMN)
-        self._alter(f"ADD IF NOT EXISTS {_partition(BATCH_COLUMN, batch)} LOCATION {literal(load.folder.path)}")
-        self._alter(f"{_partition(BATCH_COLUMN, batch)} SET LOCATION {literal(load.folder.path)}")
+        with self._extending(StructType(list(load.schema)).add(BATCH_COLUMN, "string"), BATCH_COLUMN) as undo:
+            stored = [batch] if self.has_batch(batch) else []
+            self._move_partitions(BATCH_COLUMN, {batch: load.folder.path}, stored, undo)
         return load.metrics["rows"]
 
     def append(self, rows: DataFrame, partitioning: Partitioning | None = None) -> int:
@@ -153,74 +189,132 @@ class Table:
             return self.replace(rows, partitioning)
         if (column := self.partition_column()) and column not in rows.columns:
             raise ValueError(f"Table {self.name} is partitioned by {column}, which the rows lack.")
-        self._add_columns(rows.schema)
-        given = {name.lower() for name in rows.columns}
-        aligned = rows.selectExpr(*(quote(name) if name.lower() in given else "NULL" for name in self.read().columns))
-        counted, seen = _counted(aligned, partitioning)
-        counted.write.insertInto(self.full_name)
-        # Spark has entered the new partitions by itself. Naming them lets a journal know them too.
-        if column and (values := self.partitions()):
-            self._alter("ADD IF NOT EXISTS " + " ".join(_partition(column, value) for value in values))
+        with Scratch(self.spark) as scratch, _all_or_nothing() as undo:
+            if added := self._missing_columns(rows.schema):
+                rows, narrower = scratch.save(rows), self.read().schema
+                self._add_columns(added)
+                undo(lambda: self._enter_anew(self._location(), narrower, column, self._partition_folders()))
+            if column and self.kind() == EXTERNAL:
+                # Spark makes new partitions in the table's own folder, where nothing of an earlier load may lie.
+                self._alter(f"SET LOCATION {literal(self._empty_folder())}")
+            given = {name.lower() for name in rows.columns}
+            aligned = rows.selectExpr(*(quote(name) if name.lower() in given else "NULL" for name in self.columns()))
+            counted, seen = _counted(aligned, partitioning)
+            counted.write.insertInto(self.full_name)
         return seen.get["rows"]
 
-    def _details(self) -> dict[str, Any]:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()[0][0])
+    def _details(self, partition: str = "") -> dict[str, Any]:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} {partition} AS JSON").collect()[0][0])
+
+    def _location(self, partition: str = "") -> str:
+        return unquote(self._details(partition)["location"])
+
+    def _partition_folders(self) -> dict[str, str]:
+        column = self.partition_column()
+        return {value: self._location(_partition(column, value)) for value in self.partitions()} if column else {}
+
+    def _new_folder(self) -> NewFolder:
+        return Files(self.spark, self.folder).new_folder(self.folder, LOAD_PREFIX)
+
+    def _empty_folder(self) -> str:
+        path = self._new_folder().path
+        Files(self.spark, path).make_folder(path)
+        return path
 
     def _alter(self, change: str) -> None:
         self._database.change(f"ALTER TABLE {self.full_name} {change}")
 
-    def _create(self, folder: str, schema: StructType, partition_by: str | None) -> None:
+    def _keyword(self) -> str:
+        return VIEW if self.kind() == VIEW else "TABLE"
+
+    def _rename(self, other: Table) -> None:
+        self._database.change(f"ALTER {self._keyword()} {self.full_name} RENAME TO {other.full_name}")
+
+    def _drop(self) -> None:
+        self._database.change(f"DROP {self._keyword()} {self.full_name}")
+
+    def _create(self, folder: str, schema: StructType, column: str | None, undo: Undo) -> None:
         self._database.create()
-        layout = f"PARTITIONED BY ({quote(partition_by)})" if partition_by else ""
+        layout = f"PARTITIONED BY ({quote(column)})" if column else ""
         self._database.change(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({_declared(schema)}) "
             f"USING parquet {layout} LOCATION {literal(folder)}"
         )
-
-    def _switch_to(self, folder: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Only a table whose layout changes has to be entered anew. Dropping a managed one would delete its files."""
-        if self.exists():
-            details, stored = self._details(), self.read().schema
-            layout = (details.get("provider"), details.get("partition_columns", [None]), "num_buckets" in details)
-            if layout == ("parquet", [partition_by], False) and _declared(stored) == _declared(schema[: len(stored)]):
-                self._add_columns(schema)
-                self._alter(f"SET LOCATION {literal(folder)}")
-                return
-            if details["type"] != "EXTERNAL":
-                raise ValueError(f"{self.name} is no external table, so its layout cannot be replaced.")
-            self._database.change(f"DROP TABLE {self.full_name}")
-        self._create(folder, schema, partition_by)
-
-    def _extend(self, schema: StructType, partition_by: str) -> None:
-        if not self.exists():
-            # Partitions name their own folders. This one is for the rows that a plain append may add.
-            appended = f"{self.folder}/appended"
-            Files(self.spark, appended).make_folder(appended)
-            self._create(appended, schema, partition_by)
-        elif self._details().get("partition_columns") != [partition_by]:
-            raise ValueError(f"Table {self.name} is not partitioned by {partition_by}.")
+        undo(self._drop)
+
+    def _switch_to(self, folder: str, schema: StructType) -> None:
+        """Show an undivided folder. A table whose layout stays the same keeps its entry."""
+        details = self._details() if self.exists() else {}
+        is_plain = details.get("provider") == "parquet" and not {"partition_columns", "num_buckets"} & details.keys()
+        if is_plain and _declared(self.read().schema) == _declared(schema):
+            self._alter(f"SET LOCATION {literal(folder)}")
         else:
-            self._add_columns(schema)
-
-    def _add_columns(self, schema: StructType) -> None:
+            self._enter_anew(folder, schema, None, {})
+
+    def _enter_anew(self, folder: str, schema: StructType, column: str | None, partitions: Mapping[str, str]) -> None:
+        with self._successor() as (table, undo):
+            table._create(folder, schema, column, undo)
+            table._move_partitions(column, partitions, [], undo)
+
+    @contextmanager
+    def _successor(self) -> Iterator[tuple[Table, Undo]]:
+        """An entry for the block to make. Only when it is whole does it take the place of the present one."""
+        if (kind := self.kind()) == MANAGED:
+            raise ValueError(f"{self.name} is no external table, so replacing its entry would delete its files.")
+        new, old = (Table(self._database, f"{STAGING_PREFIX}{uuid4().hex[:12]}_{self.name}") for _ in range(2))
+        with _all_or_nothing() as undo:
+            yield new if kind else self, undo
+            if kind:
+                for entry, name in ((self, old), (new, self)):
+                    entry._rename(name)
+                    undo(name._rename, entry)
+                old._drop()
+
+    @contextmanager
+    def _extending(self, schema: StructType, column: str) -> Iterator[Undo]:
+        """Around a change of partitions. New columns come last, because the catalog cannot take them back."""
+        with _all_or_nothing() as undo:
+            added = []
+            if not self.exists():
+                self._create(self._empty_folder(), schema, column, undo)
+            elif self._details().get("partition_columns") != [column]:
+                raise ValueError(f"Table {self.name} is not partitioned by {column}.")
+            else:
+                added = self._missing_columns(schema)
+            yield undo
+            self._add_columns(added)
+
+    def _missing_columns(self, schema: StructType) -> list[StructField]:
         stored = {name.lower(): type_name for name, type_name in self.read().dtypes}
         for field in schema:
             type_name = field.dataType.simpleString()
             if stored.get(field.name.lower(), type_name) != type_name:
                 raise ValueError(f"Column {field.name} is {stored[field.name.lower()]}, not {type_name}.")
-        if added := [field for field in schema if field.name.lower() not in stored]:
-            self._alter(f"ADD COLUMNS ({_declared(added)})")
+        return [field for field in schema if field.name.lower() not in stored]
 
-    def _switch_partitions(self, load: Staged, column: str, emptied: Iterable[str]) -> None:
-        """Show the load's partitions, and drop those of the emptied ones that it doesn't have."""
-        names, stored = (name for name in load.folder.names() if "=" in name), self.partitions()
-        folders = {_partition_value(name): literal(f"{load.folder.path}/{name}") for name in names}
-        if new := folders.keys() - stored:
-            self._alter("ADD " + " ".join(f"{_partition(column, value)} LOCATION {folders[value]}" for value in new))
-        for value in folders.keys() & stored:
-            self._alter(f"{_partition(column, value)} SET LOCATION {folders[value]}")
-        if gone := stored.intersection(emptied) - folders.keys():
-            self._alter("DROP " + ", ".join(_partition(column, value) for value in gone))
+    def _add_columns(self, fields: Sequence[StructField]) -> None:
+        if fields:
+            self._alter(f"ADD COLUMNS ({_declared(fields)})")
+
+    def _move_partitions(
+        self, column: str, folders: Mapping[str, str | None], stored: Iterable[str], undo: Undo
+    ) -> None:
+        """Point partitions, some of which are stored already, to their new folders. One without a folder is dropped."""
+
+        def at(value: str, folder: str, verb: str = "") -> str:
+            return f"{_partition(column, value)} {verb} LOCATION {literal(folder)}"
+
+        if new := [value for value in folders.keys() - stored if folders[value]]:
+            self._alter("ADD " + " ".join(at(value, folders[value]) for value in new))
+            undo(self._alter, "DROP " + ", ".join(_partition(column, value) for value in new))
+        for value in sorted(folders.keys() & stored):
+            before = self._location(_partition(column, value))
+            if folders[value]:
+                self._alter(at(value, folders[value], "SET"))
+                undo(self._alter, at(value, before, "SET"))
+            else:
+                self._alter(f"DROP {_partition(column, value)}")
+                undo(self._alter, f"ADD {at(value, before)}")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -229,6 +323,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
+@contextmanager
+def _all_or_nothing() -> Iterator[Undo]:
+    """If a step of the block fails, take back those before it, the last one first."""
+    steps = ExitStack()
+    try:
+        yield steps.callback
+    except JOB_ERRORS:
+        steps.close()
+        raise
+
+
 def _counted(rows: DataFrame, partitioning: Partitioning | None, *metrics: Column) -> tuple[DataFrame, Observation]:
     """Count the rows as they are written. The sort has to come last, or the writer sorts them again in its own way."""
     seen = Observation()

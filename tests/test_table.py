@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark import TaskContext
@@ -12,7 +13,8 @@ from orderloom import MonthlyLayout, clean_table, load_table, reload_month
 from orderloom.plans.loads import MONTH_COLUMN, WRITE_APPEND, WRITE_EMPTY, WRITE_TRUNCATE, write_rows
 from orderloom.queries.inputs import Inputs
 from orderloom.sources.schemas import BATCH_COLUMN
-from tests.support import assert_same_rows
+from orderloom.warehouse.tables import Database
+from tests.support import assert_same_rows, rows_of, stopping_at
 
 ORDERS = """
     SELECT * FROM VALUES (DATE '2024-01-05', 'US', 'Lamp'), (DATE '2024-02-01', 'US', 'Mug'),
@@ -35,13 +37,64 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, warehouse):
 def test_a_load_that_fails_midway_leaves_the_table_as_it_was(spark, warehouse, write_mode):
     table = warehouse.table("dw", "numbers")
     table.replace(spark.range(2))
-    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('bad row'), id) AS id")
+    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('bad row'), id) AS id", "1 AS new")
 
     assert load_table(warehouse, failing, table.name, write_mode=write_mode).status == "error"
     assert_same_rows(table.read(), [(0,), (1,)])
     assert table.superseded_folders() == []
 
 
+def monthly(table, rows):
+    return table.replace(*MonthlyLayout().arrange(rows))
+
+
+# How a table is first loaded, and how rows with a further column then change it.
+CHANGES = {
+    "replace": (lambda table, rows: table.replace(rows),) * 2,
+    "append": (lambda table, rows: table.append(rows),) * 2,
+    "replace months": (monthly, monthly),
+    "reload months": (
+        monthly,
+        lambda table, rows: table.replace_partitions(*MonthlyLayout().arrange(rows), [date(2024, 1, 1)]),
+    ),
+    "append months": (monthly, lambda table, rows: table.append(*MonthlyLayout().arrange(rows))),
+    "batch": (lambda table, rows: table.put_batch(rows, "it's 5:30%"),) * 2,
+    "view": (lambda table, rows: table.replace(rows), lambda table, _: table.replace_by_view("SELECT 1 AS new")),
+}
+
+
+@pytest.mark.parametrize("change", CHANGES)
+def test_a_failure_at_any_step_in_the_catalog_leaves_rows_and_columns_as_they_were(spark, warehouse, change):
+    orders, table, (first_load, second_load) = spark.sql(ORDERS), warehouse.table("dw", "orders"), CHANGES[change]
+    drifted = orders.withColumns({"order_date": F.add_months("order_date", 1), "new": F.lit(1)})
+    first_load(table, orders)
+
+    def state():
+        return table.columns(), rows_of(table.read()), warehouse.database("dw").table_names()
+
+    before = state()
+    for failing_step in count():
+        steps = count()
+        with stopping_at(Database, "change", lambda *_: next(steps) == failing_step, OSError):
+            try:
+                second_load(table, drifted)
+            except OSError:
+                assert state() == before
+            else:
+                break
+    assert failing_step and "new" in table.columns()
+
+
+def test_a_month_that_was_emptied_does_not_come_back_with_an_append(spark, warehouse):
+    orders, table = spark.sql(ORDERS), warehouse.table("dw", "orders")
+    monthly(table, orders)
+    reload_month(table, orders.limit(0), date(2024, 2, 1))
+
+    table.append(*MonthlyLayout().arrange(orders.where("order_date = '2024-02-29'")))
+
+    assert table.read().count() == 3
+
+
 def test_write_empty_takes_a_table_without_rows(spark, warehouse):
     warehouse.table("dw", "numbers").replace(spark.range(0))
 
