@@ -25,6 +25,7 @@ _PATTERNS = {
     "boolean": r"\A(?i:true|false)\z",
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
+VALUE_TYPES = tuple(_PATTERNS)
 _BITS = {name: 1 << position for position, name in enumerate(_PATTERNS)}
 
 

@@ -25,6 +25,22 @@ def table_for(object_name: str) -> str:
     return rf"regexp_replace(regexp_replace({stem}, '[^A-Za-z0-9_]', '_'), r'\A(?=[0-9])', '_')"
 
 
+def catalog_name(table: str) -> str:
+    """The name of a file's table in a catalog, which knows no case: ``Orders`` is ``1_orders``, ``EU`` is ``11_eu``.
+
+    A name with capitals is preceded by a digit for each character up to the last of them: 1 for a capital, else 0. No
+    file's table starts with a digit, so no two get the same name.
+    """
+    capitals = "".join(str(int(character.isupper())) for character in table).rstrip("0")
+    return f"{capitals}_{table.lower()}" if capitals else table
+
+
+def catalog_name_of(table: str) -> str:
+    """``catalog_name`` as an SQL expression."""
+    capitals = f"trim(TRAILING '0' FROM regexp_replace(regexp_replace({table}, '[^A-Z]', '0'), '[A-Z]', '1'))"
+    return f"concat_ws('_', nullif({capitals}, ''), lower({table}))"
+
+
 def chart_name(series: str, model: str) -> str:
     """A name fit for a file: letters and numbers of any script stay, the rest become underscores."""
     return rf"regexp_replace({series}, r'[^\pL\pN]', '_') || '_' || {model}"

@@ -12,11 +12,10 @@ from orderloom.functions.csv_text import cell_count, has_cell_among, requoted, s
 from orderloom.functions.names import distinct_names
 from orderloom.functions.sql import exprs, is_among, quote, text_array
 from orderloom.operators.joins import join_measured
-from orderloom.sources.schemas import BATCH_COLUMN
+from orderloom.sources.schemas import BATCH_COLUMN, ORDERS
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
 
-MAX_NAMED_COLUMNS = 500
 OTHER_CELLS = "other_cells"
 
 # How many cells a record has more than its header, and its cells with a null for each that it has fewer.
@@ -106,44 +105,34 @@ def typed_rows(pieces: DataFrame, schema: StructType, *keep: str, with_repeats:
     return kept_rows(records).selectExpr("object_name", "record_no", *keep, *values)
 
 
-def text_rows(rows: DataFrame, files: Measured, known_columns: Sequence[str] = ()) -> DataFrame:
-    """The rows of some ``file_headers``, as ``object_name`` and one text column per header name.
+def declared_columns(*name_lists: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
+    """The names that get a column where files are put together: the standard ones of orders, and the given ones.
 
-    A file without a proper header must not widen a table for ever. So the known columns and then the most used names
-    become columns, up to ``MAX_NAMED_COLUMNS``. All other cells go to ``other_cells`` with their names, as do those
-    under a name that no column can have: an empty one, or one that differs from another in case only.
+    What the files themselves call their columns has no say, so no file can widen a table or crowd out a column. Left
+    out are the names that no column can have: reserved or empty ones, and those equal to an earlier one but for case.
     """
-    names, reserved = [], ["object_name", OTHER_CELLS, BATCH_COLUMN]
-    for name in [*known_columns, *most_used_names(files.frame, MAX_NAMED_COLUMNS)]:
-        if len(names) < MAX_NAMED_COLUMNS and distinct_names([name], names + reserved) == [name]:
+    names = []
+    for name in (name for given in (*name_lists, ORDERS.names) for name in given):
+        if distinct_names([name], [*names, *reserved, OTHER_CELLS]) == [name]:
             names.append(name)
-    values = (f"{named_cell(index)} AS {quote(name)}" for index, name in enumerate(names))
-    return locate_cells(rows, files, names).selectExpr("object_name", *values, OTHER_CELLS)
-
-
-def name_uses(files: DataFrame) -> DataFrame:
-    """Each ``name`` among the files' ``names``, with its ``uses`` and its mean ``position``."""
-    names = files.selectExpr("posexplode(names) AS (position, name)")
-    return names.groupBy("name").agg(*exprs("count(*) AS uses", "avg(position) AS position"))
+    return names
 
 
-def most_used_names(files: DataFrame, count: int) -> list[str]:
-    return [row.name for row in name_uses(files).orderBy(*exprs("-uses", "position", "name")).take(count)]
+def other_cells(names: str, cells: str, declared: Sequence[str]) -> str:
+    """SQL for the ``name`` and ``value`` of each cell that is not the first under one of the declared names."""
+    is_declared = f"{is_among('name', declared)} AND place = {position_in(names, 'name')}"
+    others = f"transform({names}, (name, place) -> if({is_declared}, NULL, struct(name, {cells}[place] AS value)))"
+    has_others = f"size(array_intersect({names}, {text_array(declared)})) < size({names})"
+    return f"CAST(if({has_others}, array_compact({others}), array()) AS array<struct<name string, value string>>)"
 
 
-def locate_cells(rows: DataFrame, files: Measured, wanted: Sequence[str]) -> DataFrame:
-    """Join rows to their files, whose ``names`` are searched once per file rather than once per row.
-
-    ``named_cell`` then gives the cell under each wanted name, and ``other_cells`` has the rest with their names.
-    """
-    others = f"""filter(
-        transform(names, (name, position) -> named_struct('name', name, 'position', position)),
-        other -> NOT {is_among("other.name", wanted)} OR other.position != {position_in("names", "other.name")}
-    )"""
-    located = files.frame.selectExpr("* EXCEPT (names)", _positions("names", wanted), f"{others} AS others")
-    joined = join_measured(rows, files.narrowed(located, 4 * len(wanted)), ["object_name"], "inner", nulls_match=False)
-    other_cell = "named_struct('name', other.name, 'value', cells[other.position])"
-    return joined.selectExpr("*", f"transform(others, other -> {other_cell}) AS {OTHER_CELLS}")
+def text_rows(rows: DataFrame, files: Measured, columns: Sequence[str] = ()) -> DataFrame:
+    """The rows of some ``file_headers``: ``object_name``, the text of the ``declared_columns``, and ``other_cells``."""
+    names = declared_columns(columns, reserved=["object_name", BATCH_COLUMN])
+    located = files.narrowed(files.frame.selectExpr("*", _positions("names", names)), 4 * len(names))
+    joined = join_measured(rows, located, ["object_name"], "inner", nulls_match=False)
+    values = (f"{named_cell(index)} AS {quote(name)}" for index, name in enumerate(names))
+    return joined.selectExpr("object_name", *values, f"{other_cells('names', 'cells', names)} AS {OTHER_CELLS}")
 
 
 def named_cell(index: int) -> str:

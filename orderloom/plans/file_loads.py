@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,9 +36,17 @@ class StrictOutcome(Outcome):
 
 @job("The strict append", StrictOutcome)
 def append_strict(
-    warehouse: Warehouse, landing: DataFrame | str, table: str, dataset: str = RAW, batch: str | None = None
+    warehouse: Warehouse,
+    landing: DataFrame | str,
+    table: str,
+    dataset: str = RAW,
+    batch: str | None = None,
+    columns: Sequence[str] = (),
 ) -> StrictOutcome:
-    """Append the files that are flawless to one table, as text under their header names, and refuse all others whole.
+    """Append the files that are flawless to one table, as text, and refuse all others whole.
+
+    Cells go by name under the table's columns, the standard ones of orders and the named ``columns``; any others are
+    kept with their names in ``other_cells``.
 
     Name every ``batch`` of a table to make its appends safe to repeat: it then holds a batch of one name once.
     """
@@ -49,7 +58,7 @@ def append_strict(
         verdicts = report.read()
         passed = verdicts.where(f"verdict = '{ACCEPTED}'").hint("merge")
         accepted = scratch.save_measured(file_headers(records).join(passed, "object_name", "left_semi"))
-        rows = text_rows(kept_rows(records), accepted, target.columns())
+        rows = text_rows(kept_rows(records), accepted, [*target.columns(), *columns])
         appended = target.put_batch(rows, batch) if batch else target.append(rows)
     refused = files - accepted.rows
     return StrictOutcome(

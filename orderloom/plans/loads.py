@@ -74,7 +74,7 @@ def write_rows(
     if write_mode not in WRITE_MODES:
         raise ValueError(f"Unknown write mode {write_mode!r}: use one of {', '.join(WRITE_MODES)}.")
     replacing = write_mode == WRITE_TRUNCATE
-    target = warehouse.table(dataset, table) if replacing else warehouse.writable(dataset, table)
+    target = warehouse.entry(dataset, table) if replacing else warehouse.writable(dataset, table)
     if write_mode == WRITE_EMPTY and target.exists() and not target.read().isEmpty():
         raise ValueError("The table already has rows.")
     write = target.append if write_mode == WRITE_APPEND else target.replace
@@ -101,7 +101,7 @@ def latest_month(table: Table) -> date | None:
 @job("The cleaning", CleaningOutcome)
 def clean_table(warehouse: Warehouse, table: str, dataset: str = RAW) -> CleaningOutcome:
     """Replace a stored table by one of each of its rows that holds no null or NaN, and log what was dropped."""
-    target, counted = warehouse.table(dataset, table), Observation()
+    target, counted = warehouse.entry(dataset, table), Observation()
     distinct = distinct_rows(warehouse.read(f"{dataset}.{table}")).observe(counted, *row_counts())
     divided_by = target.partition_column()
     kept = target.replace(clean_rows(distinct), Partitioning(divided_by) if divided_by else None)

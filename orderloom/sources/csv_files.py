@@ -1,7 +1,7 @@
 """Reading many CSV files in one plan, each under its own header.
 
 Files are read as *pieces*: runs of whole records, small enough for one task. Most files are a single piece. A piece has
-the columns ``object_name``, ``updated_at``, ``size_bytes``, ``problem`` (null, ``no_content`` or ``broken``),
+the columns ``object_name``, ``updated_at``, ``size_bytes``, ``problem`` (null, ``broken`` or that of its fetch),
 ``header`` (its file's header cells), ``records``, ``first_record_no`` and ``is_small``. The header is record 0. A small
 file is one piece of at most a block, so it can be judged where it is read, without a shuffle.
 """
@@ -19,10 +19,9 @@ from orderloom.functions.csv_text import (
     without_byte_order_mark,
 )
 from orderloom.functions.names import is_csv
-from orderloom.sources.landing import fetch_lines
+from orderloom.sources.landing import NO_CONTENT, fetch_lines
 from orderloom.sources.scratch import Scratch
 
-NO_CONTENT = "no_content"
 BROKEN = "broken"
 BLOCK_BYTES = 4 << 20
 RECORDS_PER_PIECE = 500
@@ -38,15 +37,17 @@ def read_pieces(objects: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     small = files.where(f"size_bytes <= {block_bytes} OR size_bytes IS NULL")
     large = files.where(f"size_bytes > {block_bytes}")
     if "content" in files.columns:
-        return _whole_files(small).unionByName(_dealt_out(_whole_files(large)))
-    pieces = _whole_files(fetch_lines(small.selectExpr("*", "0L AS start", "size_bytes AS end")))
+        missing = f"'{NO_CONTENT}'"
+        pieces = _whole_files(small, missing)
+        return pieces if large.isEmpty() else pieces.unionByName(_dealt_out(_whole_files(large, missing)))
+    pieces = _whole_files(fetch_lines(small.selectExpr("*", "0L AS start", "bigint(NULL) AS end")), "fetch_problem")
     return pieces if large.isEmpty() else pieces.unionByName(_large_files(large, block_bytes))
 
 
-def _whole_files(files: DataFrame) -> DataFrame:
-    problem = f"CASE WHEN records IS NULL THEN '{NO_CONTENT}' WHEN {ends_inside_quotes('records')} THEN '{BROKEN}' END"
+def _whole_files(files: DataFrame, if_missing: str) -> DataFrame:
+    problem = f"CASE WHEN records IS NULL THEN {if_missing} WHEN {ends_inside_quotes('records')} THEN '{BROKEN}' END"
     return (
-        files.selectExpr(*_OBJECT, f"{split_records(without_byte_order_mark('content'))} AS records")
+        files.selectExpr("*", f"{split_records(without_byte_order_mark('content'))} AS records")
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(*_OBJECT, "problem", "if(problem IS NULL, records, NULL) AS records")
         .selectExpr("*", _HEADER, "0L AS first_record_no", "true AS is_small")
@@ -72,10 +73,10 @@ def _large_files(files: DataFrame, block_bytes: int) -> DataFrame:
     blocks = fetch_lines(starts.selectExpr("*", f"start + {block_bytes} AS end"))
     ranges = _record_ranges(_settle_quoting(Scratch(files.sparkSession).save(_describe_blocks(blocks))))
 
-    first_pieces = fetch_lines(ranges.where("first_record_no = 0").select("path", "start", "end"))
-    headers = first_pieces.selectExpr("path", f"{split_records(_BLOCK_TEXT)} AS records").selectExpr("path", _HEADER)
     records = f"""if(content IS NULL AND problem IS NULL,
-        raise_error(path || ' changed while it was read.'), {split_records(_BLOCK_TEXT)})"""
+        raise_error(path || ' changed or vanished while it was read.'), {split_records(_BLOCK_TEXT)})"""
+    first_pieces = fetch_lines(ranges.where("first_record_no = 0"))
+    headers = first_pieces.selectExpr("path", f"{records} AS records").selectExpr("path", _HEADER)
     fetched = fetch_lines(ranges.join(headers.hint("merge"), "path"))
     return fetched.selectExpr(
         *_OBJECT, "problem", f"{records} AS records", "header", "first_record_no", "false AS is_small"
@@ -90,7 +91,7 @@ def _describe_blocks(blocks: DataFrame) -> DataFrame:
     # The first of these records began in an earlier block, and is counted there.
     inside = f"""{ends_inside_quotes("if_inside")} AS ends_inside, size(if_inside) - 1 AS records,
         octet_length({first_record_with_line_end("reopened")}) - 1 AS lead_bytes"""
-    described = ("text IS NULL AS unreadable", f"struct({outside}) AS outside", f"struct({inside}) AS inside")
+    described = (f"struct({outside}) AS outside", f"struct({inside}) AS inside")
     return cut.selectExpr(*blocks.drop("content").columns, *described)
 
 
@@ -119,8 +120,8 @@ def _record_ranges(blocks: DataFrame) -> DataFrame:
     records = F.col("holds.records")
     counted = blocks.withColumns(
         {
-            "problem": F.when(F.bool_or("unreadable").over(whole_file), NO_CONTENT).when(
-                F.last("ends_inside").over(whole_file), BROKEN
+            "problem": F.coalesce(
+                F.min("fetch_problem").over(whole_file), F.when(F.last("ends_inside").over(whole_file), BROKEN)
             ),
             "file_records": F.sum(records).over(whole_file),
             "first_record_no": F.sum(records).over(in_order) - records,

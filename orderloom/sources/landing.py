@@ -10,9 +10,11 @@ Jobs take a landing as a DataFrame with ``object_name``, ``updated_at`` and ``si
 from __future__ import annotations
 
 import io
+import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from contextlib import suppress
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +28,12 @@ from orderloom.sources.scratch import Scratch
 
 # Fetching a small object is mostly waiting for the store, so a task fetches several at a time.
 FETCHES_AT_ONCE = 8
+# Seconds to wait before each attempt to fetch a file.
+FETCH_PAUSES = (0, 0.1, 0.5)
+
+NO_CONTENT = "no_content"
+FETCH_FAILED = "fetch_failed"
+CHANGED = "changed"
 
 _ENTRY_COLUMNS = "path string, is_folder boolean, micros bigint, size_bytes bigint"
 _ENTRY_SCHEMA = pa.schema(
@@ -65,12 +73,15 @@ def watch_objects(spark: SparkSession, folder: str, files_per_batch: int = 10_00
 
 
 def fetch_lines(ranges: DataFrame) -> DataFrame:
-    """Add ``content``: the lines of the file at ``path`` that begin from byte ``start`` up to byte ``end``.
+    """Add ``content``: the lines of the listed file at ``path`` that begin from byte ``start`` up to byte ``end``.
 
-    ``start`` moves to the first of these lines. The content is null if it cannot be read or is not UTF-8.
+    ``start`` moves to the first of these lines. Without an end, the file is read whole, as it is by now. Where there
+    is no content, ``fetch_problem`` says why: the store has ``fetch_failed`` repeatedly, the file has ``changed`` since
+    the listing that its ranges rest on, or it has ``no_content`` in UTF-8.
     """
     ship_code_with_tasks()
-    schema = StructType([*ranges.schema, StructField("content", StringType())])
+    ranges = ranges.withColumn("listed_millis", F.unix_millis("updated_at"))
+    schema = StructType([*ranges.schema, *(StructField(name, StringType()) for name in ("content", "fetch_problem"))])
     return ranges.repartition(task_count(ranges.sparkSession), "path", "start").mapInArrow(_fetch_ranges, schema)
 
 
@@ -96,29 +107,41 @@ def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _fetch_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stores = Stores()
-
-    def fetch(wanted: dict) -> tuple[int, str | None]:
-        system, inner = stores.locate(wanted["path"])
-        try:
-            with io.BufferedReader(system.open_input_file(inner)) as stream:
-                return _read_lines(stream, wanted["start"], wanted["end"])
-        except (OSError, UnicodeDecodeError):
-            return wanted["start"], None
-
+    fetch = partial(_fetch, Stores())
     groups = (batch.slice(at, FETCHES_AT_ONCE) for batch in batches for at in range(0, len(batch), FETCHES_AT_ONCE))
     with ThreadPoolExecutor(FETCHES_AT_ONCE) as pool:
         for rows in groups:
-            starts, texts = zip(*pool.map(fetch, rows.select(["path", "start", "end"]).to_pylist()))
+            wanted = (rows[name].to_pylist() for name in ("path", "start", "end", "size_bytes", "listed_millis"))
+            starts, texts, problems = zip(*pool.map(fetch, *wanted))
             moved = rows.set_column(rows.schema.get_field_index("start"), "start", pa.array(starts, pa.int64()))
-            yield moved.append_column("content", pa.array(texts, pa.string()))
+            filled = moved.append_column("content", pa.array(texts, pa.string()))
+            yield filled.append_column("fetch_problem", pa.array(problems, pa.string()))
+
+
+def _fetch(stores: Stores, path: str, start: int, end: int | None, *listed: int) -> tuple[int, str | None, str | None]:
+    system, inner = stores.locate(path)
+    for pause in FETCH_PAUSES:
+        time.sleep(pause)
+        with suppress(OSError), io.BufferedReader(system.open_input_file(inner)) as stream:
+            first, data = (0, stream.read()) if end is None else _read_lines(stream, start, end)
+            if end is not None and _version(system.get_file_info(inner)) != listed:
+                return start, None, CHANGED
+            try:
+                return first, data.decode(), None
+            except UnicodeDecodeError:
+                return start, None, NO_CONTENT
+    return start, None, FETCH_FAILED
+
+
+def _version(file: fs.FileInfo) -> tuple[int, int]:
+    return file.size, (file.mtime_ns or 0) // 1_000_000
 
 
-def _read_lines(stream: io.BufferedReader, start: int, end: int) -> tuple[int, str]:
+def _read_lines(stream: io.BufferedReader, start: int, end: int) -> tuple[int, bytes]:
     if start:
         stream.seek(start - 1)
         start += len(stream.readline()) - 1
     data = stream.read(max(end - start, 0))
     if data and not data.endswith(b"\n"):
         data += stream.readline()
-    return start, data.decode()
+    return start, data

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators import csv_rows
-from orderloom.operators.audit import FILE_OUTCOME
+from orderloom.operators.audit import FILE_OUTCOME, UNFETCHED
 from orderloom.session import side_by_side
 from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import watch_objects
+from orderloom.sources.schemas import BATCH_COLUMN
 from orderloom.streaming.runner import MicroBatch, start
 from orderloom.warehouse.datasets import OPS, RAW, Warehouse
 
@@ -17,24 +21,39 @@ LANDED_ROWS = "landed_rows"
 
 
 def watch_landing(
-    warehouse: Warehouse, landing: DataFrame | str, table: str = LANDED_ROWS, every: str | None = None
+    warehouse: Warehouse,
+    landing: DataFrame | str,
+    table: str = LANDED_ROWS,
+    every: str | None = None,
+    columns: Sequence[str] = (),
 ) -> StreamingQuery:
     """Clean each CSV file of a folder, or of a stream of objects, once, and append its rows to one raw table.
 
-    Rows are stored as text under their header names, with their ``object_name``. Each file's counts and ``outcome`` go
-    to ``ops.<table>_audit``. Repeats are judged per file, so the stream keeps no state but the files that it has seen.
+    Rows are stored as text with their ``object_name``: under the standard columns of orders and the named ``columns``,
+    and else in ``other_cells``. Each file's counts and ``outcome`` go to ``ops.<table>_audit``. A file that could not
+    be fetched waits in ``ops.<table>_unfetched`` and is tried again with every batch. Repeats are judged per file, so
+    the stream keeps no state but the files that it has seen.
     """
     target, audit = warehouse.table(RAW, table), warehouse.table(OPS, f"{table}_audit")
+    unfetched = warehouse.table(OPS, f"{table}_unfetched")
 
     def load(batch: MicroBatch) -> None:
-        records = csv_rows.saved_records(csv_rows.distinct_records(read_pieces(batch.rows), "problem"), batch.scratch)
+        # Even and odd batches each have a list of their own, so a repeated batch finds the one before it unchanged.
+        own_list, earlier_list = (str(number % 2) for number in (batch.number, batch.number + 1))
+        objects, is_fetched = batch.rows, "path" in batch.rows.columns
+        if is_fetched and unfetched.exists():
+            objects = objects.unionByName(unfetched.read().where(F.col(BATCH_COLUMN) == earlier_list).drop(BATCH_COLUMN))
+        records = csv_rows.saved_records(csv_rows.distinct_records(read_pieces(objects), "problem"), batch.scratch)
         counts = csv_rows.cleaning_counts(records, "problem").selectExpr("*", f"{FILE_OUTCOME} AS outcome")
 
         def store_rows() -> None:
             files = batch.scratch.save_measured(csv_rows.file_headers(records))
-            target.put_batch(csv_rows.text_rows(csv_rows.kept_rows(records), files, target.columns()), batch.name)
+            rows = csv_rows.text_rows(csv_rows.kept_rows(records), files, [*target.columns(), *columns])
+            target.put_batch(rows, batch.name)
 
         side_by_side(warehouse.spark, store_rows, lambda: audit.put_batch(counts, batch.name))
+        if is_fetched:
+            unfetched.put_batch(objects.join(records.where(UNFETCHED).hint("merge"), "object_name", "left_semi"), own_list)
 
-    objects = watch_objects(warehouse.spark, landing) if isinstance(landing, str) else landing
-    return start(target, objects, load, every)
+    arriving = watch_objects(warehouse.spark, landing) if isinstance(landing, str) else landing
+    return start(target, arriving, load, every)

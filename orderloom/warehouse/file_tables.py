@@ -1,54 +1,51 @@
 """The tables that an ingest makes, one from each landed file.
 
 There can be millions of them, most with a few dozen rows. A Spark job, a catalog entry and a Parquet file for each
-would cost far more than the rows do. So they share two catalog tables, both with a partition per ingest: ``rows`` has
-every row with its ``target_table`` and a typed column per header name, and ``audit`` has every file with its outcome
-and its ``fields``. Reading one table is a filter that Parquet's statistics answer; reading all of them is one scan.
+would cost far more than the rows do. So they share two catalog tables, both with a partition per ingest. ``audit`` has
+every file with its outcome and its typed ``fields``. ``rows`` has every row with its ``target_table`` and three lists
+in the order of its header: the ``names``, the ``texts`` as they were sent, and the ``typed`` values. That layout is the
+same whatever headers the files have. Reading one table is a filter that Parquet's statistics answer; reading all of
+them is one scan. On request, a table gets a view that shows it to SQL under its own columns.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from hashlib import sha256
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.functions.cells import position_in
-from orderloom.functions.names import distinct_names
-from orderloom.functions.sql import is_among, literal, quote
+from orderloom.functions.cells import VALUE_TYPES, position_in
+from orderloom.functions.names import catalog_name, catalog_name_of, distinct_names
+from orderloom.functions.sql import exprs, is_among, literal, quote, text_array
 from orderloom.functions.types import merged_type
-from orderloom.operators import csv_rows
-from orderloom.operators.csv_rows import MAX_NAMED_COLUMNS, OTHER_CELLS
+from orderloom.operators.csv_rows import OTHER_CELLS, other_cells
 from orderloom.operators.joins import join_measured
 from orderloom.session import side_by_side
 from orderloom.sources.schemas import BATCH_COLUMN
 from orderloom.sources.sizes import Measured, size_metrics
-from orderloom.warehouse.tables import Database, Table
+from orderloom.warehouse.tables import MANAGED, Database, Table
 
 # The files of an audit whose rows were stored.
 HOLDS_TABLE = "load_status = 'success' AND NOT replaced"
+FIELDS = "transform(columns, each -> struct(each.column_name AS name, each.inferred_type AS type)) AS fields"
+VIEWS_AT_ONCE = 256
 
-# Far more columns than any real layouts add up to, and more than Spark can plan for.
-MAX_STACKED_FIELDS = 10_000
-
-
-def with_fields(files: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
-    """Turn each file's profiled ``columns`` into ``fields``: texts ``type:name``. A repeated name gets its position."""
-    type_name = f"if({is_among('each.column_name', text_columns)}, 'string', each.inferred_type)"
-    is_first = f"{position_in('columns.column_name', 'each.column_name')} + 1 = each.position"
-    field = f"concat({type_name}, ':', each.column_name, if({is_first}, '', '.' || each.position))"
-    return files.selectExpr("* EXCEPT (columns)", f"transform(columns, each -> {field}) AS fields")
+_STORED_ROWS = f"""target_table string, names array<string>, texts array<string>,
+    typed array<struct<{", ".join(f"as_{name} {name}" for name in VALUE_TYPES)}>>, {BATCH_COLUMN} string"""
 
 
 class FileTables:
     """The file tables of one dataset. Names are case-sensitive. Rows count only once their batch is in the audit."""
 
-    def __init__(self, database: Database):
-        self.audit = Table(database, "audit")
-        self._rows = Table(database, "rows")
+    def __init__(self, store: Database, dataset: Database):
+        self.audit = Table(store, "audit")
+        self.sql_names = Table(store, "sql_names")
+        self._rows = Table(store, "rows")
+        self._dataset = dataset
 
     def next_batch(self) -> str:
         """The name for the next ingest. One that stopped before its audit is overwritten under the same name."""
@@ -64,50 +61,112 @@ class FileTables:
         """Type and store the rows of many tables in one job.
 
         ``tables`` has ``target_table``, ``object_name`` and ``fields``; ``rows`` has ``object_name`` and ``cells``.
-        Files without a proper header must not widen the shared table for ever: once it has ``MAX_NAMED_COLUMNS``, the
-        cells of further fields are kept as text in ``other_cells`` and typed when they are read.
         """
-        files = tables.narrowed(tables.frame.selectExpr("object_name", "target_table", "fields AS names"))
-        stored, found = set(self._rows.columns()), csv_rows.most_used_names(files.frame, MAX_NAMED_COLUMNS + 1)
-        new = [field for field in found if _stored_name(field) not in stored]
-        left_over = new[max(MAX_NAMED_COLUMNS - len(stored), 0) :]
-        fields = [field for field in found[:MAX_NAMED_COLUMNS] if field not in left_over]
-        values = [
-            f"CAST({csv_rows.named_cell(index)} AS {field.partition(':')[0]}) AS {_stored_name(field)}"
-            for index, field in enumerate(fields)
-        ]
-        if fields != found:
-            values.append(OTHER_CELLS)
-        typed = csv_rows.locate_cells(rows, files, fields).selectExpr("target_table", *values)
-        self._rows.put_batch(typed.sortWithinPartitions("target_table"), batch)
-
-    def read(self, name: str) -> DataFrame | None:
-        """One table with its own columns and types, or None if there is none of that name."""
+        files = tables.select("object_name", "target_table", *exprs("fields.name AS names", "fields.type AS types"))
+        values = ", ".join(f"if(type = '{name}', CAST(cell AS {name}), NULL) AS as_{name}" for name in VALUE_TYPES)
+        typed = f"zip_with(cells, types, (cell, type) -> if(type = 'string', NULL, struct({values}))) AS typed"
+        joined = join_measured(rows.select("object_name", "cells"), files, ["object_name"], "inner", nulls_match=False)
+        ordered = joined.drop("object_name").sortWithinPartitions("target_table")
+        self._rows.put_batch(ordered.selectExpr("target_table", "names", "cells AS texts", typed), batch)
+
+    def read(self, name: str, as_text: Sequence[str] = ()) -> DataFrame | None:
+        """One table with its own columns and types, some of them as the text that was sent; None if there is none."""
         entry = self.listing().where(f"target_table = {literal(name)}").first() if self.audit.exists() else None
-        return entry and self.read_from_batch(name, entry.fields, entry[BATCH_COLUMN])
+        return entry and self.audit.spark.sql(self._query(entry, as_text))
 
-    def read_from_batch(self, name: str, fields: Sequence[str], batch: str) -> DataFrame:
-        rows = self._rows.read().where(f"{BATCH_COLUMN} = {literal(batch)} AND target_table = {literal(name)}")
-        return _by_name(rows, fields)
+    def read_stacked(
+        self, columns: Sequence[str], as_text: Sequence[str] = (), wanted: str = "true"
+    ) -> DataFrame | None:
+        """The tables whose ``target_table`` meets a condition, stacked; None if there are none.
 
-    def read_stacked(self, wanted: str = "true") -> DataFrame | None:
-        """The tables whose ``target_table`` meets a condition, stacked by column name; None if there are none."""
+        Each of the named columns that any table has comes in the type that fits all that have it. Every other cell is
+        in ``other_cells`` with its name.
+        """
         if not self.audit.exists():
             return None
-        uses = csv_rows.name_uses(self.listing().where(wanted).selectExpr("fields AS names"))
-        found, rows = side_by_side(
-            self.audit.spark, lambda: uses.take(MAX_STACKED_FIELDS + 1), lambda: self._current_rows(wanted)
+        firsts = f"transform({text_array(columns)}, name -> get(fields, {position_in('fields.name', 'name')}))"
+        in_use = self.listing().where(wanted).selectExpr(f"inline_outer({firsts})").distinct()
+        fields, rows = side_by_side(self.audit.spark, in_use.collect, lambda: self._current_rows(wanted))
+        types = {name: found for name in columns if (found := [field.type for field in fields if field.name == name])}
+        values = (_named(name, "string" if name in as_text else merged_type(found)) for name, found in types.items())
+        others = f"{other_cells('names', 'texts', columns)} AS {OTHER_CELLS}"
+        return rows.selectExpr(*values, others) if fields else None
+
+    def read_texts(self, columns: Sequence[str]) -> DataFrame:
+        """The rows of all tables with their ``target_table`` and the text of some columns, null where one is absent."""
+        return self._current_rows("true").selectExpr("target_table", *(_named(name, "string") for name in columns))
+
+    def rows_per_file(self) -> DataFrame:
+        """The ``object_name`` that each table holds, with the ``count`` of its stored rows, to hold the audit against."""
+        counted = self._current_rows("true").groupBy("target_table").count()
+        return self.listing().join(counted.hint("merge"), "target_table").select("object_name", "count")
+
+    def describe_columns(self) -> DataFrame:
+        """One row per table and ``position``: the column's name and type, its rows, distinct values and their sum."""
+        cells = self._current_rows("true").selectExpr(
+            "target_table", "posexplode(arrays_zip(texts, typed)) AS (place, cell)"
+        )
+        value = exprs("if(cell.typed IS NULL, cell.texts, NULL)", *(f"cell.typed.as_{name}" for name in VALUE_TYPES))
+        figures = exprs(
+            "sum(count) AS row_count",
+            "count(*) AS distinct_values",
+            "coalesce(double(sum(CAST(as_bigint AS decimal(19)) * count)), sum(as_double * count)) AS value_sum",
+        )
+        counted = cells.groupBy("target_table", "place", *value).count().groupBy("target_table", "place").agg(*figures)
+        headers = self.listing().selectExpr("target_table", "object_name", "posexplode(fields) AS (place, field)")
+        return headers.join(counted.hint("merge"), ["target_table", "place"]).selectExpr(
+            "target_table",
+            "place + 1 AS position",
+            "object_name",
+            "field.name AS column_name",
+            "field.type AS data_type",
+            *counted.columns[2:],
         )
-        if len(found) > MAX_STACKED_FIELDS:
-            raise ValueError(f"The files have over {MAX_STACKED_FIELDS} different columns. Do some lack their header?")
-        fields = [row.name for row in sorted(found, key=lambda row: (row.position, row.name))]
-        return _by_name(rows, fields) if fields else None
 
-    def read_texts(self, names: Sequence[str]) -> DataFrame:
-        """The rows of all tables with their ``target_table`` and some text columns, null where a table lacks one."""
-        rows = self._current_rows("true")
-        texts = (f"{_stored_value(f'string:{name}', rows.columns)} AS {quote(name)}" for name in names)
-        return rows.selectExpr("target_table", *texts)
+    def expose(self, wanted: str) -> None:
+        """Give the tables that meet a condition a view each in the dataset, unless they have become catalog tables.
+
+        ``sql_names`` lists every ``target_table`` that has a name there, with its ``sql_name``.
+        """
+        named = self.listing().where(wanted).selectExpr("*", f"{catalog_name_of('target_table')} AS sql_name")
+        pairs = named.select("target_table", "sql_name")
+        self.sql_names.replace(self.sql_names.read_or_empty(pairs.schema).union(pairs).distinct())
+        self._point_views(named.where(f"NOT {is_among('sql_name', self._dataset.table_names())}"))
+
+    def show_in_sql(self, holders: DataFrame, batch: str, also: Iterable[str]) -> None:
+        """Let the names that the dataset has for tables of a batch, and those of some more, show the batch's rows."""
+        names = {*map(catalog_name, also), *self._dataset.table_names()}
+        if not names and not self.sql_names.exists():
+            return
+        named = holders.selectExpr("target_table", f"{catalog_name_of('target_table')} AS sql_name")
+        if names:
+            known = self.sql_names.read_or_empty(named.schema)
+            self.sql_names.replace(known.union(named.where(is_among("sql_name", names))).distinct())
+        shown = holders.join(self.sql_names.read(), "target_table", "left_semi")
+        self._point_views(shown.withColumn(BATCH_COLUMN, F.lit(batch)))
+
+    def blocked_tables(self) -> Mapping[str, str]:
+        """The names in the dataset that no file can take, each with the reason."""
+        managed = [name for name in self._dataset.table_names() if Table(self._dataset, name).kind() == MANAGED]
+        return {name: f"The managed table {name} has its name." for name in managed}
+
+    def _point_views(self, entries: DataFrame) -> None:
+        """A catalog takes its views one by one, so the entries stream past."""
+        rows = entries.select("target_table", "fields", BATCH_COLUMN).toLocalIterator()
+        self._dataset.create()
+        while some := list(islice(rows, VIEWS_AT_ONCE)):
+            views = {Table(self._dataset, catalog_name(entry.target_table)): self._query(entry) for entry in some}
+            side_by_side(self.audit.spark, *(partial(view.replace_by_view, query) for view, query in views.items()))
+
+    def _query(self, entry: Row, as_text: Sequence[str] = ()) -> str:
+        """SQL for one table. A column is known by its position, so a repeated name merely gets a number."""
+        aliases = distinct_names([field.name for field in entry.fields])
+        columns = (
+            f"{_value_at(place, 'string' if field.name in as_text else field.type)} AS {quote(aliases[place])}"
+            for place, field in enumerate(entry.fields)
+        )
+        own_rows = f"{BATCH_COLUMN} = {literal(entry[BATCH_COLUMN])} AND target_table = {literal(entry.target_table)}"
+        return f"SELECT {', '.join(columns)} FROM {self._rows.full_name} WHERE {own_rows}"
 
     def _current_rows(self, wanted: str) -> DataFrame:
         """Scan the batches that hold wanted tables, without the replaced or unwanted tables that share them."""
@@ -117,7 +176,7 @@ class FileTables:
         groups = entries.groupBy(BATCH_COLUMN, "chosen").agg(*size_metrics(entries.schema)).collect()
         used = {group[BATCH_COLUMN] for group in groups if group.chosen}
         in_use = is_among(BATCH_COLUMN, used)
-        rows = self._rows.read().where(in_use)
+        rows = self._rows.read_or_empty(StructType.fromDDL(_STORED_ROWS)).where(in_use)
         if mixed := [group for group in groups if not group.chosen and group[BATCH_COLUMN] in used]:
             count, size_bytes = sum(group.rows for group in mixed), sum(group.size_bytes for group in mixed)
             unwanted = Measured(entries.where(f"{in_use} AND NOT chosen").select(*key), count, size_bytes)
@@ -125,29 +184,13 @@ class FileTables:
         return rows
 
 
-def _stored_name(field: str) -> str:
-    """A Parquet column for one name and type. Header text that is no plain identifier is replaced by a digest."""
-    type_name, _, name = field.partition(":")
-    plain = re.fullmatch(r"[a-z][a-z0-9_]{0,99}", name)
-    return f"{name if plain else '_' + sha256(name.encode()).hexdigest()[:24]}__{type_name}"
-
-
-def _stored_value(field: str, stored_columns: Sequence[str]) -> str:
-    """SQL for a field's typed value, wherever it is stored."""
-    places = [_stored_name(field)] if _stored_name(field) in stored_columns else []
-    text = f"get(filter({OTHER_CELLS}, cell -> cell.name = {literal(field)}), 0).value"
-    places.append(f"CAST({text if OTHER_CELLS in stored_columns else 'NULL'} AS {field.partition(':')[0]})")
-    return f"coalesce({', '.join(places)})"
-
-
-def _by_name(stored: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One column per header name, in the type that fits all tables that have it."""
-    values, stored_columns = defaultdict(dict), stored.columns
-    for field in fields:
-        type_name, _, name = field.partition(":")
-        values[name][type_name] = _stored_value(field, stored_columns)
-    columns = []
-    for by_type, alias in zip(values.values(), distinct_names(list(values))):
-        variants = (f"CAST({value} AS {merged_type(by_type)})" for value in by_type.values())
-        columns.append(f"coalesce({', '.join(variants)}) AS {quote(alias)}")
-    return stored.selectExpr(*columns)
+def _value_at(place: int | str, type_name: str) -> str:
+    """SQL for the value at a position of a stored row, in its own type or in one that this widens to."""
+    if type_name == "string":
+        return f"get(texts, {place})"
+    narrower = [f"get(typed.as_bigint, {place})"] if type_name == "double" else []
+    return f"coalesce({', '.join([f'get(typed.as_{type_name}, {place})', *narrower])})"
+
+
+def _named(name: str, type_name: str) -> str:
+    return f"{_value_at(position_in('names', literal(name)), type_name)} AS {quote(name)}"

@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 
 from orderloom.operators.csv_rows import distinct_records, records_of
-from orderloom.sources.csv_files import BROKEN, NO_CONTENT, read_pieces
-from orderloom.sources.landing import list_objects
+from orderloom.sources.csv_files import BROKEN, read_pieces
+from orderloom.sources.landing import NO_CONTENT, list_objects
 from tests.odd_tables import FILES
 from tests.support import assert_same_rows, write_files
 

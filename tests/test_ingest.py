@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
 
-from orderloom import append_strict, ingest
+from orderloom import append_strict, ingest, name_in_sql
+from orderloom.functions.names import catalog_name, catalog_name_of
 from orderloom.operators import csv_rows
 from orderloom.queries.statements import statement
 from orderloom.sources.csv_files import BLOCK_BYTES, read_pieces
 from orderloom.sources.landing import list_objects
-from orderloom.warehouse import file_tables
+from orderloom.warehouse.file_tables import FileTables
 from orderloom.warehouse.tables import Table
 from tests.odd_tables import FILES
 from tests.support import Stopped, assert_same_rows, duck, stopping_at, write_files
@@ -33,7 +35,7 @@ def test_each_file_becomes_a_cleaned_typed_table(warehouse, tmp_path):
     assert (outcome.status, outcome.rows) == ("error", 3)
     assert outcome.message == "6 CSV files: 4 loaded, 1 skipped, 1 failed."
     sales = warehouse.read("raw._2024_sales")
-    assert sales.schema.simpleString() == "struct<id:bigint,Unit price:double,paid:boolean,day:date,id.5:string>"
+    assert sales.schema.simpleString() == "struct<id:bigint,Unit price:double,paid:boolean,day:date,id_2:string>"
     assert_same_rows(sales, [(1, 1.5, True, date(2024, 1, 1), "a")])
     assert_same_rows(warehouse.read("raw.codes"), [(7,)])
     assert_same_rows(warehouse.read("raw.Codes"), [("A",)])
@@ -77,34 +79,123 @@ def test_a_stopped_run_shows_nothing_and_can_be_repeated(warehouse, tmp_path):
 
     with stopping_at(Table, "put_batch", lambda table, *_: table.name == "audit"), pytest.raises(Stopped):
         ingest(warehouse, folder, only_new=True)
-    assert_same_rows(tables.read_stacked(), [(1,), (2,)])
+    assert_same_rows(tables.read_stacked(["n"]).select("n"), [(1,), (2,)])
 
     second = ingest(warehouse, folder, only_new=True)
     assert_same_rows(second.audit.select("object_name", "replaced"), [("z/a.csv", False), ("a/b.csv", True)])
-    assert_same_rows(tables.read_stacked(), [(3,), (2,)])
+    assert_same_rows(tables.read_stacked(["n"]).select("n"), [(3,), (2,)])
 
     assert ingest(warehouse, folder, only_new=True).message == "There is no new CSV file."
     assert len(tables.audit.partitions()) == 2
 
 
-def test_fields_beyond_the_column_limit_keep_their_values_and_types(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(file_tables, "MAX_NAMED_COLUMNS", 2)
-    ingest(warehouse, write_files(tmp_path / "first", {"one.csv": "a,b,c\n1,x,2024-01-01\n"}))
-    ingest(warehouse, write_files(tmp_path / "second", {"two.csv": "d,a\n0.5,2\n"}))
+def test_cells_under_undeclared_names_are_kept_with_their_names(warehouse, tmp_path):
+    ingest(warehouse, write_files(tmp_path / "first", {"one.csv": "a,b,c,a\n1,x,2024-01-01,007\n"}))
+    ingest(warehouse, write_files(tmp_path / "second", {"two.csv": "c,a\n01,0.5\n"}))
 
-    stacked = warehouse.file_tables("raw").read_stacked().select("a", "b", "c", "d")
+    stacked = warehouse.file_tables("raw").read_stacked(["a", "c", "absent"])
 
-    assert_same_rows(stacked, [(1, "x", date(2024, 1, 1), None), (2, None, None, 0.5)])
+    others = [{"name": "b", "value": "x"}, {"name": "a", "value": "007"}]
+    assert_same_rows(stacked, [(1.0, "2024-01-01", others), (0.5, "01", [])])
 
 
-def test_strict_append_keeps_what_the_table_holds(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_rows, "MAX_NAMED_COLUMNS", 2)
-    append_strict(warehouse, write_files(tmp_path / "first", {"good.csv": "a,b\n1,2\n"}), "accepted")
-    files = {"more.csv": "c,b,a\n5,4,3\n", "nulls.csv": "a,b\n6,7\n8,\n"}
+def test_no_cell_is_lost_to_a_repeated_header_name(warehouse, tmp_path):
+    ingest(warehouse, write_files(tmp_path / "landing", {"t.csv": "a,a,a.2,a_2,A,\n1,2,3,4,5,6\n"}))
+
+    assert warehouse.read("raw.t").first().asDict() == {"a": 1, "a_3": 2, "a.2": 3, "a_2": 4, "A_4": 5, "unnamed": 6}
+
+
+def test_strict_append_keeps_what_the_table_holds_and_no_wide_file_crowds_out_a_column(warehouse, tmp_path):
+    wide = ",".join(f"c{number}" for number in range(500))
+    append_strict(warehouse, write_files(tmp_path / "first", {"wide.csv": f"{wide}\n{wide}"}), "accepted", columns=["c0"])
+    files = {"more.csv": "total_amount,new,c0\n5,4,3\n", "nulls.csv": "a,b\n6,7\n8,\n"}
 
     outcome = append_strict(warehouse, write_files(tmp_path / "second", files), "accepted")
 
     assert (outcome.status, outcome.rows) == ("warning", 1)
     assert outcome.verdicts.where("verdict = 'has_nulls'").first().reason == "A cell is null or missing."
-    stored = warehouse.read("raw.accepted").select("a", "b", "other_cells")
-    assert_same_rows(stored, [("1", "2", []), ("3", "4", [{"name": "c", "value": "5"}])])
+    stored = warehouse.read("raw.accepted").selectExpr("c0", "total_amount", "size(other_cells)", "other_cells[0]")
+    assert_same_rows(stored, [("c0", None, 499, {"name": "c1", "value": "c1"}), ("3", "5", 1, {"name": "new", "value": "4"})])
+
+
+def test_a_small_file_that_grew_after_the_listing_is_read_whole(spark, warehouse, tmp_path):
+    listed = list_objects(spark, write_files(tmp_path / "landing", {"t.csv": "n\n1\n"}))
+    write_files(tmp_path / "landing", {"t.csv": "n\n1\n2\n3\n"})
+
+    assert ingest(warehouse, listed).rows == 3
+
+
+def test_a_large_file_that_changed_after_the_listing_is_an_error(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["grown.csv", "touched.csv", "same.csv"], "n\n1\n2\n"))
+    listed = list_objects(spark, folder)
+    write_files(tmp_path, {"grown.csv": "n\n1\n2\n3\n"})
+    os.utime(tmp_path / "touched.csv", (0, 0))
+
+    problems = read_pieces(listed, block_bytes=2).select("object_name", "problem").distinct()
+
+    assert_same_rows(problems, [("grown.csv", "changed"), ("touched.csv", "changed"), ("same.csv", None)])
+
+
+def test_a_file_that_could_not_be_fetched_is_loaded_by_the_next_run(spark, warehouse, tmp_path):
+    # The last file is corrupted on purpose.
+    files = {"away.csv": "n\n1\n", "here.csv": "n\n2\n", "latin.csv": b"n\n\xe9\n"}
+    listed = list_objects(spark, write_files(tmp_path / "landing", files))
+    unreachable = listed.selectExpr("* EXCEPT (path)", "replace(path, 'away.csv', 'nowhere.csv') AS path")
+
+    first = ingest(warehouse, unreachable, only_new=True)
+    second = ingest(warehouse, listed, only_new=True)
+    third = ingest(warehouse, listed, only_new=True, retry_errors=True)
+
+    problems = [("away.csv", "fetch_failed"), ("here.csv", None), ("latin.csv", "no_content")]
+    assert_same_rows(first.audit.select("object_name", "problem"), problems)
+    assert_same_rows(second.audit.select("object_name", "load_status"), [("away.csv", "success")])
+    assert_same_rows(third.audit.select("object_name"), [("latin.csv",)])
+    assert_same_rows(warehouse.read("raw.away"), [(1,)])
+
+
+def test_a_file_that_cannot_be_stored_changes_nothing_stops_no_other_and_is_retried(spark, warehouse, tmp_path):
+    def locked(file):
+        if file["object_name"] == "z/t.csv":
+            raise PermissionError("The table is locked.")
+
+    warehouse.database("raw").create()
+    spark.range(5).write.saveAsTable(warehouse.table("raw", "managed").full_name)
+    files = {"a/t.csv": "n\n1\n", "z/t.csv": "n\n2\n", "managed.csv": "n\n3\n"}
+    folder = write_files(tmp_path / "landing", files)
+
+    outcome = ingest(warehouse, folder, before_store=locked)
+
+    failed = dict(outcome.audit.where("load_status = 'error'").select("object_name", "message").collect())
+    assert outcome.status == "error" and "locked" in failed["z/t.csv"] and "managed table" in failed["managed.csv"]
+    assert (warehouse.read("raw.t").collect(), warehouse.read("raw.managed").count()) == ([(1,)], 5)
+
+    with stopping_at(FileTables, "put_rows", error=OSError):
+        assert ingest(warehouse, folder, only_new=True).message == "2 CSV files: 0 loaded, 0 skipped, 2 failed."
+    assert warehouse.read("raw.t").collect() == [(1,)]
+    ingest(warehouse, folder, only_new=True)
+    assert warehouse.read("raw.t").collect() == [(2,)]
+
+
+def test_loaded_tables_get_names_in_sql_that_follow_later_loads(spark, warehouse, tmp_path):
+    def in_sql(name):
+        return [row.asDict() for row in spark.sql(f"SELECT * FROM {warehouse.catalog_prefix}raw.{name}").collect()]
+
+    ingest(warehouse, write_files(tmp_path / "first", {"Orders.csv": "a\n1\n", "orders.csv": "b\nx\n", "t.csv": "c\n3"}))
+
+    outcome = name_in_sql(warehouse, ["Orders", "orders", "unknown"])
+
+    assert outcome.status == "warning"
+    assert_same_rows(outcome.names, [("Orders", "1_orders"), ("orders", "orders")])
+    assert (in_sql("1_orders"), in_sql("orders")) == ([{"a": 1}], [{"b": "x"}])
+    ingest(warehouse, write_files(tmp_path / "second", {"Orders.csv": "paid,a\ntrue,0.5\n", "t.csv": "c\n4"}))
+    assert (in_sql("1_orders"), in_sql("orders")) == ([{"paid": True, "a": 0.5}], [{"b": "x"}])
+    assert not warehouse.table("raw", "t").exists()
+
+
+def test_catalog_names_are_the_same_in_python_and_sql_and_never_clash(spark):
+    names = ["ab", "Ab", "aB", "AB", "_1_ab", "a0B1", "_"]
+
+    in_sql = spark.createDataFrame(zip(names), "name string").selectExpr("name", catalog_name_of("name"))
+
+    assert_same_rows(in_sql, [(name, catalog_name(name)) for name in names])
+    assert len({catalog_name(name).lower() for name in names}) == len(names)
