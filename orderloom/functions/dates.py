@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 from orderloom.functions.cells import parse
+from orderloom.functions.sql import literal
 
 MICROSECONDS_PER_DAY = 86_400_000_000
 
+# ISO 8601, with or without separators. The groups: year, separator, month, day, hour, minute, and the offset's parts.
+_ISO_8601 = literal(
+    r"\A([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"
+    r"(?:[Tt ]([01][0-9]|2[0-3])(?::?([0-5][0-9])(?::?(?:[0-5][0-9]|60)(?:[.,][0-9]++)?)?)?"
+    r"(?:[Zz]| ?([+-])([01][0-9]|2[0-3])(?::?([0-5][0-9]))?)?)?\z"
+)
+
 # What the tree models know about a day ``ds``. Weekdays count from Monday = 0, and weeks are ISO weeks.
 CALENDAR_FEATURES = {
     "dayofweek": "weekday(ds)",
@@ -29,14 +37,27 @@ def utc_day(instant: str) -> str:
     return f"date_from_unix_date(int(({midnight}) DIV {MICROSECONDS_PER_DAY}))"
 
 
-def as_day(value: str, data_type: DataType) -> str:
-    """The day of a date, a timestamp or a ``YYYY-MM-DD`` text; null for anything else."""
+def as_day(value: str, data_type: DataType, plain_dates: bool = False) -> str:
+    """The UTC day of a date, a timestamp or an ISO 8601 text; null for anything else.
+
+    A time without an offset counts as UTC. With ``plain_dates``, only a text of the form ``YYYY-MM-DD`` is read.
+    """
     if isinstance(data_type, TimestampType):
         return utc_day(value)
     if isinstance(data_type, (DateType, TimestampNTZType)):
         return f"date({value})"
-    return parse(f"string({value})", "date")
+    plain = parse(f"string({value})", "date")
+    return plain if plain_dates else f"coalesce({plain}, {_day_of_iso_text(f'string({value})')})"
 
 
 def month_of(day: str) -> str:
     return f"trunc({day}, 'month')"
+
+
+def _day_of_iso_text(text: str) -> str:
+    def part(template: str) -> str:
+        return f"regexp_replace({text}, {_ISO_8601}, '{template}')"
+
+    offset = f"if({part('$7')} = '-', -1, 1) * (int({part('0$8')}) * 60 + int({part('0$9')}))"
+    days_off = f"int(floor((int({part('0$5')}) * 60 + int({part('0$6')}) - {offset}) / 1440))"
+    return f"if({text} RLIKE {_ISO_8601}, date_add({parse(part('$1-$3-$4'), 'date')}, {days_off}), NULL)"

@@ -6,10 +6,12 @@ from collections.abc import Iterable
 
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 _FRACTIONS = {"float", "double"}
+_TIMES = {"date", "timestamp", "timestamp_ntz"}
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def merged_type(type_names: Iterable[str]) -> str:
-    """The common type if there is one, the wider one among numbers, and otherwise text.
+    """The common type if there is one, the wider one among numbers or among times, and otherwise text.
 
     Spark's own rule turns text into numbers or dates instead, and then fails on the first value that is neither.
     """
@@ -20,4 +22,14 @@ def merged_type(type_names: Iterable[str]) -> str:
         return "bigint"
     if all(name in _INTEGERS | _FRACTIONS or name.startswith("decimal") for name in types):
         return "double"
-    return "string"
+    return "timestamp" if types <= _TIMES else "string"
+
+
+def converted(value: str, own_type: str, wanted_type: str) -> str:
+    """SQL for a value in its ``merged_type``. Times without a zone count as UTC, whatever the session's zone is."""
+    by_utc = {
+        ("date", "timestamp"): f"timestamp_seconds(unix_date({value}) * 86400L)",
+        ("timestamp_ntz", "timestamp"): f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, {value}))",
+        ("timestamp", "string"): f"string(timestampadd(MICROSECOND, unix_micros({value}), {_EPOCH})) || 'Z'",
+    }
+    return by_utc.get((own_type, wanted_type), f"CAST({value} AS {wanted_type})")

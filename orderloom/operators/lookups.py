@@ -6,51 +6,64 @@ Keys match as exact text, and null matches null. An order without a match stays;
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from orderloom.functions.names import distinct_names
 from orderloom.functions.sql import exprs, literal, quote, text_array
 from orderloom.functions.types import merged_type
 from orderloom.functions.values import finite, nan_to_null
-from orderloom.operators.joins import join_measured
+from orderloom.operators.joins import fits_broadcast, join_measured
 from orderloom.operators.quality import distinct_rows
-from orderloom.operators.series import dated_amounts
+from orderloom.operators.series import daily_totals, dated_amounts
 from orderloom.operators.stacking import stack_named, union_all
+from orderloom.sources.schemas import COUNTRIES, PRODUCTS
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A lookup table, and the columns on which orders and its rows are paired."""
+    """A lookup table, the columns on which orders and its rows are paired, and its usual ``schema``, if known."""
 
     name: str
     table: str
     order_key: str
     lookup_key: str
+    schema: StructType | None = field(default=None, compare=False)
 
+    @property
+    def layout(self) -> StructType:
+        """The columns that it counts as having when it is missing."""
+        return self.schema or StructType().add(self.lookup_key, StringType())
 
-COUNTRY = Lookup("country", table="country_lookup", order_key="country", lookup_key="country_code")
-PRODUCT = Lookup("product", table="product_catalog", order_key="product", lookup_key="product")
+    @property
+    def text_columns(self) -> list[str]:
+        return [column.name for column in self.layout if column.dataType == StringType()]
+
+
+COUNTRY = Lookup("country", table="country_lookup", order_key="country", lookup_key="country_code", schema=COUNTRIES)
+PRODUCT = Lookup("product", table="product_catalog", order_key="product", lookup_key="product", schema=PRODUCTS)
 STANDARD_LOOKUPS = (COUNTRY, PRODUCT)
 
 
-def enrich(orders: DataFrame, lookups: Mapping[Lookup, Measured]) -> tuple[DataFrame, list[str]]:
+def enrich(orders: DataFrame, lookups: Mapping[Lookup, Measured]) -> tuple[DataFrame, dict[Lookup, str]]:
     """Apply the lookups in turn. Returns the enriched orders and a warning for each lookup that gave nothing.
 
     A lookup whose key column is missing on either side adds no columns; an empty one adds null columns.
     """
-    warnings = []
+    warnings = {}
     for lookup, entries in lookups.items():
         if lookup.order_key not in orders.columns:
-            warnings.append(f"Skipped {lookup.table}: the orders have no column {lookup.order_key}.")
+            warnings[lookup] = f"Skipped {lookup.table}: the orders have no column {lookup.order_key}."
         elif lookup.lookup_key not in entries.frame.columns:
-            warnings.append(f"Skipped {lookup.table}: it has no column {lookup.lookup_key}.")
+            warnings[lookup] = f"Skipped {lookup.table}: it has no column {lookup.lookup_key}."
         else:
             if not entries.rows:
-                warnings.append(f"Skipped {lookup.table}: it is empty, so its columns are null.")
+                warnings[lookup] = f"Skipped {lookup.table}: it is empty, so its columns are null."
             orders = _join_lookup(orders, lookup, entries)
     return orders, warnings
 
@@ -73,19 +86,54 @@ def _join_lookup(orders: DataFrame, lookup: Lookup, entries: Measured) -> DataFr
 def daily_totals_by_label(orders: DataFrame, labels: Mapping[str, tuple[Lookup, Measured]]) -> DataFrame:
     """Daily sales ``y`` and ``fact_rows`` of the enriched orders, per value of the named lookup columns.
 
-    The enriched rows are never produced: an order is weighted by how often its key is listed with that value.
+    The enriched rows are never produced: an order is weighted by how often its key is listed with that value. Where a
+    lookup is too large to broadcast, the orders are summed per key and day before they are shuffled to meet it.
     """
-    sales = dated_amounts(orders, [lookup.order_key for lookup, _ in labels.values()])
+    keys = [lookup.order_key for lookup, _ in labels.values()]
+    if all(fits_broadcast(entries) for _, entries in labels.values()):
+        sales = dated_amounts(orders, keys).selectExpr("*", "amount AS y", "1L AS order_rows")
+    else:
+        sales = daily_totals(orders, keys)
     for label, (lookup, entries) in labels.items():
         sales = _with_matches(sales, lookup, entries, label)
     weight = " * ".join(f"coalesce({lookup.name}_matches, 1)" for lookup, _ in labels.values())
-    return sales.groupBy(*labels, "ds").agg(*exprs(f"sum(amount * {weight}) AS y", f"sum({weight}) AS fact_rows"))
+    totals = exprs(f"sum(y * {weight}) AS y", f"sum(order_rows * {weight}) AS fact_rows")
+    return sales.groupBy(*labels, "ds").agg(*totals)
+
+
+def label_shifts(before: DataFrame, after: DataFrame, labels: Mapping[Lookup, str]) -> DataFrame:
+    """Per ``lookup_name`` and ``label``, the rows and sales of two states of a fact table. A missing label is null."""
+
+    def labelled(facts: DataFrame, state: str) -> DataFrame:
+        values = {lookup: quote(label) if label in facts.columns else "NULL" for lookup, label in labels.items()}
+        return facts.selectExpr(_per_lookup(values, "label"), f"'{state}' AS state", f"{finite('total_amount')} AS y")
+
+    figures = exprs(
+        *(f"count_if(state = '{state}') AS rows_{state}" for state in ("before", "after")),
+        *(f"coalesce(sum(if(state = '{state}', y, NULL)), 0D) AS amount_{state}" for state in ("before", "after")),
+    )
+    return labelled(before, "before").union(labelled(after, "after")).groupBy("lookup_name", "label").agg(*figures)
+
+
+def key_figures(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
+    """Per lookup and key, its rows in the lookup and in the orders: one scan of these, one aggregate, and no join."""
+    keys = _per_lookup({lookup: quote(lookup.order_key) for lookup in lookups}, "key_value")
+    sides = [orders.selectExpr(keys, "0L", "0", "1", finite("total_amount"))]
+    for lookup, entries in lookups.items():
+        key = f"string({quote(lookup.lookup_key)})"
+        sides.append(distinct_rows(entries).selectExpr(literal(lookup.name), key, "_copies", "1", "0", "0D"))
+    figures = ("lookup_rows", "distinct_rows", "order_rows", "amount")
+    both = union_all([side.toDF("lookup_name", "key_value", *figures) for side in sides])
+    sums = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in figures))
+    return both.groupBy("lookup_name", "key_value").agg(*sums)
 
 
 def unmatched_keys(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
     """The keys in the orders that their lookup doesn't list, with the rows and sales that they affect."""
-    missing = _key_figures(orders, lookups).where("lookup_rows = 0").drop("lookup_rows", "distinct_rows")
-    return missing.withColumn("share_of_rows", F.col("order_rows") / orders.selectExpr("count(*)").scalar())
+    all_rows = (F.sum("order_rows") / len(lookups)).alias("orders")
+    figures, total = Scratch(orders.sparkSession).save_observed(key_figures(orders, lookups), all_rows)
+    missing = figures.where("lookup_rows = 0").drop("lookup_rows", "distinct_rows")
+    return missing.withColumn("share_of_rows", F.col("order_rows") / F.lit(total["orders"]).cast("double"))
 
 
 def key_repairs(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
@@ -94,17 +142,17 @@ def key_repairs(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataF
     ``listed_key`` is the first by code point of the ``candidates``, the listed keys that would fit.
     """
     loose = r"collate(regexp_replace(key_value, r'(?U)\A\s+|\s+\z', ''), 'UNICODE_CI') AS loose_key"
-    used, listed = (_key_figures(rows, lookups).selectExpr("*", loose) for rows in (orders, orders.limit(0)))
-    alike = ["lookup_name", "loose_key"]
+    keys = Scratch(orders.sparkSession).save(key_figures(orders, lookups)).selectExpr("*", loose)
+    listed, alike = keys.where("lookup_rows > 0"), ["lookup_name", "loose_key"]
     choices = listed.groupBy(*alike).agg(*exprs("min(key_value) AS listed_key", "count(*) AS candidates"))
-    repairs = used.where("lookup_rows = 0").join(choices.hint("merge"), alike)
+    repairs = keys.where("lookup_rows = 0").join(choices.hint("merge"), alike)
     return repairs.select("lookup_name", "key_value", "listed_key", "candidates", "order_rows", "amount")
 
 
 def repeated_keys(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
     """The keys that a lookup lists more than once, with the rows and sales that each adds to the warehouse."""
     extras = ("order_rows * (lookup_rows - 1) AS extra_rows", "amount * (lookup_rows - 1) AS extra_amount")
-    return _key_figures(orders, lookups).where("lookup_rows > 1").selectExpr("* EXCEPT (amount)", *extras)
+    return key_figures(orders, lookups).where("lookup_rows > 1").selectExpr("* EXCEPT (amount)", *extras)
 
 
 def reconcile(sources: Mapping[str, DataFrame], lookups: Mapping[Lookup, Measured]) -> DataFrame:
@@ -137,14 +185,7 @@ def _with_matches(orders: DataFrame, lookup: Lookup, entries: Measured, *labels:
     return join_measured(orders, listings, [lookup.order_key])
 
 
-def _key_figures(orders: DataFrame, lookups: Mapping[Lookup, DataFrame]) -> DataFrame:
-    """Per lookup and key, its rows in the lookup and in the orders. One aggregate pairs both sides, with no join."""
-    sides = []
-    for lookup, entries in lookups.items():
-        name, amount = literal(lookup.name), finite("total_amount")
-        sides.append(orders.selectExpr(name, quote(lookup.order_key), "0L", "0", "1", amount))
-        sides.append(distinct_rows(entries).selectExpr(name, quote(lookup.lookup_key), "_copies", "1", "0", "0D"))
-    figures = ("lookup_rows", "distinct_rows", "order_rows", "amount")
-    both = union_all([side.toDF("lookup_name", "key_value", *figures) for side in sides])
-    sums = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in figures))
-    return both.groupBy("lookup_name", "key_value").agg(*sums)
+def _per_lookup(values: Mapping[Lookup, str], alias: str) -> str:
+    """SQL that makes a row per lookup out of each row: its ``lookup_name`` and one value, as text."""
+    rows = (f"struct({literal(each.name)} AS lookup_name, string({value}) AS {alias})" for each, value in values.items())
+    return f"inline(array({', '.join(rows)}))"

@@ -26,16 +26,28 @@ HORIZON = 30
 MIN_TREND_DAYS = 2
 WEEKLY_SPAN = 14
 YEARLY_SPAN = 730
+DORMANT_DAYS = 366
 
 
 def dated_amounts(
-    orders: DataFrame, keep: Sequence[str] = (), date_column: str = DATE_COLUMN, amount_column: str = AMOUNT_COLUMN
+    orders: DataFrame,
+    keep: Sequence[str] = (),
+    date_column: str = DATE_COLUMN,
+    amount_column: str = AMOUNT_COLUMN,
+    plain_dates: bool = False,
 ) -> DataFrame:
     """``ds``, ``amount`` and the kept columns of the orders that have a day and a finite amount.
 
-    Dates may be dates, timestamps or ``YYYY-MM-DD`` texts, and amounts numbers or texts.
+    Dates may be dates, timestamps or ISO 8601 texts (see ``as_day``), and amounts numbers or texts.
     """
-    return _day_and_amount(orders, keep, date_column, amount_column).where(f"ds IS NOT NULL AND {is_finite('amount')}")
+    converted = _day_and_amount(orders, keep, date_column, amount_column, plain_dates)
+    return converted.where(f"ds IS NOT NULL AND {is_finite('amount')}")
+
+
+def undated(orders: DataFrame, date_column: str = DATE_COLUMN, plain_dates: bool = False) -> DataFrame:
+    """The orders whose date is missing or unreadable."""
+    (dates,) = orders.selectExpr(quote(date_column)).schema
+    return orders.where(f"{as_day(quote(date_column), dates.dataType, plain_dates)} IS NULL")
 
 
 def daily_totals(
@@ -44,10 +56,11 @@ def daily_totals(
     date_column: str = DATE_COLUMN,
     amount_column: str = AMOUNT_COLUMN,
     extras: Sequence[str] = (),
+    plain_dates: bool = False,
 ) -> DataFrame:
     """Per key and ``ds``: the sum ``y``, the ``order_rows`` summed, and the greatest value of each extra column."""
     maxima = (f"max({present(orders.schema[name])}) AS {quote(name)}" for name in extras)
-    by_day = dated_amounts(orders, [*keys, *extras], date_column, amount_column).groupBy(*keys, "ds")
+    by_day = dated_amounts(orders, [*keys, *extras], date_column, amount_column, plain_dates).groupBy(*keys, "ds")
     return by_day.agg(*exprs("sum(amount) AS y", "count(*) AS order_rows", *maxima))
 
 
@@ -56,15 +69,18 @@ def over_series(keys: Sequence[str], order: str = "") -> str:
     return f"OVER ({'PARTITION BY ' + listed(keys) if keys else ''} {order})"
 
 
-def with_future(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
-    """The series followed by the days after each one's own last day, marked ``is_future`` and otherwise null."""
+def with_future(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON, origin: date | None = None) -> DataFrame:
+    """The series followed by future days, which are marked ``is_future`` and otherwise null.
+
+    These are the days after each series' own last one, or after a common ``origin`` that none of them goes beyond.
+    """
     measures = (quote(name) for name in daily.columns if name not in (*keys, "ds"))
     return (
         daily.selectExpr("*", f"max(ds) {over_series(keys)} AS _last")
         .selectExpr("*", f"explode(sequence(0, if(ds = _last, {_checked(horizon)}, 0))) AS _ahead")
         .selectExpr(
             *map(quote, keys),
-            "date_add(ds, _ahead) AS ds",
+            f"if(_ahead = 0, ds, date_add(coalesce({literal(origin)}, ds), _ahead)) AS ds",
             *(f"if(_ahead = 0, {name}, NULL) AS {name}" for name in measures),
             "_ahead > 0 AS is_future",
         )
@@ -72,8 +88,13 @@ def with_future(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -
 
 
 def with_quiet_days(daily: DataFrame, keys: Sequence[str], last_day: date | None) -> DataFrame:
-    """The series with ``y`` = 0 on each day without orders, from each one's first day up to a common last day."""
-    quiet_until = f"coalesce(date_sub(lead(ds) {over_series(keys, 'ORDER BY ds')}, 1), {literal(last_day)})"
+    """The series with ``y`` = 0 on the days without orders, up to a common last day that none of them goes beyond.
+
+    After ``DORMANT_DAYS`` without an order a series counts as closed rather than as selling nothing, until its next.
+    So a stray date in another century adds a year of days at most.
+    """
+    next_order = f"date_sub(lead(ds) {over_series(keys, 'ORDER BY ds')}, 1)"
+    quiet_until = f"least({next_order}, {literal(last_day)}, date_add(ds, {DORMANT_DAYS}))"
     return (
         daily.selectExpr(*map(quote, keys), "y", "ds AS _sold_on", f"{quiet_until} AS _until")
         .selectExpr("*", "explode(sequence(unix_date(_sold_on), unix_date(_until))) AS _day")
@@ -115,7 +136,10 @@ def _checked(horizon: int) -> int:
     return horizon
 
 
-def _day_and_amount(orders: DataFrame, keep: Sequence[str], date_column: str, amount_column: str) -> DataFrame:
+def _day_and_amount(
+    orders: DataFrame, keep: Sequence[str], date_column: str, amount_column: str, plain_dates: bool = False
+) -> DataFrame:
     dates, amounts = orders.selectExpr(quote(date_column), quote(amount_column)).schema
-    day, amount = as_day(quote(date_column), dates.dataType), as_number(quote(amount_column), amounts.dataType)
+    day = as_day(quote(date_column), dates.dataType, plain_dates)
+    amount = as_number(quote(amount_column), amounts.dataType)
     return orders.selectExpr(*map(quote, keep), f"{day} AS ds", f"{amount} AS amount")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.functions.names import distinct_names
 from orderloom.functions.sql import literal, quote
-from orderloom.functions.types import merged_type
+from orderloom.functions.types import converted, merged_type
 
 
 def merged_types(tables: Iterable[DataFrame]) -> dict[str, str]:
@@ -30,7 +30,7 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
     aliases = dict(zip(types, distinct_names(list(types))))
 
     def conformed(table: DataFrame) -> DataFrame:
-        values = {name: quote(name) for name in table.columns}
+        values = {name: converted(quote(name), own_type, types[name]) for name, own_type in table.dtypes}
         return table.selectExpr(
             *(f"CAST({values.get(name, 'NULL')} AS {types[name]}) AS {quote(aliases[name])}" for name in types)
         )

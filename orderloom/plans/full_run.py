@@ -24,7 +24,7 @@ def run_all(
     warehouse: Warehouse,
     landing: DataFrame | str,
     run_id: str,
-    series: Series = Series(),
+    series: Series = Series(plain_dates=True),
     lookups: Sequence[Lookup] = STANDARD_LOOKUPS,
     lookup_landing: DataFrame | str | None = None,
 ) -> dict[str, Outcome]:
@@ -33,19 +33,18 @@ def run_all(
     Every stage is logged in ``ops.run_stages``. A failed stage stops the later ones; a failed file does not. Calling
     again with the same ``run_id`` goes on after the last finished stage. Each stage replaces what it writes, so one
     that was stopped before it was logged does no harm by running twice. The lookups must be in ``dw``, or be among the
-    files of ``lookup_landing``, which are then loaded first.
+    files of ``lookup_landing``, which are then loaded first. By default, a landed cell is a date only if it is
+    written ``YYYY-MM-DD``; the forecast reports how many rows that leaves out.
     """
-    keys = [lookup.order_key for lookup in lookups]
-    needed = [*keys, series.date_column, series.amount_column]
+    needed = [*(lookup.order_key for lookup in lookups), *series.keys, series.date_column, series.amount_column]
 
     def despite_failed_files(outcome: Outcome) -> Outcome:
         return replace(outcome, status=WARNING) if outcome.status == ERROR and outcome.cause is None else outcome
 
     stages = {
         "lookups": lambda: despite_failed_files(ingest_lookups(warehouse, lookup_landing, lookups=lookups)),
-        "ingest": lambda: despite_failed_files(ingest(warehouse, landing, text_columns=keys)),
-        # This chain stages nothing in the raw layer, so a table with any name holds orders.
-        "transform": lambda: transform(warehouse, lookups=lookups, skip_prefix=None, required_columns=needed),
+        "ingest": lambda: despite_failed_files(ingest(warehouse, landing)),
+        "transform": lambda: transform(warehouse, lookups=lookups, columns=needed),
         "forecast": lambda: forecast_additive(warehouse, f"{DW}.{FACT_TABLE}", series, FORECAST_TABLE, FORECAST_VIEW),
     }
     if lookup_landing is None:

@@ -5,25 +5,30 @@ It is one plan, scan to write, so there is no staging table. With lookups that f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.names import catalog_name_of
 from orderloom.functions.sql import is_among, literal
 from orderloom.functions.values import nan_to_null
+from orderloom.operators.csv_rows import declared_columns
 from orderloom.operators.lookups import STANDARD_LOOKUPS, Lookup, enrich
 from orderloom.operators.stacking import stack
 from orderloom.outcome import ERROR, JOB_ERRORS, SUCCESS, Outcome, describe, job, log
+from orderloom.plans.ingest import ingest_lookups
 from orderloom.plans.loads import WRITE_TRUNCATE, MonthlyLayout, write_rows
 from orderloom.session import side_by_side
-from orderloom.sources.sizes import Measured, measure
+from orderloom.sources.schemas import ORDERS
+from orderloom.sources.sizes import Measured, measure_whole
 from orderloom.warehouse.datasets import DW, RAW, Warehouse
+from orderloom.warehouse.file_tables import HOLDS_TABLE
+from orderloom.warehouse.tables import STAGING_PREFIX, no_rows
 
 FACT_TABLE = "sales"
-STAGING_PREFIX = "temp_"
 PREVIEW_ROWS = 10
 
 
@@ -44,55 +49,96 @@ def transform(
     write_mode: str = WRITE_TRUNCATE,
     lookups: Sequence[Lookup] = STANDARD_LOOKUPS,
     layout: MonthlyLayout | None = None,
-    skip_prefix: str | None = STAGING_PREFIX,
-    required_columns: Sequence[str] = (),
+    columns: Sequence[str] = (),
 ) -> TransformOutcome:
-    """Load the fact table from every table of the raw dataset. No order is lost or merged with another.
+    """Load the fact table from every table of the raw dataset but those named ``temp_*``. No order is lost or merged.
 
-    Tables and lookups that are empty or cannot be read are skipped with a warning; having no rows left is an error.
+    Tables that are empty or cannot be read are skipped with a warning, and such lookups count as empty. Having no rows
+    left is an error. The fact table has the columns of the catalog tables. Of the tables loaded from files it has these
+    too, and the standard ones of orders; their other cells are in ``other_cells``, so no file can widen it.
 
     Args:
         dw: The dataset of the lookups and of the fact table.
-        skip_prefix: Raw tables named like this are leftovers of other jobs and are not read.
-        required_columns: Columns that the fact table gets, as null text, even if no raw table has them.
+        columns: Further columns that the fact table gets, as null text if no raw table has them.
     """
-    (sources, skipped), (entries, missing) = side_by_side(
-        warehouse.spark,
-        lambda: _read_sources(warehouse, raw, skip_prefix),
-        lambda: read_lookups(warehouse, dw, lookups),
+    (names, sources, skipped), (entries, missing) = side_by_side(
+        warehouse.spark, lambda: _catalog_sources(warehouse, raw), lambda: read_lookups(warehouse, dw, lookups)
     )
-    if not sources:
-        return TransformOutcome(status=ERROR, message=f"Dataset {raw} has no rows.", warnings=skipped + missing)
-    if absent := [name for name in required_columns if all(name not in source.columns for source in sources)]:
-        sources.append(sources[0].limit(0).select(*(F.lit("").alias(name) for name in absent)))
-    merged = nan_to_null(stack(sources))
-    preview = merged.take(PREVIEW_ROWS)
-    log.info("The first merged rows:\n%s", "\n".join(map(str, preview)))
+    keys = [lookup.order_key for lookup in lookups]
+    declared = declared_columns(ORDERS.names, columns, keys, *(rows.columns for rows in sources.values()))
+    # A catalog table stands for the file table that it was made of, which would otherwise count twice.
+    left_out = f"{is_among(catalog_name_of('target_table'), names)} OR startswith(target_table, {literal(STAGING_PREFIX)})"
+    from_files = warehouse.file_tables(raw).read_stacked(declared, as_text=keys, wanted=f"NOT ({left_out})")
+
+    def load(without: Mapping[str, str]) -> TransformOutcome:
+        warnings = [*skipped, *without.values(), *missing.values()]
+        parts = [rows for name, rows in {**sources, None: from_files}.items() if rows is not None and name not in without]
+        if not parts:
+            return TransformOutcome(status=ERROR, message=f"Dataset {raw} has no rows.", warnings=warnings)
+        merged = _merged(parts, columns)
+        preview = merged.take(PREVIEW_ROWS)
+        log.info("The first merged rows:\n%s", "\n".join(map(str, preview)))
+        facts, unapplied = enrich(merged, entries)
+        done = write_rows(warehouse, facts, table, dw, write_mode, layout)
+        warnings += [warning for lookup, warning in unapplied.items() if lookup not in missing]
+        return TransformOutcome(status=SUCCESS, message=done.message, rows=done.rows, warnings=warnings, preview=preview)
+
+    try:
+        return load(without={})
+    except JOB_ERRORS as error:
+        # Only reading all its values shows a damaged table, and that is not worth doing unless the load has failed.
+        if isinstance(error, ValueError) or not (damaged := _unreadable(warehouse.spark, sources)):
+            raise
+    return load(without=damaged)
+
+
+@job("The refresh", TransformOutcome)
+def refresh_lookups(
+    warehouse: Warehouse,
+    landing: DataFrame | str,
+    table: str = FACT_TABLE,
+    *,
+    lookups: Sequence[Lookup] = STANDARD_LOOKUPS,
+    layout: MonthlyLayout | None = None,
+    columns: Sequence[str] = (),
+) -> TransformOutcome:
+    """Load new editions of the lookups, and replace the fact table by what the raw orders give with them.
 
-    facts, unapplied = enrich(merged, entries)
-    load = write_rows(warehouse, facts, table, dw, write_mode, layout)
-    warnings = skipped + missing + unapplied
-    return TransformOutcome(status=SUCCESS, message=load.message, rows=load.rows, warnings=warnings, preview=preview)
+    A lookup without a new edition stays as it is. The facts are made anew rather than patched, because a changed
+    lookup also changes how often an order is multiplied.
+    """
+    loaded = ingest_lookups(warehouse, landing, lookups=lookups).raise_on_failure()
+    names = [lookup.table for lookup in lookups]
+    editions = loaded.audit.where(f"{HOLDS_TABLE} AND {is_among('target_table', names)}").select("target_table")
+    renewed = {row.target_table for row in editions.collect()}
+    warnings = [f"There is no new edition of {name}." for name in names if name not in renewed]
+    if loaded.status == ERROR:
+        warnings.append(f"Some lookup files failed: see {DW}_files.audit.")
+    outcome = transform(warehouse, table, lookups=lookups, layout=layout, columns=columns)
+    return replace(outcome, warnings=warnings + outcome.warnings)
 
 
 def read_lookups(
     warehouse: Warehouse, dataset: str, lookups: Sequence[Lookup]
-) -> tuple[dict[Lookup, Measured], list[str]]:
-    """The lookups that can be read, with their sizes, and a warning for each that cannot."""
+) -> tuple[dict[Lookup, Measured], dict[Lookup, str]]:
+    """The lookups with their sizes, and a warning for each that is missing or unreadable and so counts as empty.
+
+    The key and the labels of one that was loaded from a file are the text that was sent, so ``007`` is not 7.
+    """
 
     def read(lookup: Lookup) -> Measured | str:
         try:
-            return measure(warehouse.read(f"{dataset}.{lookup.table}"))
+            return measure_whole(warehouse.read(f"{dataset}.{lookup.table}", as_text=lookup.text_columns))
         except JOB_ERRORS as error:
             return f"Skipped {lookup.table}: {describe(error)}"
 
-    found = side_by_side(warehouse.spark, *(partial(read, lookup) for lookup in lookups))
-    readable = {lookup: each for lookup, each in zip(lookups, found) if isinstance(each, Measured)}
-    return readable, [each for each in found if isinstance(each, str)]
+    found = dict(zip(lookups, side_by_side(warehouse.spark, *(partial(read, lookup) for lookup in lookups))))
+    missing = {lookup: each for lookup, each in found.items() if isinstance(each, str)}
+    return found | {lookup: Measured(no_rows(warehouse.spark, lookup.layout), 0, 0) for lookup in missing}, missing
 
 
-def _read_sources(warehouse: Warehouse, dataset: str, skip_prefix: str | None) -> tuple[list[DataFrame], list[str]]:
-    """The raw tables that have rows, and a warning for each other one. All file tables come as one DataFrame."""
+def _catalog_sources(warehouse: Warehouse, dataset: str) -> tuple[list[str], dict[str, DataFrame], list[str]]:
+    """The names of a dataset's catalog tables, those that have rows, and a warning for each other one."""
 
     def read(name: str) -> DataFrame | str:
         try:
@@ -101,12 +147,27 @@ def _read_sources(warehouse: Warehouse, dataset: str, skip_prefix: str | None) -
         except JOB_ERRORS as error:
             return f"Skipped {name}: {describe(error)}"
 
-    names = warehouse.database(dataset).table_names()
-    # A catalog table stands for the file table of its name, which would otherwise count twice.
-    wanted = f"NOT {is_among('lower(target_table)', names)}"
-    if skip_prefix:
-        names = [name for name in names if not name.startswith(skip_prefix)]
-        wanted += f" AND NOT startswith(target_table, {literal(skip_prefix)})"
-    reads = [*(partial(read, name) for name in names), partial(warehouse.file_tables(dataset).read_stacked, wanted)]
-    found = side_by_side(warehouse.spark, *reads)
-    return [each for each in found if isinstance(each, DataFrame)], [each for each in found if isinstance(each, str)]
+    names = [name for name in warehouse.database(dataset).table_names() if not name.startswith(STAGING_PREFIX)]
+    found = dict(zip(names, side_by_side(warehouse.spark, *(partial(read, name) for name in names))))
+    sources = {name: rows for name, rows in found.items() if isinstance(rows, DataFrame)}
+    return names, sources, [warning for warning in found.values() if isinstance(warning, str)]
+
+
+def _unreadable(spark: SparkSession, sources: Mapping[str, DataFrame]) -> dict[str, str]:
+    """A warning for each table that cannot be read to its end."""
+
+    def fault(name: str) -> str | None:
+        try:
+            measure_whole(sources[name])
+        except JOB_ERRORS as error:
+            return f"Skipped {name}: {describe(error)}"
+        return None
+
+    faults = side_by_side(spark, *(partial(fault, name) for name in sources))
+    return {name: warning for name, warning in zip(sources, faults) if warning}
+
+
+def _merged(parts: Sequence[DataFrame], required: Sequence[str]) -> DataFrame:
+    if absent := [name for name in dict.fromkeys(required) if all(name not in part.columns for part in parts)]:
+        parts = [*parts, parts[0].limit(0).select(*(F.lit("").alias(name) for name in absent))]
+    return nan_to_null(stack(parts))

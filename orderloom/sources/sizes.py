@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -34,6 +34,13 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(rows, *rows.agg(*size_metrics(rows.schema)).first())
 
 
+def measure_whole(rows: DataFrame) -> Measured:
+    """As ``measure``, but reading every value, so that it fails on a table with a damaged page."""
+    size = Observation()
+    rows.observe(size, *size_metrics(rows.schema)).write.format("noop").mode("overwrite").save()
+    return Measured(rows, **size.get)
+
+
 def size_metrics(schema: StructType) -> list[Column]:
     """The aggregates ``rows`` and ``size_bytes``."""
     return [F.expr("count(*) AS rows"), size_in_bytes(schema)]

@@ -63,7 +63,7 @@ def enrich_orders(
     def load(batch: MicroBatch) -> None:
         dated = nan_to_null(batch.rows).selectExpr("*", f"{utc_day('ordered_at')} AS order_date")
         facts, unapplied = enrich(dated, entries)
-        for warning in missing + unapplied:
+        for warning in (unapplied | missing).values():
             log.warning(warning)
         target.put_batch(facts, batch.name)
 

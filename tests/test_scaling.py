@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.changes import apply_changes
 from orderloom.operators.csv_rows import distinct_records, records_of
 from orderloom.operators.joins import BROADCAST_SETTING, join_measured
-from orderloom.operators.lookups import enrich
+from orderloom.operators.lookups import enrich, key_figures, key_repairs, unmatched_keys
 from orderloom.operators.quality import distinct_fingerprints, distinct_rows
 from orderloom.operators.ranking import number_within
 from orderloom.operators.seasonal import closed_form_forecast
@@ -25,7 +23,7 @@ from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import list_objects
 from orderloom.sources.scratch import CHECKPOINT_SETTING, Scratch, checkpoint_root
 from orderloom.sources.sizes import measure
-from tests.support import assert_same_rows, write_files
+from tests.support import assert_same_rows, plan_of, write_files
 
 
 @pytest.fixture
@@ -37,12 +35,6 @@ def uncoalesced(spark):
     spark.conf.unset(setting)
 
 
-def plan_of(rows):
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def shuffles(rows):
     return len(re.findall(r"(?m)^\(\d+\) Exchange", plan_of(rows)))
 
@@ -129,6 +121,20 @@ def test_enriching_from_small_lookups_needs_no_shuffle(spark, data_dirs):
     assert shuffles(enrich(inputs.shop_orders(), inputs.measured_lookups())[0]) == 0
 
 
+def test_landed_content_is_scanned_once(spark, data_dirs):
+    records = distinct_records(read_pieces(Inputs(spark, data_dirs["sf0.001"]).table("landing_files")))
+
+    assert (len(re.findall("ReadSchema: .*content", plan_of(records))), shuffles(records)) == (1, 0)
+
+
+def test_lookup_reports_scan_the_orders_once(spark, data_dirs):
+    inputs = Inputs(spark, data_dirs["odd"])
+
+    plans = [plan_of(each(inputs.shop_orders(), inputs.lookups())) for each in (key_figures, unmatched_keys, key_repairs)]
+
+    assert [len(re.findall("ReadSchema: .*total_amount", plan)) for plan in plans] == [1, 0, 0]
+
+
 def test_the_closed_form_model_reads_three_columns_and_shuffles_its_series_once(spark, data_dirs):
     daily = daily_totals(Inputs(spark, data_dirs["sf0.001"]).shop_orders(), ["product"])
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from orderloom import ingest, run_all, transform
+from orderloom import clean_table, forecast_closed_form, ingest, ingest_lookups, refresh_lookups, run_all, transform
 from orderloom.plans import full_run
 from orderloom.plans.loads import WRITE_APPEND
 from orderloom.sources.schemas import ORDERS
-from orderloom.warehouse import file_tables
 from orderloom.warehouse.datasets import Warehouse
 from tests.odd_tables import LANDING
 from tests.support import Stopped, assert_same_rows, stopping_at, write_files
@@ -33,7 +36,7 @@ def test_what_cannot_be_used_is_skipped_with_a_warning(spark, warehouse, tmp_pat
     assert (outcome.status, outcome.rows, len(outcome.preview)) == ("success", 2, 2)
     skipped = sorted(warning.split()[1] for warning in outcome.warnings)
     assert skipped == ["country_lookup:", "damaged:", "nothing:", "product_catalog:"]
-    assert_same_rows(warehouse.read("dw.sales"), [("1", "US", "Lamp"), ("A-2", None, None)])
+    assert_same_rows(warehouse.read("dw.sales"), [("1", "US", "Lamp", None, None), ("A-2", None, None, None, None)])
     assert warehouse.database("dw").table_names() == ["country_lookup", "sales"]
 
 
@@ -52,20 +55,92 @@ def test_the_write_mode_decides_what_a_second_run_does(warehouse):
     assert warehouse.read("dw.sales").count() == 24
 
 
-def test_a_file_table_that_is_also_in_the_catalog_counts_once(warehouse, tmp_path):
-    files = {"both.csv": "n\n1\n", "plain.csv": "n\n2\n", "temp_rows.csv": "n\n3\n"}
-    ingest(warehouse, write_files(tmp_path / "landing", files), in_catalog=["both"])
+def test_file_tables_count_once_whatever_stands_for_them_in_the_catalog(warehouse, tmp_path):
+    names = ["orders", "Orders", "shop", "SHOP", "Temp_rows", "temp_rows"]
+    files = {f"{name}.csv": f"n\n{number}\n" for number, name in enumerate(names)}
+    ingest(warehouse, write_files(tmp_path / "landing", files), in_catalog=["orders"])
+    clean_table(warehouse, "SHOP")
+
+    transform(warehouse, columns=["n"])
+
+    assert_same_rows(warehouse.read("dw.sales").select("n"), zip(range(5)))
+
+
+def test_a_flood_of_files_without_a_header_changes_no_forecast_and_loses_no_cell(warehouse, tmp_path):
+    run_all(warehouse, write_files(tmp_path / "landing", LANDING) + "/orders", "before")
+    before, columns = warehouse.read("BI.v_sales_forecast").toArrow(), warehouse.read("dw.sales").columns
+    lines = [",".join(f"{number}.{cell}" for cell in range(10)) for number in range(1700)]
+    flood = {f"orders/{number}.csv": f"{line}\n{line}\n" for number, line in enumerate(lines)}
+
+    outcomes = run_all(warehouse, write_files(tmp_path / "landing", flood) + "/orders", "after")
+
+    facts = warehouse.read("dw.sales")
+    assert outcomes["forecast"].undated_rows == 1700
+    assert (facts.columns, facts.selectExpr("sum(size(other_cells))").first()) == (columns, (17_000,))
+    assert_same_rows(warehouse.read("BI.v_sales_forecast"), before)
+
+
+def damaged_table(folder, **columns):
+    """A Parquet file with a sound footer, whose last column is corrupted on purpose."""
+    folder.mkdir()
+    pq.write_table(pa.table(columns), path := folder / "part.parquet", use_dictionary=False)
+    with open(path, "r+b") as stream:
+        stream.seek(pq.read_metadata(path).row_group(0).column(len(columns) - 1).data_page_offset)
+        stream.write(b"\xff" * 12)
+    return str(folder)
+
+
+def test_a_damaged_page_costs_only_its_table_and_a_damaged_lookup_counts_as_empty(warehouse, tmp_path):
+    store(warehouse, "raw.shop", "SELECT 'Lamp' AS product")
+    warehouse.table("raw", "damaged").attach(damaged_table(tmp_path / "orders", product=["Mug"], quantity=[1]))
+    catalog = damaged_table(tmp_path / "catalog", product=["Lamp"], category=["Home"], price=[1.0])
+    warehouse.table("dw", "product_catalog").attach(catalog)
+
+    outcome = transform(warehouse)
+
+    assert outcome.status == "success"
+    assert sorted(each.split()[1] for each in outcome.warnings) == ["country_lookup:", "damaged:", "product_catalog:"]
+    assert warehouse.read("dw.sales").first().asDict() == {"product": "Lamp", "category": None, "price": None}
+
+
+def test_keys_match_by_their_text_and_lookups_by_their_exact_name(warehouse, tmp_path):
+    lookups = {"a/product_catalog.csv": "product,category\n007,Spy\n7,Lucky", "b/Product_Catalog.csv": "product\n1"}
+    ingest_lookups(warehouse, write_files(tmp_path / "lookups", lookups))
+    ingest(warehouse, write_files(tmp_path / "orders", {"shop.csv": "product\n007\n7\n07"}))
 
     transform(warehouse)
 
-    assert_same_rows(warehouse.read("dw.sales"), [(1,), (2,)])
+    facts = warehouse.read("dw.sales").select("product", "category")
+    assert_same_rows(facts, [("007", "Spy"), ("7", "Lucky"), ("07", None)])
+    assert warehouse.read("dw.product_catalog").dtypes == [("product", "bigint"), ("category", "string")]
+
+
+def test_a_refresh_applies_new_editions_and_can_be_repeated(warehouse, tmp_path):
+    store(warehouse, "raw.shop", "SELECT 'US' AS country, 'Lamp' AS product")
+    store(warehouse, "dw.country_lookup", "SELECT 'US' AS country_code, 'States' AS country_name")
+    store(warehouse, "dw.product_catalog", "SELECT 'Lamp' AS product, explode(array('Old', 'Older')) AS category")
+    assert transform(warehouse).rows == 2
+    landing = write_files(tmp_path / "lookups", {"product_catalog.csv": "product,category\nLamp,New\n"})
+
+    for _ in range(2):
+        assert refresh_lookups(warehouse, landing).warnings == ["There is no new edition of country_lookup."]
+        assert_same_rows(warehouse.read("dw.sales").select("country_name", "category"), [("States", "New")])
+
 
+@pytest.mark.parametrize("with_text", [False, True])
+def test_sales_with_and_without_a_time_of_day_all_reach_the_forecast(warehouse, with_text):
+    dates = {"days": "DATE '2024-01-01'", "instants": "TIMESTAMP '2024-01-01 23:30:00Z'", "none": "date(NULL)"}
+    dates |= {"local": "TIMESTAMP_NTZ '2024-01-02 00:30:00'"} | ({"texts": "'2024-01-03T01:00+02'"} if with_text else {})
+    for name, value in dates.items():
+        store(warehouse, f"raw.{name}", f"SELECT {value} AS order_date, 1D AS total_amount")
+    transform(warehouse, lookups=())
 
-def test_files_with_endless_column_names_are_refused_rather_than_cut(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(file_tables, "MAX_STACKED_FIELDS", 3)
-    ingest(warehouse, write_files(tmp_path / "landing", {"one.csv": "1,2\n3,4\n", "two.csv": "5,6\n7,8\n"}))
+    outcome = forecast_closed_form(warehouse, "dw.sales")
 
-    assert "lack their header" in transform(warehouse).message
+    assert dict(warehouse.read("dw.sales").dtypes)["order_date"] == ("string" if with_text else "timestamp")
+    assert outcome.warnings == ["Skipped 1 rows whose date is missing or unreadable."]
+    history = outcome.frame.where("NOT is_future").select("ds", "y")
+    assert_same_rows(history, [(date(2024, 1, 1), 2.0), (date(2024, 1, 2), 1.0 + with_text)])
 
 
 def test_a_stopped_chain_goes_on_after_its_last_finished_stage(warehouse, tmp_path):
