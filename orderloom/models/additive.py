@@ -18,6 +18,7 @@ SEASONS = {"weekly": (7.0, 3, 14), "yearly": (365.25, 10, 730)}
 # Prior scales, in units of the largest daily sum. Bends have a Laplace prior, which sets most of them to zero.
 PRIOR_SCALES = {"line": 5.0, "bends": 0.05, "weekly": 0.25, "yearly": 0.1, "holiday_effect": 1.0}
 LEAST_NOISE = 1e-6
+# A bend that would move the trend by less than this over the whole history is taken out of the model.
 LEAST_BEND = 0.01
 MAX_STEPS = 300
 
@@ -26,7 +27,7 @@ def fit_additive(day: np.ndarray, y: np.ndarray, known: np.ndarray, holidays: np
     """Fit the known days, and return for all days the parts of the model and the ``deviation`` of their sum.
 
     Days are numbers in rising order, and ``holidays`` has one 0/1 column per holiday. ``slope`` is the trend's growth
-    per day from a day on. ``slope_change`` is how that changes on the day, or 0 where the bend is negligible.
+    per day from a day on. ``slope_change`` is how that changes on the day.
     """
     history = day[known]
     span, scale = history[-1] - history[0], np.abs(y[known]).max() or 1.0
@@ -52,7 +53,7 @@ def fit_additive(day: np.ndarray, y: np.ndarray, known: np.ndarray, holidays: np
         **parts,
         "deviation": np.sqrt(noise + doubt + drift) * scale,
         "slope": (weights[1] + (time[:, None] >= bend_times) @ bends) * scale / span,
-        "slope_change": (time[:, None] == bend_times) @ (bends * (np.abs(bends) >= LEAST_BEND)) * scale / span,
+        "slope_change": (time[:, None] == bend_times) @ bends * scale / span,
     }
 
 
@@ -79,4 +80,7 @@ def _most_probable(design: np.ndarray, y: np.ndarray, term_of: np.ndarray) -> tu
         variances = np.where(term_of == "bends", scales * (np.abs(weights) + 1e-6), scales**2)
         if np.abs(weights - previous).max() < 1e-5:
             break
-    return weights, inverse * noise, noise
+    stays = (term_of != "bends") | (np.abs(weights) >= LEAST_BEND)
+    inverse = np.zeros_like(gram)
+    inverse[np.ix_(stays, stays)] = np.linalg.inv((gram + np.diag(noise / variances))[np.ix_(stays, stays)])
+    return inverse @ moments, inverse * noise, noise

@@ -1,97 +1,81 @@
 """One tree model for all series together, so that short series borrow the patterns of long ones.
 
-The model knows a series by the mean of its daily sums. It starts from that mean and learns how days depart from it.
+MLlib trains it across the cluster, on a row per series and day. Its features are the calendar's and the series'
+``history_mean``. It learns how a day departs from that mean, in units of the series' own size, so that the errors of
+the largest series do not drown those of all others.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import CALENDAR_FEATURES, with_calendar_features
-from orderloom.functions.sql import exprs
-from orderloom.functions.values import finite
-from orderloom.models.trees import SEED, TREES, boosting_rounds
-from orderloom.operators.forecasting import BOOSTED_TREES, apply_to_series, tree_model
-from orderloom.operators.joins import join_measured
+from orderloom.functions.values import is_finite
+from orderloom.models.trees import ROUNDS, SEED, TREES
+from orderloom.operators.forecasting import BOOSTED_TREES, RANDOM_FOREST, tree_model
 from orderloom.operators.series import HORIZON, over_series, with_future
-from orderloom.sources.scratch import Scratch
+from orderloom.session import task_count
+from orderloom.sources.scratch import Scratch, allow_checkpoints
 
-SIZE_CLASSES = 32
-FOREST_DEPTH = 8
-# Every task of a forest sends a histogram for every node, so the number of tasks follows the cells, not the cluster.
-CELLS_PER_TASK = 10_000
-
-_FEATURES = [*CALENDAR_FEATURES, "size_class"]
-_CELL = ["size_class", "ds"]
+# Boosting adds up its trees, so shallow ones do; each tree of a forest has to tell the whole story.
+DEPTHS = {BOOSTED_TREES: 3, RANDOM_FOREST: 7}
+BOOSTING_STEP = 0.1
 
 
 def pooled_forecast(
-    daily: DataFrame, keys: Sequence[str], model_type: str = BOOSTED_TREES, horizon: int = HORIZON
+    daily: DataFrame,
+    keys: Sequence[str],
+    model_type: str = BOOSTED_TREES,
+    horizon: int = HORIZON,
+    depth: int | None = None,
 ) -> DataFrame:
     """A forecast frame, as ``operators.forecasting`` describes it, with each series' ``history_mean``.
 
-    Means fall into ``SIZE_CLASSES`` classes on a logarithmic scale. Rows of one class and day have the same features,
-    so Spark sums them into one weighted cell. Under squared error the cells give the very same trees as the rows, and
-    there are at most classes times days of them, however many series there are.
+    ``depth`` is that of each tree, by default as in ``DEPTHS``; every level costs boosting a pass per round. MLlib
+    draws its samples task by task, so reruns agree as long as the session's number of shuffle partitions does.
     """
-    learn = _boost_cells if tree_model(model_type) == BOOSTED_TREES else _forest_of_cells
-    scratch = Scratch(daily.sparkSession)
-    days = _with_size_classes(with_future(daily.select(*keys, "ds", "y"), keys, horizon), keys, scratch)
-    by_cell = days.where("size_class IS NOT NULL").groupBy(*_CELL)
-    cells = by_cell.agg(*exprs("count(y) AS weight", "round(avg(y - history_mean), 6) AS departure"))
-    learned = scratch.save_measured(learn(with_calendar_features(cells)))
-    return join_measured(days, learned, _CELL, nulls_match=False).selectExpr(
-        "* EXCEPT (size_class, prediction)",
-        "if(is_future, history_mean + prediction, NULL) AS forecasted_sales",
+    spark, model = daily.sparkSession, tree_model(model_type)
+    days, seen = Scratch(spark).save_observed(_with_sizes(daily, keys, horizon), F.count_if("sound").alias("sound"))
+    featured = with_calendar_features(days.where("sound"))
+    future = featured.where("is_future").withColumn("prediction", F.lit(0.0))
+    if seen["sound"]:
+        allow_checkpoints(spark)
+        history = featured.where("NOT is_future").selectExpr("*", "round((y - history_mean) / unit, 9) AS label")
+        training = history.repartition(task_count(spark), *keys, "ds").sortWithinPartitions(*keys, "ds")
+        future = _learner(model, depth or DEPTHS[model]).fit(training).transform(future.drop("prediction"))
+    predicted = future.select(*days.columns, F.expr("history_mean + unit * prediction AS forecasted_sales"))
+    return predicted.unionByName(days.where("NOT (sound AND is_future)"), allowMissingColumns=True).selectExpr(
+        "* EXCEPT (unit, level, sound)",
         "double(NULL) AS forecast_lower_bound",
         "double(NULL) AS forecast_upper_bound",
-        "if(size_class IS NULL, 'A daily sum is too large.', NULL) AS error",
+        "if(sound, NULL, 'A daily sum is too large.') AS error",
     )
 
 
-def _with_size_classes(days: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Add each series' ``history_days``, ``history_mean`` and ``size_class``. The classes span the means that occur."""
-    series, size = over_series(keys), finite("sign(history_mean) * log1p(abs(history_mean))")
-    days = days.selectExpr("*", f"count(y) {series} AS history_days", f"avg(y) {series} AS history_mean")
-    extremes = exprs(f"coalesce(min({size}), 0) - 0.001 AS least", f"coalesce(max({size}), 0) + 0.001 AS most")
-    days, sizes = scratch.save_observed(days, *extremes)
-    size_class = F.width_bucket(F.expr(size), F.lit(sizes["least"]), F.lit(sizes["most"]), SIZE_CLASSES)
-    return days.withColumn("size_class", size_class)
-
-
-def _boost_cells(cells: DataFrame) -> DataFrame:
-    """Boosting grows one level of one tree at a time. For so few cells, one task beats 600 Spark jobs."""
-
-    def boost(table: pd.DataFrame) -> pd.DataFrame:
-        table = table.sort_values(_CELL)
-        rounds = boosting_rounds(*(table[each].to_numpy(float) for each in (_FEATURES, "departure", "weight")))
-        return table[_CELL].assign(prediction=deque(rounds, maxlen=1).pop())
-
-    return apply_to_series(cells, (), boost, "size_class bigint, ds date, prediction double")
+def _with_sizes(daily: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """Rounding the ``level`` that the trees see hides the order in which Spark happened to add."""
+    series = over_series(keys)
+    return (
+        with_future(daily.select(*keys, "ds", "y"), keys, horizon)
+        .selectExpr(
+            "*",
+            f"count(y) {series} AS history_days",
+            f"avg(y) {series} AS history_mean",
+            f"greatest(avg(abs(y)) {series}, 1e-6) AS unit",
+        )
+        .selectExpr("*", "round(history_mean, 6) AS level", f"{is_finite('unit')} AS sound")
+    )
 
 
-def _forest_of_cells(cells: DataFrame) -> DataFrame:
-    """MLlib grows all trees of a forest together, in about one pass per level. Its bootstrap draws whole cells."""
-    cells = Scratch(cells.sparkSession).save_measured(cells)
-    if not cells.rows:
-        return cells.frame.select(*_CELL, F.col("departure").alias("prediction"))
-    trees = RandomForestRegressor(
-        labelCol="departure",
-        weightCol="weight",
-        numTrees=TREES,
-        maxDepth=FOREST_DEPTH,
-        featureSubsetStrategy="all",
-        seed=SEED,
-    )
-    training = cells.frame.where("weight > 0").repartition(cells.rows // CELLS_PER_TASK + 1, *_CELL)
-    stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), trees]
-    model = Pipeline(stages=stages).fit(training.sortWithinPartitions(*_CELL))
-    return model.transform(cells.frame).select(*_CELL, "prediction")
+def _learner(model: str, depth: int) -> Pipeline:
+    if model == BOOSTED_TREES:
+        trees = GBTRegressor(lossType="squared", maxIter=ROUNDS, maxDepth=depth, stepSize=BOOSTING_STEP, seed=SEED)
+    else:
+        trees = RandomForestRegressor(numTrees=TREES, maxDepth=depth, featureSubsetStrategy="all", seed=SEED)
+    return Pipeline(stages=[VectorAssembler(inputCols=[*CALENDAR_FEATURES, "level"], outputCol="features"), trees])

@@ -1,49 +1,92 @@
-"""Forecasts of parts that add up to the forecast of their total.
+"""Forecasts of parts that add up to the forecast of their total, and are never below zero.
 
-Fitted one by one they never do, and readers who see both ask which is right. Here each day's gap is shared out among
-the parts and the total in proportion to their variances, so the least certain forecasts move the most. That is the
-weighted least-squares solution of Hyndman, Lee and Wang, "Fast computation of reconciled forecasts" (2016).
+Fitted one by one they never add up, and readers who see both ask which is right. Here each day's gap is shared out
+among the parts and the total in proportion to their variances, so the least certain forecasts move the most. That is
+the weighted least-squares solution of Hyndman, Lee and Wang, "Fast computation of reconciled forecasts" (2016). A part
+that this would push below zero stays at zero, and the others share what is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.forecasting import FORECAST_VALUES, additive_forecast, deal_out
-from orderloom.operators.joins import join_measured
+from orderloom.operators.forecasting import (
+    ADDITIVE,
+    FORECAST_VALUES,
+    INTERVAL_WIDTH,
+    deal_out,
+    fit_each_series,
+    fit_model,
+    training_values,
+)
 from orderloom.operators.series import HORIZON, with_future, with_quiet_days
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.sizes import measure
 
+# A series with sales on fewer of its recent days than this shows no pattern, and is forecast by their mean.
+RECENT_DAYS = 91
+LEAST_SELLING_DAYS = 10
 
-def reconciled_forecast(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
-    """A forecast frame of the parts, with each one's own ``base_forecast`` and the ``total_forecast`` of its day."""
+
+def reconciled_forecast(daily: DataFrame, keys: Sequence[str], origin: date, horizon: int = HORIZON) -> DataFrame:
+    """A forecast frame of the parts, with each one's own ``base_forecast`` and the ``total_forecast`` of its day.
+
+    All series are forecast for the days after ``origin``, from those up to it.
+    """
     if not keys:
         raise ValueError("Reconciling needs keys that divide the total into parts.")
-    frame = _parts_and_total(daily, keys, horizon)
-    value, is_total = F.col("forecasted_sales"), F.col("is_total")
+    frame = _parts_and_total(daily.where(F.col("ds") <= origin), keys, origin, horizon)
+    shares, totals = _gap_per_variance(frame.where("is_future AND error IS NULL"), origin, horizon)
+    shifted = {name: F.col(name) + shares * F.col("variance") for name in FORECAST_VALUES}
+    final = {name: F.when(value < 0, 0.0).otherwise(value) for name, value in shifted.items()}
+    added = {"base_forecast": F.col("forecasted_sales"), "total_forecast": totals}
+    return frame.where("NOT is_total").withColumns(final | added).drop("is_total", "variance")
+
+
+def _parts_and_total(daily: DataFrame, keys: Sequence[str], origin: date, horizon: int) -> DataFrame:
+    """Fit all parts and their total in one job. To add up, they count days without orders as 0."""
+    series = [*keys, "is_total"]
+    both_levels = daily.groupingSets([[*keys, "ds"], ["ds"]], *keys, "ds")
+    sums = both_levels.agg((F.grouping_id() > 0).alias("is_total"), F.sum("y").alias("y"))
+    days = with_future(with_quiet_days(deal_out(sums, series), series, origin), series, horizon, origin)
+    frame = fit_each_series(days, series, _base_forecast, FORECAST_VALUES)
     variance = (F.col("forecast_upper_bound") - F.col("forecast_lower_bound")) ** 2
+    return Scratch(daily.sparkSession).save(frame.withColumn("variance", variance))
 
-    gap_per_variance = F.sum(F.when(is_total, value).otherwise(-value)) / F.sum(variance)
-    total = F.sum(F.when(is_total, value)) - gap_per_variance * F.sum(F.when(is_total, variance))
-    by_day = frame.where("is_future").groupBy("ds")
-    gaps = measure(by_day.agg(gap_per_variance.alias("gap_per_variance"), total.alias("total_forecast")))
 
-    shift = F.col("gap_per_variance") * variance
-    shifted = {name: F.col(name) + shift for name in FORECAST_VALUES}
-    parts = join_measured(frame.where(~is_total), gaps, ["ds"], nulls_match=False)
-    return parts.withColumns({"base_forecast": value, **shifted}).drop("is_total", "gap_per_variance")
+def _base_forecast(series: pd.DataFrame) -> Mapping[str, np.ndarray]:
+    y, known = training_values(series, 1)
+    # A closed series ends with more quiet days than these, so its last ones are as good as the most recent.
+    recent = y[known][-RECENT_DAYS:]
+    if np.count_nonzero(recent) >= LEAST_SELLING_DAYS:
+        return fit_model(series, ADDITIVE)
+    spread = NormalDist().inv_cdf((1 + INTERVAL_WIDTH) / 2) * recent.std()
+    return {name: np.full(len(y), recent.mean() + side * spread) for name, side in zip(FORECAST_VALUES, (0, -1, 1))}
 
 
-def _parts_and_total(daily: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-    """Fit all parts and their total in one job. To add up, they count days without orders as 0 and end together."""
-    scratch, series = Scratch(daily.sparkSession), [*keys, "is_total"]
-    both_levels = daily.groupingSets([[*keys, "ds"], ["ds"]], *keys, "ds")
-    sums = both_levels.agg((F.grouping_id() > 0).alias("is_total"), F.sum("y").alias("y"))
-    sums, seen = scratch.save_observed(sums, F.max("ds").alias("last_day"))
-    days = with_future(with_quiet_days(deal_out(sums, series), series, seen["last_day"]), series, horizon)
-    frame = additive_forecast(days, series)
-    return scratch.save(frame.select(*days.columns, "history_days", *FORECAST_VALUES, "error"))
+def _gap_per_variance(future: DataFrame, origin: date, horizon: int) -> tuple[Column, Column]:
+    """What a part of a row's day gains per unit of its variance, and the total that this leads to.
+
+    Each pass shares the gap among the parts that the pass before left above zero. They only ever get fewer, and once
+    they stay the same the result is exact. A pass returns one row per future day.
+    """
+    value, variance, is_total = F.col("forecasted_sales"), F.col("variance"), F.col("is_total")
+    ahead = F.datediff("ds", F.lit(origin)) - 1
+    share = F.zeroifnull(F.try_divide(F.sum(F.when(is_total, value).otherwise(-value)), F.sum(variance)))
+    parts_sum = F.zeroifnull(F.sum(F.when(~is_total, value)) + share * F.sum(F.when(~is_total, variance)))
+    sharing, count_before = future, None
+    while True:
+        days = sharing.groupBy(ahead.alias("ahead")).agg(share, parts_sum, F.count("*")).collect()
+        figures = np.zeros((3, horizon + 1))
+        for day, *values in days:
+            figures[:, day] = values
+        shares, totals = (F.get(F.lit(values), ahead) for values in figures[:2])
+        if count_before is not None and figures[2].sum() >= count_before:
+            return shares, totals
+        sharing, count_before = future.where(is_total | (value + shares * variance > 0)), figures[2].sum()

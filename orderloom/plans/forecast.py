@@ -2,7 +2,7 @@
 
 All that the model found goes to ``<table>_detail``. A forecast of the total also stores its chart data in
 ``<table>_chart``, and a forecast per key each series' status in ``<table>_status``. A job that has nothing to publish
-reports an error and writes nothing.
+reports an error and writes nothing but these statuses.
 """
 
 from __future__ import annotations
@@ -32,40 +32,56 @@ from orderloom.operators.forecasting import (
     tree_model,
     with_holidays,
 )
+from orderloom.operators.joins import join_measured
 from orderloom.operators.pooled import pooled_forecast
 from orderloom.operators.reconciling import reconciled_forecast
 from orderloom.operators.seasonal import closed_form_forecast
-from orderloom.operators.series import AMOUNT_COLUMN, DATE_COLUMN, HORIZON, daily_totals, with_future
+from orderloom.operators.series import AMOUNT_COLUMN, DATE_COLUMN, HORIZON, daily_totals, undated, with_future
 from orderloom.operators.stacking import union_all
 from orderloom.outcome import ERROR, SUCCESS, Outcome, job
 from orderloom.session import side_by_side
 from orderloom.sources.holidays import public_holidays
-from orderloom.sources.sizes import measure
+from orderloom.sources.scratch import Scratch
+from orderloom.sources.sizes import Measured, measure
 from orderloom.warehouse.datasets import ANALYTICS, Warehouse, checked_name
-from orderloom.warehouse.tables import no_rows
+from orderloom.warehouse.tables import Table, no_rows
 
 REGRESSION = "regression"
-NAMED_IN_A_WARNING = 20
+
+# Makes, from a forecast frame and its keys, the table that is stored beside the forecast.
+Companion = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
 class Series:
-    """What to forecast: which amount by which date, for the total or per key, and how many days ahead."""
+    """What to forecast: which amount by which date, for the total or per key, and how many days ahead.
+
+    The date column may hold dates, timestamps or ISO 8601 texts; with ``plain_dates``, only texts ``YYYY-MM-DD``.
+    """
 
     keys: Sequence[str] = ()
     date_column: str = DATE_COLUMN
     amount_column: str = AMOUNT_COLUMN
     horizon: int = HORIZON
+    plain_dates: bool = False
 
     def daily(self, orders: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
-        return daily_totals(orders, self.keys, self.date_column, self.amount_column, extras).drop("order_rows")
+        return self.counted(orders, extras).drop("order_rows")
+
+    def counted(self, orders: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+        """The daily sums with their ``order_rows``."""
+        return daily_totals(orders, self.keys, self.date_column, self.amount_column, extras, self.plain_dates)
+
+    def count_undated(self, orders: DataFrame) -> int:
+        return undated(orders, self.date_column, self.plain_dates).count()
 
 
 @dataclass(frozen=True, kw_only=True)
 class ForecastOutcome(Outcome):
     """Where a forecast was published, by which ``model``, and from history up to which ``run_date``.
 
-    ``frame`` is the stored forecast frame. It is empty if there was nothing to publish, and None after a failure.
+    ``undated_rows`` counts the source rows that were skipped for a missing or unreadable date. ``frame`` is the stored
+    forecast frame. It is empty if there was nothing to publish, and None after a failure.
     """
 
     table: str | None = None
@@ -73,6 +89,7 @@ class ForecastOutcome(Outcome):
     model: str | None = None
     run_date: date | None = None
     history_days: int = 0
+    undated_rows: int = 0
     features: list[str] = field(default_factory=list)
     frame: DataFrame | None = None
 
@@ -94,11 +111,13 @@ def forecast_additive(
 
     Args:
         holiday_country: Use this country's holidays for all series. An unknown one gives a warning and no holidays.
-        holiday_key: Or use each series' own holidays: the key column that holds its country code.
+        holiday_key: Or use each series' own holidays: the key column that holds its country code. The status table
+            then says whether each series ``has_calendar``.
         calendar: ``country_code``, ``holiday_date`` and ``holiday_name``. The default is ``sources.holidays``.
     """
-    days = with_future(deal_out(series.daily(warehouse.read(source)), series.keys), series.keys, series.horizon)
-    holidays, warnings = "without holidays", []
+    orders = warehouse.read(source)
+    days = with_future(deal_out(series.daily(orders), series.keys), series.keys, series.horizon)
+    holidays, warnings, statuses = "without holidays", [], series_statuses
     if holiday_country and holiday_key:
         raise ValueError("Give a holiday country or a holiday key, not both.")
     if holiday_country or holiday_key:
@@ -109,10 +128,13 @@ def forecast_additive(
             warnings.append(f"There is no holiday calendar for {holiday_country}.")
         else:
             holidays = f"with the holidays of {holiday_country or 'each ' + holiday_key}"
+        if holiday_key:
+            statuses = partial(_statuses_with_calendar, calendar=listed, country_column=holiday_key)
     frame = additive_forecast(days, series.keys, interval_width)
-    outcome = _publish(warehouse, frame, series, table, view, ADDITIVE, f"an additive model {holidays}")
-    if holiday_key:
-        warnings += _countries_without_calendar(outcome.frame, calendar, holiday_key)
+    target = _Target(warehouse, orders, series, table, view)
+    outcome = target.publish(frame, ADDITIVE, f"an additive model {holidays}", statuses=statuses)
+    if holiday_key and (lacking := target.beside("status").read().where("NOT has_calendar").count()):
+        warnings.append(f"{lacking} series have no holiday calendar: see {ANALYTICS}.{table}_status.")
     return replace(outcome, warnings=warnings + outcome.warnings)
 
 
@@ -140,7 +162,7 @@ def forecast_regression(
     if unusable := [name for name in extras if name in reserved or name not in orders.columns]:
         raise ValueError(f"These extras are no columns of the source, or have reserved names: {', '.join(unusable)}.")
     frame = tree_forecast(series.daily(orders, extras), series.keys, model, series.horizon, extras, carry_forward)
-    outcome = _publish(warehouse, frame, series, table, view, model, f"a {model} regression")
+    outcome = _Target(warehouse, orders, series, table, view).publish(frame, model, f"a {model} regression")
 
     texts, numbers = split_extras(orders, extras)
     indicators = _indicator_names(outcome.frame, series, texts)
@@ -158,8 +180,9 @@ def forecast_closed_form(
     view: str = "v_closed_form_forecast",
 ) -> ForecastOutcome:
     """Publish history and future of a line with weekday and month levels: the cheapest model, for very many series."""
-    frame = closed_form_forecast(series.daily(warehouse.read(source)), series.keys, series.horizon)
-    return _publish(warehouse, frame, series, table, view, "closed_form", "a line and seasonal means")
+    target = _Target(warehouse, warehouse.read(source), series, table, view)
+    frame = closed_form_forecast(series.daily(target.orders), series.keys, series.horizon)
+    return target.publish(frame, "closed_form", "a line and seasonal means")
 
 
 @job("The forecast", ForecastOutcome)
@@ -171,11 +194,12 @@ def forecast_pooled(
     view: str = "v_pooled_forecast",
     *,
     model_type: str = "boosted_trees",
+    depth: int | None = None,
 ) -> ForecastOutcome:
-    """Publish the future days of all series from one tree model that is trained on all of them."""
-    model = tree_model(model_type)
-    frame = pooled_forecast(series.daily(warehouse.read(source)), series.keys, model, series.horizon)
-    return _publish(warehouse, frame, series, table, view, f"pooled_{model}", f"one {model} model for all series")
+    """Publish the future days of all series from one model of trees of this ``depth``, trained on all of them."""
+    model, target = tree_model(model_type), _Target(warehouse, warehouse.read(source), series, table, view)
+    frame = pooled_forecast(series.daily(target.orders), series.keys, model, series.horizon, depth)
+    return target.publish(frame, f"pooled_{model}", f"one {model} model for all series")
 
 
 @job("The forecast", ForecastOutcome)
@@ -187,8 +211,9 @@ def forecast_best_model(
     view: str = "v_best_model_forecast",
 ) -> ForecastOutcome:
     """Publish the future days of each series from the model that did best on its last days."""
-    frame = best_model_forecast(series.daily(warehouse.read(source)), series.keys, series.horizon)
-    return _publish(warehouse, frame, series, table, view, "best", "each series' best model", "best_model")
+    target = _Target(warehouse, warehouse.read(source), series, table, view)
+    frame = best_model_forecast(series.daily(target.orders), series.keys, series.horizon)
+    return target.publish(frame, "best", "each series' best model", "best_model")
 
 
 @job("The forecast", ForecastOutcome)
@@ -198,10 +223,22 @@ def forecast_reconciled(
     series: Series,
     table: str = "reconciled_forecast_data",
     view: str = "v_reconciled_forecast",
+    *,
+    origin: date | None = None,
 ) -> ForecastOutcome:
-    """Publish the future days of additive forecasts per key that add up to the forecast of their total."""
-    frame = reconciled_forecast(series.daily(warehouse.read(source)), series.keys, series.horizon)
-    return _publish(warehouse, frame, series, table, view, "reconciled", "additive models that agree with their total")
+    """Publish forecasts per key, for the days after ``origin``, that add up to the forecast of their total.
+
+    The default origin is the last day with orders that does not lie in the future. Later orders are reported.
+    """
+    target = _Target(warehouse, warehouse.read(source), series, table, view)
+    is_late = F.col("ds") > (F.lit(origin) if origin else F.current_date())
+    figures = F.max(F.when(~is_late, F.col("ds"))).alias("last"), F.sum(F.when(is_late, F.col("order_rows"))).alias("late")
+    daily, seen = Scratch(warehouse.spark).save_observed(series.counted(target.orders), *figures)
+    origin = origin or seen["last"] or date.min
+    frame = reconciled_forecast(daily, series.keys, origin, series.horizon)
+    outcome = target.publish(frame, "reconciled", "additive models that agree with their total")
+    late = [f"Left out {seen['late']} orders dated after {origin}."] if seen["late"] else []
+    return replace(outcome, warnings=late + outcome.warnings)
 
 
 def forecast_both(
@@ -232,49 +269,62 @@ def forecast_both(
     return dict(zip((ADDITIVE, REGRESSION), outcomes))
 
 
-def _publish(
-    warehouse: Warehouse, frame: DataFrame, series: Series, table: str, view: str, label: str, method: str, *also: str
-) -> ForecastOutcome:
-    """Fit once into the detail table, and write the other outputs from there."""
-    keys, table, view = series.keys, checked_name(table), checked_name(view)
-    detail = warehouse.table(ANALYTICS, f"{table}_detail")
-    figures = exprs(
-        "count(forecasted_sales) AS forecasts",
-        "count_if(NOT is_future) AS history_days",
-        "max(if(is_future, NULL, ds)) AS run_date",
-        "max(error) AS error",
-    )
-    fitted = detail.stage(frame, *figures)
-    found = fitted.metrics
-    if not found["forecasts"]:
-        fitted.folder.discard()
-        reason = found["error"] or ("There is no day to forecast." if found["history_days"] else "There is no history.")
-        nothing = no_rows(warehouse.spark, fitted.schema)
-        return ForecastOutcome(status=ERROR, message=reason, history_days=found["history_days"], frame=nothing)
-
-    frame = fitted.read()
-    columns = (*map(quote, keys), "ds AS forecast_date", *FORECAST_VALUES, *also)
-    rows = frame.where("forecasted_sales IS NOT NULL").selectExpr(*columns)
-    about = {"description": f"Daily {series.amount_column}, forecast by {method}.", "labels": {"model": label}}
-    ending, companion = ("status", series_statuses) if keys else ("chart", actual_and_forecast)
-    written, *_ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.publish(rows, table, view, order_by=[*keys, "forecast_date"], **about),
-        lambda: warehouse.table(ANALYTICS, f"{table}_{ending}").replace(companion(frame, keys)),
-        lambda: detail.replace(fitted),
-    )
-    return ForecastOutcome(
-        status=SUCCESS,
-        message=f"Published {written} rows, forecast by {method}.",
-        rows=written,
-        warnings=[f"Some series have no forecast: see {ANALYTICS}.{table}_status."] if found["error"] else [],
-        table=table,
-        view=view,
-        model=label,
-        run_date=found["run_date"],
-        history_days=found["history_days"],
-        frame=frame,
-    )
+@dataclass(frozen=True)
+class _Target:
+    """Where the forecast of some orders is to be published."""
+
+    warehouse: Warehouse
+    orders: DataFrame
+    series: Series
+    table: str
+    view: str
+
+    def __post_init__(self) -> None:
+        for name in (self.table, self.view):
+            checked_name(name)
+
+    def beside(self, ending: str) -> Table:
+        return self.warehouse.table(ANALYTICS, f"{self.table}_{ending}")
+
+    def publish(
+        self, frame: DataFrame, label: str, method: str, *also: str, statuses: Companion = series_statuses
+    ) -> ForecastOutcome:
+        """Fit once into the detail table, and write the other outputs from there."""
+        spark, keys = self.warehouse.spark, self.series.keys
+        figures = exprs(
+            "count(forecasted_sales) AS forecasts",
+            "count_if(NOT is_future) AS history_days",
+            "max(if(is_future, NULL, ds)) AS run_date",
+            "max(error) AS error",
+        )
+        fitted, skipped = side_by_side(
+            spark, lambda: self.beside("detail").stage(frame, *figures), lambda: self.series.count_undated(self.orders)
+        )
+        frame, found = fitted.read(), fitted.metrics
+        warnings = [f"Skipped {skipped} rows whose date is missing or unreadable."] if skipped else []
+        if keys and found["error"]:
+            warnings.append(f"Some series have no forecast: see {ANALYTICS}.{self.table}_status.")
+        outcome = partial(ForecastOutcome, warnings=warnings, history_days=found["history_days"], undated_rows=skipped)
+        if not found["forecasts"]:
+            if keys:
+                self.beside("status").replace(statuses(frame, keys))
+            fitted.folder.discard()
+            reason = "There is no day to forecast." if found["history_days"] else "There is no history."
+            return outcome(status=ERROR, message=found["error"] or reason, frame=no_rows(spark, fitted.schema))
+
+        columns = (*map(quote, keys), "ds AS forecast_date", *FORECAST_VALUES, *also)
+        rows = frame.where("forecasted_sales IS NOT NULL").selectExpr(*columns)
+        about = {"description": f"Daily {self.series.amount_column}, forecast by {method}.", "labels": {"model": label}}
+        ending, companion = ("status", statuses) if keys else ("chart", actual_and_forecast)
+        written, *_ = side_by_side(
+            spark,
+            lambda: self.warehouse.publish(rows, self.table, self.view, order_by=[*keys, "forecast_date"], **about),
+            lambda: self.beside(ending).replace(companion(frame, keys)),
+            lambda: self.beside("detail").replace(fitted),
+        )
+        published = {"table": self.table, "view": self.view, "model": label, "run_date": found["run_date"]}
+        message = f"Published {written} rows, forecast by {method}."
+        return outcome(status=SUCCESS, message=message, rows=written, frame=frame, **published)
 
 
 def _indicator_names(frame: DataFrame, series: Series, texts: Sequence[str]) -> list[str]:
@@ -285,8 +335,8 @@ def _indicator_names(frame: DataFrame, series: Series, texts: Sequence[str]) ->
     return sorted(row.feature for row in levels.collect())
 
 
-def _countries_without_calendar(frame: DataFrame, calendar: DataFrame, key: str) -> list[str]:
-    missing = frame.select(key).distinct().subtract(calendar.select("country_code")).orderBy(key)
-    names = [repr(row[key]) for row in missing.take(NAMED_IN_A_WARNING + 1)]
-    listed = ", ".join(names[:NAMED_IN_A_WARNING]) + (" and others" if len(names) > NAMED_IN_A_WARNING else "")
-    return [f"There is no holiday calendar for {listed}."] if names else []
+def _statuses_with_calendar(frame: DataFrame, keys: Sequence[str], calendar: Measured, country_column: str) -> DataFrame:
+    listed = calendar.frame.select(F.col("country_code").alias(country_column), F.lit(True).alias("has_calendar"))
+    countries = calendar.narrowed(listed.distinct())
+    flagged = join_measured(series_statuses(frame, keys), countries, [country_column], nulls_match=False)
+    return flagged.fillna({"has_calendar": False})

@@ -11,15 +11,17 @@ from orderloom import (
     Series,
     archive_forecast,
     forecast_additive,
+    forecast_best_model,
     forecast_both,
     forecast_closed_form,
+    forecast_pooled,
     forecast_reconciled,
     forecast_regression,
+    publish_run,
     write_digest,
 )
 from orderloom.operators.runs import accuracy
-from orderloom.sources.holidays import public_holidays
-from orderloom.sources.schemas import FORECAST
+from orderloom.sources.schemas import FORECAST, FORECAST_RUNS
 from tests.support import assert_same_rows, rows_of
 
 PER_SHOP = Series(keys=("shop",), horizon=5)
@@ -144,21 +146,84 @@ def test_archived_forecasts_can_be_digested_and_scored(warehouse, orders):
     assert archive_forecast(warehouse, forecast_closed_form(warehouse, orders.limit(0))).status == "warning"
 
 
-def holidays_of(spark, country, year):
-    calendar = public_holidays(spark, year, year).where(F.col("country_code") == country)
-    return dict(calendar.select("holiday_name", "holiday_date").collect())
+def test_a_run_date_that_is_published_again_replaces_only_its_own_runs(warehouse, orders):
+    sales, early, late = orders.withColumnRenamed("shop", "product"), date(2024, 6, 1), date(2024, 7, 1)
+    newcomer = sales.where("order_date = '2024-06-20'").withColumn("product", F.lit("new"))
+    publish_run(warehouse, sales, early)
+    publish_run(warehouse, sales.withColumn("product", F.lit("mistake")), late)
+    first_run = warehouse.read("analytics.forecast_archive").where(F.col("run_date") == early).toArrow()
 
+    outcome = publish_run(warehouse, sales.union(newcomer), late)
 
-def test_the_built_in_calendar_moves_with_the_weekdays(spark):
-    days = holidays_of(spark, "US", 2025)
+    archive = warehouse.read("analytics.forecast_archive")
+    assert (outcome.rows, len(outcome.warnings), set(archive.columns)) == (30, 1, set(FORECAST_RUNS.names))
+    assert_same_rows(archive.where(F.col("run_date") == early), first_run)
+    assert_same_rows(warehouse.read("BI.v_forecast_archive").groupBy("product", "run_date").count(), [("steady", late, 30)])
+    statuses = warehouse.read("analytics.forecast_archive_status").select("product", "history_days", "status")
+    assert_same_rows(statuses, [("steady", 32, "success"), ("steady", 62, "success"), ("new", 1, "error")])
 
-    assert len(days) == 11
-    assert (days["Memorial Day"], days["Labor Day"]) == (date(2025, 5, 26), date(2025, 9, 1))
-    assert days["Thanksgiving Day"] == date(2025, 11, 27)
-    assert "Juneteenth" not in holidays_of(spark, "US", 2020)
 
+@pytest.mark.parametrize("job", [forecast_additive, forecast_closed_form, forecast_best_model])
+def test_a_run_in_which_every_series_fails_still_lists_them(warehouse, orders, job):
+    outcome = job(warehouse, orders.limit(3).withColumn("shop", F.col("visitors")), PER_SHOP, "failed", "v_failed")
 
-def test_the_built_in_calendar_moves_with_both_easters(spark):
-    assert holidays_of(spark, "DE", 2024)["Whit Monday"] == date(2024, 5, 20)
-    assert holidays_of(spark, "GR", 2024)["Whit Monday"] == date(2024, 6, 24)
-    assert holidays_of(spark, "UK", 2024) == holidays_of(spark, "GB", 2024) != {}
+    assert outcome.status == "error" and warehouse.database("analytics").table_names() == ["failed_status"]
+    assert_same_rows(warehouse.read("analytics.failed_status").select("status", "history_days"), [("error", 1)] * 3)
+
+
+def test_every_country_without_a_calendar_is_flagged(warehouse, orders):
+    unknown = [None, *(f"X{number}" for number in range(30))]
+    sales = orders.limit(3).withColumn("shop", F.explode(F.lit(["US", *unknown])))
+
+    outcome = forecast_additive(warehouse, sales, PER_SHOP, "by_shop", "v_by_shop", holiday_key="shop")
+
+    assert outcome.warnings == ["31 series have no holiday calendar: see analytics.by_shop_status."]
+    assert_same_rows(warehouse.read("analytics.by_shop_status").where("NOT has_calendar").select("shop"), zip(unknown))
+
+
+@pytest.mark.parametrize("model_type", ["boosted_trees", "random_forest"])
+def test_one_model_for_all_series_beats_their_means_on_held_out_days(spark, warehouse, model_type):
+    """Small shops sell most on weekends and large ones on Mondays; some have only a week of history."""
+    sales = spark.range(60 * 147).selectExpr(
+        "id % 60 AS shop",
+        "date_add(DATE '2024-01-01', int(id DIV 60)) AS order_date",
+        "if(if(shop < 30, weekday(order_date) >= 5, weekday(order_date) = 0), 2, 1) AS pattern",
+        "pow(1.1, shop + 10 * int(shop >= 30)) * (pattern + pmod(xxhash64(id), 100) / 500) AS total_amount",
+    )
+    known = sales.where("order_date < '2024-05-20' AND (shop % 10 > 0 OR order_date >= '2024-05-13')")
+
+    outcome = forecast_pooled(warehouse, known, Series(["shop"], horizon=7), model_type=model_type)
+
+    scored = outcome.frame.where("is_future").join(sales.withColumnRenamed("order_date", "ds"), ["shop", "ds"])
+    errors = (F.avg((F.col(guess) / F.col("total_amount") - 1) ** 2) for guess in ("forecasted_sales", "history_mean"))
+    groups = scored.groupBy("history_days").agg(*errors).collect()
+    assert sorted((days, learned < 0.1 * plain) for days, learned, plain in groups) == [(7, True), (140, True)]
+
+
+def test_sparse_ended_and_falling_series_are_reconciled_without_going_below_zero(warehouse, orders):
+    def shop(name, condition, amount):
+        return orders.where(condition).withColumns({"shop": F.lit(name), "total_amount": F.expr(amount)})
+
+    sales = orders.union(shop("sparse", "visitors % 40 = 0", "5D")).union(shop("ended", "visitors < 20", "50D"))
+    sales = sales.union(shop("falling", "true", "120D - visitors"))
+
+    future = forecast_reconciled(warehouse, sales, Series(["shop"])).frame.where("is_future").toPandas()
+
+    by_day = future.groupby("ds")
+    assert future.base_forecast.min() < 0 <= future.forecast_lower_bound.min()
+    assert future[future.shop == "ended"].forecasted_sales.max() == 0
+    assert by_day.forecasted_sales.sum().to_numpy() == pytest.approx(by_day.total_forecast.first().to_numpy())
+
+
+def test_stray_dates_do_a_reconciled_forecast_no_harm(warehouse, orders):
+    def with_order_on(day):
+        return orders.union(orders.limit(1).withColumn("order_date", F.lit(day)))
+
+    forecast_reconciled(warehouse, orders, PER_SHOP, "plain", "v_plain")
+
+    late = forecast_reconciled(warehouse, with_order_on(date(9999, 1, 1)), PER_SHOP, "late", "v_late")
+    early = forecast_reconciled(warehouse, with_order_on(date(1600, 1, 1)), PER_SHOP, origin=date(2024, 8, 1))
+
+    assert late.warnings == ["Left out 1 orders dated after 2024-08-28."]
+    assert_same_rows(warehouse.read("analytics.late"), warehouse.read("analytics.plain"))
+    assert (early.history_days, early.warnings) == (367 + 93, ["Left out 27 orders dated after 2024-08-01."])

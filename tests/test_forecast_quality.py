@@ -10,7 +10,7 @@ import pytest
 
 from orderloom.queries import forecasts, series
 from orderloom.queries.statements import statement
-from tests.support import assert_same_rows, duck
+from tests.support import duck
 
 pytestmark = pytest.mark.parametrize("tables", ["odd", "sf0.01", "sf0.1", "empty"])
 
@@ -136,7 +136,7 @@ def test_chain_from_landed_files(result, data_dirs, tables):
         -- include objects
         , landed AS ({statement("csv_clean_order_rows")})
         , winners AS (
-            SELECT * FROM landed JOIN objects USING (object_name)
+            SELECT * FROM landed JOIN objects USING (object_name) WHERE NOT starts_with(table_name, 'temp_')
             QUALIFY object_name = max(object_name) OVER (PARTITION BY table_name)
         )
         SELECT order_date AS ds, sum(total_amount) AS y, count(*) AS fact_rows FROM winners o
@@ -154,6 +154,50 @@ def test_chain_from_landed_files(result, data_dirs, tables):
         assert tables != LARGE or is_near_recent_level(forecast.forecasted_sales[-30:], y)
 
 
+def test_chain_from_dated_and_timed_orders(result, data_dirs, tables):
+    sql = """
+        WITH
+        -- include sales
+        , all_sales AS (
+            SELECT ds, total_amount, false AS is_timed FROM sales
+            UNION ALL
+            SELECT make_timestamp(epoch_us(ordered_at))::DATE, total_amount, true FROM (SELECT DISTINCT * FROM order_feed)
+            WHERE ordered_at IS NOT NULL AND isfinite(total_amount)
+        )
+        SELECT ds, sum(total_amount) AS y, count(*) FILTER (NOT is_timed) AS dated, count(*) FILTER (is_timed) AS timed
+        FROM all_sales GROUP BY ds ORDER BY ds
+    """
+    days = duck(data_dirs[tables], sql).to_pandas().set_index("ds")
+
+    pairs = paired(result(forecasts.timed_orders_to_forecast_run), {"all": days.y}, min_days=2)
+
+    assert_additive(pairs, 30, tables in PATTERNED)
+    for forecast, y in pairs:
+        assert forecast[["dated_rows", "timed_rows"]].dropna().to_numpy().tolist() == days.to_numpy()[:, 1:].tolist()
+        assert tables not in PATTERNED or is_near_recent_level(forecast.forecasted_sales[-30:], y)
+
+
+def test_archived_runs_are_scored_against_what_followed(result, history, tables):
+    rows, sums = result(forecasts.forecast_archive_runs), history("product")
+
+    for run_date in forecasts.ARCHIVED_RUNS:
+        known = {name: y[y.index <= run_date] for name, y in sums.items()}
+        for run, y in paired(rows[rows.run_date == run_date], known, "product", min_days=2):
+            actual = sums[run["product"].iloc[0]].reindex([run_date + timedelta(ahead) for ahead in range(1, 31)])
+            scores = len(y), actual.count(), np.sqrt(np.square(run.forecasted_sales - actual).mean())
+            assert list(run.index) == list(actual.index)
+            assert np.allclose(run.actual_sales, actual, equal_nan=True)
+            assert np.allclose(run[["history_days", "days_scored", "rmse"]], scores, equal_nan=True)
+    assert rows.forecasted_sales.between(rows.forecast_lower_bound, rows.forecast_upper_bound).all()
+    if tables == LARGE:
+        long = rows[rows.history_days > 364].dropna(subset="actual_sales")
+        assert 0.65 <= long.actual_sales.between(long.forecast_lower_bound, long.forecast_upper_bound).mean() <= 0.95
+        orders = history("product", amount="1.0::DOUBLE")
+        bestseller = max(orders, key=lambda name: orders[name].sum())
+        for run_date, run in long[long["product"] == bestseller].groupby("run_date"):
+            assert run.rmse.iloc[0] < rmse(run.actual_sales - sums[bestseller][:run_date].mean())
+
+
 def test_random_forest_total(result, history, tables):
     rows = result(forecasts.forecast_random_forest_publish)
 
@@ -201,6 +245,7 @@ def test_countries_add_up_to_their_total(result, history, tables):
         assert list(total.index) == days_after(y) and len(set(by_day.size())) == 1
         assert by_day.forecasted_sales.sum().to_numpy() == pytest.approx(total.to_numpy(), abs=1e-3)
         assert rows.forecasted_sales.between(rows.forecast_lower_bound, rows.forecast_upper_bound).all()
+        assert rows.forecast_lower_bound.min() >= 0
         assert tables not in PATTERNED or follows_history(total, y)
 
 
@@ -293,11 +338,12 @@ def test_joint_fit_is_the_least_squares_fit(result, history, data_dirs, tables):
         assert fit.fitted.to_numpy() == pytest.approx(least_squares(y, *levels), abs=1e-6 * y.abs().max())
 
 
-def test_changepoints_are_history_days_with_a_change_of_slope(spark, history, data_dirs, tables):
-    bends, sums = series.trend_changepoints_by_country(spark, data_dirs[tables]).toArrow(), history("country")
+def test_the_reported_changepoints_explain_the_whole_trend(result, history, tables):
+    countries, sums = by_series(result(series.trend_changepoints_by_country), "country", "changepoint_date"), history("country")
 
-    assert tables != LARGE or "US" in bends["country"].to_pylist()
-    for bend in bends.to_pylist():
-        assert bend["changepoint_date"] in sums[bend["country"]].index and bend["slope_change"] != 0
-    changes = [(bend["slope_after"] - bend["slope_before"],) for bend in bends.to_pylist()]
-    assert_same_rows(bends.select(["slope_change"]), changes)
+    assert tables != LARGE or "US" in countries
+    for country, bends in countries.items():
+        days_between = np.diff([day.toordinal() for day in bends.index])
+        assert bends.index.isin(sums[country].index).all() and (bends.slope_change != 0).all()
+        assert bends.slope_after.to_numpy()[:-1] == pytest.approx(bends.slope_before.to_numpy()[1:])
+        assert np.diff(bends.trend_level) == pytest.approx(bends.slope_after.to_numpy()[:-1] * days_between)
