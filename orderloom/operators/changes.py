@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.sql import exprs, listed, literal, quote
+from orderloom.functions.sql import exprs, listed
 from orderloom.operators.joins import join_measured
 from orderloom.sources.sizes import Measured
 
@@ -66,20 +66,7 @@ def label_actions(merged: DataFrame, changes: Measured, keys: Sequence[str]) ->
     return labelled.fillna({"action": UNCHANGED})
 
 
-def add_totals(stored: DataFrame, added: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
-    """Add a batch's ``y`` and ``order_rows`` to each stored total whose ``batches`` don't list that batch yet.
-
-    The one shuffle is by ranges of the keys, which also leaves the result in order for writing.
-    """
-    arrived = added.withColumnsRenamed({"y": "added_y", "order_rows": "added_rows"})
-    both = stored.unionByName(arrived, allowMissingColumns=True)
-    values = (F.max(name).alias(name) for name in both.columns if name not in keys)
-    paired = both.repartitionByRange(*keys).groupBy(*keys).agg(*values)
-    batches = "coalesce(batches, array())"
-    is_due = f"added_rows IS NOT NULL AND NOT array_contains({batches}, {literal(batch)})"
-    return paired.selectExpr(
-        *map(quote, keys),
-        f"coalesce(y, 0) + if({is_due}, added_y, 0) AS y",
-        f"coalesce(order_rows, 0) + if({is_due}, added_rows, 0) AS order_rows",
-        f"if({is_due}, array_append({batches}, {literal(batch)}), batches) AS batches",
-    )
+def add_totals(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of ``y`` and ``order_rows`` over both sides, with the ``added_rows`` among the latter."""
+    both = stored.withColumn("added_rows", F.lit(0)).unionByName(added.withColumn("added_rows", F.col("order_rows")))
+    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("y", "order_rows", "added_rows")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_of
 from orderloom.functions.sql import is_among
 from orderloom.operators.changes import (
+    INSERTED,
     add_totals,
     apply_changes,
     latest_per_key,
@@ -21,7 +23,7 @@ from orderloom.operators.changes import (
 from orderloom.operators.csv_rows import typed_rows
 from orderloom.operators.feed import MESSAGE_ORDER, ORDER_KEY, messages_as_orders
 from orderloom.operators.lookups import PRODUCT
-from orderloom.operators.series import daily_totals, dated_amounts
+from orderloom.operators.series import daily_totals
 from orderloom.outcome import SUCCESS, Outcome, job
 from orderloom.plans.loads import MONTH_COLUMN, MonthlyLayout
 from orderloom.session import side_by_side
@@ -29,7 +31,7 @@ from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import as_objects
 from orderloom.sources.schemas import PRODUCTS
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.sizes import Measured
+from orderloom.sources.sizes import BYTES_PER_FIELD, Measured
 from orderloom.warehouse.datasets import ANALYTICS, DW, OPS, Warehouse
 from orderloom.warehouse.tables import Partitioning, Table, no_rows
 
@@ -50,7 +52,8 @@ def merge_catalog_changes(
 ) -> MergeOutcome:
     """Give each product that the landed change files mention one row: that of its latest change.
 
-    A change is a row without nulls in a readable file that has the columns ``product`` and ``category``.
+    A change is a row without nulls in a readable file that has the columns ``product`` and ``category``. The changes
+    of the latest merge are kept in ``ops.<table>_changes``.
     """
     pieces = read_pieces(as_objects(warehouse.spark, landing))
     rows = typed_rows(pieces, PRODUCTS, "updated_at", with_repeats=True).dropna(subset=["product", "category"])
@@ -61,13 +64,17 @@ def merge_catalog_changes(
         lambda: Scratch(warehouse.spark).save_measured(winners),
         pieces.selectExpr(f"count_if(first_record_no = 0 AND NOT {is_usable})").first,
     )
-    stored = warehouse.read(f"{dataset}.{table}")
+    stored = warehouse.read(f"{dataset}.{table}", as_text=PRODUCT.text_columns)
+    record = warehouse.table(OPS, f"{table}_changes")
+    actions = record.stage(with_action(stored, changes, ["product"]))
+    written = warehouse.entry(dataset, table).replace(apply_changes(stored, changes, ["product"]))
+    record.replace(actions)
     return MergeOutcome(
         status=SUCCESS,
         message=f"Merged {changes.rows} products into {dataset}.{table}.",
-        rows=warehouse.table(dataset, table).replace(apply_changes(stored, changes, ["product"])),
+        rows=written,
         warnings=[f"Ignored {refused} files that are unreadable or lack product or category."] if refused else [],
-        changes=changes.narrowed(with_action(stored, changes, ["product"])),
+        changes=changes.narrowed(actions.read(), BYTES_PER_FIELD + len(INSERTED)),
     )
 
 
@@ -113,25 +120,37 @@ def add_to_daily_totals(
 ) -> Outcome:
     """Add a named batch of orders to the daily totals in ``analytics``. Only the months that it touches are rewritten.
 
-    A finished batch is recorded in ``ops.<table>_batches`` and not read again. Each total also lists the ``batches``
-    that it holds, so a run that stopped after some months adds nothing twice when it is repeated.
+    A finished batch is recorded in ``ops.<table>_batches`` and not read again. Each month also names its
+    ``recent_batches``: the latest one, whose share of each total is ``added_rows``, and before it those that have not
+    finished. So a run that stopped after some months adds nothing twice when it is repeated.
     """
     totals, finished = warehouse.table(ANALYTICS, table), warehouse.table(OPS, f"{table}_batches")
-    if batch in finished.partitions():
+    if finished.has_batch(batch):
         return Outcome(status=SUCCESS, message=f"Batch {batch} was added before.")
-    orders, month = warehouse.read(source), F.expr(month_of("ds"))
-    added = daily_totals(orders, keys).withColumn(TOTALS_PARTITION, month)
+    added = daily_totals(warehouse.read(source), keys).withColumn(TOTALS_PARTITION, F.expr(month_of("ds")))
     if totals.exists():
-        months = dated_amounts(orders).agg(F.collect_set(month)).first()[0]
-        stored = totals.read().where(is_among(TOTALS_PARTITION, months))
-        merged = add_totals(stored, added, [TOTALS_PARTITION, *keys, "ds"], batch)
+        added, seen = Scratch(warehouse.spark).save_observed(added, F.collect_set(TOTALS_PARTITION).alias("months"))
+        unfinished = _unfinished_batches(totals, seen["months"], finished)
+        due = is_among(TOTALS_PARTITION, [month for month in seen["months"] if (month, batch) not in unfinished])
+        stored = totals.read().where(due).select(*added.columns)
+        merged = add_totals(stored, added.where(due), [TOTALS_PARTITION, *keys, "ds"])
     else:
-        months, merged = [], added.withColumn("batches", F.array(F.lit(batch))).hint("rebalance", TOTALS_PARTITION)
-    written = totals.replace_partitions(merged, Partitioning(TOTALS_PARTITION), months)
+        merged, unfinished = added.withColumn("added_rows", F.col("order_rows")), []
+    earlier = (F.when(F.col(TOTALS_PARTITION) == month, name) for month, name in unfinished)
+    marked = merged.withColumn("recent_batches", F.array_compact(F.array(*earlier, F.lit(batch))))
+    written = totals.replace_partitions(marked.hint("rebalance", TOTALS_PARTITION), Partitioning(TOTALS_PARTITION), [])
     finished.put_batch(warehouse.log_entry(rows_written=written), batch)
     return Outcome(status=SUCCESS, message=f"Added batch {batch} to {ANALYTICS}.{table}.", rows=written)
 
 
+def _unfinished_batches(totals: Table, months: Sequence[date], finished: Table) -> list[tuple[date, str]]:
+    """Each of the months with each batch that it holds although that batch never finished."""
+    stored = totals.read().where(is_among(TOTALS_PARTITION, months))
+    recent = stored.select(TOTALS_PARTITION, F.explode("recent_batches")).distinct().collect()
+    unfinished = {name for name in {name for _, name in recent} if not finished.has_batch(name)}
+    return [(month, name) for month, name in recent if name in unfinished]
+
+
 def _merge_months(target: Table, stored: DataFrame, changes: Measured) -> None:
     losing = rows_with_keys(stored, changes, ORDER_KEY).select(MONTH_COLUMN)
     months = [month for (month,) in losing.union(changes.frame.selectExpr(month_of("order_date"))).distinct().collect()]

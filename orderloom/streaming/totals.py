@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,16 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.dates import month_of, utc_day
 from orderloom.functions.sql import exprs, is_among, listed, literal
 from orderloom.functions.values import finite
-from orderloom.operators.changes import rows_with_keys
 from orderloom.operators.feed import MESSAGE_ORDER
 from orderloom.operators.joins import join_measured
 from orderloom.operators.runs import expected_ranges, outside_range
 from orderloom.operators.seasonal import closed_form_forecast
 from orderloom.operators.series import HORIZON, daily_totals, dated_amounts
 from orderloom.plans.merges import TOTALS_PARTITION
-from orderloom.sources.schemas import BATCH_COLUMN
-from orderloom.sources.scratch import Scratch
-from orderloom.sources.sizes import Measured, size_metrics
+from orderloom.sources.sizes import Measured
+from orderloom.streaming.ledger import Ledger
 from orderloom.streaming.runner import MicroBatch, start
 from orderloom.warehouse.datasets import ANALYTICS, OPS, Warehouse
 from orderloom.warehouse.tables import Partitioning, Table
@@ -29,6 +27,7 @@ from orderloom.warehouse.tables import Partitioning, Table
 DAILY_SALES = "live_daily_sales"
 FORECASTS = "live_forecast_data"
 ALERTS = "open_alerts"
+KEY_BUCKET = "key_bucket"
 
 # An order is known by its source and id. A message without an order id stands alone, known by its own id.
 _ORDER = "coalesce(source || '/' || order_id, string(message_id)) AS order_key"
@@ -40,24 +39,21 @@ def keep_daily_sales(
     keys: Sequence[str] = ("country",),
     table: str = DAILY_SALES,
     every: str | None = None,
+    compact_after: int = 16,
 ) -> StreamingQuery:
     """Keep a table of daily sales in which only each order's latest message counts.
 
     Spark's state holds each order's latest message and the days that its messages named, and passes on the orders that
-    a batch changed. ``ops.<table>_ledger`` books their amounts with +1 and what they correct with -1; it is only ever
-    added to, and read only for these days. They are summed anew, which leaves no rounding residue of withdrawn amounts.
+    a batch changed. These are booked in ``ops.<table>_ledger``, from which their days are summed anew. That leaves no
+    rounding residue of withdrawn amounts.
     """
-    totals, ledger = warehouse.table(ANALYTICS, table), warehouse.table(OPS, f"{table}_ledger")
-    day = [*keys, "ds"]
+    totals, day = warehouse.table(ANALYTICS, table), [*keys, "ds"]
+    ledger = Ledger(warehouse.table(OPS, f"{table}_ledger"), day, compact_after)
 
     def update(batch: MicroBatch) -> None:
-        booked = ledger.stage(_bookings(ledger, batch).sortWithinPartitions("ds"))
-        ledger.put_batch(booked, batch.name)
-        touched, dates = _save_days(batch.scratch, booked.read().select(*day).distinct())
-        counting = join_measured(ledger.read().where(is_among("ds", dates)), touched, day, "left_semi")
-        net = counting.groupBy(*day, "amount").agg(F.sum("sign").alias("n"))
-        sums = net.groupBy(*day).agg(*exprs("sum(amount * n) AS y", "sum(n) AS orders"))
-        _replace_days(totals, sums.where("orders > 0"), touched, dates)
+        touched, dates = ledger.book(batch)
+        _replace_days(totals, ledger.sums(touched, dates), touched, dates)
+        ledger.compact(dates)
 
     entries = messages.selectExpr("*", _ORDER, f"{utc_day('ordered_at')} AS ds", f"{finite('total_amount')} AS amount")
     latest = f"max_by(struct({listed(day)}, amount), struct({listed(MESSAGE_ORDER)})) AS latest"
@@ -72,25 +68,29 @@ def keep_forecasts(
     table: str = FORECASTS,
     horizon: int = HORIZON,
     every: str | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep each series' forecast current without reading old orders again.
 
     Spark's state holds the running sums and passes on those that a batch changed. They go to ``<table>_history``, from
-    which the touched series are fitted anew.
+    which the touched series are fitted anew. Both tables are divided into ``buckets`` by key, and a batch reads and
+    writes only those of its own series. Choose their number by the number of series, and keep it for a table's life.
     """
     forecasts, history = warehouse.table(ANALYTICS, table), warehouse.table(ANALYTICS, f"{table}_history")
+    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(buckets))
 
     def update(batch: MicroBatch) -> None:
-        changed = batch.scratch.save_measured(batch.rows)
-        _replace_keys(history, changed.frame, changed.select(*keys, "ds"))
+        changed, in_use = batch.scratch.save_with_values(batch.rows.withColumn(KEY_BUCKET, bucket), KEY_BUCKET)
+        _replace_within(history, changed.frame, changed.select(*keys, "ds"), KEY_BUCKET, in_use)
         touched = changed.narrowed(changed.frame.select(*keys).distinct())
+        stored = history.read().where(is_among(KEY_BUCKET, in_use)).drop(KEY_BUCKET)
         fresh = (
-            closed_form_forecast(join_measured(history.read(), touched, keys, "left_semi"), keys, horizon)
+            closed_form_forecast(join_measured(stored, touched, keys, "left_semi"), keys, horizon)
             .where("is_future AND error IS NULL")
             .drop("y", "is_future", "error")
             .withColumnRenamed("ds", "forecast_date")
         )
-        _replace_keys(forecasts, fresh, touched)
+        _replace_within(forecasts, fresh.withColumn(KEY_BUCKET, bucket), touched, KEY_BUCKET, in_use)
 
     return start(forecasts, daily_totals(orders, keys), update, every, output_mode="update")
 
@@ -111,7 +111,7 @@ def keep_alerts(
     alerts, day = warehouse.table(ANALYTICS, table), [*keys, "ds"]
 
     def update(batch: MicroBatch) -> None:
-        changed, dates = _save_days(batch.scratch, batch.rows)
+        changed, dates = batch.scratch.save_with_values(batch.rows, "ds")
         ranges = expected_ranges(warehouse.read(runs).where(is_among("forecast_date", dates)), keys)
         judged = changed.frame.join(ranges.hint("merge"), day)
         judged = judged.selectExpr("*", f"{outside_range('actual_sales')} AS direction")
@@ -124,38 +124,13 @@ def keep_alerts(
     return start(alerts, sums, update, every, output_mode="update")
 
 
-def _bookings(ledger: Table, batch: MicroBatch) -> DataFrame:
-    """The difference between what the batch's orders count for now and what earlier batches booked for them."""
-
-    def counted(orders: DataFrame) -> DataFrame:
-        return orders.selectExpr("order_key", "latest.*", "1L AS sign").dropna(subset=["ds", "amount"])
-
-    if not ledger.exists():
-        return counted(batch.rows)
-    changed = batch.scratch.save_measured(batch.rows)
-    dates = changed.frame.selectExpr("explode(days) AS ds").selectExpr("collect_set(ds)").first()[0]
-    earlier = ledger.read().where(f"{is_among('ds', dates)} AND {BATCH_COLUMN} != {literal(batch.name)}")
-    withdrawn = rows_with_keys(earlier, changed, ["order_key"]).drop(BATCH_COLUMN).withColumn("sign", -F.col("sign"))
-    both = counted(changed.frame).unionByName(withdrawn)
-    return both.groupBy(*both.drop("sign").columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-
-
-def _save_days(scratch: Scratch, rows: DataFrame) -> tuple[Measured, list[date]]:
-    """Save rows that have a day ``ds``, and list the calendar days that occur."""
-    saved, seen = scratch.save_observed(rows, *size_metrics(rows.schema), F.collect_set("ds").alias("dates"))
-    return Measured(saved, seen["rows"], seen["size_bytes"]), seen["dates"]
-
-
-def _replace_keys(table: Table, rows: DataFrame, keys: Measured) -> None:
-    """Replace what the table holds for these keys by the rows."""
-    others = join_measured(table.read_or_empty(rows.schema), keys, keys.frame.columns, "left_anti")
-    table.replace(others.unionByName(rows))
+def _replace_days(table: Table, rows: DataFrame, days: Measured, dates: Sequence[date]) -> None:
+    monthly = rows.withColumn(TOTALS_PARTITION, F.expr(month_of("ds")))
+    _replace_within(table, monthly, days, TOTALS_PARTITION, {each.replace(day=1) for each in dates})
 
 
-def _replace_days(table: Table, rows: DataFrame, days: Measured, dates: Sequence[date]) -> None:
-    """Replace what the table holds for these keys and days by the rows. Other months are neither read nor written."""
-    months = {each.replace(day=1) for each in dates}
-    rows = rows.withColumn(TOTALS_PARTITION, F.expr(month_of("ds")))
-    stored = table.read_or_empty(rows.schema).where(is_among(TOTALS_PARTITION, months))
-    merged = join_measured(stored, days, days.frame.columns, "left_anti").unionByName(rows)
-    table.replace_partitions(merged.hint("rebalance", TOTALS_PARTITION), Partitioning(TOTALS_PARTITION), months)
+def _replace_within(table: Table, rows: DataFrame, keys: Measured, column: str, values: Collection[date | int]) -> None:
+    """Replace what some partitions of a table hold for these keys by the rows. Others are neither read nor written."""
+    stored = table.read_or_empty(rows.schema).where(is_among(column, values))
+    merged = join_measured(stored, keys, keys.frame.columns, "left_anti").unionByName(rows)
+    table.replace_partitions(merged.hint("rebalance", column), Partitioning(column), values)

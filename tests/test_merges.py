@@ -90,3 +90,11 @@ def test_a_batch_that_stopped_between_two_months_adds_nothing_twice(spark, wareh
     expected = [(date(2024, 1, 1), 111.0, 3), (date(2024, 2, 1), 222.0, 3), (date(2024, 3, 1), 4.0, 1)]
     assert_same_rows(totals.read().select("ds", "y", "order_rows"), expected)
     assert totals.read().where("sales_month = DATE '2024-03-01'").inputFiles() == march
+
+
+def test_totals_do_not_grow_with_the_number_of_batches(spark, warehouse):
+    for number in range(4):
+        add_to_daily_totals(warehouse, sales(spark, ("2024-01-01", 1)), f"batch {number}")
+
+    stored = warehouse.read(f"analytics.{TOTALS_TABLE}").select("y", "order_rows", "added_rows", "recent_batches")
+    assert_same_rows(stored, [(4.0, 4, 1, ["batch 3"])])

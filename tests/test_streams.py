@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime
+from functools import partial
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom import Warehouse
 from orderloom.queries.inputs import LOOKUP_TABLES, SHOP_TABLES, TABLES, Inputs
 from orderloom.queries.statements import statement
+from orderloom.sources.landing import watch_objects
 from orderloom.sources.scratch import Scratch
 from orderloom.streaming import files, orders, totals
 from orderloom.streaming.runner import once_each, parquet_stream
@@ -44,6 +50,19 @@ def feed_in_parts(spark, data_dirs, tmp_path):
     return run
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Let some rows of a table's layout arrive, and run a job until it has processed them."""
+    folder, numbers = tmp_path / "delivered", count()
+    folder.mkdir()
+
+    def run(job, layout, rows):
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[layout])), folder / f"{next(numbers)}.parquet")
+        job(parquet_stream(spark, str(folder), TABLES[layout])).awaitTermination()
+
+    return run
+
+
 def assert_as_stated(rows, data_dirs, query):
     expected = duck(data_dirs["odd"], statement(query))
     assert_same_rows(rows.select(expected.column_names), expected)
@@ -93,7 +112,7 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp
 
 
 def test_corrections_withdraw_what_earlier_batches_counted(warehouse, data_dirs, feed_in_parts):
-    feed_in_parts(lambda messages: totals.keep_daily_sales(warehouse, messages), ["order_feed"], totals.DAILY_SALES)
+    feed_in_parts(partial(totals.keep_daily_sales, warehouse, compact_after=2), ["order_feed"], totals.DAILY_SALES)
 
     assert_as_stated(warehouse.read("analytics.live_daily_sales"), data_dirs, "stream_daily_sales")
 
@@ -104,6 +123,56 @@ def test_forecasts_follow_the_orders(warehouse, data_dirs, feed_in_parts):
     assert_as_stated(warehouse.read("analytics.live_forecast_data"), data_dirs, "stream_forecast_refresh")
 
 
+def test_what_a_batch_reads_of_the_ledger_does_not_grow_with_the_batches_before_it(warehouse, deliver):
+    def message(number, order_id, month):
+        placed = datetime(2024, month, 1, tzinfo=UTC)
+        times = {"published_at": placed, "ordered_at": placed}
+        return {"message_id": number, "source": "shop", "order_id": order_id, "total_amount": number, **times}
+
+    def files_of(month):
+        return warehouse.read("ops.live_daily_sales_ledger").where(f"month(sales_month) = {month}").inputFiles()
+
+    job = partial(totals.keep_daily_sales, warehouse, compact_after=3)
+    deliver(job, "order_feed", [message(0, 1, 1), message(1, 2, 2)])
+    january = files_of(1)
+    for number in range(2, 6):
+        deliver(job, "order_feed", [message(number, 2, 2)])
+        assert len(files_of(2)) < 3
+
+    assert files_of(1) == january
+    sales = warehouse.read("analytics.live_daily_sales").select("ds", "y", "orders")
+    assert_same_rows(sales, [(date(2024, 1, 1), 0.0, 1), (date(2024, 2, 1), 5.0, 1)])
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_own_series(warehouse, deliver):
+    def orders(countries, days):
+        return [{"country": name, "order_date": date(2024, 1, day), "total_amount": day} for name in countries for day in days]
+
+    def stored_files():
+        return [set(warehouse.read(f"analytics.{totals.FORECASTS}{ending}").inputFiles()) for ending in ("", "_history")]
+
+    job = partial(totals.keep_forecasts, warehouse)
+    deliver(job, "eu_orders", orders("ABCDEF", [1, 2]))
+    before = stored_files()
+    deliver(job, "eu_orders", orders("A", [3]))
+
+    assert [(len(old) > 3, len(old - new)) for old, new in zip(before, stored_files())] == [(True, 1)] * 2
+
+
+def test_a_file_that_could_not_be_fetched_comes_with_the_next_batch(spark, warehouse, tmp_path):
+    folder = write_files(tmp_path / "listed", {"late.csv": "product\nLamp\n"})
+    fetched_elsewhere = watch_objects(spark, folder).selectExpr("* EXCEPT (path)", "replace(path, '/listed/', '/store/') AS path")
+    files.watch_landing(warehouse, fetched_elsewhere).awaitTermination()
+    write_files(tmp_path / "store", {"late.csv": "product\nLamp\n"})
+
+    for name in ("Mug", "Pen"):
+        for place in ("listed", "store"):
+            write_files(tmp_path / place, {f"{name}.csv": f"product\n{name}\n"})
+        files.watch_landing(warehouse, fetched_elsewhere).awaitTermination()
+
+    assert_same_rows(warehouse.read("raw.landed_rows").select("product"), [("Lamp",), ("Mug",), ("Pen",)])
+
+
 def test_later_orders_withdraw_alerts(spark, warehouse, data_dirs, feed_in_parts):
     runs = Inputs(spark, data_dirs["odd"]).table("published_forecasts")
 
@@ -114,7 +183,7 @@ def test_later_orders_withdraw_alerts(spark, warehouse, data_dirs, feed_in_parts
 
 def test_a_folder_is_watched_until_the_stream_is_stopped(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "the landing", {"shop/first 50%.csv": "a\n1\n1\n", "bad.csv": '"'})
-    query = files.watch_landing(warehouse, folder, every="1 second")
+    query = files.watch_landing(warehouse, folder, every="1 second", columns=["a", "b"])
     try:
         query.processAllAvailable()
         write_files(tmp_path, {"second.csv": "b,a\n3,2\n"})
