@@ -1,152 +1,122 @@
-"""A built-in holiday calendar for the United States and twenty European countries, for forecasts that are given none.
+"""A built-in calendar of the national holidays of Europe and the United States, for forecasts that are given none.
 
-It lists nationwide holidays on their own dates, without regional ones and without the days off that make up for a
-holiday on a weekend. Today's rules are applied to all years, except where a first year is given.
+It is made from the rules in ``holiday_rules.txt``, and has no regional holidays and none that were decreed for one
+year. Today's rules are applied to all years, except where a first year is given. Islamic feasts follow the arithmetic
+calendar, which can be a day off the announced date.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import re
+from collections.abc import Iterable, Iterator
+from datetime import date
+from importlib.resources import files
 
+import pyarrow as pa
 from dateutil.easter import EASTER_ORTHODOX, easter
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.sql import literal
-
-
-class Holiday(NamedTuple):
-    """``day`` is SQL over ``year``, ``easter`` and ``orthodox_easter``; ``countries`` are codes between spaces."""
-
-    name: str
-    day: str
-    countries: str
-    since: int = 0
-
-
-def _on(month: int, day: int) -> str:
-    return f"make_date(year, {month}, {day})"
-
-
-def _first(weekday: str, month: int, day: int) -> str:
-    """The first such weekday on or after a date."""
-    return f"next_day(date_sub({_on(month, day)}, 1), '{weekday}')"
-
-
-COUNTRIES = "AT BE BG CH CZ DE ES FI FR GB GR HR IE IT NL PL PT RO SE SK US"
-
-# National holidays: first those that move with Easter, then the others in the order of the year.
-HOLIDAYS = (
-    Holiday("Good Friday", "easter - 2", "CH CZ DE ES FI GB NL PT SE SK"),
-    Holiday("Easter Sunday", "easter", "FI HR IT NL PL PT SE"),
-    Holiday("Easter Monday", "easter + 1", "AT BE CH CZ DE FI FR GB HR IE IT NL PL SE SK"),
-    Holiday("Ascension Day", "easter + 39", "AT BE CH DE FI FR NL SE"),
-    Holiday("Whit Sunday", "easter + 49", "FI NL PL SE"),
-    Holiday("Whit Monday", "easter + 50", "AT BE CH DE FR NL"),
-    Holiday("Corpus Christi", "easter + 60", "AT HR PL PT"),
-    Holiday("Clean Monday", "orthodox_easter - 48", "GR"),
-    Holiday("Good Friday", "orthodox_easter - 2", "BG GR RO"),
-    Holiday("Holy Saturday", "orthodox_easter - 1", "BG"),
-    Holiday("Easter Sunday", "orthodox_easter", "BG RO"),
-    Holiday("Easter Monday", "orthodox_easter + 1", "BG GR RO"),
-    Holiday("Whit Sunday", "orthodox_easter + 49", "RO"),
-    Holiday("Whit Monday", "orthodox_easter + 50", "GR RO"),
-    Holiday("New Year's Day", _on(1, 1), COUNTRIES),
-    Holiday("Day after New Year's Day", _on(1, 2), "RO"),
-    Holiday("Epiphany", _on(1, 6), "AT ES FI GR HR IT PL SE SK"),
-    Holiday("Epiphany", _on(1, 6), "RO", since=2024),
-    Holiday("Saint John's Day", _on(1, 7), "RO", since=2024),
-    Holiday("Martin Luther King Jr. Day", _first("Monday", 1, 15), "US"),
-    Holiday("Union Day", _on(1, 24), "RO", since=2017),
-    Holiday("Saint Brigid's Day", _first("Monday", 2, 1), "IE", since=2023),
-    Holiday("Washington's Birthday", _first("Monday", 2, 15), "US"),
-    Holiday("Liberation Day", _on(3, 3), "BG"),
-    Holiday("Saint Patrick's Day", _on(3, 17), "IE"),
-    Holiday("Independence Day", _on(3, 25), "GR"),
-    Holiday("Liberation Day", _on(4, 25), "IT"),
-    Holiday("Freedom Day", _on(4, 25), "PT"),
-    Holiday("King's Day", _on(4, 27), "NL", since=2014),
-    Holiday("Labour Day", _on(5, 1), "AT BE BG CZ DE ES FI FR GR HR IT PL PT RO SE SK"),
-    Holiday("May Day", _first("Monday", 5, 1), "GB IE"),
-    Holiday("Constitution Day", _on(5, 3), "PL"),
-    Holiday("Saint George's Day", _on(5, 6), "BG"),
-    Holiday("Victory Day", _on(5, 8), "CZ FR SK"),
-    Holiday("Culture and Literacy Day", _on(5, 24), "BG"),
-    Holiday("Memorial Day", _first("Monday", 5, 25), "US"),
-    Holiday("Spring Bank Holiday", _first("Monday", 5, 25), "GB"),
-    Holiday("Statehood Day", _on(5, 30), "HR", since=2020),
-    Holiday("Children's Day", _on(6, 1), "RO", since=2017),
-    Holiday("June Bank Holiday", _first("Monday", 6, 1), "IE"),
-    Holiday("Republic Day", _on(6, 2), "IT"),
-    Holiday("National Day", _on(6, 6), "SE"),
-    Holiday("Portugal Day", _on(6, 10), "PT"),
-    Holiday("Juneteenth", _on(6, 19), "US", since=2021),
-    Holiday("Midsummer Eve", _first("Friday", 6, 19), "FI SE"),
-    Holiday("Midsummer Day", _first("Saturday", 6, 20), "FI SE"),
-    Holiday("Anti-Fascist Struggle Day", _on(6, 22), "HR"),
-    Holiday("Independence Day", _on(7, 4), "US"),
-    Holiday("Saints Cyril and Methodius Day", _on(7, 5), "CZ SK"),
-    Holiday("Jan Hus Day", _on(7, 6), "CZ"),
-    Holiday("National Day", _on(7, 14), "FR"),
-    Holiday("National Day", _on(7, 21), "BE"),
-    Holiday("National Day", _on(8, 1), "CH"),
-    Holiday("August Bank Holiday", _first("Monday", 8, 1), "IE"),
-    Holiday("Victory Day", _on(8, 5), "HR"),
-    Holiday("Assumption Day", _on(8, 15), "AT BE ES FR GR HR IT PL PT RO"),
-    Holiday("Summer Bank Holiday", _first("Monday", 8, 25), "GB"),
-    Holiday("National Uprising Day", _on(8, 29), "SK"),
-    Holiday("Labor Day", _first("Monday", 9, 1), "US"),
-    Holiday("Unification Day", _on(9, 6), "BG"),
-    Holiday("Our Lady of Sorrows", _on(9, 15), "SK"),
-    Holiday("Independence Day", _on(9, 22), "BG"),
-    Holiday("Statehood Day", _on(9, 28), "CZ"),
-    Holiday("German Unity Day", _on(10, 3), "DE", since=1990),
-    Holiday("Republic Day", _on(10, 5), "PT"),
-    Holiday("Columbus Day", _first("Monday", 10, 8), "US"),
-    Holiday("National Day", _on(10, 12), "ES"),
-    Holiday("October Bank Holiday", _first("Monday", 10, 25), "IE"),
-    Holiday("National Day", _on(10, 26), "AT"),
-    Holiday("Independence Day", _on(10, 28), "CZ"),
-    Holiday("Ochi Day", _on(10, 28), "GR"),
-    Holiday("All Saints' Day", _first("Saturday", 10, 31), "FI SE"),
-    Holiday("All Saints' Day", _on(11, 1), "AT BE ES FR HR IT PL PT SK"),
-    Holiday("Armistice Day", _on(11, 11), "BE FR"),
-    Holiday("Independence Day", _on(11, 11), "PL"),
-    Holiday("Veterans Day", _on(11, 11), "US"),
-    Holiday("Freedom and Democracy Day", _on(11, 17), "CZ SK"),
-    Holiday("Remembrance Day", _on(11, 18), "HR", since=2020),
-    Holiday("Thanksgiving Day", _first("Thursday", 11, 22), "US"),
-    Holiday("Saint Andrew's Day", _on(11, 30), "RO"),
-    Holiday("National Day", _on(12, 1), "RO"),
-    Holiday("Restoration of Independence", _on(12, 1), "PT"),
-    Holiday("Constitution Day", _on(12, 6), "ES"),
-    Holiday("Independence Day", _on(12, 6), "FI"),
-    Holiday("Immaculate Conception", _on(12, 8), "AT ES IT PT"),
-    Holiday("Christmas Eve", _on(12, 24), "BG CZ FI SE SK"),
-    Holiday("Christmas Eve", _on(12, 24), "PL", since=2025),
-    Holiday("Christmas Day", _on(12, 25), COUNTRIES),
-    Holiday("Second Day of Christmas", _on(12, 26), "AT BG CZ DE FI GB GR HR IE IT NL PL RO SE SK"),
-)
+from orderloom.functions.sql import is_among
+from orderloom.sources.scratch import Scratch
 
+FIRST_YEAR, LAST_YEAR = 1986, 2100
+# The years for which the dates of Easter are known.
+KNOWN_YEARS = range(1583, 4100)
 # Codes that order systems use beside the standard ones.
 OTHER_CODES = {"GB": "UK", "GR": "EL"}
-
-
-def public_holidays(spark: SparkSession, first_year: int = 1986, last_year: int = 2100) -> DataFrame:
-    """``country_code``, ``holiday_date`` and ``holiday_name`` of the ``HOLIDAYS`` in these years."""
-    years = ", ".join(
-        f"({year}, {literal(easter(year))}, {literal(easter(year, EASTER_ORTHODOX))})"
-        for year in range(first_year, last_year + 1)
+OBSERVED = " (observed)"
+# The countries that make up for a holiday on a weekend: on the nearest weekday, on the next free one, or, only for a
+# Sunday, on the next free one.
+NEAREST_WEEKDAY = ("US",)
+NEXT_WEEKDAY = ("AL", "AZ", "BG", "GB", "IE", "LV", "RU", "UA", "UK", "XK")
+AFTER_SUNDAY = ("ME", "MK", "RS")
+
+# The arithmetic Islamic calendar: its first day, and the days of a year that precede its two feasts.
+_HIJRA = date(622, 7, 19)
+_FEAST_DAYS = {"fitr": 266, "adha": 334}
+_DAY = re.compile(r"(?:(?P<weekday>\w+) from )?(?P<month>\d\d)-(?P<day>\d\d)|(?P<feast>[a-z]+) (?P<days>[+-]\d+)")
+
+
+def public_holidays(spark: SparkSession, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """``country_code``, ``holiday_date`` and ``holiday_name`` of these years' holidays and of their observed days."""
+    return holidays_in(spark, range(first_year, last_year + 1))
+
+
+def holidays_in(spark: SparkSession, years: Iterable[int]) -> DataFrame:
+    """As ``public_holidays``, for those of some years that are among the ``KNOWN_YEARS``."""
+    years = set(years).intersection(KNOWN_YEARS)
+    # A day can be observed in the year before its own.
+    anchors = [anchor for year in {*years, *(year + 1 for year in years), FIRST_YEAR} for anchor in _anchors(year)]
+    rules = spark.createDataFrame(pa.Table.from_pylist(list(_rules())))
+    day = "date_add(add_months(anchor_date, int(months)), int(days))"
+    dated = spark.createDataFrame(pa.Table.from_pylist(anchors)).join(F.broadcast(rules), "anchor").selectExpr(
+        "*", f"coalesce(next_day({day} - 1, weekday), {day}) AS holiday_date"
     )
-    return (
-        spark.sql(f"SELECT * FROM VALUES {years} AS years(year, easter, orthodox_easter)")
-        .selectExpr("year", f"inline(array({', '.join(map(_entry, HOLIDAYS))}))")
-        .where("year >= since")
-        .selectExpr("explode(split(codes, ' ')) AS country_code", "day AS holiday_date", "name AS holiday_name")
+    holidays = _with_observed_days(dated.where("year(holiday_date) >= since"))
+    return holidays.where(is_among("year(holiday_date)", years))
+
+
+def calendar_for(orders: DataFrame, horizon: int) -> DataFrame:
+    """The calendar for the years of some orders and of their forecasts, with the ``order_rows`` of each country.
+
+    A country of the orders that has no calendar is a single row in which ``has_calendar`` is false.
+    """
+    years = f"array(year(order_date), year(order_date + {horizon}))"
+    used = Scratch(orders.sparkSession).save(orders.groupBy("country", F.expr(f"{years} AS years")).count())
+    spanned = used.selectExpr("explode(years) AS year").selectExpr("collect_set(year)").first()[0]
+    countries = used.groupBy(F.col("country").alias("country_code")).agg(F.sum("count").alias("order_rows"))
+    has_calendar = f"coalesce({is_among('country_code', {rule['country_code'] for rule in _rules()})}, false)"
+    listed = holidays_in(orders.sparkSession, spanned).join(countries.where(has_calendar), "country_code", "left")
+    return listed.unionByName(countries.where(f"NOT {has_calendar}"), allowMissingColumns=True).selectExpr(
+        "country_code",
+        "holiday_date",
+        "holiday_name",
+        f"endswith(holiday_name, '{OBSERVED}') AS is_observed",
+        f"{has_calendar} AS has_calendar",
+        "coalesce(order_rows, 0) AS order_rows",
     )
 
 
-def _entry(holiday: Holiday) -> str:
-    codes = holiday.countries.split()
-    codes += [OTHER_CODES[code] for code in codes if code in OTHER_CODES]
-    name, listed = literal(holiday.name), literal(" ".join(codes))
-    return f"struct({name} AS name, {holiday.day} AS day, {listed} AS codes, {holiday.since} AS since)"
+def _with_observed_days(holidays: DataFrame) -> DataFrame:
+    """Go through each country's year in order, so that two holidays on one weekend get two different days."""
+    country, day = "country_code", "own.holiday_date"
+    is_due = f"""own.is_replaced AND weekday({day}) >= CASE WHEN {is_among(country, AFTER_SUNDAY)} THEN 6
+        WHEN {is_among(country, NEAREST_WEEKDAY + NEXT_WEEKDAY)} THEN 5 END"""
+    is_free = "weekday(other) < 5 AND NOT array_contains(taken.holiday_date, other)"
+    observed = f"""if({is_among(country, NEAREST_WEEKDAY)}, {day} + if(weekday({day}) = 5, -1, 1),
+        filter(transform(sequence(1, 14), later -> {day} + later), other -> {is_free})[0])"""
+    addition = f"struct({observed} AS holiday_date, own.holiday_name || '{OBSERVED}' AS holiday_name, false AS is_replaced)"
+    layout = "array<struct<holiday_date date, holiday_name string, is_replaced boolean>>"
+    with_all = f"aggregate(filter(days, own -> {is_due}), CAST(days AS {layout}), (taken, own) -> taken || array({addition}))"
+    days = F.sort_array(F.collect_list(F.struct("holiday_date", "holiday_name", "is_replaced"))).alias("days")
+    yearly = holidays.groupBy(country, F.year("holiday_date")).agg(days)
+    return yearly.selectExpr(country, f"inline({with_all})").drop("is_replaced")
+
+
+def _anchors(year: int) -> Iterator[dict]:
+    """The days of a year from which the rules count."""
+    days = [("year", date(year, 1, 1)), ("easter", easter(year)), ("orthodox", easter(year, EASTER_ORTHODOX))]
+    islamic_year = (year - _HIJRA.year) * 10_957 // 10_631
+    for passed in range(islamic_year - 2, islamic_year + 3):
+        new_year = _HIJRA.toordinal() + 354 * passed + (11 * passed + 14) // 30
+        days += [(feast, date.fromordinal(new_year + before)) for feast, before in _FEAST_DAYS.items()]
+    return ({"anchor": name, "anchor_date": day} for name, day in days if day.year == year)
+
+
+def _rules() -> Iterator[dict]:
+    for line in (files(__package__) / "holiday_rules.txt").read_text(encoding="utf-8").splitlines():
+        if not line or line.startswith("#"):
+            continue
+        when, name, countries = map(str.strip, line.split("|"))
+        day = _DAY.fullmatch(when)
+        rule = {
+            "holiday_name": name,
+            "anchor": day["feast"] or "year",
+            "months": int(day["month"] or 1) - 1,
+            "days": int(day["days"] or int(day["day"]) - 1),
+            "weekday": day["weekday"],
+        }
+        for code, exempt, since in re.findall(r"([A-Z]{2})(!?)(?:>(\d+))?", countries):
+            for each in {code, OTHER_CODES.get(code, code)}:
+                yield {**rule, "country_code": each, "since": int(since or 0), "is_replaced": not exempt}
