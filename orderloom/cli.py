@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from orderloom.operators.forecasting import ADDITIVE, BOOSTED_TREES, RANDOM_FORE
 from orderloom.operators.lookups import COUNTRY, PRODUCT, Lookup
 from orderloom.outcome import ERROR, SUCCESS, Outcome, job, log
 from orderloom.plans import forecast
+from orderloom.plans.archive import ARCHIVE_TABLE, publish_run
 from orderloom.plans.file_loads import append_strict, quarantine
 from orderloom.plans.full_run import run_all
-from orderloom.plans.ingest import ingest, ingest_lookups
+from orderloom.plans.ingest import ingest, ingest_lookups, name_in_sql
 from orderloom.plans.loads import WRITE_MODES, WRITE_TRUNCATE, MonthlyLayout, clean_table
 from orderloom.plans.merges import merge_catalog_changes, merge_order_messages
 from orderloom.plans.reports import RUNS_TABLE, archive_forecast, write_charts, write_digest
-from orderloom.plans.transform import FACT_TABLE, transform
+from orderloom.plans.transform import FACT_TABLE, refresh_lookups, transform
 from orderloom.queries.catalog import QUERIES, overview
 from orderloom.session import build_session
 from orderloom.sources.landing import list_objects
@@ -54,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _ingest(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Validate and clean landed CSV files, and load each as a table."""
     objects = list_objects(warehouse.spark, options.landing).where(F.col("object_name").startswith(options.prefix))
-    settings = {"only_new": options.only_new, "in_catalog": options.in_catalog, **_cell_rules(options)}
+    settings = {name: getattr(options, name) for name in ("only_new", "retry_errors", "in_catalog")} | _cell_rules(options)
     return {"ingest": ingest(warehouse, objects, options.dataset, options.table, **settings)}
 
 
@@ -64,9 +66,15 @@ def _lookups(warehouse: Warehouse, options: Namespace) -> Outcomes:
     return {"lookups": ingest_lookups(warehouse, options.landing, lookups=lookups, **_cell_rules(options))}
 
 
+def _name(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Give tables that were loaded from files a name in SQL."""
+    return {"name": name_in_sql(warehouse, options.tables or None, options.dataset)}
+
+
 def _append(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Append the flawless CSV files to one table, and refuse the others whole."""
-    return {"append": append_strict(warehouse, options.landing, options.table, options.dataset, options.batch)}
+    target = options.table, options.dataset, options.batch, options.columns
+    return {"append": append_strict(warehouse, options.landing, *target)}
 
 
 def _quarantine(warehouse: Warehouse, options: Namespace) -> Outcomes:
@@ -91,8 +99,13 @@ def _merge_catalog(warehouse: Warehouse, options: Namespace) -> Outcomes:
 
 def _transform(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Merge the raw tables, apply the lookups and load the fact table."""
-    settings = {"raw": options.raw, "dw": options.dw, "write_mode": options.write_mode, "layout": options.monthly}
-    return {"transform": transform(warehouse, options.table, lookups=_chosen_lookups(options), **settings)}
+    settings = {"raw": options.raw, "dw": options.dw, "write_mode": options.write_mode}
+    return {"transform": transform(warehouse, options.table, **settings, **_fact_layout(options))}
+
+
+def _refresh(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Load new editions of the lookups, and bring the fact table up to date with them."""
+    return {"refresh": refresh_lookups(warehouse, options.landing, options.table, **_fact_layout(options))}
 
 
 def _forecast(warehouse: Warehouse, options: Namespace) -> Outcomes:
@@ -117,6 +130,12 @@ def _forecast(warehouse: Warehouse, options: Namespace) -> Outcomes:
     return outcomes
 
 
+def _archive(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Forecast as of a day, and keep the result as a run in an archive."""
+    series = forecast.Series(options.by, horizon=options.horizon)
+    return {"archive": publish_run(warehouse, options.source, options.run_date, series, options.table)}
+
+
 def _chart(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Store the line and range of a forecast table or view as chart data."""
     return {"chart": write_charts(warehouse, options.source, options.by)}
@@ -146,7 +165,7 @@ def _run(warehouse: Warehouse, options: Namespace) -> Outcomes:
 
 def _watch(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Clean and load each CSV file as it arrives."""
-    watch_landing(warehouse, options.landing, every=options.every).awaitTermination()
+    watch_landing(warehouse, options.landing, every=options.every, columns=options.columns).awaitTermination()
     return {"watch": Outcome(status=SUCCESS, message="The files that were present are loaded.")}
 
 
@@ -169,6 +188,10 @@ def _cell_rules(options: Namespace) -> dict[str, Sequence[str]]:
     return {"text_columns": options.text_columns, "null_markers": markers}
 
 
+def _fact_layout(options: Namespace) -> dict[str, object]:
+    return {"lookups": _chosen_lookups(options), "layout": options.monthly, "columns": options.columns}
+
+
 def _chosen_lookups(options: Namespace) -> tuple[Lookup, Lookup]:
     return replace(COUNTRY, table=options.country_table), replace(PRODUCT, table=options.product_table)
 
@@ -204,6 +227,7 @@ def _add_file_commands(command: AddCommand) -> None:
     option("--dataset", default=RAW)
     option("--table", help="load into this table instead of the one named after the file")
     option("--only-new", action="store_true", help="leave out the files that an earlier run processed")
+    option("--retry-errors", action="store_true", help="with --only-new: try all files again that failed")
     option("--in-catalog", nargs="+", default=(), metavar="TABLE", help="tables to make readable from SQL too")
     _add_cell_rules(option)
 
@@ -211,17 +235,23 @@ def _add_file_commands(command: AddCommand) -> None:
     option("landing", help="folder or file")
     _add_cell_rules(option)
 
+    option = command("name", _name)
+    option("tables", nargs="*", metavar="TABLE", help="by default, all")
+    option("--dataset", default=RAW)
+
     option = command("append", _append)
     option("landing", help="folder or file")
     option("table")
     option("--dataset", default=RAW)
     option("--batch", help="a name that makes this append safe to repeat")
+    _add_columns(option)
 
     option = command("quarantine", _quarantine)
     option("landing", help="folder or file")
 
     option = command("watch", _watch)
     option("landing", help="folder")
+    _add_columns(option)
     option("--every", help='keep running, at an interval such as "1 minute"')
 
 
@@ -230,13 +260,26 @@ def _add_cell_rules(option: Callable[..., object]) -> None:
     option("--not-null", nargs="+", default=(), metavar="TEXT", help="null markers to take as values, such as NA")
 
 
+def _add_columns(option: Callable[..., object]) -> None:
+    option("--columns", nargs="+", default=(), metavar="COLUMN", help="columns of files to keep beside the standard ones")
+
+
+def _add_fact_layout(option: Callable[..., object]) -> None:
+    option("--table", default=FACT_TABLE)
+    option("--monthly", action="store_const", const=MonthlyLayout(), help="divide the table by month")
+    _add_columns(option)
+
+
 def _add_warehouse_commands(command: AddCommand) -> None:
     option = command("transform", _transform)
     option("--raw", default=RAW, help="dataset of the source tables")
     option("--dw", default=DW, help="dataset of the lookups and the fact table")
-    option("--table", default=FACT_TABLE)
     option("--write-mode", default=WRITE_TRUNCATE, choices=WRITE_MODES)
-    option("--monthly", action="store_const", const=MonthlyLayout(), help="divide the table by month")
+    _add_fact_layout(option)
+
+    option = command("refresh", _refresh)
+    option("landing", help="folder of the lookup files")
+    _add_fact_layout(option)
 
     option = command("clean", _clean)
     option("tables", nargs="+", metavar="TABLE")
@@ -266,13 +309,20 @@ def _add_analytics_commands(command: AddCommand) -> None:
     option("--amount-column", default=series.amount_column)
     option("--horizon", type=int, default=series.horizon, help="days ahead")
     option("--holiday-country", help="country code whose holidays the additive model uses")
-    option("--calendar", help="DATASET.TABLE of the holidays; the built-in one knows the US and much of Europe")
+    option("--calendar", help="DATASET.TABLE of the holidays; the built-in one knows Europe and the US")
     option("--extras", nargs="+", default=(), metavar="COLUMN", help="further columns for the regression")
     option("--carry-forward", action="store_true", help="with --model regression: extras keep their last values")
     option("--archive", nargs="?", const=RUNS_TABLE, metavar="TABLE", help="also keep the forecast as a run")
     option("--table", help="name of the forecast table; for both models it must hold {model}")
     option("--view", help="name of its view, likewise")
 
+    option = command("archive", _archive)
+    option("run_date", type=date.fromisoformat, help="the last day of history to use")
+    option("--source", default=f"{DW}.{FACT_TABLE}", help="DATASET.TABLE of the orders")
+    option("--by", nargs="*", default=("product",), metavar="COLUMN", help="the keys of the series")
+    option("--horizon", type=int, default=series.horizon, help="days ahead")
+    option("--table", default=ARCHIVE_TABLE)
+
     option = command("chart", _chart)
     option("source", help="DATASET.NAME of a forecast table or view")
     option("--by", nargs="+", default=(), metavar="COLUMN", help="one chart per value of these columns")

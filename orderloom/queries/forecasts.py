@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.backtests import SCORED_MODELS
 from orderloom.operators.forecasting import BOOSTED_TREES, FORECAST_VALUES, RANDOM_FOREST
-from orderloom.operators.series import daily_totals
+from orderloom.operators.series import daily_totals, dated_amounts
 from orderloom.plans import forecast
+from orderloom.plans.archive import publish_run, scored_runs
 from orderloom.plans.forecast import ForecastOutcome, Series
 from orderloom.plans.full_run import FORECAST_TABLE, run_all
 from orderloom.plans.reports import run_report
-from orderloom.plans.transform import FACT_TABLE
-from orderloom.queries.inputs import LOOKUP_TABLES, Inputs
+from orderloom.plans.transform import FACT_TABLE, transform
+from orderloom.queries.inputs import LOOKUP_TABLES, SHOP_TABLES, Inputs
 from orderloom.queries.landing import ORDER_FOLDER
 from orderloom.sources.schemas import FORECAST, ORDERS
-from orderloom.warehouse.datasets import ANALYTICS, DW, OPS, Warehouse
+from orderloom.warehouse.datasets import ANALYTICS, DW, OPS, RAW, Warehouse
 
 BY_COUNTRY = Series(keys=("country",))
 BY_PRODUCT = Series(keys=("product",))
+ARCHIVED_RUNS = (date(2025, 5, 16), date(2025, 5, 31))
 
 
 def forecast_additive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def forecast_reconciled_by_country(spark: SparkSession, data_dir: str) -> DataFr
     """Each country 30 days ahead, adjusted so that the countries add up to the forecast of the total.
 
     Each country and future day is a row. ``base_forecast`` is what the country's model said by itself, and
-    ``total_forecast`` is what the day's rows add up to.
+    ``total_forecast`` is what the day's rows add up to. No country is forecast to sell less than nothing.
     """
     outcome = forecast.forecast_reconciled(Warehouse.scratch(spark), Inputs(spark, data_dir).shop_orders(), BY_COUNTRY)
     return _published(outcome, "country", "forecast_date", *FORECAST_VALUES, "base_forecast", "total_forecast")
@@ -150,7 +154,7 @@ def forecast_global_boosted_by_product(spark: SparkSession, data_dir: str) -> Da
 def forecast_global_forest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product 30 days ahead from one random forest over all products.
 
-    The counterpart of the boosted model, trained by MLlib on the same features.
+    The counterpart of the boosted model, trained on the same rows and features.
     """
     return _pooled(spark, data_dir, RANDOM_FOREST)
 
@@ -188,10 +192,40 @@ def landing_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for outcome in run_all(warehouse, inputs.landing(ORDER_FOLDER), run_id="first").values():
         outcome.raise_on_failure()
     published = warehouse.table(ANALYTICS, FORECAST_TABLE).read_or_empty(FORECAST)
-    history = daily_totals(warehouse.table(DW, FACT_TABLE).read_or_empty(ORDERS))
+    history = daily_totals(warehouse.table(DW, FACT_TABLE).read_or_empty(ORDERS), plain_dates=True)
     return published.join(history.toDF("forecast_date", "actual_sales", "fact_rows"), "forecast_date", "left")
 
 
+def timed_orders_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the shops' dated orders with the feed's timed ones, and forecast the daily sales of all.
+
+    The fact table keeps the times of day, and each counts for its UTC day. Each history day and each of the next 30 is
+    a row; ``dated_rows`` and ``timed_rows`` tell where the day's ``actual_sales`` came from.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse(raw=SHOP_TABLES)
+    messages = inputs.table("order_feed").distinct().withColumnRenamed("ordered_at", "order_date")
+    warehouse.table(RAW, "order_feed").replace(messages)
+    transform(warehouse, lookups=(), columns=["message_id"]).raise_on_failure()
+    facts = warehouse.table(DW, FACT_TABLE).read_or_empty(messages.schema)
+    published = _published(forecast.forecast_additive(warehouse, facts), "forecast_date", *FORECAST_VALUES, "actual_sales")
+    origins = F.count_if(F.isnull("message_id")).alias("dated_rows"), F.count("message_id").alias("timed_rows")
+    history = dated_amounts(facts, ["message_id"]).groupBy(F.col("ds").alias("forecast_date")).agg(*origins)
+    return published.join(history, "forecast_date", "left")
+
+
+def forecast_archive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every product's forecast as of two days in May 2025, and score both runs against what followed.
+
+    Each product, ``run_date`` and one of the next 30 days is a row, read back from the archive. It repeats its run's
+    ``rmse`` over the ``days_scored``, which are those that had sales.
+    """
+    orders, warehouse = Inputs(spark, data_dir).shop_orders(), Warehouse.scratch(spark)
+    for run_date in ARCHIVED_RUNS:
+        publish_run(warehouse, orders, run_date, BY_PRODUCT).raise_on_failure()
+    return scored_runs(warehouse, orders, BY_PRODUCT)
+
+
 def _pooled(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
     orders = Inputs(spark, data_dir).shop_orders()
     outcome = forecast.forecast_pooled(Warehouse.scratch(spark), orders, BY_PRODUCT, model_type=model_type)

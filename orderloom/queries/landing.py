@@ -11,7 +11,7 @@ from orderloom.operators import audit, csv_profiles, csv_rows
 from orderloom.operators.changes import label_actions
 from orderloom.operators.lookups import PRODUCT
 from orderloom.plans.file_loads import append_strict, load_typed_rows, quarantine
-from orderloom.plans.ingest import ingest, ingest_lookups
+from orderloom.plans.ingest import ingest, ingest_lookups, name_in_sql
 from orderloom.plans.merges import merge_catalog_changes
 from orderloom.queries.inputs import Inputs
 from orderloom.sources.csv_files import read_pieces
@@ -45,14 +45,14 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lookup files into ``dw``, and read their keys and names back. These columns stay text.
+    """Load the lookup files into ``dw``, and read back the text of their keys and names.
 
     Each stored row comes back under its ``target_table``, with nulls for the columns that its file doesn't have.
     Cleaning is that of any ingest, so a key may still occur twice, and the code ``NA`` is lost as a null.
     """
     shown = ("country_code", "country_name", "product", "category")
     warehouse = Warehouse.scratch(spark)
-    ingest_lookups(warehouse, Inputs(spark, data_dir).landing(LOOKUP_FOLDER), text_columns=shown).raise_on_failure()
+    ingest_lookups(warehouse, Inputs(spark, data_dir).landing(LOOKUP_FOLDER)).raise_on_failure()
     return warehouse.file_tables(DW).read_texts(shown)
 
 
@@ -82,6 +82,18 @@ def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("target_table", "object_name", row_count, action.otherwise("kept").alias("action"))
 
 
+def raw_tables_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every loaded table a name in SQL, and describe the columns that SQL then shows.
+
+    Each table and header cell is a row, with the column's type, its rows and distinct values, and for numbers their
+    sum. All figures are taken from the stored rows.
+    """
+    warehouse = Warehouse.scratch(spark)
+    ingest(warehouse, Inputs(spark, data_dir).landing()).raise_on_failure()
+    name_in_sql(warehouse).raise_on_failure()
+    return warehouse.file_tables(RAW).describe_columns()
+
+
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall status that an ingest of each landing folder has.
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import with_calendar_features
 from orderloom.operators import backtests, features, forecasting, seasonal
 from orderloom.operators.lookups import COUNTRY, PRODUCT, daily_totals_by_label
-from orderloom.operators.series import daily_totals, dated_amounts, future_days, readiness
+from orderloom.operators.series import HORIZON, daily_totals, dated_amounts, future_days, readiness
 from orderloom.operators.stacking import stack
 from orderloom.queries.inputs import ORDER_TABLES, Inputs
+from orderloom.sources.holidays import calendar_for
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import measure
 
 
@@ -84,6 +86,15 @@ def series_decomposition_by_category(spark: SparkSession, data_dir: str) -> Data
     return parts.select("category", "ds", "y", "trend", "weekly", "yearly", "remainder")
 
 
+def national_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built-in holidays of Europe and the United States, for the years that the orders and their forecasts span.
+
+    Each country, day and holiday is a row; ``is_observed`` marks a day off for a holiday on a weekend. A country value
+    of the orders without a calendar has one row, with ``has_calendar`` false and the ``order_rows`` that it concerns.
+    """
+    return calendar_for(Inputs(spark, data_dir).shop_orders(), HORIZON)
+
+
 def holiday_effects_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each holiday lifts or lowers its country's sales beyond trend and seasons.
 
@@ -136,9 +147,9 @@ def backtest_rolling_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     One hold-out can be luck; six show whether the closed-form model suits a product. Each product and ``cutoff`` with
     days on both sides is a row.
     """
-    orders = Inputs(spark, data_dir).shop_orders()
-    last_day = dated_amounts(orders).agg(F.max("ds")).first()[0]
-    return backtests.rolling_origin(daily_totals(orders, ["product"]), ["product"], last_day)
+    daily = daily_totals(Inputs(spark, data_dir).shop_orders(), ["product"]).drop("order_rows")
+    daily, seen = Scratch(spark).save_observed(daily, F.max("ds").alias("last_day"))
+    return backtests.rolling_origin(daily, ["product"], seen["last_day"])
 
 
 def boosting_round_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from orderloom.functions.sql import exprs, literal
 from orderloom.functions.values import finite_sum
 from orderloom.operators import lookups
 from orderloom.operators.changes import INSERTED, UNCHANGED, UPDATED
-from orderloom.operators.feed import MESSAGE_ORDER
-from orderloom.operators.stacking import stack, stack_named, union_all
+from orderloom.operators.stacking import stack, stack_named
 from orderloom.plans import loads
 from orderloom.plans.merges import TOTALS_TABLE, add_to_daily_totals, merge_order_messages
-from orderloom.plans.transform import FACT_TABLE, transform
+from orderloom.plans.transform import FACT_TABLE, refresh_lookups, transform
 from orderloom.queries.inputs import LOOKUP_TABLES, ORDER_TABLES, SHOP_TABLES, Inputs
+from orderloom.queries.landing import LOOKUP_FOLDER
 from orderloom.sources.schemas import ORDERS
-from orderloom.warehouse.datasets import ANALYTICS, DW, Warehouse
+from orderloom.warehouse.datasets import ANALYTICS, DW, OPS, Warehouse
 
 # The loads that show each write mode, and one mode that doesn't exist.
 WRITE_MODE_STEPS = (
@@ -52,12 +52,10 @@ def warehouse_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     and sales of the step before.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    table, reports = warehouse.table(DW, "orders"), []
+    table, reports = warehouse.table(DW, "orders"), warehouse.table(OPS, "load_reports")
     for step, (source, mode) in enumerate(WRITE_MODE_STEPS, 1):
         outcome = loads.load_table(warehouse, inputs.table(source), table.name, write_mode=mode)
-        # Naming the files pins the table as it is now. Spark would take two scans of its folder for the same.
-        stored = spark.read.schema(ORDERS).parquet(*table.read_or_empty(ORDERS).inputFiles())
-        report = stored.selectExpr(
+        report = table.read_or_empty(ORDERS).selectExpr(
             f"{step} AS step",
             f"{literal(mode)} AS write_mode",
             f"{literal(outcome.status)} AS status",
@@ -66,7 +64,7 @@ def warehouse_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{finite_sum('total_amount')} AS table_amount",
         )
         reports.append(report)
-    return union_all(reports)
+    return reports.read()
 
 
 def warehouse_monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +87,34 @@ def warehouse_monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().groupBy(loads.MONTH_COLUMN).agg(*figures)
 
 
+def warehouse_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the fact table up to date with the landed lookups, and show how sales move between their labels.
+
+    Each country name and each category that the fact table has before or after is a row, with its rows and sales in
+    both states. Totals change too where a lookup now repeats other keys than it did.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse(raw=SHOP_TABLES, dw=LOOKUP_TABLES)
+    facts = warehouse.table(DW, FACT_TABLE)
+    transform(warehouse).raise_on_failure()
+    before = facts.read_or_empty(ORDERS)
+    refresh_lookups(warehouse, inputs.landing(LOOKUP_FOLDER)).raise_on_failure()
+    labels = {lookups.COUNTRY: "country_name", lookups.PRODUCT: "category"}
+    return lookups.label_shifts(before, facts.read_or_empty(ORDERS), labels)
+
+
 def order_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new and corrected orders into the stored ones, and return all with each row's action.
 
     An order is known by its source and id. Its latest message takes the place of its stored rows (``updated``) or adds
-    it (``inserted``); all other rows are ``unchanged``. Messages without an id are set aside.
+    it (``inserted``); all other rows are ``unchanged``. Messages without an id are set aside. The orders are stored by
+    month, and only the months that lose or gain a row are rewritten.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     table = warehouse.table(DW, "orders")
-    table.replace(stack_named(inputs.tables(*SHOP_TABLES), "source"))
+    table.replace(*loads.MonthlyLayout().arrange(stack_named(inputs.tables(*SHOP_TABLES), "source")))
     merge_order_messages(warehouse, inputs.table("order_feed"), table.name).raise_on_failure()
-    return table.read().drop(*MESSAGE_ORDER).fillna({"action": UNCHANGED})
+    return table.read().select("source", *ORDERS.names, "action").fillna({"action": UNCHANGED})
 
 
 def daily_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +126,8 @@ def daily_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     add_to_daily_totals(warehouse, inputs.shop_orders(), batch="shops").raise_on_failure()
     add_to_daily_totals(warehouse, inputs.table("reseller_orders"), batch="reseller").raise_on_failure()
-    action = F.when(~F.array_contains("batches", "reseller"), UNCHANGED).when(F.size("batches") == 1, INSERTED)
+    is_touched = F.array_contains("recent_batches", "reseller") & (F.col("added_rows") > 0)
+    action = F.when(~is_touched, UNCHANGED).when(F.col("added_rows") == F.col("order_rows"), INSERTED)
     totals = warehouse.table(ANALYTICS, TOTALS_TABLE).read()
     return totals.select("product", "ds", "y", "order_rows", action.otherwise(UPDATED).alias("action"))
 
