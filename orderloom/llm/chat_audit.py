@@ -1,4 +1,4 @@
-"""Reading formatted conversations back, to prove that they hold the turns they were made of and train on the right text."""
+"""Reading formatted conversations back, to prove that they hold their turns and train on the right text."""
 
 from __future__ import annotations
 

@@ -87,7 +87,7 @@ def apply_host_verdicts(checked: DataFrame, hosts: Measured, *, host: str = "sou
     A row whose host is null or was not judged has no rate, and only the base rules apply to it. Columns of the two
     names are replaced. No rows give no rows.
     """
-    rows = checked.select(F.col(quote(host)).alias("host"), F.struct(checked.drop("host_rate", "kept")["*"]).alias("row"))
+    rows = checked.drop("host_rate", "kept").select(F.col(quote(host)).alias("host"), F.struct("*").alias("row"))
     judged = join_measured(rows, hosts.select("host", "host_rate", "host_kept"), ["host"], nulls_match=False)
     return judged.selectExpr("row.*", "host_rate", "NOT row.base_failed AND coalesce(host_kept, true) AS kept")
 

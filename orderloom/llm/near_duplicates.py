@@ -131,7 +131,8 @@ class _Linker:
         shingles = texts.select("doc_id", F.explode(shingles_of(F.col("text"), self._similarity)).alias("shingle"))
         holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
         own = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
-        single_text = texts.groupBy("doc_id").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).where("texts = 1")
+        # The count would be too high for a key under which there are several texts.
+        single_text = texts.select("doc_id", F.xxhash64("text")).distinct().groupBy("doc_id").count().where("count = 1")
         counted = _join(mixed.frame, self._save(own.join(single_text, "doc_id", "left_semi")), "doc_id", "left")
         private = F.coalesce("own", F.lit(0))
         most_common = F.col("n_shingles") - private

@@ -21,6 +21,7 @@ from orderloom.session import ship_code_with_tasks, task_count
 from orderloom.sources.scratch import Scratch
 
 RESULT = "query_id long, rank int, vec_id long, score double"
+FOUND = "query_id long, probe int, vec_id long, score double"
 LEAST_SAMPLE_PER_PARTITION = 32
 # The components of the stored vectors, and of the queries, that one task holds; and the scores that it holds at once.
 BLOCK_COMPONENTS = 1 << 19
@@ -126,9 +127,7 @@ def _best_found(index: PartitionIndex, queries: DataFrame, k: int, probes: int)
     )
     meeting, tasks = ("part", "stored_block", "visit_block"), task_count(queries.sparkSession)
     visits, stored = (side.repartition(tasks, *meeting).groupBy(*meeting) for side in (visits, stored))
-    found = visits.cogroup(stored).applyInArrow(
-        lambda visitors, residents: _rerank(visitors, residents, k), "query_id long, probe int, vec_id long, score double"
-    )
+    found = visits.cogroup(stored).applyInArrow(lambda visitors, residents: _rerank(visitors, residents, k), FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 

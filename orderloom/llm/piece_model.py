@@ -51,7 +51,7 @@ class PieceModel:
 
     def surfaces(self) -> list[bytes]:
         """What each id stands for in a text: nothing if it is a control piece, and U+FFFD if it is the unknown one."""
-        special = {CONTROL: "", UNKNOWN: "�"}
+        special = {CONTROL: "", UNKNOWN: "\N{REPLACEMENT CHARACTER}"}
         return [
             bytes.fromhex(piece[3:5]) if kind == BYTE else special.get(kind, piece).replace(SPACE_MARKER, " ").encode()
             for piece, kind in zip(self.pieces, self.kinds)

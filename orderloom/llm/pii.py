@@ -221,8 +221,8 @@ def mask_personal_data(docs: DataFrame, *, text: str = "text", min_score: float
 def _recognize(text: Column, recognizer: Recognizer) -> Column:
     def scored(match: Column) -> Column:
         nearby = F.concat_ws(" ", match["before"], match["after"])
-        points = recognizer.points + _worth(nearby, recognizer.support, SUPPORT) - _worth(nearby, recognizer.doubt, DOUBT)
-        return span(match, recognizer.kind, F.least(points, F.lit(100)) / 100)
+        context = _worth(nearby, recognizer.support, SUPPORT) - _worth(nearby, recognizer.doubt, DOUBT)
+        return span(match, recognizer.kind, F.least(recognizer.points + context, F.lit(100)) / 100)
 
     proposed = matches(text, recognizer.pattern)
     if confirm := recognizer.confirm:

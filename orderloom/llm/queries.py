@@ -19,7 +19,7 @@ from orderloom.llm.pii import find_personal_data
 from orderloom.llm.secret_scan import SHAPES, find_secrets
 from orderloom.llm.spans import listing, of_kinds
 from orderloom.llm.tokens import tokenizer_file
-from orderloom.llm.unigram import decode_pieces, encode_pieces
+from orderloom.llm.unigram import encode_pieces
 from orderloom.llm.warc import read_records, write_archive
 from orderloom.sources.files import Files
 from orderloom.sources.scratch import Scratch

@@ -5,8 +5,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 )
 , shingles AS (
-    SELECT DISTINCT doc_id, unnest(if(len(words) < 2, words, [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]))
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest(if(len(words) < 2, words, [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS shingle
     FROM worded
 )
 , sizes AS (SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id)

@@ -20,9 +20,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "12 34 !?",
-    "  Two words  stay\x1f together \n\n",
-    "﻿École ÉCOLE école \U0001f600 İstanbul ▁ é \x00 語",
-    "it's  we'll\t 'd .a,b. <|endoftext|> \u0085 　x",
+    "  Two\u00a0words\u2003 stay\x1f together \n\n",
+    "\ufeffÉcole ÉCOLE école \U0001f600 İstanbul ▁ e\u0301 \x00 語",
+    "it's  we'll\t 'd .a,b. <|endoftext|> \u0085 \u3000x",
 ]
 
 

@@ -14,7 +14,7 @@ from orderloom.llm.chat_templates import Turn, escape, marked_turns, parse_marke
 from tests.llm.corpus import by_id, jumbles, table
 from tests.support import assert_same_rows
 
-HOSTILE = jumbles(["\\", "#", "###", " Assistant: ", "</turn>", "<", "/turn>", "\n", ":", "a", "b", "\U0001f600"], 900, 8)
+HOSTILE = jumbles([*"\\#<\n:ab\U0001f600", "###", " Assistant: ", "</turn>", "/turn>"], 900, 8)
 DIALOGUE = [Turn("user", "a"), Turn("assistant", "<think>hm</think> b"), Turn("user", ""), Turn("assistant", "b\n")]
 
 
@@ -78,9 +78,12 @@ def test_a_template_that_drops_earlier_reasoning_ends_a_sample_there():
 
 
 def test_a_template_that_counts_its_turns_rewrites_every_time(spark):
+    def counting(turns):
+        return f"{len(turns)}:" + "|".join(turn.text for turn in turns)
+
     rows = conversations(spark, [(1, number, *turn) for number, turn in enumerate(DIALOGUE)])
 
-    samples = by_id(format_conversations(rows, lambda turns: f"{len(turns)}:" + "|".join(t.text for t in turns)), "sample")
+    samples = by_id(format_conversations(rows, counting), "sample")
 
     assert [sample["rewritten"] for sample in samples] == [True, True, True, False]
     trained = [sample["text"][span["start"] : span["end"]] for sample in samples for span in sample["loss_spans"]]

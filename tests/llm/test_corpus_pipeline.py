@@ -37,6 +37,11 @@ def corpus(spark):
     return documents(spark, texts, lang=labels, source=hosts, n_chars=pa.nulls(len(texts), pa.int64()), kept=stages)
 
 
+def survivors(corpus):
+    clean = by_id(corpus.where("kept IS NULL"))
+    return {doc["doc_id"]: doc["text"].replace("ann@mail.example", "[EMAIL]") for doc in clean}
+
+
 def test_each_stage_drops_its_cases_and_nothing_else(spark, corpus, tmp_path):
     docs, planted = corpus.union(corpus.where("doc_id = 5")), by_id(corpus)
     gone = set()
@@ -47,7 +52,7 @@ def test_each_stage_drops_its_cases_and_nothing_else(spark, corpus, tmp_path):
         assert docs.dtypes == corpus.dtypes
         assert {doc["doc_id"] for doc in by_id(docs)} == {doc["doc_id"] for doc in planted if doc["kept"] not in gone}
 
-    texts = [doc["text"].replace("ann@mail.example", "[EMAIL]") for doc in planted if doc["kept"] is None]
+    texts = survivors(corpus).values()
     assert [(doc["text"], doc["n_chars"]) for doc in by_id(docs)] == [(text, len(text)) for text in texts]
 
 
@@ -59,8 +64,7 @@ def test_a_run_packs_the_masked_texts_that_are_left(spark, corpus, tmp_path):
     for piece in by_id(corpus_pipeline.run(spark, str(tmp_path))):
         tokens[piece["doc_id"]] += piece["length"]
 
-    left = {doc["doc_id"]: doc["text"].replace("ann@mail.example", "[EMAIL]") for doc in by_id(corpus) if not doc["kept"]}
-    assert tokens == {key: len(tokenizer.encode(text)) + 1 for key, text in left.items()}
+    assert tokens == {key: len(tokenizer.encode(text)) + 1 for key, text in survivors(corpus).items()}
 
 
 def test_no_documents_give_no_pieces(spark, corpus, tmp_path):

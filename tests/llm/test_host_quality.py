@@ -29,7 +29,7 @@ def test_the_query_matches_its_statement(spark, data_dirs):
 
 @pytest.mark.parametrize("count", [0, 300])
 def test_the_query_matches_its_statement_on_odd_texts_and_on_none(spark, tmp_path, count):
-    texts = [*ODD_TEXTS, *jumbles(["a b c ", "a b c\n", "é\n", "\r\n", " \n", "#", "\x0b", " "], 300)][:count]
+    texts = [*ODD_TEXTS, *jumbles(["a b c ", "a b c\n", "é\n", "\r\n", " \n", "#", "\x0b", "\u00a0"], 300)][:count]
     sources = pa.array(random.Random(2).choices(["a", "b", "c", None], k=count), pa.string())
     documents(spark, texts, source=sources).write.parquet(f"{tmp_path}/documents.parquet")
 
@@ -61,8 +61,9 @@ def test_a_large_bad_host_loses_its_good_documents_but_an_unlucky_small_one_does
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     chance = np.random.default_rng(3)
     sizes = chance.integers(1, 60, 20_000)
+    failures = chance.binomial(sizes, chance.beta(2, 8, len(sizes)))
 
-    prior = estimate_prior(table(spark, documents=sizes, failures=chance.binomial(sizes, chance.beta(2, 8, len(sizes)))))
+    prior = estimate_prior(table(spark, documents=sizes, failures=failures))
 
     assert (prior.mean, prior.weight) == pytest.approx((0.2, 10), rel=0.1)
 

@@ -25,7 +25,7 @@ def slow_groups(texts, size):
         if group[a] != group[b] and one and 100 * len(one & other) >= 80 * len(one | other):
             low, high = sorted((group[a], group[b]))
             group = [low if each == high else each for each in group]
-    return [(number, len(shingles), first, first == number) for number, (shingles, first) in enumerate(zip(sets, group))]
+    return [(number, len(sets[number]), first, first == number) for number, first in enumerate(group)]
 
 
 def edited(chance, text, changes):
@@ -103,7 +103,8 @@ def test_components_of_long_paths_and_a_hub(spark):
     with Scratch(spark) as scratch:
         found = smallest_reachable(links, scratch).frame
 
-        assert_same_rows(found, [(9999, 5000), *((low + step, low) for low in (0, 1000, 5000) for step in range(1, 200))])
+        expected = [(low + step, low) for low in (0, 1000, 5000) for step in range(1, 200)]
+        assert_same_rows(found, [*expected, (9999, 5000)])
 
 
 def test_each_coordinate_is_the_minimum_under_a_shift_of_one_permutation():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ def slow_ids(texts, name=queries.PACKING_TOKENIZER):
 
 def slow_pieces(ids, capacity):
     """The start and the bytes of each piece."""
-    ends = range(len(ids) + 1, 0, -capacity)[::-1]
-    return [(max(end - capacity, 0), np.array([*ids, 2][max(end - capacity, 0) : end], "<u4").tobytes()) for end in ends]
+    cuts = [0, *range(len(ids) + 1, 0, -capacity)[::-1]]
+    return [(start, np.array([*ids, 2][start:end], "<u4").tobytes()) for start, end in pairwise(cuts)]
 
 
 def slow_best_two_fit(lengths, capacity):
@@ -65,7 +65,7 @@ def sequences_of(rows, capacity):
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 200_000)
-    parts = [*"    ..,,'\n\t\r\x1c\u0085  　×÷1é語\U0001f600", "the", "s", "ll", "Ωά", "яß", "<|endoftext|>"]
+    parts = [*"    ..,,'\n\t\r\x1c\u0085\u00a0\u2003\u3000×÷1é語\U0001f600", "the", "s", "ll", "Ωά", "яß", "<|endoftext|>"]
     letters = [f"a {chr(point)}b{chr(point)}." for point in range(1, 0x500)]
     texts = [*filter(None, ODD_TEXTS), *jumbles(parts, 3000), *letters]
     encode = tokenizer_encoder(tokenizer_file(name).read_text(encoding="utf-8"))
@@ -119,7 +119,7 @@ def test_odd_texts_repeated_rows_and_null_ids_come_back_from_the_sequences(spark
 
 
 def test_a_flood_of_equal_rows_with_clashing_columns_is_placed_without_broadcasts(spark, no_broadcasts):
-    lengths = [3] * 900 + list(accumulate([1] * 10))
+    lengths = [3] * 900 + list(range(1, 11))
     same = [0] * len(lengths)
     pieces = table(spark, doc_id=same, piece=same, length=lengths, offset=same, salt=same, row=same, rank=same)
 

@@ -88,7 +88,7 @@ def test_checksums_confirm_and_nearby_words_move_the_score(spark):
 
 def test_masking_changes_nothing_else(spark):
     cases = {text: text for text in ODD_TEXTS} | {
-        "﻿\U0001f600 a@b.example﻿é 10.0.0.1": "﻿\U0001f600 [EMAIL]﻿é [IP]",
+        "\ufeff\U0001f600 a@b.example\ufeffé 10.0.0.1": "\ufeff\U0001f600 [EMAIL]\ufeffé [IP]",
         f"x10.0.0.1@b.example,{CARD}!": "[EMAIL],[CARD]!",
     }
     texts = list(cases) * 2

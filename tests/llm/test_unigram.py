@@ -57,8 +57,8 @@ def test_no_cut_is_more_probable_than_the_one_found():
     texts, tiny = jumbles("abé", 200, 11), small_model(scores)
 
     def all_totals(text):
-        cuts = [score + rest for piece, score in scores.items() if text.startswith(piece) for rest in all_totals(text[len(piece) :])]
-        return cuts or [0]
+        firsts = filter(text.startswith, scores)
+        return [scores[piece] + rest for piece in firsts for rest in all_totals(text[len(piece) :])] or [0]
 
     for text, encoded in zip(texts, Viterbi(tiny)(pa.array(texts)).to_pylist()):
         ids = np.frombuffer(encoded, "<u4")
@@ -104,7 +104,7 @@ def test_ties_pieces_across_words_and_a_model_without_bytes(spark):
 
     rows = by_id(decode_pieces(encode_pieces(documents(spark, ["aaa", "a a", " é"]), tiny), tiny))
 
-    assert [(row["ids"], row["text"]) for row in rows] == [([1, 2], "aaa"), ([4], "a a"), ([3, 0], " �")]
+    assert [(row["ids"], row["text"]) for row in rows] == [([1, 2], "aaa"), ([4], "a a"), ([3, 0], " \ufffd")]
 
 
 def test_odd_ids_are_decoded_without_failing(spark, model):
@@ -113,7 +113,7 @@ def test_odd_ids_are_decoded_without_failing(spark, model):
 
     rows = by_id(decode_pieces(table(spark, doc_id=list(range(5)), ids=lists), model))
 
-    assert [row["text"] for row in rows] == ["", "", "the the", "�" * 4, "�"]
+    assert [row["text"] for row in rows] == ["", "", "the the", "\ufffd" * 4, "\ufffd"]
 
 
 def test_no_documents_give_no_rows(spark, model):
