@@ -56,8 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _ingest(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Validate and clean landed CSV files, and load each as a table."""
     objects = list_objects(warehouse.spark, options.landing).where(F.col("object_name").startswith(options.prefix))
-    settings = {name: getattr(options, name) for name in ("only_new", "retry_errors", "in_catalog")} | _cell_rules(options)
-    return {"ingest": ingest(warehouse, objects, options.dataset, options.table, **settings)}
+    settings = {name: getattr(options, name) for name in ("only_new", "retry_errors", "in_catalog")}
+    return {"ingest": ingest(warehouse, objects, options.dataset, options.table, **settings, **_cell_rules(options))}
 
 
 def _lookups(warehouse: Warehouse, options: Namespace) -> Outcomes:
@@ -261,7 +261,7 @@ def _add_cell_rules(option: Callable[..., object]) -> None:
 
 
 def _add_columns(option: Callable[..., object]) -> None:
-    option("--columns", nargs="+", default=(), metavar="COLUMN", help="columns of files to keep beside the standard ones")
+    option("--columns", nargs="+", default=(), metavar="COLUMN", help="columns to have beside the standard ones")
 
 
 def _add_fact_layout(option: Callable[..., object]) -> None:

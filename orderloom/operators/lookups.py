@@ -187,5 +187,5 @@ def _with_matches(orders: DataFrame, lookup: Lookup, entries: Measured, *labels:
 
 def _per_lookup(values: Mapping[Lookup, str], alias: str) -> str:
     """SQL that makes a row per lookup out of each row: its ``lookup_name`` and one value, as text."""
-    rows = (f"struct({literal(each.name)} AS lookup_name, string({value}) AS {alias})" for each, value in values.items())
+    rows = (f"struct({literal(lookup.name)} AS lookup_name, string({values[lookup]}) AS {alias})" for lookup in values)
     return f"inline(array({', '.join(rows)}))"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import CALENDAR_FEATURES
-from orderloom.functions.sql import exprs, quote
+from orderloom.functions.sql import exprs, literal, quote
 from orderloom.operators.backtests import best_model_forecast
 from orderloom.operators.charts import actual_and_forecast
 from orderloom.operators.features import levels_in_use, split_extras
@@ -129,7 +129,7 @@ def forecast_additive(
         else:
             holidays = f"with the holidays of {holiday_country or 'each ' + holiday_key}"
         if holiday_key:
-            statuses = partial(_statuses_with_calendar, calendar=listed, country_column=holiday_key)
+            statuses = partial(_statuses_with_calendar, calendar=listed, key=holiday_key)
     frame = additive_forecast(days, series.keys, interval_width)
     target = _Target(warehouse, orders, series, table, view)
     outcome = target.publish(frame, ADDITIVE, f"an additive model {holidays}", statuses=statuses)
@@ -231,8 +231,8 @@ def forecast_reconciled(
     The default origin is the last day with orders that does not lie in the future. Later orders are reported.
     """
     target = _Target(warehouse, warehouse.read(source), series, table, view)
-    is_late = F.col("ds") > (F.lit(origin) if origin else F.current_date())
-    figures = F.max(F.when(~is_late, F.col("ds"))).alias("last"), F.sum(F.when(is_late, F.col("order_rows"))).alias("late")
+    is_late = f"ds > {literal(origin) if origin else 'current_date()'}"
+    figures = exprs(f"max(if({is_late}, NULL, ds)) AS last", f"sum(if({is_late}, order_rows, 0)) AS late")
     daily, seen = Scratch(warehouse.spark).save_observed(series.counted(target.orders), *figures)
     origin = origin or seen["last"] or date.min
     frame = reconciled_forecast(daily, series.keys, origin, series.horizon)
@@ -335,8 +335,8 @@ def _indicator_names(frame: DataFrame, series: Series, texts: Sequence[str]) ->
     return sorted(row.feature for row in levels.collect())
 
 
-def _statuses_with_calendar(frame: DataFrame, keys: Sequence[str], calendar: Measured, country_column: str) -> DataFrame:
-    listed = calendar.frame.select(F.col("country_code").alias(country_column), F.lit(True).alias("has_calendar"))
+def _statuses_with_calendar(frame: DataFrame, keys: Sequence[str], calendar: Measured, key: str) -> DataFrame:
+    listed = calendar.frame.select(F.col("country_code").alias(key), F.lit(True).alias("has_calendar"))
     countries = calendar.narrowed(listed.distinct())
-    flagged = join_measured(series_statuses(frame, keys), countries, [country_column], nulls_match=False)
+    flagged = join_measured(series_statuses(frame, keys), countries, [key], nulls_match=False)
     return flagged.fillna({"has_calendar": False})

@@ -25,7 +25,7 @@ from orderloom.session import side_by_side
 from orderloom.sources.schemas import ORDERS
 from orderloom.sources.sizes import Measured, measure_whole
 from orderloom.warehouse.datasets import DW, RAW, Warehouse
-from orderloom.warehouse.file_tables import HOLDS_TABLE
+from orderloom.warehouse.file_tables import HOLDS_TABLE, FileTables
 from orderloom.warehouse.tables import STAGING_PREFIX, no_rows
 
 FACT_TABLE = "sales"
@@ -66,22 +66,20 @@ def transform(
     )
     keys = [lookup.order_key for lookup in lookups]
     declared = declared_columns(ORDERS.names, columns, keys, *(rows.columns for rows in sources.values()))
-    # A catalog table stands for the file table that it was made of, which would otherwise count twice.
-    left_out = f"{is_among(catalog_name_of('target_table'), names)} OR startswith(target_table, {literal(STAGING_PREFIX)})"
-    from_files = warehouse.file_tables(raw).read_stacked(declared, as_text=keys, wanted=f"NOT ({left_out})")
+    from_files = _file_sources(warehouse.file_tables(raw), declared, keys, names)
 
     def load(without: Mapping[str, str]) -> TransformOutcome:
         warnings = [*skipped, *without.values(), *missing.values()]
-        parts = [rows for name, rows in {**sources, None: from_files}.items() if rows is not None and name not in without]
+        parts = [rows for name, rows in sources.items() if name not in without] + from_files
         if not parts:
             return TransformOutcome(status=ERROR, message=f"Dataset {raw} has no rows.", warnings=warnings)
         merged = _merged(parts, columns)
-        preview = merged.take(PREVIEW_ROWS)
-        log.info("The first merged rows:\n%s", "\n".join(map(str, preview)))
+        first = merged.take(PREVIEW_ROWS)
+        log.info("The first merged rows:\n%s", "\n".join(map(str, first)))
         facts, unapplied = enrich(merged, entries)
         done = write_rows(warehouse, facts, table, dw, write_mode, layout)
         warnings += [warning for lookup, warning in unapplied.items() if lookup not in missing]
-        return TransformOutcome(status=SUCCESS, message=done.message, rows=done.rows, warnings=warnings, preview=preview)
+        return TransformOutcome(status=SUCCESS, message=done.message, rows=done.rows, warnings=warnings, preview=first)
 
     try:
         return load(without={})
@@ -153,6 +151,16 @@ def _catalog_sources(warehouse: Warehouse, dataset: str) -> tuple[list[str], dic
     return names, sources, [warning for warning in found.values() if isinstance(warning, str)]
 
 
+def _file_sources(
+    tables: FileTables, columns: Sequence[str], keys: Sequence[str], catalog_tables: Sequence[str]
+) -> list[DataFrame]:
+    """All file tables as one source, if there are any. One that a catalog table was made of would count twice."""
+    is_covered = is_among(catalog_name_of("target_table"), catalog_tables)
+    is_leftover = f"startswith(target_table, {literal(STAGING_PREFIX)})"
+    stacked = tables.read_stacked(columns, as_text=keys, wanted=f"NOT {is_covered} AND NOT {is_leftover}")
+    return [] if stacked is None else [stacked]
+
+
 def _unreadable(spark: SparkSession, sources: Mapping[str, DataFrame]) -> dict[str, str]:
     """A warning for each table that cannot be read to its end."""
 

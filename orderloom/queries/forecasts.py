@@ -208,7 +208,8 @@ def timed_orders_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFram
     warehouse.table(RAW, "order_feed").replace(messages)
     transform(warehouse, lookups=(), columns=["message_id"]).raise_on_failure()
     facts = warehouse.table(DW, FACT_TABLE).read_or_empty(messages.schema)
-    published = _published(forecast.forecast_additive(warehouse, facts), "forecast_date", *FORECAST_VALUES, "actual_sales")
+    outcome = forecast.forecast_additive(warehouse, facts)
+    published = _published(outcome, "forecast_date", *FORECAST_VALUES, "actual_sales")
     origins = F.count_if(F.isnull("message_id")).alias("dated_rows"), F.count("message_id").alias("timed_rows")
     history = dated_amounts(facts, ["message_id"]).groupBy(F.col("ds").alias("forecast_date")).agg(*origins)
     return published.join(history, "forecast_date", "left")

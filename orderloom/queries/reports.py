@@ -106,7 +106,7 @@ def forecast_calibrated_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's newest forecasts, tree models included, with an 80% range from their model's past errors.
 
     Each product, model and future day is a row. The range rests on ``ratios_seen`` earlier forecasts that looked as
-    many weeks ahead.
+    many weeks ahead. All products share these, so the range is too wide for a bestseller, whose days vary less.
     """
     inputs = Inputs(spark, data_dir)
     return runs.calibrated_ranges(inputs.table(RUNS), daily_totals(inputs.shop_orders(), PRODUCT), PRODUCT)

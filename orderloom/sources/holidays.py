@@ -81,17 +81,18 @@ def calendar_for(orders: DataFrame, horizon: int) -> DataFrame:
 def _with_observed_days(holidays: DataFrame) -> DataFrame:
     """Go through each country's year in order, so that two holidays on one weekend get two different days."""
     country, day = "country_code", "own.holiday_date"
-    is_due = f"""own.is_replaced AND weekday({day}) >= CASE WHEN {is_among(country, AFTER_SUNDAY)} THEN 6
+    is_due = f"""own.is_made_up_for AND weekday({day}) >= CASE WHEN {is_among(country, AFTER_SUNDAY)} THEN 6
         WHEN {is_among(country, NEAREST_WEEKDAY + NEXT_WEEKDAY)} THEN 5 END"""
     is_free = "weekday(other) < 5 AND NOT array_contains(taken.holiday_date, other)"
     observed = f"""if({is_among(country, NEAREST_WEEKDAY)}, {day} + if(weekday({day}) = 5, -1, 1),
         filter(transform(sequence(1, 14), later -> {day} + later), other -> {is_free})[0])"""
-    addition = f"struct({observed} AS holiday_date, own.holiday_name || '{OBSERVED}' AS holiday_name, false AS is_replaced)"
-    layout = "array<struct<holiday_date date, holiday_name string, is_replaced boolean>>"
-    with_all = f"aggregate(filter(days, own -> {is_due}), CAST(days AS {layout}), (taken, own) -> taken || array({addition}))"
-    days = F.sort_array(F.collect_list(F.struct("holiday_date", "holiday_name", "is_replaced"))).alias("days")
+    addition = f"array(struct({observed} AS holiday_date, own.holiday_name || '{OBSERVED}' AS holiday_name))"
+    layout = "array<struct<holiday_date date, holiday_name string>>"
+    plain = f"CAST(transform(days, own -> struct(own.holiday_date, own.holiday_name)) AS {layout})"
+    with_all = f"aggregate(filter(days, own -> {is_due}), {plain}, (taken, own) -> taken || {addition})"
+    days = F.sort_array(F.collect_list(F.struct("holiday_date", "holiday_name", "is_made_up_for"))).alias("days")
     yearly = holidays.groupBy(country, F.year("holiday_date")).agg(days)
-    return yearly.selectExpr(country, f"inline({with_all})").drop("is_replaced")
+    return yearly.selectExpr(country, f"inline({with_all})")
 
 
 def _anchors(year: int) -> Iterator[dict]:
@@ -119,4 +120,4 @@ def _rules() -> Iterator[dict]:
         }
         for code, exempt, since in re.findall(r"([A-Z]{2})(!?)(?:>(\d+))?", countries):
             for each in {code, OTHER_CODES.get(code, code)}:
-                yield {**rule, "country_code": each, "since": int(since or 0), "is_replaced": not exempt}
+                yield {**rule, "country_code": each, "since": int(since or 0), "is_made_up_for": not exempt}

@@ -16,6 +16,7 @@ from orderloom.sources.landing import watch_objects
 from orderloom.sources.schemas import BATCH_COLUMN
 from orderloom.streaming.runner import MicroBatch, start
 from orderloom.warehouse.datasets import OPS, RAW, Warehouse
+from orderloom.warehouse.tables import Table
 
 LANDED_ROWS = "landed_rows"
 
@@ -38,11 +39,7 @@ def watch_landing(
     unfetched = warehouse.table(OPS, f"{table}_unfetched")
 
     def load(batch: MicroBatch) -> None:
-        # Even and odd batches each have a list of their own, so a repeated batch finds the one before it unchanged.
-        own_list, earlier_list = (str(number % 2) for number in (batch.number, batch.number + 1))
-        objects, is_fetched = batch.rows, "path" in batch.rows.columns
-        if is_fetched and unfetched.exists():
-            objects = objects.unionByName(unfetched.read().where(F.col(BATCH_COLUMN) == earlier_list).drop(BATCH_COLUMN))
+        objects = _with_waiting_files(batch, unfetched)
         records = csv_rows.saved_records(csv_rows.distinct_records(read_pieces(objects), "problem"), batch.scratch)
         counts = csv_rows.cleaning_counts(records, "problem").selectExpr("*", f"{FILE_OUTCOME} AS outcome")
 
@@ -52,8 +49,21 @@ def watch_landing(
             target.put_batch(rows, batch.name)
 
         side_by_side(warehouse.spark, store_rows, lambda: audit.put_batch(counts, batch.name))
-        if is_fetched:
-            unfetched.put_batch(objects.join(records.where(UNFETCHED).hint("merge"), "object_name", "left_semi"), own_list)
+        if "path" in objects.columns:
+            waiting = objects.join(records.where(UNFETCHED).hint("merge"), "object_name", "left_semi")
+            unfetched.put_batch(waiting, _waiting_list(batch.number))
 
     arriving = watch_objects(warehouse.spark, landing) if isinstance(landing, str) else landing
     return start(target, arriving, load, every)
+
+
+def _with_waiting_files(batch: MicroBatch, unfetched: Table) -> DataFrame:
+    if not unfetched.exists():
+        return batch.rows
+    waiting = unfetched.read().where(F.col(BATCH_COLUMN) == _waiting_list(batch.number - 1))
+    return batch.rows.unionByName(waiting.drop(BATCH_COLUMN))
+
+
+def _waiting_list(batch_number: int) -> str:
+    """Even and odd batches each write a list of their own, so a repeated batch finds the one before it unchanged."""
+    return "odd" if batch_number % 2 else "even"

@@ -97,7 +97,7 @@ class FileTables:
         return self._current_rows("true").selectExpr("target_table", *(_named(name, "string") for name in columns))
 
     def rows_per_file(self) -> DataFrame:
-        """The ``object_name`` that each table holds, with the ``count`` of its stored rows, to hold the audit against."""
+        """The ``object_name`` that each table holds, with the ``count`` of its stored rows."""
         counted = self._current_rows("true").groupBy("target_table").count()
         return self.listing().join(counted.hint("merge"), "target_table").select("object_name", "count")
 

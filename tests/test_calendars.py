@@ -76,7 +76,7 @@ def test_iso_texts_belong_to_their_utc_day(spark):
         "20240301T0530+0530": second,
     }
     unreadable = [None, "", "2024-02-30T10:00", "2024-0229", "2024-02-29T24:00", "2024-2-9", "10:00", "2024-02-29\n"]
-    orders = spark.createDataFrame([(text, 1) for text in [*readable, *unreadable]], "order_date string, total_amount int")
+    orders = spark.createDataFrame(zip([*readable, *unreadable]), ["order_date"]).selectExpr("*", "1 AS total_amount")
 
     assert_same_rows(dated_amounts(orders, ["order_date"]).drop("amount"), readable.items())
     assert dated_amounts(orders, plain_dates=True).count() == 1

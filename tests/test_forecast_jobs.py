@@ -158,7 +158,7 @@ def test_a_run_date_that_is_published_again_replaces_only_its_own_runs(warehouse
     archive = warehouse.read("analytics.forecast_archive")
     assert (outcome.rows, len(outcome.warnings), set(archive.columns)) == (30, 1, set(FORECAST_RUNS.names))
     assert_same_rows(archive.where(F.col("run_date") == early), first_run)
-    assert_same_rows(warehouse.read("BI.v_forecast_archive").groupBy("product", "run_date").count(), [("steady", late, 30)])
+    assert_same_rows(warehouse.read("BI.v_forecast_archive").select("product", "run_date"), [("steady", late)] * 30)
     statuses = warehouse.read("analytics.forecast_archive_status").select("product", "history_days", "status")
     assert_same_rows(statuses, [("steady", 32, "success"), ("steady", 62, "success"), ("new", 1, "error")])
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from orderloom import scratch_scope
 from orderloom.queries import forecasts, series
 from orderloom.queries.statements import statement
 from tests.support import duck
@@ -20,9 +23,22 @@ LARGE = "sf0.1"
 BOUNDS = ["forecast_lower_bound", "forecast_upper_bound"]
 
 
+@pytest.fixture(scope="module")
+def runs_of(request, spark, data_dirs):
+    """A query runs on all the selected tables at once: on one alone it keeps little more than a core busy."""
+    selected = {item.callspec.params["tables"] for item in request.session.items if item.module is request.module}
+
+    @scratch_scope()
+    def run(query, tables):
+        return query(spark, data_dirs[tables]).toArrow().to_pandas()
+
+    with ThreadPoolExecutor(len(selected)) as pool:
+        yield cache(lambda query: {tables: pool.submit(run, query, tables) for tables in selected})
+
+
 @pytest.fixture
-def result(spark, data_dirs, tables):
-    return lambda query: query(spark, data_dirs[tables]).toArrow().to_pandas()
+def result(runs_of, tables):
+    return lambda query: runs_of(query)[tables].result()
 
 
 @pytest.fixture
@@ -161,8 +177,8 @@ def test_chain_from_dated_and_timed_orders(result, data_dirs, tables):
         , all_sales AS (
             SELECT ds, total_amount, false AS is_timed FROM sales
             UNION ALL
-            SELECT make_timestamp(epoch_us(ordered_at))::DATE, total_amount, true FROM (SELECT DISTINCT * FROM order_feed)
-            WHERE ordered_at IS NOT NULL AND isfinite(total_amount)
+            SELECT make_timestamp(epoch_us(ordered_at))::DATE, total_amount, true
+            FROM (SELECT DISTINCT * FROM order_feed) WHERE ordered_at IS NOT NULL AND isfinite(total_amount)
         )
         SELECT ds, sum(total_amount) AS y, count(*) FILTER (NOT is_timed) AS dated, count(*) FILTER (is_timed) AS timed
         FROM all_sales GROUP BY ds ORDER BY ds
@@ -339,7 +355,9 @@ def test_joint_fit_is_the_least_squares_fit(result, history, data_dirs, tables):
 
 
 def test_the_reported_changepoints_explain_the_whole_trend(result, history, tables):
-    countries, sums = by_series(result(series.trend_changepoints_by_country), "country", "changepoint_date"), history("country")
+    sums = history("country")
+
+    countries = by_series(result(series.trend_changepoints_by_country), "country", "changepoint_date")
 
     assert tables != LARGE or "US" in countries
     for country, bends in countries.items():

@@ -107,15 +107,16 @@ def test_no_cell_is_lost_to_a_repeated_header_name(warehouse, tmp_path):
 
 def test_strict_append_keeps_what_the_table_holds_and_no_wide_file_crowds_out_a_column(warehouse, tmp_path):
     wide = ",".join(f"c{number}" for number in range(500))
-    append_strict(warehouse, write_files(tmp_path / "first", {"wide.csv": f"{wide}\n{wide}"}), "accepted", columns=["c0"])
+    first = write_files(tmp_path / "first", {"wide.csv": f"{wide}\n{wide}"})
+    append_strict(warehouse, first, "accepted", columns=["c0"])
     files = {"more.csv": "total_amount,new,c0\n5,4,3\n", "nulls.csv": "a,b\n6,7\n8,\n"}
 
     outcome = append_strict(warehouse, write_files(tmp_path / "second", files), "accepted")
 
     assert (outcome.status, outcome.rows) == ("warning", 1)
     assert outcome.verdicts.where("verdict = 'has_nulls'").first().reason == "A cell is null or missing."
-    stored = warehouse.read("raw.accepted").selectExpr("c0", "total_amount", "size(other_cells)", "other_cells[0]")
-    assert_same_rows(stored, [("c0", None, 499, {"name": "c1", "value": "c1"}), ("3", "5", 1, {"name": "new", "value": "4"})])
+    stored = warehouse.read("raw.accepted").selectExpr("c0", "total_amount", "other_cells.name", "other_cells.value")
+    assert_same_rows(stored, [("c0", None, *[wide.split(",")[1:]] * 2), ("3", "5", ["new"], ["4"])])
 
 
 def test_a_small_file_that_grew_after_the_listing_is_read_whole(spark, warehouse, tmp_path):
@@ -180,7 +181,8 @@ def test_loaded_tables_get_names_in_sql_that_follow_later_loads(spark, warehouse
     def in_sql(name):
         return [row.asDict() for row in spark.sql(f"SELECT * FROM {warehouse.catalog_prefix}raw.{name}").collect()]
 
-    ingest(warehouse, write_files(tmp_path / "first", {"Orders.csv": "a\n1\n", "orders.csv": "b\nx\n", "t.csv": "c\n3"}))
+    files = {"Orders.csv": "a\n1\n", "orders.csv": "b\nx\n", "t.csv": "c\n3"}
+    ingest(warehouse, write_files(tmp_path / "first", files))
 
     outcome = name_in_sql(warehouse, ["Orders", "orders", "unknown"])
 

@@ -128,9 +128,9 @@ def test_landed_content_is_scanned_once(spark, data_dirs):
 
 
 def test_lookup_reports_scan_the_orders_once(spark, data_dirs):
-    inputs = Inputs(spark, data_dirs["odd"])
+    inputs, reports = Inputs(spark, data_dirs["odd"]), (key_figures, unmatched_keys, key_repairs)
 
-    plans = [plan_of(each(inputs.shop_orders(), inputs.lookups())) for each in (key_figures, unmatched_keys, key_repairs)]
+    plans = [plan_of(report(inputs.shop_orders(), inputs.lookups())) for report in reports]
 
     assert [len(re.findall("ReadSchema: .*total_amount", plan)) for plan in plans] == [1, 0, 0]
 

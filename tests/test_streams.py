@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 from functools import partial
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -146,10 +146,12 @@ def test_what_a_batch_reads_of_the_ledger_does_not_grow_with_the_batches_before_
 
 def test_a_batch_rewrites_only_the_buckets_of_its_own_series(warehouse, deliver):
     def orders(countries, days):
-        return [{"country": name, "order_date": date(2024, 1, day), "total_amount": day} for name in countries for day in days]
+        pairs = product(countries, days)
+        return [{"country": name, "order_date": date(2024, 1, day), "total_amount": day} for name, day in pairs]
 
     def stored_files():
-        return [set(warehouse.read(f"analytics.{totals.FORECASTS}{ending}").inputFiles()) for ending in ("", "_history")]
+        tables = ("analytics.live_forecast_data", "analytics.live_forecast_data_history")
+        return [set(warehouse.read(name).inputFiles()) for name in tables]
 
     job = partial(totals.keep_forecasts, warehouse)
     deliver(job, "eu_orders", orders("ABCDEF", [1, 2]))
@@ -161,7 +163,8 @@ def test_a_batch_rewrites_only_the_buckets_of_its_own_series(warehouse, deliver)
 
 def test_a_file_that_could_not_be_fetched_comes_with_the_next_batch(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "listed", {"late.csv": "product\nLamp\n"})
-    fetched_elsewhere = watch_objects(spark, folder).selectExpr("* EXCEPT (path)", "replace(path, '/listed/', '/store/') AS path")
+    moved = "replace(path, '/listed/', '/store/') AS path"
+    fetched_elsewhere = watch_objects(spark, folder).selectExpr("* EXCEPT (path)", moved)
     files.watch_landing(warehouse, fetched_elsewhere).awaitTermination()
     write_files(tmp_path / "store", {"late.csv": "product\nLamp\n"})
 

@@ -130,7 +130,9 @@ def test_a_refresh_applies_new_editions_and_can_be_repeated(warehouse, tmp_path)
 @pytest.mark.parametrize("with_text", [False, True])
 def test_sales_with_and_without_a_time_of_day_all_reach_the_forecast(warehouse, with_text):
     dates = {"days": "DATE '2024-01-01'", "instants": "TIMESTAMP '2024-01-01 23:30:00Z'", "none": "date(NULL)"}
-    dates |= {"local": "TIMESTAMP_NTZ '2024-01-02 00:30:00'"} | ({"texts": "'2024-01-03T01:00+02'"} if with_text else {})
+    dates["local"] = "TIMESTAMP_NTZ '2024-01-02 00:30:00'"
+    if with_text:
+        dates["texts"] = "'2024-01-03T01:00+02'"
     for name, value in dates.items():
         store(warehouse, f"raw.{name}", f"SELECT {value} AS order_date, 1D AS total_amount")
     transform(warehouse, lookups=())
