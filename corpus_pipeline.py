@@ -15,7 +15,7 @@ from orderloom.llm.minhash import Similarity
 from orderloom.llm.near_duplicates import drop_near_duplicates
 from orderloom.llm.pii import mask_personal_data
 from orderloom.llm.queries import packing_plan, read_documents
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import Scratch, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table ``documents`` of a folder through all stages, each stored as Parquet for the next to read."""
     *filters, (_, last) = STAGES
-    docs = read_documents(spark, sf_dir)
+    docs, result = read_documents(spark, sf_dir), Scratch(spark)
     with Scratch(spark) as between:
         for _, stage in filters:
-            docs = between.save(stage(spark, docs, sf_dir))
-        return Scratch(spark).save(last(spark, docs, sf_dir))
+            with scratch_scope():
+                docs = between.save(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            return result.save(last(spark, docs, sf_dir))
