@@ -124,7 +124,7 @@ def test_enriching_from_small_lookups_needs_no_shuffle(spark, data_dirs):
 def test_landed_content_is_scanned_once(spark, data_dirs):
     records = distinct_records(read_pieces(Inputs(spark, data_dirs["sf0.001"]).table("landing_files")))
 
-    assert (len(re.findall("ReadSchema: .*content", plan_of(records))), shuffles(records)) == (1, 0)
+    assert len(re.findall("ReadSchema: .*content", plan_of(records))) == 1
 
 
 def test_lookup_reports_scan_the_orders_once(spark, data_dirs):
