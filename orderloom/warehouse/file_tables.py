@@ -10,9 +10,10 @@ them is one scan. On request, a table gets a view that shows it to SQL under its
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
-from itertools import islice
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -49,7 +50,13 @@ class FileTables:
 
     def next_batch(self) -> str:
         """The name for the next ingest. One that stopped before its audit is overwritten under the same name."""
-        return f"{max(map(int, self.audit.partitions()), default=0) + 1:010d}"
+
+        def is_free(number: int) -> bool:
+            return not self.audit.has_batch(f"{number:010d}")
+
+        # Batches are numbered without gaps, so a few questions to the catalog find the end of any number of them.
+        beyond = next(filter(is_free, (2**power for power in count())))
+        return f"{bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free):010d}"
 
     def listing(self) -> DataFrame:
         """One row per ``target_table``: the ``object_name`` it holds, its ``rows_loaded``, ``fields`` and batch."""
@@ -178,8 +185,8 @@ class FileTables:
         in_use = is_among(BATCH_COLUMN, used)
         rows = self._rows.read_or_empty(StructType.fromDDL(_STORED_ROWS)).where(in_use)
         if mixed := [group for group in groups if not group.chosen and group[BATCH_COLUMN] in used]:
-            count, size_bytes = sum(group.rows for group in mixed), sum(group.size_bytes for group in mixed)
-            unwanted = Measured(entries.where(f"{in_use} AND NOT chosen").select(*key), count, size_bytes)
+            entry_count, size_bytes = sum(group.rows for group in mixed), sum(group.size_bytes for group in mixed)
+            unwanted = Measured(entries.where(f"{in_use} AND NOT chosen").select(*key), entry_count, size_bytes)
             rows = join_measured(rows, unwanted, key, "left_anti", nulls_match=False)
         return rows
 
