@@ -106,7 +106,7 @@ def typed_rows(pieces: DataFrame, schema: StructType, *keep: str, with_repeats:
 
 
 def declared_columns(*name_lists: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
-    """The names that get a column where files are put together: the standard ones of orders, and the given ones.
+    """The names that can get a column where files are put together: the standard ones of orders, and the given ones.
 
     What the files themselves call their columns has no say, so no file can widen a table or crowd out a column. Left
     out are the names that no column can have: reserved or empty ones, and those equal to an earlier one but for case.
@@ -127,8 +127,10 @@ def other_cells(names: str, cells: str, declared: Sequence[str]) -> str:
 
 
 def text_rows(rows: DataFrame, files: Measured, columns: Sequence[str] = ()) -> DataFrame:
-    """The rows of some ``file_headers``: ``object_name``, the text of the ``declared_columns``, and ``other_cells``."""
-    names = declared_columns(columns, reserved=["object_name", BATCH_COLUMN])
+    """The rows of some ``file_headers``: ``object_name``, the ``declared_columns`` in use, and ``other_cells``."""
+    declared = declared_columns(columns, reserved=["object_name", BATCH_COLUMN])
+    in_use = files.frame.selectExpr(f"explode(array_intersect(names, {text_array(declared)}))").distinct().collect()
+    names = [name for name in declared if (name,) in in_use]
     located = files.narrowed(files.frame.selectExpr("*", _positions("names", names)), 4 * len(names))
     joined = join_measured(rows, located, ["object_name"], "inner", nulls_match=False)
     values = (f"{named_cell(index)} AS {quote(name)}" for index, name in enumerate(names))

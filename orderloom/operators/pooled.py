@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from orderloom.session import task_count
 from orderloom.sources.scratch import Scratch, allow_checkpoints
 
 # Boosting adds up its trees, so shallow ones do; each tree of a forest has to tell the whole story.
-DEPTHS = {BOOSTED_TREES: 3, RANDOM_FOREST: 7}
+DEPTHS = {BOOSTED_TREES: 3, RANDOM_FOREST: 6}
 BOOSTING_STEP = 0.1
 
 
@@ -42,7 +42,8 @@ def pooled_forecast(
     """
     spark, model = daily.sparkSession, tree_model(model_type)
     days, seen = Scratch(spark).save_observed(_with_sizes(daily, keys, horizon), F.count_if("sound").alias("sound"))
-    featured = with_calendar_features(days.where("sound"))
+    features = VectorAssembler(inputCols=[*CALENDAR_FEATURES, "level"], outputCol="features")
+    featured = features.transform(with_calendar_features(days.where("sound")))
     future = featured.where("is_future").withColumn("prediction", F.lit(0.0))
     if seen["sound"]:
         allow_checkpoints(spark)
@@ -73,9 +74,7 @@ def _with_sizes(daily: DataFrame, keys: Sequence[str], horizon: int) -> DataFram
     )
 
 
-def _learner(model: str, depth: int) -> Pipeline:
+def _learner(model: str, depth: int) -> Estimator:
     if model == BOOSTED_TREES:
-        trees = GBTRegressor(lossType="squared", maxIter=ROUNDS, maxDepth=depth, stepSize=BOOSTING_STEP, seed=SEED)
-    else:
-        trees = RandomForestRegressor(numTrees=TREES, maxDepth=depth, featureSubsetStrategy="all", seed=SEED)
-    return Pipeline(stages=[VectorAssembler(inputCols=[*CALENDAR_FEATURES, "level"], outputCol="features"), trees])
+        return GBTRegressor(lossType="squared", maxIter=ROUNDS, maxDepth=depth, stepSize=BOOSTING_STEP, seed=SEED)
+    return RandomForestRegressor(numTrees=TREES, maxDepth=depth, featureSubsetStrategy="all", seed=SEED)

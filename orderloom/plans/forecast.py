@@ -234,7 +234,7 @@ def forecast_reconciled(
     is_late = f"ds > {literal(origin) if origin else 'current_date()'}"
     figures = exprs(f"max(if({is_late}, NULL, ds)) AS last", f"sum(if({is_late}, order_rows, 0)) AS late")
     daily, seen = Scratch(warehouse.spark).save_observed(series.counted(target.orders), *figures)
-    origin = origin or seen["last"] or date.min
+    origin = origin or seen["last"] or date.today()
     frame = reconciled_forecast(daily, series.keys, origin, series.horizon)
     outcome = target.publish(frame, "reconciled", "additive models that agree with their total")
     late = [f"Left out {seen['late']} orders dated after {origin}."] if seen["late"] else []

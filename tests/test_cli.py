@@ -67,3 +67,12 @@ def test_a_command_runs_a_stream_until_its_input_is_done(warehouse, data_dirs, c
 
     expected = duck(data_dirs["odd"], statement("stream_clean_orders"))
     assert_same_rows(warehouse.read("raw.feed_orders").select(expected.column_names), expected)
+
+
+def test_commands_name_tables_refresh_the_facts_and_archive_a_run(tmp_path, command):
+    landing = Path(write_files(tmp_path / "landing", LANDING))
+    command("ingest", landing / "orders", "--only-new", "--retry-errors")
+
+    assert command("name", "eu") == (0, {"name": 1})
+    assert command("refresh", landing / "lookups", "--columns", "channel") == (0, {"refresh": 6})
+    assert command("archive", "2024-01-02", "--horizon", 7) == (0, {"archive": 7})
