@@ -50,7 +50,7 @@ def near_duplicate_groups(
         places = F.ceil(F.octet_length("text") / BYTES_PER_PLACE).alias("places")
         sketched = texts.select("doc_id", places, sketch(F.col("text"), similarity).alias("sketch"))
         sketches = scratch.save(sketched.select("doc_id", "places", "sketch.*"))
-        links = _Linker(texts, similarity, block_size, scratch).links(sketches)
+        links = _Linker(similarity, block_size, scratch).links(sketches, texts)
         groups = _with_component(sketches.select("doc_id", "n_shingles"), links)
         return Scratch(spark).save(groups.withColumn("kept", F.expr("doc_id <=> component_id")))
 
@@ -74,28 +74,29 @@ def drop_near_duplicates(
 
 
 class _Linker:
-    """The steps from sketches to links, which all read the same texts and write to the same scratch folder."""
+    """The steps from sketches to links, which all write to the same scratch folder."""
 
-    def __init__(self, texts: DataFrame, similarity: Similarity, block_size: int, scratch: Scratch):
-        self._texts = texts
+    def __init__(self, similarity: Similarity, block_size: int, scratch: Scratch):
         self._similarity = similarity
         self._block_size = block_size
         self._scratch = scratch
         self._save = scratch.save_measured
 
-    def links(self, sketches: DataFrame) -> Measured:
+    def links(self, sketches: DataFrame, all_texts: DataFrame) -> Measured:
         """A link from each document to the first of its group, unless it is that one."""
         originals, copies = self._without_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
         members = self._circle_members(originals)
         sizes = members.frame.groupBy("leader").agg(self._blocks_for(F.col("places")).alias("blocks"))
         crowded = self._save(sizes.where("blocks > 1"))
-        links = smallest_reachable(copies.union(self._links_in_blocks(members, crowded)), self._scratch)
+        # Only this join meets the whole corpus. Every later one reads the texts of the members alone.
+        texts = self._scratch.save(_join(all_texts, self._save(members.frame.select("doc_id").distinct()), "doc_id"))
+        links = smallest_reachable(copies.union(self._links_in_blocks(members, crowded, texts)), self._scratch)
         if not crowded.rows:
             return links
-        undecided = self._undecided(_with_component(_join(members.frame, crowded, "leader", "left_semi"), links))
+        undecided = self._undecided(_with_component(_join(members.frame, crowded, "leader", "left_semi"), links), texts)
         if not undecided.rows:
             return links
-        return smallest_reachable(links.frame.union(self._links_across_blocks(undecided)), self._scratch)
+        return smallest_reachable(links.frame.union(self._links_across_blocks(undecided, texts)), self._scratch)
 
     def _without_copies(self, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The sketches of the first document of each set, and links to it from the others."""
@@ -112,13 +113,13 @@ class _Linker:
         ends = rows.groupBy(column).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
         return self._save(ends.where("leader < last").drop("last"))
 
-    def _links_in_blocks(self, members: Measured, crowded: Measured) -> DataFrame:
-        seated = _join(_join(self._texts, members.select("doc_id", "leader"), "doc_id"), crowded, "leader", "left")
+    def _links_in_blocks(self, members: Measured, crowded: Measured, texts: DataFrame) -> DataFrame:
+        seated = _join(_join(texts, members.select("doc_id", "leader"), "doc_id"), crowded, "leader", "left")
         blocks = F.coalesce("blocks", F.lit(1))
         own = F.when(F.col("doc_id") == F.col("leader"), _all_of(blocks)).otherwise(F.array(_one_of(blocks)))
         return self._compare(seated.withColumn("block", F.explode(own)))
 
-    def _undecided(self, members: DataFrame) -> Measured:
+    def _undecided(self, members: DataFrame, texts: DataFrame) -> Measured:
         """The members of crowded circles that might still be similar to one of another group.
 
         A shingle that no other of these documents has can be in no intersection. That rules out the many documents
@@ -127,7 +128,7 @@ class _Linker:
         mixed = self._in_mixed_circles(members)
         if not mixed.rows:
             return mixed
-        texts = _join(self._texts, mixed.select("doc_id"), "doc_id", "left_semi")
+        texts = _join(texts, mixed.select("doc_id"), "doc_id", "left_semi")
         shingles = texts.select("doc_id", F.explode(shingles_of(F.col("text"), self._similarity)).alias("shingle"))
         holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
         own = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
@@ -147,7 +148,7 @@ class _Linker:
         )
         return self._save(_join(members, self._save(circles.where("mixed").drop("mixed")), "leader"))
 
-    def _links_across_blocks(self, members: Measured) -> DataFrame:
+    def _links_across_blocks(self, members: Measured, texts: DataFrame) -> DataFrame:
         """Let each block of those outside a circle's largest group meet each block of the whole circle."""
         groups = members.frame.groupBy("leader", "component_id").agg(F.sum("places").alias("places"))
         grids = groups.groupBy("leader").agg(
@@ -155,7 +156,7 @@ class _Linker:
             F.ceil((F.sum("places") - F.max("places")) / self._block_size).alias("height"),
             self._blocks_for(F.col("places")).alias("width"),
         )
-        seated = _join(_join(self._texts, members, "doc_id"), self._save(grids), "leader")
+        seated = _join(_join(texts, members, "doc_id"), self._save(grids), "leader")
         height, width = F.col("height"), F.col("width")
         down = F.transform(_all_of(height), lambda row: row * width + _one_of(width))
         across = F.transform(_all_of(width), lambda column: _one_of(height) * width + column)
