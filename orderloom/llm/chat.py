@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -13,7 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.batches import batches_of, rows_of, text_of
 from orderloom.llm.chat_templates import Span, Template, Turn, marked_turns, render_incrementally
+from orderloom.operators.joins import join_measured
 from orderloom.session import ship_code_with_tasks, task_count
+from orderloom.sources.scratch import Scratch
 
 SPAN = pa.struct({name: pa.string() if name == "role" else pa.int32() for name in Span._fields})
 SAMPLES = pa.schema(
@@ -24,6 +26,7 @@ SAMPLES = pa.schema(
         "text": pa.string(),
         "spans": pa.list_(SPAN),
         "rewritten": pa.bool_(),
+        "is_whole": pa.bool_(),
     }
 )
 
@@ -40,19 +43,20 @@ def format_conversations(
 
     Returns samples, in the order of ``section`` (null last) and ``sample`` within a ``conv_id``: the rendered ``text``,
     the ``spans`` of its turns, the ``loss_spans`` that hold the texts of the trained role, and whether the template
-    has ``rewritten`` this text for the next turn. A conversation is usually one sample. A long one goes on in a new
-    sample at each multiple of ``section_turns`` in its turn numbers, and after ``section_chars`` characters, so that
-    tasks can share it. No turn is cut or lost.
+    has ``rewritten`` this text for the next turn. Usually a conversation is one sample, which then ``is_whole``. A long
+    one goes on in a new sample at each multiple of ``section_turns`` in its turn numbers, and after ``section_chars``
+    characters, so that tasks can share it. No turn is cut or lost.
 
     A null role or text counts as empty. A null turn comes last, and rows that tie are ordered by role and text.
     Repeated rows are repeated turns. Rows with a null ``conv_id`` are one conversation. No rows give no samples.
     """
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, rows in groupby(rows_of(batches), itemgetter(0, 1)):
-            stretches = _stretches((Turn(*row[2:]) for row in rows), section_turns, section_chars)
+        for (*key, is_divided), rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
+            stretches = _stretches((Turn(*row[3:]) for row in rows), section_turns, section_chars)
             rendered = (sample for stretch in stretches for sample in render_incrementally(stretch, template))
-            yield from ((*key, number, *sample) for number, sample in enumerate(rendered))
+            for number, (sample, following) in enumerate(pairwise(chain(rendered, [None]))):
+                yield *key, number, *sample, not (is_divided or number or following)
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -60,10 +64,10 @@ def format_conversations(
         *(F.make_valid_utf8(text_of(name)).alias(name) for name in Turn._fields),
         "turn",
     )
-    dealt = rows.repartition(task_count(turns.sparkSession), "conv_id", "section")
-    ordered = dealt.sortWithinPartitions("conv_id", "section", "turn", "role", "text").drop("turn")
+    dealt = _with_is_divided(rows).repartition(task_count(turns.sparkSession), "conv_id", "section")
+    ordered = dealt.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     ship_code_with_tasks()
-    rendered = ordered.mapInArrow(
+    rendered = ordered.select("conv_id", "section", "is_divided", *Turn._fields).mapInArrow(
         lambda batches: batches_of(samples(batches), SAMPLES, lambda row: len(row[3])), from_arrow_schema(SAMPLES)
     )
     trained = F.filter("spans", lambda span: span["role"] == trained_role)
@@ -71,6 +75,13 @@ def format_conversations(
     return rendered.withColumn("loss_spans", loss)
 
 
+def _with_is_divided(rows: DataFrame) -> DataFrame:
+    """Mark the turns of the few conversations that have several sections. Finding these reads no text."""
+    sections = rows.select("conv_id", "section").distinct().groupBy("conv_id").count()
+    divided = Scratch(rows.sparkSession).save_measured(sections.where("count > 1"))
+    return join_measured(rows, divided, ["conv_id"]).withColumn("is_divided", F.isnotnull("count"))
+
+
 def _stretches(turns: Iterable[Turn], most_turns: int, most_chars: int) -> Iterator[list[Turn]]:
     stretch, chars = [], 0
     for turn in turns:

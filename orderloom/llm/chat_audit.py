@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,35 +30,76 @@ AUDIT = pa.schema(
 )
 
 
+class _Reading(NamedTuple):
+    """What one sample holds."""
+
+    n_turns: int
+    spoken: str
+    trained: str
+    formatted_chars: int
+    rewritten: bool
+
+
+# A sample that was read: with its audit if it is whole, and else with its reading.
+_READ = pa.schema(
+    {
+        **dict.fromkeys(["conv_id", "section", "sample"], pa.int64()),
+        "audit": pa.struct(list(AUDIT)[1:]),
+        "reading": pa.struct(zip(_Reading._fields, [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.bool_()])),
+        "size": pa.int64(),
+    }
+)
+
+
 def audit_conversations(samples: DataFrame) -> DataFrame:
     """One row per conversation that ``format_conversations`` rendered with ``marked_turns``, from its samples alone.
 
     ``turns_sha256`` digests the role and text of each turn, each followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` are of the unescaped text under the loss, end to end. A digest has to be taken in order, so the
-    samples of a conversation stream through one task, which holds one of them at a time.
+    ``loss_sha256`` are of the unescaped text under the loss, end to end. A whole conversation is digested where it
+    lies. The samples of any other have to pass in order through one task, which holds a few of them at a time.
     """
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(rows_of(batches), itemgetter(0))
-        yield from batches_of(((conv_id, *_digests(rows)) for conv_id, rows in conversations), AUDIT)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches_of(starmap(_read_sample, rows_of(batches)), _READ, lambda row: row[-1])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(rows_of(batches), itemgetter(0, 1))
+        audits = (
+            (conv_id, *(audit.values() if audit else _digests(_Reading(**row[2]) for row in rows)))
+            for (conv_id, audit), rows in conversations
+        )
+        yield from batches_of(audits, AUDIT)
 
     ship_code_with_tasks()
-    dealt = samples.drop("spans").repartition(task_count(samples.sparkSession), "conv_id")
+    needed = samples.select("conv_id", "section", "sample", "text", "loss_spans", "rewritten", "is_whole")
+    dealt = needed.mapInArrow(read, from_arrow_schema(_READ)).repartition(task_count(samples.sparkSession), "conv_id")
     ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "sample")
-    return ordered.select("conv_id", "text", "loss_spans", "rewritten").mapInArrow(audit, from_arrow_schema(AUDIT))
+    return ordered.select("conv_id", "audit", "reading").mapInArrow(finish, from_arrow_schema(AUDIT))
+
+
+def _read_sample(
+    conv_id: int, section: int, sample: int, text: str, loss_spans: list[dict], rewritten: bool, is_whole: bool
+) -> tuple:
+    turns = parse_marked_turns(text)
+    reading = _Reading(
+        n_turns=len(turns),
+        spoken="".join(f"{turn.role}\n{turn.text}\n" for turn in turns),
+        trained="".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans),
+        formatted_chars=len(text),
+        rewritten=rewritten,
+    )
+    return conv_id, section, sample, *((_digests([reading]), None) if is_whole else (None, reading)), len(text)
 
 
-def _digests(samples: Iterable[tuple]) -> tuple:
+def _digests(readings: Iterable[_Reading]) -> tuple:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
-    any_rewritten = False
-    for _, text, loss_spans, rewritten in samples:
-        parsed = parse_marked_turns(text)
-        trained = "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
-        turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
-        loss.update(trained.encode())
-        n_turns += len(parsed)
-        loss_chars += len(trained)
-        formatted_chars += len(text)
-        any_rewritten |= rewritten
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, any_rewritten
+    rewritten = False
+    for reading in readings:
+        turns.update(reading.spoken.encode())
+        loss.update(reading.trained.encode())
+        n_turns += reading.n_turns
+        loss_chars += len(reading.trained)
+        formatted_chars += reading.formatted_chars
+        rewritten |= reading.rewritten
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, rewritten
