@@ -69,14 +69,16 @@ def build_index(vectors: DataFrame, *, partitions: int = 64, sample_size: int =
     A small sample gets fewer partitions, and no vectors get no index. Vectors of another length than the commonest
     have no inner product with the rest and are left out.
     """
-    commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return None
-    vectors = vectors.where(F.size("vector") == commonest.length)
-    sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"].combine_chunks())
-    router = learn_router(sample, max(1, min(partitions, len(sample) // LEAST_SAMPLE_PER_PARTITION)))
-    most_probable = _routes(router, lambda ranking: np.ones(len(ranking), int))[0]
-    rows = Scratch(vectors.sparkSession).save(vectors.withColumn("part", most_probable))
+    with Scratch(vectors.sparkSession) as scratch:
+        vectors = scratch.save(vectors)
+        commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+        if commonest is None:
+            return None
+        vectors = vectors.where(F.size("vector") == commonest.length)
+        sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"].combine_chunks())
+        router = learn_router(sample, max(1, min(partitions, len(sample) // LEAST_SAMPLE_PER_PARTITION)))
+        most_probable = _routes(router, lambda ranking: np.ones(len(ranking), int))[0]
+        rows = Scratch(vectors.sparkSession).save(vectors.withColumn("part", most_probable))
     return PartitionIndex(router, rows, _count_by_part(rows, router.partitions))
 
 
