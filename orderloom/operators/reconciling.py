@@ -62,7 +62,7 @@ def _parts_and_total(daily: DataFrame, keys: Sequence[str], origin: date, horizo
 
 def _base_forecast(series: pd.DataFrame) -> Mapping[str, np.ndarray]:
     y, known = training_values(series, 1)
-    # A closed series ends with more quiet days than these, so its last ones are as good as the most recent.
+    # A closed series stops before the origin. Its last days are all quiet, just as the missing ones would be.
     recent = y[known][-RECENT_DAYS:]
     if np.count_nonzero(recent) >= LEAST_SELLING_DAYS:
         return fit_model(series, ADDITIVE)

@@ -277,8 +277,10 @@ class Table:
             added = []
             if not self.exists():
                 self._create(self._empty_folder(), schema, column, undo)
-            elif self._details().get("partition_columns") != [column]:
+            elif (details := self._details()).get("partition_columns") != [column]:
                 raise ValueError(f"Table {self.name} is not partitioned by {column}.")
+            elif details["type"] == MANAGED:
+                raise ValueError(f"{self.name} is no external table, so dropping a partition would delete its files.")
             else:
                 added = self._missing_columns(schema)
             yield undo

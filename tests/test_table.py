@@ -204,3 +204,12 @@ def test_tasks_that_are_lost_midway_write_and_count_their_rows_once(spark, wareh
 def test_names_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="no valid name"):
         warehouse.table("dw", "../elsewhere")
+
+
+def test_the_partitions_of_a_managed_table_are_never_dropped(spark, warehouse):
+    orders, table = spark.sql(ORDERS), warehouse.table("dw", "managed")
+    warehouse.database("dw").create()
+    MonthlyLayout().arrange(orders)[0].write.saveAsTable(table.full_name, partitionBy=MONTH_COLUMN)
+
+    assert "no external table" in reload_month(table, orders.limit(0), date(2024, 1, 1)).message
+    assert table.read().count() == 4
