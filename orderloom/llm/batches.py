@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -36,14 +39,21 @@ def on_texts(text: Column, prepare: Callable[[], TextWork], result_type: str) ->
     """
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = prepare()
-        for texts in batches:
-            yield from map(work, slices(texts, pc.binary_length(texts)))
+        yield from map(prepare(), (part for texts in batches for part in slices(texts, pc.binary_length(texts))))
+        release_memory()
 
     ship_code_with_tasks()
     return F.arrow_udf(over_slices, result_type)(F.make_valid_utf8(text))
 
 
+def release_memory() -> None:
+    """Hand what a task has freed back to the system. Its worker lives on, and would otherwise idle at its peak size."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same names."""
     holder = f"fields_{uuid4().hex}"

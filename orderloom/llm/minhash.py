@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from orderloom.llm.batches import TextWork, offsets_of, on_texts, slices, struct_of
+from orderloom.llm.batches import TextWork, offsets_of, on_texts, release_memory, slices, struct_of
 from orderloom.llm.words import Words, chained
 from orderloom.session import ship_code_with_tasks
 
@@ -121,11 +121,15 @@ def confirmed_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
                 low = np.concatenate([ids[a:b][_first_reached(sets[a:b], similarity.percent)] for a, b in bounds])
                 yield pa.record_batch({"high": ids[ids > low], "low": low[ids > low]})
 
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from link(batches)
+        release_memory()
+
     ship_code_with_tasks()
     return blocks.selectExpr(
         "sort_array(members) AS members",
         "aggregate(members, 0L, (total, member) -> total + octet_length(member.text)) AS size_bytes",
-    ).mapInArrow(link, "high long, low long")
+    ).mapInArrow(task, "high long, low long")
 
 
 def _first_reached(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from orderloom.llm.batches import bytes_of, cut_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-MEMORY_BYTES = 80 << 20
+MEMORY_BYTES = 64 << 20
 BYTES_PER_ENTRY = 130
 WORDS_PER_CALL = 1024
 
@@ -95,6 +95,9 @@ def tokenizer_encoder(definition: str) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if hasattr(tokenizer.model, "_resize_cache"):
+        # The library never frees a model's own word cache, so a worker would grow with every task that it runs.
+        tokenizer.model._resize_cache(0)
     if not _is_plain_byte_level(tokenizer):
         return lambda texts: _encode_each(tokenizer, _as_strings(texts), per_call=1)
     return WordByWord(partial(_encode_words, tokenizer, Tokenizer(tokenizer.model)), _byte_level_boundaries)
