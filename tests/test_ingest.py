@@ -137,6 +137,19 @@ def test_a_large_file_that_changed_after_the_listing_is_an_error(spark, tmp_path
     assert_same_rows(problems, [("grown.csv", "changed"), ("touched.csv", "changed"), ("same.csv", None)])
 
 
+def test_files_listed_without_time_or_size_are_new_exactly_once(spark, warehouse):
+    objects = spark.sql(r"""
+        SELECT * FROM VALUES ('untimed.csv', NULL, 4L, 'n\n1\n'), ('unsized.csv', TIMESTAMP '2025-01-01', NULL, 'n\n2\n')
+        AS objects(object_name, updated_at, size_bytes, content)
+    """)
+    ingest(warehouse, objects.where("object_name = 'unsized.csv'"))
+
+    second, third = (ingest(warehouse, objects, only_new=True) for _ in range(2))
+
+    assert_same_rows(second.audit.select("object_name", "rows_loaded"), [("untimed.csv", 1)])
+    assert third.message == "There is no new CSV file."
+
+
 def test_a_file_that_could_not_be_fetched_is_loaded_by_the_next_run(spark, warehouse, tmp_path):
     # The last file is corrupted on purpose.
     files = {"away.csv": "n\n1\n", "here.csv": "n\n2\n", "latin.csv": b"n\n\xe9\n"}
