@@ -30,6 +30,7 @@ from orderloom.session import build_session
 from orderloom.sources.landing import list_objects
 from orderloom.sources.schemas import ORDER_MESSAGES, ORDERS
 from orderloom.sources.scratch import scratch_scope
+from orderloom.streaming.compaction import compact_batches
 from orderloom.streaming.files import watch_landing
 from orderloom.streaming.orders import clean_orders, enrich_orders
 from orderloom.streaming.runner import parquet_stream
@@ -89,6 +90,11 @@ def _clean(warehouse: Warehouse, options: Namespace) -> Outcomes:
     return {table: clean_table(warehouse, table, options.dataset) for table in options.tables}
 
 
+def _compact(warehouse: Warehouse, options: Namespace) -> Outcomes:
+    """Merge the small batches that stopped streams have appended to tables."""
+    return {table: compact_batches(warehouse, table, options.dataset) for table in options.tables}
+
+
 def _merge_orders(warehouse: Warehouse, options: Namespace) -> Outcomes:
     """Fold new and corrected orders into the stored ones."""
     return {"merge": merge_order_messages(warehouse, options.messages, options.table)}
@@ -283,9 +289,9 @@ def _add_warehouse_commands(command: AddCommand) -> None:
     option("landing", help="folder of the lookup files")
     _add_fact_layout(option)
 
-    option = command("clean", _clean)
-    option("tables", nargs="+", metavar="TABLE")
-    option("--dataset", default=RAW)
+    for option in (command("clean", _clean), command("compact", _compact)):
+        option("tables", nargs="+", metavar="TABLE")
+        option("--dataset", default=RAW)
 
     option = command("merge-orders", _merge_orders)
     option("messages", help="DATASET.TABLE of the order messages")

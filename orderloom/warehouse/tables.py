@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from orderloom.functions.sql import literal, quote
+from orderloom.functions.sql import is_among, literal, quote
 from orderloom.outcome import JOB_ERRORS
 from orderloom.sources.files import Files, NewFolder
 from orderloom.sources.schemas import BATCH_COLUMN
@@ -183,6 +183,14 @@ class Table:
             self._move_partitions(BATCH_COLUMN, {batch: load.folder.path}, stored, undo)
         return load.metrics["rows"]
 
+    def merge_batches(self, batches: Sequence[str], into: str) -> int:
+        """Rewrite some batches as a new one, which takes their place at one stroke. All others keep their files."""
+        stored, others = self.read(), self.partitions().difference(batches)
+        load = self.stage(stored.where(is_among(BATCH_COLUMN, batches)).drop(BATCH_COLUMN).hint("rebalance"))
+        folders = {batch: self._location(_partition(BATCH_COLUMN, batch)) for batch in others}
+        self._enter_anew(self._location(), stored.schema, BATCH_COLUMN, {**folders, into: load.folder.path})
+        return load.metrics["rows"]
+
     def append(self, rows: DataFrame, partitioning: Partitioning | None = None) -> int:
         """Add rows. Columns are matched by name: new ones are added, and one of another type is refused."""
         if not self.exists():
