@@ -1,4 +1,4 @@
-"""From raw documents to the plan of their training sequences.
+"""From raw documents to training sequences.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were given, whatever
 these are besides ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. No documents give no rows at any stage.
@@ -6,6 +6,11 @@ these are besides ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. No
 
 from __future__ import annotations
 
+import json
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,9 @@ from orderloom.llm.language import fit_language_model, keep_identified
 from orderloom.llm.minhash import Similarity
 from orderloom.llm.near_duplicates import drop_near_duplicates
 from orderloom.llm.pii import mask_personal_data
-from orderloom.llm.queries import packing_plan, read_documents
+from orderloom.llm.queries import packing_plan, read_documents, training_sequences
+from orderloom.llm.steps import stored_once
+from orderloom.session import build_session
 from orderloom.sources.scratch import Scratch, scratch_scope
 
 
@@ -72,3 +79,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 docs = between.save(stage(spark, docs, sf_dir))
         with scratch_scope():
             return result.save(last(spark, docs, sf_dir))
+
+
+def build_corpus(spark: SparkSession, data_dir: str, folder: str) -> dict[str, str]:
+    """As ``run``, but keep each stage's documents below a shared folder, and end with the ``sequences`` themselves.
+
+    Returns the path of each result. A stage that has finished in that folder is not run again, so the same folder
+    resumes a stopped build, and other documents need another one.
+    """
+    docs, paths = read_documents(spark, data_dir), {}
+    for name, stage in STAGES[:-1]:
+        paths[name] = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, data_dir))
+        docs = spark.read.parquet(paths[name])
+    return {**paths, "sequences": stored_once(spark, f"{folder}/sequences", partial(training_sequences, docs))}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a corpus, and print the path and the number of rows of each result as JSON."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("folder", help="shared folder for the results; the same one resumes a stopped build")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    paths = build_corpus(spark, options.data_dir, options.folder)
+    print(json.dumps({name: {"path": path, "rows": spark.read.parquet(path).count()} for name, path in paths.items()}))
+
+
+if __name__ == "__main__":
+    main()

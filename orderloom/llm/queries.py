@@ -13,7 +13,7 @@ from orderloom.llm.language import fit_language_model, identify_language
 from orderloom.llm.minhash import Similarity
 from orderloom.llm.near_duplicates import near_duplicate_groups
 from orderloom.llm.neighbours import nearest_neighbours, usable_vectors
-from orderloom.llm.packing import cut_into_pieces, place_pieces
+from orderloom.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from orderloom.llm.piece_model import PieceModel
 from orderloom.llm.pii import find_personal_data
 from orderloom.llm.secret_scan import SHAPES, find_secrets
@@ -63,8 +63,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The placed pieces of some documents, with a checksum in place of their ids."""
-    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), capacity=SEQUENCE_TOKENS, end_id=END_ID)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+    return place_pieces(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Some documents as sequences of at most 1024 tokens, with their ids."""
+    return assemble_sequences(place_pieces(_pieces(docs), capacity=SEQUENCE_TOKENS))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +121,10 @@ def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded_sha256", "round_trip")
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), capacity=SEQUENCE_TOKENS, end_id=END_ID)
+
+
 def _span_report(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Per document: the number of spans of each base kind, a digest of these, and a listing of all."""
     spans = F.col("spans")

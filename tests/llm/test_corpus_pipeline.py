@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -67,6 +69,34 @@ def test_a_run_packs_the_masked_texts_that_are_left(spark, corpus, tmp_path):
     assert tokens == {key: len(tokenizer.encode(text)) + 1 for key, text in survivors(corpus).items()}
 
 
+def test_a_stopped_build_goes_on_where_it_was_and_writes_the_ids(spark, corpus, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER)))
+    working, arguments = corpus_pipeline.STAGES, [str(tmp_path), f"{tmp_path}/built"]
+    stopping = [(name, stop) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+    # A made-up remnant of an attempt that was killed while it wrote.
+    remnant = tmp_path / "built" / "near_duplicates" / "0" / "part-0.parquet"
+    remnant.parent.mkdir(parents=True)
+    remnant.write_bytes(b"PAR1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + working[2:])
+    corpus_pipeline.main(arguments)
+
+    report, texts = json.loads(capsys.readouterr().out), survivors(corpus).values()
+    sequences = by_id(spark.read.parquet(report["sequences"]["path"]), "sequence_id")
+    stored = np.frombuffer(b"".join(sequence["ids"] for sequence in sequences), "<u4")
+    assert sorted(stored) == sorted(each for text in texts for each in [*tokenizer.encode(text).ids, queries.END_ID])
+    assert max(sequence["length"] for sequence in sequences) == queries.SEQUENCE_TOKENS
+    assert report["personal_data"]["rows"] == len(texts) and remnant.exists()
+
+
 def test_no_documents_give_no_pieces(spark, corpus, tmp_path):
     corpus.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
 
