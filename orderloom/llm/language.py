@@ -29,6 +29,9 @@ LETTER = r"\p{L}"
 SHARPNESS = 8.0
 TEXTS_PER_PRODUCT = 16
 FITTING_TASKS = 8
+# A kernel is summed over blocks of this many texts and n-grams.
+BLOCK_TEXTS, BLOCK_GRAMS = 1024, 2048
+BITS_SET = np.array([byte.bit_count() for byte in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
@@ -96,12 +99,11 @@ def fit_language_model(
         languages = tuple(sorted(seen["labels"]))
         weights = np.zeros((1 << spectrum.bits, len(languages)), np.float32)
         if languages:
-            chosen = _unpacked([row.bits for row in sample.orderBy("place", "label").limit(landmarks).collect()])
-            columns = np.flatnonzero(chosen.any(axis=0))
-            basis = _unit_rows(chosen, columns)
-            gram, moments = _normal_equations(sample, basis, columns, languages)
-            penalty = ridge * (basis @ basis.T + 1e-4 * np.eye(len(basis)))
-            weights[columns] = basis.T @ np.linalg.solve(gram + penalty, moments).astype(np.float32)
+            chosen = _stacked([row.bits for row in sample.orderBy("place", "label").limit(landmarks).collect()])
+            gram, moments = _normal_equations(sample, chosen, languages)
+            penalty = ridge * (_kernel(chosen, chosen) + 1e-4 * np.eye(len(chosen)))
+            coefficients = np.linalg.solve(gram + penalty, moments).astype(np.float32)
+            weights = np.vstack([block.T @ coefficients for block in _unit_blocks(chosen)])
     return LanguageModel(spectrum, languages, weights)
 
 
@@ -168,19 +170,17 @@ def _as_bits(sample: DataFrame, spectrum: Spectrum) -> DataFrame:
 
 
 def _normal_equations(
-    sample: DataFrame, basis: np.ndarray, columns: np.ndarray, languages: tuple[str, ...]
+    sample: DataFrame, landmarks: np.ndarray, languages: tuple[str, ...]
 ) -> tuple[np.ndarray, np.ndarray]:
     """K'K and K'Y, for the kernels K of the sample with the landmarks and its labels Y. Tasks sum their shares."""
-    shared = sample.sparkSession.sparkContext.broadcast((np.packbits(basis > 0, axis=1), columns))
+    shared, count = sample.sparkSession.sparkContext.broadcast(landmarks), len(landmarks)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed, used = shared.value
-        marks = _unit_rows(np.unpackbits(packed, axis=1), np.arange(len(used)))
-        total = np.zeros((len(marks), len(marks) + len(languages)))
+        total = np.zeros((count, count + len(languages)))
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256).to_pydict()
-                kernels = (_unit_rows(_unpacked(part["bits"]), used) @ marks.T).astype(float)
+            for first in range(0, len(batch), BLOCK_TEXTS):
+                part = batch.slice(first, BLOCK_TEXTS).to_pydict()
+                kernels = _kernel(_stacked(part["bits"]), shared.value)
                 targets = np.eye(len(languages))[[languages.index(name) for name in part["label"]]]
                 total += kernels.T @ np.hstack([kernels, targets])
         yield pa.record_batch({"sums": [total.tobytes()]})
@@ -188,18 +188,25 @@ def _normal_equations(
     ship_code_with_tasks()
     parts = sample.coalesce(FITTING_TASKS).mapInArrow(partial_sums, "sums binary").collect()
     shared.destroy()
-    total = sum(np.frombuffer(part.sums) for part in parts).reshape(len(basis), -1)
-    return total[:, : len(basis)], total[:, len(basis) :]
+    total = sum(np.frombuffer(part.sums) for part in parts).reshape(count, -1)
+    return total[:, :count], total[:, count:]
 
 
-def _unpacked(bits: list[bytes]) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1), axis=1)
+def _stacked(bits: list[bytes]) -> np.ndarray:
+    """A presence matrix with eight columns to the byte."""
+    return np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1)
 
 
-def _unit_rows(presence: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Some columns of a presence matrix whose whole rows are scaled to length 1."""
-    lengths = np.sqrt(np.maximum(np.count_nonzero(presence, axis=1), 1), dtype=np.float32)
-    return presence.take(columns, axis=1) / lengths[:, None]
+def _kernel(texts: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The kernel of each row of one ``_stacked`` matrix with each row of another."""
+    return sum((ours @ theirs.T).astype(float) for ours, theirs in zip(_unit_blocks(texts), _unit_blocks(others)))
+
+
+def _unit_blocks(stacked: np.ndarray) -> Iterator[np.ndarray]:
+    """Blocks of the columns of a ``_stacked`` matrix whose whole rows are scaled to length 1."""
+    lengths = np.sqrt(np.maximum(BITS_SET[stacked].sum(axis=1, keepdims=True), 1), dtype=np.float32)
+    for first in range(0, stacked.shape[1], BLOCK_GRAMS // 8):
+        yield np.unpackbits(stacked[:, first : first + BLOCK_GRAMS // 8], axis=1) / lengths
 
 
 def _letter_table() -> np.ndarray:
