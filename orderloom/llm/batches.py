@@ -31,15 +31,16 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(quote(column)).cast("string"), F.lit(""))
 
 
-def on_texts(text: Column, prepare: Callable[[], TextWork], result_type: str) -> Column:
+def on_texts(text: Column, prepare: Callable[[], TextWork], result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """One value per text, computed in Python.
 
-    ``prepare`` runs once per task. The function that it returns gets whole texts, about ``SLICE_BYTES`` at a time,
+    ``prepare`` runs once per task. The function that it returns gets whole texts, about ``slice_bytes`` at a time,
     so a task's memory follows the longest text and not the size of its partition.
     """
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(prepare(), (part for texts in batches for part in slices(texts, pc.binary_length(texts))))
+        parts = (part for texts in batches for part in slices(texts, pc.binary_length(texts), slice_bytes))
+        yield from map(prepare(), parts)
         release_memory()
 
     ship_code_with_tasks()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import quote
 from orderloom.llm.batches import bytes_of, on_texts, struct_of, text_of, with_fields
-from orderloom.llm.words import Words, chained
+from orderloom.llm.words import WORDS_SLICE_BYTES, Words, chained
 from orderloom.operators.joins import join_measured
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.sizes import Measured
@@ -60,7 +60,7 @@ def check_rules(docs: DataFrame, *, text: str = "text", host_rules: Mapping[str,
     word that equal an earlier line) and ``n_repeat_words`` (words in five-word windows that occur more than once).
     A null text counts as empty: all signals are 0, and it is too short. Columns of the new names are replaced.
     """
-    measured = with_fields(docs, on_texts(text_of(text), lambda: _signals, SIGNALS))
+    measured = with_fields(docs, on_texts(text_of(text), lambda: _signals, SIGNALS, WORDS_SLICE_BYTES))
     failed = [F.when(F.expr(rule), name) for name, rule in {**BASE_RULES, **host_rules}.items()]
     return measured.withColumns(
         {"failed_rules": F.array_compact(F.array(*failed)), "base_failed": F.expr(" OR ".join(BASE_RULES.values()))}

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 
 from orderloom.llm.batches import TextWork, offsets_of, on_texts, release_memory, slices, struct_of
-from orderloom.llm.words import Words, chained
+from orderloom.llm.words import WORDS_SLICE_BYTES, Words, chained
 from orderloom.session import ship_code_with_tasks
 
 SKETCH = "n_shingles long, fingerprint binary, buckets array<long>"
@@ -98,11 +98,14 @@ def sketch(text: Column, similarity: Similarity) -> Column:
 
         return sketches
 
-    return on_texts(text, prepare, SKETCH)
+    return on_texts(text, prepare, SKETCH, WORDS_SLICE_BYTES)
 
 
 def shingles_of(text: Column, similarity: Similarity) -> Column:
-    return on_texts(text, lambda: lambda texts: _as_lists(similarity.shingle_sets(texts)), "array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return _as_lists(similarity.shingle_sets(texts))
+
+    return on_texts(text, lambda: shingles, "array<long>", WORDS_SLICE_BYTES)
 
 
 def confirmed_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,7 +117,7 @@ def confirmed_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["members"], batch["size_bytes"]):
+            for part in slices(batch["members"], batch["size_bytes"], WORDS_SLICE_BYTES):
                 members = part.flatten()
                 ids, sets = members.field("doc_id").to_numpy(), similarity.shingle_sets(members.field("text"))
                 bounds = pairwise(offsets_of(part.value_lengths().to_numpy()))

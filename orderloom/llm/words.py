@@ -11,6 +11,8 @@ from orderloom.llm.batches import offsets_of
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads every bit upwards.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# Words and their windows take about fifty times the memory of their text, so they are made for this much at a time.
+WORDS_SLICE_BYTES = 512 << 10
 
 
 class Words:
