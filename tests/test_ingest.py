@@ -139,7 +139,8 @@ def test_a_large_file_that_changed_after_the_listing_is_an_error(spark, tmp_path
 
 def test_files_listed_without_time_or_size_are_new_exactly_once(spark, warehouse):
     objects = spark.sql(r"""
-        SELECT * FROM VALUES ('untimed.csv', NULL, 4L, 'n\n1\n'), ('unsized.csv', TIMESTAMP '2025-01-01', NULL, 'n\n2\n')
+        SELECT * FROM VALUES
+            ('untimed.csv', NULL, 4L, 'n\n1\n'), ('unsized.csv', TIMESTAMP '2025-01-01', NULL, 'n\n2\n')
         AS objects(object_name, updated_at, size_bytes, content)
     """)
     ingest(warehouse, objects.where("object_name = 'unsized.csv'"))
