@@ -37,10 +37,13 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for at least one token.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def prepare() -> TextWork:
-        encode = tokenizer_encoder(definition.value)
+        # A worker keeps its copy of a broadcast for as long as its tasks use it, and so the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = tokenizer_encoder(shared.value["definition"])
+        encode = shared.value["encoder"]
         return lambda texts: _pieces(*ids_in(encode(texts)), capacity, end_id)
 
     return docs.select(F.col(quote(key)).alias("doc_id"), F.inline(on_texts(text_of(text), prepare, PIECES)))

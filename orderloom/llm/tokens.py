@@ -18,8 +18,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from orderloom.llm.batches import bytes_of, cut_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-MEMORY_BYTES = 64 << 20
-BYTES_PER_ENTRY = 130
+MEMORY_BYTES = 44 << 20
+BYTES_PER_ENTRY = 146
 WORDS_PER_CALL = 1024
 
 SPACE = 0x20
@@ -57,7 +57,8 @@ def word_starts(data: np.ndarray) -> np.ndarray:
 class WordByWord:
     """Speeds up an encoder whose tokens never reach across the positions that ``boundaries`` finds in some bytes.
 
-    Texts are cut there. The encoder sees only the words that are not among the ``MEMORY_BYTES`` remembered.
+    Texts are cut there. The encoder sees only the words that are not among the ``MEMORY_BYTES`` remembered. When these
+    are full, the words that came last are forgotten: frequent ones come early.
     """
 
     def __init__(self, encode: Encoder, boundaries: Callable[[np.ndarray], np.ndarray] = word_starts):
@@ -77,7 +78,7 @@ class WordByWord:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self._shrink_to(MEMORY_BYTES * 3 // 4)
         spellings = words.to_numpy(zero_copy_only=False)
         found = pa.array(list(map(self._known.get, spellings)), pa.large_binary())
         if not found.null_count:
@@ -86,9 +87,14 @@ class WordByWord:
         new_words = words.filter(is_new)
         encoded = self._encode(new_words)
         self._known.update(zip(spellings[np.asarray(is_new)], encoded.to_numpy(zero_copy_only=False)))
-        self._known_bytes += new_words.nbytes + encoded.nbytes + BYTES_PER_ENTRY * len(encoded)
+        self._known_bytes += len(bytes_of(new_words)[0]) + len(bytes_of(encoded)[0]) + BYTES_PER_ENTRY * len(encoded)
         return pc.replace_with_mask(found, is_new, encoded)
 
+    def _shrink_to(self, size_bytes: int) -> None:
+        while self._known_bytes > size_bytes:
+            word, ids = self._known.popitem()
+            self._known_bytes -= len(word) + len(ids) + BYTES_PER_ENTRY
+
 
 def tokenizer_encoder(definition: str) -> Encoder:
     """The encoder for the JSON text of a ``tokenizers`` file. It adds no special tokens, and neither cuts nor pads."""
