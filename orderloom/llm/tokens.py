@@ -13,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from orderloom.llm.batches import bytes_of, cut_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-MEMORY_BYTES = 44 << 20
-BYTES_PER_ENTRY = 146
+MEMORY_BYTES = 32 << 20
+BYTES_PER_ENTRY = 130
 WORDS_PER_CALL = 1024
 
 SPACE = 0x20
@@ -27,6 +28,10 @@ _BYTES = np.arange(256)
 # The bytes with which a white-space character can start in UTF-8, and the control characters.
 MAY_START_SPACE = np.isin(_BYTES, [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 IS_ASCII_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+IS_VISIBLE_ASCII = (_BYTES > SPACE) & (_BYTES < 0x7F)
+# What commonly follows a word. Cutting it off lets the word be recognised.
+STOPS = ".,!?:;\n"
+IS_STOP = np.isin(_BYTES, list(STOPS.encode()))
 # A byte-level vocabulary spells a byte as its Latin-1 character, or if that is invisible, as the next one from U+0100.
 _IS_INVISIBLE = np.isin(_BYTES, [*range(SPACE + 1), *range(0x7F, 0xA1), 0xAD])
 BYTE_SPELLING = np.where(_IS_INVISIBLE, 255 + np.cumsum(_IS_INVISIBLE), _BYTES).astype("<u2")
@@ -57,8 +62,8 @@ def word_starts(data: np.ndarray) -> np.ndarray:
 class WordByWord:
     """Speeds up an encoder whose tokens never reach across the positions that ``boundaries`` finds in some bytes.
 
-    Texts are cut there. The encoder sees only the words that are not among the ``MEMORY_BYTES`` remembered. When these
-    are full, the words that came last are forgotten: frequent ones come early.
+    Texts are cut there. The encoder sees only the words that are not among the ``MEMORY_BYTES`` remembered. These are
+    the words that came first, as frequent ones do.
     """
 
     def __init__(self, encode: Encoder, boundaries: Callable[[np.ndarray], np.ndarray] = word_starts):
@@ -77,8 +82,6 @@ class WordByWord:
         return cut_bytes(ids, offsets[np.searchsorted(cuts, text_offsets)])
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        if self._known_bytes > MEMORY_BYTES:
-            self._shrink_to(MEMORY_BYTES * 3 // 4)
         spellings = words.to_numpy(zero_copy_only=False)
         found = pa.array(list(map(self._known.get, spellings)), pa.large_binary())
         if not found.null_count:
@@ -86,15 +89,11 @@ class WordByWord:
         is_new = found.is_null()
         new_words = words.filter(is_new)
         encoded = self._encode(new_words)
-        self._known.update(zip(spellings[np.asarray(is_new)], encoded.to_numpy(zero_copy_only=False)))
-        self._known_bytes += len(bytes_of(new_words)[0]) + len(bytes_of(encoded)[0]) + BYTES_PER_ENTRY * len(encoded)
+        if self._known_bytes < MEMORY_BYTES:
+            self._known.update(zip(spellings[np.asarray(is_new)], encoded.to_numpy(zero_copy_only=False)))
+            self._known_bytes += new_words.nbytes + encoded.nbytes + BYTES_PER_ENTRY * len(encoded)
         return pc.replace_with_mask(found, is_new, encoded)
 
-    def _shrink_to(self, size_bytes: int) -> None:
-        while self._known_bytes > size_bytes:
-            word, ids = self._known.popitem()
-            self._known_bytes -= len(word) + len(ids) + BYTES_PER_ENTRY
-
 
 def tokenizer_encoder(definition: str) -> Encoder:
     """The encoder for the JSON text of a ``tokenizers`` file. It adds no special tokens, and neither cuts nor pads."""
@@ -106,32 +105,57 @@ def tokenizer_encoder(definition: str) -> Encoder:
         tokenizer.model._resize_cache(0)
     if not _is_plain_byte_level(tokenizer):
         return lambda texts: _encode_each(tokenizer, _as_strings(texts), per_call=1)
-    return WordByWord(partial(_encode_words, tokenizer, Tokenizer(tokenizer.model)), _byte_level_boundaries)
+    return WordByWord(partial(_encode_words, tokenizer, _plain_word_encoder(tokenizer.model)), _byte_level_boundaries)
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer takes unchanged text, and starts anew at each word and where letters end."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    """Whether the tokenizer spells all bytes of a text as they are, and starts anew where letters start or end."""
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(set(" .,") & set(each.content) or each.lstrip or each.rstrip or each.single_word for each in added)
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, ByteLevel.alphabet())
+        and not any(each.lstrip or each.rstrip or each.single_word for each in added)
+        and all(set(each.content).isdisjoint(f" {STOPS}") for each in added)
     )
 
 
 def _byte_level_boundaries(data: np.ndarray) -> np.ndarray:
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    return np.append(word_starts(data), stops[IS_ASCII_LETTER[data[stops - 1]]])
-
-
-def _encode_words(tokenizer: Tokenizer, bare_model: Tokenizer, words: pa.Array) -> pa.Array:
+    """Where a word starts after a space or after a lone line break, and where a stop follows a letter."""
+    stops = np.flatnonzero(IS_STOP[data[1:]]) + 1
+    breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    lone_breaks = breaks[IS_VISIBLE_ASCII[data[breaks - 1]] & IS_ASCII_LETTER[data[breaks + 1]]]
+    return np.concatenate([word_starts(data), lone_breaks + 1, stops[IS_ASCII_LETTER[data[stops - 1]]]])
+
+
+def _plain_word_encoder(model: BPE) -> Encoder:
+    """Hands many words to a model as one text. The lengths of the tokens tell where each word's ids end."""
+    bare = Tokenizer(model)
+    bare.pre_tokenizer = CharDelimiterSplit(" ")
+    vocabulary = bare.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode(words: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(words)
+        spelled = np.insert(BYTE_SPELLING[data], offsets[1:], SPACE).tobytes().decode("utf-16-le")
+        starts, found = offsets[:-1] + np.arange(len(words)), []
+        for start, end in pairwise([*starts[::WORDS_PER_CALL], len(spelled)]):
+            found += bare.encode_batch_fast([spelled[start:end]], add_special_tokens=False)[0].ids
+        ids = np.array(found, ID_TYPE)
+        return cut_bytes(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+
+    return encode
+
+
+def _encode_words(tokenizer: Tokenizer, encode_plain: Encoder, words: pa.Array) -> pa.Array:
     """The tokenizer would spend half its time finding that a plain word is one word, so these go right to its model."""
     is_plain = pc.match_substring_regex(words.cast(pa.large_string()), PLAIN_WORD)
-    data, offsets = bytes_of(words.filter(is_plain))
-    spelled = BYTE_SPELLING[data].tobytes().decode("utf-16-le")
-    plain = _encode_each(bare_model, [spelled[start:end] for start, end in pairwise(offsets.tolist())])
+    plain = encode_plain(words.filter(is_plain))
     others = _encode_each(tokenizer, _as_strings(words.filter(pc.invert(is_plain))))
     return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(np.asarray(is_plain), kind="stable")))
 

@@ -67,7 +67,8 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 200_000)
     parts = [*"    ..,,'\n\t\r\x1c\u0085\u00a0\u2003\u3000×÷1é語\U0001f600", *"the s ll Ωά яß <|endoftext|>".split()]
     letters = [f"a {chr(point)}b{chr(point)}." for point in range(1, 0x500)]
-    texts = [*filter(None, ODD_TEXTS), *jumbles(parts, 3000), *letters]
+    word_ends = jumbles("aS \n\n\r.!?:;'1\u0085", 3000)
+    texts = [*filter(None, ODD_TEXTS), *jumbles(parts, 3000), *word_ends, *letters]
     encode = tokenizer_encoder(tokenizer_file(name).read_text(encoding="utf-8"))
 
     encoded = [ids for at in range(0, len(texts), 300) for ids in encode(pa.array(texts)[at : at + 300]).to_pylist()]
