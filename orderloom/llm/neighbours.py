@@ -2,27 +2,31 @@
 
 Every vector is stored in the partition that a classifier finds most probable for it. A query visits its several most
 probable partitions and is compared exactly with all that they hold. How many it takes is measured against brute force.
+
+Large partitions are divided by classifiers of their own, which tasks train side by side. So more vectors make more
+partitions before they make larger ones, and a query's share of the index falls as the index grows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import quote
 from orderloom.llm.batches import offsets_of
-from orderloom.llm.routing import Router, learn_router
+from orderloom.llm.routing import Router, RouterTree, learn_router
 from orderloom.session import ship_code_with_tasks, task_count
 from orderloom.sources.scratch import Scratch
 
 RESULT = "query_id long, rank int, vec_id long, score double"
 FOUND = "query_id long, probe int, vec_id long, score double"
-LEAST_SAMPLE_PER_PARTITION = 32
+MATRIX = "array<array<float>>"
+BRANCH = f"part int, hidden {MATRIX}, hidden_bias array<float>, output {MATRIX}, output_bias array<float>"
 # The components of the stored vectors, and of the queries, that one task holds; and the scores that it holds at once.
 BLOCK_COMPONENTS = 1 << 19
 SCORES_AT_ONCE = 1 << 21
@@ -32,13 +36,13 @@ SCORES_AT_ONCE = 1 << 21
 class PartitionIndex:
     """The router, the stored ``rows`` (``vec_id``, ``vector``, ``part``), and the size of each partition."""
 
-    router: Router
+    router: RouterTree
     rows: DataFrame
     sizes: np.ndarray
 
     @property
     def dimensions(self) -> int:
-        return len(self.router.hidden)
+        return len(self.router.root.hidden)
 
 
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -63,8 +67,14 @@ def nearest_neighbours(
     return search(index, queries, k=k, probes=probes_for_recall(index, queries, k=k, recall=recall))
 
 
-def build_index(vectors: DataFrame, *, partitions: int = 64, sample_size: int = 12_000) -> PartitionIndex | None:
-    """Learn partitions from at most ``sample_size`` of the ``usable_vectors``, and store all of them by partition.
+def build_index(
+    vectors: DataFrame, *, partitions: int = 64, partition_rows: int = 2048, sample_size: int = 12_000
+) -> PartitionIndex | None:
+    """Learn partitions of the ``usable_vectors``, and store all of these by partition.
+
+    Each classifier learns from at most ``sample_size`` vectors and tells at most ``partitions`` apart. A part with over
+    ``partition_rows`` vectors is divided once more, towards that size. So the index has at most ``partitions`` squared
+    partitions, and what tasks are sent of it at most ``partitions`` + 1 classifiers, for any number of vectors.
 
     A small sample gets fewer partitions, and no vectors get no index. Vectors of another length than the commonest
     have no inner product with the rest and are left out.
@@ -76,9 +86,12 @@ def build_index(vectors: DataFrame, *, partitions: int = 64, sample_size: int =
             return None
         vectors = vectors.where(F.size("vector") == commonest.length)
         sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"].combine_chunks())
-        router = learn_router(sample, max(1, min(partitions, len(sample) // LEAST_SAMPLE_PER_PARTITION)))
-        most_probable = _routes(router, lambda ranking: np.ones(len(ranking), int))[0]
-        rows = Scratch(vectors.sparkSession).save(vectors.withColumn("part", most_probable))
+        coarse = RouterTree(learn_router(sample, partitions))
+        expected = np.bincount(coarse.homes(sample), minlength=coarse.partitions) * commonest["count"] / len(sample)
+        widths = np.minimum(np.ceil(expected / partition_rows), partitions).astype(np.int64)
+        branches = _learn_branches(vectors.withColumn("part", _home(coarse)), expected, widths, sample_size)
+        router = RouterTree(coarse.root, branches)
+        rows = Scratch(vectors.sparkSession).save(vectors.withColumn("part", _home(router)))
     return PartitionIndex(router, rows, _count_by_part(rows, router.partitions))
 
 
@@ -105,14 +118,32 @@ def search(index: PartitionIndex, queries: DataFrame, *, k: int, probes: int) ->
     return _best_found(index, _fitting(index, queries), k, probes).select("query_id", "rank", "vec_id", "score")
 
 
+def _learn_branches(rows: DataFrame, expected: np.ndarray, widths: np.ndarray, sample_size: int) -> dict[int, Router]:
+    """A router for each part with a width over 1. Its ``expected`` size spares all but about a sample the shuffle."""
+    if widths.max() <= 1:
+        return {}
+
+    def learn(sample: pa.Table) -> pa.Table:
+        part = sample["part"][:1]
+        router = learn_router(_matrix(sample.sort_by("vec_id")["vector"].combine_chunks()), widths[part[0].as_py()])
+        weights = {name: pa.array([list(values)]) for name, values in vars(router).items()}
+        return pa.table({"part": part, **weights})
+
+    def router_of(branch: Row) -> Router:
+        return Router(*(np.array(values, np.float32) for values in branch[1:]))
+
+    part, draw = F.col("part"), F.xxhash64("vec_id", F.lit(2)) / 2.0**64 + 0.5
+    shares = np.where(widths > 1, sample_size / np.maximum(expected, 1), 0.0)
+    drawn = rows.where(draw < F.lit(shares)[part]).repartition(task_count(rows.sparkSession), "part")
+    place = F.row_number().over(Window.partitionBy("part").orderBy(draw, "vec_id"))
+    samples = drawn.withColumn("place", place).where(F.col("place") <= sample_size)
+    return {branch.part: router_of(branch) for branch in samples.groupBy("part").applyInArrow(learn, BRANCH).collect()}
+
+
 def _best_found(index: PartitionIndex, queries: DataFrame, k: int, probes: int) -> DataFrame:
     """Each partition's vectors and visitors are dealt into blocks of bounded size, and every two blocks meet."""
     sizes = index.sizes
-
-    def visits_needed(ranking: np.ndarray) -> np.ndarray:
-        return np.maximum(probes, (np.cumsum(sizes[ranking], axis=1) <= k).sum(axis=1) + 1)
-
-    routes = F.posexplode(_routes(index.router, visits_needed)).alias("probe", "part")
+    routes = F.posexplode(_routes(index.router, sizes, k, probes)).alias("probe", "part")
     visits = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), routes)
     block_rows = max(1, BLOCK_COMPONENTS // index.dimensions)
     stored_blocks = _blocks_by_part(sizes, block_rows)
@@ -170,16 +201,31 @@ def _best_pairs(
         yield query[best], vector[best], score[best]
 
 
-def _routes(router: Router, how_many: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """The most probable partitions of ``vector``: as many as a function of its whole ranking says."""
+def _home(router: RouterTree) -> Column:
+    """The partition in which ``vector`` is stored."""
+
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(router.homes(_matrix(vectors)))
+
+    ship_code_with_tasks()
+    return F.arrow_udf(home, "int")("vector")
+
+
+def _routes(router: RouterTree, sizes: np.ndarray, k: int, probes: int) -> Column:
+    """The ``probes`` most probable partitions of ``vector``, and further ones until they hold more than ``k``."""
+    step = max(1, SCORES_AT_ONCE // len(sizes))
 
     def route(vectors: pa.Array) -> pa.Array:
         ranking = router.ranking(_matrix(vectors))
-        taken = np.arange(router.partitions) < how_many(ranking)[:, None]
+        needed = np.maximum(probes, (np.cumsum(sizes[ranking], axis=1) <= k).sum(axis=1) + 1)
+        taken = np.arange(len(sizes)) < needed[:, None]
         return pa.ListArray.from_arrays(offsets_of(taken.sum(axis=1)).astype(np.int32), ranking[taken])
 
+    def in_steps(vectors: pa.Array) -> pa.Array:
+        return pa.concat_arrays([route(vectors[first : first + step]) for first in range(0, len(vectors), step)])
+
     ship_code_with_tasks()
-    return F.arrow_udf(route, "array<int>")("vector")
+    return F.arrow_udf(in_steps, "array<int>")("vector")
 
 
 def _fitting(index: PartitionIndex, queries: DataFrame) -> DataFrame:

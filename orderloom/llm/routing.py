@@ -1,15 +1,18 @@
 """Learning partitions of a vector space (Dong and others, "Learning Space Partitions for Nearest Neighbor Search").
 
 The neighbour graph of a bounded sample is cut into parts of equal size with few links between them. A small network
-then learns to tell, for any vector, in which parts its neighbours lie.
+then learns to tell, for any vector, in which parts its neighbours lie. A part can be divided again in the same way.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
+from orderloom.llm.batches import offsets_of
+
 GRAPH_NEIGHBOURS = 15
 IMBALANCE = 1.05
 REFINEMENTS = 12
@@ -17,6 +20,9 @@ HIDDEN_UNITS = 128
 TRAINING_STEPS = 400
 BATCH_ROWS = 512
 LEARNING_RATE = 0.01
+LEAST_SAMPLE_PER_PARTITION = 32
+# Directions that differ by less than this are not magnified any further, as that would only magnify their rounding.
+LEAST_SPREAD = 1e-3
 
 
 @dataclass(frozen=True)
@@ -32,24 +38,69 @@ class Router:
     def partitions(self) -> int:
         return len(self.output_bias)
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector all partitions, the most probable first."""
-        _, logits = self.layers(directions(vectors))
-        return np.argsort(-logits, axis=1, kind="stable").astype(np.int32)
+    def log_chances(self, inputs: np.ndarray) -> np.ndarray:
+        """For each of some ``directions``, the logarithm of every partition's probability."""
+        _, logits = self.layers(inputs)
+        leads = logits - logits.max(axis=1, keepdims=True)
+        return leads - np.log(np.exp(leads).sum(axis=1, keepdims=True))
 
     def layers(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         active = np.maximum(inputs @ self.hidden + self.hidden_bias, 0)
         return active, active @ self.output + self.output_bias
 
 
+@dataclass(frozen=True)
+class RouterTree:
+    """A router to coarse parts, and one more for each part that is divided. An undivided part is one partition."""
+
+    root: Router
+    branches: Mapping[int, Router] = field(default_factory=dict)
+
+    @property
+    def widths(self) -> list[int]:
+        """The number of partitions in each coarse part. They are numbered in this order."""
+        return [self.branches[part].partitions if part in self.branches else 1 for part in range(self.root.partitions)]
+
+    @property
+    def partitions(self) -> int:
+        return sum(self.widths)
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """Where each vector is stored: in the most probable partition of its most probable part."""
+        inputs = directions(vectors)
+        coarse = self.root.log_chances(inputs).argmax(axis=1)
+        homes = offsets_of(self.widths)[coarse]
+        for part, branch in self.branches.items():
+            homes[coarse == part] += branch.log_chances(inputs[coarse == part]).argmax(axis=1)
+        return homes.astype(np.int32)
+
+    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector all partitions, the most probable first. The probabilities of the two levels multiply."""
+        inputs, firsts = directions(vectors), offsets_of(self.widths)
+        chances = np.repeat(self.root.log_chances(inputs), self.widths, axis=1)
+        for part, branch in self.branches.items():
+            chances[:, firsts[part] : firsts[part + 1]] += branch.log_chances(inputs)
+        return np.argsort(-chances, axis=1, kind="stable").astype(np.int32)
+
+
 def learn_router(sample: np.ndarray, partitions: int, seed: int = 0) -> Router:
-    """Partition the sample's neighbour graph, and train on the shares of each vector's neighbours by part."""
+    """Partition the sample's neighbour graph, and train on the shares of each vector's neighbours by part.
+
+    A small sample gets fewer partitions. The vectors of one part all point much the same way, so the network learns
+    from their departures from the mean, and that shift and scale are then folded into its first layer.
+    """
     random = np.random.RandomState(seed)
+    partitions = max(1, min(partitions, len(sample) // LEAST_SAMPLE_PER_PARTITION))
     points = directions(sample).astype(np.float32)
     neighbours = neighbour_graph(points, min(GRAPH_NEIGHBOURS + 1, len(points)))
-    parts = balanced_parts(points, neighbours, partitions, random)
+    centre = points.mean(axis=0)
+    spread = max(float((points - centre).std()), LEAST_SPREAD)
+    departures = (points - centre) / spread
+    parts = balanced_parts(departures, neighbours, partitions, random)
     targets = _votes(np.arange(len(points))[:, None], parts[neighbours], len(points), partitions) / neighbours.shape[1]
-    return _train(points, targets.astype(np.float32), random)
+    router = _train(departures, targets.astype(np.float32), random)
+    hidden = router.hidden / spread
+    return replace(router, hidden=hidden, hidden_bias=router.hidden_bias - centre @ hidden)
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

@@ -65,6 +65,41 @@ def test_clustered_vectors_need_few_partitions_though_only_a_sample_was_learned(
     assert recall(search(index, asked, k=400, probes=1), matrix, 400) > 0
 
 
+def test_dividing_large_parts_halves_the_comparisons_at_the_same_recall(spark):
+    matrix, compared = clustered(6000), []
+    for partition_rows in (6000, 100):
+        index = build_index(vectors_of(spark, matrix), partitions=6, partition_rows=partition_rows, sample_size=600)
+        asked = index.rows.where("vec_id % 20 = 0")
+        probes = probes_for_recall(index, asked, k=10, recall=0.95, sample_size=100)
+        compared.append(index.sizes[index.router.ranking(matrix[::20])[:, :probes]].sum())
+
+    assert (len(index.sizes), index.sizes.sum()) == (36, 6000)
+    assert compared[1] < compared[0] / 2
+    assert recall(search(index, asked, k=10, probes=probes), matrix, 10) >= 0.9
+
+
+def test_a_divided_part_full_of_copies_loses_no_vector(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SCORES_AT_ONCE", 50)
+    matrix = clustered(900)
+    matrix[::3] = matrix[0]
+    index = build_index(vectors_of(spark, matrix), partitions=4, partition_rows=200)
+
+    result = search(index, index.rows.where("vec_id % 20 = 0"), k=20, probes=len(index.sizes))
+
+    assert 0 < len(index.router.branches) < 4
+    assert found_lists(result, matrix) == exact_lists(matrix, 20)
+
+
+def test_a_router_tells_apart_vectors_that_point_almost_the_same_way():
+    points = 1 + clustered(2000) / 100
+
+    homes = routing.RouterTree(routing.learn_router(points, 8)).homes(points)
+
+    graph = routing.neighbour_graph(routing.directions(points), 10)
+    assert np.bincount(homes).max() < 1.5 * 250
+    assert np.mean(homes[graph] != homes[:, None]) < 0.1
+
+
 def test_copies_of_a_vector_are_split_over_blocks_and_tie_by_id(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 16 * 25)
     matrix = clustered(900)
