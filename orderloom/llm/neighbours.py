@@ -89,7 +89,9 @@ def build_index(
         coarse = RouterTree(learn_router(sample, partitions))
         expected = np.bincount(coarse.homes(sample), minlength=coarse.partitions) * commonest["count"] / len(sample)
         widths = np.minimum(np.ceil(expected / partition_rows), partitions).astype(np.int64)
-        branches = _learn_branches(vectors.withColumn("part", _home(coarse)), expected, widths, sample_size)
+        # A neighbour graph costs the square of its sample, so this keeps its cost in step with the size of the part.
+        limits = np.ceil(sample_size * np.sqrt(widths / partitions))
+        branches = _learn_branches(vectors.withColumn("part", _home(coarse)), expected, widths, limits)
         router = RouterTree(coarse.root, branches)
         rows = Scratch(vectors.sparkSession).save(vectors.withColumn("part", _home(router)))
     return PartitionIndex(router, rows, _count_by_part(rows, router.partitions))
@@ -118,8 +120,11 @@ def search(index: PartitionIndex, queries: DataFrame, *, k: int, probes: int) ->
     return _best_found(index, _fitting(index, queries), k, probes).select("query_id", "rank", "vec_id", "score")
 
 
-def _learn_branches(rows: DataFrame, expected: np.ndarray, widths: np.ndarray, sample_size: int) -> dict[int, Router]:
-    """A router for each part with a width over 1. Its ``expected`` size spares all but about a sample the shuffle."""
+def _learn_branches(rows: DataFrame, expected: np.ndarray, widths: np.ndarray, limits: np.ndarray) -> dict[int, Router]:
+    """A router for each part with a width over 1, from a sample within that part's limit.
+
+    A filter by the part's ``expected`` size spares nearly all other vectors the shuffle.
+    """
     if widths.max() <= 1:
         return {}
 
@@ -133,10 +138,10 @@ def _learn_branches(rows: DataFrame, expected: np.ndarray, widths: np.ndarray, s
         return Router(*(np.array(values, np.float32) for values in branch[1:]))
 
     part, draw = F.col("part"), F.xxhash64("vec_id", F.lit(2)) / 2.0**64 + 0.5
-    shares = np.where(widths > 1, sample_size / np.maximum(expected, 1), 0.0)
+    shares = np.where(widths > 1, limits / np.maximum(expected, 1), 0.0)
     drawn = rows.where(draw < F.lit(shares)[part]).repartition(task_count(rows.sparkSession), "part")
     place = F.row_number().over(Window.partitionBy("part").orderBy(draw, "vec_id"))
-    samples = drawn.withColumn("place", place).where(F.col("place") <= sample_size)
+    samples = drawn.withColumn("place", place).where(F.col("place") <= F.lit(limits)[part])
     return {branch.part: router_of(branch) for branch in samples.groupBy("part").applyInArrow(learn, BRANCH).collect()}
 
 
