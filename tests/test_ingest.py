@@ -11,10 +11,11 @@ from orderloom import append_strict, ingest, name_in_sql
 from orderloom.functions.names import catalog_name, catalog_name_of
 from orderloom.operators import csv_rows
 from orderloom.queries.statements import statement
+from orderloom.session import session_defaults
 from orderloom.sources.csv_files import BLOCK_BYTES, read_pieces
 from orderloom.sources.landing import list_objects
 from orderloom.warehouse.file_tables import FileTables
-from orderloom.warehouse.tables import Table
+from orderloom.warehouse.tables import SCRIPTING_SETTING, Database, Table
 from tests.odd_tables import FILES
 from tests.support import Stopped, assert_same_rows, duck, stopping_at, write_files
 
@@ -215,3 +216,22 @@ def test_catalog_names_are_the_same_in_python_and_sql_and_never_clash(spark):
 
     assert_same_rows(in_sql, [(name, catalog_name(name)) for name in names])
     assert len({catalog_name(name).lower() for name in names}) == len(names)
+
+
+@pytest.mark.parametrize(("scripting", "calls"), [("true", 2), ("false", 40)])
+def test_many_tables_are_named_without_asking_the_catalog_about_each(
+    spark, warehouse, tmp_path, monkeypatch, scripting, calls
+):
+    files = {f"shop{number}.csv": f"a; END,b\n{number},0.5\n" for number in range(40)}
+    ingest(warehouse, write_files(tmp_path / "landing", files))
+    statements, asked, change, exists = [], [], Database.change, Table.exists
+    monkeypatch.setattr(Database, "change", lambda self, text: statements.append(text) or change(self, text))
+    monkeypatch.setattr(Table, "exists", lambda self: asked.append(self.name) or exists(self))
+
+    with session_defaults(spark, {SCRIPTING_SETTING: scripting}):
+        assert name_in_sql(warehouse).rows == 40
+
+    assert sum("VIEW" in text for text in statements) == calls
+    assert not [name for name in asked if name.startswith("shop")]
+    assert spark.sql(f"SHOW VIEWS IN {warehouse.catalog_prefix}raw LIKE 'shop*'").count() == 40
+    assert warehouse.table("raw", "shop39").read().first().asDict() == {"a; END": 39, "b": 0.5}
