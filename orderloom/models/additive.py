@@ -70,17 +70,23 @@ def _waves(day: np.ndarray, period: float, count: int) -> np.ndarray:
 def _most_probable(design: np.ndarray, y: np.ndarray, term_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Coefficients, their covariance and the noise variance. Each step treats a Laplace prior as a normal one."""
     gram, moments = design.T @ design, design.T @ y
-    scales = np.array([PRIOR_SCALES[name] for name in term_of])
+    scales, is_bend = np.array([PRIOR_SCALES[name] for name in term_of.tolist()]), term_of == "bends"
     variances, weights, noise = scales**2, np.zeros(len(scales)), max(y.var(), LEAST_NOISE)
     for _ in range(MAX_STEPS):
-        inverse = np.linalg.inv(gram + np.diag(noise / variances))
+        inverse = np.linalg.inv(_with_ridge(gram, noise / variances))
         previous, weights = weights, inverse @ moments
-        free_days = max(len(y) - np.sum(inverse * gram), 1.0)
-        noise = max(np.sum((y - design @ weights) ** 2) / free_days, LEAST_NOISE)
-        variances = np.where(term_of == "bends", scales * (np.abs(weights) + 1e-6), scales**2)
+        free_days = max(len(y) - (inverse * gram).sum(), 1.0)
+        noise = max(((y - design @ weights) ** 2).sum() / free_days, LEAST_NOISE)
+        np.multiply(scales, np.abs(weights) + 1e-6, out=variances, where=is_bend)
         if np.abs(weights - previous).max() < 1e-5:
             break
-    stays = (term_of != "bends") | (np.abs(weights) >= LEAST_BEND)
+    stays = np.flatnonzero(~is_bend | (np.abs(weights) >= LEAST_BEND))
     inverse = np.zeros_like(gram)
-    inverse[np.ix_(stays, stays)] = np.linalg.inv((gram + np.diag(noise / variances))[np.ix_(stays, stays)])
+    inverse[stays[:, None], stays] = np.linalg.inv(_with_ridge(gram, noise / variances)[stays][:, stays])
     return inverse @ moments, inverse * noise, noise
+
+
+def _with_ridge(gram: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    matrix = gram.copy()
+    matrix.ravel()[:: len(gram) + 1] += penalties
+    return matrix

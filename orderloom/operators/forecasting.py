@@ -8,12 +8,14 @@ series that cannot be fitted has the reason in ``error`` and no forecast; it sto
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -128,7 +130,8 @@ def series_statuses(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def fit_each_series(days: DataFrame, keys: Sequence[str], fit: Fit, outputs: Sequence[str]) -> DataFrame:
     """Call ``fit`` on each series' days in date order, and add the named outputs; those that it omits are null.
 
-    It gets ``ds`` as a day number, which is what the models use and which spares a Python object per day.
+    It gets ``ds`` as a day number, which is what the models use and which spares a Python object per day. Many series
+    travel to Python and back together, because the trip costs a short one several times as much as its fit.
     """
     days = days.withColumn("ds", F.unix_date("ds"))
     kept = [name for name in days.columns if name in keys or name not in CALENDAR_FEATURES]
@@ -141,17 +144,15 @@ def fit_each_series(days: DataFrame, keys: Sequence[str], fit: Fit, outputs: Seq
         ]
     )
 
-    def fit_one(series: pd.DataFrame) -> pd.DataFrame:
-        series, values, error = series.sort_values("ds", ignore_index=True), {}, None
-        try:
-            with np.errstate(over="raise", invalid="raise", divide="raise"):
-                values = fit(series)
-        except (ValueError, ArithmeticError) as failure:
-            error = str(failure)
-        chosen = {name: values.get(name, np.nan) for name in outputs}
-        return series[kept].assign(history_days=(~series["is_future"]).sum(), **chosen, error=error)
+    def fit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_series(batches):
+            columns = [*table.select(kept).columns, *_fitted_columns(table, fit, outputs)]
+            yield from pa.table(columns, schema.names).to_batches()
 
-    return apply_to_series(days, keys, fit_one, schema).withColumn("ds", F.date_from_unix_date("ds"))
+    ship_code_with_tasks()
+    marked = deal_out(days, keys).selectExpr("*", f"row_number() {over_series(keys, 'ORDER BY ds')} = 1 AS _is_first")
+    fitted = marked.sortWithinPartitions(*keys, "ds").mapInArrow(fit_all, schema)
+    return fitted.withColumn("ds", F.date_from_unix_date("ds"))
 
 
 def apply_to_series(
@@ -184,8 +185,51 @@ def fit_model(series: pd.DataFrame, model: str) -> Mapping[str, np.ndarray]:
     return _additive(series) if model == ADDITIVE else _trees(series, model)
 
 
+def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut sorted batches anew, between series: the last series of each waits for its other days."""
+    waiting = []
+    for batch in batches:
+        if len(starts := _series_starts(batch)):
+            if waiting or starts[-1]:
+                yield pa.Table.from_batches([*waiting, batch.slice(0, starts[-1])]).combine_chunks()
+            waiting = [batch.slice(starts[-1])]
+        elif batch.num_rows:
+            waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def _series_starts(days: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.flatnonzero(days["_is_first"].to_numpy(zero_copy_only=False))
+
+
+def _fitted_columns(table: pa.Table, fit: Fit, outputs: Sequence[str]) -> list[pa.Array]:
+    """``history_days``, the outputs and ``error`` for the days of some whole series."""
+    days, edges = table.to_pandas(), np.append(_series_starts(table), table.num_rows)
+    values, errors = np.full((len(outputs), len(days)), np.nan), np.full(len(days), None)
+    for start, end in pairwise(edges):
+        series = days.iloc[start:end]
+        series.index = pd.RangeIndex(end - start)
+        try:
+            with np.errstate(over="raise", invalid="raise", divide="raise"):
+                found = fit(series)
+        except (ValueError, ArithmeticError) as failure:
+            errors[start:end] = str(failure)
+            continue
+        for column, name in zip(values, outputs):
+            column[start:end] = found.get(name, np.nan)
+    history_days = np.add.reduceat(~days["is_future"].to_numpy(bool), edges[:-1], dtype=np.int64)
+    return [
+        pa.array(history_days.repeat(np.diff(edges))),
+        *(pa.array(column, from_pandas=True) for column in values),
+        pa.array(errors, pa.string()),
+    ]
+
+
 def _holiday_indicators(series: pd.DataFrame) -> np.ndarray:
-    listed = series["holidays"].dropna().explode() if "holidays" in series else pd.Series([], dtype=object)
+    if "holidays" not in series:
+        return np.zeros((len(series), 0))
+    listed = series["holidays"].dropna().explode()
     codes, names = pd.factorize(listed, sort=True)
     matrix = np.zeros((len(series), len(names)))
     matrix[listed.index.to_numpy(int), codes] = 1
