@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import exprs, quote
-from orderloom.operators.series import HORIZON, MIN_TREND_DAYS, WEEKLY_SPAN, YEARLY_SPAN, over_series, with_future
+from orderloom.operators.series import (
+    HORIZON,
+    MIN_TREND_DAYS,
+    WEEKLY_SPAN,
+    YEARLY_SPAN,
+    in_bounded_tasks,
+    over_series,
+    with_future,
+)
 
 # 80% of a normal distribution lies within this many standard deviations of its mean.
 BAND_DEVIATIONS = 1.2816
@@ -54,9 +62,14 @@ def fitted_series(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return decompose(days, keys).where(f"history_days >= {MIN_TREND_DAYS}")
 
 
-def closed_form_forecast(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
-    """A forecast frame, as ``operators.forecasting`` describes it, with values and 80% bounds on all days."""
-    days = with_future(daily.select(*keys, "ds", "y"), keys, horizon)
+def closed_form_forecast(
+    daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON, orders: DataFrame | None = None
+) -> DataFrame:
+    """A forecast frame, as ``operators.forecasting`` describes it, with values and 80% bounds on all days.
+
+    More series make more tasks, not larger ones. Giving the ``orders`` that were summed makes sizing them cheaper.
+    """
+    days = with_future(in_bounded_tasks(daily.select(*keys, "ds", "y"), keys, horizon, orders), keys, horizon)
     return (
         decompose(days, keys)
         .selectExpr("*", f"{BAND_DEVIATIONS} * stddev_samp(remainder) {over_series(keys)} AS spread")

@@ -28,6 +28,9 @@ WEEKLY_SPAN = 14
 YEARLY_SPAN = 730
 DORMANT_DAYS = 366
 
+# Every sort between two windows holds all days of its task, so together they take about a kilobyte for each.
+DAYS_PER_TASK = 250_000
+
 
 def dated_amounts(
     orders: DataFrame,
@@ -69,6 +72,20 @@ def over_series(keys: Sequence[str], order: str = "") -> str:
     return f"OVER ({'PARTITION BY ' + listed(keys) if keys else ''} {order})"
 
 
+def in_bounded_tasks(daily: DataFrame, keys: Sequence[str], horizon: int, orders: DataFrame | None = None) -> DataFrame:
+    """Shuffle the series to so many tasks that each has about ``DAYS_PER_TASK`` days at most, with the future ones.
+
+    Adaptive execution only merges a window's tasks, and does so by their compressed bytes. The ``orders`` that were
+    summed are at least as many as the days, and are counted in their place, as that needs no shuffle.
+    """
+    if not keys:
+        return daily
+    sizes = exprs("count(*)", f"approx_count_distinct(xxhash64({listed(keys)}))")
+    days, series = (daily if orders is None else orders).agg(*sizes).first()
+    tasks = (days + series * _checked(horizon)) // DAYS_PER_TASK + 1
+    return daily.repartition(max(tasks, daily.sparkSession.sparkContext.defaultParallelism), *map(quote, keys))
+
+
 def with_future(daily: DataFrame, keys: Sequence[str], horizon: int = HORIZON, origin: date | None = None) -> DataFrame:
     """The series followed by future days, which are marked ``is_future`` and otherwise null.
 

@@ -181,7 +181,7 @@ def forecast_closed_form(
 ) -> ForecastOutcome:
     """Publish history and future of a line with weekday and month levels: the cheapest model, for very many series."""
     target = _Target(warehouse, warehouse.read(source), series, table, view)
-    frame = closed_form_forecast(series.daily(target.orders), series.keys, series.horizon)
+    frame = closed_form_forecast(series.daily(target.orders), series.keys, series.horizon, target.orders)
     return target.publish(frame, "closed_form", "a line and seasonal means")
 
 

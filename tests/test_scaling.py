@@ -145,6 +145,19 @@ def test_the_closed_form_model_reads_three_columns_and_shuffles_its_series_once(
     assert shuffles(forecast) == shuffles(daily) + 1 == 2
 
 
+@pytest.mark.parametrize("products", [100, 400])
+def test_more_series_give_the_closed_form_model_more_tasks_not_larger_ones(spark, monkeypatch, products):
+    monkeypatch.setattr("orderloom.operators.series.DAYS_PER_TASK", 1000)
+    orders = spark.range(products * 10).selectExpr(
+        "string(id DIV 10) AS product", "date_add(DATE '2024-01-01', int(id % 10)) AS order_date", "id AS total_amount"
+    )
+
+    forecast = closed_form_forecast(daily_totals(orders, ["product"]), ["product"])
+
+    days = forecast.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+    assert days.sum() == products * 40 and days.max() < 2000
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
     with Scratch(spark) as scratch:
         assert spark.conf.get(CHECKPOINT_SETTING) in scratch.save(spark.range(1)).inputFiles()[0]
