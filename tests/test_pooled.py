@@ -1,10 +1,10 @@
-"""Boosting over merged days, against MLlib's boosting over the single ones."""
+"""Boosting and forests over merged days, against MLlib's over the single ones."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
 from orderloom.functions.dates import with_calendar_features
 from orderloom.operators import pooled
@@ -31,3 +31,44 @@ def test_boosting_passes_over_far_fewer_rows_and_grows_the_same_trees(spark, mon
     future = model.transform(days.where("is_future")).sort("shop", "ds").selectExpr("history_mean + unit * prediction")
     assert list(found.forecasted_sales) == pytest.approx([value for (value,) in future.collect()], rel=1e-9)
     assert sizes[0] <= 100 * (pooled.BINS + 1)
+
+
+def test_a_forest_over_many_days_grows_the_same_trees_on_far_fewer_rows(spark, monkeypatch):
+    daily = spark.range(400 * 100).selectExpr(
+        "nullif(id % 400, 7) AS shop",
+        "date_add(DATE '2024-01-01', int(id DIV 400) - 10 * int(id % 400 > 0)) AS ds",
+        "(id % 400 - 20D) * (5 + weekday(ds) * int(id % 400 > 250) + id / 9000 + pmod(xxhash64(id), 100) / 50) AS y",
+    )
+
+    def forecasts():
+        future = pooled.pooled_forecast(daily, ["shop"], "random_forest", horizon=7).where("is_future")
+        return list(future.sort("shop", "ds").toPandas().forecasted_sales)
+
+    monkeypatch.setattr(pooled, "TREES", 5)
+    expected = forecasts()
+    sizes, fit = [], DecisionTreeRegressor.fit
+
+    def measured_fit(learner, rows):
+        if len(rows.first().features) == len(pooled.FEATURES):
+            sizes.append(rows.count())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(pooled, "MERGED_FOREST_DAYS", 400 * 100, raising=False)
+    for learner in (DecisionTreeRegressor, RandomForestRegressor):
+        monkeypatch.setattr(learner, "fit", measured_fit)
+
+    assert len(expected) == 400 * 7 and forecasts() == pytest.approx(expected, rel=1e-9)
+    assert max(sizes) <= 110 * pooled.BINS and len(sizes) == 5
+
+
+def test_a_bin_that_a_tree_never_drew_goes_the_way_that_it_goes_in_a_whole_forest(spark, monkeypatch):
+    others = (f"1 AS {name}" for name in pooled.FEATURES if name != "dayofweek")
+    days = spark.range(7, numPartitions=1).selectExpr("int(id) AS dayofweek", *others, "pow(3, id) AS label")
+    monkeypatch.setattr(pooled, "TREES", 5)
+
+    merged, whole = (
+        list(forest(days, days.drop("label"), 6).sort("dayofweek").select("prediction").toPandas().prediction)
+        for forest in (pooled._merged_forest, pooled._forest)
+    )
+
+    assert merged == pytest.approx(whole, rel=1e-9)
