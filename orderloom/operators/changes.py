@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import exprs, listed
@@ -34,14 +34,17 @@ def with_action(stored: DataFrame, changes: Measured, keys: Sequence[str]) -> Da
     return changes.frame.join(known.hint("merge"), list(keys), "left").fillna({"action": INSERTED})
 
 
-def newer_changes(stored: DataFrame, changes: Measured, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def newer_changes(
+    stored: DataFrame, changes: Measured, keys: Sequence[str], order: Sequence[str], *figures: Column
+) -> DataFrame:
     """As ``with_action``, but only the changes that outdate a stored row of their key, if any, and that none outdates.
 
-    Stored rows with nulls in the order columns are the oldest.
+    Stored rows with nulls in the order columns are the oldest. The ``figures`` are named aggregates over the stored
+    rows that a change replaces. They take no extra pass, and are null for a change that is ``inserted``.
     """
     place = f"struct({listed(order)})"
     extremes = exprs(f"min({place}) AS _oldest", f"max({place}) AS _newest")
-    known = rows_with_keys(stored, changes, keys).groupBy(*keys).agg(*extremes)
+    known = rows_with_keys(stored, changes, keys).groupBy(*keys).agg(*extremes, *figures)
     return (
         changes.frame.join(known.hint("merge"), list(keys), "left")
         .where(f"_oldest IS NULL OR ({place} > _oldest AND {place} >= _newest)")

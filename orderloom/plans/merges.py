@@ -17,7 +17,6 @@ from orderloom.operators.changes import (
     apply_changes,
     latest_per_key,
     newer_changes,
-    rows_with_keys,
     with_action,
 )
 from orderloom.operators.csv_rows import typed_rows
@@ -96,11 +95,10 @@ def merge_order_messages(
     def merge() -> int:
         with Scratch(spark) as scratch:
             offered = scratch.save_measured(latest_per_key(orders, ORDER_KEY, MESSAGE_ORDER))
-            changes = scratch.save_measured(newer_changes(stored, offered, ORDER_KEY, MESSAGE_ORDER))
             if target.partition_column() == MONTH_COLUMN:
-                _merge_months(target, stored, changes)
-            else:
-                target.replace(apply_changes(stored, changes, ORDER_KEY))
+                return _merge_months(target, stored, offered, scratch)
+            changes = scratch.save_measured(newer_changes(stored, offered, ORDER_KEY, MESSAGE_ORDER))
+            target.replace(apply_changes(stored, changes, ORDER_KEY))
         return changes.rows
 
     rejected = rejects.read_or_empty(messages.schema).unionByName(messages.where(F.isnull("order_id")))
@@ -151,9 +149,15 @@ def _unfinished_batches(totals: Table, months: Sequence[date], finished: Table)
     return [(month, name) for month, name in recent if name in unfinished]
 
 
-def _merge_months(target: Table, stored: DataFrame, changes: Measured) -> None:
-    losing = rows_with_keys(stored, changes, ORDER_KEY).select(MONTH_COLUMN)
-    months = [month for (month,) in losing.union(changes.frame.selectExpr(month_of("order_date"))).distinct().collect()]
+def _merge_months(target: Table, stored: DataFrame, offered: Measured, scratch: Scratch) -> int:
+    """One search of the stored keys finds both the newer changes and the months they leave. Returns their number."""
+    # The struct keeps the null month, of the rows without a date, in the set.
+    losing = F.expr(f"collect_set(struct({MONTH_COLUMN})).{MONTH_COLUMN} AS _losing")
+    found = scratch.save_measured(newer_changes(stored, offered, ORDER_KEY, MESSAGE_ORDER, losing))
+    changes = found.narrowed(found.frame.drop("_losing"))
+    losing_or_gaining = f"explode(array_append(coalesce(_losing, array()), {month_of('order_date')}))"
+    months = [month for (month,) in found.frame.selectExpr(losing_or_gaining).distinct().collect()]
     is_touched = is_among(MONTH_COLUMN, filter(None, months))
     touched = stored.where(f"if({MONTH_COLUMN} IS NULL, {None in months}, {is_touched})").drop(MONTH_COLUMN)
     target.replace_partitions(*MonthlyLayout().arrange(apply_changes(touched, changes, ORDER_KEY)), months)
+    return changes.rows

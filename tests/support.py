@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from orderloom.queries.inputs import TABLES
 from orderloom.queries.statements import expanded
@@ -38,6 +39,24 @@ def stopping_at(
         yield
 
 
+@contextmanager
+def watching_actions(look: Callable[[DataFrame], object]) -> Iterator[list]:
+    """What a function makes of each DataFrame that is collected or written within the block."""
+    seen = []
+
+    def watched(action: Callable[[DataFrame], object]) -> Callable[[DataFrame], object]:
+        def look_and_run(rows: DataFrame) -> object:
+            seen.append(look(rows))
+            return action(rows)
+
+        return look_and_run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "collect", watched(ClassicDataFrame.collect))
+        patch.setattr(ClassicDataFrame, "write", property(watched(ClassicDataFrame.write.fget)))
+        yield seen
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 from itertools import count
 
 import pytest
@@ -14,8 +14,9 @@ from orderloom.plans.merges import TOTALS_TABLE
 from orderloom.queries.inputs import SHOP_TABLES, Inputs
 from orderloom.queries.landing import CHANGE_FOLDER
 from orderloom.queries.statements import statement
-from orderloom.warehouse.tables import Table
-from tests.support import Stopped, assert_same_rows, duck, stopping_at
+from orderloom.sources.schemas import ORDER_MESSAGES, ORDERS
+from orderloom.warehouse.tables import NULL_PARTITION, Table
+from tests.support import Stopped, assert_same_rows, duck, stopping_at, watching_actions
 
 
 def sales(spark, *days_and_amounts):
@@ -23,6 +24,29 @@ def sales(spark, *days_and_amounts):
     return spark.sql(f"SELECT * FROM VALUES {values} AS orders(product, order_date, total_amount)")
 
 
+def stored_by_month(warehouse, *ids_and_months):
+    """A table with an order of the source ``shop`` for each id and month of 2024."""
+    rows = [{"order_id": order_id, "order_date": month and date(2024, month, 15)} for order_id, month in ids_and_months]
+    orders = stack_named({"shop": warehouse.spark.createDataFrame(rows, ORDERS)}, "source")
+    load_table(warehouse, orders, "orders", layout=MonthlyLayout()).raise_on_failure()
+    return warehouse.table("dw", "orders")
+
+
+def merge_messages(warehouse, *messages):
+    """Merge messages that were published at one time. Each is its id, a source, an order id and a month of 2024."""
+    rows = [
+        {
+            "message_id": message_id,
+            "published_at": datetime(2025, 1, 1, tzinfo=UTC),
+            "source": source,
+            "order_id": order_id,
+            "ordered_at": month and datetime(2024, month, 15, tzinfo=UTC),
+        }
+        for message_id, source, order_id, month in messages
+    ]
+    return merge_order_messages(warehouse, warehouse.spark.createDataFrame(rows, ORDER_MESSAGES)).raise_on_failure()
+
+
 def test_applying_catalog_changes_again_changes_nothing(spark, data_dirs):
     inputs = Inputs(spark, data_dirs["odd"])
     warehouse = inputs.warehouse(dw=["product_catalog"])
@@ -50,6 +74,36 @@ def test_messages_merged_in_parts_and_again_give_the_same_orders(spark, warehous
     assert_same_rows(warehouse.read("ops.orders_rejected"), messages.where("order_id IS NULL").distinct())
 
 
+def test_a_merge_reads_the_months_that_it_leaves_alone_only_once(warehouse):
+    orders = stored_by_month(warehouse, (1, 1), (2, 2))
+    (january,) = orders.read().where("order_month = DATE '2024-01-01'").inputFiles()
+
+    with watching_actions(lambda rows: january in rows.inputFiles()) as reads_january:
+        merge_messages(warehouse, (1, "shop", 2, 3))
+
+    assert sum(reads_january) == 1
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_a_merge_rewrites_exactly_the_months_that_lose_or_gain_a_row(request, warehouse, shuffled):
+    if shuffled:
+        request.getfixturevalue("no_broadcasts")
+    orders = stored_by_month(warehouse, (1, 1), (1, 1), (1, 2), (1, None), (2, 3), (None, 2), (None, 2))
+
+    merge_messages(warehouse, (5, "shop", 1, 4), (5, "shop", 1, 4), (6, "shop", None, 5))
+    assert orders.partitions() == {"2024-02-01", "2024-03-01", "2024-04-01"}
+
+    dated = set(orders.read().inputFiles())
+    outdated, undated = (4, "shop", 1, 6), (7, "other shop", 2, None)
+    assert merge_messages(warehouse, outdated, undated).rows == 1
+    assert merge_messages(warehouse).rows == 0
+
+    assert dated < set(orders.read().inputFiles()) and NULL_PARTITION in orders.partitions()
+    assert set(orders.columns()) == {"source", *ORDERS.names, "published_at", "message_id", "action", "order_month"}
+    expected = [(1, 4, "updated"), (2, 3, None), (2, None, "inserted"), (None, 2, None), (None, 2, None)]
+    assert_same_rows(orders.read().selectExpr("order_id", "month(order_month)", "action"), expected)
+
+
 def second_call():
     calls = count(1)
     return lambda *_: next(calls) == 2
