@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.sql import exprs, listed
+from orderloom.functions.sql import exprs, listed, literal, quote
 from orderloom.operators.joins import join_measured
 from orderloom.sources.sizes import Measured
 
@@ -15,6 +17,9 @@ INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
+# A task holds its added totals in a hash table and sorts all that it writes: some tens of megabytes at this number.
+TOTALS_PER_TASK = 125_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is last by the order columns. An aggregate, so a hot key shrinks before the shuffle."""
@@ -69,7 +74,37 @@ def label_actions(merged: DataFrame, changes: Measured, keys: Sequence[str]) ->
     return labelled.fillna({"action": UNCHANGED})
 
 
-def add_totals(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sums of ``y`` and ``order_rows`` over both sides, with the ``added_rows`` among the latter."""
-    both = stored.withColumn("added_rows", F.lit(0)).unionByName(added.withColumn("added_rows", F.col("order_rows")))
-    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("y", "order_rows", "added_rows")))
+def add_totals(stored: DataFrame, added: DataFrame, keys: Sequence[str], month_rows: Mapping[date, int]) -> DataFrame:
+    """The sums of ``y`` and ``order_rows`` over both sides, with the ``added_rows`` among the latter.
+
+    Both sides are totals, with one row per key; stored ones with further keys are rolled up. The first key is the
+    month, and ``month_rows`` counts the rows of both sides in each. The sums come in tasks of one month each, so they
+    can be stored by month without another shuffle.
+    """
+    if len(stored.columns) > len(added.columns):
+        stored = stored.groupBy(*keys).agg(*exprs("sum(y) AS y", "sum(order_rows) AS order_rows"))
+    # Equal keys hash alike only if they have the same type.
+    widened = stored.limit(0).unionByName(added)
+    old = _in_month_tasks(stored, keys, month_rows).alias("old")
+    new = _in_month_tasks(widened, keys, month_rows).hint("shuffle_hash").alias("new")
+    matches = ["old._task = new._task", *(f"old.{key} <=> new.{key}" for key in map(quote, keys))]
+    return old.join(new, F.expr(" AND ".join(matches)), "full").selectExpr(
+        *(f"coalesce(old.{key}, new.{key}) AS {key}" for key in map(quote, keys)),
+        *(f"coalesce(old.{name}, 0) + coalesce(new.{name}, 0) AS {name}" for name in ("y", "order_rows")),
+        "coalesce(new.order_rows, 0) AS added_rows",
+    )
+
+
+def _in_month_tasks(rows: DataFrame, keys: Sequence[str], month_rows: Mapping[date, int]) -> DataFrame:
+    """Shuffle the rows to their ``_task``. A month has one per ``TOTALS_PER_TASK`` rows, and equal keys share one."""
+    if not month_rows:
+        return rows.withColumn("_task", F.lit(0))
+
+    def of_month(numbers: Iterable[int]) -> str:
+        entries = ", ".join(f"{literal(month)}, {number}" for month, number in zip(month_rows, numbers))
+        return f"map({entries})[{quote(keys[0])}]"
+
+    tasks = [count // TOTALS_PER_TASK + 1 for count in month_rows.values()]
+    first_task = of_month(accumulate(tasks, initial=0))
+    placed = rows.selectExpr("*", f"{first_task} + pmod(hash({listed(keys)}), {of_month(tasks)}) AS _task")
+    return placed.repartitionById(sum(tasks), "_task")

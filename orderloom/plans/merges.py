@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -128,27 +129,42 @@ def add_to_daily_totals(
     added = daily_totals(warehouse.read(source), keys).withColumn(TOTALS_PARTITION, F.expr(month_of("ds")))
     if totals.exists():
         added, seen = Scratch(warehouse.spark).save_observed(added, F.collect_set(TOTALS_PARTITION).alias("months"))
-        unfinished = _unfinished_batches(totals, seen["months"], finished)
-        due = is_among(TOTALS_PARTITION, [month for month in seen["months"] if (month, batch) not in unfinished])
-        stored = totals.read().where(due).select(*added.columns)
-        merged = add_totals(stored, added.where(due), [TOTALS_PARTITION, *keys, "ds"])
+        month_rows, recent = _rows_and_batches(totals.read().where(is_among(TOTALS_PARTITION, seen["months"])), added)
+        unfinished = _unfinished_batches(recent, finished)
+        due_rows = {month: rows for month, rows in month_rows.items() if (month, batch) not in unfinished}
+        due = is_among(TOTALS_PARTITION, due_rows)
+        stored = totals.read().where(due).drop("added_rows", "recent_batches")
+        merged = add_totals(stored, added.where(due), [TOTALS_PARTITION, *keys, "ds"], due_rows)
+        marked = _with_recent_batches(merged, unfinished, batch)
     else:
-        merged, unfinished = added.withColumn("added_rows", F.col("order_rows")), []
-    earlier = (F.when(F.col(TOTALS_PARTITION) == month, name) for month, name in unfinished)
-    marked = merged.withColumn("recent_batches", F.array_compact(F.array(*earlier, F.lit(batch))))
-    written = totals.replace_partitions(marked.hint("rebalance", TOTALS_PARTITION), Partitioning(TOTALS_PARTITION), [])
+        first = added.withColumn("added_rows", F.col("order_rows"))
+        marked = _with_recent_batches(first, [], batch).hint("rebalance", TOTALS_PARTITION)
+    written = totals.replace_partitions(marked, Partitioning(TOTALS_PARTITION), [])
     finished.put_batch(warehouse.log_entry(rows_written=written), batch)
     return Outcome(status=SUCCESS, message=f"Added batch {batch} to {ANALYTICS}.{table}.", rows=written)
 
 
-def _unfinished_batches(totals: Table, months: Sequence[date], finished: Table) -> list[tuple[date, str]]:
-    """Each of the months with each batch that it holds although that batch never finished."""
-    stored = totals.read().where(is_among(TOTALS_PARTITION, months))
-    recent = stored.select(TOTALS_PARTITION, F.explode("recent_batches")).distinct().collect()
+def _rows_and_batches(stored: DataFrame, added: DataFrame) -> tuple[Counter[date], list[tuple[date, str]]]:
+    """In one pass: the rows of both sides per month, and each stored month with each of its ``recent_batches``."""
+    both = stored.unionByName(added.select(TOTALS_PARTITION), allowMissingColumns=True)
+    month_rows, recent = Counter(), set()
+    for month, names, rows in both.groupBy(TOTALS_PARTITION, "recent_batches").count().collect():
+        month_rows[month] += rows
+        recent.update((month, name) for name in names or ())
+    return month_rows, sorted(recent)
+
+
+def _unfinished_batches(recent: Sequence[tuple[date, str]], finished: Table) -> list[tuple[date, str]]:
+    """Each month with each batch that it holds although that batch never finished."""
     unfinished = {name for name in {name for _, name in recent} if not finished.has_batch(name)}
     return [(month, name) for month, name in recent if name in unfinished]
 
 
+def _with_recent_batches(totals: DataFrame, unfinished: Sequence[tuple[date, str]], batch: str) -> DataFrame:
+    earlier = (F.when(F.col(TOTALS_PARTITION) == month, name) for month, name in unfinished)
+    return totals.withColumn("recent_batches", F.array_compact(F.array(*earlier, F.lit(batch))))
+
+
 def _merge_months(target: Table, stored: DataFrame, offered: Measured, scratch: Scratch) -> int:
     """One search of the stored keys finds both the newer changes and the months they leave. Returns their number."""
     # The struct keeps the null month, of the rows without a date, in the set.

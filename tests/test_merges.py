@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, date, datetime
 from itertools import count
 
@@ -16,7 +17,7 @@ from orderloom.queries.landing import CHANGE_FOLDER
 from orderloom.queries.statements import statement
 from orderloom.sources.schemas import ORDER_MESSAGES, ORDERS
 from orderloom.warehouse.tables import NULL_PARTITION, Table
-from tests.support import Stopped, assert_same_rows, duck, stopping_at, watching_actions
+from tests.support import Stopped, assert_same_rows, duck, plan_of, stopping_at, watching_actions
 
 
 def sales(spark, *days_and_amounts):
@@ -146,6 +147,63 @@ def test_a_batch_that_stopped_between_two_months_adds_nothing_twice(spark, wareh
     assert totals.read().where("sales_month = DATE '2024-03-01'").inputFiles() == march
 
 
+def test_stored_totals_are_shuffled_once_when_a_batch_is_added(spark, warehouse):
+    add_to_daily_totals(warehouse, sales(spark, ("2024-01-01", 1), ("2024-02-01", 2)), "first")
+
+    with watching_actions(plan_of) as plans:
+        add_to_daily_totals(warehouse, sales(spark, ("2024-01-01", 4), ("2024-02-02", 8)), "second")
+
+    (merge,) = [plan for plan in plans if re.search("ReadSchema: .*order_rows", plan)]
+    steps = re.findall(r"(?m)^\(\d+\) (Scan|\w*Exchange|\w*Aggregate|\w*Join)\b", merge)
+    assert steps == ["Scan", "Exchange", "Scan", "Exchange", "ShuffledHashJoin"]
+
+
+@pytest.mark.parametrize("products", [1000, 4000])
+def test_a_crowded_day_is_merged_by_more_tasks_not_larger_ones(spark, warehouse, monkeypatch, products):
+    monkeypatch.setattr("orderloom.operators.changes.TOTALS_PER_TASK", 1000)
+    crowded = spark.range(products).selectExpr("string(id)", "DATE '2024-02-01'", "1D")
+    orders = sales(spark, ("2024-01-01", 1), ("2024-01-02", 1), ("2024-03-01", 1)).union(crowded)
+
+    for batch in ("first", "second"):
+        add_to_daily_totals(warehouse, orders, batch).raise_on_failure()
+
+    stored = warehouse.read(f"analytics.{TOTALS_TABLE}")
+    files = stored.groupBy(F.month("ds").alias("month"), "_metadata.file_path").count().select("month", "count")
+    assert_same_rows(stored.groupBy("y", "order_rows", "added_rows").count(), [(2.0, 2, 1, products + 3)])
+    assert_same_rows(files.where("month != 2 OR count > 600"), [(1, 2), (3, 1)])
+
+
+def test_totals_keep_odd_products_apart_and_leave_out_unusable_orders(spark, warehouse):
+    day, stray = date(2024, 1, 31), date(9999, 12, 31)
+    unusable = [("Lamp", None, 1.0), ("Lamp", day, None), ("Lamp", day, float("nan")), (None, None, None)]
+    batches = {
+        "first": [(None, day, 1.0), (None, day, 1.0), ("", day, 2.0), ("Lamp", day, 4.0), *unusable],
+        "second": [(None, day, 8.0), ("lamp", day, 16.0), ("Lamp", day, -4.0), ("Lamp", stray, 32.0), *unusable],
+        "unusable": unusable,
+        "empty": [],
+    }
+
+    for batch, rows in batches.items():
+        orders = spark.createDataFrame(rows, "product string, order_date date, total_amount double")
+        add_to_daily_totals(warehouse, orders, batch).raise_on_failure()
+
+    stored = warehouse.read(f"analytics.{TOTALS_TABLE}").select("product", "ds", "y", "order_rows", "added_rows")
+    changed = [(None, day, 10.0, 3, 1), ("Lamp", day, 0.0, 2, 1), ("lamp", day, 16.0, 1, 1)]
+    assert_same_rows(stored, [*changed, ("Lamp", stray, 32.0, 1, 1), ("", day, 2.0, 1, 0)])
+
+
+def test_a_batch_may_have_fewer_keys_and_narrower_types_than_the_totals(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.changes.TOTALS_PER_TASK", 10)
+    shops = spark.range(20).selectExpr("id % 10 AS shop", "id DIV 10 AS till")
+    orders = sales(spark, ("2024-01-01", 1)).crossJoin(shops)
+
+    add_to_daily_totals(warehouse, orders, "first", keys=["shop", "till"])
+    add_to_daily_totals(warehouse, orders.withColumn("shop", F.expr("int(shop)")), "second", keys=["shop"])
+
+    stored = warehouse.read(f"analytics.{TOTALS_TABLE}").select("shop", "till", "y", "order_rows", "added_rows")
+    assert_same_rows(stored, [(shop, None, 4.0, 4, 2) for shop in range(10)])
+
+
 def test_totals_do_not_grow_with_the_number_of_batches(spark, warehouse):
     for number in range(4):
         add_to_daily_totals(warehouse, sales(spark, ("2024-01-01", 1)), f"batch {number}")
