series_readiness: shuffle each product's days as one set

Symptom: Every product and day crossed the network twice, each time with the product's name.
Evidence: For 0.07 GB of input the query wrote and read 78 MB of shuffle, 42 MB to find the distinct days and 36 MB for the window over their gaps.
Fix: Each task collects a product's days into a set, which the calendar bounds, and the gaps come from the sorted set after one shuffle. Spark's default way to collect sets needs more memory, so the report is computed at once by a sorted aggregate and saved as scratch data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 220 -> 201 s, shuffle 0.86 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 236 -> 302 MB; at 6 GB of input CPU 770 -> 529 s, shuffle 5.65 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.90 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 216 -> 174 s, shuffle 0.74 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 203 -> 302 MB.

@@ -17,6 +17,8 @@ from orderloom.functions.dates import as_day
 from orderloom.functions.sql import exprs, listed, literal, quote
 from orderloom.functions.values import is_finite, present
 from orderloom.outcome import ERROR, SUCCESS
+from orderloom.session import session_defaults
+from orderloom.sources.scratch import Scratch
 
 DATE_COLUMN = "order_date"
 AMOUNT_COLUMN = "total_amount"
@@ -31,6 +33,9 @@ DORMANT_DAYS = 366
 # Every sort between two windows holds all days of its task, so together they take about a kilobyte for each.
 DAYS_PER_TASK = 250_000
 
+# With many keys, collecting sets by hash falls back to a sort that holds each key twice. A planned sort holds it once.
+SETS_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 def dated_amounts(
     orders: DataFrame,
@@ -128,23 +133,29 @@ def future_days(days: DataFrame, keys: Sequence[str], horizon: int = HORIZON) ->
 
 
 def readiness(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, also one without usable orders: how much history it has, its gaps, and the patterns that it allows."""
-    usable_day = F.expr(f"if({is_finite('amount')}, ds, NULL) AS ds")
-    days = _day_and_amount(orders, keys, DATE_COLUMN, AMOUNT_COLUMN).groupBy(*keys, usable_day).count()
-    gaps = days.selectExpr("*", f"datediff(ds, lag(ds) {over_series(keys, 'ORDER BY ds')}) - 1L AS gap")
-    span = "coalesce(datediff(max(ds), min(ds)), 0)"
+    """Per key, also one without usable orders: how much history it has, its gaps, and the patterns that it allows.
+
+    A task shuffles one row per key, with the set of its days, which the calendar bounds even for a hot key. The report
+    is computed at once and saved as scratch data.
+    """
+    spark, converted = orders.sparkSession, _day_and_amount(orders, keys, DATE_COLUMN, AMOUNT_COLUMN)
+    days = converted.withColumn("ds", F.expr(f"if({is_finite('amount')}, ds, NULL)"))
+    history = exprs("sum(int(ds IS NULL)) AS skipped_rows", "sort_array(collect_set(ds)) AS _days")
+    span = "datediff(array_max(_days), array_min(_days))"
+    gaps = "zip_with(_days, slice(_days, 2, size(_days)), (earlier, later) -> datediff(later, earlier) - 1L)"
     figures = exprs(
-        "sum(if(ds IS NULL, count, 0)) AS skipped_rows",
-        "count(ds) AS history_days",
-        "min(ds) AS first_date",
-        "max(ds) AS last_date",
-        "coalesce(sum(gap), 0) AS missing_days",
-        "coalesce(max(gap), 0) AS longest_gap",
-        f"{span} >= {WEEKLY_SPAN} AS weekly_season",
-        f"{span} >= {YEARLY_SPAN} AS yearly_season",
-        f"if(count(ds) >= {MIN_TREND_DAYS}, '{SUCCESS}', '{ERROR}') AS status",
+        "skipped_rows",
+        "bigint(size(_days)) AS history_days",
+        "array_min(_days) AS first_date",
+        "array_max(_days) AS last_date",
+        f"coalesce({span} + 1L - size(_days), 0) AS missing_days",
+        f"coalesce(array_max({gaps}), 0) AS longest_gap",
+        f"coalesce({span}, 0) >= {WEEKLY_SPAN} AS weekly_season",
+        f"coalesce({span}, 0) >= {YEARLY_SPAN} AS yearly_season",
+        f"if(size(_days) >= {MIN_TREND_DAYS}, '{SUCCESS}', '{ERROR}') AS status",
     )
-    return gaps.groupBy(*keys).agg(*figures)
+    with session_defaults(spark, SETS_BY_SORTING):
+        return Scratch(spark).save(days.groupBy(*keys).agg(*history).select(*keys, *figures))
 
 
 def _checked(horizon: int) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import charts, lookups, runs
 from orderloom.operators.seasonal import unusual_days
-from orderloom.operators.series import daily_totals
+from orderloom.operators.series import daily_totals, readiness
 from orderloom.queries.inputs import Inputs
 from orderloom.sources.schemas import COUNTRIES, FORECAST_RUNS, PRODUCTS
 from orderloom.sources.sizes import measure
@@ -131,6 +131,32 @@ def test_a_planted_spike_and_dip_are_unusual_and_busy_weekends_are_not(spark):
     assert_same_rows(found.selectExpr("ds", "round(y - expected_sales, -1)"), [(day(100), 60.0), (day(400), -60.0)])
 
 
+def test_readiness_counts_repeated_days_once_and_unusable_orders_each_time(spark):
+    rows = [
+        *[("Lamp", day(number), 1.0) for number in (15, 1, 2, 2, 6)],
+        *[("Lamp", day(10), nan)] * 2,
+        *[(None, day(number), 1.0) for number in (1, 731)],
+        (None, None, None),
+        *[("lamp", day(number), -1.0) for number in (31, 32)],
+        *[("", day(3), 0.0)] * 2,
+        *[("Mug", day(1), amount) for amount in (None, inf, -inf)],
+        ("Mug", None, 1.0),
+    ]
+    orders = spark.createDataFrame(rows, "product string, order_date date, total_amount double").repartition(3)
+
+    expected = [
+        ("Lamp", 2, 4, day(1), day(15), 11, 8, True, False, "success"),
+        (None, 1, 2, day(1), day(731), 729, 729, True, True, "success"),
+        ("lamp", 0, 2, day(31), day(32), 0, 0, False, False, "success"),
+        ("", 0, 1, day(3), day(3), 0, 0, False, False, "error"),
+        ("Mug", 4, 0, None, None, 0, 0, False, False, "error"),
+    ]
+    assert_same_rows(readiness(orders, KEYS), expected)
+    assert_same_rows(readiness(orders, []), [(7, 8, day(1), day(731), 723, 698, True, True, "success")])
+    assert_same_rows(readiness(orders.limit(0), KEYS), [])
+    assert_same_rows(readiness(orders.limit(0), []), [(None, 0, None, None, 0, 0, False, False, "error")])
+
+
 def test_calibrated_ranges_hold_on_held_out_days_for_products_of_any_size(spark, data_dirs):
     inputs = Inputs(spark, data_dirs["sf0.1"])
     published, daily = inputs.table("published_forecasts"), daily_totals(inputs.shop_orders(), KEYS)

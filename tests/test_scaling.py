@@ -16,14 +16,14 @@ from orderloom.operators.lookups import enrich, key_figures, key_repairs, unmatc
 from orderloom.operators.quality import distinct_fingerprints, distinct_rows
 from orderloom.operators.ranking import number_within
 from orderloom.operators.seasonal import closed_form_forecast
-from orderloom.operators.series import daily_totals
+from orderloom.operators.series import daily_totals, readiness
 from orderloom.queries.inputs import Inputs
 from orderloom.session import session_defaults
 from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import list_objects
 from orderloom.sources.scratch import CHECKPOINT_SETTING, Scratch, checkpoint_root
 from orderloom.sources.sizes import measure
-from tests.support import assert_same_rows, plan_of, write_files
+from tests.support import assert_same_rows, plan_of, watching_actions, write_files
 
 
 @pytest.fixture
@@ -158,6 +158,17 @@ def test_more_series_give_the_closed_form_model_more_tasks_not_larger_ones(spark
     assert days.sum() == products * 40 and days.max() < 2000
 
 
+def test_readiness_collects_the_days_of_a_key_before_its_only_shuffle(spark, data_dirs):
+    orders, settings = Inputs(spark, data_dirs["odd"]).shop_orders(), spark.conf.getAll
+
+    with watching_actions(plan_of) as plans:
+        readiness(orders, ["product"]).collect()
+
+    steps = re.findall(r"(?m)^\(\d+\) (\w*Exchange|\w*Aggregate|Window)\b", "".join(plans))
+    assert steps == ["SortAggregate", "Exchange", "SortAggregate"]
+    assert spark.conf.getAll == settings
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
     with Scratch(spark) as scratch:
         assert spark.conf.get(CHECKPOINT_SETTING) in scratch.save(spark.range(1)).inputFiles()[0]
