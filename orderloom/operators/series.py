@@ -17,7 +17,7 @@ from orderloom.functions.dates import as_day
 from orderloom.functions.sql import exprs, listed, literal, quote
 from orderloom.functions.values import is_finite, present
 from orderloom.outcome import ERROR, SUCCESS
-from orderloom.session import session_defaults
+from orderloom.session import SETS_BY_SORTING, session_defaults
 from orderloom.sources.scratch import Scratch
 
 DATE_COLUMN = "order_date"
@@ -33,9 +33,6 @@ DORMANT_DAYS = 366
 # Every sort between two windows holds all days of its task, so together they take about a kilobyte for each.
 DAYS_PER_TASK = 250_000
 
-# With many keys, collecting sets by hash falls back to a sort that holds each key twice. A planned sort holds it once.
-SETS_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
-
 
 def dated_amounts(
     orders: DataFrame,

@@ -26,7 +26,7 @@ from orderloom.operators.lookups import PRODUCT
 from orderloom.operators.series import daily_totals
 from orderloom.outcome import SUCCESS, Outcome, job
 from orderloom.plans.loads import MONTH_COLUMN, MonthlyLayout
-from orderloom.session import side_by_side
+from orderloom.session import SETS_BY_SORTING, session_defaults, side_by_side
 from orderloom.sources.csv_files import read_pieces
 from orderloom.sources.landing import as_objects
 from orderloom.sources.schemas import PRODUCTS
@@ -93,17 +93,19 @@ def merge_order_messages(
     orders = messages_as_orders(messages.dropna(subset="order_id"))
     stored = target.read_or_empty(orders.schema).unionByName(no_rows(spark, orders.schema), allowMissingColumns=True)
 
-    def merge() -> int:
-        with Scratch(spark) as scratch:
-            offered = scratch.save_measured(latest_per_key(orders, ORDER_KEY, MESSAGE_ORDER))
-            if target.partition_column() == MONTH_COLUMN:
-                return _merge_months(target, stored, offered, scratch)
+    rejected = rejects.read_or_empty(messages.schema).unionByName(messages.where(F.isnull("order_id")))
+    with Scratch(spark) as scratch:
+        offered, set_aside = side_by_side(
+            spark,
+            lambda: scratch.save_measured(latest_per_key(orders, ORDER_KEY, MESSAGE_ORDER)),
+            lambda: rejects.replace(rejected.distinct()),
+        )
+        if target.partition_column() == MONTH_COLUMN:
+            changed = _merge_months(target, stored, offered, scratch)
+        else:
             changes = scratch.save_measured(newer_changes(stored, offered, ORDER_KEY, MESSAGE_ORDER))
             target.replace(apply_changes(stored, changes, ORDER_KEY))
-        return changes.rows
-
-    rejected = rejects.read_or_empty(messages.schema).unionByName(messages.where(F.isnull("order_id")))
-    changed, set_aside = side_by_side(spark, merge, lambda: rejects.replace(rejected.distinct()))
+            changed = changes.rows
     warnings = [f"{OPS}.{rejects.name} holds {set_aside} messages without an order id."] if set_aside else []
     message = f"Merged {changed} orders into {dataset}.{table}."
     return Outcome(status=SUCCESS, message=message, rows=changed, warnings=warnings)
@@ -169,7 +171,8 @@ def _merge_months(target: Table, stored: DataFrame, offered: Measured, scratch:
     """One search of the stored keys finds both the newer changes and the months they leave. Returns their number."""
     # The struct keeps the null month, of the rows without a date, in the set.
     losing = F.expr(f"collect_set(struct({MONTH_COLUMN})).{MONTH_COLUMN} AS _losing")
-    found = scratch.save_measured(newer_changes(stored, offered, ORDER_KEY, MESSAGE_ORDER, losing))
+    with session_defaults(target.spark, SETS_BY_SORTING):
+        found = scratch.save_measured(newer_changes(stored, offered, ORDER_KEY, MESSAGE_ORDER, losing))
     changes = found.narrowed(found.frame.drop("_losing"))
     losing_or_gaining = f"explode(array_append(coalesce(_losing, array()), {month_of('order_date')}))"
     months = [month for (month,) in found.frame.selectExpr(losing_or_gaining).distinct().collect()]

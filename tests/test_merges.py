@@ -85,6 +85,16 @@ def test_a_merge_reads_the_months_that_it_leaves_alone_only_once(warehouse):
     assert sum(reads_january) == 1
 
 
+def test_a_merge_collects_months_from_the_rows_that_it_sorts_anyway(warehouse):
+    stored_by_month(warehouse, (1, 1))
+
+    with watching_actions(plan_of) as plans:
+        merge_messages(warehouse, (1, "shop", 1, 2))
+
+    (search,) = [plan for plan in plans if "collect_set" in plan]
+    assert "SortAggregate" in search and "HashAggregate" not in search
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_a_merge_rewrites_exactly_the_months_that_lose_or_gain_a_row(request, warehouse, shuffled):
     if shuffled:
